@@ -1,0 +1,20 @@
+"""Running independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def concurrently(*actions: Callable[[], Any]) -> list[Any]:
+    """The results of `actions`, in order. They run in the caller's job group, and all end before a failure is raised."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

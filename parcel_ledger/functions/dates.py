@@ -1,0 +1,79 @@
+"""Dates that arrive as text, in ISO order or month first."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import ColumnOrName, as_column, text_or
+
+ISO_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+MONTH_FIRST_SHAPE = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
+COMPACT_SHAPE = r"^(?!0000)\d{8}\z"
+PADDED_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+
+
+def parse_date(text: ColumnOrName) -> Column:
+    """The day written as yyyy-MM-dd or MM/dd/yyyy, else null.
+
+    Outer spaces and one-digit months and days are accepted; two-digit years, a trailing time and
+    days that don't exist are not. The shape is tested first and a plain cast does the rest,
+    because trying one format after another raises a JVM exception on every other row.
+    """
+    trimmed = F.trim(text)
+    month_and_day = F.replace(F.substring_index(trimmed, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(trimmed, "/", -1), month_and_day)
+    iso = F.when(trimmed.rlike(ISO_SHAPE), trimmed).when(trimmed.rlike(MONTH_FIRST_SHAPE), year_first)
+    return iso.try_cast("date")
+
+
+def spellings(day: date) -> set[str]:
+    """Every text without outer spaces that `parse_date` reads as `day`."""
+    return {
+        layout.format(y=f"{day.year:04}", m=month, d=day_of_month)
+        for layout in ("{y}-{m}-{d}", "{m}/{d}/{y}")
+        for month in (day.month, f"{day.month:02}")
+        for day_of_month in (day.day, f"{day.day:02}")
+    }
+
+
+def parse_compact_date(text: ColumnOrName) -> Column:
+    """The day written as yyyyMMdd, else null."""
+    text = as_column(text)
+    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(COMPACT_SHAPE), iso).try_cast("date")
+
+
+def standardize_date(text: ColumnOrName) -> Column:
+    """The date as yyyy-MM-dd text. What doesn't parse stays as it is, so nothing is lost."""
+    return F.coalesce(parse_date(text).cast("string"), as_column(text).cast("string"))
+
+
+def is_iso_date(text: ColumnOrName) -> Column:
+    """Whether the whole text has the shape yyyy-MM-dd. It needn't be a real day."""
+    return as_column(text).rlike(PADDED_ISO_SHAPE)
+
+
+def date_format_class(text: ColumnOrName) -> Column:
+    """The format that a date text appears to be in, whether or not it parses."""
+    trimmed = F.trim(text_or(text, ""))
+    first_slash = F.instr(trimmed, "/")
+    return (
+        F.when(trimmed == "", "Empty String")
+        .when(first_slash == 2, "M/D/YYYY or M/DD/YYYY")
+        .when(first_slash > 0, "MM/D/YYYY or MM/DD/YYYY")
+        .when(trimmed.contains("-"), "YYYY-MM-DD")
+        .otherwise("Unknown Format")
+    )
+
+
+def days_ago(day: ColumnOrName, as_of: date) -> Column:
+    """Whole days from `day` to `as_of`; negative for later days."""
+    return F.datediff(F.lit(as_of), day)
+
+
+def clock_time(moment: datetime | None) -> Column:
+    """A timestamp literal without a zone. `lit` would read it in the machine's zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

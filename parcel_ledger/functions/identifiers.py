@@ -1,0 +1,39 @@
+"""Tracking numbers and account numbers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import ColumnOrName, as_column, empty_to_null
+
+# The carrier's numbers: prefix, six characters of account key, two of service code, eight of serial number.
+CARRIER_PREFIX = "1Z"
+CARRIER_NUMBER_LENGTH = 18
+ACCOUNT_KEY_LENGTH = 6
+SERVICE_CODE_LENGTH = 2
+
+
+def is_carrier_number(number: ColumnOrName) -> Column:
+    """Whether the untrimmed tracking number is one of the carrier's own."""
+    return as_column(number).startswith(CARRIER_PREFIX)
+
+
+def is_complete_carrier_number(number: ColumnOrName) -> Column:
+    """Whether the text is a carrier number of full length, not a fragment of one."""
+    return is_carrier_number(number) & (F.length(number) == CARRIER_NUMBER_LENGTH)
+
+
+def shipper_key(number: ColumnOrName) -> Column:
+    """The key of the account that printed the label, as written in a carrier number."""
+    return F.substring(number, len(CARRIER_PREFIX) + 1, ACCOUNT_KEY_LENGTH)
+
+
+def service_code(number: ColumnOrName) -> Column:
+    """The service (ground, air, return and so on) written in a carrier number."""
+    return F.substring(number, len(CARRIER_PREFIX) + ACCOUNT_KEY_LENGTH + 1, SERVICE_CODE_LENGTH)
+
+
+def account_key(account_number: ColumnOrName) -> Column:
+    """The end of an invoice's account number, which is what logins are filed under; null without an account."""
+    return F.right(empty_to_null(account_number), F.lit(ACCOUNT_KEY_LENGTH))

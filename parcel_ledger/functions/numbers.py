@@ -1,0 +1,74 @@
+"""Amounts that arrive as text, and ratios that must not drift with floating point."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import ColumnOrName, as_column
+
+AMOUNT_TYPE = "decimal(18,3)"
+
+# Exponents end at 999: casting a cell such as 1e-99999999 to a decimal would keep its task busy for many minutes.
+NUMERAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
+
+# The least completeness, in percent, of each quality band.
+EXCELLENT_FROM = 95
+GOOD_FROM = 80
+FAIR_FROM = 50
+
+
+def parse_number(text: ColumnOrName, number_type: str = "double") -> Column:
+    """The decimal numeral in the text, else null. Separators, currency signs, NaN and Infinity don't parse."""
+    text = as_column(text)
+    return F.when(text.rlike(NUMERAL), text).try_cast(number_type)
+
+
+def parse_amount(text: ColumnOrName) -> Column:
+    """Money as an exact decimal with three places, rounded half-up; null if the text is no numeral."""
+    return parse_number(text, AMOUNT_TYPE)
+
+
+def to_cents(amount: ColumnOrName, precision: int = 38) -> Column:
+    """A decimal amount rounded half-up to cents."""
+    return as_column(amount).cast(f"decimal({precision},2)")
+
+
+def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
+    """The quotient as a decimal rounded half-up to `places`; null for a zero denominator.
+
+    The quotient is cut off one place further before it is rounded, so it is rounded only once.
+    """
+    scale = 10 ** (places + 1)
+    scaled = as_column(numerator).cast("decimal(30,3)") * scale
+    cut_off = F.call_function("div", scaled, F.nullif(denominator, F.lit(0)))
+    return (cut_off.cast("decimal(20,0)") / scale).cast(f"decimal(38,{places})")
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None) -> Column:
+    """`part` as a percentage of `whole`, rounded half-up if `places` is given; null for a zero whole."""
+    if places is None:
+        return F.try_divide(as_column(part) * 100.0, whole)
+    return exact_ratio(as_column(part) * 100, whole, places).cast("double")
+
+
+def quality_band(completeness_pct: ColumnOrName) -> Column:
+    """Excellent, Good, Fair or Poor for a percentage of filled rows; null stays null."""
+    pct = as_column(completeness_pct)
+    return (
+        F.when(pct >= EXCELLENT_FROM, "Excellent")
+        .when(pct >= GOOD_FROM, "Good")
+        .when(pct >= FAIR_FROM, "Fair")
+        .when(pct.isNotNull(), "Poor")
+    )
+
+
+def total(value: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: the sum of `value` over the rows that meet `where`, and 0 rather than null without any."""
+    value = as_column(value)
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def mean_in_cents(amount: ColumnOrName, precision: int = 38) -> Column:
+    """Aggregate: the exact mean of a decimal amount, rounded half-up to cents."""
+    return to_cents(exact_ratio(F.sum(amount), F.count(amount), 2), precision)

@@ -1,0 +1,67 @@
+"""Tests and clean-ups of free text."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+ASCII_WHITE_SPACE = " \t\n\r\f\v"
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def named(name: str) -> Column:
+    """The top-level column called exactly `name`, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def is_filled(text: ColumnOrName) -> Column:
+    """Neither null nor empty. Text of spaces only is filled."""
+    text = as_column(text)
+    return text.isNotNull() & (text != "")
+
+
+def is_present(text: ColumnOrName) -> Column:
+    """Filled, and not just with spaces."""
+    return is_filled(text) & (F.trim(text) != "")
+
+
+def empty_to_null(text: ColumnOrName) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
+def text_or(text: ColumnOrName, default: str) -> Column:
+    """The text, or `default` where it is null."""
+    return F.coalesce(text, F.lit(default))
+
+
+def strip(text: ColumnOrName) -> Column:
+    """The text without outer ASCII white space. Spark's `trim` removes spaces only."""
+    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+
+
+def without_commas(text: ColumnOrName) -> Column:
+    """The text with semicolons for commas, for readers that split CSV lines naively."""
+    return F.translate(text, ",", ";")
+
+
+def matches_glob(name: ColumnOrName, pattern: str) -> Column:
+    """Whether a file name matches a pattern with `*` and `?` wildcards, case included."""
+    escaped = re.sub(r"([\\%_])", r"\\\1", pattern)
+    return as_column(name).like(escaped.replace("*", "%").replace("?", "_"))
+
+
+def word_count(text: ColumnOrName) -> Column:
+    """The number of runs of characters between ASCII white space."""
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
+def email_domain(email: ColumnOrName) -> Column:
+    """The text between the first `@` and the next one or the end; null without an `@`."""
+    return F.get(F.split(email, "@"), 1)

@@ -1,0 +1,73 @@
+"""Ranges of days, and fast tests of date text against them."""
+
+from __future__ import annotations
+
+import operator
+from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date, spellings
+from parcel_ledger.functions.text import ColumnOrName, as_column
+
+MAX_SPELLED_DAYS = 31
+
+
+@dataclass(frozen=True)
+class DateWindow:
+    """The days from `first` to `last`, both included."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"A window cannot start on {self.first} and end on {self.last}")
+
+    @classmethod
+    def days_back(cls, as_of: date, start_days: int, end_days: int) -> DateWindow:
+        """From `start_days` to `end_days` before `as_of`. Equal bounds give one day."""
+        return cls(as_of - timedelta(start_days), as_of - timedelta(end_days))
+
+    @property
+    def start_time(self) -> datetime:
+        return datetime.combine(self.first, time.min)
+
+    @property
+    def label(self) -> str:
+        """The window as it appears in file names."""
+        return f"{self.first:%Y%m%d}_to_{self.last:%Y%m%d}"
+
+    @property
+    def is_short(self) -> bool:
+        """Whether the window's spellings are few enough to be listed in a filter."""
+        return (self.last - self.first).days < MAX_SPELLED_DAYS
+
+    def days(self) -> list[date]:
+        return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
+
+    def spellings(self) -> list[str]:
+        """Every text without outer spaces that parses to a day of the window."""
+        return sorted(text for day in self.days() for text in spellings(day))
+
+    def has_day(self, day: ColumnOrName) -> Column:
+        """Whether a date column lies in the window."""
+        return as_column(day).between(self.first, self.last)
+
+    def has_text(self, text: ColumnOrName) -> Column:
+        """True where date text parses to a day in the window; false or null elsewhere.
+
+        A filter on a parsed date cannot reach the scan. A short window has few spellings, so it
+        is tested by a set lookup instead, with no parsing. The substring tests add nothing to
+        that, but Parquet checks them against each row group's dictionary and skips the row
+        groups that hold none of the window's days.
+        """
+        text = as_column(text)
+        if not self.is_short:
+            return self.has_day(parse_date(text))
+        texts = self.spellings()
+        needles = [one for one in texts if not any(other != one and other in one for other in texts)]
+        return F.trim(text).isin(texts) & reduce(operator.or_, map(text.contains, needles))
