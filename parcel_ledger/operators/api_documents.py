@@ -1,0 +1,75 @@
+"""User and post documents fetched from a web API. Payloads that are no JSON object are left out."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.numbers import parse_number
+from parcel_ledger.functions.text import email_domain, word_count
+from parcel_ledger.operators.documents import with_json_object
+from parcel_ledger.operators.ranking import number_rows
+
+# Ids are read as text and converted afterwards, so that an odd one costs the id and not the document.
+USER_SCHEMA = """
+    struct<
+        id: string, name: string, username: string, email: string,
+        address: struct<
+            street: string, suite: string, city: string, zipcode: string, geo: struct<lat: string, lng: string>
+        >,
+        company: struct<name: string, catchPhrase: string, bs: string>
+    >
+"""
+POST_SCHEMA = "struct<id: string, userId: string, title: string, body: string>"
+
+
+def _documents(records: DataFrame, endpoint: str, schema: str) -> DataFrame:
+    parsed = with_json_object(records.where(F.col("endpoint") == endpoint), "payload", schema, "document")
+    return parsed.where(F.col("document").isNotNull()).select("record_id", "document.*")
+
+
+def _whole_number(member: str) -> Column:
+    return F.col(member).try_cast("bigint")
+
+
+def _coordinate(member: str) -> Column:
+    geo = F.col("address.geo")
+    return F.when(geo.isNotNull(), F.coalesce(parse_number(geo[member]), F.lit(0.0)))
+
+
+def users(records: DataFrame) -> DataFrame:
+    """One flat row per user document. A position that lacks a readable coordinate has 0 for it."""
+    return _documents(records, "users", USER_SCHEMA).select(
+        "record_id",
+        _whole_number("id").alias("user_id"),
+        F.col("name").alias("full_name"),
+        "username",
+        "email",
+        *(F.col(f"address.{part}").alias(f"address_{part}") for part in ("street", "suite", "city", "zipcode")),
+        *(_coordinate(part).alias(f"geo_{part}") for part in ("lat", "lng")),
+        *(F.col(f"company.{part}").alias(f"company_{part.lower()}") for part in ("name", "catchPhrase", "bs")),
+        email_domain("email").alias("email_domain"),
+    )
+
+
+def posts(records: DataFrame) -> DataFrame:
+    """One row per post document, with the words of its body and the characters of its title counted."""
+    return _documents(records, "posts", POST_SCHEMA).select(
+        "record_id",
+        _whole_number("id").alias("post_id"),
+        _whole_number("userId").alias("user_id"),
+        "title",
+        word_count("body").alias("word_count"),
+        F.length("title").alias("title_length"),
+    )
+
+
+def domain_counts(user_rows: DataFrame) -> DataFrame:
+    """From `users`: the users per e-mail domain, commonest first in `rank_no`."""
+    counts = user_rows.groupBy("email_domain").agg(F.count("*").alias("user_count"))
+    return number_rows(counts, [F.desc("user_count"), F.asc_nulls_last("email_domain")], "rank_no")
+
+
+def post_totals(post_rows: DataFrame) -> DataFrame:
+    """From `posts`: one row with their number and the mean words of those that have a body."""
+    return post_rows.agg(F.count("*").alias("posts"), F.avg("word_count").alias("mean_words"))

@@ -1,0 +1,33 @@
+"""JSON documents held in a text column."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import ColumnOrName
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+
+def with_json_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str) -> DataFrame:
+    """Add column `name`: the text parsed by the struct `schema`, or null unless it is one valid JSON object.
+
+    `from_json` alone would accept a document with anything after it, so the text is put in an
+    envelope whose closing member is reached only if the document ends where the text does. It
+    also can't tell bad syntax from a member of an unexpected type. The few texts it complains
+    about are therefore read again as variants, where such a member simply becomes null.
+    """
+    envelope_text = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    envelope_type = f"struct<documents: array<{schema}>, closed: boolean, damage: string>"
+
+    def repaired(envelope: Column) -> Column:
+        lenient = F.try_variant_get(F.try_parse_json(envelope["damage"]), "$", envelope_type)
+        return F.when(envelope["damage"].isNull(), envelope).otherwise(lenient)
+
+    def only_document(envelope: Column) -> Column:
+        return F.when(envelope["closed"] & (F.size(envelope["documents"]) == 1), F.get(envelope["documents"], 0))
+
+    # As a generator's output the document is parsed once, however many filters and columns use it.
+    parsed = F.array(F.from_json(envelope_text, envelope_type, STRICT_JSON))
+    return rows.withColumn(name, F.explode(F.transform(F.transform(parsed, repaired), only_document)))

@@ -1,0 +1,57 @@
+"""Small helpers for putting reports together."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few constant rows. They go through Arrow, so that reading them starts no Python workers."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[position] for row in rows] for position, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row aggregates."""
+    rows = stacked(*one_row_frames)
+    return rows.agg(*(F.max(column).alias(column) for column in rows.columns))
+
+
+def labelled_rows(label: str, columns_by_label: Mapping[str, Sequence[Column]]) -> Column:
+    """A generator that turns each row into one row per label, holding that label's columns."""
+    rows = (F.struct(F.lit(name).alias(label), *columns) for name, columns in columns_by_label.items())
+    return F.inline(F.array(*rows))
+
+
+def per_column(
+    rows: DataFrame, columns: Sequence[str], measures: Callable[[Column], Sequence[Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """The same aggregates of several columns in one pass: a row per `column_name` within each group of `by`."""
+    wide = rows.groupBy(*by).agg(*(F.struct(*measures(F.col(name))).alias(name) for name in columns))
+    long = wide.select(*by, labelled_rows("column_name", {name: [F.col(name).alias("measures")] for name in columns}))
+    return long.select(*by, "column_name", "measures.*")
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each value occurs in each of several text columns: (column_name, value, row_count).
+
+    One scan and one shuffle serve all columns, and whatever is computed from a value afterwards
+    is computed once instead of once per row. Every column also has a null value with a count of
+    0, so that it shows in a report even when the table is empty.
+    """
+    cells = rows.select(labelled_rows("column_name", {name: [F.col(name).alias("value")] for name in columns}))
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    zeros = literal_rows(rows.sparkSession, [(name, 0) for name in columns], "column_name string, row_count bigint")
+    return stacked(counts, zeros)

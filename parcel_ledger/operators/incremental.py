@@ -1,0 +1,42 @@
+"""Choosing the source rows that a load has to bring."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import clock_time
+from parcel_ledger.functions.text import named
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.operators.keyed import lookup
+
+
+def since(rows: DataFrame, time_column: str, cursor: datetime | None) -> DataFrame:
+    """The rows at or after the cursor; without a cursor, all that have a time."""
+    time = F.col(time_column)
+    return rows.where(time.isNotNull() if cursor is None else time >= clock_time(cursor))
+
+
+def not_yet_loaded(
+    rows: DataFrame, loaded: DataFrame, time_column: str, cursor: datetime, identity: Sequence[str]
+) -> DataFrame:
+    """The rows after the cursor, and those exactly at it that equal no loaded row in `identity`.
+
+    Many rows share a time, and the last load may have seen only some of them. Only that one
+    instant is compared, so both scans are cut down by a pushed filter and later rows are never
+    shuffled. Nulls compare equal, and a column that `loaded` lacks counts as null there.
+    """
+    time, boundary = F.col(time_column), clock_time(cursor)
+    as_key = F.struct(*map(named, identity)).alias("_identity")
+    known = stacked(loaded.where(time == boundary), rows.limit(0)).select(as_key).distinct()
+    unknown = lookup(rows.where(time == boundary).select("*", as_key), known, "_identity", "left_anti")
+    return rows.where(time > boundary).unionByName(unknown.drop("_identity"))
+
+
+def latest_import_per_invoice(lines: DataFrame) -> DataFrame:
+    """Of each invoice, all lines of its latest import."""
+    latest = lines.groupBy("invoice_number").agg(F.max("import_time").alias("import_time"))
+    return lookup(lines, latest, ["invoice_number", "import_time"], "left_semi").select(*map(named, lines.columns))

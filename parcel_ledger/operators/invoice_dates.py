@@ -1,0 +1,167 @@
+"""Which dates an invoice table holds, how they are written, and what a date window would catch."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import date_format_class, days_ago, is_iso_date, parse_date
+from parcel_ledger.functions.identifiers import is_carrier_number
+from parcel_ledger.functions.numbers import percent, total
+from parcel_ledger.functions.text import empty_to_null, is_filled, is_present, text_or
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.frames import labelled_rows, per_column, value_counts
+from parcel_ledger.operators.invoice_quality import SKETCH_BITS
+from parcel_ledger.operators.invoice_selection import DATE_COLUMNS, TIDIED_DATE_COLUMNS, carrier_lines
+from parcel_ledger.operators.keyed import smallest_per_key
+from parcel_ledger.operators.ranking import number_rows
+
+
+def _carrier_numbers() -> Column:
+    number = F.col("tracking_number")
+    return F.count_distinct(F.when(is_carrier_number(number), number)).alias("carrier_numbers")
+
+
+def date_texts(lines: DataFrame, as_of: date, column: str = "transaction_date") -> DataFrame:
+    """Each filled text of a date column with its lines, its rank from the greatest text, and the day it means."""
+    texts = lines.where(is_filled(column)).groupBy(column).agg(F.count("*").alias("line_count"))
+    ranked = number_rows(texts, [F.desc(column)], "text_rank").withColumn("parsed_day", parse_date(column))
+    return ranked.withColumn("days_ago", days_ago("parsed_day", as_of))
+
+
+def date_column_stats(lines: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """Range, distinct values and parse rate of each date column, as raw text and as days."""
+    texts = value_counts(lines, columns).withColumns({"text": empty_to_null("value"), "day": parse_date("value")})
+    all_rows, parsable = total("row_count"), total("row_count", F.col("day").isNotNull())
+    return texts.groupBy("column_name").agg(
+        all_rows.alias("total_rows"),
+        total("row_count", F.col("text").isNotNull()).alias("filled_rows"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+        F.count("text").alias("distinct_texts"),
+        parsable.alias("parsable_rows"),
+        (all_rows - parsable).alias("unparsable_rows"),
+        percent(parsable, all_rows).alias("parse_pct"),
+        F.min("day").alias("min_day"),
+        F.max("day").alias("max_day"),
+        F.count_distinct("day").alias("distinct_days"),
+    )
+
+
+def date_format_profile(lines: DataFrame, column: str = "transaction_date", examples: int = 5) -> DataFrame:
+    """Lines and parsable lines per apparent date format, with the smallest texts as examples."""
+    texts = lines.groupBy(F.trim(text_or(column, "")).alias("text")).count()
+    texts = texts.withColumn("format_class", date_format_class("text"))
+    counts = texts.groupBy("format_class").agg(
+        total("count").alias("line_count"), total("count", parse_date("text").isNotNull()).alias("parsable_count")
+    )
+    return counts.join(smallest_per_key(texts, "format_class", "text", examples, "examples"), "format_class")
+
+
+def iso_conformity(landed: DataFrame, columns: Sequence[str] = TIDIED_DATE_COLUMNS) -> DataFrame:
+    """Per load and date column, how many of the values were stored in the shape yyyy-MM-dd."""
+
+    def measures(text: Column) -> list[Column]:
+        stored, conforming = F.count(text), F.count_if(is_iso_date(text))
+        return [
+            stored.alias("non_null_rows"),
+            conforming.alias("iso_rows"),
+            percent(conforming, stored).alias("iso_pct"),
+            (conforming == stored).alias("all_conform"),
+        ]
+
+    return per_column(landed, columns, measures, by=["_load_id"])
+
+
+def daily_volume(lines: DataFrame) -> DataFrame:
+    """Lines and distinct carrier numbers per transaction day and shipment day, however they are spelled."""
+    days = parse_date("transaction_date").alias("transaction_day"), parse_date("shipment_date").alias("shipment_day")
+    return lines.groupBy(*days).agg(F.count("*").alias("line_count"), _carrier_numbers())
+
+
+def daily_spread(lines: DataFrame) -> DataFrame:
+    """Lines, distinct spellings and distinct filled tracking numbers per transaction day."""
+    dated = lines.withColumn("transaction_day", parse_date("transaction_date"))
+    return dated.groupBy("transaction_day").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("transaction_date").alias("spellings"),
+        F.count_distinct(empty_to_null("tracking_number")).alias("tracking_numbers"),
+    )
+
+
+def extent(lines: DataFrame) -> DataFrame:
+    """One row: the lines, their range of transaction days, and their total and distinct tracking numbers."""
+    narrow = lines.select(parse_date("transaction_date").alias("day"), empty_to_null("tracking_number").alias("number"))
+    return narrow.agg(
+        F.count("*").alias("row_count"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("number").alias("tracking_rows"),
+        F.count_distinct("number").alias("tracking_numbers"),
+    )
+
+
+def window_counts(lines: DataFrame, windows: Mapping[str, DateWindow | None]) -> DataFrame:
+    """Lines, distinct tracking numbers and distinct carrier numbers in each named window (None: every line).
+
+    Windows may overlap. They share one shuffle, in which a number carries a counter per window.
+    """
+    counters = {name: f"lines_{position}" for position, name in enumerate(windows)}
+    inside = {counters[name]: window.has_day("day") if window else F.lit(True) for name, window in windows.items()}
+    per_number = (
+        lines.select("tracking_number", parse_date("transaction_date").alias("day"))
+        .groupBy("tracking_number")
+        .agg(*(F.count_if(condition).alias(counter) for counter, condition in inside.items()))
+    )
+
+    def measures(counter: str) -> Column:
+        seen = F.col(counter) > 0
+        return F.struct(
+            total(counter).alias("line_count"),
+            F.count_if(seen & is_present("tracking_number")).alias("tracking_numbers"),
+            F.count_if(seen & is_carrier_number("tracking_number")).alias("carrier_numbers"),
+        ).alias(counter)
+
+    by_name = {name: [F.col(counter).alias("measures")] for name, counter in counters.items()}
+    wide = per_number.agg(*map(measures, inside))
+    return wide.select(labelled_rows("window_name", by_name)).select("window_name", "measures.*")
+
+
+def window_advice(lines: DataFrame, as_of: date, window: DateWindow) -> DataFrame:
+    """One row on whether the carrier lines reach into `window`, and which days-back bounds would cover them all."""
+    day = F.when(is_carrier_number("tracking_number"), parse_date("transaction_date"))
+    first, last = F.min("day"), F.max("day")
+    return lines.withColumn("day", day).agg(
+        F.count("*").alias("total_rows"),
+        _carrier_numbers(),
+        first.alias("min_day"),
+        last.alias("max_day"),
+        days_ago(first, as_of).alias("suggested_start_days"),
+        days_ago(last, as_of).alias("suggested_end_days"),
+        F.count_if(window.has_day("day")).alias("rows_in_window"),
+        F.coalesce((first <= window.last) & (last >= window.first), F.lit(False)).alias("has_overlap"),
+    )
+
+
+def approx_window_candidates(lines: DataFrame, start_days: int, end_days: int) -> DataFrame:
+    """For each run date, the carrier lines in its days-back window and an estimate of their distinct numbers.
+
+    Each day is sketched once; the sketches, not the lines, are handed to the windows they lie in.
+    """
+    per_day = (
+        carrier_lines(lines)
+        .groupBy(parse_date("transaction_date").alias("day"))
+        .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("tracking_number", SKETCH_BITS).alias("numbers"))
+    )
+    run_dates = F.explode(F.sequence(F.date_add("day", end_days), F.date_add("day", start_days)))
+    return (
+        per_day.withColumn("run_date", run_dates)
+        .groupBy("run_date")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("numbers")).alias("numbers_estimate"),
+        )
+    )

@@ -1,0 +1,129 @@
+"""How complete and how valid an invoice table is. Each report reads the table once, whatever the number of columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.functions.numbers import EXCELLENT_FROM, FAIR_FROM, parse_amount, percent, quality_band, total
+from parcel_ledger.functions.text import empty_to_null, is_filled
+from parcel_ledger.operators.frames import per_column, side_by_side, value_counts
+
+IDENTIFIERS = ("invoice_number", "tracking_number", "account_number", "sender_company_name", "receiver_company_name")
+KEY_BUSINESS_COLUMNS = (
+    "invoice_number",
+    "invoice_date",
+    "invoice_amount",
+    "invoice_currency_code",
+    "tracking_number",
+    "sender_company_name",
+    "receiver_company_name",
+    "charge_description",
+    "net_amount",
+)
+CHECKED_COLUMNS = (*KEY_BUSINESS_COLUMNS, "transaction_date", "shipment_date", "account_number")
+
+# HyperLogLog sketches of 2**14 registers: 8 KB each, with a standard error below 1%.
+SKETCH_BITS = 14
+
+
+def identifier_cardinality(lines: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataFrame:
+    """The exact number of distinct filled values in each column."""
+    distinct_values = F.count_if(is_filled("value")).alias("distinct_values")
+    return value_counts(lines, columns).groupBy("column_name").agg(distinct_values)
+
+
+def approx_identifier_cardinality(lines: DataFrame, columns: Sequence[str] = IDENTIFIERS) -> DataFrame:
+    """Filled rows and an estimate of their distinct values in each column. Only sketches are shuffled."""
+
+    def measures(column: Column) -> list[Column]:
+        sketch = F.hll_sketch_agg(empty_to_null(column), SKETCH_BITS)
+        return [
+            F.count_if(is_filled(column)).alias("filled_rows"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        ]
+
+    return per_column(lines, columns, measures)
+
+
+def completeness(lines: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
+    """Filled, null and empty rows of each column, the filled percentage and its quality band."""
+
+    def measures(column: Column) -> list[Column]:
+        filled = F.count_if(is_filled(column))
+        return [
+            filled.alias("valid_count"),
+            F.count_if(column.isNull()).alias("null_count"),
+            F.count_if(column == "").alias("empty_count"),
+            (F.count("*") - filled).alias("missing_count"),
+            percent(filled, F.count("*")).alias("completeness_pct"),
+        ]
+
+    return per_column(lines, columns, measures).withColumn("quality_band", quality_band("completeness_pct"))
+
+
+def completeness_summary(by_column: DataFrame) -> DataFrame:
+    """From `completeness`: the mean percentage, and how many columns are excellent and poor."""
+    pct = F.col("completeness_pct")
+    return by_column.agg(
+        F.avg(pct).alias("mean_completeness"),
+        F.count_if(pct >= EXCELLENT_FROM).cast("int").alias("excellent_columns"),
+        F.count_if(pct < FAIR_FROM).cast("int").alias("poor_columns"),
+    )
+
+
+def validation(lines: DataFrame, as_of: date) -> DataFrame:
+    """The rows and distinct values that fail each check: repeated numbers, unreadable amounts, future dates."""
+    checks = {
+        "invoice_number": ("duplicate_invoice_number", is_filled("value") & (F.col("row_count") > 1)),
+        "invoice_amount": ("invalid_invoice_amount", _is_unreadable_amount("value")),
+        "invoice_date": ("future_invoice_date", parse_date("value") > as_of),
+    }
+    verdicts = (
+        F.when(F.col("column_name") == column, F.struct(F.lit(name).alias("check_name"), fails.alias("fails")))
+        for column, (name, fails) in checks.items()
+    )
+    values = value_counts(lines, list(checks)).select(F.coalesce(*verdicts).alias("verdict"), "row_count")
+    fails = F.col("verdict.fails")
+    return values.groupBy("verdict.check_name").agg(
+        total("row_count", fails).alias("failing_rows"), F.count_if(fails).alias("failing_values")
+    )
+
+
+def profile_summary(landed: DataFrame, as_of: date, by_column: DataFrame) -> DataFrame:
+    """One row on a landed table's size, ranges and validity, with the summary of its `completeness`."""
+    day = F.col("invoice_day")
+    per_invoice = (
+        landed.withColumn("invoice_day", parse_date("invoice_date"))
+        .groupBy(empty_to_null("invoice_number").alias("invoice"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min(day).alias("first_invoice_day"),
+            F.max(day).alias("last_invoice_day"),
+            F.count_if(day > as_of).alias("future_rows"),
+            F.count_if(_is_unreadable_amount("invoice_amount")).alias("invalid_amounts"),
+            F.min("import_time").alias("first_import"),
+            F.max("import_time").alias("last_import"),
+        )
+    )
+    figures = per_invoice.agg(
+        total("line_count").alias("total_rows"),
+        F.count("invoice").alias("invoices"),
+        F.count_if(F.col("invoice").isNotNull() & (F.col("line_count") > 1)).alias("repeated_invoices"),
+        F.min("first_invoice_day").alias("first_invoice_day"),
+        F.max("last_invoice_day").alias("last_invoice_day"),
+        total("future_rows").alias("future_rows"),
+        total("invalid_amounts").alias("invalid_amounts"),
+        F.min("first_import").alias("first_import"),
+        F.max("last_import").alias("last_import"),
+    )
+    loads = landed.agg(F.count_distinct("_load_id").alias("loads"))
+    return side_by_side(figures, loads, completeness_summary(by_column))
+
+
+def _is_unreadable_amount(text: str) -> Column:
+    return is_filled(text) & parse_amount(text).isNull()

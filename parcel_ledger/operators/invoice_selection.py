@@ -1,0 +1,102 @@
+"""Row-level views of the invoice lines."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date, standardize_date
+from parcel_ledger.functions.identifiers import is_carrier_number
+from parcel_ledger.functions.text import is_present
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.ranking import first_rows, newest_rows
+
+DATE_COLUMNS = ("invoice_date", "transaction_date", "shipment_date")
+TIDIED_DATE_COLUMNS = ("invoice_date", "transaction_date")
+IMPORT_TIE_BREAKERS = ("invoice_number", "tracking_number", "charge_description", "net_amount", "transaction_date")
+
+
+def in_window(lines: DataFrame, window: DateWindow | None) -> DataFrame:
+    """The lines whose transaction date lies in the window; all of them without a window."""
+    return lines.where(window.has_text("transaction_date")) if window else lines
+
+
+def carrier_lines(lines: DataFrame) -> DataFrame:
+    """The lines that bill one of the carrier's own tracking numbers."""
+    return lines.where(is_carrier_number("tracking_number"))
+
+
+def with_standard_dates(lines: DataFrame, columns: Sequence[str] = DATE_COLUMNS, suffix: str = "_std") -> DataFrame:
+    """Add a yyyy-MM-dd version of each date column. With an empty suffix it takes the column's place."""
+    return lines.withColumns({column + suffix: standardize_date(column) for column in columns})
+
+
+def with_tidy_dates(lines: DataFrame) -> DataFrame:
+    """The lines as they are landed: invoice and transaction dates rewritten as yyyy-MM-dd."""
+    return with_standard_dates(lines, TIDIED_DATE_COLUMNS, suffix="")
+
+
+def in_text_range(lines: DataFrame, low: str, high: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The lines whose raw transaction date lies from `low` to `high`, compared as text."""
+    return lines.where(F.col("transaction_date").between(low, high)).select(*(columns or ["*"]))
+
+
+def recent_lines(lines: DataFrame, as_of: date, days: int = 7) -> DataFrame:
+    """The dates and tracking number of each line from `days` before `as_of` onwards."""
+    return lines.where(parse_date("transaction_date") >= as_of - timedelta(days)).select(
+        "tracking_number",
+        "invoice_date",
+        "shipment_date",
+        "transaction_date",
+        parse_date("invoice_date").cast("string").alias("standardized_invoice_date"),
+    )
+
+
+def newest_lines(lines: DataFrame, limit: int) -> DataFrame:
+    """The most recently imported lines, numbered in `row_no`, whatever the order of the input."""
+    return newest_rows(lines, "import_time", limit, [F.asc_nulls_last(column) for column in IMPORT_TIE_BREAKERS])
+
+
+def window_exclusions(lines: DataFrame, window: DateWindow) -> DataFrame:
+    """The carrier lines that the window leaves out, each with the reason."""
+    text = F.col("transaction_date")
+    reason = F.when(text.isNull(), "NULL value").when(text == "", "Empty string").otherwise("Outside date range")
+    outside = carrier_lines(lines).where(~F.coalesce(window.has_text(text), F.lit(False)))
+    return outside.select("tracking_number", "transaction_date", reason.alias("reason"))
+
+
+def lines_of_number(lines: DataFrame, tracking_number: str) -> DataFrame:
+    """All lines of one tracking number with their `shipment_day`, ranked newest day first in `recency_rank`."""
+    matches = lines.where(F.col("tracking_number") == tracking_number)
+    matches = matches.withColumn("shipment_day", parse_date("shipment_date"))
+    # A filler number can be on any number of lines, so its days are ranked instead: the calendar bounds those.
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("day")))
+    ranks = matches.select(F.col("shipment_day").alias("day")).distinct().withColumn("recency_rank", rank)
+    return matches.join(F.broadcast(ranks), F.col("shipment_day").eqNullSafe(F.col("day"))).drop("day")
+
+
+def tracking_numbers(lines: DataFrame) -> DataFrame:
+    """The distinct tracking numbers, of any carrier, that aren't blank."""
+    return lines.where(is_present("tracking_number")).select("tracking_number").distinct()
+
+
+def tracking_list(lines: DataFrame, window: DateWindow | None = None) -> DataFrame:
+    """Each tracking number with how many (date text, invoice) pairs bill it, and its first and last day."""
+    billed = in_window(lines, window).where(is_present("tracking_number"))
+    pairs = billed.select("tracking_number", "transaction_date", "invoice_number").distinct()
+    return (
+        pairs.withColumn("day", parse_date("transaction_date"))
+        .groupBy("tracking_number")
+        .agg(F.count("*").alias("combinations"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+
+
+def candidate_pairs(lines: DataFrame, window: DateWindow, limit: int | None = None) -> DataFrame:
+    """The distinct (carrier number, account) pairs billed in the window; with a limit, the smallest ones."""
+    pairs = in_window(carrier_lines(lines), window).select("tracking_number", "account_number").distinct()
+    if limit:
+        return first_rows(pairs, ["tracking_number", F.asc_nulls_last("account_number")], limit).drop("row_no")
+    return pairs

@@ -1,0 +1,113 @@
+"""Volume and money on the invoices: who ships, where to, and what is charged.
+
+Text is grouped as it stands, without trimming or case folding, and currencies are not converted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.numbers import mean_in_cents, parse_amount, percent, to_cents
+from parcel_ledger.functions.text import is_filled
+from parcel_ledger.operators.frames import per_column
+from parcel_ledger.operators.ranking import top_k
+
+
+def _net_total() -> Column:
+    return to_cents(F.sum(parse_amount("net_amount")))
+
+
+def _commonest(lines: DataFrame, keys: Sequence[str], count_as: str, k: int, *measures: Column) -> DataFrame:
+    """The `k` filled values of `keys` with the most lines, ranked; ties go to the smaller value."""
+    for key in keys:
+        lines = lines.where(is_filled(key))
+    groups = lines.groupBy(*keys).agg(F.count("*").alias(count_as), *measures)
+    return top_k(groups, [F.desc(count_as), *keys], k)
+
+
+def overview(lines: DataFrame) -> DataFrame:
+    """One row of headline figures over the lines that have a tracking number."""
+    return lines.where(is_filled("tracking_number")).agg(
+        F.count("*").alias("total_records"),
+        F.count_distinct("tracking_number").alias("unique_tracking"),
+        F.count_distinct("invoice_number").alias("unique_invoices"),
+        F.count_distinct("sender_company_name").alias("unique_senders"),
+        F.count_distinct("receiver_company_name").alias("unique_receivers"),
+        _net_total().alias("total_net_amount"),
+    )
+
+
+def top_accounts(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The accounts with the most lines, and their distinct tracking numbers."""
+    numbers = F.count_distinct("tracking_number").alias("unique_tracking_numbers")
+    return _commonest(lines, ["account_number"], "record_count", k, numbers)
+
+
+def top_senders(lines: DataFrame, k: int = 15) -> DataFrame:
+    """The sender companies with the most lines, with their parcels and spend."""
+    packages = F.count_distinct("tracking_number").alias("unique_packages")
+    return _commonest(lines, ["sender_company_name"], "shipments", k, packages, _net_total().alias("total_amount"))
+
+
+def top_lanes(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The busiest (sender state, receiver state) pairs."""
+    return _commonest(lines, ["sender_state", "receiver_state"], "shipments", k)
+
+
+def top_sender_states(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The states from which the most lines were shipped."""
+    return _commonest(lines, ["sender_state"], "shipments", k)
+
+
+def top_charges(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The commonest kinds of charge."""
+    return _commonest(lines, ["charge_description"], "frequency", k)
+
+
+def charge_profile(lines: DataFrame, k: int = 15) -> DataFrame:
+    """The commonest kinds of charge with their mean and total amounts."""
+    measures = [mean_in_cents("amount", 18).alias("avg_amount"), to_cents(F.sum("amount")).alias("total_amount")]
+    priced = lines.withColumn("amount", parse_amount("net_amount"))
+    return _commonest(priced, ["charge_description"], "frequency", k, *measures)
+
+
+def currency_share(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The commonest currencies, each with its share of all lines that name a currency."""
+    currency = "invoice_currency_code"
+    all_lines = lines.where(is_filled(currency)).agg(F.count("*")).scalar()
+    return _commonest(lines, [currency], "line_count", k).withColumn("percentage", percent("line_count", all_lines, 2))
+
+
+def amount_summary(lines: DataFrame) -> DataFrame:
+    """Count, sum, mean and range of the line amounts, and of the invoice totals that aren't negative."""
+    parsed = lines.select(*(parse_amount(column).alias(column) for column in ("net_amount", "invoice_amount")))
+    amounts = parsed.withColumn("invoice_amount", F.when(F.col("invoice_amount") >= 0, F.col("invoice_amount")))
+
+    def measures(amount: Column) -> list[Column]:
+        return [
+            F.count(amount).alias("amount_count"),
+            to_cents(F.sum(amount)).alias("total_amount"),
+            mean_in_cents(amount, 18).alias("avg_amount"),
+            to_cents(F.min(amount), 18).alias("min_amount"),
+            to_cents(F.max(amount), 18).alias("max_amount"),
+        ]
+
+    return per_column(amounts, amounts.columns, measures)
+
+
+def amount_histogram(lines: DataFrame, bins: int = 50, bin_width: int = 2) -> DataFrame:
+    """Lines per bin of net amount from 0 upwards. The last bin includes its upper edge; empty bins count 0."""
+    amount, bin_no = F.col("amount"), F.col("bin_no")
+    in_bin = F.when(amount.between(0, bins * bin_width), F.least(F.floor(F.floor(amount) / bin_width), F.lit(bins - 1)))
+    counts = lines.select(parse_amount("net_amount").alias("amount")).groupBy(in_bin.alias("filled_bin")).count()
+    every_bin = lines.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int").alias("bin_no"))
+    # A plain equality would push a not-null filter below the count, and so parse every amount again.
+    return every_bin.join(counts, bin_no.eqNullSafe(F.col("filled_bin")), "left").select(
+        bin_no,
+        (bin_no * bin_width).alias("bin_low"),
+        ((bin_no + 1) * bin_width).alias("bin_high"),
+        F.coalesce("count", F.lit(0)).alias("line_count"),
+    )

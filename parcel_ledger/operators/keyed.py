@@ -1,0 +1,92 @@
+"""Per-key operations that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import named
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.workspace import materialize
+
+Keys = str | Sequence[str]
+
+KEY_BUCKETS = 4096
+HOT_BUCKET_FACTOR = 4
+MIN_SLICE_ROWS = 1000
+
+
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def latest_per_key(rows: DataFrame, keys: Keys, order: Column | str) -> DataFrame:
+    """Each key's row with the greatest `order`. Rows of a key that tie must be copies.
+
+    This is an aggregate rather than a window, so every task reduces a key to one row before the
+    shuffle, and columns that are not used later are not carried along.
+    """
+    keys = _names(keys)
+    others = [column for column in rows.columns if column not in keys]
+    latest = rows.groupBy(*keys).agg(*(F.max_by(named(column), order).alias(column) for column in others))
+    return latest.select(*map(named, rows.columns))
+
+
+def smallest_per_key(rows: DataFrame, keys: Keys, column: str, count: int, alias: str) -> DataFrame:
+    """Each key with the ascending list of its `count` smallest values of `column`.
+
+    Spark applies a filter on `row_number` in each task before the shuffle (WindowGroupLimit), so
+    a key sends at most `count` rows per task, however many it has.
+    """
+    keys = _names(keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(column))
+    first = rows.select(*keys, column, place.alias("_place")).where(F.col("_place") <= count)
+    return first.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(alias))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", checkpoint: bool = False) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to `table`, which has at most one row per key.
+
+    `how` is left, inner, left_semi or left_anti. A table under the session's broadcast threshold
+    is left to Spark to broadcast. Otherwise the keys of `rows` are counted by hash bucket; the
+    rows of an overfull bucket are dealt into slices, and the table's rows of that bucket are
+    repeated for each slice, which adds at most half to the table. Adaptive execution cannot do
+    this for us: it doesn't split a join whose other side comes straight from an aggregate.
+
+    Counting reads `rows` once more. Set `checkpoint` where that is dearer than storing them.
+    """
+    keys = _names(keys)
+    if _fits_broadcast(table):
+        return rows.join(table, keys, how)
+    if checkpoint:
+        rows = materialize(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    hot_buckets = _slices_by_hot_bucket(rows, bucket)
+    if not hot_buckets:
+        return rows.join(table, keys, how)
+    slices_of = F.create_map(*(F.lit(number) for pair in hot_buckets.items() for number in pair))
+    slices = F.coalesce(F.try_element_at(slices_of, bucket), F.lit(1))
+    # The partition number tells equal rows apart and, unlike a random salt, is the same when a task is run again.
+    dealt = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
+    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def replace_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The batch's rows and the stored rows of all other keys. A key may have many rows on either side."""
+    kept = lookup(stored, batch.select(key).distinct(), key, "left_anti")
+    return stacked(kept.select(*map(named, stored.columns)), batch)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimated_bytes)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _slices_by_hot_bucket(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    slice_rows = max(MIN_SLICE_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / KEY_BUCKETS)
+    return {number: math.ceil(size / slice_rows) for number, size in sizes.items() if size > slice_rows}

@@ -1,0 +1,103 @@
+"""Void candidates by the age of labels that the carrier never received."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import days_ago
+from parcel_ledger.functions.text import matches_glob, text_or
+from parcel_ledger.operators.frames import labelled_rows, literal_rows, stacked
+from parcel_ledger.operators.responses import (
+    LABEL_TYPE,
+    activities,
+    answered,
+    current_status,
+    earliest_day,
+    latest_call,
+)
+
+TRACKING_FILES = "*tracking*.json"
+AGE = "days_since_label_created"
+
+
+class AgeBand(NamedTuple):
+    """A range of label ages in days, both ends included."""
+
+    name: str
+    min_days: int
+    max_days: int
+
+    @property
+    def title(self) -> str:
+        return f"{self.name} ({self.min_days}-{self.max_days} days)"
+
+
+STANDARD = AgeBand("Standard", 15, 20)
+SCENARIOS = (STANDARD, AgeBand("Extended", 10, 25), AgeBand("Critical", 20, 30))
+
+
+def saved_in(responses: DataFrame, file_pattern: str = TRACKING_FILES) -> DataFrame:
+    """The responses that were saved in files matching the pattern."""
+    return responses.where(matches_glob("source_file", file_pattern))
+
+
+def unused_labels(responses: DataFrame, as_of: date) -> DataFrame:
+    """The numbers whose latest successful call shows nothing but label activity, with the label's day and age."""
+    only_labels = F.forall(activities(), lambda activity: activity["status"]["type"] == LABEL_TYPE)
+    calls = answered(responses).select(
+        "tracking_number",
+        "request_timestamp",
+        F.when(only_labels, earliest_day(activities())).alias("label_created_date"),
+        current_status()["description"].alias("current_status"),
+        "source_file",
+    )
+    unused = latest_call(calls).where(F.col("label_created_date").isNotNull())
+    age = days_ago("label_created_date", as_of).alias(AGE)
+    return unused.select("tracking_number", "label_created_date", age, "current_status", "source_file")
+
+
+def void_candidates(labels: DataFrame, band: AgeBand = STANDARD) -> DataFrame:
+    """From `unused_labels`: those whose age lies in the band, each with a `void_reason`."""
+    reason = F.format_string("Label created %d days ago and never scanned by the carrier", AGE).alias("void_reason")
+    aged = labels.where(F.col(AGE).between(band.min_days, band.max_days))
+    return aged.select("tracking_number", "label_created_date", AGE, "current_status", reason, "source_file")
+
+
+def scenario_counts(labels: DataFrame, bands: Sequence[AgeBand] = SCENARIOS) -> DataFrame:
+    """From `unused_labels`: the candidates that each band would give. Bands may overlap."""
+    by_title = {
+        band.title: [
+            F.lit(band.min_days).alias("min_days"),
+            F.lit(band.max_days).alias("max_days"),
+            F.count_if(F.col(AGE).between(band.min_days, band.max_days)).alias("candidates"),
+        ]
+        for band in bands
+    }
+    return labels.agg(labelled_rows("scenario", by_title))
+
+
+def candidate_breakdown(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """Candidates by status, age and source file, their total, and the number of files that `responses` came from."""
+    items = {
+        "status": text_or("current_status", "Unknown"),
+        "age": F.col(AGE).cast("string"),
+        "source_file": F.col("source_file"),
+        "total": F.lit("candidates"),
+    }
+    marks = stacked(
+        candidates.select(labelled_rows("breakdown", {name: [item.alias("item")] for name, item in items.items()})),
+        responses.select("source_file").distinct().select(
+            F.lit("total").alias("breakdown"), F.lit("files_analyzed").alias("item")
+        ),
+    ).withColumn("weight", F.lit(1))
+    zero_totals = literal_rows(
+        candidates.sparkSession,
+        [("total", "candidates", 0), ("total", "files_analyzed", 0)],
+        "breakdown string, item string, weight int",
+    )
+    return stacked(marks, zero_totals).groupBy("breakdown", "item").agg(F.sum("weight").alias("item_count"))

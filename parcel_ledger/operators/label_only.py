@@ -1,0 +1,73 @@
+"""Billed shipments for which only a label was ever created."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.numbers import percent
+from parcel_ledger.functions.text import text_or, without_commas
+from parcel_ledger.operators.keyed import lookup
+from parcel_ledger.operators.responses import API_ERROR, EXCLUDED, LABEL_ONLY, classify, latest_call
+from parcel_ledger.workspace import materialize
+
+VERDICT_COLUMNS = (
+    "tracking_number",
+    "outcome",
+    "activity_count",
+    "reason",
+    "error_class",
+    "status_description",
+    "status_code",
+    "status_type",
+    "request_timestamp",
+    "response_status_code",
+    "processing_time_seconds",
+)
+
+# Candidates are broadcast as 8-byte hashes, so this many take 32 MB.
+MAX_BROADCAST_CANDIDATES = 4_000_000
+
+
+def judge_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each (tracking number, account) pair the verdict of its number's latest call; without one it is an error.
+
+    A night's candidates are few among all the numbers ever tracked. If they are few enough to
+    broadcast, the responses of other numbers are dropped before their bodies are parsed.
+    """
+    pairs = materialize(pairs)
+    if pairs.count() <= MAX_BROADCAST_CANDIDATES:
+        wanted = F.broadcast(pairs.select(F.xxhash64("tracking_number").alias("wanted")))
+        responses = responses.join(wanted, F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
+    verdicts = latest_call(classify(responses).select(*VERDICT_COLUMNS))
+    error_class = F.when(F.col("outcome").isNull(), "no_response").otherwise(F.col("error_class"))
+    judged = lookup(pairs, verdicts, "tracking_number")
+    return judged.withColumns({"outcome": text_or("outcome", API_ERROR), "error_class": error_class})
+
+
+def summarize(results: DataFrame) -> DataFrame:
+    """From `judge_pairs`: one row of totals per outcome, the label-only rate and the call times."""
+    outcome, seconds = F.col("outcome"), F.col("processing_time_seconds")
+    label_only = F.count_if(outcome == LABEL_ONLY)
+    return results.agg(
+        F.count("*").alias("total_processed"),
+        label_only.alias("total_label_only"),
+        F.count_if(outcome == EXCLUDED).alias("total_excluded"),
+        F.count_if(outcome == API_ERROR).alias("total_errors"),
+        percent(label_only, F.count("*"), 1).alias("label_only_rate"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.min(seconds).alias("min_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
+
+
+def void_list(results: DataFrame, date_processed: str) -> DataFrame:
+    """From `judge_pairs`: the label-only pairs in the six columns that the void step reads."""
+    return results.where(F.col("outcome") == LABEL_ONLY).select(
+        "tracking_number",
+        text_or("account_number", "").alias("account_number"),
+        without_commas("status_description").alias("status_description"),
+        "status_code",
+        "status_type",
+        F.lit(date_processed).alias("date_processed"),
+    )

@@ -1,0 +1,93 @@
+"""A scorecard for the chance that a billed parcel is an unused label.
+
+Tracking calls are rate-limited, so they should go first to the parcels most likely to be worth
+voiding. The invoices hint at these: a parcel that never moved collects few charges, has no
+shipment date and is never reweighed, and some services and shippers waste more labels than others.
+
+The model is naive Bayes in log-odds form. It is learnt from integer counts, so it needs no
+iteration, gives the same scores on every run, and can hold a weight for any number of shippers.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.functions.identifiers import service_code, shipper_key
+from parcel_ledger.functions.numbers import parse_number
+from parcel_ledger.functions.text import is_present
+from parcel_ledger.operators.invoice_selection import carrier_lines
+from parcel_ledger.operators.keyed import lookup
+
+# Parcels with this many lines or more are treated alike.
+MAX_LINE_CLASS = 8
+
+# A value's own rate counts as much as the overall rate once this many parcels have shown it.
+SMOOTHING_PARCELS = 25
+
+
+def parcel_features(lines: DataFrame) -> DataFrame:
+    """One row per carrier number: its first transaction day, its lines and the three predictors."""
+    reweighed = parse_number("billed_weight") > F.ceil(parse_number("entered_weight"))
+    parcels = (
+        carrier_lines(lines)
+        .groupBy("tracking_number")
+        .agg(
+            F.min(parse_date("transaction_date")).alias("first_day"),
+            F.count("*").alias("line_count"),
+            (F.count_if(is_present("shipment_date")) * 2 > F.count("*")).alias("shipped"),
+            (F.count_if(reweighed) > 0).alias("reweighed"),
+        )
+    )
+    # These three traits depend on each other, so they are weighed together as one predictor.
+    billing_pattern = F.struct(F.least("line_count", F.lit(MAX_LINE_CLASS)).alias("lines"), "shipped", "reweighed")
+    return parcels.select(
+        "tracking_number",
+        "first_day",
+        "line_count",
+        billing_pattern.alias("billing_pattern"),
+        F.regexp_extract(service_code("tracking_number"), "[0-9A-Z]{2}", 0).alias("service"),
+        shipper_key("tracking_number").alias("shipper"),
+    )
+
+
+def with_risk_score(parcels: DataFrame, training: DataFrame) -> DataFrame:
+    """Add `risk_score` to `parcel_features` rows, learnt from other such rows that have `is_label_only`."""
+    known = training.where(F.col("is_label_only").isNotNull())
+    seen, unused = known.agg(F.count("*"), F.count_if("is_label_only")).first()
+    base_rate = (unused + 1) / (seen + 2)
+    base_log_odds = math.log(base_rate / (1 - base_rate))
+
+    def weights(predictor: str) -> DataFrame:
+        rate = (F.count_if("is_label_only") + SMOOTHING_PARCELS * base_rate) / (F.count("*") + SMOOTHING_PARCELS)
+        return known.groupBy(predictor).agg((F.log(rate / (1 - rate)) - base_log_odds).alias(f"{predictor}_weight"))
+
+    # There are at most 32 billing patterns and 1,297 services; shippers grow with the data.
+    weighed = (
+        lookup(parcels, weights("shipper"), "shipper")
+        .join(F.broadcast(weights("billing_pattern")), "billing_pattern", "left")
+        .join(F.broadcast(weights("service")), "service", "left")
+    )
+    evidence = (F.coalesce(f"{name}_weight", F.lit(0.0)) for name in ("billing_pattern", "service", "shipper"))
+    log_odds = sum(evidence, F.lit(base_log_odds))
+    return weighed.select(*parcels.columns, (1 / (1 + F.exp(-log_odds))).alias("risk_score"))
+
+
+def area_under_roc(scored: DataFrame, score: Column, places: int = 5) -> DataFrame:
+    """One row: the labelled parcels, the unused ones among them, and the `auc` of a score from 0 to 1.
+
+    Scores are rounded to `places`, which bounds the rows that the running sum sees.
+    """
+    steps = scored.groupBy(F.round(score, places).alias("score")).agg(
+        F.count_if("is_label_only").alias("unused"), F.count_if(~F.col("is_label_only")).alias("used")
+    )
+    used_below = F.sum("used").over(Window.orderBy("score")) - F.col("used") / 2
+    pairs = F.sum("unused").cast("double") * F.sum("used")
+    return steps.withColumn("used_below", used_below).agg(
+        F.sum(F.col("unused") + F.col("used")).alias("labelled"),
+        F.sum("unused").alias("label_only"),
+        F.try_divide(F.sum(F.col("unused") * F.col("used_below")), pairs).alias("auc"),
+    )

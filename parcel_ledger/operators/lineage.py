@@ -1,0 +1,32 @@
+"""Columns that record where a landed row came from."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import clock_time
+
+
+def new_load_id(run_time: datetime) -> str:
+    """An id that sorts by the run's time and differs between two loads of the same time."""
+    return f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def with_source(rows: DataFrame, source_table: str, extracted_at: datetime | Column) -> DataFrame:
+    """Add `_extracted_at` and `_source_table`."""
+    if isinstance(extracted_at, datetime):
+        extracted_at = clock_time(extracted_at)
+    return rows.withColumns({"_extracted_at": extracted_at, "_source_table": F.lit(source_table)})
+
+
+def with_lineage(rows: DataFrame, source_table: str, extracted_at: datetime | Column, load_id: str | Column) -> DataFrame:
+    """Add the source columns, `_load_id`, and a `_row_id` that differs even between equal rows.
+
+    Apply it last before writing: the ids are unique because each task's output is committed once.
+    """
+    row_id = F.concat_ws("-", F.lit(load_id), F.hex(F.monotonically_increasing_id()))
+    return with_source(rows, source_table, extracted_at).withColumns({"_load_id": F.lit(load_id), "_row_id": row_id})

@@ -1,0 +1,164 @@
+"""Checks of a landed invoice table against its source, and of what each load brought."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.functions.identifiers import is_carrier_number
+from parcel_ledger.functions.numbers import parse_amount, percent, total
+from parcel_ledger.functions.text import empty_to_null
+from parcel_ledger.operators.frames import side_by_side
+
+LINE_IDENTITY = ("invoice_number", "tracking_number", "charge_description", "net_amount", "import_time")
+
+# A table written as CSV is taken to be this many times its stored size.
+CSV_SIZE_FACTOR = 1.5
+
+
+def _extraction_range() -> list[Column]:
+    return [F.min("_extracted_at").alias("first_extraction"), F.max("_extracted_at").alias("last_extraction")]
+
+
+def _import_range() -> list[Column]:
+    return [F.min("import_time").alias("first_import"), F.max("import_time").alias("last_import")]
+
+
+def _net_total() -> Column:
+    return F.sum(parse_amount("net_amount")).cast("decimal(38,3)").alias("net_total")
+
+
+def load_history(landed: DataFrame) -> DataFrame:
+    """Per load: its rows, its source tables, and when they were extracted and imported."""
+    return landed.groupBy("_load_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("_source_table").alias("source_tables"),
+        *_extraction_range(),
+        *_import_range(),
+    )
+
+
+def load_totals(landed: DataFrame) -> DataFrame:
+    """One row over all loads. Fewer row ids than rows would mean that an id was given twice."""
+    return landed.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("_load_id").alias("loads"),
+        F.count_distinct("_row_id").alias("row_ids"),
+        F.count_distinct("_source_table").alias("source_tables"),
+        *_extraction_range(),
+        *_import_range(),
+    )
+
+
+def reconcile(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row: how much of the source is landed, and whether the newest import has arrived."""
+
+    def size(lines: DataFrame, side: str) -> DataFrame:
+        return lines.agg(F.count("*").alias(f"{side}_rows"), F.max("import_time").alias(f"{side}_latest"))
+
+    return side_by_side(size(source, "source"), size(landed, "landed")).select(
+        "source_rows",
+        "landed_rows",
+        F.coalesce(percent("landed_rows", "source_rows"), F.lit(0.0)).alias("coverage_pct"),
+        F.greatest(F.col("source_rows") - F.col("landed_rows"), F.lit(0)).alias("missing_rows"),
+        "source_latest",
+        "landed_latest",
+        F.col("source_latest").eqNullSafe(F.col("landed_latest")).alias("up_to_date"),
+    )
+
+
+def gap_diagnosis(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per transaction day, how the source and landed lines pair off.
+
+    An unpaired source line is pending if the cursor has yet to pass it, and lost if only a full
+    reload can fetch it. An unpaired landed row is surplus. Equal lines are counted on both sides
+    in one aggregate instead of being joined, so copies never multiply.
+    """
+
+    def lines_of(table: DataFrame, is_source: bool) -> DataFrame:
+        day = parse_date("transaction_date").alias("transaction_day")
+        return table.select(*LINE_IDENTITY, day, F.lit(is_source).alias("is_source"))
+
+    copies = (
+        lines_of(source, True)
+        .unionByName(lines_of(landed, False))
+        .groupBy(*LINE_IDENTITY, "transaction_day")
+        .agg(F.count_if("is_source").alias("in_source"), F.count_if(~F.col("is_source")).alias("in_landed"))
+        .withColumn("cursor", landed.agg(F.max("import_time")).scalar())
+    )
+    matched = F.least("in_source", "in_landed")
+    unpaired = F.col("in_source") - matched
+    pending = total(unpaired, F.col("import_time") >= F.coalesce("cursor", "import_time"))
+    return copies.groupBy("transaction_day").agg(
+        total("in_source").alias("source_lines"),
+        total("in_landed").alias("landed_lines"),
+        total(matched).alias("matched_lines"),
+        pending.alias("pending_lines"),
+        (total(unpaired) - pending).alias("lost_lines"),
+        total(F.col("in_landed") - matched).alias("surplus_lines"),
+    )
+
+
+def import_slices(lines: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Lines and invoices per slice of import time. Slices follow each other from the first import."""
+    imported = lines.where(F.col("import_time").isNotNull())
+    origin = imported.agg(F.min("import_time")).scalar()
+    elapsed_seconds = (F.col("import_time") - origin).cast("long")
+    slices = imported.select(
+        origin.alias("origin"), F.floor(elapsed_seconds / seconds).alias("slice_no"), "invoice_number"
+    )
+    counts = slices.groupBy("origin", "slice_no").agg(
+        F.count("*").alias("line_count"), F.count_distinct(empty_to_null("invoice_number")).alias("invoices")
+    )
+
+    def start_of(slice_no: Column) -> Column:
+        return F.col("origin") + F.make_dt_interval(secs=slice_no * seconds)
+
+    start, end = start_of(F.col("slice_no")), start_of(F.col("slice_no") + 1)
+    return counts.select("slice_no", start.alias("slice_start"), end.alias("slice_end"), "line_count", "invoices")
+
+
+def import_hours(lines: DataFrame) -> DataFrame:
+    """Lines, carrier lines and net amount per clock hour of import time; works on streams too."""
+    hours = lines.groupBy(F.window("import_time", "1 hour")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_carrier_number("tracking_number")).alias("carrier_lines"),
+        _net_total(),
+    )
+    return hours.select(F.col("window.start").alias("hour_start"), "line_count", "carrier_lines", "net_total")
+
+
+def stored_files(table: DataFrame) -> DataFrame:
+    """Each file that holds rows of a table read from files, with its size, modification time and rows."""
+    return table.groupBy(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ).agg(F.count("*").alias("row_count"))
+
+
+def storage_totals(table_files: DataFrame) -> DataFrame:
+    """From `stored_files`: one row of rows, files, bytes, and the size to expect of a CSV export."""
+    stored_bytes, rows = total("file_bytes"), total("row_count")
+    return table_files.agg(
+        rows.alias("row_count"),
+        F.count("*").alias("file_count"),
+        stored_bytes.alias("total_bytes"),
+        F.coalesce(F.try_divide(stored_bytes, rows), F.lit(0.0)).alias("bytes_per_row"),
+        (stored_bytes * CSV_SIZE_FACTOR / 2**20).alias("csv_estimate_mb"),
+    )
+
+
+def merge_changes(before: DataFrame, after: DataFrame, load_id: str) -> DataFrame:
+    """Each invoice of a merged table with its lines and total, and whether the load inserted, replaced or kept it."""
+    invoices = after.groupBy("invoice_number").agg(
+        F.count("*").alias("line_count"),
+        F.max("import_time").alias("last_import"),
+        _net_total(),
+        F.bool_or(F.col("_load_id") == load_id).alias("is_loaded"),
+    )
+    earlier = before.select("invoice_number").distinct().withColumn("was_landed", F.lit(True))
+    kind = F.when(F.col("is_loaded") & F.col("was_landed"), "replaced").when(F.col("is_loaded"), "inserted")
+    changes = invoices.join(earlier, "invoice_number", "left").withColumn("change_kind", kind.otherwise("kept"))
+    return changes.drop("is_loaded", "was_landed")

@@ -1,0 +1,63 @@
+"""Logins to the carrier's site. Only whether a password exists is ever passed on, never the password."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.identifiers import account_key, is_carrier_number
+from parcel_ledger.functions.text import is_filled, strip
+
+PASSWORD = "carrier_password"
+PRIMARY_TYPE = "Primary"
+
+
+def without_password(rows: DataFrame) -> DataFrame:
+    """Put `has_password` in place of the password column. Rows without such a column pass unchanged."""
+    if PASSWORD not in map(str.lower, rows.columns):
+        return rows
+    return rows.withColumn("has_password", F.col(PASSWORD).isNotNull()).drop(PASSWORD)
+
+
+def _keyed(logins: DataFrame) -> DataFrame:
+    with_account = without_password(logins).where(F.col("account_number").isNotNull())
+    return with_account.withColumn("account_key", strip("account_number"))
+
+
+def _is_usable() -> Column:
+    return F.col("account_type").contains(PRIMARY_TYPE) & F.col("carrier_login").isNotNull() & F.col("has_password")
+
+
+def primary_logins(logins: DataFrame) -> DataFrame:
+    """One usable login per account key: of the primary ones with a name and a password, the last one entered."""
+    entered = "primary_key_for_updating"
+    return (
+        _keyed(logins)
+        .where(_is_usable())
+        .groupBy("account_key")
+        .agg(
+            F.max(entered).alias(entered),
+            F.max_by("account_type", entered).alias("account_type"),
+            F.max_by("carrier_login", entered).alias("username"),
+            F.count("*").alias("usable_logins"),
+        )
+    )
+
+
+def login_coverage(lines: DataFrame, logins: DataFrame) -> DataFrame:
+    """Each billed account's lines and parcels, and whether its logins are usable, unusable or none."""
+    number = F.col("tracking_number")
+    accounts = (
+        lines.where(is_filled("account_number"))
+        .groupBy(account_key("account_number").alias("account_key"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(F.when(is_carrier_number(number), number)).alias("carrier_numbers"),
+        )
+    )
+    known = _keyed(logins).groupBy("account_key").agg(F.count("*").alias("logins"), F.bool_or(_is_usable()).alias("usable"))
+    return accounts.join(known, "account_key", "left").select(
+        *accounts.columns,
+        F.coalesce("logins", F.lit(0)).alias("login_rows"),
+        F.when(F.col("usable"), "usable").when(F.col("logins") > 0, "unusable").otherwise("none").alias("coverage"),
+    )

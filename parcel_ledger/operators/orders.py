@@ -1,0 +1,133 @@
+"""Shop orders and their daily and per-customer roll-ups. Money stays decimal and is rounded half-up."""
+
+from __future__ import annotations
+
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import days_ago
+from parcel_ledger.functions.numbers import exact_ratio, mean_in_cents, percent, to_cents
+from parcel_ledger.functions.text import named
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.operators.keyed import latest_per_key
+from parcel_ledger.operators.ranking import top_k
+
+# Order totals above which an order is medium, of high value, and large.
+MEDIUM_ORDER = 100
+HIGH_VALUE_ORDER = 200
+LARGE_ORDER = 300
+
+# Spend above which a customer is Premium and VIP.
+PREMIUM_SPEND = 500
+VIP_SPEND = 1000
+
+# A customer is active for this many days after an order; order frequency is given per as many days.
+ACTIVE_DAYS = 30
+
+
+def _revenue() -> Column:
+    return to_cents(F.sum("total_amount"))
+
+
+def enrich_orders(versions: DataFrame) -> DataFrame:
+    """Each order's latest version with its amounts and size class. Orders that can't be priced or dated are left out."""
+    current = latest_per_key(versions, "order_id", "updated_at").dropna(subset=["quantity", "unit_price", "order_date"])
+    subtotal = F.col("quantity") * F.col("unit_price")
+    discount = subtotal * F.coalesce("discount_percent", F.lit(0)) * Decimal("0.01")
+    priced = current.withColumns(
+        {
+            "subtotal": to_cents(subtotal),
+            "discount_amount": to_cents(discount),
+            "total_amount": to_cents(subtotal - discount + F.coalesce("shipping_cost", F.lit(0))),
+        }
+    )
+    amount = F.col("total_amount")
+    size = F.when(amount > LARGE_ORDER, "large").when(amount > MEDIUM_ORDER, "medium").otherwise("small")
+    return priced.withColumns({"is_high_value": amount > HIGH_VALUE_ORDER, "order_size": size})
+
+
+def sales_totals(orders: DataFrame) -> DataFrame:
+    """From `enrich_orders`: one row of orders, revenue and mean order value."""
+    return orders.agg(
+        F.count("*").alias("total_orders"),
+        _revenue().alias("total_revenue"),
+        mean_in_cents("total_amount").alias("avg_order_value"),
+    )
+
+
+def daily_summary(orders: DataFrame) -> DataFrame:
+    """From `enrich_orders`: orders, revenue, items, discounts and high-value orders per day."""
+    high_value = F.count_if("is_high_value")
+    return orders.groupBy(F.col("order_date").cast("date").alias("summary_date")).agg(
+        F.count("*").alias("total_orders"),
+        _revenue().alias("total_revenue"),
+        mean_in_cents("total_amount").alias("avg_order_value"),
+        F.sum("quantity").alias("total_items"),
+        to_cents(F.sum("discount_amount")).alias("total_discounts"),
+        high_value.alias("high_value_orders"),
+        percent(high_value, F.count("*"), 1).alias("high_value_rate"),
+    )
+
+
+def customer_analytics(orders: DataFrame, as_of: date) -> DataFrame:
+    """From `enrich_orders`: spend, recency, order frequency, tier and activity of each known customer."""
+    spent = _revenue()
+    first_day, last_day = F.min("order_date").cast("date"), F.max("order_date").cast("date")
+    days_known, days_idle = days_ago(first_day, as_of), days_ago(last_day, as_of)
+    frequency = exact_ratio(F.count("*") * ACTIVE_DAYS, F.greatest(days_known, F.lit(1)), 2)
+    tier = F.when(spent > VIP_SPEND, "VIP").when(spent > PREMIUM_SPEND, "Premium").otherwise("Regular")
+    return (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("total_orders"),
+            spent.alias("total_spent"),
+            spent.alias("customer_lifetime_value"),
+            mean_in_cents("total_amount").alias("avg_order_value"),
+            F.sum("quantity").alias("total_items"),
+            first_day.alias("first_order_date"),
+            last_day.alias("last_order_date"),
+            days_known.alias("days_since_first_order"),
+            days_idle.alias("days_since_last_order"),
+            frequency.cast("decimal(18,2)").alias("order_frequency"),
+            tier.alias("customer_tier"),
+            (days_idle <= ACTIVE_DAYS).alias("is_active"),
+        )
+    )
+
+
+def tier_summary(customers: DataFrame) -> DataFrame:
+    """From `customer_analytics`: customers, orders and spend per tier."""
+    spent = to_cents(F.sum("total_spent"))
+    return customers.groupBy("customer_tier").agg(
+        F.count("*").alias("customers"),
+        F.sum("total_orders").alias("total_orders"),
+        spent.alias("total_spent"),
+        (spent.cast("double") / F.count("*")).alias("avg_spent"),
+    )
+
+
+def top_customers(customers: DataFrame, k: int = 3) -> DataFrame:
+    """From `customer_analytics`: the customers who spent most."""
+    spenders = customers.select("customer_id", "total_spent", "total_orders", "customer_tier")
+    return top_k(spenders, [F.desc("total_spent"), "customer_id"], k)
+
+
+def as_batch(versions: DataFrame, batch_no: int) -> DataFrame:
+    """Mark order versions with the batch that brings them, ready for `upsert_orders`."""
+    return versions.withColumns({"inserted_batch": F.lit(batch_no), "updated_batch": F.lit(batch_no)})
+
+
+def upsert_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each order as the last batch's latest version has it, nulls included, with the batch that first held it."""
+    versions = stacked(stored, batch)
+    recency = F.struct("updated_batch", "updated_at")
+    replaced = [column for column in versions.columns if column not in ("order_id", "inserted_batch")]
+    merged = versions.groupBy("order_id").agg(
+        *(F.max_by(named(column), recency).alias(column) for column in replaced),
+        F.min("inserted_batch").alias("inserted_batch"),
+    )
+    return merged.select(*map(named, versions.columns))

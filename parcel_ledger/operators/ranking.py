@@ -1,0 +1,78 @@
+"""Sorting, numbering and limiting rows without sending a whole table to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import clock_time
+from parcel_ledger.functions.text import named
+from parcel_ledger.workspace import materialize
+
+Order = Sequence[Column | str]
+
+# Up to this many rows, each task can send its own best ones to a single task that merges them.
+MAX_TOP_K = 1000
+
+# `monotonically_increasing_id` holds the partition number above this many bits of position.
+POSITION_BITS = 33
+
+
+def top_k(rows: DataFrame, order: Order, k: int, number: str = "rank_no") -> DataFrame:
+    """The first `k` rows in `order`, with their place from 1 as the first column."""
+    first = first_rows(rows, order, k, number)
+    return first.select(F.col(number).cast("int"), *map(named, rows.columns))
+
+
+def first_rows(rows: DataFrame, order: Order, limit: int, number: str = "row_no") -> DataFrame:
+    """The first `limit` rows in `order`, with their place from 1 as the last column. The limit may be large."""
+    if limit > MAX_TOP_K:
+        return number_rows(rows, order, number).where(F.col(number) <= limit)
+    return rows.orderBy(*order).limit(limit).withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def page(rows: DataFrame, order: Order, page_no: int, page_size: int) -> DataFrame:
+    """The rows of page `page_no`, counted from 1, with their place in the whole order as `row_no`."""
+    return first_rows(rows, order, page_no * page_size).where(F.col("row_no") > (page_no - 1) * page_size)
+
+
+def sort_rows(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
+    """Sort across partitions. Rows that tie may be split between neighbours, where `orderBy` keeps them in one."""
+    spread = [*order, "_origin"]
+    ranges = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(partitions, *spread) if partitions else ranges.repartitionByRange(*spread)
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
+def number_rows(rows: DataFrame, order: Order, number: str) -> DataFrame:
+    """Number all rows from 1 in `order`, as a bigint in the last column.
+
+    Each sorted partition numbers its own rows and adds the sizes of the partitions before it.
+    The sorted rows are checkpointed first: range bounds are sampled, so a recomputation could
+    cut the partitions elsewhere.
+    """
+    placed = materialize(sort_rows(rows, order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_partition", F.shiftright("_id", POSITION_BITS))
+    # One row per partition, so the window and the broadcast are small whatever the table's size.
+    rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_before"))
+    place = F.col("_before") + F.col("_id") % (1 << POSITION_BITS) + 1
+    return placed.join(F.broadcast(offsets), "_partition").select(*map(named, rows.columns), place.alias(number))
+
+
+def newest_rows(rows: DataFrame, time_column: str, limit: int, then: Order = ()) -> DataFrame:
+    """The `limit` rows with the latest times, nulls last and ties broken by `then`, numbered in `row_no`.
+
+    For a large limit, rows are first counted per hour, and only the hours that are needed are
+    read in full and sorted.
+    """
+    if limit > MAX_TOP_K:
+        hours = rows.groupBy(F.window(time_column, "1 hour")["start"].alias("hour")).count()
+        rows_since = F.sum("count").over(Window.orderBy(F.desc("hour")))
+        enough = hours.withColumn("rows_since", rows_since).where(F.col("rows_since") >= limit)
+        first_hour = enough.agg(F.max("hour").cast("timestamp_ntz")).first()[0]
+        if first_hour is not None:
+            rows = rows.where(F.col(time_column) >= clock_time(first_hour))
+    return first_rows(rows, [F.desc_nulls_last(time_column), *then], limit)

@@ -1,0 +1,221 @@
+"""What the carrier's tracking service answered.
+
+Bodies are parsed where they are read and reduced to a few fields before any shuffle. Only the
+first package of the first shipment counts: it is the one that was asked for.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_compact_date
+from parcel_ledger.functions.text import strip, text_or
+from parcel_ledger.operators.documents import with_json_object
+from parcel_ledger.operators.keyed import latest_per_key, lookup
+from parcel_ledger.workspace import materialize
+
+# The status that the carrier gives a label it has never scanned.
+LABEL_DESCRIPTION = "Shipper created a label, UPS has not received the package yet."
+LABEL_CODE = "MP"
+LABEL_TYPE = "M"
+
+# The status types of a parcel that the carrier has handled: in transit, held, delivered.
+MOVEMENT_TYPES = ("I", "X", "D")
+
+LABEL_ONLY = "label_only"
+EXCLUDED = "excluded"
+API_ERROR = "api_error"
+
+# Only the members that some rule reads; the parser skips the rest.
+BODY_SCHEMA = """
+    struct<trackResponse: struct<shipment: array<struct<package: array<struct<
+        currentStatus: struct<code: string, description: string>,
+        activity: array<struct<status: struct<type: string, description: string, code: string>, date: string>>
+    >>>>>>
+"""
+
+
+def with_answer(responses: DataFrame) -> DataFrame:
+    """Add `answer`, the parsed body. It is null unless the status code is below 400 and the body a JSON object."""
+    body = F.when(F.col("response_status_code") < 400, F.col("response_json"))
+    return with_json_object(responses, body, BODY_SCHEMA, "answer")
+
+
+def answered(responses: DataFrame) -> DataFrame:
+    """The calls that succeeded, with their `answer`."""
+    return with_answer(responses).where(F.col("answer").isNotNull())
+
+
+def latest_call(calls: DataFrame) -> DataFrame:
+    """Each tracking number's most recent row."""
+    return latest_per_key(calls, "tracking_number", "request_timestamp")
+
+
+def _shipments() -> Column:
+    return F.col("answer.trackResponse.shipment")
+
+
+def _packages() -> Column:
+    return F.get(_shipments(), 0)["package"]
+
+
+def current_status() -> Column:
+    """The code and description of the package's current status in `answer`."""
+    return F.get(_packages(), 0)["currentStatus"]
+
+
+def activities() -> Column:
+    """The package's activities in `answer`, newest first."""
+    return F.get(_packages(), 0)["activity"]
+
+
+def earliest_day(activity_list: Column) -> Column:
+    """The earliest real day among some activities, or null."""
+    return F.array_min(F.transform(activity_list, lambda activity: parse_compact_date(activity["date"])))
+
+
+def _length(items: Column) -> Column:
+    return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def with_activity_count(responses: DataFrame) -> DataFrame:
+    """Add the number of activities in each body, whatever its status code; null if it is no JSON object."""
+    parsed = with_json_object(responses, "response_json", BODY_SCHEMA, "answer")
+    return parsed.withColumn("activity_count", _activity_count()).drop("answer")
+
+
+def _activity_count() -> Column:
+    return F.when(F.col("answer").isNotNull(), _length(activities()))
+
+
+def classify(responses: DataFrame) -> DataFrame:
+    """Judge each call; works on streams too.
+
+    Adds `outcome`, the `reason` for it or the `error_class` of a failed call, `activity_count`,
+    and the newest activity's `status_description`, `status_code` and `status_type`. A shipment
+    is label-only when the creation of its label is the only thing that ever happened to it.
+    """
+    status = F.get(activities(), 0)["status"]
+    failed = F.col("answer").isNull()
+    described = with_answer(responses).withColumns(
+        {
+            "activity_count": _activity_count(),
+            "status_description": strip(text_or(status["description"], "")),
+            "status_code": text_or(status["code"], ""),
+            "status_type": text_or(status["type"], ""),
+        }
+    )
+    count = F.col("activity_count")
+    says_label = F.col("status_description") == LABEL_DESCRIPTION
+    is_label_only = (count == 1) & says_label & (F.col("status_code") == LABEL_CODE) & (F.col("status_type") == LABEL_TYPE)
+    reason = (
+        F.when(is_label_only, "Matches label-only criteria exactly")
+        .when(count > 1, F.concat(F.lit("Has "), count.cast("string"), F.lit(" activity records (expected exactly 1)")))
+        .when(_length(_shipments()) == 0, "No shipment data found")
+        .when(_length(_packages()) == 0, "No package data found")
+        .when(count == 0, "No activity data found")
+        .when(says_label, F.format_string("Description matches but code/type differs: %s/%s", "status_code", "status_type"))
+        .otherwise(F.format_string("Different status description: '%s'", "status_description"))
+    )
+    return described.withColumns(
+        {
+            "outcome": F.when(failed, API_ERROR).when(is_label_only, LABEL_ONLY).otherwise(EXCLUDED),
+            "reason": F.when(~failed, reason),
+            "error_class": F.when(failed, _error_class()),
+        }
+    ).drop("answer")
+
+
+def _error_class() -> Column:
+    """Why a call failed. An unreadable body under a good status code counts as a failure of the request."""
+    code = F.col("response_status_code")
+    return (
+        F.when(code == 429, "rate_limit")
+        .when(code >= 400, "http_error")
+        .when(code.isNotNull() | F.col("exception_type").startswith("request."), "request_exception")
+        .otherwise("unexpected_error")
+    )
+
+
+def classified_calls(responses: DataFrame) -> DataFrame:
+    """The outcome and reason of each distinct call."""
+    return classify(responses).select("tracking_number", "request_timestamp", "outcome", "reason").distinct()
+
+
+def label_only_flags(responses: DataFrame) -> DataFrame:
+    """Each tracked number with `is_label_only` by its latest call, which is null if that call failed."""
+    flag = F.when(F.col("outcome") != API_ERROR, F.col("outcome") == LABEL_ONLY)
+    calls = classify(responses).select("tracking_number", "request_timestamp", flag.alias("is_label_only"))
+    return latest_call(calls).drop("request_timestamp")
+
+
+def latest_status(responses: DataFrame) -> DataFrame:
+    """Each number's latest call with its `read_result` and, if that is ok, the package's current status."""
+    status = current_status()
+    # The second test runs only where the first fails, and finds a member that is there but is no object.
+    is_tracking_answer = F.col("answer.trackResponse").isNotNull() | (
+        F.col("answer").isNotNull() & F.get_json_object("response_json", "$.trackResponse").isNotNull()
+    )
+    succeeded = (F.col("response_status_code") == 200) & is_tracking_answer
+    ok = succeeded & status["code"].isNotNull() & status["description"].isNotNull()
+    read = with_answer(responses).withColumns(
+        {
+            "read_result": F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error"),
+            "status_code": F.when(ok, status["code"]),
+            "status_description": F.when(ok, status["description"]),
+        }
+    )
+    return latest_call(read.drop("answer"))
+
+
+def current_status_report(responses: DataFrame) -> DataFrame:
+    """How many numbers have each current status, with failed and unreadable answers counted apart."""
+    statuses = latest_status(responses).groupBy("read_result", "status_code", "status_description")
+    return statuses.agg(F.count("*").alias("tracking_numbers"))
+
+
+def status_sweep(numbers: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each of some distinct tracking numbers its latest call and current status."""
+    return numbers.join(latest_status(responses), "tracking_number", "left").select(
+        "tracking_number",
+        "request_timestamp",
+        "response_status_code",
+        text_or("read_result", "no_response").alias("sweep_result"),
+        "status_code",
+        "status_description",
+        "response_json",
+    )
+
+
+def error_report(responses: DataFrame) -> DataFrame:
+    """Failed calls per day and error class, and how many of them a later call made good."""
+    calls = materialize(classify(responses).select("tracking_number", "request_timestamp", "error_class").distinct())
+    failed = F.col("error_class").isNotNull()
+    successes = calls.where(~failed).groupBy("tracking_number").agg(F.max("request_timestamp").alias("last_success"))
+    return (
+        lookup(calls.where(failed), successes, "tracking_number")
+        .groupBy(F.col("request_timestamp").cast("date").alias("call_day"), "error_class")
+        .agg(
+            F.count("*").alias("failed_calls"),
+            F.count_distinct("tracking_number").alias("tracking_numbers"),
+            F.count_if(F.col("last_success") > F.col("request_timestamp")).alias("recovered_calls"),
+        )
+    )
+
+
+def label_only_history(responses: DataFrame) -> DataFrame:
+    """The numbers that were ever seen as label-only, and whether their latest successful call still says so.
+
+    Only minima and maxima are kept, so repeated and late calls do no harm; works on streams too.
+    """
+    time = F.col("request_timestamp")
+    label_only_time = F.when(F.col("outcome") == LABEL_ONLY, time)
+    checks = classify(responses).where(F.col("outcome") != API_ERROR)
+    history = checks.groupBy("tracking_number").agg(
+        F.min(label_only_time).alias("first_label_only_at"),
+        F.max(label_only_time).alias("last_label_only_at"),
+        F.max(time).alias("last_checked_at"),
+    )
+    still_label_only = F.col("last_label_only_at") == F.col("last_checked_at")
+    return history.where(F.col("first_label_only_at").isNotNull()).withColumn("still_label_only", still_label_only)

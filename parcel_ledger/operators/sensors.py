@@ -1,0 +1,35 @@
+"""Sensor readings, which may arrive late and more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import named
+from parcel_ledger.operators.ranking import number_rows, top_k
+
+READING_KEY = ("reading_id", "read_at")
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """Each reading as it first arrived. Arrivals at the same instant are told apart by their other columns."""
+    rest = [named(column) for column in readings.columns if column not in (*READING_KEY, "received_at")]
+    earliest = readings.groupBy(*READING_KEY).agg(F.min(F.struct("received_at", *rest)).alias("_first"))
+    return earliest.select(*READING_KEY, "_first.*").select(*map(named, readings.columns))
+
+
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """The readings without their arrival time, each once; works on streams too."""
+    return readings.drop("received_at").dropDuplicates()
+
+
+def latest_readings(readings: DataFrame, k: int = 5) -> DataFrame:
+    """The most recently taken readings, ranked."""
+    return top_k(readings, [F.desc("read_at"), "reading_id"], k)
+
+
+def status_distribution(readings: DataFrame) -> DataFrame:
+    """Distinct readings per status as written, with a label for display, commonest first in `rank_no`."""
+    counts = readings.groupBy("status").agg(F.count_distinct("reading_id").alias("readings"))
+    ranked = number_rows(counts, [F.desc("readings"), F.asc_nulls_last("status")], "rank_no")
+    return ranked.select("status", F.initcap("status").alias("status_label"), "readings", F.col("rank_no").cast("int"))

@@ -1,0 +1,49 @@
+"""A third-party tracker's answers to batches of tracking numbers."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import text_or
+
+
+def _items(verdict: str) -> Column:
+    return F.coalesce(F.col("batch_result.data")[verdict], F.array())
+
+
+def _status(accepted: Column) -> Column:
+    return text_or(accepted["track_info"]["latest_status"]["status"], "Unknown")
+
+
+def _error(rejected: Column) -> Column:
+    return text_or(rejected["error"]["message"], "Unknown error")
+
+
+def flatten(batches: DataFrame) -> DataFrame:
+    """One row per accepted or rejected number, with its place in its list and its status or error."""
+
+    def rows_of(verdict: str, detail: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            _items(verdict),
+            lambda item, position: F.struct(
+                F.lit(verdict).alias("verdict"),
+                (position + 1).alias("item_no"),
+                item["number"].alias("tracking_number"),
+                detail(item).alias("detail"),
+            ),
+        )
+
+    return batches.select("batch_number", F.inline(F.concat(rows_of("accepted", _status), rows_of("rejected", _error))))
+
+
+def acceptance(batches: DataFrame) -> DataFrame:
+    """Per batch: how many numbers were accepted and rejected, and the distinct reasons for rejection."""
+    return batches.select(
+        "batch_number",
+        F.size(_items("accepted")).alias("accepted"),
+        F.size(_items("rejected")).alias("rejected"),
+        F.sort_array(F.array_distinct(F.transform(_items("rejected"), _error))).alias("error_messages"),
+    )

@@ -1,0 +1,83 @@
+"""What voiding has achieved, what is left, and where it went wrong."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.functions.numbers import parse_amount, total
+from parcel_ledger.operators.invoice_selection import carrier_lines
+from parcel_ledger.operators.keyed import lookup
+from parcel_ledger.operators.responses import (
+    MOVEMENT_TYPES,
+    activities,
+    answered,
+    earliest_day,
+    label_only_flags,
+    latest_call,
+)
+from parcel_ledger.operators.void_state import voided
+
+
+def _flagged(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.select("tracking_number", F.lit(True).alias(flag))
+
+
+def recoverable_spend(lines: DataFrame, responses: DataFrame, state: DataFrame) -> DataFrame:
+    """Money billed on label-only shipments per account and currency, split into voided and still open."""
+    unused = label_only_flags(responses).where("is_label_only")
+    unused = unused.join(_flagged(voided(state), "is_voided"), "tracking_number", "left")
+    billed = carrier_lines(lines).select("tracking_number", "account_number", "invoice_currency_code", "net_amount")
+    wasted = lookup(billed, unused, "tracking_number", "inner").withColumn("amount", parse_amount("net_amount"))
+    return wasted.groupBy("account_number", "invoice_currency_code").agg(
+        F.count_distinct("tracking_number").alias("label_only_numbers"),
+        total("amount").cast("decimal(38,3)").alias("billed_amount"),
+        total("amount", F.col("is_voided")).cast("decimal(38,3)").alias("voided_amount"),
+        total("amount", F.col("is_voided").isNull()).cast("decimal(38,3)").alias("open_amount"),
+    )
+
+
+def void_funnel(lines: DataFrame, responses: DataFrame, requests: DataFrame, state: DataFrame) -> DataFrame:
+    """Per month of first billing, the parcels that were billed, tracked, label-only, listed and voided.
+
+    Each stage counts within the one before. Every input is reduced to one row per number first,
+    so the joins share one partitioning and cannot be skewed.
+    """
+    first_month = F.trunc(F.min(parse_date("transaction_date")), "month").alias("month_start")
+    parcels = (
+        carrier_lines(lines)
+        .groupBy("tracking_number")
+        .agg(first_month)
+        .join(label_only_flags(responses).withColumn("is_tracked", F.lit(True)), "tracking_number", "left")
+        .join(_flagged(requests.select("tracking_number").distinct(), "is_listed"), "tracking_number", "left")
+        .join(_flagged(voided(state), "is_voided"), "tracking_number", "left")
+    )
+    listed = F.col("is_label_only") & F.col("is_listed")
+    return parcels.groupBy("month_start").agg(
+        F.count("*").alias("billed"),
+        F.count_if("is_tracked").alias("tracked"),
+        F.count_if("is_label_only").alias("label_only"),
+        F.count_if(listed).alias("listed"),
+        F.count_if(listed & F.col("is_voided")).alias("voided"),
+    )
+
+
+def voided_but_moved(state: DataFrame, responses: DataFrame) -> DataFrame:
+    """The voided numbers whose latest successful call shows that the carrier handled the parcel after all."""
+    moves = F.filter(activities(), lambda activity: activity["status"]["type"].isin(*MOVEMENT_TYPES))
+    calls = answered(responses).select(
+        "tracking_number",
+        "request_timestamp",
+        F.array_size(moves).alias("movements"),
+        earliest_day(moves).alias("first_movement"),
+    )
+    moved = latest_call(calls).where(F.col("movements") > 0)
+    return moved.join(voided(state), "tracking_number").select(
+        "tracking_number",
+        F.col("updated_at").alias("voided_at"),
+        F.col("request_timestamp").alias("checked_at"),
+        "movements",
+        "first_movement",
+        (F.col("first_movement") > F.col("updated_at").cast("date")).alias("moved_after_void"),
+    )

@@ -1,0 +1,72 @@
+"""What has become of each attempt to void a label, and the state that later runs go by."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.numbers import percent
+from parcel_ledger.functions.text import is_filled, text_or
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.operators.keyed import latest_per_key
+
+STATE_SCHEMA = "tracking_number string, status string, updated_at timestamp_ntz, account_number string, error_message string"
+
+# The statuses that a number can have in the saved state.
+VOIDED = "voided"
+ALREADY_VOIDED = "already_voided"
+NO_DISPUTE_BUTTON = "no_dispute_button"
+ERROR = "error"
+
+VOIDED_STATUSES = (VOIDED, ALREADY_VOIDED)
+
+
+def voided(state: DataFrame) -> DataFrame:
+    """The state rows of the numbers whose label is void, whoever voided it."""
+    return state.where(F.col("status").isin(*VOIDED_STATUSES))
+
+
+def state_updates(attempts: DataFrame) -> DataFrame:
+    """The state row that each attempt calls for. An attempt with an unclear outcome calls for none."""
+    dispute, problem = F.col("dispute_status"), text_or("error_message", "Unknown error")
+    locked_out = ~F.col("login_success")
+    failed = locked_out | ~F.col("billing_center_success") | (dispute == ERROR)
+    status = F.when(failed, ERROR).when(dispute.isin(VOIDED, NO_DISPUTE_BUTTON), dispute)
+    message = F.when(locked_out, F.concat(F.lit("Login failed: "), problem)).when(failed, problem).otherwise("")
+    return attempts.where(status.isNotNull()).select(
+        "tracking_number",
+        status.alias("status"),
+        F.col("attempted_at").alias("updated_at"),
+        "account_number",
+        message.alias("error_message"),
+    )
+
+
+def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each number's newest row of the two; on a tie the update. Order and repetition of updates don't matter."""
+    rows = stacked(state.withColumn("_is_update", F.lit(False)), updates.withColumn("_is_update", F.lit(True)))
+    return latest_per_key(rows, "tracking_number", F.struct("updated_at", "_is_update")).drop("_is_update")
+
+
+def attempt_summary(attempts: DataFrame, per_run: bool = True) -> DataFrame:
+    """How far the attempts got, per nightly run or as one row. A repeated row counts once."""
+    outcomes = attempts.select(
+        "tracking_number",
+        "attempted_at",
+        "run_started_at",
+        "login_success",
+        "billing_center_success",
+        is_filled("error_message").alias("has_error"),
+        F.col("dispute_status").eqNullSafe(VOIDED).alias("is_voided"),
+    ).distinct()
+    reached, succeeded = F.count_if("billing_center_success"), F.count_if("is_voided")
+    return outcomes.groupBy(["run_started_at"] if per_run else []).agg(
+        F.count("*").alias("attempts"),
+        F.count_if("login_success").alias("logins_ok"),
+        reached.alias("billing_reached"),
+        F.count_if("has_error").alias("error_count"),
+        succeeded.alias("voided"),
+        (F.count("*") - succeeded).alias("not_voided"),
+        percent(reached, F.count("*"), 1).alias("billing_rate"),
+        percent(succeeded, F.count("*"), 1).alias("void_rate"),
+    )

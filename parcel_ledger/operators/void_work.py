@@ -1,0 +1,136 @@
+"""From lists of label-only shipments to the work of voiding them.
+
+One account or agency login may own most of a list, and neither the logins nor the state have a
+bounded size, so every join here is a `lookup`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import clock_time
+from parcel_ledger.functions.identifiers import account_key, is_complete_carrier_number
+from parcel_ledger.functions.text import matches_glob, strip, text_or
+from parcel_ledger.operators.keyed import lookup, smallest_per_key
+from parcel_ledger.operators.logins import primary_logins
+from parcel_ledger.operators.void_state import ALREADY_VOIDED, ERROR, NO_DISPUTE_BUTTON, VOIDED
+from parcel_ledger.workspace import materialize
+
+LIST_NAME = "label_only_tracking_range"
+LIST_FILES = f"{LIST_NAME}_*.csv"
+
+NO_ACCOUNT = "no_account"
+NO_LOGIN = "no_login"
+SKIP = "skip"
+TODO = "todo"
+
+SAMPLE_SIZE = 3
+
+
+def newest_list(requests: DataFrame, file_pattern: str = LIST_FILES) -> tuple[str | None, DataFrame]:
+    """From the lines of many lists: the name and lines of the matching one that was modified last."""
+    matching = requests.where(matches_glob("file_name", file_pattern))
+    newest = matching.agg(F.max(F.struct("file_modified_at", "file_name"))).first()[0]
+    if newest is None:
+        return None, requests.limit(0)
+    modified_at, name = newest
+    return name, requests.where((F.col("file_name") == name) & (F.col("file_modified_at") == clock_time(modified_at)))
+
+
+def with_login(requests: DataFrame, logins: DataFrame) -> DataFrame:
+    """Add each line's `account_key` and the `username` of that account's usable login, if it has one."""
+    keyed = requests.withColumn("account_key", account_key("account_number"))
+    usernames = primary_logins(logins).select("account_key", "username")
+    return lookup(keyed, usernames, "account_key").select(*keyed.columns, "username")
+
+
+def _obstacle() -> Column:
+    return F.when(F.col("account_key").isNull(), NO_ACCOUNT).when(F.col("username").isNull(), NO_LOGIN)
+
+
+def mapped(requests: DataFrame, logins: DataFrame) -> DataFrame:
+    """The lines that someone can log in for, with `account_key` and `username`."""
+    return with_login(requests, logins).where(F.col("username").isNotNull())
+
+
+def unmapped(requests: DataFrame, logins: DataFrame) -> DataFrame:
+    """The lines that nobody can void, with `account_key` and the `reason`."""
+    stranded = with_login(requests, logins).where(F.col("username").isNull())
+    return stranded.withColumn("reason", _obstacle()).drop("username")
+
+
+def work_list(requests: DataFrame, logins: DataFrame, state: DataFrame, retry_errors: bool = False) -> DataFrame:
+    """Decide each line's `next_action` from its login and from its number's saved state.
+
+    Skipped lines carry a `skip_reason`, and `prior_updated_at` says when that came about.
+    """
+    prior = state.select(
+        "tracking_number",
+        F.col("status").alias("prior_status"),
+        F.col("updated_at").alias("prior_updated_at"),
+        F.col("error_message").alias("prior_error"),
+    )
+    status = F.col("prior_status")
+    settled = (
+        F.when(status == VOIDED, "Voided by an earlier run")
+        .when(status == ALREADY_VOIDED, "Found void by an earlier run")
+        .when(status == NO_DISPUTE_BUTTON, "The carrier offered no way to dispute it")
+    )
+    if not retry_errors:
+        settled = settled.when(status == ERROR, F.concat_ws(": ", F.lit("An earlier attempt failed"), "prior_error"))
+    listed = with_login(requests.select("tracking_number", "account_number"), logins)
+    return lookup(listed, prior, "tracking_number", checkpoint=True).select(
+        *listed.columns,
+        "prior_status",
+        _obstacle().when(settled.isNotNull(), SKIP).otherwise(TODO).alias("next_action"),
+        F.when(_obstacle().isNull(), settled).alias("skip_reason"),
+        "prior_updated_at",
+    )
+
+
+def work_counts(work: DataFrame) -> DataFrame:
+    """From `work_list`: one row of listed, mapped, unmapped, skipped and to-do lines."""
+    action = F.col("next_action")
+    return work.agg(
+        F.count("*").alias("listed"),
+        F.count("username").alias("mapped"),
+        F.count_if(action.isin(NO_ACCOUNT, NO_LOGIN)).alias("unmapped"),
+        F.count_if(action == SKIP).alias("skipped"),
+        F.count_if(action == TODO).alias("todo"),
+    )
+
+
+def retry_queue(requests: DataFrame, logins: DataFrame, state: DataFrame) -> DataFrame:
+    """The open work per login when earlier errors are retried. A shipment on several lists counts once."""
+    work = work_list(requests, logins, state, retry_errors=True).where(F.col("next_action") == TODO)
+    pairs = materialize(work.select("tracking_number", "account_key", "username", "prior_status").distinct())
+    counts = pairs.groupBy("username").agg(
+        F.count("*").alias("shipments"),
+        F.count_if(F.col("prior_status") == ERROR).alias("retries"),
+        F.count_distinct("account_key").alias("accounts"),
+    )
+    numbers = pairs.select("username", "tracking_number").distinct()
+    return counts.join(smallest_per_key(numbers, "username", "tracking_number", SAMPLE_SIZE, "sample_numbers"), "username")
+
+
+def shipments_per_account(mapped_requests: DataFrame) -> DataFrame:
+    """From `mapped`: each account's number of lines, with its smallest tracking numbers as examples."""
+    counts = mapped_requests.groupBy("account_key").agg(F.count("*").alias("shipments"))
+    samples = smallest_per_key(mapped_requests, "account_key", "tracking_number", SAMPLE_SIZE, "sample_numbers")
+    return counts.join(samples, "account_key").withColumn("not_shown", F.col("shipments") - F.size("sample_numbers"))
+
+
+def with_visibility(mapped_requests: DataFrame, history_cells: DataFrame) -> DataFrame:
+    """From `mapped`: whether each number shows in its account's shipping history, where alone it can be bulk-voided."""
+    shown = history_cells.select("account_key", strip("cell_text").alias("tracking_number"))
+    shown = shown.where(is_complete_carrier_number("tracking_number"))
+    accounts = shown.select("account_key").distinct().withColumn("shows_numbers", F.lit(True))
+    numbers = shown.distinct().withColumn("is_shown", F.lit(True))
+    marked = lookup(mapped_requests, accounts, "account_key", checkpoint=True)
+    marked = lookup(marked, numbers, ["account_key", "tracking_number"], checkpoint=True)
+    message = F.when(F.col("shows_numbers").isNull(), "Not visible on filtered page").when(
+        F.col("is_shown").isNull(), "Not visible on filtered page (outside date range or already voided)"
+    )
+    is_visible = F.col("is_shown").isNotNull().alias("is_visible")
+    return marked.select("tracking_number", "account_number", "account_key", is_visible, message.alias("message"))
