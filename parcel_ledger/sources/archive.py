@@ -1,0 +1,79 @@
+"""The archive of what each nightly run produced.
+
+Rows lie in `<root>/run_ts=<run>/step_name=<step>/revision=<id>`. Archiving a step of a run again
+writes a new revision and points to that one, so it replaces only that folder's rows and a
+stopped attempt replaces nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from parcel_ledger.operators.frames import literal_rows
+from parcel_ledger.sources import files
+
+FOLDER_LEVELS = ("run_ts", "step_name", "revision")
+
+# The steps of a nightly run, as they name their archive folders.
+EXTRACT_STEP = "step1_extract"
+LOGIN_STEP = "step2_logins"
+FILTER_STEP = "step3_label_filter"
+VOID_STEP = "step4_void_automation"
+
+
+def run_name(start: datetime | Column) -> Column:
+    """A run's start as yyyy-MM-dd_HH-mm-ss. `date_format` would move times that the session's zone skips."""
+    text = F.lit(start.isoformat(" ")) if isinstance(start, datetime) else start.cast("string")
+    return F.translate(text.substr(1, 19), " :", "_-")
+
+
+class Archive:
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self._pointer = files.Pointer(spark, f"{root}/_versions")
+
+    def store(self, rows_by_step: Mapping[str, DataFrame]) -> None:
+        """Archive each step's rows, which name their run in a `run_ts` column."""
+        revision = f"r{uuid.uuid4().hex[:12]}"
+        written = {step: self._write(rows, step, revision) for step, rows in rows_by_step.items()}
+        version, current = self._pointer.read()
+        current = current or {}
+        for step, runs in written.items():
+            current[step] = current.get(step, {}) | dict.fromkeys(sorted(runs), revision)
+        self._pointer.publish(version + 1, current)
+
+    def read(self, step: str) -> DataFrame:
+        """One step's archived rows of all runs."""
+        folders = self._folders(step)
+        if not folders:
+            raise LookupError(f"The archive at {self.root} holds nothing of {step}")
+        return self.spark.read.options(basePath=self.root, mergeSchema=True).parquet(*folders).drop("revision")
+
+    def listing(self) -> DataFrame:
+        """The rows held per run and step, counted from the files' footers."""
+        levels, folders = ", ".join(f"{level} string" for level in FOLDER_LEVELS), self._folders()
+        reader = self.spark.read.schema(levels).option("basePath", self.root)
+        rows = reader.parquet(*folders) if folders else literal_rows(self.spark, [], levels)
+        return rows.groupBy("run_ts", "step_name").agg(F.count("*").alias("row_count"))
+
+    def _write(self, rows: DataFrame, step: str, revision: str) -> list[str]:
+        observation = Observation()
+        placed = rows.withColumns({"step_name": F.lit(step), "revision": F.lit(revision)})
+        placed = placed.observe(observation, F.array_join(F.collect_set("run_ts"), " ").alias("runs"))
+        placed.write.mode("append").partitionBy(*FOLDER_LEVELS).parquet(self.root)
+        return observation.get["runs"].split()
+
+    def _folders(self, only_step: str | None = None) -> list[str]:
+        _, current = self._pointer.read()
+        return [
+            files.literal_path(f"{self.root}/run_ts={run}/step_name={step}/revision={revision}")
+            for step, revisions in (current or {}).items()
+            if only_step in (None, step)
+            for run, revision in revisions.items()
+        ]

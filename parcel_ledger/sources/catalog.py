@@ -1,0 +1,62 @@
+"""Source tables that lie in one folder as `NAME.parquet`, each a file or a folder of files."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.sources import files
+
+SUFFIX = ".parquet"
+
+
+class UnknownTableError(LookupError):
+    """The source has no table of the given name."""
+
+    def __init__(self, name: str, known: list[str]) -> None:
+        super().__init__(f"There is no table {name!r}; the source has: {', '.join(known) or 'no tables'}")
+
+
+class Catalog(Protocol):
+    """A place to read named tables from."""
+
+    def names(self) -> list[str]: ...
+
+    def read(self, name: str) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class ParquetCatalog:
+    spark: SparkSession
+    folder: str
+
+    def names(self) -> list[str]:
+        entries = files.list_folder(self.spark, str(self.folder))
+        return sorted(entry.name.removesuffix(SUFFIX) for entry in entries if entry.name.endswith(SUFFIX))
+
+    def path(self, name: str) -> str:
+        path = f"{self.folder}/{name}{SUFFIX}"
+        if not files.exists(self.spark, path):
+            raise UnknownTableError(name, self.names())
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(files.literal_path(self.path(name)))
+
+    def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+        """The table's files as a stream, with the schema of those that are there now.
+
+        A backlog is worked off in batches of bounded size, so a stop costs at most one of them.
+        """
+        path = files.literal_path(self.path(name))
+        if not files.is_folder(self.spark, self.path(name)):
+            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).option("maxFileAge", "36500d").parquet(path)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return ParquetCatalog(spark, folder).read(name)

@@ -1,0 +1,97 @@
+"""CSV and JSON exports.
+
+An export is a folder that bears the export's name and holds one part file per task, so that it
+is written and read in parallel.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+from parcel_ledger.functions.text import named
+from parcel_ledger.sources import files
+
+TIME_FORMATS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+# RFC 4180: a quote is doubled, a backslash is an ordinary character, and spaces belong to the value.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    **TIME_FORMATS,
+}
+JSON_OPTIONS = {"ignoreNullFields": False, **TIME_FORMATS}
+
+# CSV with line feeds in its values cannot be split for reading, so no file may grow without bound.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
+@dataclass(frozen=True)
+class Export:
+    path: str
+    row_count: int
+
+
+def write_csv(rows: DataFrame, folder: str, name: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> Export:
+    """Write `rows` as `<folder>/<name>.csv`, with a header in each file and nested values as JSON."""
+    nested = [column.name for column in rows.schema if isinstance(column.dataType, (ArrayType, MapType, StructType))]
+    flat = rows.withColumns({column: F.to_json(named(column)) for column in nested})
+    return _write(flat, folder, name, "csv", {**CSV_OPTIONS, "maxRecordsPerFile": rows_per_file})
+
+
+def write_json(rows: DataFrame, folder: str, name: str) -> Export:
+    """Write `rows` as `<folder>/<name>.json`, one document per line."""
+    return _write(rows, folder, name, "json", JSON_OPTIONS)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a CSV export or a single CSV file. Without a schema, the header names the columns and all are text.
+
+    Empty text and null both come back as null.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(files.literal_path(path), schema=schema)
+
+
+def newest_export(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The finished export or plain file below `folder` that matches `pattern` and was modified last.
+
+    Ties go to the greatest name.
+    """
+    matches = sorted(_find(spark, folder, pattern), key=lambda entry: (entry.modified_ms, entry.name), reverse=True)
+    return next((entry.path for entry in matches if _is_finished(spark, entry)), None)
+
+
+def _is_finished(spark: SparkSession, export: files.Entry) -> bool:
+    """Until its job commits, an export is empty or holds the working folder of Spark's committer."""
+    parts = files.list_folder(spark, export.path)
+    return bool(parts) and not any(part.is_folder for part in parts)
+
+
+def _find(spark: SparkSession, folder: str, pattern: str) -> Iterator[files.Entry]:
+    for entry in files.list_folder(spark, folder):
+        if fnmatchcase(entry.name, pattern):
+            yield entry
+        elif entry.is_folder and not entry.name.endswith((".csv", ".json")):
+            yield from _find(spark, entry.path, pattern)
+
+
+def _write(rows: DataFrame, folder: str, name: str, file_format: str, options: dict[str, object]) -> Export:
+    """An export never replaces another: a name that is taken gets a counter."""
+    counters = itertools.chain([""], (f"_{attempt}" for attempt in itertools.count(2)))
+    paths = (f"{folder}/{name}{counter}.{file_format}" for counter in counters)
+    path = next(path for path in paths if not files.exists(rows.sparkSession, path))
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("rows")).write.format(file_format).options(**options).save(path)
+    return Export(path, observation.get["rows"])

@@ -1,0 +1,115 @@
+"""Folder listings and small control files, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder in a listing."""
+
+    path: str
+    is_folder: bool
+    modified_ms: int
+
+    @property
+    def name(self) -> str:
+        return base_name(self.path)
+
+
+def base_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
+def literal_path(path: str) -> str:
+    """The path with wildcards escaped, because Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects for `path`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries directly in `folder`; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [
+        Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+    ]
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job published the same version of a pointer first."""
+
+
+class Pointer:
+    """A small JSON document that says which written folders are current.
+
+    Each version is a file of its own that appears by a rename, so a reader sees the earlier
+    version or the new one and never a part of it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def read(self) -> tuple[int, dict[str, Any] | None]:
+        """The newest version number and its document; (0, None) before the first."""
+        names = (entry.name for entry in list_folder(self.spark, self.folder))
+        version = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+        if not version:
+            return 0, None
+        file_system, location = _locate(self.spark, self._path(version))
+        stream = file_system.open(location)
+        try:
+            return version, json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def publish(self, version: int, document: dict[str, Any]) -> None:
+        """Make `document` the given version, unless that version exists already."""
+        file_system, draft = _locate(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+        _, final = _locate(self.spark, self._path(version))
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise ConcurrentWriteError(f"Version {version} of {self.folder} was written by another job")
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010}.json"

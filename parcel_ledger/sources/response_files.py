@@ -1,0 +1,41 @@
+"""Tracking responses saved as JSON files: one envelope to a file, or many in a batch file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcel_ledger.operators.label_age import TRACKING_FILES
+from parcel_ledger.sources import files
+
+# The response is kept as JSON text, so that a body of an odd shape cannot spoil the rest of its file.
+ENVELOPE = "tracking_number string, request_timestamp string, response_status_code int, response string"
+FILE_SCHEMA = f"{ENVELOPE}, batch_timestamp string, total_tracking_numbers bigint, responses array<struct<{ENVELOPE}>>"
+
+
+def read_response_files(spark: SparkSession, folder: str, file_pattern: str = TRACKING_FILES) -> DataFrame:
+    """One row per envelope in the matching files below `folder`; unreadable files give none.
+
+    The rows have the columns of the responses table, so every response operator takes them.
+    `source_file` is the file's name, and `in_batch` says whether it is a batch file.
+    """
+    documents = spark.read.options(multiLine=True, pathGlobFilter=file_pattern, recursiveFileLookup=True).json(
+        files.literal_path(folder), schema=FILE_SCHEMA
+    )
+    own_envelope = F.struct("tracking_number", "request_timestamp", "response_status_code", "response")
+    envelopes = documents.select(
+        F.inline(F.coalesce("responses", F.array(own_envelope))),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("responses").isNotNull().alias("in_batch"),
+    )
+    return envelopes.where(F.col("tracking_number").isNotNull()).select(
+        "tracking_number",
+        F.col("request_timestamp").try_cast("timestamp_ntz").alias("request_timestamp"),
+        "response_status_code",
+        F.col("response").alias("response_json"),
+        F.lit(None).cast("string").alias("exception_type"),
+        F.lit(None).cast("double").alias("processing_time_seconds"),
+        # Spark gives file names as they stand in a URI; a plus sign is literal there.
+        F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        "in_batch",
+    )

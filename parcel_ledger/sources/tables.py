@@ -1,0 +1,182 @@
+"""Target tables that a stopped job cannot damage.
+
+Every write goes to a new Parquet folder under `<table>/data`. Only when Spark has finished it
+does the pointer in `<table>/_versions` move on to it, together with the load cursor. Nothing is
+overwritten, so the earlier rows stay readable, and rows and cursor can never disagree.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcel_ledger.sources import files
+
+FILE_NAME = "_metadata.file_name"
+
+
+class MissingTableError(LookupError):
+    """Nothing has been written to the table yet."""
+
+
+@dataclass(frozen=True)
+class Written:
+    """A finished Parquet folder."""
+
+    folder: str
+    schema: StructType
+    row_count: int
+    newest: datetime | None
+
+
+@dataclass(frozen=True)
+class _Contents:
+    folders: list[str] = field(default_factory=list)
+    retired_files: list[str] = field(default_factory=list)
+    schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
+    cursor: str | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+class Table:
+    """A table as it was when opened, plus this object's own writes.
+
+    If another job writes to it meanwhile, the next write here raises `ConcurrentWriteError`.
+    With a `cursor_column`, the table keeps the greatest timestamp written to that column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cursor_column: str | None = None) -> None:
+        self.spark = spark
+        self.path = files.absolute(spark, path)
+        self.cursor_column = cursor_column
+        self._pointer = files.Pointer(spark, f"{self.path}/_versions")
+        self._version, document = self._pointer.read()
+        self._contents = _Contents(**(document or {}))
+
+    @property
+    def exists(self) -> bool:
+        return self._version > 0
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._contents.schema)
+
+    @property
+    def cursor(self) -> datetime | None:
+        return datetime.fromisoformat(self._contents.cursor) if self._contents.cursor else None
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What jobs have recorded along with their appends since the table was last replaced."""
+        return self._contents.notes
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. Any other folder under `data` may be expired."""
+        return [folder if ":" in folder else f"{self.path}/{folder}" for folder in self._contents.folders]
+
+    def read(self) -> DataFrame:
+        if not self.exists:
+            raise MissingTableError(f"There is no table at {self.path}")
+        rows = self.spark.read.schema(self.schema).parquet(*map(files.literal_path, self.folders))
+        retired = self._contents.retired_files
+        return rows.where(~F.col(FILE_NAME).isin(retired)) if retired else rows
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make `rows` the table's only rows. Returns their number."""
+        written = self._write(rows)
+        self._commit(_Contents(), written)
+        return written.row_count
+
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+        """Add `rows`, which may bring new columns or lack old ones. Returns their number."""
+        return self.attach(self._write(rows), notes)
+
+    def attach(self, written: Written, notes: Mapping[str, Any] | None = None) -> int:
+        """Append a folder that is written already."""
+        self._commit(self._contents, written, notes=notes)
+        return written.row_count
+
+    def start_from(self, parquet_path: str) -> Table:
+        """Begin as a copy of existing Parquet data, unless the table exists.
+
+        The files are referred to, not duplicated; later writes never touch them.
+        """
+        if not self.exists:
+            rows = self.spark.read.parquet(files.literal_path(parquet_path))
+            measured = rows.agg(*self._measures()).first()
+            self.attach(Written(files.absolute(self.spark, parquet_path), rows.schema, **measured.asDict()))
+        return self
+
+    def merge(self, batch: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert `batch`, rewriting only the files that hold one of its keys.
+
+        `combine(stored, batch)` gets all rows of those files and returns what takes their place.
+        """
+        if not self.exists:
+            self.replace(combine(batch.limit(0), batch))
+            return
+        rows = self.read()
+        keys_by_file = rows.select(key, F.col(FILE_NAME).alias("_file")).distinct()
+        hits = keys_by_file.join(batch.select(key).distinct(), key, "left_semi").select("_file").distinct()
+        touched = [hit["_file"] for hit in hits.collect()]
+        written = self._write(combine(rows.where(F.col(FILE_NAME).isin(touched)), batch))
+        self._commit(self._contents, written, retire=touched)
+
+    def new_folder(self) -> str:
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
+    def _measures(self) -> list:
+        newest = F.max(self.cursor_column or F.lit(None).cast("timestamp_ntz"))
+        return [F.count("*").alias("row_count"), newest.cast("timestamp_ntz").alias("newest")]
+
+    def _write(self, rows: DataFrame) -> Written:
+        folder, observation = self.new_folder(), Observation()
+        rows.observe(observation, *self._measures()).write.parquet(folder)
+        return Written(folder, rows.schema, **observation.get)
+
+    def _commit(
+        self, base: _Contents, written: Written, retire: Sequence[str] = (), notes: Mapping[str, Any] | None = None
+    ) -> None:
+        folders, retired = self._without(retire) if retire else (base.folders, base.retired_files)
+        if written.row_count:
+            folders = [*folders, written.folder.removeprefix(f"{self.path}/")]
+        newest = written.newest and written.newest.isoformat(timespec="microseconds")
+        contents = _Contents(
+            folders=folders,
+            retired_files=retired,
+            schema=_widened(StructType.fromJson(base.schema), written.schema).jsonValue(),
+            cursor=max(filter(None, [base.cursor, newest]), default=None),
+            notes={**base.notes, **(notes or {})},
+        )
+        self._pointer.publish(self._version + 1, asdict(contents))
+        self._version, self._contents = self._version + 1, contents
+
+    def _without(self, file_names: Sequence[str]) -> tuple[list[str], list[str]]:
+        """The folders that still hold a live file once `file_names` are retired, and their retired files."""
+        gone = {*self._contents.retired_files, *file_names}
+        folders, retired = [], set()
+        for stored_as, folder in zip(self._contents.folders, self.folders):
+            paths = self.spark.read.schema(self.schema).parquet(files.literal_path(folder)).inputFiles()
+            names = set(map(files.base_name, paths))
+            if names - gone:
+                folders.append(stored_as)
+                retired |= names & gone
+        return folders, sorted(retired)
+
+
+def _widened(stored: StructType, added: StructType) -> StructType:
+    """The stored columns followed by the new ones. A column may not change its type."""
+    types = {column.name: column.dataType.simpleString() for column in stored}
+    for column in added:
+        new_type = column.dataType.simpleString()
+        if types.get(column.name, new_type) != new_type:
+            raise TypeError(f"Column {column.name} is stored as {types[column.name]} and cannot take {new_type}")
+    return StructType([*stored, *(column for column in added if column.name not in types)])

@@ -1,0 +1,42 @@
+"""The CSV lists of label-only shipments that the filter writes and people sometimes edit by hand."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.text import text_or
+from parcel_ledger.operators.frames import literal_rows
+from parcel_ledger.operators.void_work import LIST_FILES
+from parcel_ledger.sources import files
+from parcel_ledger.sources.exports import newest_export, read_csv
+
+REQUIRED_COLUMNS = ("tracking_number", "account_number")
+OPTIONAL_COLUMNS = ("status_description", "status_code", "status_type", "date_processed")
+LIST_COLUMNS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
+
+
+class InvalidListError(ValueError):
+    """A list lacks a column without which nothing can be voided."""
+
+
+def read_list(spark: SparkSession, path: str) -> DataFrame:
+    """A list's lines with its `file_name`. Columns are found by name; all are text, and empty where absent."""
+    lines = read_csv(spark, path)
+    missing = [column for column in REQUIRED_COLUMNS if column not in lines.columns]
+    if missing:
+        raise InvalidListError(f"The list {path} has no column {' or '.join(missing)}")
+    return lines.select(
+        *((text_or(column, "") if column in lines.columns else F.lit("")).alias(column) for column in LIST_COLUMNS),
+        F.lit(files.base_name(path)).alias("file_name"),
+    )
+
+
+def read_newest_list(spark: SparkSession, folder: str, file_pattern: str = LIST_FILES) -> tuple[str | None, DataFrame]:
+    """The name and lines of the matching list below `folder` that was modified last; None and no lines without one."""
+    path = newest_export(spark, folder, file_pattern)
+    return (files.base_name(path), read_list(spark, path)) if path else (None, empty_list(spark))
+
+
+def empty_list(spark: SparkSession) -> DataFrame:
+    return literal_rows(spark, [], ", ".join(f"{column} string" for column in (*LIST_COLUMNS, "file_name")))
