@@ -1,0 +1,53 @@
+"""Archiving the outputs of nightly runs by run and step."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.plans.run import JobResult, Run, finish
+from parcel_ledger.sources.archive import EXTRACT_STEP, FILTER_STEP, VOID_STEP, Archive, run_name
+from parcel_ledger.workspace import materialize
+
+ROWS_PER_WRITER = 1_000_000
+
+
+def archive_of(run: Run) -> Archive:
+    return Archive(run.spark, f"{run.folder}/archive")
+
+
+def archive_step(run: Run, step: str, rows: DataFrame) -> None:
+    """Archive what one step of this run produced."""
+    archive_of(run).store({step: rows.withColumn("run_ts", run_name(run.time))})
+
+
+def archive_past_runs(run: Run, landed: DataFrame, requests: DataFrame, attempts: DataFrame) -> JobResult:
+    """Sort the outputs of earlier nights into the archive, and return the rows it then holds per run and step.
+
+    Rows timed on the same day form one run, which is named after the earliest of them.
+    """
+    outputs = {
+        EXTRACT_STEP: landed.withColumn("_timed_at", F.col("_extracted_at")),
+        FILTER_STEP: requests.withColumn("_timed_at", F.col("file_modified_at")),
+        VOID_STEP: attempts.withColumn("_timed_at", F.col("run_started_at")),
+    }
+    day = F.col("_timed_at").cast("date")
+    # One row per calendar day, and so small enough to broadcast.
+    runs = materialize(
+        stacked(*(rows.select("_timed_at") for rows in outputs.values()))
+        .groupBy(day.alias("_day"))
+        .agg(run_name(F.min("_timed_at")).alias("run_ts"), F.ceil(F.count("*") / ROWS_PER_WRITER).alias("_writers"))
+    )
+    run_count, extra_writers = runs.agg(F.count("*"), F.sum(F.col("_writers") - 1)).first()
+    tasks = run.spark.sparkContext.defaultParallelism + (extra_writers or 0)
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        """A small run goes to one task and so to one file; a large one is shared among as many as it needs."""
+        named = rows.join(F.broadcast(runs), day == F.col("_day"))
+        dealt = named.withColumn("_writer", F.pmod(F.spark_partition_id(), F.col("_writers")))
+        return dealt.repartition(tasks, "run_ts", "_writer").drop("_timed_at", "_day", "_writers", "_writer")
+
+    archive = archive_of(run)
+    archive.store({step: by_run(rows) for step, rows in outputs.items()})
+    return finish("archive", archive.listing(), archive=archive.root, runs=run_count)

@@ -1,0 +1,142 @@
+"""Catching up on missed nightly extractions.
+
+Each night starts from the cursor that the night before left, which suggests one pass over the
+source per night. But a night's cursor depends only on the newest import it sees. So one
+aggregate settles the cursors of many nights, and one write then hands each line to the first
+night that would have loaded it. The nights are still committed one by one, in order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, time
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.dates import clock_time, parse_date
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.frames import literal_rows, stacked
+from parcel_ledger.operators.invoice_selection import in_window, with_tidy_dates
+from parcel_ledger.operators.lineage import with_lineage
+from parcel_ledger.plans.invoice_loads import CURSOR_COLUMN, EXTRACT_DAYS, SOURCE_TABLE, landed_table, unloaded_lines
+from parcel_ledger.plans.run import JobResult, Run, finish
+from parcel_ledger.sources import files
+from parcel_ledger.sources.tables import Table, Written
+
+NIGHTLY_START = time(2, 0)
+NIGHTS_PER_PASS = 20
+
+LOG_SCHEMA = (
+    "run_date string, window_lines bigint, loaded_lines bigint, skipped_lines bigint, total_lines bigint, "
+    "cursor_after string"
+)
+
+
+@dataclass(frozen=True)
+class Night:
+    run_date: date
+    window: DateWindow
+
+    @property
+    def start(self) -> datetime:
+        return datetime.combine(self.run_date, NIGHTLY_START)
+
+    @property
+    def load_id(self) -> str:
+        return f"{self.start:%Y%m%dT%H%M%S}-catch-up"
+
+    def sees(self) -> Column:
+        """Whether a line, with its parsed `_day`, was in the source and in the window on this night."""
+        return self.window.has_day("_day") & (F.col(CURSOR_COLUMN) < clock_time(self.start))
+
+
+@dataclass(frozen=True)
+class _Outlook:
+    window_lines: int
+    loads_from: datetime
+    cursor_after: datetime | None
+
+
+def catch_up(
+    run: Run, source: DataFrame, first_date: date, last_date: date, days_back: tuple[int, int] = EXTRACT_DAYS
+) -> JobResult:
+    """Run the extractions of all nights from `first_date` to `last_date` that haven't finished yet.
+
+    Returns a row per night. `skipped_lines` are in that night's window but were imported before
+    its cursor, so only a full reload will fetch them.
+    """
+    landed = landed_table(run)
+    nights = [Night(day, DateWindow.days_back(day, *days_back)) for day in DateWindow(first_date, last_date).days()]
+    unfinished = [night for night in nights if night.load_id not in landed.notes]
+    for first in range(0, len(unfinished), NIGHTS_PER_PASS):
+        _load_nights(source, landed, unfinished[first : first + NIGHTS_PER_PASS])
+
+    entries = [(night.run_date.isoformat(), *landed.notes[night.load_id]) for night in nights]
+    log = literal_rows(run.spark, entries, LOG_SCHEMA).withColumns(
+        {"run_date": F.col("run_date").cast("date"), "cursor_after": F.col("cursor_after").cast("timestamp_ntz")}
+    )
+    return finish("catch-up", log, nights=len(nights), nights_run=len(unfinished), cursor=landed.cursor)
+
+
+def _load_nights(source: DataFrame, landed: Table, nights: Sequence[Night]) -> None:
+    span = DateWindow(nights[0].window.first, nights[-1].window.last)
+    lines = in_window(source, span).where(F.col(CURSOR_COLUMN) < clock_time(nights[-1].start))
+    outlooks = _look_ahead(lines, nights, landed.cursor)
+
+    rows = _assign_nights(unloaded_lines(with_tidy_dates(lines), landed), nights, outlooks)
+    folder = landed.new_folder()
+    rows.write.partitionBy("_night").parquet(folder)
+    written = source.sparkSession.read.schema(rows.schema).parquet(files.literal_path(folder))
+    held = stacked(written, landed.read().withColumn("_night", F.lit(-1))) if landed.exists else written
+
+    schema = rows.drop("_night").schema
+    for number, (night, outlook, counts) in enumerate(zip(nights, outlooks, _count_held(held, nights))):
+        skipped = max(outlook.window_lines - counts.in_window, 0)
+        cursor = outlook.cursor_after
+        entry = [outlook.window_lines, counts.loaded, skipped, counts.total, cursor and cursor.isoformat()]
+        landed.attach(Written(f"{folder}/_night={number}", schema, counts.loaded, cursor), {night.load_id: entry})
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_day", parse_date("transaction_date"))
+
+
+def _look_ahead(lines: DataFrame, nights: Sequence[Night], cursor: datetime | None) -> list[_Outlook]:
+    """What each night will see, and where its cursor will stand before and after."""
+    views = (F.struct(F.count_if(sees), F.max(F.when(sees, F.col(CURSOR_COLUMN)))) for sees in map(Night.sees, nights))
+    outlooks = []
+    for night, (window_lines, newest) in zip(nights, _dated(lines).agg(*views).first()):
+        loads_from = max(cursor or datetime.min, night.window.start_time)
+        if newest and newest >= loads_from:
+            cursor = newest
+        outlooks.append(_Outlook(window_lines, loads_from, cursor))
+    return outlooks
+
+
+def _assign_nights(lines: DataFrame, nights: Sequence[Night], outlooks: Sequence[_Outlook]) -> DataFrame:
+    """The lines that some night loads, with its lineage and its place among `nights` in `_night`."""
+    takers = (
+        F.when(night.sees() & (F.col(CURSOR_COLUMN) >= clock_time(outlook.loads_from)), F.array(F.lit(number)))
+        for number, (night, outlook) in enumerate(zip(nights, outlooks))
+    )
+    # Exploding drops the other lines. A filter would be pushed below `_day` and parse the date once per night.
+    taken = _dated(lines).withColumn("_night", F.explode(F.coalesce(*takers))).drop("_day")
+    start = F.array(*(clock_time(night.start) for night in nights))[F.col("_night")]
+    load_id = F.lit([night.load_id for night in nights])[F.col("_night")]
+    return with_lineage(taken, SOURCE_TABLE, start, load_id)
+
+
+def _count_held(held: DataFrame, nights: Sequence[Night]) -> Row:
+    """For each night: the lines it loaded, and the target's lines afterwards, in its window and in all."""
+    loader = F.col("_night")
+    counts = (
+        F.struct(
+            F.count_if(loader == number).alias("loaded"),
+            F.count_if((loader <= number) & night.sees()).alias("in_window"),
+            F.count_if(loader <= number).alias("total"),
+        )
+        for number, night in enumerate(nights)
+    )
+    return _dated(held).agg(*counts).first()

@@ -1,0 +1,65 @@
+"""CSV exports of invoice lines, for people and tools outside Spark."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.operators.invoice_selection import in_text_range, newest_lines
+from parcel_ledger.operators.ranking import newest_rows, sort_rows
+from parcel_ledger.plans.run import JobResult, Run, finish
+from parcel_ledger.sources import files
+from parcel_ledger.sources.exports import read_csv
+
+PAGE_SIZE = 100_000
+SAMPLE_SIZE = 100_000
+
+# Spark numbers a file's task with five digits and its place in the task with three. Names sort in
+# the order of the rows only while both numbers fit.
+MAX_TASKS = 99_999
+PAGES_PER_TASK = 10
+
+
+def export_invoices(run: Run, lines: DataFrame, page_size: int = PAGE_SIZE, max_pages: int | None = None) -> JobResult:
+    """Export the lines newest import first, in files of at most `page_size` rows whose names sort in that order.
+
+    With `max_pages`, only that many full pages of the newest lines are written. The rows
+    returned are read back from the files.
+    """
+    line_count = lines.count()
+    if not line_count:
+        return finish("export-invoices", lines, row_count=0, notice="The table is empty, so nothing was exported")
+    pages = min(math.ceil(line_count / page_size), max_pages or math.inf)
+    cores = run.spark.sparkContext.defaultParallelism
+    tasks = min(max(math.ceil(pages / PAGES_PER_TASK), min(pages, cores)), MAX_TASKS)
+    if max_pages:
+        newest = newest_rows(lines, "import_time", page_size * max_pages)
+        page_no = F.floor((F.col("row_no") - 1) / page_size)
+        ordered = newest.repartitionByRange(tasks, page_no).sortWithinPartitions("row_no").drop("row_no")
+    else:
+        ordered = sort_rows(lines, [F.desc_nulls_last("import_time")], tasks)
+    export = run.export_csv("invoice_lines", ordered, rows_per_file=page_size)
+    return finish(
+        "export-invoices",
+        read_csv(run.spark, export.path, lines.schema),
+        export=export.path,
+        row_count=export.row_count,
+        total_bytes=files.total_bytes(run.spark, export.path),
+    )
+
+
+def export_newest_lines(run: Run, lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> JobResult:
+    """Export the most recently imported lines with all their columns, numbered in `row_no`."""
+    sample = newest_lines(lines, sample_size)
+    export = run.export_csv("invoice_sample", sample)
+    return finish("export-newest", sample, export=export.path, row_count=export.row_count)
+
+
+def export_text_range(run: Run, lines: DataFrame, low: str, high: str, columns: Sequence[str] | None = None) -> JobResult:
+    """Export the given columns, or all, of the lines whose raw transaction date text lies from `low` to `high`."""
+    rows = in_text_range(lines, low, high, columns)
+    export = run.export_csv("invoice_range", rows)
+    return finish("export-range", rows, export=export.path, row_count=export.row_count)

@@ -1,0 +1,74 @@
+"""Jobs that find the billed shipments for which only a label was ever created."""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.concurrency import concurrently
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators import label_only, label_risk
+from parcel_ledger.operators.invoice_selection import candidate_pairs
+from parcel_ledger.operators.responses import label_only_flags
+from parcel_ledger.operators.void_work import LIST_NAME
+from parcel_ledger.plans.run import JobResult, Run, figures, finish
+from parcel_ledger.sources.exports import Export
+from parcel_ledger.sources.void_lists import LIST_COLUMNS, read_list
+from parcel_ledger.workspace import materialize
+
+# A label is voided in the last days that allow it, when it is least likely still to be used.
+FILTER_DAYS = (89, 88)
+
+
+def filter_label_only(
+    run: Run, lines: DataFrame, responses: DataFrame, window: DateWindow | None = None, limit: int | None = None
+) -> JobResult:
+    """Judge every (tracking number, account) pair billed in the window, or only the first `limit` of them.
+
+    All results go to a JSON export with their reason or error, and the label-only pairs to the
+    CSV list that the void step reads. Without candidates nothing is written.
+    """
+    window = window or run.days_back(*FILTER_DAYS)
+    results = materialize(label_only.judge_pairs(candidate_pairs(lines, window, limit), responses))
+    totals = figures(label_only.summarize(results))
+    if not totals["total_processed"]:
+        return finish("filter", results, **totals, notice=f"No carrier number was billed in {window.label}")
+    all_results, void_list = concurrently(
+        partial(run.export_json, f"label_only_filter_range_{window.label}", results),
+        partial(_export_list, run, results, window),
+    )
+    return finish("filter", results, **totals, results=all_results.path, void_list=void_list.path)
+
+
+def export_void_list(run: Run, lines: DataFrame, responses: DataFrame, window: DateWindow) -> JobResult:
+    """Write only the list for the void step, and read it back. A null and an empty account are the same here."""
+    pairs = candidate_pairs(lines.fillna("", "account_number"), window)
+    export = _export_list(run, label_only.judge_pairs(pairs, responses), window)
+    written = read_list(run.spark, export.path).select(*LIST_COLUMNS)
+    return finish("void-list", written, void_list=export.path, row_count=export.row_count)
+
+
+def _export_list(run: Run, results: DataFrame, window: DateWindow) -> Export:
+    return run.export_csv(f"{LIST_NAME}_{window.label}", label_only.void_list(results, run.stamp))
+
+
+def score_label_risk(run: Run, lines: DataFrame, responses: DataFrame, score_from: date | None = None) -> JobResult:
+    """Score the parcels first billed from `score_from` on, learning from the tracking results of earlier ones.
+
+    By default those are the parcels that can still be voided. Their own results never reach
+    the model. They serve only to report how well it ranks, beside ranking by fewest lines.
+    """
+    score_from = score_from or run.days_back(*FILTER_DAYS).first
+    parcels = label_risk.parcel_features(lines).join(label_only_flags(responses), "tracking_number", "left")
+    parcels = run.replace_table("parcel_features", parcels)
+    is_recent = F.col("first_day") >= score_from
+    scored = label_risk.with_risk_score(parcels.where(is_recent), training=parcels.where(~is_recent))
+    scores = run.replace_table("label_risk", scored.select("tracking_number", "line_count", "is_label_only", "risk_score"))
+    model, fewest_lines = concurrently(
+        partial(figures, label_risk.area_under_roc(scores, F.col("risk_score"))),
+        partial(figures, label_risk.area_under_roc(scores, 1 / F.col("line_count"))),
+    )
+    return finish("risk", scores, **model, auc_by_fewest_lines=fewest_lines["auc"])

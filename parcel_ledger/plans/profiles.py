@@ -1,0 +1,84 @@
+"""Reports on what an invoice table holds."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.concurrency import concurrently
+from parcel_ledger.functions.numbers import total
+from parcel_ledger.operators import invoice_dates, invoice_quality, invoice_spend, load_audit
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.operators.invoice_quality import CHECKED_COLUMNS, KEY_BUSINESS_COLUMNS
+from parcel_ledger.operators.invoice_selection import newest_lines
+from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS, VOIDABLE_DAYS
+from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
+from parcel_ledger.workspace import materialize
+
+
+def profile_invoices(run: Run, landed: DataFrame) -> JobResult:
+    """Profile a landed invoice table. The report has every section; the one row returned sums them up.
+
+    Each section reads only its own columns, and all run side by side. A business column that
+    the table lacks is reported, and profiled as if it were all null.
+    """
+    missing = [column for column in CHECKED_COLUMNS if column not in landed.columns]
+    lines = landed.withColumns({column: F.lit(None).cast("string") for column in missing})
+    completeness = materialize(invoice_quality.completeness(lines, KEY_BUSINESS_COLUMNS))
+    sections = {
+        "dates": invoice_dates.date_column_stats(lines),
+        "loads": load_audit.load_totals(lines),
+        "identifiers": invoice_quality.identifier_cardinality(lines),
+        "currencies": invoice_spend.currency_share(lines),
+        "amounts": invoice_spend.amount_summary(lines),
+        "charges": invoice_spend.top_charges(lines),
+        "completeness": completeness,
+        "newest_rows": newest_lines(lines, 5).select("import_time", *KEY_BUSINESS_COLUMNS),
+        "storage": load_audit.storage_totals(load_audit.stored_files(landed)),
+    }
+    summary, *contents = concurrently(
+        partial(materialize, invoice_quality.profile_summary(lines, run.as_of, completeness)),
+        *(partial(listing, section) for section in sections.values()),
+    )
+    return finish(
+        "profile", summary, column_count=len(landed.columns), missing_columns=missing, **dict(zip(sections, contents))
+    )
+
+
+def list_transaction_dates(run: Run, lines: DataFrame) -> JobResult:
+    """List the transaction dates as they are written, to help in choosing an extraction window."""
+    texts = invoice_dates.date_texts(lines, run.as_of)
+    in_windows = (
+        total("line_count", run.days_back(start, end).has_day("parsed_day")).alias(f"rows_{start}_to_{end}_days_back")
+        for start, end in (EXTRACT_DAYS, VOIDABLE_DAYS)
+    )
+    totals = texts.agg(
+        F.min("transaction_date").alias("smallest_text"),
+        F.max("transaction_date").alias("greatest_text"),
+        F.count("*").alias("distinct_texts"),
+        total("line_count").alias("row_count"),
+        *in_windows,
+    )
+    greatest = texts.orderBy("text_rank").limit(20).select("transaction_date", "line_count")
+    report, greatest_texts = concurrently(partial(figures, totals), partial(listing, greatest))
+    return finish("transaction-dates", texts, **report, greatest_texts=greatest_texts)
+
+
+def report_loads(landed: DataFrame) -> JobResult:
+    """What each load brought, with the totals over all loads as the report."""
+    return finish("loads", load_audit.load_history(landed), **figures(load_audit.load_totals(landed)))
+
+
+def report_storage(run: Run, tables: Mapping[str, DataFrame]) -> JobResult:
+    """Export a list of the files that hold each table, and return each table's totals."""
+
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), "*")
+
+    stored = materialize(stacked(*(of_table(name, load_audit.stored_files(rows)) for name, rows in tables.items())))
+    export = run.export_csv("stored_files", stored)
+    totals = (of_table(name, load_audit.storage_totals(stored.where(F.col("table_name") == name))) for name in tables)
+    return finish("storage", stacked(*totals), file_count=export.row_count, file_list=export.path)

@@ -1,0 +1,92 @@
+"""What every job is given, and what it gives back."""
+
+from __future__ import annotations
+
+import json
+import logging
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.sources import exports
+from parcel_ledger.sources.tables import Table
+
+log = logging.getLogger("parcel_ledger")
+
+
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+@dataclass(frozen=True)
+class Run:
+    """One execution of a job.
+
+    `folder` holds the tables and exports, and must be the same from run to run for a job to go
+    on where it left off. Date windows and ages count back from `as_of`. `time` (UTC) is written
+    into lineage columns and export names.
+    """
+
+    spark: SparkSession
+    folder: str
+    as_of: date
+    time: datetime = field(default_factory=utc_now)
+
+    @property
+    def stamp(self) -> str:
+        return f"{self.time:%Y%m%d_%H%M%S}"
+
+    @property
+    def export_folder(self) -> str:
+        return f"{self.folder}/exports"
+
+    def days_back(self, start_days: int, end_days: int) -> DateWindow:
+        return DateWindow.days_back(self.as_of, start_days, end_days)
+
+    def table(self, name: str, cursor_column: str | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/tables/{name}", cursor_column)
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and read it back."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
+
+    def export_csv(self, name: str, rows: DataFrame, rows_per_file: int = exports.MAX_ROWS_PER_FILE) -> exports.Export:
+        return exports.write_csv(rows, self.export_folder, f"{name}_{self.stamp}", rows_per_file)
+
+    def export_csv_unless_empty(self, name: str, rows: DataFrame) -> str | None:
+        """The path of the export, or None if there was nothing to write."""
+        return None if rows.isEmpty() else self.export_csv(name, rows).path
+
+    def export_json(self, name: str, rows: DataFrame) -> exports.Export:
+        return exports.write_json(rows, self.export_folder, f"{name}_{self.stamp}")
+
+
+@dataclass(frozen=True)
+class JobResult:
+    """A job's main rows, and a report of bounded size on what it did."""
+
+    rows: DataFrame
+    report: dict[str, Any]
+
+
+def finish(job: str, rows: DataFrame, /, **report: Any) -> JobResult:
+    """Log a job's report, as a warning if it has a `notice`, and return it with the rows."""
+    if not report.get("notice"):
+        report.pop("notice", None)
+    log.log(logging.WARNING if "notice" in report else logging.INFO, "%s: %s", job, json.dumps(report, default=str))
+    return JobResult(rows, report)
+
+
+def figures(one_row: DataFrame) -> dict[str, Any]:
+    """A one-row aggregate for a report."""
+    return one_row.collect()[0].asDict()
+
+
+def listing(few_rows: DataFrame) -> list[dict[str, Any]]:
+    """A top-k list or another result of bounded size for a report."""
+    return [row.asDict() for row in few_rows.collect()]

@@ -1,0 +1,76 @@
+"""Jobs that copy whole source tables. A password column is never copied, whichever table it is in."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcel_ledger.concurrency import concurrently
+from parcel_ledger.functions.text import named
+from parcel_ledger.operators.frames import literal_rows, stacked
+from parcel_ledger.operators.lineage import with_source
+from parcel_ledger.operators.logins import without_password
+from parcel_ledger.operators.ranking import first_rows, number_rows, sort_rows
+from parcel_ledger.plans.run import JobResult, Run, finish
+from parcel_ledger.sources.catalog import Catalog
+
+LOGIN_TABLE = "account_logins"
+
+# A column with one of these in its name is taken for the table's key.
+KEY_HINTS = ("id", "key", "number")
+
+COPY_SCHEMA = "table_name string, copied boolean, row_count bigint, distinct_keys bigint, column_count int"
+
+
+def replicate_logins(run: Run, logins: DataFrame) -> JobResult:
+    """Replace the local login table and export it as CSV, with `has_password` in place of the password."""
+    table = run.table(LOGIN_TABLE)
+    row_count = table.replace(without_password(logins))
+    copy = table.read()
+    export = run.export_csv(LOGIN_TABLE, copy).path if row_count else None
+    return finish("logins", copy, row_count=row_count, columns=copy.columns, export=export)
+
+
+def order_column(columns: Sequence[str]) -> str:
+    """The first column that looks like a key, else the first column."""
+    return next((name for name in columns if any(hint in name.lower() for hint in KEY_HINTS)), columns[0])
+
+
+def extract_table(run: Run, catalog: Catalog, name: str, limit: int | None = None) -> JobResult:
+    """Replace the copy of one table, whole or its first `limit` rows by key, numbered in `row_no`, and export it."""
+    rows = without_password(catalog.read(name))
+    key = order_column(rows.columns)
+    order = [named(key).asc_nulls_last()]
+    table = run.table(name)
+    row_count = table.replace(first_rows(rows, order, limit) if limit else number_rows(rows, order, "row_no"))
+    copy = table.read()
+    export = run.export_csv(name, sort_rows(copy, ["row_no"])).path if row_count else None
+    return finish("extract-table", copy, table=name, ordered_by=key, row_count=row_count, export=export)
+
+
+def copy_tables(run: Run, catalog: Catalog, wanted: Sequence[str] | None = None) -> JobResult:
+    """Copy the wanted tables, or all, with their source and extraction time. Those that don't exist are skipped.
+
+    Returns a row per wanted table, measured on its copy.
+    """
+    available = catalog.names()
+    wanted = available if wanted is None else list(dict.fromkeys(wanted))
+    found = [name for name in wanted if name in available]
+    skipped = [name for name in wanted if name not in available]
+    measured = concurrently(*(partial(_copy_table, run, catalog, name) for name in found))
+    absent = literal_rows(run.spark, [(name, False, None, None, None) for name in skipped], COPY_SCHEMA)
+    return finish("copy-tables", stacked(absent, *measured), copied=found, skipped=skipped)
+
+
+def _copy_table(run: Run, catalog: Catalog, name: str) -> DataFrame:
+    copy = run.replace_table(name, with_source(without_password(catalog.read(name)), name, run.time))
+    return copy.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(True).alias("copied"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(named(copy.columns[0])).alias("distinct_keys"),
+        F.lit(len(copy.columns)).alias("column_count"),
+    )

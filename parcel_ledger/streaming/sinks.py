@@ -1,0 +1,83 @@
+"""Starting a stream into a table of the run's folder.
+
+No job here sets a watermark: their sources deliver rows hours or months late, and no such row
+may be dropped. State that grows with the data is therefore kept in RocksDB, not on the heap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from parcel_ledger.plans.run import Run
+from parcel_ledger.sources import files
+from parcel_ledger.sources.tables import Table
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A running stream, and a way to read its table as it stands."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the stream to end, which one without an interval does by itself, and read the table."""
+        self.query.awaitTermination()
+        return self.read()
+
+
+def append_stream(run: Run, rows: DataFrame, name: str, interval: str | None) -> StreamJob:
+    """Append rows to the Parquet table `streams/<name>`, whose commit log takes each batch exactly once."""
+    path = f"{run.folder}/streams/{name}"
+    query = _start(run, rows.writeStream.format("parquet").option("path", path), name, interval)
+    return StreamJob(query, lambda: run.spark.read.schema(rows.schema).parquet(files.literal_path(path)))
+
+
+def upsert_stream(
+    run: Run, rows: DataFrame, name: str, upsert: Callable[[Table, DataFrame], None], interval: str | None
+) -> StreamJob:
+    """Hand each batch of new or changed rows to `upsert`. After a stop it may get a batch again, and must not mind."""
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        # An upsert reads its batch more than once, and each reading would update the stream's state again.
+        batch.persist()
+        try:
+            upsert(run.table(name), batch)
+        finally:
+            batch.unpersist()
+
+    def read() -> DataFrame:
+        table = run.table(name)
+        return table.read() if table.exists else run.spark.createDataFrame([], rows.schema)
+
+    return StreamJob(_start(run, rows.writeStream.outputMode("update").foreachBatch(write), name, interval), read)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session has made its own choice."""
+    unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def _start(run: Run, writer: DataStreamWriter, name: str, interval: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{run.folder}/checkpoints/{name}").start()
