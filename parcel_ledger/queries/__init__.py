@@ -1,0 +1,8 @@
+"""Every job and report with its standard parameters, as a function of `(spark, data_dir)` that returns a DataFrame.
+
+`data_dir` holds the source tables as `NAME.parquet`. Each call is a fresh run dated 2026-02-28,
+and whatever it writes goes to a new folder below the session's `spark.checkpoint.dir`. For other
+dates, windows or a lasting target, call the job in `plans` or `streaming`, or use the command line.
+
+Where SQL can state a query's result, `sql/<query>.sql` does so for DuckDB, and the tests compare the two.
+"""

@@ -1,0 +1,160 @@
+"""Landing invoice lines, copying tables and exporting them."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.load_audit import merge_changes
+from parcel_ledger.plans import archiving, invoice_exports, invoice_loads, table_copies
+from parcel_ledger.plans.catch_up import catch_up
+from parcel_ledger.plans.run import Run
+from parcel_ledger.queries.standard import AS_OF, fresh_run
+from parcel_ledger.sources.catalog import ParquetCatalog, read_table
+
+LINE_COLUMNS = (
+    "invoice_number",
+    "account_number",
+    "tracking_number",
+    "invoice_date",
+    "transaction_date",
+    "shipment_date",
+    "charge_description",
+    "net_amount",
+    "import_time",
+)
+
+
+def run_on_landed_copy(spark: SparkSession, data_dir: str) -> Run:
+    """A fresh run whose landed table starts as a copy of the one that earlier nights left."""
+    run = fresh_run(spark)
+    invoice_loads.landed_table(run).start_from(ParquetCatalog(spark, data_dir).path("landed_invoices"))
+    return run
+
+
+def invoice_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the lines imported since the last load, and return the snapshot of the 89-to-79-day window."""
+    run = run_on_landed_copy(spark, data_dir)
+    result = invoice_loads.extract_invoices(run, read_table(spark, data_dir, "invoice_lines"))
+    return result.rows.select(*LINE_COLUMNS, "is_new")
+
+
+def invoice_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ignore the cursor and reload the whole 89-to-79-day window; returns the landed table with its lineage."""
+    run = fresh_run(spark)
+    invoice_loads.extract_invoices(run, read_table(spark, data_dir, "invoice_lines"), force_full=True)
+    return invoice_loads.landed_table(run).read().select(*LINE_COLUMNS, "_source_table", "_load_id", "_row_id")
+
+
+def invoice_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly imported invoices into the landed table; says of each invoice if it was inserted, replaced or kept."""
+    run = run_on_landed_copy(spark, data_dir)
+    before = invoice_loads.landed_table(run).read()
+    result = invoice_loads.load_invoices(run, read_table(spark, data_dir, "invoice_lines"), mode="merge")
+    return merge_changes(before, result.rows, result.report["load_id"])
+
+
+def half_year_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the period table with the lines of July to December 2025, and return their spread over days."""
+    period = DateWindow(date(2025, 7, 1), date(2025, 12, 31))
+    return invoice_loads.extract_period(fresh_run(spark), read_table(spark, data_dir, "invoice_lines"), period).rows
+
+
+def extract_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run 14 missed nightly extractions into an empty table; a row per night shows what its cursor skipped."""
+    return catch_up(fresh_run(spark), read_table(spark, data_dir, "invoice_lines"), date(2026, 2, 15), AS_OF).rows
+
+
+def window_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed lines of the 89-to-79-day window as the snapshot, and read it back."""
+    snapshot = invoice_loads.publish_snapshot(fresh_run(spark), read_table(spark, data_dir, "landed_invoices")).rows
+    return snapshot.select(
+        "_row_id",
+        "invoice_number",
+        "account_number",
+        "tracking_number",
+        "transaction_date",
+        "net_amount",
+        "import_time",
+        "_load_id",
+    )
+
+
+def login_table_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and export the local copy of the login table, without passwords."""
+    copy = table_copies.replicate_logins(fresh_run(spark), read_table(spark, data_dir, "account_logins")).rows
+    return copy.select(
+        "primary_key_for_updating",
+        "account_number",
+        "account_type",
+        "carrier_login",
+        "company_name",
+        "notes",
+        "updated_at",
+        "has_password",
+    )
+
+
+def named_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the first 1,000 API records in key order into a table and a CSV export."""
+    copy = table_copies.extract_table(fresh_run(spark), ParquetCatalog(spark, data_dir), "api_records", limit=1000).rows
+    return copy.select("record_id", "endpoint", "payload", "fetched_at", "row_no")
+
+
+def multi_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a list of tables with lineage columns, skipping the one that no longer exists."""
+    wanted = ["shop_orders", "sensor_readings", "tracker_batches", "retired_accounts"]
+    return table_copies.copy_tables(fresh_run(spark), ParquetCatalog(spark, data_dir), wanted).rows
+
+
+def invoice_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all invoice lines as CSV pages, newest import first, and read them back."""
+    exported = invoice_exports.export_invoices(fresh_run(spark), read_table(spark, data_dir, "invoice_lines")).rows
+    return exported.select(
+        "invoice_number",
+        "account_number",
+        "tracking_number",
+        "transaction_date",
+        "charge_description",
+        "net_amount",
+        "receiver_company_name",
+        "package_reference",
+        "import_time",
+    )
+
+
+def newest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the 100,000 most recently imported lines as a sample, and return them numbered."""
+    sample = invoice_exports.export_newest_lines(fresh_run(spark), read_table(spark, data_dir, "invoice_lines")).rows
+    return sample.select(
+        sample["row_no"].cast("int"),
+        "import_time",
+        "invoice_number",
+        "tracking_number",
+        "charge_description",
+        "net_amount",
+        "transaction_date",
+    )
+
+
+def text_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lines whose raw transaction date lies in August 2025 when compared as text."""
+    columns = [
+        "account_number",
+        "invoice_number",
+        "tracking_number",
+        "invoice_date",
+        "transaction_date",
+        "shipment_date",
+        "net_amount",
+    ]
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return invoice_exports.export_text_range(fresh_run(spark), lines, "2025-08-01", "2025-08-31", columns).rows
+
+
+def run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the outputs of all past nightly runs by run and step, and count what was stored."""
+    outputs = (read_table(spark, data_dir, name) for name in ("landed_invoices", "void_requests", "void_attempts"))
+    return archiving.archive_past_runs(fresh_run(spark), *outputs).rows

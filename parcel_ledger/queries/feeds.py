@@ -1,0 +1,92 @@
+"""Shop orders, sensor readings and web API documents."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.operators import api_documents, orders, sensors
+from parcel_ledger.plans import feeds
+from parcel_ledger.queries.standard import AS_OF, fresh_run
+from parcel_ledger.sources.catalog import read_table
+
+SOURCE_COLUMNS = ("_extracted_at", "_source_table")
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.enrich_orders(read_table(spark, data_dir, "shop_orders"))
+
+
+def order_analytics_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders with their amounts and size classes, and rebuild the tables that depend on them."""
+    loaded = feeds.load_orders(fresh_run(spark), read_table(spark, data_dir, "shop_orders")).rows
+    return loaded.select(
+        "order_id", "customer_id", "order_date", "subtotal", "discount_amount", "total_amount", "is_high_value", "order_size"
+    )
+
+
+def daily_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table of orders, revenue, items and discounts per day."""
+    return feeds.refresh_daily_summary(fresh_run(spark), _orders(spark, data_dir))
+
+
+def customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table of each customer's spend, recency, frequency and tier."""
+    return feeds.refresh_customer_analytics(fresh_run(spark), _orders(spark, data_dir))
+
+
+def customer_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, orders and spend per tier."""
+    return orders.tier_summary(orders.customer_analytics(_orders(spark, data_dir), AS_OF))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three customers who spent most."""
+    return orders.top_customers(orders.customer_analytics(_orders(spark, data_dir), AS_OF))
+
+
+def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and mean order value in one row."""
+    return orders.sales_totals(_orders(spark, data_dir))
+
+
+def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge three monthly batches of order versions into an empty table, and return the current orders."""
+    cuts = [datetime(2026, 1, 1), datetime(2026, 2, 1)]
+    current = feeds.replay_order_batches(fresh_run(spark), read_table(spark, data_dir, "shop_orders"), cuts).rows
+    return current.select(
+        "order_id", "updated_at", "customer_id", "status", "quantity", "unit_price", "inserted_batch", "updated_batch"
+    )
+
+
+def sensor_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readings in four runs that each go on from the cursor; says which run loaded each."""
+    midnights = [datetime(2026, 2, day) for day in (24, 25, 26)]
+    loaded = feeds.replay_reading_loads(fresh_run(spark), read_table(spark, data_dir, "sensor_readings"), midnights).rows
+    return loaded.select("reading_id", "read_at", "received_at", "load_run")
+
+
+def sensor_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings have each status."""
+    return sensors.status_distribution(read_table(spark, data_dir, "sensor_readings"))
+
+
+def api_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the user documents as a flat table."""
+    return feeds.load_users(fresh_run(spark), read_table(spark, data_dir, "api_records")).rows.drop(*SOURCE_COLUMNS)
+
+
+def api_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the post documents with their word counts and title lengths."""
+    return feeds.load_posts(fresh_run(spark), read_table(spark, data_dir, "api_records")).rows.drop(*SOURCE_COLUMNS)
+
+
+def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched users per e-mail domain."""
+    return api_documents.domain_counts(api_documents.users(read_table(spark, data_dir, "api_records")))
+
+
+def post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of fetched posts and their mean length in words."""
+    return api_documents.post_totals(api_documents.posts(read_table(spark, data_dir, "api_records")))

@@ -1,0 +1,118 @@
+"""Look-ups in the invoice table, and reports on its volume and money."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.operators import invoice_dates, invoice_selection, invoice_spend
+from parcel_ledger.operators.invoice_selection import DATE_COLUMNS
+from parcel_ledger.queries.standard import AS_OF, days_back
+from parcel_ledger.sources.catalog import read_table
+
+FILLER_NUMBER = "1Z0000000000000000"
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_lines")
+
+
+def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's dates as written and as yyyy-MM-dd."""
+    lines = _lines(spark, data_dir).select("invoice_number", "tracking_number", *DATE_COLUMNS)
+    return invoice_selection.with_standard_dates(lines).withColumn("transaction_day", parse_date("transaction_date"))
+
+
+def recent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the last seven days, with a standardised invoice date."""
+    return invoice_selection.recent_lines(_lines(spark, data_dir), AS_OF)
+
+
+def window_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each carrier line outside the 89-to-70-day window was left out."""
+    return invoice_selection.window_exclusions(_lines(spark, data_dir), days_back(89, 70))
+
+
+def tracking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines billed under the filler tracking number, ranked newest shipment first."""
+    return invoice_selection.lines_of_number(_lines(spark, data_dir), FILLER_NUMBER).select(
+        "invoice_number",
+        "account_number",
+        "transaction_date",
+        "shipment_date",
+        "charge_description",
+        "net_amount",
+        "import_time",
+        "shipment_day",
+        "recency_rank",
+    )
+
+
+def tracking_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct tracking number, with its dates and invoices counted."""
+    return invoice_selection.tracking_list(_lines(spark, data_dir))
+
+
+def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (carrier number, account) pairs billed 89 to 60 days back: the next month's tracking work."""
+    return invoice_selection.candidate_pairs(_lines(spark, data_dir), days_back(89, 60))
+
+
+def invoice_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, parcels, invoices, senders, receivers and net amount in one row."""
+    return invoice_spend.overview(_lines(spark, data_dir))
+
+
+def invoice_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's rows, range of transaction days, and total and distinct tracking numbers in one row."""
+    return invoice_dates.extent(_lines(spark, data_dir))
+
+
+def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 accounts with the most lines."""
+    return invoice_spend.top_accounts(_lines(spark, data_dir))
+
+
+def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 sender companies with the most lines, with their parcels and spend."""
+    return invoice_spend.top_senders(_lines(spark, data_dir))
+
+
+def top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest state-to-state lanes."""
+    return invoice_spend.top_lanes(_lines(spark, data_dir))
+
+
+def top_sender_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states from which the most lines were shipped."""
+    return invoice_spend.top_sender_states(_lines(spark, data_dir))
+
+
+def top_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest kinds of charge."""
+    return invoice_spend.top_charges(_lines(spark, data_dir))
+
+
+def charge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 commonest kinds of charge with their mean and total amounts."""
+    return invoice_spend.charge_profile(_lines(spark, data_dir))
+
+
+def currency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest currencies and their shares of all lines."""
+    return invoice_spend.currency_share(_lines(spark, data_dir))
+
+
+def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and range of the line amounts and of the valid invoice totals."""
+    return invoice_spend.amount_summary(_lines(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line amounts from 0 to 100 in 50 bins."""
+    return invoice_spend.amount_histogram(_lines(spark, data_dir))
+
+
+def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and carrier parcels per transaction day and shipment day."""
+    return invoice_dates.daily_volume(_lines(spark, data_dir))

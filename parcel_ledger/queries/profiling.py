@@ -1,0 +1,124 @@
+"""The quality of the invoice data, its dates, and the state of its loads."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators import invoice_dates, invoice_quality, load_audit
+from parcel_ledger.operators.frames import stacked
+from parcel_ledger.plans import profiles
+from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS
+from parcel_ledger.queries.standard import AS_OF, days_back, fresh_run
+from parcel_ledger.sources.catalog import read_table
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_lines")
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_invoices")
+
+
+def invoice_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the landed table in full, and return the one-row summary."""
+    return profiles.profile_invoices(fresh_run(spark), _landed(spark, data_dir)).rows
+
+
+def identifier_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact numbers of distinct invoices, tracking numbers, accounts, senders and receivers."""
+    return invoice_quality.identifier_cardinality(_lines(spark, data_dir))
+
+
+def approx_identifier_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the same five numbers, for tables too large to count them exactly every night."""
+    return invoice_quality.approx_identifier_cardinality(_lines(spark, data_dir))
+
+
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each business column is filled, with a quality band."""
+    return invoice_quality.completeness(_lines(spark, data_dir))
+
+
+def completeness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean completeness of the business columns, and how many are excellent and poor."""
+    return invoice_quality.completeness_summary(column_completeness(spark, data_dir))
+
+
+def invoice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with repeated invoice numbers, unreadable amounts and invoice dates in the future."""
+    return invoice_quality.validation(_lines(spark, data_dir), AS_OF)
+
+
+def transaction_date_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction date as it is written, with its lines and the day it means."""
+    return profiles.list_transaction_dates(fresh_run(spark), _lines(spark, data_dir)).rows
+
+
+def date_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, distinct values and parse rate of each date column."""
+    return invoice_dates.date_column_stats(_lines(spark, data_dir))
+
+
+def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats that transaction dates come in, with counts and examples."""
+    return invoice_dates.date_format_profile(_lines(spark, data_dir))
+
+
+def iso_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each load stored its invoice and transaction dates as yyyy-MM-dd."""
+    return invoice_dates.iso_conformity(_landed(spark, data_dir))
+
+
+def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and tracking numbers in each of the date windows that the jobs use."""
+    windows = {f"89-{end_days}": days_back(89, end_days) for end_days in (88, 79, 50, 30, 1)}
+    windows |= {"last-20": DateWindow(AS_OF - timedelta(20), date.max), "all": None}
+    return invoice_dates.window_counts(_lines(spark, data_dir), windows)
+
+
+def window_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an empty filter result: the dates that source and landed table hold, and the window that would cover them."""
+    stores = {"source": _lines(spark, data_dir), "landed": _landed(spark, data_dir)}
+    advice = {name: invoice_dates.window_advice(lines, AS_OF, days_back(89, 30)) for name, lines in stores.items()}
+    return stacked(*(row.select(F.lit(name).alias("store_name"), "*") for name, row in advice.items()))
+
+
+def approx_window_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many carrier numbers each possible run date's window holds, for planning tracking calls."""
+    return invoice_dates.approx_window_candidates(_lines(spark, data_dir), *EXTRACT_DAYS)
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load brought into the landed table, and when."""
+    return profiles.report_loads(_landed(spark, data_dir)).rows
+
+
+def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, loads, row ids, source tables and time ranges of the landed table in one row."""
+    return load_audit.load_totals(_landed(spark, data_dir))
+
+
+def extract_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed table's coverage of its source, and whether it is up to date."""
+    return load_audit.reconcile(_lines(spark, data_dir), _landed(spark, data_dir))
+
+
+def extract_gap_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction day, the source lines that are landed, pending or lost, and the surplus landed rows."""
+    return load_audit.gap_diagnosis(_lines(spark, data_dir), _landed(spark, data_dir))
+
+
+def import_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per one-hour extraction slice, counted from the first import."""
+    return load_audit.import_slices(_lines(spark, data_dir))
+
+
+def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files, bytes and expected CSV size of the source and the landed table."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("invoice_lines", "landed_invoices")}
+    return profiles.report_storage(fresh_run(spark), tables).rows

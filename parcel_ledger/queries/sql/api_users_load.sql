@@ -1,0 +1 @@
+SELECT * FROM flat_users

@@ -1,0 +1,23 @@
+"""The date and time that the standard queries run at."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.plans.run import Run
+from parcel_ledger.workspace import new_folder
+
+AS_OF = date(2026, 2, 28)
+RUN_TIME = datetime(2026, 2, 28, 2, 0)
+
+
+def fresh_run(spark: SparkSession) -> Run:
+    """A run whose folder is still empty."""
+    return Run(spark, new_folder(spark, "run"), AS_OF, RUN_TIME)
+
+
+def days_back(start_days: int, end_days: int) -> DateWindow:
+    return DateWindow.days_back(AS_OF, start_days, end_days)

@@ -1,0 +1,44 @@
+"""The DuckDB statements that say, independently of Spark, what the queries return."""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_FOLDER = Path(__file__).parent / "sql"
+
+# Views that several statements share, each after those it builds on.
+SHARED_VIEWS = (
+    "text_days",
+    "text_amounts",
+    "parsed_lines",
+    "parsed_landed",
+    "tidy_lines",
+    "nightly_snapshot",
+    "column_fill",
+    "parsed_calls",
+    "latest_calls",
+    "unused_labels",
+    "best_logins",
+    "keyed_requests",
+    "newest_requests",
+    "merged_state",
+    "priced_orders",
+    "customer_spend",
+    "api_documents",
+    "flat_users",
+)
+
+
+def statement_names() -> list[str]:
+    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained SELECT over the source tables, with the shared views it needs in front."""
+    sql = f"SELECT * FROM (\n{(SQL_FOLDER / f'{name}.sql').read_text()})"
+    views: list[str] = []
+    for view in reversed(SHARED_VIEWS):
+        if re.search(rf"\b{view}\b", " ".join([*views, sql])):
+            views.insert(0, f"{view} AS (\n{(SQL_FOLDER / 'views' / f'{view}.sql').read_text()})")
+    return "WITH " + ",\n".join(views) + "\n" + sql if views else sql

@@ -1,0 +1,56 @@
+"""The streaming jobs, each run over the files that its source table has now."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.queries.standard import fresh_run
+from parcel_ledger.queries.voiding import run_on_state_copy
+from parcel_ledger.sources.catalog import ParquetCatalog
+from parcel_ledger.streaming import jobs
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return ParquetCatalog(spark, data_dir).stream(name)
+
+
+def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the arriving lines of the last 89 days exactly once, with tidy dates and their source."""
+    landed = jobs.ingest_invoices(fresh_run(spark), _stream(spark, data_dir, "invoice_lines")).result()
+    return landed.select(
+        "invoice_number",
+        "account_number",
+        "tracking_number",
+        "invoice_date",
+        "transaction_date",
+        "charge_description",
+        "net_amount",
+        "import_time",
+        "_source_table",
+    )
+
+
+def stream_import_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running count and amount of invoice lines per import hour."""
+    return jobs.count_import_hours(fresh_run(spark), _stream(spark, data_dir, "invoice_lines")).result()
+
+
+def stream_response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each tracking response as it lands."""
+    results = jobs.classify_responses(fresh_run(spark), _stream(spark, data_dir, "tracking_responses")).result()
+    return results.select("tracking_number", "request_timestamp", "source_file", "outcome", "activity_count")
+
+
+def stream_label_only_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers once seen as label-only, and whether later responses still show them so."""
+    return jobs.watch_label_only(fresh_run(spark), _stream(spark, data_dir, "tracking_responses")).result()
+
+
+def stream_void_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the saved void state, updated as each attempt's outcome arrives."""
+    return jobs.track_void_state(run_on_state_copy(spark, data_dir), _stream(spark, data_dir, "void_attempts")).result()
+
+
+def stream_sensor_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arriving sensor readings, each stored once however often it is sent."""
+    return jobs.deduplicate_readings(fresh_run(spark), _stream(spark, data_dir, "sensor_readings")).result()

@@ -1,0 +1,88 @@
+"""Tracking answers, and the unused labels that they reveal."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.operators import label_age, label_only, responses, tracker_batches
+from parcel_ledger.operators.invoice_selection import candidate_pairs
+from parcel_ledger.plans import label_filter, tracking
+from parcel_ledger.queries.standard import AS_OF, days_back, fresh_run
+from parcel_ledger.sources.catalog import read_table
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_lines")
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tracking_responses")
+
+
+def label_only_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each shipment billed 89 or 88 days back as label-only, excluded or failed, and export the results."""
+    results = label_filter.filter_label_only(fresh_run(spark), _lines(spark, data_dir), _calls(spark, data_dir)).rows
+    return results.select("tracking_number", "account_number", "outcome", "activity_count")
+
+
+def label_only_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the void step's list for the wide 99-to-60-day window, and read it back."""
+    lines, calls = _lines(spark, data_dir), _calls(spark, data_dir)
+    return label_filter.export_void_list(fresh_run(spark), lines, calls, days_back(99, 60)).rows
+
+
+def label_only_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, label-only rate and call times of a filter run over the 89-to-30-day window."""
+    pairs = candidate_pairs(_lines(spark, data_dir), days_back(89, 30))
+    return label_only.summarize(label_only.judge_pairs(pairs, _calls(spark, data_dir)))
+
+
+def label_only_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each parcel billed in the last 89 days is an unused label, learnt from earlier parcels."""
+    return label_filter.score_label_risk(fresh_run(spark), _lines(spark, data_dir), _calls(spark, data_dir)).rows
+
+
+def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every saved call, with the exact reason."""
+    return responses.classified_calls(_calls(spark, data_dir))
+
+
+def tracking_status_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billed tracking number's current status; the responses used are exported."""
+    return tracking.sweep_statuses(fresh_run(spark), _lines(spark, data_dir), _calls(spark, data_dir)).rows
+
+
+def current_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tracked numbers have each current status."""
+    return responses.current_status_report(_calls(spark, data_dir))
+
+
+def api_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed calls per day and error class, and how many a later call made good."""
+    return responses.error_report(_calls(spark, data_dir))
+
+
+def void_age_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the labels created 15 to 20 days ago whose parcel the carrier never received."""
+    return tracking.analyze_label_age(fresh_run(spark), _calls(spark, data_dir)).rows
+
+
+def void_age_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many void candidates three overlapping age bands would give; each band's candidates are exported."""
+    return tracking.compare_age_bands(fresh_run(spark), _calls(spark, data_dir)).rows
+
+
+def void_candidate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The void candidates aged 15 to 20 days by status, age and source file."""
+    saved = label_age.saved_in(_calls(spark, data_dir))
+    return label_age.candidate_breakdown(label_age.void_candidates(label_age.unused_labels(saved, AS_OF)), saved)
+
+
+def tracker_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the third-party tracker's answers as one row per accepted or rejected number."""
+    return tracking.export_tracker_batches(fresh_run(spark), read_table(spark, data_dir, "tracker_batches")).rows
+
+
+def batch_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected numbers per tracker batch, with the reasons for rejection."""
+    return tracker_batches.acceptance(read_table(spark, data_dir, "tracker_batches"))

@@ -1,0 +1,97 @@
+"""The work of voiding unused labels, its outcomes, and audits of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.operators import logins, void_audit, void_state, void_work
+from parcel_ledger.plans import nightly, voiding
+from parcel_ledger.plans.run import Run
+from parcel_ledger.queries.extraction import run_on_landed_copy
+from parcel_ledger.queries.standard import fresh_run
+from parcel_ledger.sources.catalog import ParquetCatalog, read_table
+
+WORK_COLUMNS = ("tracking_number", "account_number", "account_key", "username", "prior_status", "next_action")
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def run_on_state_copy(spark: SparkSession, data_dir: str) -> Run:
+    """A fresh run whose void state starts as a copy of the saved one, or empty if there is none."""
+    run, source = fresh_run(spark), ParquetCatalog(spark, data_dir)
+    if voiding.STATE_TABLE in source.names():
+        run.table(voiding.STATE_TABLE).start_from(source.path(voiding.STATE_TABLE))
+    return run
+
+
+def daily_void_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly run, from extraction to the void work list, which it returns."""
+    result = nightly.run_nightly(run_on_landed_copy(spark, data_dir), ParquetCatalog(spark, data_dir))
+    return result.rows.select(*WORK_COLUMNS)
+
+
+def void_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest label-only list with each line's login, earlier status and next action."""
+    inputs = _tables(spark, data_dir, "void_requests", "account_logins", "void_state")
+    return voiding.build_work_list(fresh_run(spark), *inputs).rows.select(*WORK_COLUMNS)
+
+
+def void_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open work of all lists per login, with earlier errors retried."""
+    return void_work.retry_queue(*_tables(spark, data_dir, "void_requests", "account_logins", "void_state"))
+
+
+def unmapped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed shipments that have no account, or whose account has no usable login."""
+    stranded = void_work.unmapped(*_tables(spark, data_dir, "void_requests", "account_logins"))
+    return stranded.select("tracking_number", "account_number", "file_name", "account_key", "reason")
+
+
+def bulk_void_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shipments of the newest list show in their account's shipping history and can be voided in bulk."""
+    inputs = _tables(spark, data_dir, "void_requests", "account_logins", "history_cells")
+    return voiding.plan_bulk_void(fresh_run(spark), *inputs).rows
+
+
+def bulk_void_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest list's shipments per account with a login, with three example numbers."""
+    inputs = _tables(spark, data_dir, "void_requests", "account_logins")
+    return voiding.rehearse_bulk_void(fresh_run(spark), *inputs).rows
+
+
+def primary_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One usable primary login per account."""
+    return logins.primary_logins(read_table(spark, data_dir, "account_logins"))
+
+
+def login_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each billed account has a usable login, and how many parcels depend on it."""
+    return logins.login_coverage(*_tables(spark, data_dir, "invoice_lines", "account_logins"))
+
+
+def void_outcome_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all attempts into a copy of the saved state, and return that state."""
+    return voiding.record_outcomes(run_on_state_copy(spark, data_dir), read_table(spark, data_dir, "void_attempts")).rows
+
+
+def void_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success and failure totals of each nightly void run."""
+    return void_state.attempt_summary(read_table(spark, data_dir, "void_attempts"))
+
+
+def recoverable_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money billed on label-only shipments per account and currency, voided and still open."""
+    return void_audit.recoverable_spend(*_tables(spark, data_dir, "invoice_lines", "tracking_responses", "void_state"))
+
+
+def void_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the billed parcels that were tracked, found label-only, listed and voided."""
+    inputs = _tables(spark, data_dir, "invoice_lines", "tracking_responses", "void_requests", "void_state")
+    return void_audit.void_funnel(*inputs)
+
+
+def voided_but_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipments recorded as voided that the carrier has scanned after all."""
+    return void_audit.voided_but_moved(*_tables(spark, data_dir, "void_state", "tracking_responses"))
