@@ -1,0 +1,5 @@
+"""The command line: `python -m parcel_ledger <command> --source ... --target ...`."""
+
+from parcel_ledger.cli.app import main
+
+__all__ = ["main"]

@@ -1,0 +1,89 @@
+"""Parsing the command line and running the chosen job or query."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import os
+import sys
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.cli.commands import COMMANDS
+from parcel_ledger.errors import JobError
+from parcel_ledger.plans.run import Run, utc_now
+from parcel_ledger.queries.index import QUERIES
+from parcel_ledger.session import build_session
+from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
+from parcel_ledger.sources.database import Database
+
+# A JSON object of Spark's JDBC options, so that a password need not stand on the command line.
+JDBC_OPTIONS = "PARCEL_LEDGER_JDBC_OPTIONS"
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="parcel-ledger", description="Carrier invoice and label voiding jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, help_text: str, rows_shown: int) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=help_text, description=help_text)
+        sub.add_argument("--source", required=True, help="folder of NAME.parquet tables, or a jdbc: URL")
+        sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        sub.add_argument("--show", type=int, default=rows_shown, metavar="ROWS", help="print this many result rows")
+        return sub
+
+    for name, command in COMMANDS.items():
+        sub = add_command(name, command.job.__doc__, rows_shown=0)
+        sub.add_argument("--target", required=True, help="folder of the tables and exports that jobs write")
+        sub.add_argument("--as-of", type=date.fromisoformat, help="the day that windows count back from (default: today)")
+        sub.add_argument("--run-time", type=datetime.fromisoformat, help="the UTC time that names outputs (default: now)")
+        for flag, settings in command.options:
+            sub.add_argument(flag, **settings)
+
+    query = add_command("query", "Run a standard query on a folder of tables and print its rows.", rows_shown=50)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--as-of", type=date.fromisoformat, help="for the reports that count back from a day")
+    query.add_argument("--tracking-number", help="for tracking_lookup")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A job prints its report as JSON. The exit status is 1 if the job could not be done."""
+    args = build_parser().parse_args(argv)
+    spark = build_session(args.master)
+    try:
+        rows = _run_query(spark, args) if args.command == "query" else _run_job(spark, args)
+    except JobError as failure:
+        print(f"parcel-ledger: {failure}", file=sys.stderr)
+        return 1
+    if args.show:
+        rows.show(args.show, truncate=60)
+    return 0
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    command, source = COMMANDS[args.command], _open_source(spark, args.source)
+    if not isinstance(source, command.source_type):
+        raise JobError(f"The source of {args.command} must be a folder of Parquet tables")
+    time = args.run_time or utc_now()
+    result = command.job(Run(spark, args.target, args.as_of or time.date(), time), source, args)
+    print(json.dumps(result.report, indent=2, default=str))
+    return result.rows
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    query = QUERIES[args.name]
+    given = {name: getattr(args, name) for name in ("as_of", "tracking_number") if getattr(args, name) is not None}
+    unknown = sorted(given.keys() - inspect.signature(query).parameters.keys())
+    if unknown:
+        raise JobError(f"The query {args.name} takes no {' or '.join(unknown)}")
+    return query(spark, args.source, **given)
+
+
+def _open_source(spark: SparkSession, source: str) -> Catalog:
+    if source.startswith("jdbc:"):
+        return Database(spark, source, json.loads(os.environ.get(JDBC_OPTIONS, "{}")))
+    return ParquetCatalog(spark, source)

@@ -1,0 +1,359 @@
+"""One command per job: its options, and how they and the source's tables are handed to the job."""
+
+from __future__ import annotations
+
+import os
+from argparse import Namespace
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.label_age import SCENARIOS, STANDARD, TRACKING_FILES, AgeBand
+from parcel_ledger.operators.void_work import LIST_FILES
+from parcel_ledger.plans import (
+    archiving,
+    feeds,
+    invoice_exports,
+    invoice_loads,
+    label_filter,
+    nightly,
+    profiles,
+    table_copies,
+    tracking,
+    voiding,
+)
+from parcel_ledger.plans.catch_up import catch_up
+from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS, LANDED_TABLE, SOURCE_TABLE
+from parcel_ledger.plans.label_filter import FILTER_DAYS
+from parcel_ledger.plans.run import JobResult, Run, finish
+from parcel_ledger.plans.table_copies import LOGIN_TABLE
+from parcel_ledger.plans.tracking import RESPONSE_TABLE
+from parcel_ledger.plans.voiding import STATE_TABLE
+from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
+from parcel_ledger.sources.database import Database
+from parcel_ledger.sources.response_files import read_response_files
+from parcel_ledger.sources.tracking_service import Credentials, HttpTransport, TrackingService
+from parcel_ledger.streaming import jobs as streams
+
+CARRIER_CREDENTIALS = "PARCEL_LEDGER_CARRIER_CREDENTIALS"
+
+Option = tuple[str, dict[str, Any]]
+
+
+@dataclass(frozen=True)
+class Command:
+    job: Callable[[Run, Any, Namespace], JobResult]
+    options: tuple[Option, ...]
+    source_type: type
+
+
+COMMANDS: dict[str, Command] = {}
+
+
+def command(name: str, *options: Option, source_type: type = object) -> Callable:
+    """Register a job under `name`. Its docstring is the command's help."""
+
+    def register(job: Callable) -> Callable:
+        COMMANDS[name] = Command(job, options, source_type)
+        return job
+
+    return register
+
+
+def option(flag: str, help_text: str, **settings: Any) -> Option:
+    return flag, {"help": help_text, **settings}
+
+
+def days_back(default: tuple[int, int]) -> Option:
+    return option("--days-back", "window before the as-of date", nargs=2, type=int, default=default, metavar="DAYS")
+
+
+DATE_RANGE = (option("first", "first day", type=date.fromisoformat), option("last", "last day", type=date.fromisoformat))
+RESPONSE_FILES = (
+    option("--response-folder", "read responses from saved JSON files instead of the table"),
+    option("--file-pattern", "which saved files count", default=TRACKING_FILES),
+)
+LISTS = (
+    option("--list-folder", "where the CSV lists are, if not among the target's exports"),
+    option("--list", "name or pattern of the list; the newest match is taken", default=LIST_FILES),
+)
+
+
+def _responses(run: Run, source: Catalog, args: Namespace) -> DataFrame:
+    if args.response_folder:
+        return read_response_files(run.spark, args.response_folder, args.file_pattern)
+    return run.read(RESPONSE_TABLE, source)
+
+
+@command("adopt", source_type=ParquetCatalog)
+def _adopt(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
+    """Start a new target from the landed table and void state that the source already has."""
+    landed = invoice_loads.landed_table(run).start_from(source.path(LANDED_TABLE))
+    if STATE_TABLE in source.names():
+        run.table(STATE_TABLE).start_from(source.path(STATE_TABLE))
+    return finish("adopt", landed.read(), cursor=landed.cursor)
+
+
+@command("nightly", option("--steps", "run only these", nargs="+", choices=nightly.STEPS, default=list(nightly.STEPS)))
+def _nightly(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Extract invoices, refresh logins, find label-only shipments and build the void work list."""
+    return nightly.run_nightly(run, source, args.steps)
+
+
+@command("extract", days_back(EXTRACT_DAYS), option("--force-full", "ignore the cursor", action="store_true"))
+def _extract(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Land the window's newly imported invoice lines and publish its snapshot."""
+    window = run.days_back(*args.days_back)
+    return invoice_loads.extract_invoices(run, source.read_window(SOURCE_TABLE, window), window, args.force_full)
+
+
+@command("catch-up", *DATE_RANGE, days_back(EXTRACT_DAYS))
+def _catch_up(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Run the missed nightly extractions of a range of dates."""
+    return catch_up(run, source.read(SOURCE_TABLE), args.first, args.last, tuple(args.days_back))
+
+
+@command("load", option("--mode", "how to write", choices=["replace", "append", "merge"], default="append"))
+def _load(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Load invoice lines of any date into the landed table."""
+    return invoice_loads.load_invoices(run, source.read(SOURCE_TABLE), args.mode)
+
+
+@command("snapshot", days_back(EXTRACT_DAYS))
+def _snapshot(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Replace the snapshot with the landed lines of the window."""
+    return invoice_loads.publish_snapshot(run, run.read(LANDED_TABLE, source), run.days_back(*args.days_back))
+
+
+@command("extract-period", *DATE_RANGE)
+def _extract_period(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Replace the period table with all invoice lines of a range of days."""
+    period = DateWindow(args.first, args.last)
+    return invoice_loads.extract_period(run, source.read_window(SOURCE_TABLE, period), period)
+
+
+@command("extract-window", days_back(EXTRACT_DAYS), option("--table", "the invoice table", default=SOURCE_TABLE))
+def _extract_window(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Copy the window's lines out of a remote database as they are there, without a cursor."""
+    return invoice_loads.extract_remote_window(run, source, args.table, run.days_back(*args.days_back))
+
+
+@command("extract-table", option("table", "the source table"), option("--limit", "first rows by key", type=int))
+def _extract_table(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Copy one table in key order and export it as CSV."""
+    return table_copies.extract_table(run, source, args.table, args.limit)
+
+
+@command("copy-tables", option("tables", "all if none is named", nargs="*"))
+def _copy_tables(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Copy source tables with lineage columns."""
+    return table_copies.copy_tables(run, source, args.tables or None)
+
+
+@command("logins")
+def _logins(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Refresh and export the local login table, without passwords."""
+    return table_copies.replicate_logins(run, source.read(LOGIN_TABLE))
+
+
+@command(
+    "export-invoices",
+    option("--page-size", "rows per file", type=int, default=invoice_exports.PAGE_SIZE),
+    option("--max-pages", "stop after this many files", type=int),
+)
+def _export_invoices(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Export the invoice table as CSV pages, newest import first."""
+    return invoice_exports.export_invoices(run, source.read(SOURCE_TABLE), args.page_size, args.max_pages)
+
+
+@command("export-newest", option("--sample-size", "rows", type=int, default=invoice_exports.SAMPLE_SIZE))
+def _export_newest(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Export the most recently imported invoice lines."""
+    return invoice_exports.export_newest_lines(run, source.read(SOURCE_TABLE), args.sample_size)
+
+
+@command(
+    "export-range",
+    option("low", "smallest text"),
+    option("high", "greatest text"),
+    option("--columns", "export only these", nargs="+"),
+)
+def _export_range(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Export the invoice lines whose raw transaction date text lies in a range."""
+    return invoice_exports.export_text_range(run, source.read(SOURCE_TABLE), args.low, args.high, args.columns)
+
+
+@command("profile")
+def _profile(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Profile the landed invoice table."""
+    return profiles.profile_invoices(run, run.read(LANDED_TABLE, source))
+
+
+@command("transaction-dates")
+def _transaction_dates(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """List the source's transaction dates as they are written."""
+    return profiles.list_transaction_dates(run, source.read(SOURCE_TABLE))
+
+
+@command("storage", option("tables", "tables of the target or else the source", nargs="+"), source_type=ParquetCatalog)
+def _storage(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """List the files that hold some tables, with their rows and sizes."""
+    return profiles.report_storage(run, {name: run.read(name, source) for name in args.tables})
+
+
+@command(
+    "poll",
+    days_back(FILTER_DAYS),
+    option("--token-url", f"where the id:secret pairs in ${CARRIER_CREDENTIALS} get a token", required=True),
+    option("--tracking-url", "the address to which a tracking number is appended", required=True),
+    option("--calls-per-second", "the rate limit", type=float, default=TrackingService.calls_per_second),
+    option("--lanes", "tasks that share the limit", type=int, default=TrackingService.lanes),
+)
+def _poll(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Ask the carrier about the window's tracking numbers and land the answers."""
+    pairs = (pair.partition(":") for pair in os.environ.get(CARRIER_CREDENTIALS, "").split())
+    credentials = [Credentials(client_id, secret) for client_id, _, secret in pairs]
+    transport = HttpTransport(args.token_url, args.tracking_url)
+    service = TrackingService(transport, credentials, args.calls_per_second, args.lanes)
+    window = run.days_back(*args.days_back)
+    return tracking.poll_carrier(run, source.read_window(SOURCE_TABLE, window), service, window)
+
+
+@command("filter", days_back(FILTER_DAYS), option("--limit", "judge only the first pairs", type=int), *RESPONSE_FILES)
+def _filter(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Find the window's label-only shipments, and export all results and the list to void."""
+    window = run.days_back(*args.days_back)
+    lines = source.read_window(SOURCE_TABLE, window)
+    return label_filter.filter_label_only(run, lines, _responses(run, source, args), window, args.limit)
+
+
+@command("risk", option("--score-from", "learn from parcels before this day", type=date.fromisoformat), *RESPONSE_FILES)
+def _risk(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Score recent parcels by their chance of being unused labels."""
+    return label_filter.score_label_risk(run, source.read(SOURCE_TABLE), _responses(run, source, args), args.score_from)
+
+
+@command("sweep", *RESPONSE_FILES)
+def _sweep(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Give every billed tracking number its current status."""
+    return tracking.sweep_statuses(run, source.read(SOURCE_TABLE), _responses(run, source, args))
+
+
+@command(
+    "label-age",
+    option("--min-days", "youngest label", type=int, default=STANDARD.min_days),
+    option("--max-days", "oldest label", type=int, default=STANDARD.max_days),
+    *RESPONSE_FILES,
+)
+def _label_age(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Export the unused labels of a certain age."""
+    band = AgeBand("Aged", args.min_days, args.max_days)
+    return tracking.analyze_label_age(run, _responses(run, source, args), band, args.file_pattern)
+
+
+@command(
+    "age-bands",
+    option("--band", "a band to compare; may be repeated", nargs=3, action="append", metavar=("NAME", "MIN", "MAX")),
+    *RESPONSE_FILES,
+)
+def _age_bands(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Compare and export the void candidates of several age bands."""
+    bands = [AgeBand(name, int(low), int(high)) for name, low, high in args.band or SCENARIOS]
+    return tracking.compare_age_bands(run, _responses(run, source, args), bands, args.file_pattern)
+
+
+@command("tracker-batches")
+def _tracker_batches(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Export the third-party tracker's answers, one row per number."""
+    return tracking.export_tracker_batches(run, source.read("tracker_batches"))
+
+
+@command(
+    "work-list",
+    *LISTS,
+    option("--retry-errors", "try numbers again that failed before", action="store_true"),
+    option("--ignore-state", "treat every number as new", action="store_true"),
+)
+def _work_list(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Turn a label-only list into a work list."""
+    lists, logins = args.list_folder or run.export_folder, run.read(LOGIN_TABLE, source)
+    state = run.read_if_any(STATE_TABLE, source)
+    return voiding.build_work_list(run, lists, logins, state, args.list, args.retry_errors, args.ignore_state)
+
+
+@command("bulk-plan", *LISTS, option("--dry-run", "only count the shipments per account", action="store_true"))
+def _bulk_plan(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Plan a bulk void of a list's shipments."""
+    lists, logins = args.list_folder or run.export_folder, run.read(LOGIN_TABLE, source)
+    if args.dry_run:
+        return voiding.rehearse_bulk_void(run, lists, logins, args.list)
+    return voiding.plan_bulk_void(run, lists, logins, source.read("history_cells"), args.list)
+
+
+@command("record-outcomes")
+def _record_outcomes(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Merge the outcomes of void attempts into the saved state."""
+    return voiding.record_outcomes(run, source.read("void_attempts"))
+
+
+@command("archive")
+def _archive(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Sort the outputs of earlier nights into the archive."""
+    landed = run.read(LANDED_TABLE, source)
+    return archiving.archive_past_runs(run, landed, source.read("void_requests"), source.read("void_attempts"))
+
+
+@command("orders")
+def _orders(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Load shop orders and rebuild the daily and per-customer tables."""
+    return feeds.load_orders(run, source.read("shop_orders"))
+
+
+@command("upsert-orders", option("batch_no", "the number of this batch", type=int))
+def _upsert_orders(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Merge the source's order versions into the table of current orders."""
+    return feeds.upsert_order_batch(run, source.read("shop_orders"), args.batch_no)
+
+
+@command("sensors")
+def _sensors(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Append the sensor readings taken since the last run."""
+    return feeds.load_readings(run, source.read("sensor_readings"))
+
+
+@command("users")
+def _users(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Load the web API's user documents."""
+    return feeds.load_users(run, source.read("api_records"))
+
+
+@command("posts")
+def _posts(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Load the web API's post documents."""
+    return feeds.load_posts(run, source.read("api_records"))
+
+
+STREAMS = {
+    "invoices": (streams.ingest_invoices, SOURCE_TABLE),
+    "import-hours": (streams.count_import_hours, SOURCE_TABLE),
+    "responses": (streams.classify_responses, RESPONSE_TABLE),
+    "watchlist": (streams.watch_label_only, RESPONSE_TABLE),
+    "void-state": (streams.track_void_state, "void_attempts"),
+    "sensors": (streams.deduplicate_readings, "sensor_readings"),
+}
+
+
+@command(
+    "stream",
+    option("name", "which stream", choices=STREAMS),
+    option("--interval", "keep running, with a batch this often, such as '1 minute'"),
+    source_type=ParquetCatalog,
+)
+def _stream(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
+    """Work off the files that have arrived in a source table since the stream last ran."""
+    start, table = STREAMS[args.name]
+    return finish("stream", start(run, source.stream(table), interval=args.interval).result(), stream=args.name)

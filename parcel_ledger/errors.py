@@ -1,0 +1,21 @@
+"""Failures that whoever runs a job can put right, and that the command line reports without a stack trace."""
+
+
+class JobError(Exception):
+    """A job cannot be done with what it was given."""
+
+
+class UnknownTableError(JobError):
+    """A table that a job needs doesn't exist."""
+
+
+class InvalidListError(JobError):
+    """A void list lacks a column without which nothing can be voided."""
+
+
+class ConcurrentWriteError(JobError):
+    """Another job wrote to the same table first."""
+
+
+class StepFailedError(JobError):
+    """A step of the nightly run that the later ones cannot do without has failed."""

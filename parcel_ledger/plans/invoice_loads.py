@@ -17,7 +17,7 @@ from parcel_ledger.operators.invoice_selection import in_window, tracking_number
 from parcel_ledger.operators.keyed import replace_by_key
 from parcel_ledger.operators.lineage import new_load_id, with_lineage, with_source
 from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
-from parcel_ledger.sources.database import Database
+from parcel_ledger.sources.catalog import Catalog
 from parcel_ledger.sources.tables import Table
 from parcel_ledger.workspace import materialize
 
@@ -131,7 +131,7 @@ def extract_period(run: Run, source: DataFrame, period: DateWindow) -> JobResult
 
 
 def extract_remote_window(
-    run: Run, database: Database, table_name: str = SOURCE_TABLE, window: DateWindow | None = None
+    run: Run, database: Catalog, table_name: str = SOURCE_TABLE, window: DateWindow | None = None
 ) -> JobResult:
     """Copy the window's lines out of the remote database, which is read once, with the columns it has."""
     window = window or run.days_back(*EXTRACT_DAYS)

@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
+from parcel_ledger.errors import StepFailedError
 from parcel_ledger.operators.void_work import LIST_NAME
 from parcel_ledger.plans.archiving import archive_step
-from parcel_ledger.plans.invoice_loads import SNAPSHOT_TABLE, SOURCE_TABLE, extract_invoices
+from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS, SNAPSHOT_TABLE, SOURCE_TABLE, extract_invoices
 from parcel_ledger.plans.label_filter import FILTER_DAYS, filter_label_only
 from parcel_ledger.plans.run import JobResult, Run, finish, log
 from parcel_ledger.plans.table_copies import LOGIN_TABLE, replicate_logins
@@ -23,10 +22,6 @@ from parcel_ledger.sources import archive
 from parcel_ledger.sources.catalog import Catalog
 
 
-class StepFailedError(RuntimeError):
-    """A step that the later ones cannot do without has failed."""
-
-
 @dataclass(frozen=True)
 class Step:
     job: Callable[[Run, Catalog], JobResult]
@@ -34,14 +29,9 @@ class Step:
     essential: bool = True
 
 
-def _own_or_source(run: Run, source: Catalog, name: str) -> DataFrame:
-    """The table that this folder's own jobs keep, or the source's until there is one."""
-    table = run.table(name)
-    return table.read() if table.exists else source.read(name)
-
-
 def _extract(run: Run, source: Catalog) -> JobResult:
-    return extract_invoices(run, source.read(SOURCE_TABLE))
+    window = run.days_back(*EXTRACT_DAYS)
+    return extract_invoices(run, source.read_window(SOURCE_TABLE, window), window)
 
 
 def _refresh_logins(run: Run, source: Catalog) -> JobResult:
@@ -49,12 +39,11 @@ def _refresh_logins(run: Run, source: Catalog) -> JobResult:
 
 
 def _filter(run: Run, source: Catalog) -> JobResult:
-    return filter_label_only(run, run.table(SNAPSHOT_TABLE).read(), _own_or_source(run, source, RESPONSE_TABLE))
+    return filter_label_only(run, run.table(SNAPSHOT_TABLE).read(), run.read(RESPONSE_TABLE, source))
 
 
 def _list_work(run: Run, source: Catalog) -> JobResult:
-    has_state = run.table(STATE_TABLE).exists or STATE_TABLE in source.names()
-    state = _own_or_source(run, source, STATE_TABLE) if has_state else None
+    state = run.read_if_any(STATE_TABLE, source)
     # Only a list of tonight's window will do: a night without candidates must not pick up last night's.
     tonight = f"{LIST_NAME}_{run.days_back(*FILTER_DAYS).label}_*.csv"
     return build_work_list(run, run.export_folder, run.table(LOGIN_TABLE).read(), state, list_name=tonight)

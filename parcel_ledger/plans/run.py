@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.sources import exports
+from parcel_ledger.sources.catalog import Catalog
 from parcel_ledger.sources.tables import Table
 
 log = logging.getLogger("parcel_ledger")
@@ -49,6 +50,15 @@ class Run:
     def table(self, name: str, cursor_column: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/tables/{name}", cursor_column)
 
+    def read(self, name: str, source: Catalog) -> DataFrame:
+        """A table as this folder's jobs keep it, or as the source has it until they do."""
+        table = self.table(name)
+        return table.read() if table.exists else source.read(name)
+
+    def read_if_any(self, name: str, source: Catalog) -> DataFrame | None:
+        """Like `read`, but None for a table that is in neither place."""
+        return self.read(name, source) if self.table(name).exists or name in source.names() else None
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and read it back."""
         table = self.table(name)

@@ -10,8 +10,7 @@ from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators.load_audit import merge_changes
 from parcel_ledger.plans import archiving, invoice_exports, invoice_loads, table_copies
 from parcel_ledger.plans.catch_up import catch_up
-from parcel_ledger.plans.run import Run
-from parcel_ledger.queries.standard import AS_OF, fresh_run
+from parcel_ledger.queries.standard import AS_OF, fresh_run, run_on_landed_copy
 from parcel_ledger.sources.catalog import ParquetCatalog, read_table
 
 LINE_COLUMNS = (
@@ -27,13 +26,6 @@ LINE_COLUMNS = (
 )
 
 
-def run_on_landed_copy(spark: SparkSession, data_dir: str) -> Run:
-    """A fresh run whose landed table starts as a copy of the one that earlier nights left."""
-    run = fresh_run(spark)
-    invoice_loads.landed_table(run).start_from(ParquetCatalog(spark, data_dir).path("landed_invoices"))
-    return run
-
-
 def invoice_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lines imported since the last load, and return the snapshot of the 89-to-79-day window."""
     run = run_on_landed_copy(spark, data_dir)

@@ -1,0 +1,17 @@
+"""The standard queries by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from parcel_ledger.queries import extraction, feeds, invoices, profiling, streams, tracking, voiding
+
+QUERIES: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in (extraction, invoices, profiling, tracking, voiding, feeds, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

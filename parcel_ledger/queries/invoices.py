@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.functions.dates import parse_date
+from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators import invoice_dates, invoice_selection, invoice_spend
 from parcel_ledger.operators.invoice_selection import DATE_COLUMNS
-from parcel_ledger.queries.standard import AS_OF, days_back
+from parcel_ledger.queries.standard import AS_OF
 from parcel_ledger.sources.catalog import read_table
 
 FILLER_NUMBER = "1Z0000000000000000"
@@ -23,19 +26,19 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_selection.with_standard_dates(lines).withColumn("transaction_day", parse_date("transaction_date"))
 
 
-def recent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The lines of the last seven days, with a standardised invoice date."""
-    return invoice_selection.recent_lines(_lines(spark, data_dir), AS_OF)
+    return invoice_selection.recent_lines(_lines(spark, data_dir), as_of)
 
 
-def window_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_exclusions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Why each carrier line outside the 89-to-70-day window was left out."""
-    return invoice_selection.window_exclusions(_lines(spark, data_dir), days_back(89, 70))
+    return invoice_selection.window_exclusions(_lines(spark, data_dir), DateWindow.days_back(as_of, 89, 70))
 
 
-def tracking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines billed under the filler tracking number, ranked newest shipment first."""
-    return invoice_selection.lines_of_number(_lines(spark, data_dir), FILLER_NUMBER).select(
+def tracking_lookup(spark: SparkSession, data_dir: str, tracking_number: str = FILLER_NUMBER) -> DataFrame:
+    """All lines of one tracking number, by default the filler that many accounts bill, newest shipment first."""
+    return invoice_selection.lines_of_number(_lines(spark, data_dir), tracking_number).select(
         "invoice_number",
         "account_number",
         "transaction_date",
@@ -53,9 +56,9 @@ def tracking_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_selection.tracking_list(_lines(spark, data_dir))
 
 
-def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_pairs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The distinct (carrier number, account) pairs billed 89 to 60 days back: the next month's tracking work."""
-    return invoice_selection.candidate_pairs(_lines(spark, data_dir), days_back(89, 60))
+    return invoice_selection.candidate_pairs(_lines(spark, data_dir), DateWindow.days_back(as_of, 89, 60))
 
 
 def invoice_overview(spark: SparkSession, data_dir: str) -> DataFrame:

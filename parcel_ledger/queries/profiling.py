@@ -12,7 +12,7 @@ from parcel_ledger.operators import invoice_dates, invoice_quality, load_audit
 from parcel_ledger.operators.frames import stacked
 from parcel_ledger.plans import profiles
 from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS
-from parcel_ledger.queries.standard import AS_OF, days_back, fresh_run
+from parcel_ledger.queries.standard import AS_OF, fresh_run
 from parcel_ledger.sources.catalog import read_table
 
 
@@ -49,9 +49,9 @@ def completeness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_quality.completeness_summary(column_completeness(spark, data_dir))
 
 
-def invoice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_validation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rows with repeated invoice numbers, unreadable amounts and invoice dates in the future."""
-    return invoice_quality.validation(_lines(spark, data_dir), AS_OF)
+    return invoice_quality.validation(_lines(spark, data_dir), as_of)
 
 
 def transaction_date_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +74,18 @@ def iso_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_dates.iso_conformity(_landed(spark, data_dir))
 
 
-def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Lines and tracking numbers in each of the date windows that the jobs use."""
-    windows = {f"89-{end_days}": days_back(89, end_days) for end_days in (88, 79, 50, 30, 1)}
-    windows |= {"last-20": DateWindow(AS_OF - timedelta(20), date.max), "all": None}
+    windows = {f"89-{end_days}": DateWindow.days_back(as_of, 89, end_days) for end_days in (88, 79, 50, 30, 1)}
+    windows |= {"last-20": DateWindow(as_of - timedelta(20), date.max), "all": None}
     return invoice_dates.window_counts(_lines(spark, data_dir), windows)
 
 
-def window_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_advice(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For an empty filter result: the dates that source and landed table hold, and the window that would cover them."""
     stores = {"source": _lines(spark, data_dir), "landed": _landed(spark, data_dir)}
-    advice = {name: invoice_dates.window_advice(lines, AS_OF, days_back(89, 30)) for name, lines in stores.items()}
+    window = DateWindow.days_back(as_of, 89, 30)
+    advice = {name: invoice_dates.window_advice(lines, as_of, window) for name, lines in stores.items()}
     return stacked(*(row.select(F.lit(name).alias("store_name"), "*") for name, row in advice.items()))
 
 

@@ -1,4 +1,4 @@
-"""The date and time that the standard queries run at."""
+"""The runs that the standard queries work in."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.plans.invoice_loads import LANDED_TABLE, landed_table
 from parcel_ledger.plans.run import Run
+from parcel_ledger.plans.voiding import STATE_TABLE
+from parcel_ledger.sources.catalog import ParquetCatalog
 from parcel_ledger.workspace import new_folder
 
 AS_OF = date(2026, 2, 28)
@@ -19,5 +21,16 @@ def fresh_run(spark: SparkSession) -> Run:
     return Run(spark, new_folder(spark, "run"), AS_OF, RUN_TIME)
 
 
-def days_back(start_days: int, end_days: int) -> DateWindow:
-    return DateWindow.days_back(AS_OF, start_days, end_days)
+def run_on_landed_copy(spark: SparkSession, data_dir: str) -> Run:
+    """A fresh run whose landed table starts as a copy of the one that earlier nights left."""
+    run = fresh_run(spark)
+    landed_table(run).start_from(ParquetCatalog(spark, data_dir).path(LANDED_TABLE))
+    return run
+
+
+def run_on_state_copy(spark: SparkSession, data_dir: str) -> Run:
+    """A fresh run whose void state starts as a copy of the saved one, or empty if there is none."""
+    run, source = fresh_run(spark), ParquetCatalog(spark, data_dir)
+    if STATE_TABLE in source.names():
+        run.table(STATE_TABLE).start_from(source.path(STATE_TABLE))
+    return run

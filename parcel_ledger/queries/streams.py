@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcel_ledger.queries.standard import fresh_run
-from parcel_ledger.queries.voiding import run_on_state_copy
+from parcel_ledger.queries.standard import fresh_run, run_on_state_copy
 from parcel_ledger.sources.catalog import ParquetCatalog
 from parcel_ledger.streaming import jobs
 

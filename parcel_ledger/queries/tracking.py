@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators import label_age, label_only, responses, tracker_batches
 from parcel_ledger.operators.invoice_selection import candidate_pairs
 from parcel_ledger.plans import label_filter, tracking
-from parcel_ledger.queries.standard import AS_OF, days_back, fresh_run
+from parcel_ledger.queries.standard import AS_OF, fresh_run
 from parcel_ledger.sources.catalog import read_table
 
 
@@ -27,13 +30,13 @@ def label_only_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_only_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the void step's list for the wide 99-to-60-day window, and read it back."""
-    lines, calls = _lines(spark, data_dir), _calls(spark, data_dir)
-    return label_filter.export_void_list(fresh_run(spark), lines, calls, days_back(99, 60)).rows
+    run, lines, calls = fresh_run(spark), _lines(spark, data_dir), _calls(spark, data_dir)
+    return label_filter.export_void_list(run, lines, calls, run.days_back(99, 60)).rows
 
 
-def label_only_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_only_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Totals, label-only rate and call times of a filter run over the 89-to-30-day window."""
-    pairs = candidate_pairs(_lines(spark, data_dir), days_back(89, 30))
+    pairs = candidate_pairs(_lines(spark, data_dir), DateWindow.days_back(as_of, 89, 30))
     return label_only.summarize(label_only.judge_pairs(pairs, _calls(spark, data_dir)))
 
 
@@ -72,10 +75,10 @@ def void_age_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.compare_age_bands(fresh_run(spark), _calls(spark, data_dir)).rows
 
 
-def void_candidate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def void_candidate_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The void candidates aged 15 to 20 days by status, age and source file."""
     saved = label_age.saved_in(_calls(spark, data_dir))
-    return label_age.candidate_breakdown(label_age.void_candidates(label_age.unused_labels(saved, AS_OF)), saved)
+    return label_age.candidate_breakdown(label_age.void_candidates(label_age.unused_labels(saved, as_of)), saved)
 
 
 def tracker_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:

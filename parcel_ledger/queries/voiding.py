@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.operators import logins, void_audit, void_state, void_work
 from parcel_ledger.plans import nightly, voiding
-from parcel_ledger.plans.run import Run
-from parcel_ledger.queries.extraction import run_on_landed_copy
-from parcel_ledger.queries.standard import fresh_run
+from parcel_ledger.queries.standard import fresh_run, run_on_landed_copy, run_on_state_copy
 from parcel_ledger.sources.catalog import ParquetCatalog, read_table
 
 WORK_COLUMNS = ("tracking_number", "account_number", "account_key", "username", "prior_status", "next_action")
@@ -18,14 +16,6 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def run_on_state_copy(spark: SparkSession, data_dir: str) -> Run:
-    """A fresh run whose void state starts as a copy of the saved one, or empty if there is none."""
-    run, source = fresh_run(spark), ParquetCatalog(spark, data_dir)
-    if voiding.STATE_TABLE in source.names():
-        run.table(voiding.STATE_TABLE).start_from(source.path(voiding.STATE_TABLE))
-    return run
-
-
 def daily_void_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole nightly run, from extraction to the void work list, which it returns."""
     result = nightly.run_nightly(run_on_landed_copy(spark, data_dir), ParquetCatalog(spark, data_dir))

@@ -7,18 +7,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcel_ledger.errors import UnknownTableError
+from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.sources import files
 
 SUFFIX = ".parquet"
 
 
-class UnknownTableError(LookupError):
-    """The source has no table of the given name."""
-
-    def __init__(self, name: str, known: list[str]) -> None:
-        super().__init__(f"There is no table {name!r}; the source has: {', '.join(known) or 'no tables'}")
-
-
 class Catalog(Protocol):
     """A place to read named tables from."""
 
@@ -26,6 +21,13 @@ class Catalog(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def read_window(self, name: str, window: DateWindow) -> DataFrame:
+        """Only the rows of an invoice table whose transaction date lies in the window."""
+
+
+def unknown_table(name: str, known: list[str]) -> UnknownTableError:
+    return UnknownTableError(f"There is no table {name!r}; the source has: {', '.join(known) or 'no tables'}")
+
 
 @dataclass(frozen=True)
 class ParquetCatalog:
@@ -39,12 +41,15 @@ class ParquetCatalog:
     def path(self, name: str) -> str:
         path = f"{self.folder}/{name}{SUFFIX}"
         if not files.exists(self.spark, path):
-            raise UnknownTableError(name, self.names())
+            raise unknown_table(name, self.names())
         return path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.literal_path(self.path(name)))
 
+    def read_window(self, name: str, window: DateWindow) -> DataFrame:
+        return self.read(name).where(window.has_text("transaction_date"))
+
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table's files as a stream, with the schema of those that are there now.
 

@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from parcel_ledger.errors import ConcurrentWriteError
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -71,10 +73,6 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published the same version of a pointer first."""
-
-
 class Pointer:
     """A small JSON document that says which written folders are current.
 

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcel_ledger.errors import UnknownTableError
 from parcel_ledger.sources import files
 
 FILE_NAME = "_metadata.file_name"
 
 
-class MissingTableError(LookupError):
-    """Nothing has been written to the table yet."""
-
-
 @dataclass(frozen=True)
 class Written:
     """A finished Parquet folder."""
@@ -84,7 +81,7 @@ class Table:
 
     def read(self) -> DataFrame:
         if not self.exists:
-            raise MissingTableError(f"There is no table at {self.path}")
+            raise UnknownTableError(f"There is no table at {self.path}")
         rows = self.spark.read.schema(self.schema).parquet(*map(files.literal_path, self.folders))
         retired = self._contents.retired_files
         return rows.where(~F.col(FILE_NAME).isin(retired)) if retired else rows

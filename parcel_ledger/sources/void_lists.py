@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_ledger.errors import InvalidListError
 from parcel_ledger.functions.text import text_or
 from parcel_ledger.operators.frames import literal_rows
 from parcel_ledger.operators.void_work import LIST_FILES
@@ -16,10 +17,6 @@ OPTIONAL_COLUMNS = ("status_description", "status_code", "status_type", "date_pr
 LIST_COLUMNS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
 
 
-class InvalidListError(ValueError):
-    """A list lacks a column without which nothing can be voided."""
-
-
 def read_list(spark: SparkSession, path: str) -> DataFrame:
     """A list's lines with its `file_name`. Columns are found by name; all are text, and empty where absent."""
     lines = read_csv(spark, path)
