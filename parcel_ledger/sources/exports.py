@@ -61,7 +61,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
     Empty text and null both come back as null.
     """
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(files.literal_path(path), schema=schema)
+    source = files.literal_path(path)
+    # The header is read as a plain line, because multi-line inference loses the escapes in the path.
+    schema = schema or spark.read.options(**CSV_OPTIONS).csv(source).schema
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(source, schema=schema)
 
 
 def newest_export(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -7,13 +7,14 @@ overwritten, so the earlier rows stay readable, and rows and cursor can never di
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,7 +99,7 @@ class Table:
 
     def attach(self, written: Written, notes: Mapping[str, Any] | None = None) -> int:
         """Append a folder that is written already."""
-        self._commit(self._contents, written, notes=notes)
+        self._commit(self._contents, written, notes)
         return written.row_count
 
     def start_from(self, parquet_path: str) -> Table:
@@ -122,15 +123,16 @@ class Table:
             return
         rows = self.read()
         keys_by_file = rows.select(key, F.col(FILE_NAME).alias("_file")).distinct()
-        hits = keys_by_file.join(batch.select(key).distinct(), key, "left_semi").select("_file").distinct()
-        touched = [hit["_file"] for hit in hits.collect()]
+        batch_keys = batch.select(key).distinct().withColumn("_hit", F.lit(True))
+        hits_by_file = dict(keys_by_file.join(batch_keys, key, "left").groupBy("_file").agg(F.count("_hit")).collect())
+        touched = [name for name, hits in hits_by_file.items() if hits]
         written = self._write(combine(rows.where(F.col(FILE_NAME).isin(touched)), batch))
-        self._commit(self._contents, written, retire=touched)
+        self._commit(self._reduced_to(hits_by_file.keys() - touched), written)
 
     def new_folder(self) -> str:
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
-    def _measures(self) -> list:
+    def _measures(self) -> list[Column]:
         newest = F.max(self.cursor_column or F.lit(None).cast("timestamp_ntz"))
         return [F.count("*").alias("row_count"), newest.cast("timestamp_ntz").alias("newest")]
 
@@ -139,34 +141,29 @@ class Table:
         rows.observe(observation, *self._measures()).write.parquet(folder)
         return Written(folder, rows.schema, **observation.get)
 
-    def _commit(
-        self, base: _Contents, written: Written, retire: Sequence[str] = (), notes: Mapping[str, Any] | None = None
-    ) -> None:
-        folders, retired = self._without(retire) if retire else (base.folders, base.retired_files)
-        if written.row_count:
-            folders = [*folders, written.folder.removeprefix(f"{self.path}/")]
+    def _commit(self, base: _Contents, written: Written, notes: Mapping[str, Any] | None = None) -> None:
+        added = [written.folder.removeprefix(f"{self.path}/")] if written.row_count else []
         newest = written.newest and written.newest.isoformat(timespec="microseconds")
         contents = _Contents(
-            folders=folders,
-            retired_files=retired,
+            folders=base.folders + added,
+            retired_files=base.retired_files,
             schema=_widened(StructType.fromJson(base.schema), written.schema).jsonValue(),
             cursor=max(filter(None, [base.cursor, newest]), default=None),
             notes={**base.notes, **(notes or {})},
         )
-        self._pointer.publish(self._version + 1, asdict(contents))
+        self._pointer.publish(self._version + 1, dataclasses.asdict(contents))
         self._version, self._contents = self._version + 1, contents
 
-    def _without(self, file_names: Sequence[str]) -> tuple[list[str], list[str]]:
-        """The folders that still hold a live file once `file_names` are retired, and their retired files."""
-        gone = {*self._contents.retired_files, *file_names}
+    def _reduced_to(self, kept_files: set[str]) -> _Contents:
+        """The contents with every other file retired, and without the folders that this leaves empty."""
         folders, retired = [], set()
         for stored_as, folder in zip(self._contents.folders, self.folders):
             paths = self.spark.read.schema(self.schema).parquet(files.literal_path(folder)).inputFiles()
             names = set(map(files.base_name, paths))
-            if names - gone:
+            if names & kept_files:
                 folders.append(stored_as)
-                retired |= names & gone
-        return folders, sorted(retired)
+                retired |= names - kept_files
+        return dataclasses.replace(self._contents, folders=folders, retired_files=sorted(retired))
 
 
 def _widened(stored: StructType, added: StructType) -> StructType:

@@ -1,0 +1,113 @@
+from __future__ import annotations
+
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from parcel_ledger.functions import dates, identifiers, numbers, text
+from parcel_ledger.functions.windows import DateWindow
+from parcel_ledger.operators.frames import literal_rows
+
+
+def assert_maps(spark, function, expected: dict, input_type: str = "string") -> None:
+    values = literal_rows(spark, [(value,) for value in expected], f"value {input_type}")
+    assert dict(values.select("value", function("value")).collect()) == expected
+
+
+def test_dates_parse_in_iso_and_month_first_order(spark):
+    forms = ["2024-01-05", "2024-1-5", " 2024-01-05 ", "01/05/2024", "1/5/2024", "1/05/2024 "]
+    assert_maps(spark, dates.parse_date, dict.fromkeys(forms, date(2024, 1, 5)) | {"2/29/2024": date(2024, 2, 29)})
+
+
+def test_other_text_is_no_date(spark):
+    not_real = ["13/01/2024", "02/30/2024", "2023-02-29", "0000-01-01"]
+    other_shapes = [None, "", "1/5/24", "20240115", "2024-01", "2024-01-15 10:00:00", "2024-01-15\n", "٢٠٢٤-01-15"]
+    assert_maps(spark, dates.parse_date, dict.fromkeys(not_real + other_shapes))
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.dates(), min_size=30, max_size=60))
+def test_every_spelling_of_a_day_parses_to_it(spark, days):
+    assert_maps(spark, dates.parse_date, {spelling: day for day in days for spelling in dates.spellings(day)})
+
+
+def test_standardizing_keeps_what_does_not_parse_and_is_idempotent(spark):
+    expected = {"8/5/2024": "2024-08-05", " N/A ": " N/A ", "": "", None: None}
+    assert_maps(spark, dates.standardize_date, expected)
+    assert_maps(spark, lambda value: dates.standardize_date(dates.standardize_date(value)), expected)
+
+
+def test_a_date_column_is_standardized_too(spark):
+    assert_maps(spark, dates.standardize_date, {date(2024, 8, 5): "2024-08-05"}, "date")
+
+
+def test_compact_dates(spark):
+    expected = {"20260228": date(2026, 2, 28), "20260230": None, "2026022": None, "202602281": None}
+    assert_maps(spark, dates.parse_compact_date, expected)
+
+
+def test_a_window_counts_back_from_the_as_of_date():
+    assert DateWindow.days_back(date(2025, 10, 2), 89, 85) == DateWindow(date(2025, 7, 5), date(2025, 7, 9))
+    assert DateWindow.days_back(date(2025, 10, 2), 89, 89).days() == [date(2025, 7, 5)]
+    with pytest.raises(ValueError, match="cannot start"):
+        DateWindow.days_back(date(2025, 10, 2), 79, 89)
+
+
+@pytest.mark.parametrize("length", [1, 11, 31, 32])
+def test_the_spelling_shortcut_selects_what_parsing_selects(spark, length):
+    window = DateWindow(date(2025, 12, 28), date(2025, 12, 27) + timedelta(length))
+    around = DateWindow(date(2025, 11, 1), date(2026, 11, 30)).spellings()
+    texts = [(form.format(one),) for one in around for form in ("{}", " {}  ", "{}x", "1{}", "\t{}")]
+    rows = literal_rows(spark, texts, "text string")
+    by_parsing = rows.where(window.has_day(dates.parse_date("text"))).collect()
+    assert by_parsing and rows.where(window.has_text("text")).collect() == by_parsing
+
+
+def test_amounts_are_rounded_half_up(spark):
+    expected = {"12.34": "12.34", " -3 ": "-3", "1.2345": "1.235", "-1.2345": "-1.235", "+.5": "0.5", "1E2": "100"}
+    assert_maps(spark, numbers.parse_amount, {amount: Decimal(value) for amount, value in expected.items()})
+
+
+def test_other_text_is_no_amount(spark):
+    texts = [None, "", " ", ".", "N/A", "$5.00", "1,012.34", "(4.10)", "\t1", "NaN", "1e15", "1e-99999999"]
+    assert_maps(spark, numbers.parse_amount, dict.fromkeys(texts))
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-(10**14), 10**14), st.integers(1, 10**12)), min_size=20, max_size=40))
+def test_ratios_are_rounded_once(spark, pairs):
+    pairs = [*pairs, (1, 8), (-1, 8), (10**14 - 1, 2 * 10**16)]
+    ratios = literal_rows(spark, pairs, "a long, b long").select(numbers.exact_ratio("a", "b", 2)).collect()
+    with localcontext(prec=60):
+        assert [ratio for (ratio,) in ratios] == [(Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
+
+
+def test_a_percentage_of_nothing_is_null(spark):
+    assert_maps(spark, lambda whole: numbers.percent(F.lit(12), whole, 1), {150: 8.0, 0: None}, "long")
+
+
+def test_quality_bands_include_their_lower_edge(spark):
+    expected = {95.0: "Excellent", 94.99: "Good", 80.0: "Good", 50.0: "Fair", 49.99: "Poor", None: None}
+    assert_maps(spark, numbers.quality_band, expected, "double")
+
+
+def test_account_keys(spark):
+    assert_maps(spark, identifiers.account_key, {"00007QX4K2": "7QX4K2", "7QX4K2 ": "QX4K2 ", "K2": "K2", "": None})
+
+
+def test_only_ascii_white_space_is_stripped_and_parts_words(spark):
+    assert_maps(spark, text.strip, {" \t\n\r\f\va b\v": "a b", "\xa0a": "\xa0a"})
+    assert_maps(spark, text.word_count, {" a\tb\vc\xa0d ": 3, " ": 0, "": 0, None: None})
+
+
+def test_email_domains(spark):
+    assert_maps(spark, text.email_domain, {"a@B.example": "B.example", "a@b@c": "b", "a@": "", "a": None, None: None})
+
+
+def test_globs_have_no_other_wildcards(spark):
+    expected = {"a_1%.csv": True, "a_%.csv": True, "aX1%.csv": False, "a_1X.csv": False, "A_1%.csv": False}
+    assert_maps(spark, lambda name: text.matches_glob(name, "a_*%.cs?"), expected)

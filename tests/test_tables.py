@@ -1,0 +1,137 @@
+from __future__ import annotations
+
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from parcel_ledger.errors import ConcurrentWriteError, UnknownTableError
+from parcel_ledger.operators.frames import literal_rows
+from parcel_ledger.operators.keyed import replace_by_key
+from parcel_ledger.sources.tables import Table
+from parcel_ledger.workspace import materialize, shared_folder
+from tests.comparison import bag
+from tests.inspection import failing
+from tests.tables import at, frame
+
+
+@pytest.fixture
+def path(tmp_path):
+    return str(tmp_path / "odd [name] 100%")
+
+
+@pytest.fixture
+def pairs(spark):
+    return lambda *rows: literal_rows(spark, rows, "key string, value int").coalesce(1)
+
+
+def by_key(stored, batch):
+    return replace_by_key(stored, batch, "key")
+
+
+def test_a_table_that_was_never_written_cannot_be_read(spark, path):
+    assert not Table(spark, path).exists
+    with pytest.raises(UnknownTableError):
+        Table(spark, path).read()
+
+
+def test_replace_append_and_merge(spark, path, pairs):
+    Table(spark, path).append(pairs(("gone", 0)))
+    assert Table(spark, path).replace(pairs(("a", 1), ("a", 2), (None, 3))) == 3
+    assert Table(spark, path).append(pairs(("b", 4))) == 1
+    Table(spark, path).merge(pairs(("a", 5), ("c", 6), ("c", 6)), "key", by_key)
+    assert bag(Table(spark, path).read()) == bag([("a", 5), (None, 3), ("b", 4), ("c", 6), ("c", 6)])
+
+
+def test_replacing_with_nothing_leaves_an_empty_table_with_its_columns(spark, path, pairs):
+    table = Table(spark, path)
+    table.replace(pairs(("a", 1)))
+    table.replace(pairs())
+    assert table.read().columns == ["key", "value"] and table.read().isEmpty()
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, path, pairs):
+    table, handed_over = Table(spark, path), []
+    table.replace(pairs(("a", 1), ("b", 2)).union(pairs(("c", 3))).repartitionByRange(2, F.col("key") == "c"))
+
+    def spy(stored, batch):
+        handed_over.extend(stored.collect())
+        return by_key(stored, batch)
+
+    table.merge(pairs(("a", 9)), "key", spy)
+    assert bag(handed_over) == bag([("a", 1), ("b", 2)])
+    assert bag(table.read()) == bag([("a", 9), ("b", 2), ("c", 3)])
+
+
+def test_folders_that_merges_have_emptied_are_let_go(spark, path, pairs):
+    table = Table(spark, path)
+    for value in range(3):
+        table.merge(pairs(("a", value)), "key", by_key)
+    assert len(table.folders) == 1 and bag(table.read()) == bag([("a", 2)])
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, lambda table, rows: table.merge(rows, "key", by_key)])
+def test_a_stopped_write_changes_nothing(spark, path, pairs, write):
+    Table(spark, path).replace(pairs(("a", 1)))
+    with pytest.raises(Exception, match="stopped"):
+        write(Table(spark, path), failing(pairs(("a", 2)), "value"))
+    assert bag(Table(spark, path).read()) == bag([("a", 1)])
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, path, pairs):
+    table = Table(spark, path)
+    table.replace(pairs(("a", 1)))
+    earlier = table.read()
+    table.replace(earlier.withColumn("value", F.col("value") + 1))
+    assert (earlier.first().value, table.read().first().value) == (1, 2)
+
+
+def test_the_slower_of_two_writers_fails(spark, path, pairs):
+    first, second = Table(spark, path), Table(spark, path)
+    first.append(pairs(("a", 1)))
+    with pytest.raises(ConcurrentWriteError):
+        second.append(pairs(("a", 1)))
+    assert Table(spark, path).read().count() == 1
+
+
+def test_a_copy_never_touches_the_original(spark, path, pairs, tmp_path):
+    original = tmp_path / "original"
+    original.mkdir()
+    for key in "ab":
+        pq.write_table(pairs((key, 1)).toArrow(), original / f"{key} é+50%.parquet")
+    before = {file: file.read_bytes() for file in original.iterdir()}
+    Table(spark, path).start_from(str(original)).merge(pairs(("a", 9)), "key", by_key)
+    assert bag(Table(spark, path).start_from(str(original)).read()) == bag([("a", 9), ("b", 1)])
+    assert {file: file.read_bytes() for file in original.iterdir()} == before
+
+
+def test_columns_may_come_and_go_but_not_change_type(spark, path, pairs):
+    table = Table(spark, path)
+    table.append(pairs(("a", 1)))
+    table.append(pairs(("b", 2)).withColumnRenamed("value", "extra"))
+    assert bag(table.read()) == bag([("a", 1, None), ("b", None, 2)])
+    with pytest.raises(TypeError, match="value is stored as int"):
+        table.append(pairs(("c", 3)).withColumn("value", F.lit("text")))
+
+
+def test_the_cursor_moves_back_only_when_the_table_is_replaced(spark, path):
+    table = Table(spark, path, "import_time")
+    late, early = at("2026-01-02 00:00:00.000001"), at("2026-01-02")
+    for time in (late, early, None):
+        table.append(frame(spark, "invoice_lines", {"import_time": time}))
+    assert Table(spark, path).cursor == late
+    table.replace(frame(spark, "invoice_lines", {"import_time": early}))
+    assert table.cursor == early
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    stored_at = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    assert shared_folder(spark).removeprefix("file:") in stored_at
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_temporary_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
