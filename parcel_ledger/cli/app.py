@@ -25,7 +25,7 @@ JDBC_OPTIONS = "PARCEL_LEDGER_JDBC_OPTIONS"
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="parcel-ledger", description="Carrier invoice and label voiding jobs on Spark.")
+    parser = argparse.ArgumentParser("parcel-ledger", description="Carrier invoice and label voiding jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add_command(name: str, help_text: str, rows_shown: int) -> argparse.ArgumentParser:
@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         sub = add_command(name, command.job.__doc__, rows_shown=0)
         sub.add_argument("--target", required=True, help="folder of the tables and exports that jobs write")
-        sub.add_argument("--as-of", type=date.fromisoformat, help="the day that windows count back from (default: today)")
-        sub.add_argument("--run-time", type=datetime.fromisoformat, help="the UTC time that names outputs (default: now)")
+        sub.add_argument("--as-of", type=date.fromisoformat, help="windows count back from it (default: today)")
+        sub.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; it names the outputs (default: now)")
         for flag, settings in command.options:
             sub.add_argument(flag, **settings)
 

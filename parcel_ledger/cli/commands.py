@@ -34,7 +34,6 @@ from parcel_ledger.plans.table_copies import LOGIN_TABLE
 from parcel_ledger.plans.tracking import RESPONSE_TABLE
 from parcel_ledger.plans.voiding import STATE_TABLE
 from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
-from parcel_ledger.sources.database import Database
 from parcel_ledger.sources.response_files import read_response_files
 from parcel_ledger.sources.tracking_service import Credentials, HttpTransport, TrackingService
 from parcel_ledger.streaming import jobs as streams
@@ -72,7 +71,10 @@ def days_back(default: tuple[int, int]) -> Option:
     return option("--days-back", "window before the as-of date", nargs=2, type=int, default=default, metavar="DAYS")
 
 
-DATE_RANGE = (option("first", "first day", type=date.fromisoformat), option("last", "last day", type=date.fromisoformat))
+DATE_RANGE = (
+    option("first", "first day", type=date.fromisoformat),
+    option("last", "last day", type=date.fromisoformat),
+)
 RESPONSE_FILES = (
     option("--response-folder", "read responses from saved JSON files instead of the table"),
     option("--file-pattern", "which saved files count", default=TRACKING_FILES),

@@ -13,7 +13,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
-    """The results of `actions`, in order. They run in the caller's job group, and all end before a failure is raised."""
+    """The results of `actions`, in order. All run in the caller's job group and end before a failure is raised."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

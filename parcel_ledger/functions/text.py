@@ -16,9 +16,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str, quote: str = "`") -> str:
+    """A name as an SQL identifier."""
+    return quote + name.replace(quote, quote * 2) + quote
+
+
 def named(name: str) -> Column:
     """The top-level column called exactly `name`, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def is_filled(text: ColumnOrName) -> Column:

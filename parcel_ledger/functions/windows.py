@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcel_ledger.functions.dates import parse_date, spellings
-from parcel_ledger.functions.text import ColumnOrName, as_column
+from parcel_ledger.functions.text import ColumnOrName, as_column, quoted
 
-MAX_SPELLED_DAYS = 31
+# The longest windows whose spellings are listed in a filter, and handed down to the scan.
+MAX_SPELLED_DAYS = 400
+MAX_PUSHED_DAYS = 31
 
 
 @dataclass(frozen=True)
@@ -42,32 +42,37 @@ class DateWindow:
         return f"{self.first:%Y%m%d}_to_{self.last:%Y%m%d}"
 
     @property
-    def is_short(self) -> bool:
-        """Whether the window's spellings are few enough to be listed in a filter."""
-        return (self.last - self.first).days < MAX_SPELLED_DAYS
+    def day_count(self) -> int:
+        return (self.last - self.first).days + 1
 
     def days(self) -> list[date]:
-        return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
+        return [self.first + timedelta(offset) for offset in range(self.day_count)]
 
     def spellings(self) -> list[str]:
         """Every text without outer spaces that parses to a day of the window."""
         return sorted(text for day in self.days() for text in spellings(day))
 
+    def spelled_condition(self, identifier: str) -> str:
+        """Standard SQL for whether a text column spells a day of the window."""
+        return f"TRIM({identifier}) IN ({', '.join(map(repr, self.spellings()))})"
+
     def has_day(self, day: ColumnOrName) -> Column:
         """Whether a date column lies in the window."""
         return as_column(day).between(self.first, self.last)
 
-    def has_text(self, text: ColumnOrName) -> Column:
-        """True where date text parses to a day in the window; false or null elsewhere.
+    def has_text(self, column: str) -> Column:
+        """True where a column's text parses to a day in the window; false or null elsewhere.
 
-        A filter on a parsed date cannot reach the scan. A short window has few spellings, so it
-        is tested by a set lookup instead, with no parsing. The substring tests add nothing to
-        that, but Parquet checks them against each row group's dictionary and skips the row
-        groups that hold none of the window's days.
+        A day has at most eight spellings, so looking the text up among them replaces parsing it
+        and is several times faster. Neither test can reach the scan, but substring tests can:
+        they change no result, and let Parquet skip every row group whose dictionary holds none
+        of the window's days.
         """
-        text = as_column(text)
-        if not self.is_short:
-            return self.has_day(parse_date(text))
-        texts = self.spellings()
-        needles = [one for one in texts if not any(other != one and other in one for other in texts)]
-        return F.trim(text).isin(texts) & reduce(operator.or_, map(text.contains, needles))
+        if self.day_count > MAX_SPELLED_DAYS:
+            return self.has_day(parse_date(column))
+        condition = self.spelled_condition(quoted(column))
+        if self.day_count <= MAX_PUSHED_DAYS:
+            texts = self.spellings()
+            needles = [text for text in texts if not any(other != text and other in text for other in texts)]
+            condition += f" AND ({' OR '.join(f'contains({quoted(column)}, {needle!r})' for needle in needles)})"
+        return F.expr(condition)

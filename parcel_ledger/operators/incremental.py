@@ -32,8 +32,9 @@ def not_yet_loaded(
     time, boundary = F.col(time_column), clock_time(cursor)
     as_key = F.struct(*map(named, identity)).alias("_identity")
     known = stacked(loaded.where(time == boundary), rows.limit(0)).select(as_key).distinct()
-    unknown = lookup(rows.where(time == boundary).select("*", as_key), known, "_identity", "left_anti")
-    return rows.where(time > boundary).unionByName(unknown.drop("_identity"))
+    tied = rows.where(time == boundary).select(as_key, *(named(name) for name in rows.columns if name not in identity))
+    unknown = lookup(tied, known, "_identity", "left_anti").select("_identity.*", "*").drop("_identity")
+    return rows.where(time > boundary).unionByName(unknown)
 
 
 def latest_import_per_invoice(lines: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def window_exclusions(lines: DataFrame, window: DateWindow) -> DataFrame:
     """The carrier lines that the window leaves out, each with the reason."""
     text = F.col("transaction_date")
     reason = F.when(text.isNull(), "NULL value").when(text == "", "Empty string").otherwise("Outside date range")
-    outside = carrier_lines(lines).where(~F.coalesce(window.has_text(text), F.lit(False)))
+    outside = carrier_lines(lines).where(~F.coalesce(window.has_text("transaction_date"), F.lit(False)))
     return outside.select("tracking_number", "transaction_date", reason.alias("reason"))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger.functions.text import named
-from parcel_ledger.operators.frames import stacked
 from parcel_ledger.workspace import materialize
 
 Keys = str | Sequence[str]
@@ -27,12 +26,12 @@ def latest_per_key(rows: DataFrame, keys: Keys, order: Column | str) -> DataFram
     """Each key's row with the greatest `order`. Rows of a key that tie must be copies.
 
     This is an aggregate rather than a window, so every task reduces a key to one row before the
-    shuffle, and columns that are not used later are not carried along.
+    shuffle. Rows travel whole: select the columns that are needed first.
     """
     keys = _names(keys)
-    others = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(*(F.max_by(named(column), order).alias(column) for column in others))
-    return latest.select(*map(named, rows.columns))
+    others = F.struct(*(named(column) for column in rows.columns if column not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(others, order).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*map(named, rows.columns))
 
 
 def smallest_per_key(rows: DataFrame, keys: Keys, column: str, count: int, alias: str) -> DataFrame:
@@ -75,12 +74,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", che
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The batch's rows and the stored rows of all other keys. A key may have many rows on either side."""
-    kept = lookup(stored, batch.select(key).distinct(), key, "left_anti")
-    return stacked(kept.select(*map(named, stored.columns)), batch)
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimated_bytes)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,6 +13,8 @@ from parcel_ledger.functions.dates import days_ago
 from parcel_ledger.functions.text import matches_glob, text_or
 from parcel_ledger.operators.frames import labelled_rows, literal_rows, stacked
 from parcel_ledger.operators.responses import (
+    ACTIVITY_DAYS,
+    CURRENT_STATUS,
     LABEL_TYPE,
     activities,
     answered,
@@ -49,7 +51,7 @@ def saved_in(responses: DataFrame, file_pattern: str = TRACKING_FILES) -> DataFr
 def unused_labels(responses: DataFrame, as_of: date) -> DataFrame:
     """The numbers whose latest successful call shows nothing but label activity, with the label's day and age."""
     only_labels = F.forall(activities(), lambda activity: activity["status"]["type"] == LABEL_TYPE)
-    calls = answered(responses).select(
+    calls = answered(responses, ACTIVITY_DAYS, CURRENT_STATUS).select(
         "tracking_number",
         "request_timestamp",
         F.when(only_labels, earliest_day(activities())).alias("label_created_date"),

@@ -23,7 +23,9 @@ def with_source(rows: DataFrame, source_table: str, extracted_at: datetime | Col
     return rows.withColumns({"_extracted_at": extracted_at, "_source_table": F.lit(source_table)})
 
 
-def with_lineage(rows: DataFrame, source_table: str, extracted_at: datetime | Column, load_id: str | Column) -> DataFrame:
+def with_lineage(
+    rows: DataFrame, source_table: str, extracted_at: datetime | Column, load_id: str | Column
+) -> DataFrame:
     """Add the source columns, `_load_id`, and a `_row_id` that differs even between equal rows.
 
     Apply it last before writing: the ids are unique because each task's output is committed once.

@@ -55,7 +55,9 @@ def login_coverage(lines: DataFrame, logins: DataFrame) -> DataFrame:
             F.count_distinct(F.when(is_carrier_number(number), number)).alias("carrier_numbers"),
         )
     )
-    known = _keyed(logins).groupBy("account_key").agg(F.count("*").alias("logins"), F.bool_or(_is_usable()).alias("usable"))
+    known = (
+        _keyed(logins).groupBy("account_key").agg(F.count("*").alias("logins"), F.bool_or(_is_usable()).alias("usable"))
+    )
     return accounts.join(known, "account_key", "left").select(
         *accounts.columns,
         F.coalesce("logins", F.lit(0)).alias("login_rows"),

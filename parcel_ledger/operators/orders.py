@@ -27,13 +27,25 @@ VIP_SPEND = 1000
 # A customer is active for this many days after an order; order frequency is given per as many days.
 ACTIVE_DAYS = 30
 
+# All that the roll-ups need of an order version.
+ROLLUP_COLUMNS = (
+    "order_id",
+    "updated_at",
+    "customer_id",
+    "order_date",
+    "quantity",
+    "unit_price",
+    "shipping_cost",
+    "discount_percent",
+)
+
 
 def _revenue() -> Column:
     return to_cents(F.sum("total_amount"))
 
 
 def enrich_orders(versions: DataFrame) -> DataFrame:
-    """Each order's latest version with its amounts and size class. Orders that can't be priced or dated are left out."""
+    """Each order's latest version with its amounts and size class, unless it can't be priced or dated."""
     current = latest_per_key(versions, "order_id", "updated_at").dropna(subset=["quantity", "unit_price", "order_date"])
     subtotal = F.col("quantity") * F.col("unit_price")
     discount = subtotal * F.coalesce("discount_percent", F.lit(0)) * Decimal("0.01")
@@ -124,10 +136,9 @@ def as_batch(versions: DataFrame, batch_no: int) -> DataFrame:
 def upsert_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Each order as the last batch's latest version has it, nulls included, with the batch that first held it."""
     versions = stacked(stored, batch)
-    recency = F.struct("updated_batch", "updated_at")
-    replaced = [column for column in versions.columns if column not in ("order_id", "inserted_batch")]
+    version = F.struct(*(named(name) for name in versions.columns if name not in ("order_id", "inserted_batch")))
     merged = versions.groupBy("order_id").agg(
-        *(F.max_by(named(column), recency).alias(column) for column in replaced),
+        F.max_by(version, F.struct("updated_batch", "updated_at")).alias("_latest"),
         F.min("inserted_batch").alias("inserted_batch"),
     )
-    return merged.select(*map(named, versions.columns))
+    return merged.select("order_id", "inserted_batch", "_latest.*").select(*map(named, versions.columns))

@@ -30,7 +30,8 @@ def first_rows(rows: DataFrame, order: Order, limit: int, number: str = "row_no"
     """The first `limit` rows in `order`, with their place from 1 as the last column. The limit may be large."""
     if limit > MAX_TOP_K:
         return number_rows(rows, order, number).where(F.col(number) <= limit)
-    return rows.orderBy(*order).limit(limit).withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return rows.orderBy(*order).limit(limit).withColumn(number, place)
 
 
 def page(rows: DataFrame, order: Order, page_no: int, page_size: int) -> DataFrame:

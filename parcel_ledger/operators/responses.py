@@ -6,6 +6,8 @@ first package of the first shipment counts: it is the one that was asked for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,30 @@ LABEL_ONLY = "label_only"
 EXCLUDED = "excluded"
 API_ERROR = "api_error"
 
-# Only the members that some rule reads; the parser skips the rest.
-BODY_SCHEMA = """
-    struct<trackResponse: struct<shipment: array<struct<package: array<struct<
-        currentStatus: struct<code: string, description: string>,
-        activity: array<struct<status: struct<type: string, description: string, code: string>, date: string>>
-    >>>>>>
-"""
+# The members of a package that each use needs. Skipping the others halves the cost of parsing.
+CURRENT_STATUS = "currentStatus: struct<code: string, description: string>"
+ACTIVITY_LIST = "activity: array<struct<>>"
+ACTIVITY_STATUSES = "activity: array<struct<status: struct<type: string, description: string, code: string>>>"
+ACTIVITY_DAYS = "activity: array<struct<status: struct<type: string>, date: string>>"
 
 
-def with_answer(responses: DataFrame) -> DataFrame:
-    """Add `answer`, the parsed body. It is null unless the status code is below 400 and the body a JSON object."""
-    body = F.when(F.col("response_status_code") < 400, F.col("response_json"))
-    return with_json_object(responses, body, BODY_SCHEMA, "answer")
+def _with_body(responses: DataFrame, wanted: Column, members: Sequence[str], name: str = "answer") -> DataFrame:
+    package = f"struct<{', '.join(members)}>"
+    schema = f"struct<trackResponse: struct<shipment: array<struct<package: array<{package}>>>>>"
+    return with_json_object(responses, F.when(wanted, F.col("response_json")), schema, name)
 
 
-def answered(responses: DataFrame) -> DataFrame:
+def with_answer(responses: DataFrame, *members: str) -> DataFrame:
+    """Add `answer`, the body with the given package members. It is null unless the call succeeded.
+
+    A call succeeded if its status code is below 400 and its body is a JSON object.
+    """
+    return _with_body(responses, F.col("response_status_code") < 400, members)
+
+
+def answered(responses: DataFrame, *members: str) -> DataFrame:
     """The calls that succeeded, with their `answer`."""
-    return with_answer(responses).where(F.col("answer").isNotNull())
+    return with_answer(responses, *members).where(F.col("answer").isNotNull())
 
 
 def latest_call(calls: DataFrame) -> DataFrame:
@@ -52,12 +60,12 @@ def latest_call(calls: DataFrame) -> DataFrame:
     return latest_per_key(calls, "tracking_number", "request_timestamp")
 
 
-def _shipments() -> Column:
-    return F.col("answer.trackResponse.shipment")
+def _shipments(answer: str = "answer") -> Column:
+    return F.col(answer)["trackResponse"]["shipment"]
 
 
-def _packages() -> Column:
-    return F.get(_shipments(), 0)["package"]
+def _packages(answer: str = "answer") -> Column:
+    return F.get(_shipments(answer), 0)["package"]
 
 
 def current_status() -> Column:
@@ -65,9 +73,9 @@ def current_status() -> Column:
     return F.get(_packages(), 0)["currentStatus"]
 
 
-def activities() -> Column:
+def activities(answer: str = "answer") -> Column:
     """The package's activities in `answer`, newest first."""
-    return F.get(_packages(), 0)["activity"]
+    return F.get(_packages(answer), 0)["activity"]
 
 
 def earliest_day(activity_list: Column) -> Column:
@@ -81,7 +89,7 @@ def _length(items: Column) -> Column:
 
 def with_activity_count(responses: DataFrame) -> DataFrame:
     """Add the number of activities in each body, whatever its status code; null if it is no JSON object."""
-    parsed = with_json_object(responses, "response_json", BODY_SCHEMA, "answer")
+    parsed = _with_body(responses, F.lit(True), [ACTIVITY_LIST])
     return parsed.withColumn("activity_count", _activity_count()).drop("answer")
 
 
@@ -92,39 +100,51 @@ def _activity_count() -> Column:
 def classify(responses: DataFrame) -> DataFrame:
     """Judge each call; works on streams too.
 
-    Adds `outcome`, the `reason` for it or the `error_class` of a failed call, `activity_count`,
-    and the newest activity's `status_description`, `status_code` and `status_type`. A shipment
-    is label-only when the creation of its label is the only thing that ever happened to it.
+    A shipment is label-only when the creation of its label is the only thing that ever happened
+    to it. Adds `outcome`, the `reason` for it or the `error_class` of a failed call,
+    `activity_count`, and a lone activity's `status_description`, `status_code` and `status_type`.
     """
-    status = F.get(activities(), 0)["status"]
-    failed = F.col("answer").isNull()
-    described = with_answer(responses).withColumns(
+    count, failed = F.col("activity_count"), F.col("answer").isNull()
+    # Activities are only counted at first. Just the short bodies that have a single one are read in full.
+    counted = with_answer(responses, ACTIVITY_LIST).withColumn("activity_count", _activity_count())
+    status = F.get(activities("details"), 0)["status"]
+    described = _with_body(counted, count == 1, [ACTIVITY_STATUSES], "details").withColumns(
         {
-            "activity_count": _activity_count(),
             "status_description": strip(text_or(status["description"], "")),
             "status_code": text_or(status["code"], ""),
             "status_type": text_or(status["type"], ""),
         }
     )
+    return described.withColumns(
+        {
+            "outcome": F.when(failed, API_ERROR).when(_is_label_only(), LABEL_ONLY).otherwise(EXCLUDED),
+            "reason": F.when(~failed, _reason()),
+            "error_class": F.when(failed, _error_class()),
+        }
+    ).drop("answer", "details")
+
+
+def _says_label() -> Column:
+    return F.col("status_description") == LABEL_DESCRIPTION
+
+
+def _is_label_only() -> Column:
+    return _says_label() & (F.col("status_code") == LABEL_CODE) & (F.col("status_type") == LABEL_TYPE)
+
+
+def _reason() -> Column:
     count = F.col("activity_count")
-    says_label = F.col("status_description") == LABEL_DESCRIPTION
-    is_label_only = (count == 1) & says_label & (F.col("status_code") == LABEL_CODE) & (F.col("status_type") == LABEL_TYPE)
-    reason = (
-        F.when(is_label_only, "Matches label-only criteria exactly")
-        .when(count > 1, F.concat(F.lit("Has "), count.cast("string"), F.lit(" activity records (expected exactly 1)")))
+    too_many = F.concat(F.lit("Has "), count.cast("string"), F.lit(" activity records (expected exactly 1)"))
+    other_code = F.format_string("Description matches but code/type differs: %s/%s", "status_code", "status_type")
+    return (
+        F.when(_is_label_only(), "Matches label-only criteria exactly")
+        .when(count > 1, too_many)
         .when(_length(_shipments()) == 0, "No shipment data found")
         .when(_length(_packages()) == 0, "No package data found")
         .when(count == 0, "No activity data found")
-        .when(says_label, F.format_string("Description matches but code/type differs: %s/%s", "status_code", "status_type"))
+        .when(_says_label(), other_code)
         .otherwise(F.format_string("Different status description: '%s'", "status_description"))
     )
-    return described.withColumns(
-        {
-            "outcome": F.when(failed, API_ERROR).when(is_label_only, LABEL_ONLY).otherwise(EXCLUDED),
-            "reason": F.when(~failed, reason),
-            "error_class": F.when(failed, _error_class()),
-        }
-    ).drop("answer")
 
 
 def _error_class() -> Column:
@@ -146,12 +166,12 @@ def classified_calls(responses: DataFrame) -> DataFrame:
 def label_only_flags(responses: DataFrame) -> DataFrame:
     """Each tracked number with `is_label_only` by its latest call, which is null if that call failed."""
     flag = F.when(F.col("outcome") != API_ERROR, F.col("outcome") == LABEL_ONLY)
-    calls = classify(responses).select("tracking_number", "request_timestamp", flag.alias("is_label_only"))
-    return latest_call(calls).drop("request_timestamp")
+    latest_flag = F.max_by(flag, "request_timestamp").alias("is_label_only")
+    return classify(responses).groupBy("tracking_number").agg(latest_flag)
 
 
-def latest_status(responses: DataFrame) -> DataFrame:
-    """Each number's latest call with its `read_result` and, if that is ok, the package's current status."""
+def latest_status(responses: DataFrame, *call_columns: str) -> DataFrame:
+    """Each number's latest call: its time, `read_result`, current status if that is ok, and any `call_columns`."""
     status = current_status()
     # The second test runs only where the first fails, and finds a member that is there but is no object.
     is_tracking_answer = F.col("answer.trackResponse").isNotNull() | (
@@ -159,14 +179,15 @@ def latest_status(responses: DataFrame) -> DataFrame:
     )
     succeeded = (F.col("response_status_code") == 200) & is_tracking_answer
     ok = succeeded & status["code"].isNotNull() & status["description"].isNotNull()
-    read = with_answer(responses).withColumns(
-        {
-            "read_result": F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error"),
-            "status_code": F.when(ok, status["code"]),
-            "status_description": F.when(ok, status["description"]),
-        }
+    read = with_answer(responses, CURRENT_STATUS).select(
+        "tracking_number",
+        "request_timestamp",
+        F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error").alias("read_result"),
+        F.when(ok, status["code"]).alias("status_code"),
+        F.when(ok, status["description"]).alias("status_description"),
+        *call_columns,
     )
-    return latest_call(read.drop("answer"))
+    return latest_call(read)
 
 
 def current_status_report(responses: DataFrame) -> DataFrame:
@@ -177,7 +198,8 @@ def current_status_report(responses: DataFrame) -> DataFrame:
 
 def status_sweep(numbers: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each of some distinct tracking numbers its latest call and current status."""
-    return numbers.join(latest_status(responses), "tracking_number", "left").select(
+    statuses = latest_status(responses, "response_status_code", "response_json")
+    return numbers.join(statuses, "tracking_number", "left").select(
         "tracking_number",
         "request_timestamp",
         "response_status_code",

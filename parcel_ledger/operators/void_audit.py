@@ -10,6 +10,7 @@ from parcel_ledger.functions.numbers import parse_amount, total
 from parcel_ledger.operators.invoice_selection import carrier_lines
 from parcel_ledger.operators.keyed import lookup
 from parcel_ledger.operators.responses import (
+    ACTIVITY_DAYS,
     MOVEMENT_TYPES,
     activities,
     answered,
@@ -66,7 +67,7 @@ def void_funnel(lines: DataFrame, responses: DataFrame, requests: DataFrame, sta
 def voided_but_moved(state: DataFrame, responses: DataFrame) -> DataFrame:
     """The voided numbers whose latest successful call shows that the carrier handled the parcel after all."""
     moves = F.filter(activities(), lambda activity: activity["status"]["type"].isin(*MOVEMENT_TYPES))
-    calls = answered(responses).select(
+    calls = answered(responses, ACTIVITY_DAYS).select(
         "tracking_number",
         "request_timestamp",
         F.array_size(moves).alias("movements"),

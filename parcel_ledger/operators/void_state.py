@@ -10,7 +10,9 @@ from parcel_ledger.functions.text import is_filled, text_or
 from parcel_ledger.operators.frames import stacked
 from parcel_ledger.operators.keyed import latest_per_key
 
-STATE_SCHEMA = "tracking_number string, status string, updated_at timestamp_ntz, account_number string, error_message string"
+STATE_SCHEMA = (
+    "tracking_number string, status string, updated_at timestamp_ntz, account_number string, error_message string"
+)
 
 # The statuses that a number can have in the saved state.
 VOIDED = "voided"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.functions.dates import clock_time
 from parcel_ledger.functions.identifiers import account_key, is_complete_carrier_number
-from parcel_ledger.functions.text import matches_glob, strip, text_or
+from parcel_ledger.functions.text import matches_glob, strip
 from parcel_ledger.operators.keyed import lookup, smallest_per_key
 from parcel_ledger.operators.logins import primary_logins
 from parcel_ledger.operators.void_state import ALREADY_VOIDED, ERROR, NO_DISPUTE_BUTTON, VOIDED
@@ -111,7 +111,8 @@ def retry_queue(requests: DataFrame, logins: DataFrame, state: DataFrame) -> Dat
         F.count_distinct("account_key").alias("accounts"),
     )
     numbers = pairs.select("username", "tracking_number").distinct()
-    return counts.join(smallest_per_key(numbers, "username", "tracking_number", SAMPLE_SIZE, "sample_numbers"), "username")
+    samples = smallest_per_key(numbers, "username", "tracking_number", SAMPLE_SIZE, "sample_numbers")
+    return counts.join(samples, "username")
 
 
 def shipments_per_account(mapped_requests: DataFrame) -> DataFrame:

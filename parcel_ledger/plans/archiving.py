@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_ledger.functions.numbers import total
 from parcel_ledger.operators.frames import stacked
 from parcel_ledger.plans.run import JobResult, Run, finish
 from parcel_ledger.sources.archive import EXTRACT_STEP, FILTER_STEP, VOID_STEP, Archive, run_name
 from parcel_ledger.workspace import materialize
 
-ROWS_PER_WRITER = 1_000_000
+ROWS_PER_TASK = 4_000_000
+
+# A large run is cut into pieces smaller than a task's share, so that hashing spreads them evenly.
+WRITERS_PER_TASK = 4
 
 
 def archive_of(run: Run) -> Archive:
@@ -37,16 +41,17 @@ def archive_past_runs(run: Run, landed: DataFrame, requests: DataFrame, attempts
     runs = materialize(
         stacked(*(rows.select("_timed_at") for rows in outputs.values()))
         .groupBy(day.alias("_day"))
-        .agg(run_name(F.min("_timed_at")).alias("run_ts"), F.ceil(F.count("*") / ROWS_PER_WRITER).alias("_writers"))
+        .agg(run_name(F.min("_timed_at")).alias("run_ts"), F.count("*").alias("_run_rows"))
     )
-    run_count, extra_writers = runs.agg(F.count("*"), F.sum(F.col("_writers") - 1)).first()
-    tasks = run.spark.sparkContext.defaultParallelism + (extra_writers or 0)
+    run_count, row_count = runs.agg(F.count("*"), total("_run_rows")).first()
+    tasks = max(run.spark.sparkContext.defaultParallelism, row_count // ROWS_PER_TASK)
+    writers = F.ceil(F.try_divide("_run_rows", F.lit(row_count)) * tasks * WRITERS_PER_TASK)
 
     def by_run(rows: DataFrame) -> DataFrame:
         """A small run goes to one task and so to one file; a large one is shared among as many as it needs."""
         named = rows.join(F.broadcast(runs), day == F.col("_day"))
-        dealt = named.withColumn("_writer", F.pmod(F.spark_partition_id(), F.col("_writers")))
-        return dealt.repartition(tasks, "run_ts", "_writer").drop("_timed_at", "_day", "_writers", "_writer")
+        dealt = named.withColumn("_writer", F.spark_partition_id() % writers)
+        return dealt.repartition(tasks, "run_ts", "_writer").drop("_timed_at", "_day", "_run_rows", "_writer")
 
     archive = archive_of(run)
     archive.store({step: by_run(rows) for step, rows in outputs.items()})

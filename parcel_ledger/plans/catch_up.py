@@ -96,7 +96,7 @@ def _load_nights(source: DataFrame, landed: Table, nights: Sequence[Night]) -> N
         skipped = max(outlook.window_lines - counts.in_window, 0)
         cursor = outlook.cursor_after
         entry = [outlook.window_lines, counts.loaded, skipped, counts.total, cursor and cursor.isoformat()]
-        landed.attach(Written(f"{folder}/_night={number}", schema, counts.loaded, cursor), {night.load_id: entry})
+        landed.append(Written(f"{folder}/_night={number}", schema, counts.loaded, cursor), {night.load_id: entry})
 
 
 def _dated(lines: DataFrame) -> DataFrame:

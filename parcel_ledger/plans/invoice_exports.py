@@ -58,7 +58,9 @@ def export_newest_lines(run: Run, lines: DataFrame, sample_size: int = SAMPLE_SI
     return finish("export-newest", sample, export=export.path, row_count=export.row_count)
 
 
-def export_text_range(run: Run, lines: DataFrame, low: str, high: str, columns: Sequence[str] | None = None) -> JobResult:
+def export_text_range(
+    run: Run, lines: DataFrame, low: str, high: str, columns: Sequence[str] | None = None
+) -> JobResult:
     """Export the given columns, or all, of the lines whose raw transaction date text lies from `low` to `high`."""
     rows = in_text_range(lines, low, high, columns)
     export = run.export_csv("invoice_range", rows)

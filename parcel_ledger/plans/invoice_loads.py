@@ -14,11 +14,10 @@ from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators.incremental import latest_import_per_invoice, not_yet_loaded, since
 from parcel_ledger.operators.invoice_dates import daily_spread, extent
 from parcel_ledger.operators.invoice_selection import in_window, tracking_numbers, with_tidy_dates
-from parcel_ledger.operators.keyed import replace_by_key
 from parcel_ledger.operators.lineage import new_load_id, with_lineage, with_source
 from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
 from parcel_ledger.sources.catalog import Catalog
-from parcel_ledger.sources.tables import Table
+from parcel_ledger.sources.tables import Table, Written
 from parcel_ledger.workspace import materialize
 
 SOURCE_TABLE = "invoice_lines"
@@ -49,7 +48,9 @@ def unloaded_lines(lines: DataFrame, target: Table, not_before: datetime | None
     return not_yet_loaded(lines, target.read(), CURSOR_COLUMN, target.cursor, identity=lines.columns)
 
 
-def extract_invoices(run: Run, source: DataFrame, window: DateWindow | None = None, force_full: bool = False) -> JobResult:
+def extract_invoices(
+    run: Run, source: DataFrame, window: DateWindow | None = None, force_full: bool = False
+) -> JobResult:
     """The nightly extraction: land the window's newly imported lines, then publish the window's snapshot.
 
     With `force_full`, the cursor is ignored and the window's lines replace the landed table.
@@ -59,20 +60,33 @@ def extract_invoices(run: Run, source: DataFrame, window: DateWindow | None = No
     landed, load_id = landed_table(run), new_load_id(run.time)
     lines = with_tidy_dates(in_window(source, window))
     if force_full:
-        lines, write = since(lines, CURSOR_COLUMN, None), landed.replace
+        lines, earlier, commit = since(lines, CURSOR_COLUMN, None), [], landed.replace
     else:
-        lines, write = unloaded_lines(lines, landed, not_before=window.start_time), landed.append
-    new_lines = write(with_lineage(lines, SOURCE_TABLE, run.time, load_id))
+        earlier = [in_window(landed.read(), window)] if landed.exists else []
+        lines, commit = unloaded_lines(lines, landed, not_before=window.start_time), landed.append
+    new_lines = landed.stage(with_lineage(lines, SOURCE_TABLE, run.time, load_id))
+    commit(new_lines)
 
-    snapshot = publish_snapshot(run, landed.read(), window)
-    rows = snapshot.rows.withColumn("is_new", F.col("_load_id").eqNullSafe(load_id))
-    return finish("extract", rows, load_id=load_id, new_lines=new_lines, cursor=landed.cursor, snapshot=snapshot.report)
+    # All new lines lie in the window, so the snapshot shares their folder instead of writing them again.
+    snapshot = _publish(run, window, *earlier, new_lines)
+    return finish(
+        "extract",
+        snapshot.rows.withColumn("is_new", F.col("_load_id").eqNullSafe(load_id)),
+        load_id=load_id,
+        new_lines=new_lines.row_count,
+        cursor=landed.cursor,
+        snapshot=snapshot.report,
+    )
 
 
 def publish_snapshot(run: Run, landed: DataFrame, window: DateWindow | None = None) -> JobResult:
     """Replace the snapshot with the landed rows of the window, and list their distinct tracking numbers beside it."""
     window = window or run.days_back(*EXTRACT_DAYS)
-    snapshot = run.replace_table(SNAPSHOT_TABLE, in_window(landed, window))
+    return _publish(run, window, in_window(landed, window))
+
+
+def _publish(run: Run, window: DateWindow, *parts: DataFrame | Written) -> JobResult:
+    snapshot = run.replace_table(SNAPSHOT_TABLE, *parts)
     report, _ = concurrently(
         lambda: figures(extent(snapshot)),
         lambda: run.table(SNAPSHOT_NUMBERS_TABLE).replace(tracking_numbers(snapshot)),
@@ -103,8 +117,7 @@ def load_invoices(run: Run, source: DataFrame, mode: WriteMode = "append") -> Jo
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
         keyless = run.table(KEYLESS_TABLE, CURSOR_COLUMN)
         report = {"keyless_lines": keyless.append(traced(unloaded_lines(batch.where(~is_filled(key)), keyless)))}
-        invoices = traced(latest_import_per_invoice(batch.where(is_filled(key))))
-        landed.merge(invoices, key, lambda stored, incoming: replace_by_key(stored, incoming, key))
+        report["new_lines"] = landed.replace_keys(traced(latest_import_per_invoice(batch.where(is_filled(key)))), key)
     else:
         raise ValueError(f"The write mode must be replace, append or merge, not {mode!r}")
     return finish("load", landed.read(), mode=mode, load_id=load_id, cursor=landed.cursor, **report)

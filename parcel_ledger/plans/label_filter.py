@@ -22,6 +22,8 @@ from parcel_ledger.workspace import materialize
 # A label is voided in the last days that allow it, when it is least likely still to be used.
 FILTER_DAYS = (89, 88)
 
+RISK_COLUMNS = ("tracking_number", "line_count", "is_label_only", "risk_score")
+
 
 def filter_label_only(
     run: Run, lines: DataFrame, responses: DataFrame, window: DateWindow | None = None, limit: int | None = None
@@ -66,7 +68,7 @@ def score_label_risk(run: Run, lines: DataFrame, responses: DataFrame, score_fro
     parcels = run.replace_table("parcel_features", parcels)
     is_recent = F.col("first_day") >= score_from
     scored = label_risk.with_risk_score(parcels.where(is_recent), training=parcels.where(~is_recent))
-    scores = run.replace_table("label_risk", scored.select("tracking_number", "line_count", "is_label_only", "risk_score"))
+    scores = run.replace_table("label_risk", scored.select(*RISK_COLUMNS))
     model, fewest_lines = concurrently(
         partial(figures, label_risk.area_under_roc(scores, F.col("risk_score"))),
         partial(figures, label_risk.area_under_roc(scores, 1 / F.col("line_count"))),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.sources import exports
 from parcel_ledger.sources.catalog import Catalog
-from parcel_ledger.sources.tables import Table
+from parcel_ledger.sources.tables import Table, Written
 
 log = logging.getLogger("parcel_ledger")
 
@@ -59,10 +59,10 @@ class Run:
         """Like `read`, but None for a table that is in neither place."""
         return self.read(name, source) if self.table(name).exists or name in source.names() else None
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, *parts: DataFrame | Written) -> DataFrame:
         """Replace a table and read it back."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(*parts)
         return table.read()
 
     def export_csv(self, name: str, rows: DataFrame, rows_per_file: int = exports.MAX_ROWS_PER_FILE) -> exports.Export:

@@ -70,7 +70,12 @@ def sweep_statuses(run: Run, lines: DataFrame, responses: DataFrame) -> JobResul
     )
     export = run.export_json("status_sweep", used)
     return finish(
-        "sweep", statuses, batch_time=run.time, total_numbers=total_numbers, responses=export.row_count, export=export.path
+        "sweep",
+        statuses,
+        batch_time=run.time,
+        total_numbers=total_numbers,
+        responses=export.row_count,
+        export=export.path,
     )
 
 

@@ -115,7 +115,8 @@ def rehearse_bulk_void(run: Run, lists: Lists, logins: DataFrame, list_name: str
             accounts.agg(total("shipments").alias("mapped"), F.count("*").alias("accounts")),
         )
     )
-    return finish("bulk-dry-run", accounts, list=chosen, **counts, notice=_why_nothing(list_name, chosen, counts, logins))
+    notice = _why_nothing(list_name, chosen, counts, logins)
+    return finish("bulk-dry-run", accounts, list=chosen, **counts, notice=notice)
 
 
 def merge_updates(state: Table, updates: DataFrame) -> None:
@@ -124,7 +125,7 @@ def merge_updates(state: Table, updates: DataFrame) -> None:
 
 
 def record_outcomes(run: Run, attempts: DataFrame) -> JobResult:
-    """Merge attempts into the saved state, so that later runs skip finished work, and export them. Returns the state."""
+    """Merge attempts into the saved state, so that later runs skip finished work, and return that state."""
     state = run.table(STATE_TABLE)
     absent = {column: F.lit(None).cast("string") for column in RESULT_COLUMNS if column not in attempts.columns}
     attempts = attempts.withColumns(absent).select(*RESULT_COLUMNS)

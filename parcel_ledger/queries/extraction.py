@@ -41,7 +41,7 @@ def invoice_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge newly imported invoices into the landed table; says of each invoice if it was inserted, replaced or kept."""
+    """Merge newly imported invoices into the landed table; says of each if it was inserted, replaced or kept."""
     run = run_on_landed_copy(spark, data_dir)
     before = invoice_loads.landed_table(run).read()
     result = invoice_loads.load_invoices(run, read_table(spark, data_dir, "invoice_lines"), mode="merge")

@@ -15,14 +15,21 @@ SOURCE_COLUMNS = ("_extracted_at", "_source_table")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.enrich_orders(read_table(spark, data_dir, "shop_orders"))
+    return orders.enrich_orders(read_table(spark, data_dir, "shop_orders").select(*orders.ROLLUP_COLUMNS))
 
 
 def order_analytics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders with their amounts and size classes, and rebuild the tables that depend on them."""
     loaded = feeds.load_orders(fresh_run(spark), read_table(spark, data_dir, "shop_orders")).rows
     return loaded.select(
-        "order_id", "customer_id", "order_date", "subtotal", "discount_amount", "total_amount", "is_high_value", "order_size"
+        "order_id",
+        "customer_id",
+        "order_date",
+        "subtotal",
+        "discount_amount",
+        "total_amount",
+        "is_high_value",
+        "order_size",
     )
 
 
@@ -63,7 +70,8 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings in four runs that each go on from the cursor; says which run loaded each."""
     midnights = [datetime(2026, 2, day) for day in (24, 25, 26)]
-    loaded = feeds.replay_reading_loads(fresh_run(spark), read_table(spark, data_dir, "sensor_readings"), midnights).rows
+    readings = read_table(spark, data_dir, "sensor_readings")
+    loaded = feeds.replay_reading_loads(fresh_run(spark), readings, midnights).rows
     return loaded.select("reading_id", "read_at", "received_at", "load_run")
 
 

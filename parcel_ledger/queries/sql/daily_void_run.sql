@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT DISTINCT tracking_number, account_number, right(nullif(account_number, ''), 6) AS account_key
     FROM nightly_snapshot JOIN latest_calls USING (tracking_number)
-    WHERE starts_with(tracking_number, '1Z') AND DATE '2026-02-28' - transaction_day IN (88, 89) AND outcome = 'label_only'
+    WHERE starts_with(tracking_number, '1Z') AND DATE '2026-02-28' - transaction_day IN (88, 89)
+        AND outcome = 'label_only'
 )
 SELECT
     tracking_number,

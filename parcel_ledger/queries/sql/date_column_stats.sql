@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'invoice_date' AS column_name, nullif(invoice_date, '') AS text, invoice_day AS parsed, true AS is_cell FROM parsed_lines
+    SELECT 'invoice_date' AS column_name, nullif(invoice_date, '') AS text, invoice_day AS parsed, true AS is_cell
+    FROM parsed_lines
     UNION ALL SELECT 'transaction_date', nullif(transaction_date, ''), transaction_day, true FROM parsed_lines
     UNION ALL SELECT 'shipment_date', nullif(shipment_date, ''), shipment_day, true FROM parsed_lines
     UNION ALL SELECT unnest(['invoice_date', 'transaction_date', 'shipment_date']), NULL, NULL, NULL

@@ -2,14 +2,16 @@
 WITH source_copies AS (
     SELECT
         transaction_day, import_time,
-        to_json((invoice_number, tracking_number, charge_description, net_amount, import_time, transaction_day)) AS line,
+        to_json((invoice_number, tracking_number, charge_description, net_amount, import_time, transaction_day))
+            AS line,
         row_number() OVER (PARTITION BY line) AS copy_no
     FROM parsed_lines
 ),
 landed_copies AS (
     SELECT
         transaction_day,
-        to_json((invoice_number, tracking_number, charge_description, net_amount, import_time, transaction_day)) AS line,
+        to_json((invoice_number, tracking_number, charge_description, net_amount, import_time, transaction_day))
+            AS line,
         row_number() OVER (PARTITION BY line) AS copy_no
     FROM parsed_landed
 )

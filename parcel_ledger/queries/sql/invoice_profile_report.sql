@@ -11,7 +11,8 @@ SELECT
     count(*) AS total_rows,
     count(DISTINCT nullif(invoice_number, '')) AS invoices,
     (
-        SELECT count(*) FROM (SELECT 1 FROM landed_invoices WHERE invoice_number <> '' GROUP BY invoice_number HAVING count(*) > 1)
+        SELECT count(*)
+        FROM (SELECT 1 FROM landed_invoices WHERE invoice_number <> '' GROUP BY invoice_number HAVING count(*) > 1)
     ) AS repeated_invoices,
     min(invoice_day) AS first_invoice_day,
     max(invoice_day) AS last_invoice_day,

@@ -1,4 +1,5 @@
-SELECT 'duplicate_invoice_number' AS check_name, count(*) AS failing_rows, count(DISTINCT invoice_number) AS failing_values
+SELECT
+    'duplicate_invoice_number' AS check_name, count(*) AS failing_rows, count(DISTINCT invoice_number) AS failing_values
 FROM (SELECT * FROM invoice_lines WHERE invoice_number <> '' QUALIFY count(*) OVER (PARTITION BY invoice_number) > 1)
 UNION ALL
 SELECT 'invalid_invoice_amount', count(*), count(DISTINCT invoice_amount)

@@ -1,11 +1,16 @@
 WITH accounts AS (
-    SELECT right(account_number, 6) AS account_key, count(*) AS line_count, count(DISTINCT carrier_number) AS carrier_numbers
+    SELECT
+        right(account_number, 6) AS account_key,
+        count(*) AS line_count,
+        count(DISTINCT carrier_number) AS carrier_numbers
     FROM parsed_lines
     WHERE account_number <> ''
     GROUP BY account_key
 ),
 known AS (
-    SELECT trim(account_number, E' \t\n\r\f' || chr(11)) AS account_key, count(*) AS logins FROM account_logins GROUP BY 1
+    SELECT trim(account_number, E' \t\n\r\f' || chr(11)) AS account_key, count(*) AS logins
+    FROM account_logins
+    GROUP BY account_key
 )
 SELECT
     accounts.*,

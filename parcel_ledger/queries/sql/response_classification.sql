@@ -5,7 +5,8 @@ SELECT DISTINCT
     CASE
         WHEN NOT answered THEN NULL
         WHEN coalesce(json_array_length(body, '$.trackResponse.shipment'), 0) = 0 THEN 'No shipment data found'
-        WHEN coalesce(json_array_length(body, '$.trackResponse.shipment[0].package'), 0) = 0 THEN 'No package data found'
+        WHEN coalesce(json_array_length(body, '$.trackResponse.shipment[0].package'), 0) = 0
+            THEN 'No package data found'
         WHEN activity_count = 0 THEN 'No activity data found'
         WHEN activity_count > 1 THEN 'Has ' || activity_count || ' activity records (expected exactly 1)'
         WHEN outcome = 'label_only' THEN 'Matches label-only criteria exactly'

@@ -15,5 +15,9 @@ WITH updates AS (
     FROM void_attempts
 )
 SELECT tracking_number, status, updated_at, account_number, error_message
-FROM (SELECT *, 1 AS priority FROM updates WHERE status IS NOT NULL UNION ALL BY NAME SELECT *, 0 AS priority FROM void_state)
+FROM (
+    SELECT *, 1 AS priority FROM updates WHERE status IS NOT NULL
+    UNION ALL BY NAME
+    SELECT *, 0 AS priority FROM void_state
+)
 QUALIFY row_number() OVER (PARTITION BY tracking_number ORDER BY updated_at DESC, priority DESC) = 1

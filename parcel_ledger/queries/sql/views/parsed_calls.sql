@@ -1,5 +1,5 @@
 WITH bodies AS (
-    SELECT *, CASE WHEN json_valid(response_json) AND regexp_matches(response_json, '^\s*\{') THEN response_json END AS body
+    SELECT *, if(json_valid(response_json) AND regexp_matches(response_json, '^\s*\{'), response_json, NULL) AS body
     FROM tracking_responses
 ),
 packages AS (
@@ -12,9 +12,10 @@ packages AS (
 fields AS (
     SELECT
         *,
-        CAST(CASE WHEN answered THEN coalesce(json_array_length(package, '$.activity'), 0) END AS INTEGER) AS activity_count,
+        CAST(if(answered, coalesce(json_array_length(package, '$.activity'), 0), NULL) AS INTEGER) AS activity_count,
         json_extract(package, '$.activity[*]') AS activities,
-        trim(coalesce(package ->> '$.activity[0].status.description', ''), E' \t\n\r\f' || chr(11)) AS first_description,
+        trim(coalesce(package ->> '$.activity[0].status.description', ''), E' \t\n\r\f' || chr(11))
+            AS first_description,
         coalesce(package ->> '$.activity[0].status.code', '') AS first_code,
         coalesce(package ->> '$.activity[0].status.type', '') AS first_type,
         package ->> '$.currentStatus.code' AS current_code,

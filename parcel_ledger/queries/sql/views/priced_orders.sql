@@ -1,5 +1,6 @@
 WITH newest AS (
-    SELECT *, CAST(unit_price AS DECIMAL(38, 2)) * quantity AS subtotal, coalesce(discount_percent, 0) * 0.01 AS discount
+    SELECT
+        *, CAST(unit_price AS DECIMAL(38, 2)) * quantity AS subtotal, coalesce(discount_percent, 0) * 0.01 AS discount
     FROM shop_orders
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1
 )

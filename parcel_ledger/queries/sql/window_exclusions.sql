@@ -7,4 +7,5 @@ SELECT
         ELSE 'Outside date range'
     END AS reason
 FROM parsed_lines
-WHERE carrier_number IS NOT NULL AND (transaction_day IS NULL OR transaction_day NOT BETWEEN '2025-12-01' AND '2025-12-20')
+WHERE carrier_number IS NOT NULL
+    AND (transaction_day IS NULL OR transaction_day NOT BETWEEN '2025-12-01' AND '2025-12-20')

@@ -63,7 +63,8 @@ def login_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def void_outcome_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all attempts into a copy of the saved state, and return that state."""
-    return voiding.record_outcomes(run_on_state_copy(spark, data_dir), read_table(spark, data_dir, "void_attempts")).rows
+    attempts = read_table(spark, data_dir, "void_attempts")
+    return voiding.record_outcomes(run_on_state_copy(spark, data_dir), attempts).rows
 
 
 def void_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

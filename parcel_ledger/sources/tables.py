@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcel_ledger.errors import UnknownTableError
+from parcel_ledger.operators.keyed import lookup
 from parcel_ledger.sources import files
 
 FILE_NAME = "_metadata.file_name"
@@ -77,30 +79,51 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other folder under `data` may be expired."""
+        """The folders that hold the current rows. A folder that no table lists here may be expired."""
         return [folder if ":" in folder else f"{self.path}/{folder}" for folder in self._contents.folders]
 
     def read(self) -> DataFrame:
         if not self.exists:
             raise UnknownTableError(f"There is no table at {self.path}")
-        rows = self.spark.read.schema(self.schema).parquet(*map(files.literal_path, self.folders))
+        rows = self._scan(self.schema, *self.folders)
         retired = self._contents.retired_files
         return rows.where(~F.col(FILE_NAME).isin(retired)) if retired else rows
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the table's only rows. Returns their number."""
-        written = self._write(rows)
-        self._commit(_Contents(), written)
-        return written.row_count
+    def stage(self, rows: DataFrame | Written) -> Written:
+        """Write `rows` to a new folder, without making them part of the table yet."""
+        if isinstance(rows, Written):
+            return rows
+        folder, observation = self.new_folder(), Observation()
+        rows.observe(observation, *self._measures()).write.parquet(folder)
+        return Written(folder, rows.schema, **observation.get)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def replace(self, *parts: DataFrame | Written) -> int:
+        """Make the rows of `parts` the table's only rows. Returns their number."""
+        return self._commit(_Contents(), parts)
+
+    def append(self, rows: DataFrame | Written, notes: Mapping[str, Any] | None = None) -> int:
         """Add `rows`, which may bring new columns or lack old ones. Returns their number."""
-        return self.attach(self._write(rows), notes)
+        return self._commit(self._contents, [rows], notes)
+
+    def merge(self, batch: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert `batch`, rewriting only the files that hold one of its keys.
+
+        `combine(stored, batch)` gets all rows of those files and returns what takes their place.
+        """
+        stored, untouched = self._split_off(batch, key)
+        self._commit(untouched, [combine(batch.limit(0) if stored is None else stored, batch)])
+
+    def replace_keys(self, batch: DataFrame, key: str) -> int:
+        """Let the batch's rows take the place of all stored rows with the same keys. Returns their number.
 
-    def attach(self, written: Written, notes: Mapping[str, Any] | None = None) -> int:
-        """Append a folder that is written already."""
-        self._commit(self._contents, written, notes)
-        return written.row_count
+        A key may have many rows on either side. The batch is computed only once.
+        """
+        staged = self.stage(batch)
+        keys = self._scan(staged.schema, staged.folder).select(key).distinct()
+        stored, untouched = self._split_off(keys, key)
+        survivors = [] if stored is None else [lookup(stored, keys, key, "left_anti")]
+        self._commit(untouched, [*survivors, staged])
+        return staged.row_count
 
     def start_from(self, parquet_path: str) -> Table:
         """Begin as a copy of existing Parquet data, unless the table exists.
@@ -110,56 +133,53 @@ class Table:
         if not self.exists:
             rows = self.spark.read.parquet(files.literal_path(parquet_path))
             measured = rows.agg(*self._measures()).first()
-            self.attach(Written(files.absolute(self.spark, parquet_path), rows.schema, **measured.asDict()))
+            self.append(Written(files.absolute(self.spark, parquet_path), rows.schema, **measured.asDict()))
         return self
 
-    def merge(self, batch: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Upsert `batch`, rewriting only the files that hold one of its keys.
-
-        `combine(stored, batch)` gets all rows of those files and returns what takes their place.
-        """
-        if not self.exists:
-            self.replace(combine(batch.limit(0), batch))
-            return
-        rows = self.read()
-        keys_by_file = rows.select(key, F.col(FILE_NAME).alias("_file")).distinct()
-        batch_keys = batch.select(key).distinct().withColumn("_hit", F.lit(True))
-        hits_by_file = dict(keys_by_file.join(batch_keys, key, "left").groupBy("_file").agg(F.count("_hit")).collect())
-        touched = [name for name, hits in hits_by_file.items() if hits]
-        written = self._write(combine(rows.where(F.col(FILE_NAME).isin(touched)), batch))
-        self._commit(self._reduced_to(hits_by_file.keys() - touched), written)
-
     def new_folder(self) -> str:
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(files.literal_path, folders))
+
     def _measures(self) -> list[Column]:
         newest = F.max(self.cursor_column or F.lit(None).cast("timestamp_ntz"))
         return [F.count("*").alias("row_count"), newest.cast("timestamp_ntz").alias("newest")]
 
-    def _write(self, rows: DataFrame) -> Written:
-        folder, observation = self.new_folder(), Observation()
-        rows.observe(observation, *self._measures()).write.parquet(folder)
-        return Written(folder, rows.schema, **observation.get)
-
-    def _commit(self, base: _Contents, written: Written, notes: Mapping[str, Any] | None = None) -> None:
-        added = [written.folder.removeprefix(f"{self.path}/")] if written.row_count else []
-        newest = written.newest and written.newest.isoformat(timespec="microseconds")
+    def _commit(
+        self, base: _Contents, parts: Sequence[DataFrame | Written], notes: Mapping[str, Any] | None = None
+    ) -> int:
+        written = [self.stage(part) for part in parts]
+        times = [part.newest.isoformat(timespec="microseconds") for part in written if part.newest]
         contents = _Contents(
-            folders=base.folders + added,
+            folders=base.folders + [part.folder.removeprefix(f"{self.path}/") for part in written if part.row_count],
             retired_files=base.retired_files,
-            schema=_widened(StructType.fromJson(base.schema), written.schema).jsonValue(),
-            cursor=max(filter(None, [base.cursor, newest]), default=None),
+            schema=reduce(_widened, (part.schema for part in written), StructType.fromJson(base.schema)).jsonValue(),
+            cursor=max(filter(None, [base.cursor, *times]), default=None),
             notes={**base.notes, **(notes or {})},
         )
         self._pointer.publish(self._version + 1, dataclasses.asdict(contents))
         self._version, self._contents = self._version + 1, contents
+        return sum(part.row_count for part in written)
+
+    def _split_off(self, batch: DataFrame, key: str) -> tuple[DataFrame | None, _Contents]:
+        """The rows of the files that hold a key of the batch, if any do, and the table without those files."""
+        if not self.folders:
+            return None, self._contents
+        rows = self.read()
+        keys_by_file = rows.select(key, F.col(FILE_NAME).alias("_file")).distinct()
+        batch_keys = batch.select(key).distinct().withColumn("_hit", F.lit(True))
+        hits_by_file = dict(keys_by_file.join(batch_keys, key, "left").groupBy("_file").agg(F.count("_hit")).collect())
+        touched = [name for name, hits in hits_by_file.items() if hits]
+        if not touched:
+            return None, self._contents
+        return rows.where(F.col(FILE_NAME).isin(touched)), self._reduced_to(hits_by_file.keys() - touched)
 
     def _reduced_to(self, kept_files: set[str]) -> _Contents:
         """The contents with every other file retired, and without the folders that this leaves empty."""
         folders, retired = [], set()
         for stored_as, folder in zip(self._contents.folders, self.folders):
-            paths = self.spark.read.schema(self.schema).parquet(files.literal_path(folder)).inputFiles()
-            names = set(map(files.base_name, paths))
+            names = set(map(files.base_name, self._scan(self.schema, folder).inputFiles()))
             if names & kept_files:
                 folders.append(stored_as)
                 retired |= names - kept_files

@@ -7,7 +7,7 @@ checkpoint, and its result never depends on how the rows were ordered or cut int
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ from parcel_ledger.sources.tables import Table
 from parcel_ledger.streaming.sinks import StreamJob, append_stream, state_on_disk, upsert_stream
 
 
-def ingest_invoices(run: Run, lines: DataFrame, window: DateWindow | None = None, interval: str | None = None) -> StreamJob:
+def ingest_invoices(
+    run: Run, lines: DataFrame, window: DateWindow | None = None, interval: str | None = None
+) -> StreamJob:
     """Land the window's lines as they arrive, with tidy dates, their source and the time of their batch."""
     window = window or run.days_back(*VOIDABLE_DAYS)
     kept = since(in_window(lines, window), CURSOR_COLUMN, window.start_time)
@@ -35,7 +37,8 @@ def ingest_invoices(run: Run, lines: DataFrame, window: DateWindow | None = None
 
 def count_import_hours(run: Run, lines: DataFrame, interval: str | None = None) -> StreamJob:
     """Keep the lines and net amount of each import hour current. The state is one row per hour."""
-    return upsert_stream(run, import_hours(lines), "import_hours", _replace_rows("hour_start"), interval)
+    by_hour = partial(Table.replace_keys, key="hour_start")
+    return upsert_stream(run, import_hours(lines), "import_hours", by_hour, interval)
 
 
 def classify_responses(run: Run, calls: DataFrame, interval: str | None = None) -> StreamJob:
@@ -48,9 +51,9 @@ def classify_responses(run: Run, calls: DataFrame, interval: str | None = None)
 
 def watch_label_only(run: Run, calls: DataFrame, interval: str | None = None) -> StreamJob:
     """Keep a list of the numbers ever seen as label-only, and whether they still are."""
-    history = responses.label_only_history(calls)
+    by_number = partial(Table.replace_keys, key="tracking_number")
     with state_on_disk(run.spark):
-        return upsert_stream(run, history, "label_only_watchlist", _replace_rows("tracking_number"), interval)
+        return upsert_stream(run, responses.label_only_history(calls), "label_only_watchlist", by_number, interval)
 
 
 def track_void_state(run: Run, attempts: DataFrame, interval: str | None = None) -> StreamJob:
@@ -62,12 +65,3 @@ def deduplicate_readings(run: Run, readings: DataFrame, interval: str | None = N
     """Append each distinct sensor reading once, however long after the first its repeats arrive."""
     with state_on_disk(run.spark):
         return append_stream(run, sensors.distinct_readings(readings), "sensor_readings", interval)
-
-
-def _replace_rows(key: str) -> Callable[[Table, DataFrame], None]:
-    """An upsert for the changed rows of an aggregate, which are whole and one to a key."""
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(stored.join(changed, key, "left_anti"))
-
-    return lambda table, changed: table.merge(changed, key, combine)

@@ -46,17 +46,12 @@ def append_stream(run: Run, rows: DataFrame, name: str, interval: str | None) ->
 
 
 def upsert_stream(
-    run: Run, rows: DataFrame, name: str, upsert: Callable[[Table, DataFrame], None], interval: str | None
+    run: Run, rows: DataFrame, name: str, upsert: Callable[[Table, DataFrame], object], interval: str | None
 ) -> StreamJob:
     """Hand each batch of new or changed rows to `upsert`. After a stop it may get a batch again, and must not mind."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        # An upsert reads its batch more than once, and each reading would update the stream's state again.
-        batch.persist()
-        try:
-            upsert(run.table(name), batch)
-        finally:
-            batch.unpersist()
+        upsert(run.table(name), batch)
 
     def read() -> DataFrame:
         table = run.table(name)

@@ -19,7 +19,10 @@ CURSOR = at("2025-12-09 01:40:17.000001")
 
 NUMBERS = [f"1Z{key * 6}03{serial:08}" for key in "ABC" for serial in range(40)]
 ODD_NUMBERS = ["", "   ", "\t", "1Z", " 1ZAAAAAA0300000001", "1zaaaaaa0300000001", "9266070743276", '1Z,"x"\\', "1Zé😀"]
-ACCOUNTS = [None, "", " ", "None", "AAAAAA", "0000BBBBBB", "0000CCCCCC", "0000DDDDDD", "0000aaaaaa", "0000BBBBBB ", "CC"]
+ACCOUNTS = [
+    *(None, "", " ", "None"),
+    *("AAAAAA", "0000BBBBBB", "0000CCCCCC", "0000DDDDDD", "0000aaaaaa", "0000BBBBBB ", "CC"),
+]
 NAMES = [None, "", " ", "Acme", "acme", "Acme ", "Caf\xe9", "Cafe\u0301", "😀", "Ａ", 'a,"b"\\\nc\r\nd', "#note"]
 DATES = [
     *("2025-12-01", "12/1/2025", "12/01/2025", "2025-12-1", " 2025-12-02 ", "12/2/2025 ", "2025-12-11", "12/12/2025"),
@@ -27,7 +30,8 @@ DATES = [
     *("2026-02-21", "2/27/2026", "2026-02-28", "2026-03-01", "2036-02-29", "6/30/2025", "1/29/2026"),
 ]
 NOT_DATES = [
-    *(None, "", "  ", "N/A", "13/01/2025", "02/30/2026", "0000-00-00", "0000-01-01", "20251201", "12/1/25", "01.12.2025"),
+    *(None, "", "  ", "N/A", "13/01/2025", "02/30/2026", "0000-00-00", "0000-01-01"),
+    *("20251201", "12/1/25", "01.12.2025"),
     *("2025-08-15 10:00:00", "2025-12-01\n", "\t2025-12-01", "2025-12", "+2025-12-01", "12025-12-01", "/1/2025"),
 ]
 AMOUNTS = [
@@ -50,7 +54,8 @@ BODIES = [
     body({"status": None}, activity()),
     body(),
     body(activity(), currentStatus="text instead of an object"),
-    *("{}", '{"trackResponse":null}', '{"trackResponse":{}}', '{"trackResponse":[]}', '{"trackResponse":{"shipment":[]}}'),
+    *("{}", '{"trackResponse":null}', '{"trackResponse":{}}', '{"trackResponse":[]}'),
+    '{"trackResponse":{"shipment":[]}}',
     *('{"trackResponse":{"shipment":[null]}}', '{"trackResponse":{"shipment":[{"package":[null]}]}}'),
     *(None, "", " ", "null", "[]", "7", "<html>", "{'a':1}", "{},{}", LABEL_ONLY_BODY[:-1], LABEL_ONLY_BODY[:90]),
     *(f"[{LABEL_ONLY_BODY}]", LABEL_ONLY_BODY + "}", LABEL_ONLY_BODY + " junk"),
@@ -63,6 +68,7 @@ PAYLOADS = [
     '{"email": "none", "name": "N", "address": {"geo": null}, "company": {"catchPhrase": "c", "bs": null}}',
     '{"email": "x@b", "address": "text instead of an object", "company": {"name": "C"}}',
 ]
+SOURCE_FILES = [*["tracking_batch_1.json", "a_tracking.json"] * 3, "Tracking.json", "trackingXjson"]
 LISTS = [
     ("label_only_tracking_range_z.csv", at("2026-02-26 04:40")),
     ("label_only_tracking_range_b.csv", at("2026-02-25 04:40")),
@@ -123,7 +129,7 @@ class _Maker:
             "response_json": self.pick(BODIES),
             "exception_type": self.pick([None, "request.timeout", "requestX", "internal.key"]),
             "processing_time_seconds": self.pick([None, 0.25, 3.5]),
-            "source_file": self.pick([*["tracking_batch_1.json", "a_tracking.json"] * 3, "Tracking.json", "trackingXjson"]),
+            "source_file": self.pick(SOURCE_FILES),
         }
 
     def batch(self) -> dict:
@@ -179,7 +185,8 @@ class _Maker:
 
     def cell(self) -> dict:
         text = self.pick(["{}", "\n {}\t", "{:.17}", " {}", "Next page"]).format(self.number())
-        return {"account_key": self.pick(["AAAAAA", "AAAAAA", "BBBBBB", ""]), "cell_text": self.pick([text] * 9 + [None])}
+        account_key = self.pick(["AAAAAA", "AAAAAA", "BBBBBB", ""])
+        return {"account_key": account_key, "cell_text": self.pick([text] * 9 + [None])}
 
     def order(self) -> dict:
         prices = ["0.05", "0.15", "33.33", "100.00", "200.00", "300.00", "-5.25"]

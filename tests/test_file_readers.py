@@ -65,7 +65,8 @@ def envelope(number, body):
 
 def test_single_and_batch_files_are_read_alike(spark, tmp_path):
     label_only, delivered = json.loads(LABEL_ONLY_BODY) | {"city": "Zürich 😀"}, json.loads(DELIVERED_BODY)
-    batch = [envelope("b", delivered), envelope("c", None), envelope("d", {"trackResponse": 7}), envelope("e", label_only)]
+    bodies = {"b": delivered, "c": None, "d": {"trackResponse": 7}, "e": label_only}
+    batch = [envelope(number, body) for number, body in bodies.items()]
     write(tmp_path / "tracking a+1.json", json.dumps(envelope("a", label_only), indent=2, ensure_ascii=False))
     write(tmp_path / "old" / "my_tracking.json", json.dumps({"responses": batch}, indent=2, ensure_ascii=False))
     write(tmp_path / "Tracking.json", json.dumps(envelope("wrong case", None)))
@@ -73,7 +74,8 @@ def test_single_and_batch_files_are_read_alike(spark, tmp_path):
     write(tmp_path / "tracking_cut.json", '{"responses": [{"tracking_nu')
 
     calls = read_response_files(spark, str(tmp_path))
-    assert bag(with_activity_count(calls).select("tracking_number", "in_batch", "activity_count", "source_file")) == bag(
+    counted = with_activity_count(calls)
+    assert bag(counted.select("tracking_number", "in_batch", "activity_count", "source_file")) == bag(
         [
             ("a", False, 1, "tracking a+1.json"),
             ("b", True, 2, "my_tracking.json"),

@@ -57,7 +57,7 @@ def test_a_window_counts_back_from_the_as_of_date():
         DateWindow.days_back(date(2025, 10, 2), 79, 89)
 
 
-@pytest.mark.parametrize("length", [1, 11, 31, 32])
+@pytest.mark.parametrize("length", [1, 11, 31, 32, 200, 401])
 def test_the_spelling_shortcut_selects_what_parsing_selects(spark, length):
     window = DateWindow(date(2025, 12, 28), date(2025, 12, 27) + timedelta(length))
     around = DateWindow(date(2025, 11, 1), date(2026, 11, 30)).spellings()
@@ -83,7 +83,7 @@ def test_ratios_are_rounded_once(spark, pairs):
     pairs = [*pairs, (1, 8), (-1, 8), (10**14 - 1, 2 * 10**16)]
     ratios = literal_rows(spark, pairs, "a long, b long").select(numbers.exact_ratio("a", "b", 2)).collect()
     with localcontext(prec=60):
-        assert [ratio for (ratio,) in ratios] == [(Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
+        assert ratios == [((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP),) for a, b in pairs]
 
 
 def test_a_percentage_of_nothing_is_null(spark):

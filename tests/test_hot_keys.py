@@ -66,7 +66,8 @@ def test_pages_follow_each_other(spark, page_size):
 @pytest.mark.parametrize("limit", [5, 1500, 2900, 4000])
 def test_newest_rows_are_those_that_a_full_sort_gives(spark, limit):
     minutes = F.when(F.col("id") % 10 > 0, F.col("id") * 7 % 500)
-    rows = spark.range(3000).withColumn("time", F.lit("2026-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=minutes))
+    start = F.lit("2026-01-01").cast("timestamp_ntz")
+    rows = spark.range(3000).withColumn("time", start + F.make_dt_interval(mins=minutes))
     newest = ranking.newest_rows(rows, "time", limit, ["id"]).orderBy("row_no").drop("row_no")
     assert newest.collect() == rows.orderBy(F.desc_nulls_last("time"), "id").take(limit)
 

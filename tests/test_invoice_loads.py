@@ -109,7 +109,8 @@ def test_an_empty_window_leaves_nothing_of_the_earlier_snapshot(run, source):
 
 def test_merging_replaces_whole_invoices_and_sets_keyless_lines_aside(run, source):
     first = [line("old 1", "2025-12-01"), line("old 2", "2025-12-01"), line("kept", "2025-12-02", invoice_number="B")]
-    again = [line("superseded", "2025-12-03"), line("new", "2025-12-04"), line("keyless", "2025-12-05", invoice_number="")]
+    keyless = line("keyless", "2025-12-05", invoice_number="")
+    again = [line("superseded", "2025-12-03"), line("new", "2025-12-04"), keyless]
     load_invoices(run, source(*first), "merge")
     for _ in range(2):
         load_invoices(run, source(*first, *again), "merge")
@@ -164,15 +165,15 @@ def test_catching_up_equals_running_night_by_night(run, backlog, monkeypatch):
 
 
 def test_a_stopped_catch_up_resumes_at_the_first_unfinished_night(run, backlog, monkeypatch):
-    attach = Table.attach
+    append = Table.append
 
     def stop_on_the_third_night(table, written, notes):
         if len(table.notes) == 2:
             raise InterruptedError
-        return attach(table, written, notes)
+        return append(table, written, notes)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "attach", stop_on_the_third_night)
+        patch.setattr(Table, "append", stop_on_the_third_night)
         catch_up(run, backlog, NIGHTS.first, NIGHTS.last)
     resumed = catch_up(run, backlog, NIGHTS.first, NIGHTS.last)
     undisturbed = catch_up(replace(run, folder=f"{run.folder}-undisturbed"), backlog, NIGHTS.first, NIGHTS.last)

@@ -3,7 +3,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcel_ledger.operators import invoice_selection, label_only, responses
 from parcel_ledger.operators.label_age import AgeBand
@@ -50,7 +49,8 @@ def test_a_window_takes_every_date_format_up_to_its_edges(run, spark):
     iso, short, padded = "{day}", "{day.month}/{day.day}/{day.year}", "{day:%m/%d/%Y}"
     inside = [dated(85, iso), dated(80, short), dated(75, padded), dated(89, padded), dated(70, iso)]
     texts = [*inside, dated(95, iso), dated(65, short), "", None]
-    lines = frame(spark, "invoice_lines", *({"tracking_number": f"1Z{n}", "transaction_date": t} for n, t in enumerate(texts)))
+    billed = ({"tracking_number": f"1Z{n}", "transaction_date": text} for n, text in enumerate(texts))
+    lines = frame(spark, "invoice_lines", *billed)
     window = run.days_back(89, 70)
     assert column(invoice_selection.candidate_pairs(lines, window), "tracking_number") == [f"1Z{n}" for n in range(5)]
     reasons = column(invoice_selection.window_exclusions(lines, window), "reason")
@@ -156,5 +156,6 @@ def test_a_scored_parcels_own_responses_change_no_score(run, history):
 
 
 def test_without_anything_to_learn_from_every_parcel_still_gets_a_score(run, spark):
-    result = score_label_risk(run, frame(spark, "invoice_lines", {"tracking_number": "1Z"}), frame(spark, "tracking_responses"))
+    lines = frame(spark, "invoice_lines", {"tracking_number": "1Z"})
+    result = score_label_risk(run, lines, frame(spark, "tracking_responses"))
     assert bag(result.rows) == bag([("1Z", 1, None, 0.5)]) and result.report["auc"] is None

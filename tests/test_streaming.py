@@ -55,15 +55,15 @@ def test_files_that_arrive_one_by_one_give_the_whole_result(run, all_rows, inbox
 
 
 def test_a_batch_that_is_replayed_after_a_stop_is_not_counted_twice(run, inbox, monkeypatch):
-    merge = Table.merge
+    replace_keys = Table.replace_keys
 
-    def merge_then_stop(*arguments):
-        merge(*arguments)
+    def write_then_stop(table, batch, key):
+        replace_keys(table, batch, key)
         raise InterruptedError("stopped")
 
     drop_file(Path(inbox.folder), "invoice_lines", {}, {})
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Table, "merge", merge_then_stop)
+        patch.setattr(Table, "replace_keys", write_then_stop)
         jobs.count_import_hours(run, inbox.stream("invoice_lines")).result()
     drop_file(Path(inbox.folder), "invoice_lines", {})
     assert column(jobs.count_import_hours(run, inbox.stream("invoice_lines")).result(), "line_count") == [3]

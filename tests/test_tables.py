@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.errors import ConcurrentWriteError, UnknownTableError
 from parcel_ledger.operators.frames import literal_rows
-from parcel_ledger.operators.keyed import replace_by_key
 from parcel_ledger.sources.tables import Table
 from parcel_ledger.workspace import materialize, shared_folder
 from tests.comparison import bag
@@ -27,7 +26,10 @@ def pairs(spark):
 
 
 def by_key(stored, batch):
-    return replace_by_key(stored, batch, "key")
+    return stored.join(batch, "key", "left_anti").unionByName(batch)
+
+
+UPSERTS = [lambda table, rows: table.merge(rows, "key", by_key), lambda table, rows: table.replace_keys(rows, "key")]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, path):
@@ -36,11 +38,12 @@ def test_a_table_that_was_never_written_cannot_be_read(spark, path):
         Table(spark, path).read()
 
 
-def test_replace_append_and_merge(spark, path, pairs):
+@pytest.mark.parametrize("upsert", UPSERTS)
+def test_replace_append_and_upsert(spark, path, pairs, upsert):
     Table(spark, path).append(pairs(("gone", 0)))
     assert Table(spark, path).replace(pairs(("a", 1), ("a", 2), (None, 3))) == 3
     assert Table(spark, path).append(pairs(("b", 4))) == 1
-    Table(spark, path).merge(pairs(("a", 5), ("c", 6), ("c", 6)), "key", by_key)
+    upsert(Table(spark, path), pairs(("a", 5), ("c", 6), ("c", 6)))
     assert bag(Table(spark, path).read()) == bag([("a", 5), (None, 3), ("b", 4), ("c", 6), ("c", 6)])
 
 
@@ -71,7 +74,7 @@ def test_folders_that_merges_have_emptied_are_let_go(spark, path, pairs):
     assert len(table.folders) == 1 and bag(table.read()) == bag([("a", 2)])
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append, lambda table, rows: table.merge(rows, "key", by_key)])
+@pytest.mark.parametrize("write", [Table.replace, Table.append, *UPSERTS])
 def test_a_stopped_write_changes_nothing(spark, path, pairs, write):
     Table(spark, path).replace(pairs(("a", 1)))
     with pytest.raises(Exception, match="stopped"):

@@ -32,14 +32,15 @@ def inputs(spark):
     ]
     logins = [{}, {"account_number": "BBBBBB", "carrier_login": "agency"}]
     state = [{"tracking_number": "done"}, {"tracking_number": "failed", "status": "error", "error_message": "Timeout"}]
-    return frame(spark, "void_requests", *requests), frame(spark, "account_logins", *logins), frame(spark, "void_state", *state)
+    tables = {"void_requests": requests, "account_logins": logins, "void_state": state}
+    return [frame(spark, name, *rows) for name, rows in tables.items()]
 
 
 def test_the_work_list_explains_skips_and_groups_the_rest_by_login(run, inputs):
     result = voiding.build_work_list(run, *inputs)
     assert [result.report[count] for count in ("listed", "mapped", "unmapped", "skipped", "todo")] == [6, 4, 2, 2, 2]
     assert bag(result.rows.dropna(subset="skip_reason").select("skip_reason", "prior_updated_at")) == bag(
-        [(reason, at("2026-02-20 05:00")) for reason in ("Voided by an earlier run", "An earlier attempt failed: Timeout")]
+        [(why, at("2026-02-20 05:00")) for why in ("Voided by an earlier run", "An earlier attempt failed: Timeout")]
     )
     assert [row["username"] for row in csv_rows(result.report["export"])] == ["agency", "ship@a.example"]
 
@@ -80,7 +81,8 @@ def test_outcomes_start_a_missing_state_and_can_be_merged_twice(run, spark):
     attempts = frame(spark, "void_attempts", *attempts, {"tracking_number": "c", "dispute_status": "unknown"})
     for _ in range(2):
         result = voiding.record_outcomes(run, attempts.drop("search_success"))
-        assert bag(result.rows.select("status", "error_message")) == bag([("voided", ""), ("error", "Login failed: Unknown error")])
+        outcomes = result.rows.select("status", "error_message")
+        assert bag(outcomes) == bag([("voided", ""), ("error", "Login failed: Unknown error")])
     assert (result.report["attempts"], result.report["logins_ok"]) == (3, 2)
     assert {tuple(row) for row in csv_rows(result.report["export"])} == {voiding.RESULT_COLUMNS}
 
@@ -100,7 +102,8 @@ def broken(*_):
 
 def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(run, source):
     first, second = run_nightly(run, source), run_nightly(run, source)
-    assert column(first.rows, "next_action") == ["no_account", "no_account", "todo"] and bag(second.rows) == bag(first.rows)
+    assert column(first.rows, "next_action") == ["no_account", "no_account", "todo"]
+    assert bag(second.rows) == bag(first.rows)
     assert landed_table(run).read().count() == 4
     assert [count for *_, count in sorted(archive_of(run).listing().collect())] == [4, 1, 4, 3]
 
@@ -126,7 +129,7 @@ def test_a_failed_login_refresh_or_archive_is_only_a_warning(run, source, monkey
     monkeypatch.setattr(nightly, "archive_step", broken)
     result = run_nightly(run, source)
     assert "todo" in column(result.rows, "next_action")
-    assert "The logins step failed" in result.report["notice"] and "Archiving the filter step" in result.report["notice"]
+    assert "The logins step failed; Archiving the filter step failed" in result.report["notice"]
 
 
 def test_a_night_without_candidates_does_not_reuse_the_last_list(run, source):
