@@ -35,8 +35,8 @@ def with_standard_dates(lines: DataFrame, columns: Sequence[str] = DATE_COLUMNS,
 
 
 def with_tidy_dates(lines: DataFrame) -> DataFrame:
-    """The lines as they are landed: invoice and transaction dates rewritten as yyyy-MM-dd."""
-    return with_standard_dates(lines, TIDIED_DATE_COLUMNS, suffix="")
+    """The lines as they are landed: their invoice and transaction dates, if they have them, as yyyy-MM-dd."""
+    return with_standard_dates(lines, [name for name in TIDIED_DATE_COLUMNS if name in lines.columns], suffix="")
 
 
 def in_text_range(lines: DataFrame, low: str, high: str, columns: Sequence[str] | None = None) -> DataFrame:
