@@ -23,6 +23,8 @@ from parcel_ledger.sources.database import Database
 # A JSON object of Spark's JDBC options, so that a password need not stand on the command line.
 JDBC_OPTIONS = "PARCEL_LEDGER_JDBC_OPTIONS"
 
+QUERY_PARAMETERS = ("as_of", "tracking_number", "page_no")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("parcel-ledger", description="Carrier invoice and label voiding jobs on Spark.")
@@ -47,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--as-of", type=date.fromisoformat, help="for the reports that count back from a day")
     query.add_argument("--tracking-number", help="for tracking_lookup")
+    query.add_argument("--page-no", type=int, help="for invoice_page")
     return parser
 
 
@@ -76,7 +79,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = QUERIES[args.name]
-    given = {name: getattr(args, name) for name in ("as_of", "tracking_number") if getattr(args, name) is not None}
+    given = {name: getattr(args, name) for name in QUERY_PARAMETERS if getattr(args, name) is not None}
     unknown = sorted(given.keys() - inspect.signature(query).parameters.keys())
     if unknown:
         raise JobError(f"The query {args.name} takes no {' or '.join(unknown)}")

@@ -35,6 +35,7 @@ from parcel_ledger.plans.tracking import RESPONSE_TABLE
 from parcel_ledger.plans.voiding import STATE_TABLE
 from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
 from parcel_ledger.sources.response_files import read_response_files
+from parcel_ledger.sources.tables import WriteMode
 from parcel_ledger.sources.tracking_service import Credentials, HttpTransport, TrackingService
 from parcel_ledger.streaming import jobs as streams
 
@@ -71,6 +72,10 @@ def days_back(default: tuple[int, int]) -> Option:
     return option("--days-back", "window before the as-of date", nargs=2, type=int, default=default, metavar="DAYS")
 
 
+def write_mode(default: WriteMode) -> Option:
+    return option("--mode", "what to do with the rows already there", choices=list(WriteMode), default=default)
+
+
 DATE_RANGE = (
     option("first", "first day", type=date.fromisoformat),
     option("last", "last day", type=date.fromisoformat),
@@ -119,7 +124,7 @@ def _catch_up(run: Run, source: Catalog, args: Namespace) -> JobResult:
     return catch_up(run, source.read(SOURCE_TABLE), args.first, args.last, tuple(args.days_back))
 
 
-@command("load", option("--mode", "how to write", choices=["replace", "append", "merge"], default="append"))
+@command("load", write_mode(WriteMode.APPEND))
 def _load(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Load invoice lines of any date into the landed table."""
     return invoice_loads.load_invoices(run, source.read(SOURCE_TABLE), args.mode)
@@ -144,10 +149,15 @@ def _extract_window(run: Run, source: Catalog, args: Namespace) -> JobResult:
     return invoice_loads.extract_remote_window(run, source, args.table, run.days_back(*args.days_back))
 
 
-@command("extract-table", option("table", "the source table"), option("--limit", "first rows by key", type=int))
+@command(
+    "extract-table",
+    option("table", "the source table"),
+    option("--limit", "first rows by key", type=int),
+    write_mode(WriteMode.REPLACE),
+)
 def _extract_table(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Copy one table in key order and export it as CSV."""
-    return table_copies.extract_table(run, source, args.table, args.limit)
+    return table_copies.extract_table(run, source, args.table, args.limit, args.mode)
 
 
 @command("copy-tables", option("tables", "all if none is named", nargs="*"))
@@ -302,6 +312,12 @@ def _record_outcomes(run: Run, source: Catalog, args: Namespace) -> JobResult:
     return voiding.record_outcomes(run, source.read("void_attempts"))
 
 
+@command("reset-state")
+def _reset_state(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Empty the saved void state."""
+    return voiding.reset_state(run)
+
+
 @command("archive")
 def _archive(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Sort the outputs of earlier nights into the archive."""

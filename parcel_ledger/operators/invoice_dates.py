@@ -82,6 +82,15 @@ def daily_volume(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*days).agg(F.count("*").alias("line_count"), _carrier_numbers())
 
 
+def busiest_days(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The transaction days with the most lines. Texts are counted first, so each is parsed only once."""
+    texts = lines.groupBy("transaction_date").count()
+    day = parse_date("transaction_date").alias("transaction_day")
+    days = texts.groupBy(day).agg(total("count").alias("line_count"))
+    is_undated = F.col("transaction_day").isNull()
+    return top_k(days, [is_undated, F.desc("line_count"), "transaction_day"], k).where(~is_undated)
+
+
 def daily_spread(lines: DataFrame) -> DataFrame:
     """Lines, distinct spellings and distinct filled tracking numbers per transaction day."""
     dated = lines.withColumn("transaction_day", parse_date("transaction_date"))

@@ -60,6 +60,11 @@ def newest_lines(lines: DataFrame, limit: int) -> DataFrame:
     return newest_rows(lines, "import_time", limit, [F.asc_nulls_last(column) for column in IMPORT_TIE_BREAKERS])
 
 
+def page_of_lines(lines: DataFrame, page_no: int, page_size: int) -> DataFrame:
+    """One page, counted from 1, of the lines in the order of `newest_lines`."""
+    return newest_lines(lines, page_no * page_size).where(F.col("row_no") > (page_no - 1) * page_size)
+
+
 def window_exclusions(lines: DataFrame, window: DateWindow) -> DataFrame:
     """The carrier lines that the window leaves out, each with the reason."""
     text = F.col("transaction_date")

@@ -34,11 +34,6 @@ def first_rows(rows: DataFrame, order: Order, limit: int, number: str = "row_no"
     return rows.orderBy(*order).limit(limit).withColumn(number, place)
 
 
-def page(rows: DataFrame, order: Order, page_no: int, page_size: int) -> DataFrame:
-    """The rows of page `page_no`, counted from 1, with their place in the whole order as `row_no`."""
-    return first_rows(rows, order, page_no * page_size).where(F.col("row_no") > (page_no - 1) * page_size)
-
-
 def sort_rows(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
     """Sort across partitions. Rows that tie may be split between neighbours, where `orderBy` keeps them in one."""
     spread = [*order, "_origin"]

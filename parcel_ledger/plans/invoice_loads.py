@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from parcel_ledger.operators.invoice_selection import in_window, tracking_number
 from parcel_ledger.operators.lineage import new_load_id, with_lineage, with_source
 from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
 from parcel_ledger.sources.catalog import Catalog
-from parcel_ledger.sources.tables import Table, Written
+from parcel_ledger.sources.tables import Table, WriteMode, Written
 from parcel_ledger.workspace import materialize
 
 SOURCE_TABLE = "invoice_lines"
@@ -34,8 +33,6 @@ CURSOR_COLUMN = "import_time"
 VOIDABLE_DAYS = (89, 1)
 EXTRACT_DAYS = (89, 79)
 
-WriteMode = Literal["replace", "append", "merge"]
-
 
 def landed_table(run: Run) -> Table:
     return run.table(LANDED_TABLE, CURSOR_COLUMN)
@@ -94,7 +91,7 @@ def _publish(run: Run, window: DateWindow, *parts: DataFrame | Written) -> JobRe
     return finish("snapshot", snapshot, window=window.label, **report)
 
 
-def load_invoices(run: Run, source: DataFrame, mode: WriteMode = "append") -> JobResult:
+def load_invoices(run: Run, source: DataFrame, mode: WriteMode | str = WriteMode.APPEND) -> JobResult:
     """Load lines of any date into the landed table, and return that table.
 
     - replace: all imported lines take the table's place.
@@ -102,24 +99,22 @@ def load_invoices(run: Run, source: DataFrame, mode: WriteMode = "append") -> Jo
     - merge: each invoice imported since the last load takes the place of its landed lines.
       Lines without an invoice number cannot be merged and go to a table of their own.
     """
-    landed, load_id = landed_table(run), new_load_id(run.time)
+    mode, landed, load_id = WriteMode(mode), landed_table(run), new_load_id(run.time)
     lines = with_tidy_dates(source)
 
     def traced(rows: DataFrame) -> DataFrame:
         return with_lineage(rows, SOURCE_TABLE, run.time, load_id)
 
-    if mode == "replace":
+    if mode is WriteMode.REPLACE:
         report = {"new_lines": landed.replace(traced(since(lines, CURSOR_COLUMN, None)))}
-    elif mode == "append":
+    elif mode is WriteMode.APPEND:
         report = {"new_lines": landed.append(traced(unloaded_lines(lines, landed)))}
-    elif mode == "merge":
+    else:
         key, batch = "invoice_number", since(lines, CURSOR_COLUMN, landed.cursor)
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
         keyless = run.table(KEYLESS_TABLE, CURSOR_COLUMN)
         report = {"keyless_lines": keyless.append(traced(unloaded_lines(batch.where(~is_filled(key)), keyless)))}
         report["new_lines"] = landed.replace_keys(traced(latest_import_per_invoice(batch.where(is_filled(key)))), key)
-    else:
-        raise ValueError(f"The write mode must be replace, append or merge, not {mode!r}")
     return finish("load", landed.read(), mode=mode, load_id=load_id, cursor=landed.cursor, **report)
 
 

@@ -16,6 +16,7 @@ from parcel_ledger.operators.logins import without_password
 from parcel_ledger.operators.ranking import first_rows, number_rows, sort_rows
 from parcel_ledger.plans.run import JobResult, Run, finish
 from parcel_ledger.sources.catalog import Catalog
+from parcel_ledger.sources.tables import WriteMode
 
 LOGIN_TABLE = "account_logins"
 
@@ -39,15 +40,24 @@ def order_column(columns: Sequence[str]) -> str:
     return next((name for name in columns if any(hint in name.lower() for hint in KEY_HINTS)), columns[0])
 
 
-def extract_table(run: Run, catalog: Catalog, name: str, limit: int | None = None) -> JobResult:
-    """Replace the copy of one table, whole or its first `limit` rows by key, numbered in `row_no`, and export it."""
-    rows = without_password(catalog.read(name))
+def extract_table(
+    run: Run, catalog: Catalog, name: str, limit: int | None = None, mode: WriteMode | str = WriteMode.REPLACE
+) -> JobResult:
+    """Copy one table, whole or its first `limit` rows by key, numbered in `row_no`, and export the copy.
+
+    By default the earlier copy is replaced. A merge replaces only its rows with the same keys.
+    """
+    rows, table = without_password(catalog.read(name)), run.table(name)
     key = order_column(rows.columns)
+    write = {
+        WriteMode.REPLACE: table.replace,
+        WriteMode.APPEND: table.append,
+        WriteMode.MERGE: partial(table.replace_keys, key=key),
+    }[WriteMode(mode)]
     order = [named(key).asc_nulls_last()]
-    table = run.table(name)
-    row_count = table.replace(first_rows(rows, order, limit) if limit else number_rows(rows, order, "row_no"))
+    row_count = write(first_rows(rows, order, limit) if limit else number_rows(rows, order, "row_no"))
     copy = table.read()
-    export = run.export_csv(name, sort_rows(copy, ["row_no"])).path if row_count else None
+    export = run.export_csv(name, sort_rows(copy, order)).path if row_count else None
     return finish("extract-table", copy, table=name, ordered_by=key, row_count=row_count, export=export)
 
 

@@ -47,6 +47,10 @@ def _choose_list(run: Run, lists: Lists, list_name: str) -> tuple[str | None, Da
     return read_newest_list(run.spark, lists, list_name)
 
 
+def _no_state(run: Run) -> DataFrame:
+    return literal_rows(run.spark, [], void_state.STATE_SCHEMA)
+
+
 def _why_nothing(list_name: str, chosen: str | None, counts: dict[str, int], logins: DataFrame) -> str | None:
     """Why a list gives no work at all, if it doesn't."""
     if counts["mapped"]:
@@ -76,7 +80,7 @@ def build_work_list(
     """
     chosen, requests = _choose_list(run, lists, list_name)
     if state is None or ignore_state:
-        state = literal_rows(run.spark, [], void_state.STATE_SCHEMA)
+        state = _no_state(run)
     work = run.replace_table("void_work_list", void_work.work_list(requests, logins, state, retry_errors))
     by_login = ["username", "account_key", "tracking_number"]
     todo = sort_rows(work.where(F.col("next_action") == TODO).select(*by_login, "account_number"), by_login)
@@ -135,3 +139,8 @@ def record_outcomes(run: Run, attempts: DataFrame) -> JobResult:
         partial(figures, void_state.attempt_summary(attempts, per_run=False)),
     )
     return finish("record-outcomes", state.read(), **totals, export=export.path)
+
+
+def reset_state(run: Run) -> JobResult:
+    """Empty the saved state, so that later work lists treat every number as new."""
+    return finish("reset-state", run.replace_table(STATE_TABLE, _no_state(run)), table=STATE_TABLE)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcel_ledger.functions.dates import parse_date
 from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators import invoice_dates, invoice_selection, invoice_spend
-from parcel_ledger.operators.invoice_selection import DATE_COLUMNS
+from parcel_ledger.operators.invoice_selection import DATE_COLUMNS, IMPORT_TIE_BREAKERS
 from parcel_ledger.queries.standard import AS_OF
 from parcel_ledger.sources.catalog import read_table
 
@@ -31,6 +31,12 @@ def recent_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return invoice_selection.recent_lines(_lines(spark, data_dir), as_of)
 
 
+def invoice_page(spark: SparkSession, data_dir: str, page_no: int = 2) -> DataFrame:
+    """One page of 1,000 lines, newest import first, for browsing the table; by default the second."""
+    lines = _lines(spark, data_dir).select("import_time", *IMPORT_TIE_BREAKERS)
+    return invoice_selection.page_of_lines(lines, page_no, page_size=1000)
+
+
 def window_exclusions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Why each carrier line outside the 89-to-70-day window was left out."""
     return invoice_selection.window_exclusions(_lines(spark, data_dir), DateWindow.days_back(as_of, 89, 70))
@@ -119,3 +125,8 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and carrier parcels per transaction day and shipment day."""
     return invoice_dates.daily_volume(_lines(spark, data_dir))
+
+
+def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten transaction days with the most lines, whatever the date format."""
+    return invoice_dates.busiest_days(_lines(spark, data_dir))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from enum import StrEnum
 from functools import reduce
 from typing import Any
 
@@ -26,6 +27,14 @@ from parcel_ledger.sources import files
 FILE_NAME = "_metadata.file_name"
 
 
+class WriteMode(StrEnum):
+    """What a load does with the rows that its target has already."""
+
+    REPLACE = "replace"
+    APPEND = "append"
+    MERGE = "merge"
+
+
 @dataclass(frozen=True)
 class Written:
     """A finished Parquet folder."""

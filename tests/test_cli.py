@@ -36,6 +36,7 @@ EXAMPLES = {
     "bulk-plan": "mapped",
     "bulk-plan --dry-run": "accounts",
     "record-outcomes": "attempts",
+    "reset-state": "table",
     "archive": "runs",
     "orders": "total_orders",
     "upsert-orders 1": "batch_no",

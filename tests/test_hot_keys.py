@@ -57,10 +57,10 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert sorted((row.place, row.key) for row in numbered.collect()) == list(enumerate(column(skewed, "key"), start=1))
 
 
-@pytest.mark.parametrize("page_size", [7, 700])
-def test_pages_follow_each_other(spark, page_size):
-    third = ranking.page(spark.range(1, 5000), ["id"], page_no=3, page_size=page_size)
-    assert column(third, "id") == column(third, "row_no") == list(range(2 * page_size + 1, 3 * page_size + 1))
+@pytest.mark.parametrize("limit", [7, ranking.MAX_TOP_K + 1])
+def test_small_and_large_limits_take_the_first_rows(spark, limit):
+    first = ranking.first_rows(spark.range(5000, 0, -1), ["id"], limit)
+    assert sorted(first.collect()) == [(place, place) for place in range(1, limit + 1)]
 
 
 @pytest.mark.parametrize("limit", [5, 1500, 2900, 4000])

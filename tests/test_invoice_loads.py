@@ -125,7 +125,7 @@ def test_the_other_write_modes(run, source):
     assert landed_names(run) == ["a", "b"]
     load_invoices(run, source(lines[0]), "replace")
     assert landed_names(run) == ["a"]
-    with pytest.raises(ValueError, match="write mode"):
+    with pytest.raises(ValueError, match="WriteMode"):
         load_invoices(run, source(), "upsert")
 
 

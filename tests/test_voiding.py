@@ -113,6 +113,8 @@ def test_steps_run_singly_and_see_recorded_outcomes(run, spark, source):
         run_nightly(run, source, [step])
     voiding.record_outcomes(run, frame(spark, "void_attempts", {}))
     assert column(run_nightly(run, source, ["work-list"]).rows, "next_action") == ["no_account", "no_account", "skip"]
+    voiding.reset_state(run)
+    assert column(run_nightly(run, source, ["work-list"]).rows, "next_action") == ["no_account", "no_account", "todo"]
 
 
 def test_a_failed_filter_stops_the_night_and_a_restart_finishes_it(run, source, monkeypatch):
