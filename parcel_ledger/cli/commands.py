@@ -27,7 +27,7 @@ from parcel_ledger.plans import (
     voiding,
 )
 from parcel_ledger.plans.catch_up import catch_up
-from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS, LANDED_TABLE, SOURCE_TABLE
+from parcel_ledger.plans.invoice_loads import CURSOR_COLUMN, EXTRACT_DAYS, LANDED_TABLE, SOURCE_TABLE
 from parcel_ledger.plans.label_filter import FILTER_DAYS
 from parcel_ledger.plans.run import JobResult, Run, finish
 from parcel_ledger.plans.table_copies import LOGIN_TABLE
@@ -96,15 +96,21 @@ def _responses(run: Run, source: Catalog, args: Namespace) -> DataFrame:
     return run.read(RESPONSE_TABLE, source)
 
 
-@command("adopt", source_type=ParquetCatalog)
-def _adopt(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
-    """Start a new target from the landed table and void state that the source already has."""
-    landed = invoice_loads.landed_table(run).start_from(source.path(LANDED_TABLE))
-    if STATE_TABLE in source.names():
-        run.table(STATE_TABLE).start_from(source.path(STATE_TABLE))
+@command("adopt")
+def _adopt(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Start a new target from the landed table that the source already has."""
+    landed = run.adopt(LANDED_TABLE, source, CURSOR_COLUMN)
     return finish("adopt", landed.read(), cursor=landed.cursor)
 
 
+@command("compact", option("table", "a table of the target"))
+def _compact(run: Run, source: Catalog, args: Namespace) -> JobResult:
+    """Rewrite a table that many small loads have spread over many folders."""
+    table = run.table(args.table)
+    row_count = table.compact()
+    return finish("compact", table.read(), row_count=row_count, folders=table.folders)
+
+
 @command("nightly", option("--steps", "run only these", nargs="+", choices=nightly.STEPS, default=list(nightly.STEPS)))
 def _nightly(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Extract invoices, refresh logins, find label-only shipments and build the void work list."""
@@ -309,6 +315,7 @@ def _bulk_plan(run: Run, source: Catalog, args: Namespace) -> JobResult:
 @command("record-outcomes")
 def _record_outcomes(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Merge the outcomes of void attempts into the saved state."""
+    run.adopt(STATE_TABLE, source)
     return voiding.record_outcomes(run, source.read("void_attempts"))
 
 
@@ -374,4 +381,6 @@ STREAMS = {
 def _stream(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
     """Work off the files that have arrived in a source table since the stream last ran."""
     start, table = STREAMS[args.name]
+    if start is streams.track_void_state:
+        run.adopt(STATE_TABLE, source)
     return finish("stream", start(run, source.stream(table), interval=args.interval).result(), stream=args.name)

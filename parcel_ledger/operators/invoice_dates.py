@@ -17,7 +17,8 @@ from parcel_ledger.operators.frames import labelled_rows, per_column, value_coun
 from parcel_ledger.operators.invoice_quality import SKETCH_BITS
 from parcel_ledger.operators.invoice_selection import DATE_COLUMNS, TIDIED_DATE_COLUMNS, carrier_lines
 from parcel_ledger.operators.keyed import smallest_per_key
-from parcel_ledger.operators.ranking import number_rows
+from parcel_ledger.operators.ranking import number_rows, top_k
+from parcel_ledger.workspace import materialize
 
 
 def _carrier_numbers() -> Column:
@@ -54,7 +55,7 @@ def date_column_stats(lines: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -
 def date_format_profile(lines: DataFrame, column: str = "transaction_date", examples: int = 5) -> DataFrame:
     """Lines and parsable lines per apparent date format, with the smallest texts as examples."""
     texts = lines.groupBy(F.trim(text_or(column, "")).alias("text")).count()
-    texts = texts.withColumn("format_class", date_format_class("text"))
+    texts = materialize(texts.withColumn("format_class", date_format_class("text")))
     counts = texts.groupBy("format_class").agg(
         total("count").alias("line_count"), total("count", parse_date("text").isNotNull()).alias("parsable_count")
     )

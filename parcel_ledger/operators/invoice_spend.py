@@ -14,6 +14,7 @@ from parcel_ledger.functions.numbers import mean_in_cents, parse_amount, percent
 from parcel_ledger.functions.text import is_filled
 from parcel_ledger.operators.frames import per_column
 from parcel_ledger.operators.ranking import top_k
+from parcel_ledger.workspace import materialize
 
 
 def _net_total() -> Column:
@@ -77,8 +78,9 @@ def charge_profile(lines: DataFrame, k: int = 15) -> DataFrame:
 def currency_share(lines: DataFrame, k: int = 10) -> DataFrame:
     """The commonest currencies, each with its share of all lines that name a currency."""
     currency = "invoice_currency_code"
-    all_lines = lines.where(is_filled(currency)).agg(F.count("*")).scalar()
-    return _commonest(lines, [currency], "line_count", k).withColumn("percentage", percent("line_count", all_lines, 2))
+    counts = materialize(lines.where(is_filled(currency)).groupBy(currency).agg(F.count("*").alias("line_count")))
+    share = percent("line_count", counts.agg(F.sum("line_count")).scalar(), 2)
+    return top_k(counts, [F.desc("line_count"), currency], k).withColumn("percentage", share)
 
 
 def amount_summary(lines: DataFrame) -> DataFrame:

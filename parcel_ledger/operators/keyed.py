@@ -52,8 +52,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", che
     `how` is left, inner, left_semi or left_anti. A table under the session's broadcast threshold
     is left to Spark to broadcast. Otherwise the keys of `rows` are counted by hash bucket; the
     rows of an overfull bucket are dealt into slices, and the table's rows of that bucket are
-    repeated for each slice, which adds at most half to the table. Adaptive execution cannot do
-    this for us: it doesn't split a join whose other side comes straight from an aggregate.
+    repeated for each slice, which adds at most a quarter to the table. Adaptive execution cannot
+    do this for us: it doesn't split a join whose other side comes straight from an aggregate.
 
     Counting reads `rows` once more. Set `checkpoint` where that is dearer than storing them.
     """

@@ -62,7 +62,7 @@ def newest_rows(rows: DataFrame, time_column: str, limit: int, then: Order = ())
     """The `limit` rows with the latest times, nulls last and ties broken by `then`, numbered in `row_no`.
 
     For a large limit, rows are first counted per hour, and only the hours that are needed are
-    read in full and sorted.
+    read in full and sorted. The calendar bounds the hours that the running sum goes over.
     """
     if limit > MAX_TOP_K:
         hours = rows.groupBy(F.window(time_column, "1 hour")["start"].alias("hour")).count()

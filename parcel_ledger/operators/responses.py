@@ -25,10 +25,20 @@ LABEL_TYPE = "M"
 # The status types of a parcel that the carrier has handled: in transit, held, delivered.
 MOVEMENT_TYPES = ("I", "X", "D")
 
+# The outcomes of a call.
 LABEL_ONLY = "label_only"
 EXCLUDED = "excluded"
 API_ERROR = "api_error"
 
+# The reasons given for an outcome, worded as the readers of the results expect them.
+NO_SHIPMENT = "No shipment data found"
+NO_PACKAGE = "No package data found"
+NO_ACTIVITY = "No activity data found"
+SEVERAL_ACTIVITIES = "Has %d activity records (expected exactly 1)"
+EXACT_MATCH = "Matches label-only criteria exactly"
+OTHER_CODE = "Description matches but code/type differs: %s/%s"
+OTHER_DESCRIPTION = "Different status description: '%s'"
+
 # The members of a package that each use needs. Skipping the others halves the cost of parsing.
 CURRENT_STATUS = "currentStatus: struct<code: string, description: string>"
 ACTIVITY_LIST = "activity: array<struct<>>"
@@ -134,16 +144,14 @@ def _is_label_only() -> Column:
 
 def _reason() -> Column:
     count = F.col("activity_count")
-    too_many = F.concat(F.lit("Has "), count.cast("string"), F.lit(" activity records (expected exactly 1)"))
-    other_code = F.format_string("Description matches but code/type differs: %s/%s", "status_code", "status_type")
     return (
-        F.when(_is_label_only(), "Matches label-only criteria exactly")
-        .when(count > 1, too_many)
-        .when(_length(_shipments()) == 0, "No shipment data found")
-        .when(_length(_packages()) == 0, "No package data found")
-        .when(count == 0, "No activity data found")
-        .when(_says_label(), other_code)
-        .otherwise(F.format_string("Different status description: '%s'", "status_description"))
+        F.when(_is_label_only(), EXACT_MATCH)
+        .when(count > 1, F.format_string(SEVERAL_ACTIVITIES, count))
+        .when(_length(_shipments()) == 0, NO_SHIPMENT)
+        .when(_length(_packages()) == 0, NO_PACKAGE)
+        .when(count == 0, NO_ACTIVITY)
+        .when(_says_label(), F.format_string(OTHER_CODE, "status_code", "status_type"))
+        .otherwise(F.format_string(OTHER_DESCRIPTION, "status_description"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcel_ledger.functions.dates import clock_time
 from parcel_ledger.functions.text import named
 from parcel_ledger.operators.ranking import number_rows, top_k
 
@@ -18,9 +19,11 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
     return earliest.select(*READING_KEY, "_first.*").select(*map(named, readings.columns))
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """The readings without their arrival time, each once; works on streams too."""
-    return readings.drop("received_at").dropDuplicates()
+def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct readings that equal no stored one. Only the stored rows of their span of time are read."""
+    first, last = readings.agg(F.min("read_at"), F.max("read_at")).first()
+    same_span = stored.where(F.col("read_at").between(clock_time(first), clock_time(last)))
+    return readings.distinct().subtract(same_span.select(*map(named, readings.columns)))
 
 
 def latest_readings(readings: DataFrame, k: int = 5) -> DataFrame:

@@ -20,11 +20,16 @@ from parcel_ledger.workspace import materialize
 LIST_NAME = "label_only_tracking_range"
 LIST_FILES = f"{LIST_NAME}_*.csv"
 
+# The next actions for a listed shipment.
 NO_ACCOUNT = "no_account"
 NO_LOGIN = "no_login"
 SKIP = "skip"
 TODO = "todo"
 
+# Why a shipment can't be bulk-voided: its account's history shows no numbers, or only others.
+NOTHING_SHOWN = "Not visible on filtered page"
+NOT_SHOWN = "Not visible on filtered page (outside date range or already voided)"
+
 SAMPLE_SIZE = 3
 
 
@@ -130,8 +135,6 @@ def with_visibility(mapped_requests: DataFrame, history_cells: DataFrame) -> Dat
     numbers = shown.distinct().withColumn("is_shown", F.lit(True))
     marked = lookup(mapped_requests, accounts, "account_key", checkpoint=True)
     marked = lookup(marked, numbers, ["account_key", "tracking_number"], checkpoint=True)
-    message = F.when(F.col("shows_numbers").isNull(), "Not visible on filtered page").when(
-        F.col("is_shown").isNull(), "Not visible on filtered page (outside date range or already voided)"
-    )
+    message = F.when(F.col("shows_numbers").isNull(), NOTHING_SHOWN).when(F.col("is_shown").isNull(), NOT_SHOWN)
     is_visible = F.col("is_shown").isNotNull().alias("is_visible")
     return marked.select("tracking_number", "account_number", "account_key", is_visible, message.alias("message"))

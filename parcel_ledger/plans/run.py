@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.sources import exports
-from parcel_ledger.sources.catalog import Catalog
+from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
 from parcel_ledger.sources.tables import Table, Written
 
 log = logging.getLogger("parcel_ledger")
@@ -50,6 +50,16 @@ class Run:
     def table(self, name: str, cursor_column: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/tables/{name}", cursor_column)
 
+    def adopt(self, name: str, source: Catalog, cursor_column: str | None = None) -> Table:
+        """A table of this folder. If it doesn't exist yet, it starts as a copy of the source's, if there is one."""
+        table = self.table(name, cursor_column)
+        if not table.exists and name in source.names():
+            if isinstance(source, ParquetCatalog):
+                table.start_from(source.path(name))
+            else:
+                table.replace(source.read(name))
+        return table
+
     def read(self, name: str, source: Catalog) -> DataFrame:
         """A table as this folder's jobs keep it, or as the source has it until they do."""
         table = self.table(name)

@@ -1,4 +1,8 @@
-"""Jobs that copy whole source tables. A password column is never copied, whichever table it is in."""
+"""Jobs that copy whole source tables.
+
+A password column is never copied, whichever table it is in. Copies made by name go to
+`extracts/<name>` and `copies/<name>`, where they cannot replace a table that another job keeps.
+"""
 
 from __future__ import annotations
 
@@ -47,7 +51,7 @@ def extract_table(
 
     By default the earlier copy is replaced. A merge replaces only its rows with the same keys.
     """
-    rows, table = without_password(catalog.read(name)), run.table(name)
+    rows, table = without_password(catalog.read(name)), run.table(f"extracts/{name}")
     key = order_column(rows.columns)
     write = {
         WriteMode.REPLACE: table.replace,
@@ -76,7 +80,7 @@ def copy_tables(run: Run, catalog: Catalog, wanted: Sequence[str] | None = None)
 
 
 def _copy_table(run: Run, catalog: Catalog, name: str) -> DataFrame:
-    copy = run.replace_table(name, with_source(without_password(catalog.read(name)), name, run.time))
+    copy = run.replace_table(f"copies/{name}", with_source(without_password(catalog.read(name)), name, run.time))
     return copy.agg(
         F.lit(name).alias("table_name"),
         F.lit(True).alias("copied"),

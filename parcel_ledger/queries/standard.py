@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from parcel_ledger.plans.invoice_loads import LANDED_TABLE, landed_table
+from parcel_ledger.plans.invoice_loads import CURSOR_COLUMN, LANDED_TABLE
 from parcel_ledger.plans.run import Run
 from parcel_ledger.plans.voiding import STATE_TABLE
 from parcel_ledger.sources.catalog import ParquetCatalog
@@ -24,13 +24,12 @@ def fresh_run(spark: SparkSession) -> Run:
 def run_on_landed_copy(spark: SparkSession, data_dir: str) -> Run:
     """A fresh run whose landed table starts as a copy of the one that earlier nights left."""
     run = fresh_run(spark)
-    landed_table(run).start_from(ParquetCatalog(spark, data_dir).path(LANDED_TABLE))
+    run.adopt(LANDED_TABLE, ParquetCatalog(spark, data_dir), CURSOR_COLUMN)
     return run
 
 
 def run_on_state_copy(spark: SparkSession, data_dir: str) -> Run:
     """A fresh run whose void state starts as a copy of the saved one, or empty if there is none."""
-    run, source = fresh_run(spark), ParquetCatalog(spark, data_dir)
-    if STATE_TABLE in source.names():
-        run.table(STATE_TABLE).start_from(source.path(STATE_TABLE))
+    run = fresh_run(spark)
+    run.adopt(STATE_TABLE, ParquetCatalog(spark, data_dir))
     return run

@@ -86,12 +86,12 @@ class Pointer:
 
     def read(self) -> tuple[int, dict[str, Any] | None]:
         """The newest version number and its document; (0, None) before the first."""
-        names = (entry.name for entry in list_folder(self.spark, self.folder))
-        version = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
-        if not version:
+        file_system, pattern = _locate(self.spark, f"{literal_path(self.folder)}/[0-9]*.json")
+        in_name_order = file_system.globStatus(pattern)
+        if not in_name_order:
             return 0, None
-        file_system, location = _locate(self.spark, self._path(version))
-        stream = file_system.open(location)
+        newest = in_name_order[-1].getPath()
+        version, stream = int(newest.getName().removesuffix(".json")), file_system.open(newest)
         try:
             return version, json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -105,9 +105,6 @@ class Pointer:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
-        _, final = _locate(self.spark, self._path(version))
+        _, final = _locate(self.spark, f"{self.folder}/{version:010}.json")
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentWriteError(f"Version {version} of {self.folder} was written by another job")
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/{version:010}.json"

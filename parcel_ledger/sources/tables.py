@@ -134,6 +134,11 @@ class Table:
         self._commit(untouched, [*survivors, staged])
         return staged.row_count
 
+    def compact(self) -> int:
+        """Rewrite all rows into one folder of evenly sized files, keeping cursor and notes. Returns their number."""
+        emptied = dataclasses.replace(self._contents, folders=[], retired_files=[])
+        return self._commit(emptied, [self.read().hint("rebalance")])
+
     def start_from(self, parquet_path: str) -> Table:
         """Begin as a copy of existing Parquet data, unless the table exists.
 

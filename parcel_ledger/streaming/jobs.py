@@ -62,6 +62,13 @@ def track_void_state(run: Run, attempts: DataFrame, interval: str | None = None)
 
 
 def deduplicate_readings(run: Run, readings: DataFrame, interval: str | None = None) -> StreamJob:
-    """Append each distinct sensor reading once, however long after the first its repeats arrive."""
-    with state_on_disk(run.spark):
-        return append_stream(run, sensors.distinct_readings(readings), "sensor_readings", interval)
+    """Append each distinct sensor reading once, however long after the first its repeats arrive.
+
+    The table itself is the memory. A streaming `dropDuplicates` would keep every reading in its
+    state for ever, and would send all copies of a reading to one task without combining them.
+    """
+    return upsert_stream(run, readings.drop("received_at"), "distinct_readings", _append_unseen_readings, interval)
+
+
+def _append_unseen_readings(table: Table, batch: DataFrame) -> None:
+    table.append(sensors.unseen_readings(batch, table.read()) if table.exists else batch.distinct())

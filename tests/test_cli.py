@@ -6,10 +6,14 @@ import pytest
 
 from parcel_ledger.cli import main
 from parcel_ledger.cli.commands import COMMANDS
+from parcel_ledger.queries.statements import statement
+from parcel_ledger.sources.tables import Table
+from tests.comparison import assert_matches_sql
 
 # Each command with arguments, and a figure that its report must have above zero.
 EXAMPLES = {
     "adopt": "cursor",
+    "compact landed_invoices": "row_count",
     "extract --days-back 89 60": "new_lines",
     "nightly --steps logins filter": "steps",
     "catch-up 2026-02-27 2026-02-28": "nights_run",
@@ -45,6 +49,12 @@ EXAMPLES = {
     "posts": "posts",
     "stream sensors": "stream",
 }
+PREREQUISITES = {
+    "compact": "adopt",
+    "nightly": "snapshot",
+    "work-list": "filter --days-back 200 1",
+    "bulk-plan": "filter --days-back 200 1",
+}
 
 
 @pytest.fixture
@@ -58,13 +68,18 @@ def command(spark, small_dir, tmp_path, capsys):
 
 @pytest.mark.parametrize("line", EXAMPLES)
 def test_a_command_prints_its_report(command, line):
-    if line.startswith(("work-list", "bulk-plan")):
-        command("filter --days-back 200 1")
-    if line.startswith("nightly"):
-        command("snapshot")
+    if earlier := PREREQUISITES.get(line.split()[0]):
+        command(earlier)
     assert command(line)[EXAMPLES[line]]
 
 
+@pytest.mark.parametrize("line", ["record-outcomes", "stream void-state"])
+def test_the_first_outcomes_recorded_keep_the_state_that_the_source_has(spark, command, small_dir, tmp_path, line):
+    command(line)
+    state = Table(spark, str(tmp_path / "tables" / "void_state")).read()
+    assert_matches_sql(state, statement("void_outcome_merge"), small_dir)
+
+
 def test_every_command_that_needs_no_network_has_an_example():
     assert set(COMMANDS) - {line.split()[0] for line in EXAMPLES} == {"poll"}
 

@@ -84,9 +84,9 @@ def test_a_running_watchlist_is_readable_between_batches_and_heeds_earlier_check
 
 
 def test_growing_state_is_kept_on_disk_without_changing_the_session(run, spark, inbox):
-    drop_file(Path(inbox.folder), "sensor_readings", {})
+    drop_file(Path(inbox.folder), "tracking_responses", {})
     before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
-    job = jobs.deduplicate_readings(run, inbox.stream("sensor_readings"))
+    job = jobs.watch_label_only(run, inbox.stream("tracking_responses"))
     job.result()
     assert any("rocksdb" in metric for metric in job.query.lastProgress["stateOperators"][0]["customMetrics"])
     assert {key: spark.conf.get(key, None) for key in STATE_ON_DISK} == before

@@ -128,6 +128,16 @@ def test_the_cursor_moves_back_only_when_the_table_is_replaced(spark, path):
     assert table.cursor == early
 
 
+def test_compaction_keeps_rows_cursor_and_notes(spark, path):
+    table = Table(spark, path, "import_time")
+    for load in ("first", "second"):
+        table.append(frame(spark, "invoice_lines", {}), notes={load: True})
+    Table(spark, path).compact()
+    compacted = Table(spark, path)
+    assert len(compacted.folders) == 1 and bag(compacted.read()) == bag(table.read())
+    assert (compacted.cursor, compacted.notes) == (table.cursor, {"first": True, "second": True})
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored_at = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     assert shared_folder(spark).removeprefix("file:") in stored_at
