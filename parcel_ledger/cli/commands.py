@@ -241,7 +241,7 @@ def _poll(run: Run, source: Catalog, args: Namespace) -> JobResult:
     return tracking.poll_carrier(run, source.read_window(SOURCE_TABLE, window), service, window)
 
 
-@command("filter", days_back(FILTER_DAYS), option("--limit", "judge only the first pairs", type=int), *RESPONSE_FILES)
+@command("filter", days_back(FILTER_DAYS), option("--limit", "only the first pairs", type=int), *RESPONSE_FILES)
 def _filter(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Find the window's label-only shipments, and export all results and the list to void."""
     window = run.days_back(*args.days_back)

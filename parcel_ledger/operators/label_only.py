@@ -25,11 +25,11 @@ VERDICT_COLUMNS = (
     "processing_time_seconds",
 )
 
-# Candidates are broadcast as 8-byte hashes, so this many take 32 MB.
-MAX_BROADCAST_CANDIDATES = 4_000_000
+# Candidates are broadcast as 8-byte hashes, so their number alone bounds the size of the broadcast.
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
-def judge_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
+def classify_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each (tracking number, account) pair the verdict of its number's latest call; without one it is an error.
 
     A night's candidates are few among all the numbers ever tracked. If they are few enough to
@@ -41,12 +41,12 @@ def judge_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
         responses = responses.join(wanted, F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
     verdicts = latest_call(classify(responses).select(*VERDICT_COLUMNS))
     error_class = F.when(F.col("outcome").isNull(), "no_response").otherwise(F.col("error_class"))
-    judged = lookup(pairs, verdicts, "tracking_number")
-    return judged.withColumns({"outcome": text_or("outcome", API_ERROR), "error_class": error_class})
+    classified = lookup(pairs, verdicts, "tracking_number")
+    return classified.withColumns({"outcome": text_or("outcome", API_ERROR), "error_class": error_class})
 
 
 def summarize(results: DataFrame) -> DataFrame:
-    """From `judge_pairs`: one row of totals per outcome, the label-only rate and the call times."""
+    """From `classify_pairs`: one row of totals per outcome, the label-only rate and the call times."""
     outcome, seconds = F.col("outcome"), F.col("processing_time_seconds")
     label_only = F.count_if(outcome == LABEL_ONLY)
     return results.agg(
@@ -62,7 +62,7 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def void_list(results: DataFrame, date_processed: str) -> DataFrame:
-    """From `judge_pairs`: the label-only pairs in the six columns that the void step reads."""
+    """From `classify_pairs`: the label-only pairs in the six columns that the void step reads."""
     return results.where(F.col("outcome") == LABEL_ONLY).select(
         "tracking_number",
         text_or("account_number", "").alias("account_number"),

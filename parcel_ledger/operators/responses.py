@@ -108,7 +108,7 @@ def _activity_count() -> Column:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Judge each call; works on streams too.
+    """Classify each call; works on streams too.
 
     A shipment is label-only when the creation of its label is the only thing that ever happened
     to it. Adds `outcome`, the `reason` for it or the `error_class` of a failed call,
@@ -207,7 +207,8 @@ def current_status_report(responses: DataFrame) -> DataFrame:
 def status_sweep(numbers: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each of some distinct tracking numbers its latest call and current status."""
     statuses = latest_status(responses, "response_status_code", "response_json")
-    return numbers.join(statuses, "tracking_number", "left").select(
+    # Bodies compress so well that Spark would underestimate them and broadcast. Both sides are partitioned already.
+    return numbers.join(statuses.hint("merge"), "tracking_number", "left").select(
         "tracking_number",
         "request_timestamp",
         "response_status_code",

@@ -28,13 +28,13 @@ RISK_COLUMNS = ("tracking_number", "line_count", "is_label_only", "risk_score")
 def filter_label_only(
     run: Run, lines: DataFrame, responses: DataFrame, window: DateWindow | None = None, limit: int | None = None
 ) -> JobResult:
-    """Judge every (tracking number, account) pair billed in the window, or only the first `limit` of them.
+    """Classify every (tracking number, account) pair billed in the window, or only the first `limit` of them.
 
     All results go to a JSON export with their reason or error, and the label-only pairs to the
     CSV list that the void step reads. Without candidates nothing is written.
     """
     window = window or run.days_back(*FILTER_DAYS)
-    results = materialize(label_only.judge_pairs(candidate_pairs(lines, window, limit), responses))
+    results = materialize(label_only.classify_pairs(candidate_pairs(lines, window, limit), responses))
     totals = figures(label_only.summarize(results))
     if not totals["total_processed"]:
         return finish("filter", results, **totals, notice=f"No carrier number was billed in {window.label}")
@@ -48,7 +48,7 @@ def filter_label_only(
 def export_void_list(run: Run, lines: DataFrame, responses: DataFrame, window: DateWindow) -> JobResult:
     """Write only the list for the void step, and read it back. A null and an empty account are the same here."""
     pairs = candidate_pairs(lines.fillna("", "account_number"), window)
-    export = _export_list(run, label_only.judge_pairs(pairs, responses), window)
+    export = _export_list(run, label_only.classify_pairs(pairs, responses), window)
     written = read_list(run.spark, export.path).select(*LIST_COLUMNS)
     return finish("void-list", written, void_list=export.path, row_count=export.row_count)
 

@@ -23,7 +23,7 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_only_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each shipment billed 89 or 88 days back as label-only, excluded or failed, and export the results."""
+    """Classify each shipment billed 89 or 88 days back as label-only, excluded or failed, and export that."""
     results = label_filter.filter_label_only(fresh_run(spark), _lines(spark, data_dir), _calls(spark, data_dir)).rows
     return results.select("tracking_number", "account_number", "outcome", "activity_count")
 
@@ -37,7 +37,7 @@ def label_only_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_only_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Totals, label-only rate and call times of a filter run over the 89-to-30-day window."""
     pairs = candidate_pairs(_lines(spark, data_dir), DateWindow.days_back(as_of, 89, 30))
-    return label_only.summarize(label_only.judge_pairs(pairs, _calls(spark, data_dir)))
+    return label_only.summarize(label_only.classify_pairs(pairs, _calls(spark, data_dir)))
 
 
 def label_only_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ class Table:
     def replace_keys(self, batch: DataFrame, key: str) -> int:
         """Let the batch's rows take the place of all stored rows with the same keys. Returns their number.
 
-        A key may have many rows on either side. The batch is computed only once.
+        A key may have many rows on either side, and a null key matches none. The batch is computed only once.
         """
         staged = self.stage(batch)
         keys = self._scan(staged.schema, staged.folder).select(key).distinct()
@@ -142,7 +142,7 @@ class Table:
     def start_from(self, parquet_path: str) -> Table:
         """Begin as a copy of existing Parquet data, unless the table exists.
 
-        The files are referred to, not duplicated; later writes never touch them.
+        The files are pointed to, not duplicated, so they must stay as they are. Later writes never touch them.
         """
         if not self.exists:
             rows = self.spark.read.parquet(files.literal_path(parquet_path))

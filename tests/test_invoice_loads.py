@@ -42,6 +42,7 @@ def test_a_load_that_stopped_within_one_import_time_is_completed(run, source):
     result = extract_invoices(run, source(first, *rest, *behind))
     assert landed_names(run) == ["first", "later", "later", "same instant"]
     assert column(result.rows.where("is_new"), "charge_description") == ["later", "later", "same instant"]
+    assert len(set(column(result.rows, "_row_id"))) == 4
     assert (result.report["new_lines"], result.report["cursor"]) == (3, at("2025-12-06"))
     assert extract_invoices(run, source(first, *rest, *behind)).report["new_lines"] == 0
 

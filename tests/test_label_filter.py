@@ -29,16 +29,16 @@ REASONS = {
 
 
 def test_each_answer_gets_the_first_reason_that_applies(spark):
-    judged = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in REASONS)))
-    assert dict(judged.select("response_json", "reason").collect()) == REASONS
-    assert column(judged.where("outcome = 'label_only'"), "response_json") == [LABEL_ONLY_BODY]
+    classified = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in REASONS)))
+    assert dict(classified.select("response_json", "reason").collect()) == REASONS
+    assert column(classified.where("outcome = 'label_only'"), "response_json") == [LABEL_ONLY_BODY]
 
 
 def test_a_body_that_is_no_json_object_is_an_error(spark):
     # Corrupted on purpose.
     bodies = [None, "", "<html>", "null", f"[{LABEL_ONLY_BODY}]", LABEL_ONLY_BODY[:-1], LABEL_ONLY_BODY * 2, "{'a': 1}"]
-    judged = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in bodies)))
-    verdicts = judged.select("outcome", "error_class", "reason", "activity_count")
+    classified = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in bodies)))
+    verdicts = classified.select("outcome", "error_class", "reason", "activity_count")
     assert bag(verdicts) == bag([("api_error", "request_exception", None, None)] * len(bodies))
 
 
@@ -87,7 +87,7 @@ def test_the_filter_exports_all_results_and_the_list(run, night):
     assert (report["total_processed"], report["total_errors"], report["label_only_rate"]) == (4, 2, 25.0)
 
 
-def test_too_many_candidates_to_broadcast_are_judged_the_same(run, night, monkeypatch):
+def test_too_many_candidates_to_broadcast_are_classified_the_same(run, night, monkeypatch):
     broadcast = bag(filter_label_only(run, *night).rows)
     monkeypatch.setattr(label_only, "MAX_BROADCAST_CANDIDATES", 1)
     assert bag(filter_label_only(run, *night).rows) == broadcast
