@@ -34,7 +34,7 @@ from parcel_ledger.plans.table_copies import LOGIN_TABLE
 from parcel_ledger.plans.tracking import RESPONSE_TABLE
 from parcel_ledger.plans.voiding import STATE_TABLE
 from parcel_ledger.sources.catalog import Catalog, ParquetCatalog
-from parcel_ledger.sources.response_files import read_response_files
+from parcel_ledger.sources.response_files import read_response_files, stream_response_files
 from parcel_ledger.sources.tables import WriteMode
 from parcel_ledger.sources.tracking_service import Credentials, HttpTransport, TrackingService
 from parcel_ledger.streaming import jobs as streams
@@ -376,6 +376,7 @@ STREAMS = {
     "stream",
     option("name", "which stream", choices=STREAMS),
     option("--interval", "keep running, with a batch this often, such as '1 minute'"),
+    *RESPONSE_FILES,
     source_type=ParquetCatalog,
 )
 def _stream(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
@@ -383,4 +384,8 @@ def _stream(run: Run, source: ParquetCatalog, args: Namespace) -> JobResult:
     start, table = STREAMS[args.name]
     if start is streams.track_void_state:
         run.adopt(STATE_TABLE, source)
-    return finish("stream", start(run, source.stream(table), interval=args.interval).result(), stream=args.name)
+    if table == RESPONSE_TABLE and args.response_folder:
+        rows = stream_response_files(run.spark, args.response_folder, args.file_pattern)
+    else:
+        rows = source.stream(table)
+    return finish("stream", start(run, rows, interval=args.interval).result(), stream=args.name)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,9 +13,16 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def concurrently(*actions: Callable[[], Any]) -> list[Any]:
-    """The results of `actions`, in order. All run in the caller's job group and end before a failure is raised."""
+@contextmanager
+def background(workers: int) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts an action in the caller's job group. Leaving the block waits for all of them."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(workers) as pool:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
+def concurrently(*actions: Callable[[], Any]) -> list[Any]:
+    """The results of `actions`, in order. All of them end before a failure is raised."""
+    with background(MAX_CONCURRENT_ACTIONS) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from parcel_ledger.concurrency import background
 from parcel_ledger.errors import StepFailedError
 from parcel_ledger.operators.void_work import LIST_NAME
 from parcel_ledger.plans.archiving import archive_step
@@ -63,23 +65,23 @@ def run_nightly(run: Run, source: Catalog, steps: Sequence[str] = tuple(STEPS))
     Yesterday's logins are better than no run, and the archive is only a record, so a failure of
     either is a warning. Any other failure stops the run.
     """
-    rows, reports, warnings = run.spark.range(0).select(), {}, []
-
-    def warn(what: str) -> None:
-        log.warning("%s failed; going on without it", what, exc_info=True)
-        warnings.append(f"{what} failed")
-
-    for name, step in [(name, STEPS[name]) for name in steps]:
-        try:
-            result = step.job(run, source)
-        except Exception as failure:
-            if step.essential:
-                raise StepFailedError(f"The {name} step failed: {failure}") from failure
-            warn(f"The {name} step")
-            continue
-        rows, reports[name] = result.rows, result.report
-        try:
-            archive_step(run, step.archive_as, rows)
-        except Exception:
-            warn(f"Archiving the {name} step")
-    return finish("nightly", rows, steps=reports, notice="; ".join(warnings))
+    rows, reports, archiving, failures = run.spark.range(0).select(), {}, {}, {}
+    # Later steps don't wait for the archive. It has one worker, because it takes one writer at a time.
+    with background(workers=1) as start:
+        for name, step in [(name, STEPS[name]) for name in steps]:
+            try:
+                result = step.job(run, source)
+            except Exception as failure:
+                if step.essential:
+                    raise StepFailedError(f"The {name} step failed: {failure}") from failure
+                failures[f"The {name} step failed"] = failure
+            else:
+                rows, reports[name] = result.rows, result.report
+                archiving[name] = start(partial(archive_step, run, step.archive_as, rows))
+
+    for name, archived in archiving.items():
+        if archived.exception():
+            failures[f"Archiving the {name} step failed"] = archived.exception()
+    for message, failure in failures.items():
+        log.warning("%s; the run went on without it", message, exc_info=failure)
+    return finish("nightly", rows, steps=reports, notice="; ".join(failures))

@@ -13,6 +13,9 @@ from parcel_ledger.sources import files
 
 SUFFIX = ".parquet"
 
+# A backlog is worked off in batches of bounded size, and a file is taken however old it is when it arrives.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
+
 
 class Catalog(Protocol):
     """A place to read named tables from."""
@@ -50,17 +53,13 @@ class ParquetCatalog:
     def read_window(self, name: str, window: DateWindow) -> DataFrame:
         return self.read(name).where(window.has_text("transaction_date"))
 
-    def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """The table's files as a stream, with the schema of those that are there now.
-
-        A backlog is worked off in batches of bounded size, so a stop costs at most one of them.
-        """
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream, with the schema of those that are there now."""
         path = files.literal_path(self.path(name))
         if not files.is_folder(self.spark, self.path(name)):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self.read(name).schema)
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).option("maxFileAge", "36500d").parquet(path)
+        return self.spark.readStream.schema(self.read(name).schema).options(**STREAM_OPTIONS).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

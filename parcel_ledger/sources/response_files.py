@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parcel_ledger.operators.label_age import TRACKING_FILES
 from parcel_ledger.sources import files
+from parcel_ledger.sources.catalog import STREAM_OPTIONS
 
 # The response is kept as JSON text, so that a body of an odd shape cannot spoil the rest of its file.
 ENVELOPE = "tracking_number string, request_timestamp string, response_status_code int, response string"
@@ -19,8 +21,17 @@ def read_response_files(spark: SparkSession, folder: str, file_pattern: str = TR
     The rows have the columns of the responses table, so every response operator takes them.
     `source_file` is the file's name, and `in_batch` says whether it is a batch file.
     """
-    # Without a stated encoding, Spark fetches each response's text with a seek of its own, six times slower.
-    reader = spark.read.options(multiLine=True, encoding="UTF-8", pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    return _read_envelopes(spark.read, folder, file_pattern)
+
+
+def stream_response_files(spark: SparkSession, folder: str, file_pattern: str = TRACKING_FILES) -> DataFrame:
+    """The same rows as a stream, as the files arrive."""
+    return _read_envelopes(spark.readStream.options(**STREAM_OPTIONS), folder, file_pattern)
+
+
+def _read_envelopes(reader: DataFrameReader | DataStreamReader, folder: str, file_pattern: str) -> DataFrame:
+    # Without a stated encoding, Spark fetches each response's text with a seek of its own, which is far slower.
+    reader = reader.options(multiLine=True, encoding="UTF-8", pathGlobFilter=file_pattern, recursiveFileLookup=True)
     documents = reader.json(files.literal_path(folder), schema=FILE_SCHEMA)
     own_envelope = F.struct("tracking_number", "request_timestamp", "response_status_code", "response")
     envelopes = documents.select(

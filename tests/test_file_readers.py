@@ -5,10 +5,12 @@ import os
 
 import pytest
 
+from parcel_ledger.cli import main
 from parcel_ledger.errors import InvalidListError
 from parcel_ledger.operators.responses import classify, with_activity_count
-from parcel_ledger.sources.response_files import read_response_files
+from parcel_ledger.sources.response_files import read_response_files, stream_response_files
 from parcel_ledger.sources.void_lists import read_list, read_newest_list
+from parcel_ledger.streaming.jobs import classify_responses
 from tests.comparison import bag
 from tests.inspection import column
 from tests.tables import DELIVERED_BODY, LABEL_ONLY_BODY, at
@@ -86,3 +88,20 @@ def test_single_and_batch_files_are_read_alike(spark, tmp_path):
     )
     assert set(column(calls, "request_timestamp")) == {at("2026-02-27 03:00:00.000001")}
     assert column(classify(calls).where("outcome = 'label_only'"), "tracking_number") == ["a", "e"]
+
+
+def test_saved_files_are_classified_as_they_arrive_however_old(run, spark, tmp_path):
+    folder = tmp_path / "saved"
+    for number, text, modified in [("a", LABEL_ONLY_BODY, None), ("b", DELIVERED_BODY, 1000)]:
+        write(folder / f"tracking_{number}.json", json.dumps(envelope(number, json.loads(text)), indent=2), modified)
+        results = classify_responses(run, stream_response_files(spark, str(folder))).result()
+    assert bag(results.select("source_file", "outcome")) == bag(
+        [("tracking_a.json", "label_only"), ("tracking_b.json", "excluded")]
+    )
+
+
+def test_a_command_takes_saved_files_in_place_of_the_response_table(spark, tmp_path, capsys):
+    write(tmp_path / "saved" / "tracking_a.json", json.dumps(envelope("a", json.loads(LABEL_ONLY_BODY))))
+    folders = [f"--{option}={tmp_path / name}" for option, name in [("source", "none"), ("response-folder", "saved")]]
+    assert main(["label-age", "--as-of=2026-02-28", f"--target={tmp_path / 'target'}", *folders]) == 0
+    assert json.loads(capsys.readouterr().out)["candidates"] == 1

@@ -131,7 +131,10 @@ def test_a_failed_login_refresh_or_archive_is_only_a_warning(run, source, monkey
     monkeypatch.setattr(nightly, "archive_step", broken)
     result = run_nightly(run, source)
     assert "todo" in column(result.rows, "next_action")
-    assert "The logins step failed; Archiving the filter step failed" in result.report["notice"]
+    assert result.report["notice"].split("; ") == [
+        "The logins step failed",
+        *(f"Archiving the {step} step failed" for step in ("extract", "filter", "work-list")),
+    ]
 
 
 def test_a_night_without_candidates_does_not_reuse_the_last_list(run, source):
