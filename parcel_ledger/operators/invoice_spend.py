@@ -29,6 +29,12 @@ def _commonest(lines: DataFrame, keys: Sequence[str], count_as: str, k: int, *me
     return top_k(groups, [F.desc(count_as), *keys], k)
 
 
+def _commonest_with_distinct(lines: DataFrame, key: str, count_as: str, k: int, *measures: Column) -> DataFrame:
+    """`_commonest` for measures that shuffle every distinct value: only the lines of the `k` winners are measured."""
+    winners = _commonest(lines, [key], count_as, k)
+    return lines.join(F.broadcast(winners), key).groupBy(*winners.columns).agg(*measures).orderBy("rank_no").limit(k)
+
+
 def overview(lines: DataFrame) -> DataFrame:
     """One row of headline figures over the lines that have a tracking number."""
     return lines.where(is_filled("tracking_number")).agg(
@@ -44,13 +50,14 @@ def overview(lines: DataFrame) -> DataFrame:
 def top_accounts(lines: DataFrame, k: int = 20) -> DataFrame:
     """The accounts with the most lines, and their distinct tracking numbers."""
     numbers = F.count_distinct("tracking_number").alias("unique_tracking_numbers")
-    return _commonest(lines, ["account_number"], "record_count", k, numbers)
+    return _commonest_with_distinct(lines, "account_number", "record_count", k, numbers)
 
 
 def top_senders(lines: DataFrame, k: int = 15) -> DataFrame:
     """The sender companies with the most lines, with their parcels and spend."""
     packages = F.count_distinct("tracking_number").alias("unique_packages")
-    return _commonest(lines, ["sender_company_name"], "shipments", k, packages, _net_total().alias("total_amount"))
+    spend = _net_total().alias("total_amount")
+    return _commonest_with_distinct(lines, "sender_company_name", "shipments", k, packages, spend)
 
 
 def top_lanes(lines: DataFrame, k: int = 20) -> DataFrame:

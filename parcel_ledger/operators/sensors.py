@@ -26,7 +26,7 @@ def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     return readings.distinct().subtract(same_span.select(*map(named, readings.columns)))
 
 
-def latest_readings(readings: DataFrame, k: int = 5) -> DataFrame:
+def latest_readings(readings: DataFrame, k: int) -> DataFrame:
     """The most recently taken readings, ranked."""
     return top_k(readings, [F.desc("read_at"), "reading_id"], k)
 

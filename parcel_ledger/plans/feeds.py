@@ -16,6 +16,8 @@ from parcel_ledger.operators.incremental import not_yet_loaded, since
 from parcel_ledger.operators.lineage import with_source
 from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
 
+LATEST_READINGS = 5
+
 
 def load_orders(run: Run, versions: DataFrame) -> JobResult:
     """Replace the enriched orders, and rebuild the daily and per-customer tables from them."""
@@ -62,14 +64,15 @@ def load_readings(run: Run, readings: DataFrame) -> JobResult:
     job is the one to use where that matters.
     """
     table = run.table("sensor_readings", cursor_column="read_at")
-    load_run = table.notes.get("load_runs", 0) + 1
-    if table.cursor:
-        readings = not_yet_loaded(readings, table.read(), "read_at", table.cursor, sensors.READING_KEY)
+    load_run, cursor = table.notes.get("load_runs", 0) + 1, table.cursor
+    if cursor:
+        readings = not_yet_loaded(readings, table.read(), "read_at", cursor, sensors.READING_KEY)
     new_rows = table.append(
         sensors.first_arrivals(readings).withColumn("load_run", F.lit(load_run)), notes={"load_runs": load_run}
     )
     loaded = table.read()
-    rows_after, latest = concurrently(loaded.count, partial(listing, sensors.latest_readings(loaded)))
+    recent = since(loaded, "read_at", cursor) if new_rows >= LATEST_READINGS else loaded
+    rows_after, latest = concurrently(loaded.count, partial(listing, sensors.latest_readings(recent, LATEST_READINGS)))
     return finish(
         "sensors",
         loaded,

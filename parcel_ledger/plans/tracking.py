@@ -56,8 +56,10 @@ def poll_carrier(run: Run, lines: DataFrame, service: TrackingService, window: D
 
 def sweep_statuses(run: Run, lines: DataFrame, responses: DataFrame) -> JobResult:
     """Give every billed tracking number its current status, and export the responses that were used."""
-    swept = run.replace_table("status_sweep", status_sweep(tracking_numbers(lines), responses))
-    statuses, total_numbers = swept.drop("response_json"), swept.count()
+    table = run.table("status_sweep")
+    total_numbers = table.replace(status_sweep(tracking_numbers(lines), responses))
+    swept = table.read()
+    statuses = swept.drop("response_json")
     if not total_numbers:
         return finish("sweep", statuses, total_numbers=0, notice="The invoices hold no tracking numbers")
     used = swept.where(F.col("request_timestamp").isNotNull()).select(
