@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.cli.commands import COMMANDS
-from parcel_ledger.errors import JobError
+from parcel_ledger.errors import InvalidOptionError, JobError
 from parcel_ledger.plans.run import Run, utc_now
 from parcel_ledger.queries.index import QUERIES
 from parcel_ledger.session import build_session
@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     command, source = COMMANDS[args.command], _open_source(spark, args.source)
     if not isinstance(source, command.source_type):
-        raise JobError(f"The source of {args.command} must be a folder of Parquet tables")
+        raise InvalidOptionError(f"The source of {args.command} must be a folder of Parquet tables")
     time = args.run_time or utc_now()
     result = command.job(Run(spark, args.target, args.as_of or time.date(), time), source, args)
     print(json.dumps(result.report, indent=2, default=str))
@@ -82,7 +82,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     given = {name: getattr(args, name) for name in QUERY_PARAMETERS if getattr(args, name) is not None}
     unknown = sorted(given.keys() - inspect.signature(query).parameters.keys())
     if unknown:
-        raise JobError(f"The query {args.name} takes no {' or '.join(unknown)}")
+        raise InvalidOptionError(f"The query {args.name} takes no {' or '.join(unknown)}")
     return query(spark, args.source, **given)
 
 

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from parcel_ledger.errors import InvalidOptionError
 from parcel_ledger.functions.windows import DateWindow
 from parcel_ledger.operators.label_age import SCENARIOS, STANDARD, TRACKING_FILES, AgeBand
 from parcel_ledger.operators.void_work import LIST_FILES
@@ -235,6 +236,9 @@ def _poll(run: Run, source: Catalog, args: Namespace) -> JobResult:
     """Ask the carrier about the window's tracking numbers and land the answers."""
     pairs = (pair.partition(":") for pair in os.environ.get(CARRIER_CREDENTIALS, "").split())
     credentials = [Credentials(client_id, secret) for client_id, _, secret in pairs]
+    if not credentials:
+        raise InvalidOptionError(f"Set {CARRIER_CREDENTIALS} to one or more id:secret pairs")
+    run.adopt(RESPONSE_TABLE, source)
     transport = HttpTransport(args.token_url, args.tracking_url)
     service = TrackingService(transport, credentials, args.calls_per_second, args.lanes)
     window = run.days_back(*args.days_back)

@@ -5,6 +5,10 @@ class JobError(Exception):
     """A job cannot be done with what it was given."""
 
 
+class InvalidOptionError(JobError, ValueError):
+    """An option is missing or makes no sense."""
+
+
 class UnknownTableError(JobError):
     """A table that a job needs doesn't exist."""
 

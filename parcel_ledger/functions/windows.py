@@ -8,6 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcel_ledger.errors import InvalidOptionError
 from parcel_ledger.functions.dates import parse_date, spellings
 from parcel_ledger.functions.text import ColumnOrName, as_column, quoted
 
@@ -25,7 +26,7 @@ class DateWindow:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"A window cannot start on {self.first} and end on {self.last}")
+            raise InvalidOptionError(f"A window cannot start on {self.first} and end on {self.last}")
 
     @classmethod
     def days_back(cls, as_of: date, start_days: int, end_days: int) -> DateWindow:

@@ -39,7 +39,7 @@ EXACT_MATCH = "Matches label-only criteria exactly"
 OTHER_CODE = "Description matches but code/type differs: %s/%s"
 OTHER_DESCRIPTION = "Different status description: '%s'"
 
-# The members of a package that each use needs. Skipping the others halves the cost of parsing.
+# The members of a package that each use needs. The parser skips the others, which is much cheaper.
 CURRENT_STATUS = "currentStatus: struct<code: string, description: string>"
 ACTIVITY_LIST = "activity: array<struct<>>"
 ACTIVITY_STATUSES = "activity: array<struct<status: struct<type: string, description: string, code: string>>>"

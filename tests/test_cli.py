@@ -5,7 +5,7 @@ import json
 import pytest
 
 from parcel_ledger.cli import main
-from parcel_ledger.cli.commands import COMMANDS
+from parcel_ledger.cli.commands import CARRIER_CREDENTIALS, COMMANDS
 from parcel_ledger.queries.statements import statement
 from parcel_ledger.sources.tables import Table
 from tests.comparison import assert_matches_sql
@@ -97,8 +97,11 @@ def test_a_query_prints_its_rows_for_the_date_given(spark, small_dir, capsys):
         ("nightly --steps filter --source {source} --target {target}", "filter step failed"),
         ("stream sensors --source jdbc:none --target {target}", "must be a folder"),
         ("query top_lanes --source {source} --as-of 2026-01-01", "takes no as_of"),
+        ("filter --days-back 88 89 --source {source} --target {target}", "window cannot start"),
+        ("poll --token-url none --tracking-url none --source {source} --target {target}", "id:secret pairs"),
     ],
 )
-def test_a_mistake_ends_with_a_message_and_a_failing_status(spark, small_dir, tmp_path, capsys, line, message):
+def test_a_mistake_ends_with_a_message_and_status_1(spark, small_dir, tmp_path, capsys, monkeypatch, line, message):
+    monkeypatch.delenv(CARRIER_CREDENTIALS, raising=False)
     assert main([word.format(source=small_dir, target=tmp_path) for word in line.split()]) == 1
     assert message in capsys.readouterr().err
