@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from parcel_ledger.functions.dates import clock_time
 from parcel_ledger.functions.text import named
@@ -34,6 +35,20 @@ def first_rows(rows: DataFrame, order: Order, limit: int, number: str = "row_no"
     return rows.orderBy(*order).limit(limit).withColumn(number, place)
 
 
+def first_rows_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """`first_rows` of a wide table in ascending order of one column, nulls last.
+
+    The last key that counts is found from that column alone. It then filters the scan, so that
+    the other columns are read and sorted only where they can matter.
+    """
+    order = [named(key).asc_nulls_last()]
+    if isinstance(rows.schema[key].dataType, (IntegralType, StringType)):
+        last = first_rows(rows.select(named(key)), order, limit, "_place").where(F.col("_place") == limit).first()
+        if last and last[key] is not None:
+            rows = rows.where(named(key) <= last[key])
+    return first_rows(rows, order, limit)
+
+
 def sort_rows(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
     """Sort across partitions. Rows that tie may be split between neighbours, where `orderBy` keeps them in one."""
     spread = [*order, "_origin"]
@@ -49,13 +64,14 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> DataFrame:
     The sorted rows are checkpointed first: range bounds are sampled, so a recomputation could
     cut the partitions elsewhere.
     """
-    placed = materialize(sort_rows(rows, order).withColumn("_id", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright("_id", POSITION_BITS))
+    placed = materialize(sort_rows(rows, order).withColumn("_sorted_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_partition", F.shiftright("_sorted_id", POSITION_BITS))
     # One row per partition, so the window and the broadcast are small whatever the table's size.
     rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
     offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_before"))
-    place = F.col("_before") + F.col("_id") % (1 << POSITION_BITS) + 1
-    return placed.join(F.broadcast(offsets), "_partition").select(*map(named, rows.columns), place.alias(number))
+    place = F.col("_before") + F.col("_sorted_id") % (1 << POSITION_BITS) + 1
+    numbered = placed.join(F.broadcast(offsets), "_partition").withColumn(number, place)
+    return numbered.drop("_partition", "_sorted_id", "_before")
 
 
 def newest_rows(rows: DataFrame, time_column: str, limit: int, then: Order = ()) -> DataFrame:

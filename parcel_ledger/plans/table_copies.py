@@ -17,7 +17,7 @@ from parcel_ledger.functions.text import named
 from parcel_ledger.operators.frames import literal_rows, stacked
 from parcel_ledger.operators.lineage import with_source
 from parcel_ledger.operators.logins import without_password
-from parcel_ledger.operators.ranking import first_rows, number_rows, sort_rows
+from parcel_ledger.operators.ranking import first_rows_by_key, number_rows, sort_rows
 from parcel_ledger.plans.run import JobResult, Run, finish
 from parcel_ledger.sources.catalog import Catalog
 from parcel_ledger.sources.tables import WriteMode
@@ -59,7 +59,7 @@ def extract_table(
         WriteMode.MERGE: partial(table.replace_keys, key=key),
     }[WriteMode(mode)]
     order = [named(key).asc_nulls_last()]
-    row_count = write(first_rows(rows, order, limit) if limit else number_rows(rows, order, "row_no"))
+    row_count = write(first_rows_by_key(rows, key, limit) if limit else number_rows(rows, order, "row_no"))
     copy = table.read()
     export = run.export_csv(name, sort_rows(copy, order)).path if row_count else None
     return finish("extract-table", copy, table=name, ordered_by=key, row_count=row_count, export=export)

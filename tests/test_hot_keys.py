@@ -63,6 +63,13 @@ def test_small_and_large_limits_take_the_first_rows(spark, limit):
     assert sorted(first.collect()) == [(place, place) for place in range(1, limit + 1)]
 
 
+@pytest.mark.parametrize("limit", [4, 1500, 2900, 4000], ids=["inside a tie", "large", "into the nulls", "beyond all"])
+def test_a_limit_by_key_takes_what_a_full_sort_gives(spark, limit):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 10 > 0, F.col("id") % 1000))
+    first = ranking.first_rows_by_key(rows, "key", limit)
+    assert first.columns == ["id", "key", "row_no"] and column(first, "key") == column(rows, "key")[:limit]
+
+
 @pytest.mark.parametrize("limit", [5, 1500, 2900, 4000])
 def test_newest_rows_are_those_that_a_full_sort_gives(spark, limit):
     minutes = F.when(F.col("id") % 10 > 0, F.col("id") * 7 % 500)

@@ -106,6 +106,7 @@ def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(run, source):
     assert bag(second.rows) == bag(first.rows)
     assert landed_table(run).read().count() == 4
     assert [count for *_, count in sorted(archive_of(run).listing().collect())] == [4, 1, 4, 3]
+    assert not any(b"made-up-password" in file.read_bytes() for file in Path(run.folder).rglob("part-*"))
 
 
 def test_steps_run_singly_and_see_recorded_outcomes(run, spark, source):
