@@ -1 +1,8 @@
 """Spark jobs that land a parcel carrier's invoices and find the labels that were paid for but never used."""
+
+from datetime import date, datetime
+
+# The day that windows count back from, and the UTC time that stamps rows and exports, where a caller gives none.
+# They are fixed so that such a call can be repeated. The command line passes today's date and the current time.
+AS_OF = date(2026, 2, 28)
+RUN_TIME = datetime(2026, 2, 28, 2, 0)

@@ -1,3 +1,153 @@
-from parcel_ledger.cli import main
+"""The command line: `python -m parcel_ledger JOB --source-dir ... --target-dir ...`.
 
-raise SystemExit(main())
+Every job is a command, and each of its parameters is an option of the same name.
+"""
+
+import argparse
+import inspect
+import json
+import logging
+import os
+import sys
+import typing
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from types import UnionType
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from parcel_ledger.plans import (
+    exports,
+    feeds,
+    invoice_loads,
+    invoice_quality,
+    invoice_reports,
+    label_only,
+    load_audits,
+    nightly,
+    orders,
+    tracking,
+    voiding,
+)
+from parcel_ledger.sources import database, saved_files, tracking_service
+from parcel_ledger.streaming import jobs as streaming_jobs
+
+JOB_MODULES = (
+    nightly,
+    invoice_loads,
+    exports,
+    label_only,
+    tracking,
+    voiding,
+    invoice_reports,
+    invoice_quality,
+    load_audits,
+    orders,
+    feeds,
+    streaming_jobs,
+    saved_files,
+    database,
+    tracking_service,
+)
+
+# A job is a public function that takes the session first.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: member
+    for module in JOB_MODULES
+    for name, member in vars(module).items()
+    if inspect.isfunction(member)
+    and member.__module__ == module.__name__
+    and not name.startswith("_")
+    and "spark" in inspect.signature(member).parameters
+}
+
+# Secrets come from the environment, where a list of processes doesn't show them.
+JDBC_OPTIONS = "PARCEL_LEDGER_JDBC_OPTIONS"
+CARRIER_CREDENTIALS = "PARCEL_LEDGER_CARRIER_CREDENTIALS"
+
+# No result depends on these settings: every job also runs on a session built elsewhere.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression costs more than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def age_band(text: str) -> tracking.AgeBand:
+    """A band written as NAME:MIN_DAYS:MAX_DAYS."""
+    name, min_days, max_days = text.split(":")
+    return tracking.AgeBand(name, int(min_days), int(max_days))
+
+
+def add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Give a command an option for each parameter of its job, of the type that the job declares."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    defaults = {"as_of": now.date(), "run_time": now}
+    converters = {date: date.fromisoformat, datetime: datetime.fromisoformat, tracking.AgeBand: age_band}
+    for name, parameter in inspect.signature(job).parameters.items():
+        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
+        if name == "service":
+            command.add_argument("--token-url", required=True)
+            command.add_argument("--tracking-url", required=True)
+            command.add_argument("--calls-per-second", type=float, default=2.0, help="default: %(default)s")
+        elif kind is bool:
+            command.add_argument(flag, action="store_true")
+        elif name not in ("spark", "jdbc_options"):
+            origin = typing.get_origin(kind)
+            value_kind = typing.get_args(kind)[0] if origin in (Sequence, UnionType) else kind
+            required = parameter.default is parameter.empty
+            command.add_argument(
+                flag,
+                type=converters.get(value_kind, value_kind),
+                nargs="*" if origin is Sequence else None,
+                required=required,
+                default=defaults.get(name, parameter.default),
+                help=None if required else "default: %(default)s",
+            )
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. Its report is logged, and its rows are shown or written as Parquet."""
+    parser = argparse.ArgumentParser(prog="parcel-ledger", description="Audit a parcel carrier's invoices with Spark.")
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in JOBS.items():
+        purpose, as_written = inspect.getdoc(job), argparse.RawDescriptionHelpFormatter
+        headline = purpose.splitlines()[0]
+        command = commands.add_parser(name, help=headline, description=purpose, formatter_class=as_written)
+        add_job_options(command, job)
+        command.add_argument("--output", help="a new folder for the returned rows, as Parquet")
+        command.add_argument("--show", type=int, default=20, help="rows to print without --output; default: 20")
+    options = vars(parser.parse_args(arguments))
+    name, output, shown_rows = options.pop("job"), options.pop("output"), options.pop("show")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("parcel_ledger").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"parcel-ledger {name}").config(map=SESSION_SETTINGS).getOrCreate()
+    try:
+        if "url" in options:
+            options["jdbc_options"] = json.loads(os.environ.get(JDBC_OPTIONS, "{}"))
+        if "token_url" in options:
+            pairs = [pair.partition(":") for pair in os.environ.get(CARRIER_CREDENTIALS, "").split()]
+            if not pairs:
+                raise ValueError(f"Set {CARRIER_CREDENTIALS} to id:secret pairs, separated by spaces")
+            options["service"] = tracking_service.TrackingService(
+                tracking_service.HttpTransport(options.pop("token_url"), options.pop("tracking_url")),
+                [tracking_service.Credentials(client_id, secret) for client_id, _, secret in pairs],
+                options.pop("calls_per_second"),
+            )
+        rows = JOBS[name](spark, **options)
+        if output:
+            rows.write.parquet(output)
+        else:
+            rows.show(shown_rows, truncate=60)
+    except (ValueError, AnalysisException, nightly.StepFailedError) as mistake:
+        print(f"{name}: {mistake}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and give null, never an error, on dirty text."""
+"""Column expressions that parse dirty text."""

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They hold the business rules and know no table or path."""
+"""DataFrame algorithms that several jobs share."""

@@ -1 +1 @@
-"""Batch jobs. Each composes operators, writes its outputs and returns its rows with a report."""
+"""Batch jobs. Each function reads its tables, transforms them, writes its outputs and returns its main rows."""

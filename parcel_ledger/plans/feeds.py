@@ -1,108 +1,175 @@
-"""Loads of the small feeds: shop orders, sensor readings and web API documents."""
-
-from __future__ import annotations
+"""Two small feeds: sensor readings, which may arrive late and more than once, and documents fetched from a web API."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-
-from parcel_ledger.concurrency import concurrently
-from parcel_ledger.functions.dates import clock_time
-from parcel_ledger.operators import api_documents, orders, sensors
-from parcel_ledger.operators.incremental import not_yet_loaded, since
-from parcel_ledger.operators.lineage import with_source
-from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
-
-LATEST_READINGS = 5
-
-
-def load_orders(run: Run, versions: DataFrame) -> JobResult:
-    """Replace the enriched orders, and rebuild the daily and per-customer tables from them."""
-    enriched = run.replace_table("orders", with_source(orders.enrich_orders(versions), "shop_orders", run.time))
-    totals, _, customers = concurrently(
-        partial(figures, orders.sales_totals(enriched)),
-        partial(refresh_daily_summary, run, enriched),
-        partial(refresh_customer_analytics, run, enriched),
-    )
-    tiers, best = concurrently(
-        partial(listing, orders.tier_summary(customers)), partial(listing, orders.top_customers(customers))
+from pyspark.sql.types import StructType
+
+from parcel_ledger import RUN_TIME
+from parcel_ledger.functions.parsing import parse_number, with_json_object
+from parcel_ledger.operators.balancing import number_rows
+from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir
+
+log = logging.getLogger(__name__)
+
+# Ids are read as text and converted afterwards, so that an odd one costs the id and not the document.
+USER_SCHEMA = """
+    struct<
+        id: string, name: string, username: string, email: string,
+        address: struct<
+            street: string, suite: string, city: string, zipcode: string, geo: struct<lat: string, lng: string>
+        >,
+        company: struct<name: string, catchPhrase: string, bs: string>
+    >
+"""
+POST_SCHEMA = "struct<id: string, userId: string, title: string, body: string>"
+
+# A word is a run of characters between ASCII white space.
+WORD = r"\S+"
+
+
+def sensor_incremental_load(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    cutoffs: Sequence[datetime] = (datetime(2026, 2, 24), datetime(2026, 2, 25), datetime(2026, 2, 26)),
+) -> DataFrame:
+    """Load sensor readings in runs that each go on from the cursor, and say which run loaded each reading.
+
+    There is one run for each of `cutoffs`, which sees only what was received before it, and a last
+    one that sees everything. The cursor is the greatest `read_at` in the target table itself, so a
+    stop cannot part the two. A late reading exactly at the cursor is loaded; one behind it never is.
+    """
+    table_dir = f"{target_dir or scratch_dir(spark)}/sensor_readings"
+    readings = spark.read.parquet(f"{source_dir}/sensor_readings.parquet")
+    schema = StructType(list(readings.schema)).add("load_run", "integer")
+    key = ["reading_id", "read_at"]
+    arrival = F.struct("received_at", *readings.drop(*key, "received_at").columns)
+
+    loaded = spark.read.schema(schema).parquet(*current_folders(spark, table_dir))
+    row_count, cursor, last_run = loaded.agg(F.count("*"), F.max("read_at"), F.max("load_run")).first()
+    for load_run, cutoff in enumerate([*cutoffs, None], (last_run or 0) + 1):
+        seen = readings.where(F.col("received_at") < cutoff.isoformat()) if cutoff else readings
+        new = seen.groupBy(*key).agg(F.min(arrival).alias("first")).select(*key, "first.*")
+        if cursor:
+            at_cursor = loaded.where(F.col("read_at") == cursor.isoformat())
+            new = new.where(F.col("read_at") >= cursor.isoformat()).join(at_cursor, key, "left_anti")
+
+        written = Observation()
+        new = new.withColumn("load_run", F.lit(load_run))
+        new = new.observe(written, F.count("*").alias("rows"), F.max("read_at").alias("newest"))
+        new.write.parquet(next_folder(spark, table_dir, append=True))
+
+        new_rows = written.get["rows"]
+        counts = {"rows_before": row_count, "new_rows": new_rows, "rows_after": row_count + new_rows}
+        log.info("Readings loaded: %s", {"load_run": load_run, **counts})
+        row_count, cursor = row_count + new_rows, written.get["newest"] or cursor
+        loaded = spark.read.schema(schema).parquet(*current_folders(spark, table_dir))
+
+    latest = loaded.orderBy(F.desc("read_at"), "reading_id").take(5)
+    log.info("Latest readings: %s", {"latest": [reading.asDict() for reading in latest]})
+    return loaded.select(*key, "received_at", "load_run")
+
+
+def sensor_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many distinct readings have each status as it is written, commonest first, with a label for display."""
+    counts = (
+        spark.read.parquet(f"{source_dir}/sensor_readings.parquet")
+        .groupBy("status")
+        .agg(F.count_distinct("reading_id").alias("readings"))
     )
-    return finish("orders", enriched, **totals, tiers=tiers, top_customers=best)
-
-
-def refresh_daily_summary(run: Run, enriched_orders: DataFrame) -> DataFrame:
-    """Replace the daily summary table and read it back."""
-    return run.replace_table("daily_order_summary", orders.daily_summary(enriched_orders))
-
-
-def refresh_customer_analytics(run: Run, enriched_orders: DataFrame) -> DataFrame:
-    """Replace the customer analytics table and read it back."""
-    return run.replace_table("customer_analytics", orders.customer_analytics(enriched_orders, run.as_of))
-
+    ranked = number_rows(counts, [F.desc("readings"), F.asc_nulls_last("status")], "rank_no")
+    return ranked.select("status", F.initcap("status").alias("status_label"), "readings", F.col("rank_no").cast("int"))
 
-def upsert_order_batch(run: Run, versions: DataFrame, batch_no: int) -> JobResult:
-    """Merge one batch of order versions into the table of current orders, and return that table."""
-    table = run.table("current_orders")
-    table.merge(orders.as_batch(versions, batch_no), "order_id", orders.upsert_orders)
-    return finish("upsert-orders", table.read(), batch_no=batch_no)
 
+def api_users_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Replace the users table with one flat row per fetched user document. Broken payloads are left out.
 
-def replay_order_batches(run: Run, versions: DataFrame, cuts: Sequence[datetime]) -> JobResult:
-    """Split order versions at the given update times, and merge the batches one after another."""
-    for batch_no, (start, end) in enumerate(zip([None, *cuts], [*cuts, None]), start=1):
-        result = upsert_order_batch(run, _before(since(versions, "updated_at", start), "updated_at", end), batch_no)
-    return result
-
-
-def load_readings(run: Run, readings: DataFrame) -> JobResult:
-    """Append the readings taken from the cursor on that aren't loaded yet, and return the whole table.
-
-    A reading that arrives after the cursor has passed its time is never loaded; the streaming
-    job is the one to use where that matters.
+    A position that lacks a readable coordinate has 0 for it.
     """
-    table = run.table("sensor_readings", cursor_column="read_at")
-    load_run, cursor = table.notes.get("load_runs", 0) + 1, table.cursor
-    if cursor:
-        readings = not_yet_loaded(readings, table.read(), "read_at", cursor, sensors.READING_KEY)
-    new_rows = table.append(
-        sensors.first_arrivals(readings).withColumn("load_run", F.lit(load_run)), notes={"load_runs": load_run}
+    records = spark.read.parquet(f"{source_dir}/api_records.parquet").where(F.col("endpoint") == "users")
+    has_position = F.col("user.address.geo").isNotNull()
+    latitude = F.coalesce(parse_number("user.address.geo.lat", "double"), F.lit(0.0))
+    longitude = F.coalesce(parse_number("user.address.geo.lng", "double"), F.lit(0.0))
+    written = Observation()
+    users = (
+        with_json_object(records, "user", F.col("payload"), USER_SCHEMA)
+        .where(F.col("user").isNotNull())
+        .select(
+            "record_id",
+            F.col("user.id").try_cast("bigint").alias("user_id"),
+            F.col("user.name").alias("full_name"),
+            "user.username",
+            "user.email",
+            F.col("user.address.street").alias("address_street"),
+            F.col("user.address.suite").alias("address_suite"),
+            F.col("user.address.city").alias("address_city"),
+            F.col("user.address.zipcode").alias("address_zipcode"),
+            F.when(has_position, latitude).alias("geo_lat"),
+            F.when(has_position, longitude).alias("geo_lng"),
+            F.col("user.company.name").alias("company_name"),
+            F.col("user.company.catchPhrase").alias("company_catchphrase"),
+            F.col("user.company.bs").alias("company_bs"),
+            F.get(F.split("user.email", "@"), 1).alias("email_domain"),
+            F.lit(run_time.isoformat()).cast("timestamp_ntz").alias("_extracted_at"),
+            F.lit("api_records").alias("_source_table"),
+        )
+        .observe(written, F.count("*").alias("users"))
     )
-    loaded = table.read()
-    recent = since(loaded, "read_at", cursor) if new_rows >= LATEST_READINGS else loaded
-    rows_after, latest = concurrently(loaded.count, partial(listing, sensors.latest_readings(recent, LATEST_READINGS)))
-    return finish(
-        "sensors",
-        loaded,
-        load_run=load_run,
-        rows_before=rows_after - new_rows,
-        rows_after=rows_after,
-        new_rows=new_rows,
-        latest=latest,
+    folder = next_folder(spark, f"{target_dir or scratch_dir(spark)}/users")
+    users.write.parquet(folder)
+    log.info("Users loaded: %s", written.get)
+    return spark.read.schema(users.schema).parquet(folder).drop("_extracted_at", "_source_table")
+
+
+def api_posts_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Replace the posts table with the readable post documents, their word counts and their title lengths."""
+    records = spark.read.parquet(f"{source_dir}/api_records.parquet").where(F.col("endpoint") == "posts")
+    written = Observation()
+    posts = (
+        with_json_object(records, "post", F.col("payload"), POST_SCHEMA)
+        .where(F.col("post").isNotNull())
+        .select(
+            "record_id",
+            F.col("post.id").try_cast("bigint").alias("post_id"),
+            F.col("post.userId").try_cast("bigint").alias("user_id"),
+            "post.title",
+            F.regexp_count("post.body", F.lit(WORD)).alias("word_count"),
+            F.length("post.title").alias("title_length"),
+            "post.body",
+            F.lit(run_time.isoformat()).cast("timestamp_ntz").alias("_extracted_at"),
+            F.lit("api_records").alias("_source_table"),
+        )
+        .observe(written, F.count("*").alias("posts"), F.avg("word_count").alias("mean_words"))
     )
+    folder = next_folder(spark, f"{target_dir or scratch_dir(spark)}/posts")
+    posts.write.parquet(folder)
+    log.info("Posts loaded: %s", written.get)
+    return spark.read.schema(posts.schema).parquet(folder).drop("body", "_extracted_at", "_source_table")
+
+
+def email_domain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of fetched users per e-mail domain, commonest first."""
+    records = spark.read.parquet(f"{source_dir}/api_records.parquet").where(F.col("endpoint") == "users")
+    counts = (
+        with_json_object(records, "user", F.col("payload"), "struct<email: string>")
+        .where(F.col("user").isNotNull())
+        .groupBy(F.get(F.split("user.email", "@"), 1).alias("email_domain"))
+        .agg(F.count("*").alias("user_count"))
+    )
+    return number_rows(counts, [F.desc("user_count"), F.asc_nulls_last("email_domain")], "rank_no")
 
 
-def replay_reading_loads(run: Run, readings: DataFrame, run_times: Sequence[datetime]) -> JobResult:
-    """Load the readings as runs at the given times would have seen them, and then all that are left."""
-    for run_time in [*run_times, None]:
-        result = load_readings(run, _before(readings, "received_at", run_time))
-    return result
-
-
-def load_users(run: Run, records: DataFrame) -> JobResult:
-    """Replace the users table with the flattened user documents."""
-    table = run.table("users")
-    user_count = table.replace(with_source(api_documents.users(records), "api_records", run.time))
-    return finish("users", table.read(), users=user_count)
-
-
-def load_posts(run: Run, records: DataFrame) -> JobResult:
-    """Replace the posts table with the post documents and their sizes."""
-    posts = run.replace_table("posts", with_source(api_documents.posts(records), "api_records", run.time))
-    return finish("posts", posts, **figures(api_documents.post_totals(posts)))
-
-
-def _before(rows: DataFrame, time_column: str, end: datetime | None) -> DataFrame:
-    return rows if end is None else rows.where(F.col(time_column) < clock_time(end))
+def post_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of fetched posts, and the mean length in words of those that have a body."""
+    records = spark.read.parquet(f"{source_dir}/api_records.parquet").where(F.col("endpoint") == "posts")
+    return with_json_object(records, "post", F.col("payload"), "struct<body: string>").agg(
+        F.count("post").alias("posts"), F.avg(F.regexp_count("post.body", F.lit(WORD))).alias("mean_words")
+    )

@@ -1,148 +1,469 @@
-"""Jobs that land invoice lines from the source. All of them pass on columns they don't know."""
+"""Jobs that land invoice lines from the source table.
 
-from __future__ import annotations
+The source has no key, sends some rows twice, and is far wider than the columns named here, so
+every load keeps repeated rows and passes on the columns it doesn't know. The cursor of the
+incremental loads is the greatest `import_time` in the landed table itself: rows and cursor are
+committed by the same write and cannot disagree after a stop.
+"""
 
-from datetime import datetime
+import logging
+import uuid
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_ledger.concurrency import concurrently
-from parcel_ledger.functions.text import is_filled
-from parcel_ledger.functions.windows import DateWindow
-from parcel_ledger.operators.incremental import latest_import_per_invoice, not_yet_loaded, since
-from parcel_ledger.operators.invoice_dates import daily_spread, extent
-from parcel_ledger.operators.invoice_selection import in_window, tracking_numbers, with_tidy_dates
-from parcel_ledger.operators.lineage import new_load_id, with_lineage, with_source
-from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
-from parcel_ledger.sources.catalog import Catalog
-from parcel_ledger.sources.tables import Table, WriteMode, Written
-from parcel_ledger.workspace import materialize
+from parcel_ledger import AS_OF, RUN_TIME
+from parcel_ledger.functions.parsing import dated_between, parse_date, parse_number, standardize_date
+from parcel_ledger.operators.balancing import salt_hot_keys
+from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, next_folder, scratch_dir, table_paths
 
-SOURCE_TABLE = "invoice_lines"
-LANDED_TABLE = "landed_invoices"
-KEYLESS_TABLE = "keyless_invoice_lines"
-SNAPSHOT_TABLE = "window_snapshot"
-SNAPSHOT_NUMBERS_TABLE = "window_tracking_numbers"
-PERIOD_TABLE = "period_invoices"
-REMOTE_WINDOW_TABLE = "remote_invoice_window"
+log = logging.getLogger(__name__)
 
-CURSOR_COLUMN = "import_time"
+# The columns of a line that the loads hand back to their caller.
+LINE_COLUMNS = (
+    "invoice_number",
+    "account_number",
+    "tracking_number",
+    "invoice_date",
+    "transaction_date",
+    "shipment_date",
+    "charge_description",
+    "net_amount",
+    "import_time",
+)
+# The date columns that are landed as yyyy-MM-dd.
+TIDIED_DATES = ("invoice_date", "transaction_date")
 
-# Windows in days back. Labels can be voided for 90 days, and the nightly window lies just inside that limit.
-VOIDABLE_DAYS = (89, 1)
-EXTRACT_DAYS = (89, 79)
+WRITE_MODES = ("replace", "append", "merge")
 
+# The hour at which the nightly extraction starts, and how the load id of a night that is caught up begins.
+NIGHTLY_HOUR = 2
+CATCH_UP_LOAD = "catch-up-"
 
-def landed_table(run: Run) -> Table:
-    return run.table(LANDED_TABLE, CURSOR_COLUMN)
 
+def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
+    """Of imported lines with tidy dates, those that a landed table's cursor has yet to pass.
+
+    Many lines share an import time, and the last load may have stopped among them. So a line
+    exactly at the cursor is new unless a landed row equals it in every source column. Only that
+    one instant is compared; nulls are equal, and so is a column that the landed table lacks.
+    """
+    if not landed_paths:
+        return lines
+    spark, import_time = lines.sparkSession, F.col("import_time")
+    # Columns may come and go, but one that changed its type would make the table unreadable.
+    landed_types = dict(spark.read.parquet(landed_paths[-1]).dtypes)
+    for name, new_type in lines.dtypes:
+        if landed_types.get(name, new_type) != new_type:
+            raise ValueError(f"Column {name} is landed as {landed_types[name]} and cannot take {new_type}")
+
+    landed = spark.read.schema(lines.schema).parquet(*landed_paths)
+    cursor = landed.agg(F.max(import_time)).first()[0]
+    if cursor is None:
+        return lines
+
+    # The increment is a sliver of the source. It is read once and gathered into partitions of a useful size.
+    increment = lines.where(import_time >= cursor.isoformat()).hint("rebalance").checkpoint()
+    at_cursor = import_time == cursor.isoformat()
+    tied = increment.where(at_cursor).select(F.struct("*").alias("line"))
+    known = landed.where(at_cursor).select(F.struct("*").alias("line")).distinct()
+    tied, known = salt_hot_keys(tied, known, "line")
+    return increment.where(~at_cursor).unionByName(tied.join(known, ["line", "salt"], "left_anti").select("line.*"))
 
-def unloaded_lines(lines: DataFrame, target: Table, not_before: datetime | None = None) -> DataFrame:
-    """Of lines with tidy dates, those from the target's cursor on that the target doesn't hold yet."""
-    if target.cursor is None or (not_before and not_before > target.cursor):
-        return since(lines, CURSOR_COLUMN, not_before)
-    return not_yet_loaded(lines, target.read(), CURSOR_COLUMN, target.cursor, identity=lines.columns)
 
+def invoice_incremental_extract(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 79,
+    force_full: bool = False,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Land the date window's newly imported lines, then publish the window's snapshot.
 
-def extract_invoices(
-    run: Run, source: DataFrame, window: DateWindow | None = None, force_full: bool = False
-) -> JobResult:
-    """The nightly extraction: land the window's newly imported lines, then publish the window's snapshot.
+    Labels can be voided for 90 days, and the window lies just inside that limit. On the first run
+    the target starts as a copy of the source's landed table, if there is one. With `force_full`
+    the cursor is ignored and the window's lines replace the landed table.
 
-    With `force_full`, the cursor is ignored and the window's lines replace the landed table.
-    The rows returned are the snapshot's, with `is_new` for those that this run brought.
+    Returns the snapshot, with `is_new` for the lines that this run brought.
     """
-    window = window or run.days_back(*EXTRACT_DAYS)
-    landed, load_id = landed_table(run), new_load_id(run.time)
-    lines = with_tidy_dates(in_window(source, window))
-    if force_full:
-        lines, earlier, commit = since(lines, CURSOR_COLUMN, None), [], landed.replace
-    else:
-        earlier = [in_window(landed.read(), window)] if landed.exists else []
-        lines, commit = unloaded_lines(lines, landed, not_before=window.start_time), landed.append
-    new_lines = landed.stage(with_lineage(lines, SOURCE_TABLE, run.time, load_id))
-    commit(new_lines)
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    landed_dir = f"{target_dir}/landed_invoices"
+    first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
 
-    # All new lines lie in the window, so the snapshot shares their folder instead of writing them again.
-    snapshot = _publish(run, window, *earlier, new_lines)
-    return finish(
-        "extract",
-        snapshot.rows.withColumn("is_new", F.col("_load_id").eqNullSafe(load_id)),
-        load_id=load_id,
-        new_lines=new_lines.row_count,
-        cursor=landed.cursor,
-        snapshot=snapshot.report,
+    lines = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(dated_between("transaction_date", first_day, last_day) & F.col("import_time").isNotNull())
+        .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     )
+    if not force_full:
+        landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
+        if landed_paths and not current_folders(spark, landed_dir):
+            spark.read.parquet(*landed_paths).write.parquet(next_folder(spark, landed_dir))
+        lines = _unloaded_lines(lines.where(F.col("import_time") >= first_day.isoformat()), landed_paths)
+
+    load_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    written = Observation()
+    new_lines = lines.withColumns(
+        {
+            "_extracted_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
+            "_source_table": F.lit("invoice_lines"),
+            "_load_id": F.lit(load_id),
+            "_row_id": F.uuid(),
+        }
+    ).observe(written, F.count("*").alias("new_lines"), F.max("import_time").alias("newest_import"))
+    new_lines.write.parquet(next_folder(spark, landed_dir, append=not force_full))
+    log.info("Invoice lines landed: %s", {"load_id": load_id, **written.get})
 
+    window_snapshot_export(spark, source_dir, target_dir, as_of, start_days, end_days)
+    snapshot = spark.read.parquet(*current_folders(spark, f"{target_dir}/window_snapshot"))
+    return snapshot.select(*LINE_COLUMNS, F.col("_load_id").eqNullSafe(load_id).alias("is_new"))
 
-def publish_snapshot(run: Run, landed: DataFrame, window: DateWindow | None = None) -> JobResult:
-    """Replace the snapshot with the landed rows of the window, and list their distinct tracking numbers beside it."""
-    window = window or run.days_back(*EXTRACT_DAYS)
-    return _publish(run, window, in_window(landed, window))
 
+def invoice_full_reload(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 79,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run the extraction with `force_full`, and return the reloaded table with its lineage.
 
-def _publish(run: Run, window: DateWindow, *parts: DataFrame | Written) -> JobResult:
-    snapshot = run.replace_table(SNAPSHOT_TABLE, *parts)
-    report, _ = concurrently(
-        lambda: figures(extent(snapshot)),
-        lambda: run.table(SNAPSHOT_NUMBERS_TABLE).replace(tracking_numbers(snapshot)),
+    This is the way to fetch lines that the cursor has passed over. The cursor then stands at the
+    newest reloaded import.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    invoice_incremental_extract(
+        spark, source_dir, target_dir, as_of, start_days, end_days, force_full=True, run_time=run_time
     )
-    return finish("snapshot", snapshot, window=window.label, **report)
+    landed = spark.read.parquet(*current_folders(spark, f"{target_dir}/landed_invoices"))
+    return landed.select(*LINE_COLUMNS, "_source_table", "_load_id", "_row_id")
 
 
-def load_invoices(run: Run, source: DataFrame, mode: WriteMode | str = WriteMode.APPEND) -> JobResult:
-    """Load lines of any date into the landed table, and return that table.
+def window_snapshot_export(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 79,
+) -> DataFrame:
+    """Replace the snapshot table with the landed lines of the date window.
 
+    Later steps read this small table instead of the landed one. Its distinct tracking numbers are
+    listed in a table beside it.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir), mergeSchema=True)
+    in_window = dated_between("transaction_date", as_of - timedelta(start_days), as_of - timedelta(end_days))
+
+    day, extent = parse_date("transaction_date"), Observation()
+    window_lines = landed.where(in_window).observe(
+        extent,
+        F.count("*").alias("row_count"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count(F.when(F.trim("tracking_number") != "", 1)).alias("tracking_rows"),
+    )
+    folder = next_folder(spark, f"{target_dir}/window_snapshot")
+    window_lines.write.parquet(folder)
+    snapshot = spark.read.schema(landed.schema).parquet(folder)
+
+    listed = Observation()
+    numbers = (
+        snapshot.where(F.trim("tracking_number") != "")
+        .select("tracking_number")
+        .distinct()
+        .observe(listed, F.count("*").alias("tracking_numbers"))
+    )
+    numbers.write.parquet(next_folder(spark, f"{target_dir}/window_tracking_numbers"))
+    log.info("Snapshot published: %s", extent.get | listed.get)
+
+    return snapshot.select(
+        "_row_id",
+        "invoice_number",
+        "account_number",
+        "tracking_number",
+        "transaction_date",
+        "net_amount",
+        "import_time",
+        "_load_id",
+    )
+
+
+def invoice_merge_load(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    mode: str = "merge",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Load lines of any date into the landed table, and say of each invoice how the load changed it.
+
+    The modes are:
+    - merge: each invoice imported since the cursor takes the place of its landed lines. Lines
+      without an invoice number cannot be merged and go to a table of their own.
+    - append: the lines imported since the cursor are added.
     - replace: all imported lines take the table's place.
-    - append: the lines imported since the last load are added.
-    - merge: each invoice imported since the last load takes the place of its landed lines.
-      Lines without an invoice number cannot be merged and go to a table of their own.
+
+    Returns one row per invoice of the loaded table, marked inserted, replaced, extended or kept.
     """
-    mode, landed, load_id = WriteMode(mode), landed_table(run), new_load_id(run.time)
-    lines = with_tidy_dates(source)
+    if mode not in WRITE_MODES:
+        raise ValueError(f"The mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    landed_dir, keyless_dir = f"{target_dir}/landed_invoices", f"{target_dir}/keyless_invoice_lines"
+    load_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    lineage = {
+        "_extracted_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
+        "_source_table": F.lit("invoice_lines"),
+        "_load_id": F.lit(load_id),
+    }
 
-    def traced(rows: DataFrame) -> DataFrame:
-        return with_lineage(rows, SOURCE_TABLE, run.time, load_id)
+    lines = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("import_time").isNotNull())
+        .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
+    )
+    landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
+    landed = spark.read.parquet(*landed_paths, mergeSchema=True) if landed_paths else lines.limit(0)
 
-    if mode is WriteMode.REPLACE:
-        report = {"new_lines": landed.replace(traced(since(lines, CURSOR_COLUMN, None)))}
-    elif mode is WriteMode.APPEND:
-        report = {"new_lines": landed.append(traced(unloaded_lines(lines, landed)))}
+    if mode == "replace":
+        batch, carried_over = lines, lines.limit(0)
+    elif mode == "append":
+        batch = _unloaded_lines(lines, landed_paths)
+        carried_over = lines.limit(0) if current_folders(spark, landed_dir) else landed
     else:
-        key, batch = "invoice_number", since(lines, CURSOR_COLUMN, landed.cursor)
+        cursor = landed.agg(F.max("import_time")).first()[0]
+        imported = lines.where(F.col("import_time") >= cursor.isoformat()) if cursor else lines
+        has_key = F.col("invoice_number").isNotNull() & (F.col("invoice_number") != "")
+
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
-        keyless = run.table(KEYLESS_TABLE, CURSOR_COLUMN)
-        report = {"keyless_lines": keyless.append(traced(unloaded_lines(batch.where(~is_filled(key)), keyless)))}
-        report["new_lines"] = landed.replace_keys(traced(latest_import_per_invoice(batch.where(is_filled(key)))), key)
-    return finish("load", landed.read(), mode=mode, load_id=load_id, cursor=landed.cursor, **report)
-
-
-def extract_period(run: Run, source: DataFrame, period: DateWindow) -> JobResult:
-    """Replace the period table with all imported lines of the period, unchanged, and return their spread over days."""
-    table = run.table(PERIOD_TABLE)
-    lines = since(in_window(source, period), CURSOR_COLUMN, None)
-    row_count = table.replace(with_source(lines, SOURCE_TABLE, run.time))
-    spread = materialize(daily_spread(table.read()))
+        keyless = _unloaded_lines(imported.where(~has_key), current_folders(spark, keyless_dir))
+        keyless.withColumns(lineage).write.parquet(next_folder(spark, keyless_dir, append=True))
+
+        keyed = imported.where(has_key)
+        latest = keyed.groupBy("invoice_number").agg(F.max("import_time").alias("import_time")).checkpoint()
+        keyed, imports = salt_hot_keys(keyed, latest, "invoice_number", "import_time")
+        batch = keyed.join(imports, ["invoice_number", "import_time", "salt"], "left_semi").drop("salt")
+        stored, merged = salt_hot_keys(landed, latest.select("invoice_number"), "invoice_number")
+        carried_over = stored.join(merged, ["invoice_number", "salt"], "left_anti").drop("salt")
+
+    new_lines = batch.withColumns({**lineage, "_row_id": F.uuid()})
+    folder = next_folder(spark, landed_dir, append=mode == "append")
+    carried_over.unionByName(new_lines, allowMissingColumns=True).write.parquet(folder)
+    log.info("Invoice lines loaded: %s", {"mode": mode, "load_id": load_id, "folder": folder})
+
+    invoices = (
+        spark.read.schema(new_lines.schema)
+        .parquet(*current_folders(spark, landed_dir))
+        .groupBy("invoice_number")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max("import_time").alias("last_import"),
+            F.sum(parse_number("net_amount")).cast("decimal(38,3)").alias("net_total"),
+            F.bool_or(F.col("_load_id") == load_id).alias("is_loaded"),
+        )
+    )
+    earlier = landed.select("invoice_number").distinct().withColumn("was_landed", F.lit(True))
+    change_kind = (
+        F.when(F.col("is_loaded") & F.col("was_landed"), "extended" if mode == "append" else "replaced")
+        .when(F.col("is_loaded"), "inserted")
+        .otherwise("kept")
+    )
+    return invoices.join(earlier, "invoice_number", "left").select(
+        "invoice_number", "line_count", "last_import", "net_total", change_kind.alias("change_kind")
+    )
+
+
+def half_year_extract(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    first_day: date = date(2025, 7, 1),
+    last_day: date = date(2025, 12, 31),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Replace the period table with all imported lines of a period, and return their spread over days.
+
+    The table is an archive, so the dates stay as the source wrote them.
+    """
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    lines = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(dated_between("transaction_date", first_day, last_day) & F.col("import_time").isNotNull())
+        .withColumn("_extracted_at", F.lit(run_time.isoformat()).cast("timestamp_ntz"))
+        .withColumn("_source_table", F.lit("invoice_lines"))
+    )
+    folder = next_folder(spark, f"{target_dir}/period_invoices")
+    lines.write.parquet(folder)
+
+    spread = (
+        spark.read.schema(lines.schema)
+        .parquet(folder)
+        .withColumn("transaction_day", parse_date("transaction_date"))
+        .groupBy("transaction_day")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("transaction_date").alias("spellings"),
+            F.count_distinct(F.nullif("tracking_number", F.lit(""))).alias("tracking_numbers"),
+        )
+        .checkpoint()
+    )
     # At most one row per day of the period.
-    days = sorted(listing(spread.select("transaction_day", "line_count")), key=lambda day: day["transaction_day"])
-    return finish(
-        "extract-period",
-        spread,
-        row_count=row_count,
-        column_count=len(table.schema),
-        first_day=days[0]["transaction_day"] if days else None,
-        last_day=days[-1]["transaction_day"] if days else None,
-        distinct_days=len(days),
-        newest_days=days[::-1][:10],
-    )
-
-
-def extract_remote_window(
-    run: Run, database: Catalog, table_name: str = SOURCE_TABLE, window: DateWindow | None = None
-) -> JobResult:
-    """Copy the window's lines out of the remote database, which is read once, with the columns it has."""
-    window = window or run.days_back(*EXTRACT_DAYS)
-    lines = database.read_window(table_name, window)
-    copy = run.replace_table(REMOTE_WINDOW_TABLE, with_source(with_tidy_dates(lines), table_name, run.time))
-    return finish("extract-remote", copy, window=window.label, columns=lines.columns, **figures(extent(copy)))
+    lines_by_day = dict(spread.select("transaction_day", "line_count").collect())
+    report = {
+        "row_count": sum(lines_by_day.values()),
+        "column_count": len(lines.columns),
+        "first_day": min(lines_by_day, default=None),
+        "last_day": max(lines_by_day, default=None),
+        "distinct_days": len(lines_by_day),
+        "newest_days": sorted(lines_by_day.items(), reverse=True)[:10],
+    }
+    log.info("Period extracted: %s", report)
+    return spread
+
+
+def extract_catch_up(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    first_run: date = AS_OF - timedelta(13),
+    last_run: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 79,
+) -> DataFrame:
+    """Run the missed nightly extractions from `first_run` to `last_run`, and return a row per night.
+
+    Each night starts from the cursor that the night before left, which suggests one pass over the
+    source per night. But a night's cursor depends only on the newest import it sees. So one
+    aggregate settles all cursors, and one more pass hands each line to the first night that would
+    have loaded it. The nights are then appended one by one, and a restart skips those that were.
+
+    A night's `skipped_lines` are in its window but were imported before its cursor, so only a full
+    reload will fetch them. Unlike the nightly job, this one leaves an empty target to start empty.
+    """
+    if first_run > last_run:
+        raise ValueError(f"The runs cannot start on {first_run} and end on {last_run}")
+    staging_dir = scratch_dir(spark)
+    landed_dir = f"{target_dir or scratch_dir(spark)}/landed_invoices"
+    nights = [first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1)]
+    import_time, run_date = F.col("import_time"), F.col("run_date")
+
+    # A line is seen on the nights whose window holds its day, from the first one that starts after its import.
+    day = parse_date("transaction_date")
+    after_import = F.date_add((import_time - timedelta(hours=NIGHTLY_HOUR)).cast("date"), 1)
+    visibility = {
+        "_seen_from": F.greatest(F.date_add(day, end_days), after_import),
+        "_seen_until": F.date_add(day, start_days),
+    }
+    is_seen = run_date.between(F.col("_seen_from"), F.col("_seen_until"))
+    each_night = F.explode(F.sequence(F.lit(first_run), F.lit(last_run)))
+    loaded_on = F.when(F.col("_load_id").startswith(CATCH_UP_LOAD), F.col("_extracted_at").cast("date"))
+
+    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet").where(
+        dated_between("transaction_date", first_run - timedelta(start_days), last_run - timedelta(end_days))
+        & import_time.isNotNull()
+    )
+    seen = (
+        lines.withColumns(visibility)
+        .groupBy(*visibility)
+        .agg(F.count("*").alias("lines"), F.max(import_time).alias("newest"))
+        .withColumn("run_date", each_night)
+        .where(is_seen)
+        .groupBy("run_date")
+        .agg(F.sum("lines").alias("window_lines"), F.max("newest").alias("newest"))
+        .checkpoint()
+    )
+
+    landed_schema = "transaction_date string, import_time timestamp_ntz, _extracted_at timestamp_ntz, _load_id string"
+    landed_paths = current_folders(spark, landed_dir)
+    landed = spark.read.schema(landed_schema).parquet(*landed_paths)
+    cursor, last_finished = landed.agg(F.max(import_time), F.max(loaded_on)).first()
+    unfinished = [night for night in nights if last_finished is None or night > last_finished]
+
+    newest_seen = dict(seen.select("run_date", "newest").collect())
+    loads_from = []
+    for night in unfinished:
+        window_start = datetime.combine(night - timedelta(start_days), time.min)
+        loads_from.append(max(cursor or window_start, window_start))
+        if night in newest_seen and newest_seen[night] >= loads_from[-1]:
+            cursor = newest_seen[night]
+
+    schedule = F.arrays_zip(
+        F.lit(unfinished).cast("array<date>").alias("night"),
+        F.lit([start.isoformat() for start in loads_from]).cast("array<timestamp_ntz>").alias("loads_from"),
+    )
+    takers = F.filter(
+        schedule,
+        lambda run: run["night"].between(F.col("_seen_from"), F.col("_seen_until")) & (import_time >= run["loads_from"]),
+    )
+    due = (
+        _unloaded_lines(lines.withColumns({name: standardize_date(name) for name in TIDIED_DATES}), landed_paths)
+        .withColumns(visibility)
+        .withColumn("_night", F.explode(F.slice(takers["night"], 1, 1)))
+        .withColumns(
+            {
+                "_extracted_at": F.col("_night").cast("timestamp_ntz") + timedelta(hours=NIGHTLY_HOUR),
+                "_source_table": F.lit("invoice_lines"),
+                "_load_id": F.concat(F.lit(CATCH_UP_LOAD), F.col("_night").cast("string")),
+                "_row_id": F.uuid(),
+            }
+        )
+        .drop(*visibility)
+    )
+    due.write.partitionBy("_night").parquet(staging_dir)
+    staged = spark.read.schema(due.schema).parquet(staging_dir)
+    for night in unfinished:
+        staged.where(F.col("_night") == night).drop("_night").write.parquet(next_folder(spark, landed_dir, append=True))
+    log.info("Nights caught up: %s", {"nights": len(nights), "nights_run": len(unfinished), "cursor": cursor})
+
+    held = (
+        spark.read.schema(landed_schema)
+        .parquet(*current_folders(spark, landed_dir))
+        .withColumns({**visibility, "loaded_on": loaded_on})
+        .groupBy(*visibility, "loaded_on")
+        .agg(F.count("*").alias("lines"), F.max(import_time).alias("newest"))
+        .withColumn("run_date", each_night)
+        .where(F.col("loaded_on").isNull() | (F.col("loaded_on") <= run_date))
+        .groupBy("run_date")
+        .agg(
+            F.sum(F.when(F.col("loaded_on") == run_date, F.col("lines"))).alias("loaded_lines"),
+            F.sum(F.when(is_seen, F.col("lines"))).alias("held_in_window"),
+            F.sum("lines").alias("total_lines"),
+            F.max("newest").alias("cursor_after"),
+        )
+    )
+    return (
+        spark.range(1)
+        .select(each_night.alias("run_date"))
+        .join(seen, "run_date", "left")
+        .join(held, "run_date", "left")
+        .fillna(0)
+        .select(
+            "run_date",
+            "window_lines",
+            "loaded_lines",
+            F.greatest(F.col("window_lines") - F.col("held_in_window"), F.lit(0)).alias("skipped_lines"),
+            "total_lines",
+            "cursor_after",
+        )
+    )
+
+
+def compact_table(spark: SparkSession, target_dir: str, table: str = "landed_invoices") -> DataFrame:
+    """Rewrite a target table that many small appends have spread out as one folder of evenly sized files."""
+    table_dir = f"{target_dir}/{table}"
+    folders = current_folders(spark, table_dir)
+    if not folders:
+        raise ValueError(f"There is no table at {table_dir}")
+    compacted = next_folder(spark, table_dir)
+    spark.read.parquet(*folders, mergeSchema=True).hint("rebalance").write.parquet(compacted)
+    return spark.read.parquet(compacted)

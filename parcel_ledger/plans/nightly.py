@@ -1,87 +1,149 @@
-"""The nightly run: extract invoices, refresh logins, find label-only shipments, build the void work list.
+"""The nightly run, from the extraction of invoices to the void work list, and the archive of what each run produced.
 
-Steps hand over only through the tables and exports in the run's folder, so any of them can be
-run by itself, and a run that stopped can simply be started again.
+Archived rows lie in `<target>/archive/run_ts=<run>/step_name=<step>/revision=<time of writing>`.
+Archiving a step of a run again adds a revision that supersedes that folder's earlier ones, so other
+runs are untouched and a stopped attempt destroys nothing.
 """
 
-from __future__ import annotations
+import logging
+import time
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcel_ledger.concurrency import background
-from parcel_ledger.errors import StepFailedError
-from parcel_ledger.operators.void_work import LIST_NAME
-from parcel_ledger.plans.archiving import archive_step
-from parcel_ledger.plans.invoice_loads import EXTRACT_DAYS, SNAPSHOT_TABLE, SOURCE_TABLE, extract_invoices
-from parcel_ledger.plans.label_filter import FILTER_DAYS, filter_label_only
-from parcel_ledger.plans.run import JobResult, Run, finish, log
-from parcel_ledger.plans.table_copies import LOGIN_TABLE, replicate_logins
-from parcel_ledger.plans.tracking import RESPONSE_TABLE
-from parcel_ledger.plans.voiding import STATE_TABLE, build_work_list
-from parcel_ledger.sources import archive
-from parcel_ledger.sources.catalog import Catalog
+from parcel_ledger import AS_OF, RUN_TIME
+from parcel_ledger.plans.exports import login_table_replicate
+from parcel_ledger.plans.invoice_loads import invoice_incremental_extract
+from parcel_ledger.plans.label_only import LIST_NAME, label_only_filter
+from parcel_ledger.plans.voiding import void_work_list
+from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, scratch_dir
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Step:
-    job: Callable[[Run, Catalog], JobResult]
-    archive_as: str
-    essential: bool = True
-
-
-def _extract(run: Run, source: Catalog) -> JobResult:
-    window = run.days_back(*EXTRACT_DAYS)
-    return extract_invoices(run, source.read_window(SOURCE_TABLE, window), window)
-
-
-def _refresh_logins(run: Run, source: Catalog) -> JobResult:
-    return replicate_logins(run, source.read(LOGIN_TABLE))
-
-
-def _filter(run: Run, source: Catalog) -> JobResult:
-    return filter_label_only(run, run.table(SNAPSHOT_TABLE).read(), run.read(RESPONSE_TABLE, source))
-
+# The steps of a night in order, each with the name of its folder in the archive.
+STEPS = {
+    "extract": "step1_extract",
+    "logins": "step2_logins",
+    "filter": "step3_label_filter",
+    "work-list": "step4_void_automation",
+}
 
-def _list_work(run: Run, source: Catalog) -> JobResult:
-    state = run.read_if_any(STATE_TABLE, source)
-    # Only a list of tonight's window will do: a night without candidates must not pick up last night's.
-    tonight = f"{LIST_NAME}_{run.days_back(*FILTER_DAYS).label}_*.csv"
-    return build_work_list(run, run.export_folder, run.table(LOGIN_TABLE).read(), state, list_name=tonight)
+# The nightly filter looks at the parcels whose 90 days for voiding are about to end.
+FILTER_DAYS = (89, 88)
 
 
-STEPS = {
-    "extract": Step(_extract, archive.EXTRACT_STEP),
-    "logins": Step(_refresh_logins, archive.LOGIN_STEP, essential=False),
-    "filter": Step(_filter, archive.FILTER_STEP),
-    "work-list": Step(_list_work, archive.VOID_STEP),
-}
+class StepFailedError(RuntimeError):
+    """A step that the later ones cannot do without has failed."""
 
 
-def run_nightly(run: Run, source: Catalog, steps: Sequence[str] = tuple(STEPS)) -> JobResult:
-    """Run the given steps, archiving each one's rows, and return the rows of the last.
+def daily_void_run(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    steps: Sequence[str] = tuple(STEPS),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The whole night: extract invoices, refresh logins, find label-only shipments and build the void work list.
 
-    Yesterday's logins are better than no run, and the archive is only a record, so a failure of
-    either is a warning. Any other failure stops the run.
+    Steps hand over only through the tables and exports in the target folder, so any of them can be
+    run by itself, and a run that stopped can simply be started again. Yesterday's logins are better
+    than no run, and the archive is only a record, so a failure of either is a warning. Any other
+    failure stops the run. Returns the rows of the last step.
     """
-    rows, reports, archiving, failures = run.spark.range(0).select(), {}, {}, {}
-    # Later steps don't wait for the archive. It has one worker, because it takes one writer at a time.
-    with background(workers=1) as start:
-        for name, step in [(name, STEPS[name]) for name in steps]:
-            try:
-                result = step.job(run, source)
-            except Exception as failure:
-                if step.essential:
-                    raise StepFailedError(f"The {name} step failed: {failure}") from failure
-                failures[f"The {name} step failed"] = failure
+    if not steps or not set(steps) <= STEPS.keys():
+        raise ValueError(f"The steps must be some of {', '.join(STEPS)}")
+    target_dir = target_dir or scratch_dir(spark)
+    # Only a list of tonight's window will do: a night without candidates must not pick up last night's.
+    first_day, last_day = (as_of - timedelta(days) for days in FILTER_DAYS)
+    tonights_list = f"{LIST_NAME}_{first_day:%Y%m%d}_to_{last_day:%Y%m%d}_*.csv"
+
+    rows = spark.range(0).select()
+    for step in (name for name in STEPS if name in steps):
+        try:
+            if step == "extract":
+                rows = invoice_incremental_extract(spark, source_dir, target_dir, as_of, run_time=run_time)
+                output = spark.read.parquet(*current_folders(spark, f"{target_dir}/window_snapshot"))
+            elif step == "logins":
+                output = rows = login_table_replicate(spark, source_dir, target_dir, run_time)
+            elif step == "filter":
+                snapshot = current_folders(spark, f"{target_dir}/window_snapshot")
+                if not snapshot:
+                    raise FileNotFoundError("no snapshot has been published yet")
+                output = rows = label_only_filter(
+                    spark, source_dir, target_dir, as_of, *FILTER_DAYS, lines_path=snapshot[0], run_time=run_time
+                )
             else:
-                rows, reports[name] = result.rows, result.report
-                archiving[name] = start(partial(archive_step, run, step.archive_as, rows))
-
-    for name, archived in archiving.items():
-        if archived.exception():
-            failures[f"Archiving the {name} step failed"] = archived.exception()
-    for message, failure in failures.items():
-        log.warning("%s; the run went on without it", message, exc_info=failure)
-    return finish("nightly", rows, steps=reports, notice="; ".join(failures))
+                logins = current_folders(spark, f"{target_dir}/account_logins")
+                if not logins:
+                    raise FileNotFoundError("the logins have never been copied")
+                rows = void_work_list(
+                    spark,
+                    source_dir,
+                    target_dir,
+                    list_name=tonights_list,
+                    list_dir=f"{target_dir}/exports",
+                    logins_path=logins[0],
+                    run_time=run_time,
+                )
+                output = spark.read.parquet(*current_folders(spark, f"{target_dir}/void_work_list"))
+        except Exception as failure:
+            if step != "logins":
+                raise StepFailedError(f"The {step} step failed: {failure}") from failure
+            log.warning("The logins step failed; the run goes on with the earlier copy", exc_info=True)
+            continue
+
+        try:
+            run_dir = f"{target_dir}/archive/run_ts={run_time:%Y-%m-%d_%H-%M-%S}"
+            output.write.parquet(f"{run_dir}/step_name={STEPS[step]}/revision={time.time_ns()}")
+        except Exception:
+            log.warning("Archiving the %s step failed; the run goes on without it", step, exc_info=True)
+    return rows
+
+
+def run_archive(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Archive the outputs of all past nightly runs by run and step, and count what the archive holds.
+
+    The rows of one calendar day form a run, which is named by that day's earliest time in any of the tables.
+    """
+    ensure_checkpoint_dir(spark)
+    archive_dir = f"{target_dir or scratch_dir(spark)}/archive"
+    landed = spark.read.parquet(f"{source_dir}/landed_invoices.parquet")
+    requests = spark.read.parquet(f"{source_dir}/void_requests.parquet")
+    attempts = spark.read.parquet(f"{source_dir}/void_attempts.parquet")
+
+    # The name is cut from the time's text, because `date_format` would move times that the session's zone skips.
+    runs = (
+        landed.select(F.col("_extracted_at").alias("time"))
+        .union(requests.select("file_modified_at"))
+        .union(attempts.select("run_started_at"))
+        .groupBy(F.col("time").cast("date").alias("run_day"))
+        .agg(F.translate(F.min("time").cast("string").substr(1, 19), " :", "_-").alias("run_ts"))
+        .checkpoint()
+    )
+    outputs = [
+        (STEPS["extract"], landed, "_extracted_at"),
+        (STEPS["filter"], requests, "file_modified_at"),
+        (STEPS["work-list"], attempts, "run_started_at"),
+    ]
+    revision = time.time_ns()
+    for step_name, rows, time_column in outputs:
+        # There is one run per day, so the calendar bounds the broadcast, and no archived row is shuffled.
+        placed = (
+            rows.join(F.broadcast(runs), F.col(time_column).cast("date") == F.col("run_day"))
+            .drop("run_day")
+            .withColumns({"step_name": F.lit(step_name), "revision": F.lit(revision)})
+        )
+        placed.write.mode("append").partitionBy("run_ts", "step_name", "revision").parquet(archive_dir)
+
+    # With only the folder levels in the schema, the rows are counted from the files' footers.
+    return (
+        spark.read.schema("run_ts string, step_name string, revision bigint")
+        .parquet(archive_dir)
+        .groupBy("run_ts", "step_name", "revision")
+        .count()
+        .groupBy("run_ts", "step_name")
+        .agg(F.max_by("count", "revision").alias("row_count"))
+    )

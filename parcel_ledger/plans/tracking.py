@@ -1,120 +1,340 @@
-"""Jobs that fetch, save and analyse tracking answers."""
+"""What tracking says about the parcels: current statuses, the age of unused labels, and a third party's batches.
 
-from __future__ import annotations
+A number's latest call is picked by an aggregate, not a window, so every task reduces a number that
+was asked for very often to one row before the shuffle. Calls that tie in time are copies.
+"""
 
-import math
+import logging
 from collections.abc import Sequence
-from datetime import timedelta
-from functools import partial
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_ledger.concurrency import concurrently
-from parcel_ledger.functions.dates import clock_time
-from parcel_ledger.functions.windows import DateWindow
-from parcel_ledger.operators import label_age, tracker_batches
-from parcel_ledger.operators.frames import side_by_side
-from parcel_ledger.operators.invoice_selection import carrier_lines, in_window, tracking_numbers
-from parcel_ledger.operators.label_age import SCENARIOS, STANDARD, TRACKING_FILES, AgeBand
-from parcel_ledger.operators.responses import latest_call, status_sweep
-from parcel_ledger.plans.label_filter import FILTER_DAYS
-from parcel_ledger.plans.run import JobResult, Run, figures, finish, listing
-from parcel_ledger.sources.tracking_service import REFUSALS, TrackingService, fetch_responses
-from parcel_ledger.workspace import materialize
+from parcel_ledger import AS_OF, RUN_TIME
+from parcel_ledger.functions.parsing import like_pattern, with_json_object
+from parcel_ledger.plans.label_only import BODY_SCHEMA, LABEL_TYPE
+from parcel_ledger.plans.voiding import STATE_SCHEMA, VOIDED_STATUSES
+from parcel_ledger.sources.folders import (
+    CSV_OPTIONS,
+    JSON_OPTIONS,
+    ensure_checkpoint_dir,
+    export_path,
+    next_folder,
+    scratch_dir,
+    table_paths,
+)
+from parcel_ledger.sources.saved_files import TRACKING_FILES
 
-RESPONSE_TABLE = "tracking_responses"
+log = logging.getLogger(__name__)
 
-# Calls are landed this often, which is as much calling as a stop can waste.
-LANDING_INTERVAL = timedelta(minutes=10)
+# The members of a package that these jobs read.
+CURRENT_STATUS = "currentStatus: struct<code: string, description: string>"
+ACTIVITY_DAYS = "activity: array<struct<status: struct<type: string>, date: string>>"
 
+# The status types of a parcel that the carrier has handled: in transit, held, delivered.
+MOVEMENT_TYPES = ("I", "X", "D")
 
-def poll_carrier(run: Run, lines: DataFrame, service: TrackingService, window: DateWindow | None = None) -> JobResult:
-    """Ask the carrier about every number billed in the window, and append the calls to the response table.
+AGE = "days_since_label_created"
 
-    Numbers that got a final answer from an earlier poll for the same as-of date are not asked
-    again, so a stopped poll resumes. The rows returned are each number's latest call for that date.
+
+class AgeBand(NamedTuple):
+    """A range of label ages in days, both ends included."""
+
+    name: str
+    min_days: int
+    max_days: int
+
+
+SCENARIOS = (AgeBand("Standard", 15, 20), AgeBand("Extended", 10, 25), AgeBand("Critical", 20, 30))
+
+
+def _latest_statuses(responses: DataFrame) -> DataFrame:
+    """Each number's latest call, with its `read_result` and, if that is ok, the package's current status."""
+    body = F.when(F.col("response_status_code") == 200, F.col("response_json"))
+    calls = with_json_object(responses, "answer", body, BODY_SCHEMA.format(CURRENT_STATUS))
+    status = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["currentStatus"]
+    # The second test runs only where the first fails, and finds a member that is there but is no object.
+    succeeded = F.col("answer.trackResponse").isNotNull() | (
+        F.col("answer").isNotNull() & F.get_json_object("response_json", "$.trackResponse").isNotNull()
+    )
+    ok = status["code"].isNotNull() & status["description"].isNotNull()
+    latest = {
+        "request_timestamp": F.col("request_timestamp"),
+        "response_status_code": F.col("response_status_code"),
+        "read_result": F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error"),
+        "status_code": F.when(ok, status["code"]),
+        "status_description": F.when(ok, status["description"]),
+        "response_json": F.col("response_json"),
+    }
+    return (
+        calls.withColumns(latest)
+        .groupBy("tracking_number")
+        .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in latest))
+    )
+
+
+def current_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many tracked numbers have each current status, with failed and unreadable answers counted apart."""
+    return (
+        _latest_statuses(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+        .groupBy("read_result", "status_code", "status_description")
+        .agg(F.count("*").alias("tracking_numbers"))
+    )
+
+
+def tracking_status_sweep(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Give every billed tracking number its current status, and export the responses that were used as JSON."""
+    target_dir = target_dir or scratch_dir(spark)
+    numbers = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.trim("tracking_number") != "")
+        .select("tracking_number")
+        .distinct()
+    )
+    statuses = _latest_statuses(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+
+    # Bodies compress so well that Spark would underestimate them and broadcast. Both sides are partitioned already.
+    written = Observation()
+    sweep = (
+        numbers.join(statuses.hint("merge"), "tracking_number", "left")
+        .withColumnRenamed("read_result", "sweep_result")
+        .fillna({"sweep_result": "no_response"})
+        .observe(written, F.count("*").alias("total_numbers"), F.count("request_timestamp").alias("responses"))
+    )
+    folder = next_folder(spark, f"{target_dir}/status_sweep")
+    sweep.write.parquet(folder)
+    swept = spark.read.schema(sweep.schema).parquet(folder)
+
+    if written.get["total_numbers"]:
+        used = swept.where(F.col("request_timestamp").isNotNull()).select(
+            "tracking_number",
+            "request_timestamp",
+            "response_status_code",
+            "response_json",
+            F.lit(run_time.isoformat()).alias("batch_timestamp"),
+            F.lit(written.get["total_numbers"]).alias("total_tracking_numbers"),
+        )
+        export = export_path(spark, target_dir, "status_sweep", run_time, "json")
+        used.write.options(**JSON_OPTIONS).json(export)
+        log.info("Statuses swept: %s", {"batch_time": run_time, **written.get, "export": export})
+    else:
+        log.warning("The invoices hold no tracking numbers")
+    return swept.drop("response_json")
+
+
+def _earliest_day(activities: Column) -> Column:
+    """The earliest real day among some activities, whose dates are written yyyyMMdd; null without one."""
+    texts = F.filter(activities["date"], lambda text: text.rlike(r"^(?!0000)\d{8}\z"))
+    iso = F.transform(texts, lambda text: F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)))
+    return F.array_min(F.transform(iso, lambda text: text.try_cast("date")))
+
+
+def _unused_labels(responses: DataFrame, as_of: date) -> DataFrame:
+    """The numbers whose latest successful call shows nothing but label activity, with the label's day and age."""
+    body = F.when(F.col("response_status_code") < 400, F.col("response_json"))
+    package = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)
+    only_labels = F.forall(package["activity"], lambda activity: activity["status"]["type"] == LABEL_TYPE)
+    label = F.struct(
+        F.when(only_labels, _earliest_day(package["activity"])).alias("created"),
+        package["currentStatus"]["description"].alias("current_status"),
+        "source_file",
+    )
+    age = F.datediff(F.lit(as_of), "label.created")
+    return (
+        with_json_object(responses, "answer", body, BODY_SCHEMA.format(f"{ACTIVITY_DAYS}, {CURRENT_STATUS}"))
+        .where(F.col("answer").isNotNull())
+        .groupBy("tracking_number")
+        .agg(F.max_by(label, "request_timestamp").alias("label"))
+        .where(F.col("label.created").isNotNull())
+        .select(
+            "tracking_number",
+            F.col("label.created").alias("label_created_date"),
+            age.alias(AGE),
+            "label.current_status",
+            F.format_string("Label created %d days ago and never scanned by the carrier", age).alias("void_reason"),
+            "label.source_file",
+        )
+    )
+
+
+def void_age_analysis(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    min_days: int = 15,
+    max_days: int = 20,
+    file_pattern: str = TRACKING_FILES,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Export, as CSV and as JSON, the labels of a certain age whose parcel the carrier never received.
+
+    Only the responses that were saved in files matching `file_pattern` count.
     """
-    window = window or run.days_back(*FILTER_DAYS)
-    table, poll_name = run.table(RESPONSE_TABLE), f"tracking_poll_{run.as_of:%Y%m%d}.json"
-    in_poll, status = F.col("source_file") == poll_name, F.col("response_status_code")
-
-    numbers = tracking_numbers(in_window(carrier_lines(lines), window))
-    if table.exists:
-        settled = table.read().where(in_poll & (status < 500) & ~status.isin(*REFUSALS))
-        numbers = numbers.join(settled.select("tracking_number").distinct(), "tracking_number", "left_anti")
-    numbers = materialize(numbers)
-    asked = numbers.count()
-
-    portions = max(1, math.ceil(asked / (service.calls_per_second * LANDING_INTERVAL.total_seconds())))
-    calls = 0
-    for portion in range(portions):
-        due = numbers.where(F.pmod(F.xxhash64("tracking_number"), F.lit(portions)) == portion)
-        calls += table.append(fetch_responses(due, service).withColumn("source_file", F.lit(poll_name)))
-    return finish("poll", latest_call(table.read().where(in_poll)), window=window.label, asked=asked, calls=calls)
-
-
-def sweep_statuses(run: Run, lines: DataFrame, responses: DataFrame) -> JobResult:
-    """Give every billed tracking number its current status, and export the responses that were used."""
-    table = run.table("status_sweep")
-    total_numbers = table.replace(status_sweep(tracking_numbers(lines), responses))
-    swept = table.read()
-    statuses = swept.drop("response_json")
-    if not total_numbers:
-        return finish("sweep", statuses, total_numbers=0, notice="The invoices hold no tracking numbers")
-    used = swept.where(F.col("request_timestamp").isNotNull()).select(
-        "tracking_number",
-        "request_timestamp",
-        "response_status_code",
-        "response_json",
-        clock_time(run.time).alias("batch_timestamp"),
-        F.lit(total_numbers).alias("total_tracking_numbers"),
-    )
-    export = run.export_json("status_sweep", used)
-    return finish(
-        "sweep",
-        statuses,
-        batch_time=run.time,
-        total_numbers=total_numbers,
-        responses=export.row_count,
-        export=export.path,
-    )
-
-
-def analyze_label_age(
-    run: Run, responses: DataFrame, band: AgeBand = STANDARD, file_pattern: str = TRACKING_FILES
-) -> JobResult:
-    """Export, as CSV and as JSON, the unused labels whose age on the as-of date lies in the band."""
-    saved = label_age.saved_in(responses, file_pattern)
-    candidates = materialize(label_age.void_candidates(label_age.unused_labels(saved, run.as_of), band))
-    totals = side_by_side(
-        saved.agg(F.count_distinct("source_file").alias("files_analyzed")),
-        candidates.agg(F.count("*").alias("candidates")),
-    )
-    report, exports = concurrently(partial(figures, totals), partial(_export_candidates, run, candidates, band))
-    return finish("label-age", candidates, **report, exports=exports)
-
-
-def compare_age_bands(
-    run: Run, responses: DataFrame, bands: Sequence[AgeBand] = SCENARIOS, file_pattern: str = TRACKING_FILES
-) -> JobResult:
-    """Count the void candidates of several age bands, and export those of each band that has any."""
-    labels = materialize(label_age.unused_labels(label_age.saved_in(responses, file_pattern), run.as_of))
-    counts = label_age.scenario_counts(labels, bands)
-    candidates = {scenario["scenario"]: scenario["candidates"] for scenario in listing(counts)}
-    filled = [band for band in bands if candidates[band.title]]
-    exports = concurrently(
-        *(partial(_export_candidates, run, label_age.void_candidates(labels, band), band) for band in filled)
-    )
-    return finish("age-bands", counts, candidates=candidates, exports=[path for pair in exports for path in pair])
-
-
-def _export_candidates(run: Run, candidates: DataFrame, band: AgeBand) -> list[str]:
-    name = f"void_candidates_{band.name.lower()}_{band.min_days}_to_{band.max_days}_days"
-    return [run.export_csv(name, candidates).path, run.export_json(name, candidates).path]
-
-
-def export_tracker_batches(run: Run, batches: DataFrame) -> JobResult:
-    """Export one row per number that the third-party tracker accepted or rejected, unless there is none."""
-    items = tracker_batches.flatten(batches)
-    return finish("tracker-batches", items, export=run.export_csv_unless_empty("tracker_results", items))
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
+        F.col("source_file").like(like_pattern(file_pattern))
+    )
+    candidates = _unused_labels(responses, as_of).where(F.col(AGE).between(min_days, max_days)).checkpoint()
+
+    name = f"void_candidates_{min_days}_to_{max_days}_days"
+    as_csv, as_json = (export_path(spark, target_dir, name, run_time, extension) for extension in ("csv", "json"))
+    candidates.write.options(**CSV_OPTIONS).csv(as_csv)
+    candidates.write.options(**JSON_OPTIONS).json(as_json)
+    report = {
+        "files_analyzed": responses.select("source_file").distinct().count(),
+        "candidates": candidates.count(),
+        "exports": [as_csv, as_json],
+    }
+    log.info("Void candidates by age: %s", report)
+    return candidates
+
+
+def void_age_scenarios(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    bands: Sequence[AgeBand] = SCENARIOS,
+    file_pattern: str = TRACKING_FILES,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Count the void candidates of several age bands, which may overlap, and export those of each band that has any."""
+    if not bands:
+        raise ValueError("At least one age band is needed")
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
+        F.col("source_file").like(like_pattern(file_pattern))
+    )
+    labels = _unused_labels(responses, as_of).checkpoint()
+
+    scenarios = [
+        F.struct(
+            F.lit(f"{name} ({min_days}-{max_days} days)").alias("scenario"),
+            F.lit(min_days).alias("min_days"),
+            F.lit(max_days).alias("max_days"),
+            F.count_if(F.col(AGE).between(min_days, max_days)).alias("candidates"),
+        )
+        for name, min_days, max_days in bands
+    ]
+    counts = labels.agg(F.array(*scenarios).alias("scenarios")).select(F.inline("scenarios"))
+
+    for band, scenario in zip(bands, counts.collect()):
+        if scenario.candidates:
+            candidates = labels.where(F.col(AGE).between(band.min_days, band.max_days))
+            name = f"void_candidates_{band.name.lower()}_{band.min_days}_to_{band.max_days}_days"
+            candidates.write.options(**CSV_OPTIONS).csv(export_path(spark, target_dir, name, run_time))
+            candidates.write.options(**JSON_OPTIONS).json(export_path(spark, target_dir, name, run_time, "json"))
+        log.info("Age band compared: %s", {scenario.scenario: scenario.candidates})
+    return counts
+
+
+def void_candidate_breakdown(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = AS_OF,
+    min_days: int = 15,
+    max_days: int = 20,
+    file_pattern: str = TRACKING_FILES,
+) -> DataFrame:
+    """The void candidates of a certain age by status, age and source file, with their total and the files read."""
+    ensure_checkpoint_dir(spark)
+    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
+        F.col("source_file").like(like_pattern(file_pattern))
+    )
+    candidates = (
+        _unused_labels(responses, as_of)
+        .where(F.col(AGE).between(min_days, max_days))
+        .select(
+            F.coalesce("current_status", F.lit("Unknown")).alias("status"),
+            F.col(AGE).cast("string").alias("age"),
+            "source_file",
+        )
+        .checkpoint()
+    )
+    return (
+        candidates.unpivot([], ["status", "age", "source_file"], "breakdown", "item")
+        .groupBy("breakdown", "item")
+        .agg(F.count("*").alias("item_count"))
+        .union(candidates.agg(F.lit("total"), F.lit("candidates"), F.count("*")))
+        .union(responses.agg(F.lit("total"), F.lit("files_analyzed"), F.count_distinct("source_file")))
+    )
+
+
+def voided_but_moved(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The shipments recorded as voided whose latest successful call shows that the carrier handled them after all."""
+    voided = (
+        spark.read.schema(STATE_SCHEMA)
+        .parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+        .where(F.col("status").isin(*VOIDED_STATUSES))
+        .select("tracking_number", F.col("updated_at").alias("voided_at"))
+    )
+    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
+        F.col("response_status_code") < 400
+    )
+    activities = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["activity"]
+    moved = (
+        with_json_object(responses, "answer", F.col("response_json"), BODY_SCHEMA.format(ACTIVITY_DAYS))
+        .where(F.col("answer").isNotNull())
+        .withColumn("moves", F.filter(activities, lambda activity: activity["status"]["type"].isin(*MOVEMENT_TYPES)))
+        .withColumns({"movements": F.array_size("moves"), "first_movement": _earliest_day(F.col("moves"))})
+        .groupBy("tracking_number")
+        .agg(
+            F.max("request_timestamp").alias("checked_at"),
+            F.max_by("movements", "request_timestamp").alias("movements"),
+            F.max_by("first_movement", "request_timestamp").alias("first_movement"),
+        )
+        .where(F.col("movements") > 0)
+    )
+    return voided.join(moved, "tracking_number").withColumn(
+        "moved_after_void", F.col("first_movement") > F.col("voided_at").cast("date")
+    )
+
+
+def tracker_batch_export(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Export a third-party tracker's answers as one row per accepted or rejected number, unless there is none."""
+    target_dir = target_dir or scratch_dir(spark)
+    batches = spark.read.parquet(f"{source_dir}/tracker_batches.parquet")
+    accepted = batches.select("batch_number", F.posexplode("batch_result.data.accepted").alias("place", "item")).select(
+        "batch_number",
+        F.lit("accepted").alias("verdict"),
+        (F.col("place") + 1).alias("item_no"),
+        F.col("item.number").alias("tracking_number"),
+        F.coalesce("item.track_info.latest_status.status", F.lit("Unknown")).alias("detail"),
+    )
+    rejected = batches.select("batch_number", F.posexplode("batch_result.data.rejected").alias("place", "item")).select(
+        "batch_number",
+        F.lit("rejected").alias("verdict"),
+        (F.col("place") + 1).alias("item_no"),
+        F.col("item.number").alias("tracking_number"),
+        F.coalesce("item.error.message", F.lit("Unknown error")).alias("detail"),
+    )
+    items = accepted.unionByName(rejected)
+
+    export = None
+    if not items.isEmpty():
+        export = export_path(spark, target_dir, "tracker_results", run_time)
+        items.write.options(**CSV_OPTIONS).csv(export)
+    log.info("Tracker batches flattened: %s", {"export": export})
+    return items
+
+
+def batch_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted and rejected numbers per third-party tracker batch, with the distinct reasons for rejection."""
+    accepted = F.coalesce("batch_result.data.accepted", F.array())
+    rejected = F.coalesce("batch_result.data.rejected", F.array())
+    messages = F.transform(rejected, lambda item: F.coalesce(item["error"]["message"], F.lit("Unknown error")))
+    return spark.read.parquet(f"{source_dir}/tracker_batches.parquet").select(
+        "batch_number",
+        F.size(accepted).alias("accepted"),
+        F.size(rejected).alias("rejected"),
+        F.sort_array(F.array_distinct(messages)).alias("error_messages"),
+    )

@@ -1,146 +1,525 @@
-"""Jobs that prepare the voiding of unused labels and record how it went. None of them voids anything."""
+"""From lists of label-only shipments to the work of voiding them, its outcomes, and what it has recovered.
 
-from __future__ import annotations
+A shipment is voided on the carrier's site under its account's login, which is filed under the last
+six characters of the account number. Only whether a login has a password is ever looked at.
 
-from functools import partial
+One account, agency login or filler number may own most of a list, and neither the logins nor the
+saved state have a bounded size, so joins to them are salted rather than broadcast. Given a
+`target_dir`, the jobs go by the void state that is kept there, once there is one.
+"""
 
-from pyspark.sql import DataFrame
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcel_ledger.concurrency import concurrently
-from parcel_ledger.functions.numbers import total
-from parcel_ledger.operators import void_state, void_work
-from parcel_ledger.operators.frames import literal_rows, side_by_side
-from parcel_ledger.operators.logins import primary_logins
-from parcel_ledger.operators.ranking import sort_rows
-from parcel_ledger.operators.void_work import LIST_FILES, TODO
-from parcel_ledger.plans.run import JobResult, Run, figures, finish
-from parcel_ledger.sources.tables import Table
-from parcel_ledger.sources.void_lists import read_newest_list
-from parcel_ledger.workspace import materialize
-
-STATE_TABLE = "void_state"
-
-# The header of every results export, whichever columns the attempts came with.
-RESULT_COLUMNS = (
-    "tracking_number",
-    "attempted_at",
-    "run_started_at",
-    "account_number",
-    "username",
-    "login_success",
-    "billing_center_success",
-    "billing_center_url",
-    "search_success",
-    "dispute_status",
-    "error_message",
+from parcel_ledger import RUN_TIME
+from parcel_ledger.functions.parsing import CARRIER_PREFIX, WHITE_SPACE, like_pattern, parse_date, parse_number
+from parcel_ledger.operators.balancing import salt_hot_keys
+from parcel_ledger.plans.label_only import classify_calls
+from parcel_ledger.sources.folders import (
+    CSV_OPTIONS,
+    ensure_checkpoint_dir,
+    export_path,
+    next_folder,
+    scratch_dir,
+    table_paths,
+)
+from parcel_ledger.sources.saved_files import LIST_FILES, read_newest_list
+
+log = logging.getLogger(__name__)
+
+ACCOUNT_KEY_LENGTH = 6
+CARRIER_NUMBER_LENGTH = 18
+SAMPLE_SIZE = 3
+
+STATE_SCHEMA = (
+    "tracking_number string, status string, updated_at timestamp_ntz, account_number string, error_message string"
+)
+ATTEMPT_SCHEMA = (
+    "tracking_number string, attempted_at timestamp_ntz, run_started_at timestamp_ntz, account_number string, "
+    "username string, login_success boolean, billing_center_success boolean, billing_center_url string, "
+    "search_success boolean, dispute_status string, error_message string"
 )
 
-# Either a folder of CSV lists, or their lines in one table with `file_name` and `file_modified_at`.
-Lists = str | DataFrame
+# The saved statuses of a label that is void, whoever voided it, and of one that needs no further attempt.
+VOIDED_STATUSES = ("voided", "already_voided")
+SETTLED_STATUSES = (*VOIDED_STATUSES, "no_dispute_button")
+
+# Why a shipment can't be bulk-voided: its account's history shows no numbers, or only others.
+NOTHING_SHOWN = "Not visible on filtered page"
+NOT_SHOWN = "Not visible on filtered page (outside date range or already voided)"
+
+
+def _logins_per_account(logins: DataFrame) -> DataFrame:
+    """One row per account key, with the login to use: of the primary ones with a name and a password, the last entered.
+
+    `username` is null if the account has logins but no usable one. Takes the source table or its password-free copy.
+    """
+    has_password = F.col("has_password") if "has_password" in logins.columns else F.col("carrier_password").isNotNull()
+    is_usable = F.col("account_type").contains("Primary") & F.col("carrier_login").isNotNull() & has_password
+    return (
+        logins.where(F.col("account_number").isNotNull())
+        .withColumn("usable_entry", F.when(is_usable, F.col("primary_key_for_updating")))
+        .groupBy(F.btrim("account_number", F.lit(WHITE_SPACE)).alias("account_key"))
+        .agg(
+            F.max("usable_entry").alias("primary_key_for_updating"),
+            F.max_by("account_type", "usable_entry").alias("account_type"),
+            F.max_by("carrier_login", "usable_entry").alias("username"),
+            F.count("usable_entry").alias("usable_logins"),
+            F.count("*").alias("login_rows"),
+        )
+    )
+
 
+def _newest_list(requests: DataFrame, list_name: str) -> DataFrame:
+    """From the lines of many lists, those of the one matching `list_name` that was modified last."""
+    matching = requests.where(F.col("file_name").like(like_pattern(list_name)))
+    lists = matching.select("file_modified_at", "file_name")
+    newest = lists.orderBy(F.desc("file_modified_at"), F.desc("file_name")).first()
+    if newest is None:
+        log.warning("There is no list named %s", list_name)
+        return matching
+    log.info("List chosen: %s", newest.asDict())
+    return requests.where(
+        (F.col("file_name") == newest.file_name) & (F.col("file_modified_at") == newest.file_modified_at.isoformat())
+    )
 
-def _choose_list(run: Run, lists: Lists, list_name: str) -> tuple[str | None, DataFrame]:
-    """The name and lines of the newest list that `list_name`, a name or a pattern, matches."""
-    if isinstance(lists, DataFrame):
-        return void_work.newest_list(lists, list_name)
-    return read_newest_list(run.spark, lists, list_name)
 
+def primary_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one usable primary login of each account that has any, without its password."""
+    accounts = _logins_per_account(spark.read.parquet(f"{source_dir}/account_logins.parquet"))
+    return accounts.where(F.col("username").isNotNull()).drop("login_rows")
 
-def _no_state(run: Run) -> DataFrame:
-    return literal_rows(run.spark, [], void_state.STATE_SCHEMA)
 
+def login_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each billed account has a usable login, and how many lines and parcels depend on it."""
+    number = F.col("tracking_number")
+    billed = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("account_number") != "")
+        .groupBy(F.right("account_number", F.lit(ACCOUNT_KEY_LENGTH)).alias("account_key"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(F.when(number.startswith(CARRIER_PREFIX), number)).alias("carrier_numbers"),
+        )
+    )
+    accounts = _logins_per_account(spark.read.parquet(f"{source_dir}/account_logins.parquet"))
+    coverage = F.when(F.col("usable_logins") > 0, "usable").when(F.col("login_rows") > 0, "unusable").otherwise("none")
+    return billed.join(accounts, "account_key", "left").select(
+        *billed.columns, F.coalesce("login_rows", F.lit(0)).alias("login_rows"), coverage.alias("coverage")
+    )
 
-def _why_nothing(list_name: str, chosen: str | None, counts: dict[str, int], logins: DataFrame) -> str | None:
-    """Why a list gives no work at all, if it doesn't."""
-    if counts["mapped"]:
-        return None
-    if chosen is None:
-        return f"There is no list named {list_name}"
-    if not counts["listed"]:
-        return f"The list {chosen} is empty"
-    if primary_logins(logins).isEmpty():
-        return "There is no usable login for any account"
-    return f"No line of {chosen} has an account with a usable login"
 
+def unmapped_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipments of all lists that nobody can void, because they have no account or it has no usable login."""
+    account_key = F.right(F.nullif("account_number", F.lit("")), F.lit(ACCOUNT_KEY_LENGTH))
+    requests = spark.read.parquet(f"{source_dir}/void_requests.parquet").select(
+        "tracking_number", "account_number", "file_name", account_key.alias("account_key")
+    )
+    requests, logins = salt_hot_keys(requests, primary_logins(spark, source_dir), "account_key")
+    reason = F.when(F.col("account_key").isNull(), "no_account").otherwise("no_login")
+    return requests.join(logins, ["account_key", "salt"], "left_anti").select(
+        "tracking_number", "account_number", "file_name", "account_key", reason.alias("reason")
+    )
 
-def build_work_list(
-    run: Run,
-    lists: Lists,
-    logins: DataFrame,
-    state: DataFrame | None,
+
+def void_work_list(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
     list_name: str = LIST_FILES,
+    list_dir: str | None = None,
+    logins_path: str | None = None,
     retry_errors: bool = False,
     ignore_state: bool = False,
-) -> JobResult:
-    """Decide what to do with each line of a list, by default the newest label-only one.
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Turn the newest label-only list into a work list: find each line's login, and skip what is already handled.
+
+    The list is the newest that matches `list_name`, among the CSV lists below `list_dir` if that is
+    given, and else in the table of requests. `logins_path` names a table to read in place of the
+    source's logins. Numbers whose last attempt failed are skipped unless `retry_errors` is set.
 
-    All lines go to the work list table. The to-do lines are also exported in order of login, so
-    that whoever works them off signs in once per login.
+    The whole work list, with the reason and earlier time of each skip, replaces the table
+    `void_work_list`. The to-do rows are exported in order of their login, so that each is used once.
     """
-    chosen, requests = _choose_list(run, lists, list_name)
-    if state is None or ignore_state:
-        state = _no_state(run)
-    work = run.replace_table("void_work_list", void_work.work_list(requests, logins, state, retry_errors))
-    by_login = ["username", "account_key", "tracking_number"]
-    todo = sort_rows(work.where(F.col("next_action") == TODO).select(*by_login, "account_number"), by_login)
-    counts = figures(void_work.work_counts(work))
-    export = run.export_csv("void_todo", todo).path if counts["todo"] else None
-    notice = _why_nothing(list_name, chosen, counts, logins)
-    return finish("work-list", work, list=chosen, **counts, export=export, notice=notice)
-
-
-def plan_bulk_void(
-    run: Run, lists: Lists, logins: DataFrame, history_cells: DataFrame, list_name: str = LIST_FILES
-) -> JobResult:
-    """Export which of a list's shipments show in their account's shipping history and so can be voided in bulk."""
-    chosen, requests = _choose_list(run, lists, list_name)
-    plan = materialize(void_work.with_visibility(void_work.mapped(requests, logins), history_cells))
-    totals = side_by_side(
-        requests.agg(F.count("*").alias("listed")),
-        plan.agg(
-            F.count("*").alias("mapped"),
-            F.count_if("is_visible").alias("visible"),
-            F.count_if(~F.col("is_visible")).alias("not_visible"),
-        ),
-    )
-    counts, export = concurrently(partial(figures, totals), partial(run.export_csv, "bulk_void_plan", plan))
-    notice = _why_nothing(list_name, chosen, counts, logins)
-    return finish("bulk-plan", plan, list=chosen, **counts, export=export.path, notice=notice)
-
-
-def rehearse_bulk_void(run: Run, lists: Lists, logins: DataFrame, list_name: str = LIST_FILES) -> JobResult:
-    """A dry run: how many of a list's shipments each account with a login has. No table or export is written."""
-    chosen, requests = _choose_list(run, lists, list_name)
-    accounts = materialize(void_work.shipments_per_account(void_work.mapped(requests, logins)))
-    counts = figures(
-        side_by_side(
-            requests.agg(F.count("*").alias("listed")),
-            accounts.agg(total("shipments").alias("mapped"), F.count("*").alias("accounts")),
+    target_dir = target_dir or scratch_dir(spark)
+    if list_dir:
+        listed = read_newest_list(spark, list_dir, list_name)
+    else:
+        listed = _newest_list(spark.read.parquet(f"{source_dir}/void_requests.parquet"), list_name)
+    account_key = F.right(F.nullif("account_number", F.lit("")), F.lit(ACCOUNT_KEY_LENGTH))
+    listed = listed.select("tracking_number", "account_number", account_key.alias("account_key"))
+    logins = (
+        _logins_per_account(spark.read.parquet(logins_path or f"{source_dir}/account_logins.parquet"))
+        .where(F.col("username").isNotNull())
+        .select("account_key", "username")
+    )
+    state_paths = [] if ignore_state else table_paths(spark, "void_state", source_dir, target_dir)
+    state = (
+        spark.read.schema(STATE_SCHEMA)
+        .parquet(*state_paths)
+        .select("tracking_number", "status", "updated_at", "error_message")
+    )
+
+    status = F.col("status")
+    skip_reason = (
+        F.when(status == "voided", "Voided by an earlier run")
+        .when(status == "already_voided", "Found void by an earlier run")
+        .when(status == "no_dispute_button", "The carrier offered no way to dispute it")
+    )
+    if not retry_errors:
+        earlier_failure = F.concat_ws(": ", F.lit("An earlier attempt failed"), "error_message")
+        skip_reason = skip_reason.when(status == "error", earlier_failure)
+    next_action = (
+        F.when(F.col("account_key").isNull(), "no_account")
+        .when(F.col("username").isNull(), "no_login")
+        .when(skip_reason.isNotNull(), "skip")
+        .otherwise("todo")
+    )
+    listed, logins = salt_hot_keys(listed, logins, "account_key", salt="account_salt")
+    listed, state = salt_hot_keys(listed, state, "tracking_number", salt="number_salt")
+    counted = Observation()
+    work = (
+        listed.join(logins, ["account_key", "account_salt"], "left")
+        .join(state, ["tracking_number", "number_salt"], "left")
+        .select(
+            "tracking_number",
+            "account_number",
+            "account_key",
+            "username",
+            status.alias("prior_status"),
+            next_action.alias("next_action"),
+            F.when(F.col("username").isNotNull(), skip_reason).alias("skip_reason"),
+            F.col("updated_at").alias("prior_updated_at"),
+        )
+        .observe(
+            counted,
+            F.count("*").alias("listed"),
+            F.count("username").alias("mapped"),
+            (F.count("*") - F.count("username")).alias("unmapped"),
+            F.count("skip_reason").alias("skipped"),
+            (F.count("username") - F.count("skip_reason")).alias("todo"),
         )
     )
-    notice = _why_nothing(list_name, chosen, counts, logins)
-    return finish("bulk-dry-run", accounts, list=chosen, **counts, notice=notice)
+    folder = next_folder(spark, f"{target_dir}/void_work_list")
+    work.write.parquet(folder)
+    work = spark.read.schema(work.schema).parquet(folder).drop("skip_reason", "prior_updated_at")
+
+    report = counted.get
+    if report["todo"]:
+        # An agency's login may have too many rows for one task. Where they came from splits them over adjacent files.
+        todo = (
+            work.where(F.col("next_action") == "todo")
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange("username", "account_key", "tracking_number", "origin")
+            .sortWithinPartitions("username", "account_key", "tracking_number")
+            .select("username", "account_key", "account_number", "tracking_number", "prior_status")
+        )
+        report["export"] = export_path(spark, target_dir, "void_todo", run_time)
+        todo.write.options(**CSV_OPTIONS).csv(report["export"])
+    if report["listed"] and not report["mapped"]:
+        log.warning("There is no usable login" if logins.isEmpty() else "No line of the list has a usable login")
+    log.info("Work list built: %s", report)
+    return work
+
+
+def void_retry_queue(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The open work of all lists per login, with earlier errors retried. A shipment on several lists counts once."""
+    ensure_checkpoint_dir(spark)
+    pairs = (
+        spark.read.parquet(f"{source_dir}/void_requests.parquet")
+        .where(F.col("account_number") != "")
+        .select("tracking_number", F.right("account_number", F.lit(ACCOUNT_KEY_LENGTH)).alias("account_key"))
+        .distinct()
+        .checkpoint()
+    )
+    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    pairs, logins = salt_hot_keys(pairs, primary_logins(spark, source_dir), "account_key", salt="account_salt")
+    pairs, state = salt_hot_keys(pairs, state, "tracking_number", salt="number_salt")
+    open_work = (
+        pairs.join(logins, ["account_key", "account_salt"])
+        .join(state, ["tracking_number", "number_salt"], "left")
+        .where(F.col("status").isNull() | ~F.col("status").isin(*SETTLED_STATUSES))
+        .select("username", "account_key", "tracking_number", "status")
+        .checkpoint()
+    )
+
+    counts = open_work.groupBy("username").agg(
+        F.count("*").alias("shipments"),
+        F.count_if(F.col("status") == "error").alias("retries"),
+        F.count_distinct("account_key").alias("accounts"),
+    )
+    # Spark applies a filter on a rank in each task before the shuffle, so a busy login sends few rows.
+    samples = (
+        open_work.select("username", "tracking_number")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("username").orderBy("tracking_number")))
+        .where(F.col("place") <= SAMPLE_SIZE)
+        .groupBy("username")
+        .agg(F.sort_array(F.collect_list("tracking_number")).alias("sample_numbers"))
+    )
+    return counts.join(samples, "username")
 
 
-def merge_updates(state: Table, updates: DataFrame) -> None:
-    """Upsert state updates into the state table, which needn't exist yet."""
-    state.merge(updates, "tracking_number", void_state.apply_updates)
+def bulk_void_dry_run(
+    spark: SparkSession, source_dir: str, list_name: str = LIST_FILES, list_dir: str | None = None
+) -> DataFrame:
+    """How many shipments of the newest list each account with a login has, with example numbers. Writes nothing.
 
+    The list is chosen as in `void_work_list`. It is reduced to one row per account before it meets the logins.
+    """
+    ensure_checkpoint_dir(spark)
+    if list_dir:
+        listed = read_newest_list(spark, list_dir, list_name)
+    else:
+        listed = _newest_list(spark.read.parquet(f"{source_dir}/void_requests.parquet"), list_name)
+    account_key = F.right(F.nullif("account_number", F.lit("")), F.lit(ACCOUNT_KEY_LENGTH))
+    listed = listed.select("tracking_number", account_key.alias("account_key"))
 
-def record_outcomes(run: Run, attempts: DataFrame) -> JobResult:
-    """Merge attempts into the saved state, so that later runs skip finished work, and return that state."""
-    state = run.table(STATE_TABLE)
-    absent = {column: F.lit(None).cast("string") for column in RESULT_COLUMNS if column not in attempts.columns}
-    attempts = attempts.withColumns(absent).select(*RESULT_COLUMNS)
-    _, export, totals = concurrently(
-        partial(merge_updates, state, void_state.state_updates(attempts)),
-        partial(run.export_csv, "void_results", attempts),
-        partial(figures, void_state.attempt_summary(attempts, per_run=False)),
+    accounts = (
+        listed.groupBy("account_key")
+        .agg(F.count("*").alias("shipments"))
+        .join(primary_logins(spark, source_dir), "account_key", "left")
+        .select("account_key", "shipments", F.col("username").isNotNull().alias("has_login"))
+        .checkpoint()
+    )
+    report = accounts.agg(
+        F.sum("shipments").alias("listed"),
+        F.sum(F.when(F.col("has_login"), F.col("shipments"))).alias("mapped"),
+        F.count_if("has_login").alias("accounts"),
     )
-    return finish("record-outcomes", state.read(), **totals, export=export.path)
+    log.info("Bulk void rehearsed: %s", report.fillna(0).first().asDict())
 
+    # Spark applies a filter on a rank in each task before the shuffle, so a busy account sends few rows.
+    samples = (
+        listed.withColumn("place", F.row_number().over(Window.partitionBy("account_key").orderBy("tracking_number")))
+        .where(F.col("place") <= SAMPLE_SIZE)
+        .groupBy("account_key")
+        .agg(F.sort_array(F.collect_list("tracking_number")).alias("sample_numbers"))
+    )
+    return (
+        accounts.where(F.col("has_login"))
+        .join(samples, "account_key")
+        .withColumn("not_shown", F.col("shipments") - F.size("sample_numbers"))
+        .drop("has_login")
+    )
+
+
+def bulk_void_plan(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    list_name: str = LIST_FILES,
+    list_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Export which listed shipments show in their account's shipping history, where alone they can be voided in bulk.
 
-def reset_state(run: Run) -> JobResult:
-    """Empty the saved state, so that later work lists treat every number as new."""
-    return finish("reset-state", run.replace_table(STATE_TABLE, _no_state(run)), table=STATE_TABLE)
+    The list is chosen as in `void_work_list`. Shipments without a usable login are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    if list_dir:
+        listed = read_newest_list(spark, list_dir, list_name)
+    else:
+        listed = _newest_list(spark.read.parquet(f"{source_dir}/void_requests.parquet"), list_name)
+    shipments = listed.where(F.col("account_number") != "").select(
+        "tracking_number", "account_number", F.right("account_number", F.lit(ACCOUNT_KEY_LENGTH)).alias("account_key")
+    )
+
+    number = F.col("tracking_number")
+    shown = (
+        spark.read.parquet(f"{source_dir}/history_cells.parquet")
+        .select("account_key", F.btrim("cell_text", F.lit(WHITE_SPACE)).alias("tracking_number"))
+        .where(number.startswith(CARRIER_PREFIX) & (F.length(number) == CARRIER_NUMBER_LENGTH))
+    )
+    visible = shown.distinct().withColumn("is_shown", F.lit(True))
+    accounts = (
+        primary_logins(spark, source_dir)
+        .select("account_key")
+        .join(shown.select("account_key").distinct().withColumn("shows_numbers", F.lit(True)), "account_key", "left")
+    )
+
+    shipments, accounts = salt_hot_keys(shipments, accounts, "account_key", salt="account_salt")
+    shipments, visible = salt_hot_keys(shipments, visible, "account_key", "tracking_number", salt="number_salt")
+    is_visible = F.col("is_shown").isNotNull()
+    message = F.when(F.col("shows_numbers").isNull(), NOTHING_SHOWN).when(~is_visible, NOT_SHOWN)
+    plan = (
+        shipments.join(accounts, ["account_key", "account_salt"])
+        .join(visible, ["account_key", "tracking_number", "number_salt"], "left")
+        .select(number, "account_number", "account_key", is_visible.alias("is_visible"), message.alias("message"))
+        .checkpoint()
+    )
+
+    export, written = export_path(spark, target_dir, "bulk_void_plan", run_time), Observation()
+    counts = [(F.count("*") - F.count("message")).alias("visible"), F.count("message").alias("not_visible")]
+    plan.observe(written, *counts).write.options(**CSV_OPTIONS).csv(export)
+    log.info("Bulk void planned: %s", {"listed": listed.count(), **written.get, "export": export})
+    return plan
+
+
+def apply_attempts(state: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The void state after some attempts: each number's newest row, and on a tie the attempt's.
+
+    An attempt with an unclear outcome changes nothing. Neither the order of the attempts nor applying
+    them twice makes a difference.
+    """
+    dispute, problem = F.col("dispute_status"), F.coalesce("error_message", F.lit("Unknown error"))
+    locked_out = ~F.col("login_success")
+    failed = locked_out | ~F.col("billing_center_success") | (dispute == "error")
+    status = F.when(failed, "error").when(dispute.isin("voided", "no_dispute_button"), dispute)
+    message = F.when(locked_out, F.concat(F.lit("Login failed: "), problem)).when(failed, problem).otherwise("")
+    updates = attempts.where(status.isNotNull()).select(
+        "tracking_number",
+        status.alias("status"),
+        F.col("attempted_at").alias("updated_at"),
+        "account_number",
+        message.alias("error_message"),
+        F.lit(True).alias("is_update"),
+    )
+    entry = F.struct("status", "updated_at", "account_number", "error_message")
+    return (
+        state.withColumn("is_update", F.lit(False))
+        .unionByName(updates)
+        .groupBy("tracking_number")
+        .agg(F.max_by(entry, F.struct("updated_at", "is_update")).alias("newest"))
+        .select("tracking_number", "newest.*")
+    )
+
+
+def void_outcome_merge(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Upsert the outcomes of the void attempts into the saved state, so that later runs skip finished work.
+
+    The first merge into a target starts from the source's state, or from nothing if it has none.
+    The attempts are also exported as a results CSV. Returns the merged state.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{source_dir}/void_attempts.parquet")
+    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    folder = next_folder(spark, f"{target_dir}/void_state")
+    apply_attempts(state, attempts).write.parquet(folder)
+
+    export, written = export_path(spark, target_dir, "void_results", run_time), Observation()
+    results = attempts.distinct().observe(
+        written,
+        F.count("*").alias("attempts"),
+        F.count(F.when(F.col("login_success"), 1)).alias("logins_ok"),
+        F.count(F.when(F.col("billing_center_success"), 1)).alias("billing_reached"),
+        F.count(F.when(F.col("error_message") != "", 1)).alias("error_count"),
+    )
+    results.write.options(**CSV_OPTIONS).csv(export)
+    log.info("Void outcomes merged: %s", {**written.get, "export": export})
+    return spark.read.schema(STATE_SCHEMA).parquet(folder)
+
+
+def void_state_reset(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Replace the target's void state with an empty one, so that every listed number is tried again."""
+    folder = next_folder(spark, f"{target_dir}/void_state")
+    spark.createDataFrame([], STATE_SCHEMA).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def void_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success and failure totals of each nightly void run. An attempt that was recorded twice counts once."""
+    attempts, reached, voided = F.count("*"), F.count_if("billing_center_success"), F.count_if("is_voided")
+    return (
+        spark.read.parquet(f"{source_dir}/void_attempts.parquet")
+        .select(
+            "tracking_number",
+            "attempted_at",
+            "run_started_at",
+            "login_success",
+            "billing_center_success",
+            (F.col("error_message") != "").alias("has_error"),
+            (F.col("dispute_status") == "voided").alias("is_voided"),
+        )
+        .distinct()
+        .groupBy("run_started_at")
+        .agg(
+            attempts.alias("attempts"),
+            F.count_if("login_success").alias("logins_ok"),
+            reached.alias("billing_reached"),
+            F.count_if("has_error").alias("error_count"),
+            voided.alias("voided"),
+            (attempts - voided).alias("not_voided"),
+            F.round(100 * reached / attempts, 1).alias("billing_rate"),
+            F.round(100 * voided / attempts, 1).alias("void_rate"),
+        )
+    )
+
+
+def recoverable_spend(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Money billed on label-only shipments per account and currency, split into voided and still open."""
+    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    unused = (
+        classify_calls(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+        .groupBy("tracking_number")
+        .agg(F.max_by(F.col("outcome") == "label_only", "request_timestamp").alias("is_label_only"))
+        .where(F.col("is_label_only"))
+        .join(state, "tracking_number", "left")
+        .select("tracking_number", F.col("status").isin(*VOIDED_STATUSES).alias("is_voided"))
+    )
+    lines = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
+        .select("tracking_number", "account_number", "invoice_currency_code", "net_amount")
+    )
+    lines, unused = salt_hot_keys(lines, unused, "tracking_number")
+    amount, is_voided = F.col("amount"), F.col("is_voided")
+    return (
+        lines.join(unused, ["tracking_number", "salt"])
+        .withColumn("amount", F.coalesce(parse_number("net_amount"), F.lit(0)))
+        .groupBy("account_number", "invoice_currency_code")
+        .agg(
+            F.count_distinct("tracking_number").alias("label_only_numbers"),
+            F.sum(amount).cast("decimal(38,3)").alias("billed_amount"),
+            F.sum(F.when(is_voided, amount).otherwise(0)).cast("decimal(38,3)").alias("voided_amount"),
+            F.sum(F.when(is_voided, 0).otherwise(amount)).cast("decimal(38,3)").alias("open_amount"),
+        )
+    )
+
+
+def void_funnel(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Per month of first billing, the parcels that were billed, tracked, found label-only, listed and voided.
+
+    Each stage counts within the one before. Every input is reduced to one row per number first,
+    so the joins share one partitioning and cannot be skewed.
+    """
+    billed = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
+        .groupBy("tracking_number")
+        .agg(F.trunc(F.min(parse_date("transaction_date")), "month").alias("month_start"))
+    )
+    tracked = (
+        classify_calls(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+        .groupBy("tracking_number")
+        .agg(F.max_by(F.col("outcome") == "label_only", "request_timestamp").alias("is_label_only"))
+    )
+    listed = (
+        spark.read.parquet(f"{source_dir}/void_requests.parquet")
+        .select("tracking_number")
+        .distinct()
+        .withColumn("is_listed", F.lit(True))
+    )
+    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+
+    is_listed = F.col("is_label_only") & F.col("is_listed")
+    return (
+        billed.join(tracked, "tracking_number", "left")
+        .join(listed, "tracking_number", "left")
+        .join(state, "tracking_number", "left")
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("billed"),
+            F.count("is_label_only").alias("tracked"),
+            F.count_if("is_label_only").alias("label_only"),
+            F.count_if(is_listed).alias("listed"),
+            F.count_if(is_listed & F.col("status").isin(*VOIDED_STATUSES)).alias("voided"),
+        )
+    )

@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV and JSON exports, databases and the carrier's tracking service."""
+"""The layout of target folders, and the jobs that read saved files, a remote database and the tracking service."""

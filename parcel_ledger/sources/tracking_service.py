@@ -1,10 +1,10 @@
-"""Calls to the carrier's tracking service, made from executors within one shared rate limit."""
-
-from __future__ import annotations
+"""Polling the carrier's tracking service from the executors, within one shared rate limit."""
 
 import base64
 import http.client
 import json
+import logging
+import math
 import sys
 import time
 import urllib.error
@@ -13,15 +13,22 @@ import urllib.request
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parcel_ledger import AS_OF
+from parcel_ledger.functions.parsing import CARRIER_PREFIX, dated_between
+from parcel_ledger.sources.folders import ensure_checkpoint_dir, find, scratch_dir
+
+log = logging.getLogger(__name__)
+
 # Tasks get this module's code with their closure, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +40,9 @@ CALL_SCHEMA = (
 UNAUTHORIZED = 401
 REFUSALS = (UNAUTHORIZED, 403, 429)
 
+# Calls are landed this often, which is as much calling as a stop can waste.
+LANDING_INTERVAL = timedelta(minutes=10)
+
 
 class AuthenticationError(RuntimeError):
     """None of the credentials could get a token."""
@@ -168,13 +178,42 @@ def _guarded(request, *arguments) -> Reply:
         return Reply(None, None, f"request.{type(failure).__name__}")
 
 
-def fetch_responses(numbers: DataFrame, service: TrackingService) -> DataFrame:
-    """Call the service for each `tracking_number`, giving one row per call.
-
-    Every action on the result calls the service again, so write it once and read it back.
+def poll_tracking_service(
+    spark: SparkSession,
+    source_dir: str,
+    service: TrackingService,
+    responses_path: str | None = None,
+    as_of: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 88,
+) -> DataFrame:
+    """Ask the carrier about every number billed in the date window, and append the calls to a table of responses.
+
+    Give the source's `tracking_responses.parquet` folder as `responses_path` for the other jobs to
+    see the calls. Numbers that got a final answer from an earlier poll for the same date are not
+    asked again, so a stopped poll resumes. Returns each number's latest call for that date.
     """
-    schema = StructType.fromDDL(CALL_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+    ensure_checkpoint_dir(spark)
+    responses_path = responses_path or scratch_dir(spark)
+    poll_name = f"tracking_poll_{as_of:%Y%m%d}.json"
+    in_poll, status = F.col("source_file") == poll_name, F.col("response_status_code")
+
+    numbers = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
+        .where(dated_between("transaction_date", as_of - timedelta(start_days), as_of - timedelta(end_days)))
+        .select("tracking_number")
+        .distinct()
+    )
+    landed_schema = f"{CALL_SCHEMA}, source_file string"
+    if find(spark, responses_path):
+        earlier_calls = spark.read.schema(landed_schema).parquet(responses_path)
+        settled = earlier_calls.where(in_poll & (status < 500) & ~status.isin(*REFUSALS))
+        numbers = numbers.join(settled.select("tracking_number").distinct(), "tracking_number", "left_anti")
+    numbers = numbers.checkpoint()
+    asked = numbers.count()
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(CALL_SCHEMA))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = Lane(service)
@@ -182,4 +221,17 @@ def fetch_responses(numbers: DataFrame, service: TrackingService) -> DataFrame:
             calls = [call for number in batch["tracking_number"].to_pylist() for call in lane.calls_for(number)]
             yield pa.RecordBatch.from_pylist(calls, arrow_schema)
 
-    return numbers.select("tracking_number").repartition(service.lanes, "tracking_number").mapInArrow(fetch, schema)
+    portions = max(1, math.ceil(asked / (service.calls_per_second * LANDING_INTERVAL.total_seconds())))
+    for portion in range(portions):
+        calls = (
+            numbers.where(F.pmod(F.xxhash64("tracking_number"), F.lit(portions)) == portion)
+            .repartition(service.lanes, "tracking_number")
+            .mapInArrow(fetch, CALL_SCHEMA)
+            .withColumn("source_file", F.lit(poll_name))
+        )
+        calls.write.mode("append").parquet(responses_path)
+    log.info("Tracking service polled: %s", {"asked": asked, "portions": portions, "responses_path": responses_path})
+
+    polled = spark.read.schema(landed_schema).parquet(responses_path).where(in_poll)
+    latest = F.max_by(F.struct(*polled.drop("tracking_number").columns), "request_timestamp")
+    return polled.groupBy("tracking_number").agg(latest.alias("latest")).select("tracking_number", "latest.*")

@@ -1,11 +1,13 @@
-"""The DuckDB statements that say, independently of Spark, what the queries return."""
+"""The DuckDB statements that say, independently of Spark, what the jobs return with their default options.
 
-from __future__ import annotations
+Each lies in a `sql` folder beside its job and bears the job's name. The tests compare the two.
+"""
 
 import re
 from pathlib import Path
 
-SQL_FOLDER = Path(__file__).parent / "sql"
+PACKAGE = Path(__file__).parent
+STATEMENT_FILES = {path.stem: path for path in sorted(PACKAGE.glob("*/sql/*.sql"))}
 
 # Views that several statements share, each after those it builds on.
 SHARED_VIEWS = (
@@ -30,15 +32,12 @@ SHARED_VIEWS = (
 )
 
 
-def statement_names() -> list[str]:
-    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
-
-
 def statement(name: str) -> str:
     """One self-contained SELECT over the source tables, with the shared views it needs in front."""
-    sql = f"SELECT * FROM (\n{(SQL_FOLDER / f'{name}.sql').read_text()})"
+    sql = f"SELECT * FROM (\n{STATEMENT_FILES[name].read_text()})"
     views: list[str] = []
     for view in reversed(SHARED_VIEWS):
         if re.search(rf"\b{view}\b", " ".join([*views, sql])):
-            views.insert(0, f"{view} AS (\n{(SQL_FOLDER / 'views' / f'{view}.sql').read_text()})")
+            definition = (PACKAGE / "plans" / "sql" / "views" / f"{view}.sql").read_text()
+            views.insert(0, f"{view} AS (\n{definition})")
     return "WITH " + ",\n".join(views) + "\n" + sql if views else sql

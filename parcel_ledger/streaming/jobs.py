@@ -1,74 +1,272 @@
-"""The streaming jobs.
+"""Structured Streaming jobs that keep target tables current as Parquet files arrive in the source.
 
-Each takes a streaming DataFrame. With an `interval` such as "1 minute" it keeps running; without
-one it works off what has arrived and ends. Started again on the same folder, it goes on from its
-checkpoint, and its result never depends on how the rows were ordered or cut into batches.
-"""
+With an `interval` such as "1 minute" a job runs until it is stopped; without one it works off what
+has arrived and returns its table. Started again on the same target, it goes on from its checkpoint,
+and its result never depends on how the rows were ordered or cut into batches. No job sets a
+watermark: the sources deliver rows hours or months late, and no such row may be dropped.
 
-from __future__ import annotations
+Spark's file source takes a folder or a pattern, but a source table may be a lone file. Its name is
+therefore written as the pattern `NAME.[p]arquet`, which matches either.
+"""
 
-from functools import partial
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.windows import DateWindow
-from parcel_ledger.operators import responses, sensors, void_state
-from parcel_ledger.operators.incremental import since
-from parcel_ledger.operators.invoice_selection import in_window, with_tidy_dates
-from parcel_ledger.operators.lineage import with_source
-from parcel_ledger.operators.load_audit import import_hours
-from parcel_ledger.plans.invoice_loads import CURSOR_COLUMN, SOURCE_TABLE, VOIDABLE_DAYS
-from parcel_ledger.plans.run import Run
-from parcel_ledger.plans.voiding import STATE_TABLE, merge_updates
-from parcel_ledger.sources.tables import Table
-from parcel_ledger.streaming.sinks import StreamJob, append_stream, state_on_disk, upsert_stream
-
-
-def ingest_invoices(
-    run: Run, lines: DataFrame, window: DateWindow | None = None, interval: str | None = None
-) -> StreamJob:
-    """Land the window's lines as they arrive, with tidy dates, their source and the time of their batch."""
-    window = window or run.days_back(*VOIDABLE_DAYS)
-    kept = since(in_window(lines, window), CURSOR_COLUMN, window.start_time)
-    batch_time = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return append_stream(run, with_source(with_tidy_dates(kept), SOURCE_TABLE, batch_time), "invoice_lines", interval)
-
-
-def count_import_hours(run: Run, lines: DataFrame, interval: str | None = None) -> StreamJob:
-    """Keep the lines and net amount of each import hour current. The state is one row per hour."""
-    by_hour = partial(Table.replace_keys, key="hour_start")
-    return upsert_stream(run, import_hours(lines), "import_hours", by_hour, interval)
-
-
-def classify_responses(run: Run, calls: DataFrame, interval: str | None = None) -> StreamJob:
-    """Append the outcome of each arriving call, with its reason or error class."""
-    results = responses.classify(calls).select(
+from parcel_ledger import AS_OF
+from parcel_ledger.functions.parsing import CARRIER_PREFIX, dated_between, parse_number, standardize_date
+from parcel_ledger.plans.invoice_loads import TIDIED_DATES
+from parcel_ledger.plans.label_only import classify_calls
+from parcel_ledger.plans.voiding import ATTEMPT_SCHEMA, STATE_SCHEMA, apply_attempts
+from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir, table_paths
+from parcel_ledger.sources.saved_files import (
+    RESPONSE_FILE_OPTIONS,
+    RESPONSE_FILE_SCHEMA,
+    TRACKING_FILES,
+    unpack_envelopes,
+)
+
+# A backlog is worked off in batches of bounded size, and a file is taken however old it is when it arrives.
+ARRIVALS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
+
+# Settings that keep a stream's state in RocksDB instead of on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_invoice_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    start_days: int = 89,
+    end_days: int = 1,
+    interval: str | None = None,
+) -> DataFrame:
+    """Land the date window's invoice lines as they arrive, with tidy dates, their source and the time of their batch.
+
+    The file sink's commit log takes each batch exactly once.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    table_dir = f"{target_dir}/streams/invoice_lines"
+    first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
+    lines = (
+        spark.readStream.schema(spark.read.parquet(f"{source_dir}/invoice_lines.parquet").schema)
+        .options(**ARRIVALS)
+        .parquet(f"{source_dir}/invoice_lines.[p]arquet")
+        .where(dated_between("transaction_date", first_day, last_day) & (F.col("import_time") >= first_day.isoformat()))
+        .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
+        .withColumn("_extracted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
+        .withColumn("_source_table", F.lit("invoice_lines"))
+    )
+    query = (
+        lines.writeStream.format("parquet")
+        .option("checkpointLocation", f"{target_dir}/checkpoints/invoice_lines")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start(table_dir)
+    )
+    query.awaitTermination()
+    landed = spark.read.schema(lines.schema).parquet(table_dir)
+    return landed.select(
+        "invoice_number",
+        "account_number",
+        "tracking_number",
+        "invoice_date",
+        "transaction_date",
+        "charge_description",
+        "net_amount",
+        "import_time",
+        "_source_table",
+    )
+
+
+def stream_import_hours(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the count and net amount of the invoice lines of each import hour current.
+
+    The state is one row per hour, so each batch simply replaces the table, and a replayed batch does no harm.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    table_dir = f"{target_dir}/import_hours"
+    hours = (
+        spark.readStream.schema("tracking_number string, net_amount string, import_time timestamp_ntz")
+        .options(**ARRIVALS)
+        .parquet(f"{source_dir}/invoice_lines.[p]arquet")
+        .groupBy(F.window("import_time", "1 hour"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("tracking_number").startswith(CARRIER_PREFIX)).alias("carrier_lines"),
+            F.sum(parse_number("net_amount")).cast("decimal(38,3)").alias("net_total"),
+        )
+        .select(F.col("window.start").alias("hour_start"), "line_count", "carrier_lines", "net_total")
+    )
+    query = (
+        hours.writeStream.outputMode("complete")
+        .foreachBatch(lambda all_hours, _batch_id: all_hours.write.parquet(next_folder(spark, table_dir)))
+        .option("checkpointLocation", f"{target_dir}/checkpoints/import_hours")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(hours.schema).parquet(*current_folders(spark, table_dir))
+
+
+def stream_response_classification(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    response_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Append the outcome of each tracking response as it lands, with its reason or error class.
+
+    With `response_dir`, the responses are the JSON files saved below that folder instead of the source's table.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    table_dir = f"{target_dir}/streams/response_outcomes"
+    if response_dir:
+        reader = spark.readStream.options(**ARRIVALS, **RESPONSE_FILE_OPTIONS, pathGlobFilter=TRACKING_FILES)
+        responses = unpack_envelopes(reader.json(response_dir, schema=RESPONSE_FILE_SCHEMA))
+    else:
+        responses = (
+            spark.readStream.schema(spark.read.parquet(f"{source_dir}/tracking_responses.parquet").schema)
+            .options(**ARRIVALS)
+            .parquet(f"{source_dir}/tracking_responses.[p]arquet")
+        )
+    results = classify_calls(responses).select(
         "tracking_number", "request_timestamp", "source_file", "outcome", "activity_count", "reason", "error_class"
     )
-    return append_stream(run, results, "response_outcomes", interval)
+    query = (
+        results.writeStream.format("parquet")
+        .option("checkpointLocation", f"{target_dir}/checkpoints/response_outcomes")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start(table_dir)
+    )
+    query.awaitTermination()
+    return spark.read.schema(results.schema).parquet(table_dir).drop("reason", "error_class")
+
+
+def stream_label_only_watchlist(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep a list of the numbers ever seen as label-only, and whether their latest successful call still says so.
+
+    Only minima and maxima are kept, so repeated and late calls do no harm. That state grows with
+    the tracked numbers, so it goes to RocksDB unless the session has made its own choice.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    table_dir = f"{target_dir}/label_only_watchlist"
+    responses = (
+        spark.readStream.schema(spark.read.parquet(f"{source_dir}/tracking_responses.parquet").schema)
+        .options(**ARRIVALS)
+        .parquet(f"{source_dir}/tracking_responses.[p]arquet")
+    )
+    label_only_at = F.when(F.col("outcome") == "label_only", F.col("request_timestamp"))
+    watchlist = (
+        classify_calls(responses)
+        .where(F.col("outcome") != "api_error")
+        .groupBy("tracking_number")
+        .agg(
+            F.min(label_only_at).alias("first_label_only_at"),
+            F.max(label_only_at).alias("last_label_only_at"),
+            F.max("request_timestamp").alias("last_checked_at"),
+        )
+        .where(F.col("first_label_only_at").isNotNull())
+        .withColumn("still_label_only", F.col("last_label_only_at") == F.col("last_checked_at"))
+    )
 
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        stored = changed.sparkSession.read.schema(watchlist.schema).parquet(*current_folders(spark, table_dir))
+        merged = (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(changed.withColumn("is_new", F.lit(True)))
+            .groupBy("tracking_number")
+            .agg(*(F.max_by(name, "is_new").alias(name) for name in stored.drop("tracking_number").columns))
+        )
+        merged.write.parquet(next_folder(spark, table_dir))
 
-def watch_label_only(run: Run, calls: DataFrame, interval: str | None = None) -> StreamJob:
-    """Keep a list of the numbers ever seen as label-only, and whether they still are."""
-    by_number = partial(Table.replace_keys, key="tracking_number")
-    with state_on_disk(run.spark):
-        return upsert_stream(run, responses.label_only_history(calls), "label_only_watchlist", by_number, interval)
+    writer = (
+        watchlist.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", f"{target_dir}/checkpoints/label_only_watchlist")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+    )
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_ON_DISK[key])
+        query = writer.start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+    query.awaitTermination()
+    return spark.read.schema(watchlist.schema).parquet(*current_folders(spark, table_dir))
 
 
-def track_void_state(run: Run, attempts: DataFrame, interval: str | None = None) -> StreamJob:
-    """Upsert each arriving attempt's outcome into the saved state. An older attempt never undoes a newer one."""
-    return upsert_stream(run, void_state.state_updates(attempts), STATE_TABLE, merge_updates, interval)
+def stream_void_state(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Upsert each arriving attempt's outcome into the saved void state. An older attempt never undoes a newer one.
 
+    The first batch starts from the source's state, or from nothing if it has none.
+    """
+    target_dir = target_dir or scratch_dir(spark)
 
-def deduplicate_readings(run: Run, readings: DataFrame, interval: str | None = None) -> StreamJob:
+    def upsert(attempts: DataFrame, _batch_id: int) -> None:
+        state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+        apply_attempts(state, attempts).write.parquet(next_folder(spark, f"{target_dir}/void_state"))
+
+    query = (
+        spark.readStream.schema(ATTEMPT_SCHEMA)
+        .options(**ARRIVALS)
+        .parquet(f"{source_dir}/void_attempts.[p]arquet")
+        .writeStream.foreachBatch(upsert)
+        .option("checkpointLocation", f"{target_dir}/checkpoints/void_state")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+
+
+def stream_sensor_dedupe(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append each distinct sensor reading once, however long after the first its repeats arrive.
 
-    The table itself is the memory. A streaming `dropDuplicates` would keep every reading in its
-    state for ever, and would send all copies of a reading to one task without combining them.
+    The table itself is the memory, of which a batch compares only its own span of time. A streaming
+    `dropDuplicates` would keep every reading in its state for ever, and would send all copies of a
+    reading to one task without combining them.
     """
-    return upsert_stream(run, readings.drop("received_at"), "distinct_readings", _append_unseen_readings, interval)
+    target_dir = target_dir or scratch_dir(spark)
+    table_dir = f"{target_dir}/distinct_readings"
+    readings = (
+        spark.readStream.schema(spark.read.parquet(f"{source_dir}/sensor_readings.parquet").schema)
+        .options(**ARRIVALS)
+        .parquet(f"{source_dir}/sensor_readings.[p]arquet")
+        .drop("received_at")
+    )
 
+    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
+        unseen = batch.distinct()
+        if folders := current_folders(spark, table_dir):
+            first, last = batch.agg(F.min("read_at").cast("string"), F.max("read_at").cast("string")).first()
+            stored = spark.read.schema(readings.schema).parquet(*folders)
+            unseen = unseen.subtract(stored.where(F.col("read_at").between(first, last)))
+        unseen.write.parquet(next_folder(spark, table_dir, append=True))
 
-def _append_unseen_readings(table: Table, batch: DataFrame) -> None:
-    table.append(sensors.unseen_readings(batch, table.read()) if table.exists else batch.distinct())
+    query = (
+        readings.writeStream.foreachBatch(append_unseen)
+        .option("checkpointLocation", f"{target_dir}/checkpoints/distinct_readings")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(readings.schema).parquet(*current_folders(spark, table_dir))

@@ -3,8 +3,6 @@
 Everything here, including the deliberately corrupted JSON, is made up for the tests.
 """
 
-from __future__ import annotations
-
 import json
 import random
 from datetime import datetime, timedelta

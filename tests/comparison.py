@@ -1,7 +1,5 @@
 """Comparing a DataFrame with what DuckDB computes from the same Parquet tables."""
 
-from __future__ import annotations
-
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path

@@ -1,21 +1,21 @@
-from __future__ import annotations
-
+import itertools
+import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from parcel_ledger.plans.run import Run
-from parcel_ledger.queries.standard import AS_OF, RUN_TIME
-from parcel_ledger.session import build_session
+from parcel_ledger.__main__ import SESSION_SETTINGS
 from tests.inspection import spark_settings
+from tests.tables import drop_file
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {**SESSION_SETTINGS, "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,8 +31,29 @@ def small_dir() -> str:
 
 
 @pytest.fixture
-def run(spark: SparkSession, tmp_path: Path) -> Run:
-    return Run(spark, str(tmp_path / "target"), AS_OF, RUN_TIME)
+def source(tmp_path: Path) -> Callable[..., str]:
+    """Makes a new source folder from the rows of each table, given by the table's name."""
+    folders = (tmp_path / f"source-{number}" for number in itertools.count(1))
+
+    def make(**tables: Iterable[Mapping]) -> str:
+        folder = next(folders)
+        for name, rows in tables.items():
+            drop_file(folder, name, *rows)
+        return str(folder)
+
+    return make
+
+
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def report(caplog: pytest.LogCaptureFixture) -> Callable[[str], dict]:
+    """Gives the figures that a job last logged under a heading."""
+    caplog.set_level(logging.INFO, "parcel_ledger")
+    return lambda heading: [record.args for record in caplog.records if record.msg == f"{heading}: %s"][-1]
 
 
 @pytest.fixture

@@ -1,16 +1,19 @@
 """Looking at sessions, plans and written files."""
 
-from __future__ import annotations
-
 import csv
+import itertools
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_ledger.sources.folders import current_folders
+
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -38,9 +41,24 @@ def column(rows: DataFrame, name: str) -> list:
     return sorted((row[0] for row in rows.select(name).collect()), key=lambda value: (value is None, value))
 
 
-def failing(rows: DataFrame, name: str) -> DataFrame:
-    """The rows with a column that raises when it is computed, so that a job stops partway."""
-    return rows.withColumn(name, F.when(F.spark_partition_id() < 0, F.col(name)).otherwise(F.raise_error("stopped")))
+def target_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """A target table as a reader finds it now."""
+    return spark.read.parquet(*current_folders(spark, f"{target_dir}/{name}"), mergeSchema=True)
+
+
+@contextmanager
+def stopped_while_writing(table: str, after_writes: int = 0, committed: bool = False) -> Iterator[None]:
+    """The job run inside must stop at a write to the table, with all files in place but, by default, no marker."""
+    write, writes = DataFrameWriter.parquet, itertools.count()
+
+    def write_and_stop(writer: DataFrameWriter, path: str) -> None:
+        if f"/{table}/" not in path or next(writes) < after_writes:
+            return write(writer, path)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", committed), path)
+        raise InterruptedError("stopped")
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_stop), pytest.raises(Exception, match="stopped"):
+        yield
 
 
 def csv_pages(export: str) -> list[list[dict[str, str]]]:
@@ -60,5 +78,5 @@ def json_rows(export: str) -> list[dict]:
     return [json.loads(line) for part in Path(export).glob("part-*.json") for line in part.read_text().splitlines()]
 
 
-def export_names(folder: str) -> list[str]:
-    return sorted(path.name for path in Path(folder).glob("[!.]*"))
+def export_names(target_dir: str) -> list[str]:
+    return sorted(path.name for path in Path(target_dir, "exports").glob("[!.]*"))

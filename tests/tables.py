@@ -1,7 +1,5 @@
 """Builders for small source tables. A row names only the columns that its test is about."""
 
-from __future__ import annotations
-
 import itertools
 import json
 import uuid
@@ -13,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TEXT, TIME, INT, LONG, FLAG = pa.string(), pa.timestamp("us"), pa.int32(), pa.int64(), pa.bool_()
 MONEY = pa.decimal128(10, 2)
@@ -175,7 +174,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def drop_file(data_dir: Path, name: str, *rows: Mapping) -> None:

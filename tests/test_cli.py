@@ -1,91 +1,51 @@
-from __future__ import annotations
-
-import json
-
 import pytest
 
-from parcel_ledger.cli import main
-from parcel_ledger.cli.commands import CARRIER_CREDENTIALS, COMMANDS
-from parcel_ledger.queries.statements import statement
-from parcel_ledger.sources.tables import Table
+from parcel_ledger.__main__ import CARRIER_CREDENTIALS, JOBS, main
+from parcel_ledger.statements import statement
 from tests.comparison import assert_matches_sql
+from tests.inspection import target_table
 
-# Each command with arguments, and a figure that its report must have above zero.
+# Commands that between them use every type of option, each with the number of rows it returns.
 EXAMPLES = {
-    "adopt": "cursor",
-    "compact landed_invoices": "row_count",
-    "extract --days-back 89 60": "new_lines",
-    "nightly --steps logins filter": "steps",
-    "catch-up 2026-02-27 2026-02-28": "nights_run",
-    "load --mode replace": "new_lines",
-    "snapshot": "row_count",
-    "extract-period 2025-07-01 2025-12-31": "row_count",
-    "extract-window": "row_count",
-    "extract-table void_state --limit 3": "row_count",
-    "copy-tables void_state retired": "copied",
-    "logins": "row_count",
-    "export-invoices --page-size 100 --max-pages 2": "total_bytes",
-    "export-newest --sample-size 5": "row_count",
-    "export-range 2025-08-01 2025-08-31 --columns net_amount": "row_count",
-    "profile": "column_count",
-    "transaction-dates": "distinct_texts",
-    "storage invoice_lines landed_invoices": "file_count",
-    "filter --days-back 200 1": "total_label_only",
-    "risk": "labelled",
-    "sweep": "responses",
-    "label-age --min-days 0 --max-days 200": "candidates",
-    "age-bands --band Any 0 200": "exports",
-    "tracker-batches": "export",
-    "work-list --retry-errors": "mapped",
-    "bulk-plan": "mapped",
-    "bulk-plan --dry-run": "accounts",
-    "record-outcomes": "attempts",
-    "reset-state": "table",
-    "archive": "runs",
-    "orders": "total_orders",
-    "upsert-orders 1": "batch_no",
-    "sensors": "new_rows",
-    "users": "users",
-    "posts": "posts",
-    "stream sensors": "stream",
-}
-PREREQUISITES = {
-    "compact": "adopt",
-    "nightly": "snapshot",
-    "work-list": "filter --days-back 200 1",
-    "bulk-plan": "filter --days-back 200 1",
+    "top_lanes --top 3": 3,
+    "identifier_cardinality --columns sender_state receiver_state": 2,
+    "extract_catch_up --target-dir {target} --first-run 2026-02-27 --last-run 2026-02-28": 2,
+    "named_table_extract --target-dir {target} --table void_state --limit 3 --mode append": 3,
+    "multi_table_copy --target-dir {target} --tables void_state retired": 2,
+    "invoice_csv_export --target-dir {target} --page-size 100 --max-pages 2 --run-time 2026-03-01T02:00": 200,
+    "newest_invoice_lines --target-dir {target} --sample-size 5": 5,
+    "void_age_scenarios --target-dir {target} --as-of 2026-02-28 --bands Any:0:200": 1,
+    "void_work_list --target-dir {target} --retry-errors --ignore-state --list-name none.csv": 0,
+    "daily_void_run --target-dir {target} --as-of 2000-01-01 --steps extract filter": 0,
 }
 
 
 @pytest.fixture
-def command(spark, small_dir, tmp_path, capsys):
-    def run_command(line: str) -> dict:
-        assert main([*line.split(), "--source", small_dir, "--target", str(tmp_path), "--as-of", "2026-02-28"]) == 0
-        return json.loads(capsys.readouterr().out)
-
-    return run_command
+def command(spark, small_dir, target):
+    return lambda line: main([*(word.format(target=target) for word in line.split()), "--source-dir", small_dir])
 
 
-@pytest.mark.parametrize("line", EXAMPLES)
-def test_a_command_prints_its_report(command, line):
-    if earlier := PREREQUISITES.get(line.split()[0]):
-        command(earlier)
-    assert command(line)[EXAMPLES[line]]
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_is_a_command_that_explains_itself(name, capsys):
+    with pytest.raises(SystemExit) as ended:
+        main([name, "--help"])
+    assert ended.value.code == 0 and JOBS[name].__doc__.splitlines()[0] in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("line", ["record-outcomes", "stream void-state"])
-def test_the_first_outcomes_recorded_keep_the_state_that_the_source_has(spark, command, small_dir, tmp_path, line):
-    command(line)
-    state = Table(spark, str(tmp_path / "tables" / "void_state")).read()
-    assert_matches_sql(state, statement("void_outcome_merge"), small_dir)
+@pytest.mark.parametrize("line", EXAMPLES)
+def test_a_command_takes_its_jobs_options_and_writes_its_rows(spark, command, tmp_path, line):
+    assert command(f"{line} --output {tmp_path / 'rows'}") == 0
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == EXAMPLES[line]
 
 
-def test_every_command_that_needs_no_network_has_an_example():
-    assert set(COMMANDS) - {line.split()[0] for line in EXAMPLES} == {"poll"}
+@pytest.mark.parametrize("name", ["void_outcome_merge", "stream_void_state"])
+def test_the_first_outcomes_recorded_keep_the_state_that_the_source_has(spark, command, small_dir, target, name):
+    assert command(f"{name} --target-dir {target}") == 0
+    assert_matches_sql(target_table(spark, target, "void_state"), statement("void_outcome_merge"), small_dir)
 
 
-def test_a_query_prints_its_rows_for_the_date_given(spark, small_dir, capsys):
-    assert main(["query", "window_advice", "--source", small_dir, "--as-of", "2040-01-01"]) == 0
+def test_a_report_prints_its_rows_for_the_date_given(command, capsys):
+    assert command("window_advice --as-of 2040-01-01") == 0
     printed = capsys.readouterr().out
     assert "has_overlap" in printed and "false" in printed and "true" not in printed
 
@@ -93,15 +53,21 @@ def test_a_query_prints_its_rows_for_the_date_given(spark, small_dir, capsys):
 @pytest.mark.parametrize(
     ("line", "message"),
     [
-        ("extract-table parcels --source {source} --target {target}", "no table 'parcels'"),
-        ("nightly --steps filter --source {source} --target {target}", "filter step failed"),
-        ("stream sensors --source jdbc:none --target {target}", "must be a folder"),
-        ("query top_lanes --source {source} --as-of 2026-01-01", "takes no as_of"),
-        ("filter --days-back 88 89 --source {source} --target {target}", "window cannot start"),
-        ("poll --token-url none --tracking-url none --source {source} --target {target}", "id:secret pairs"),
+        ("named_table_extract --table parcels", "no table 'parcels'"),
+        ("daily_void_run --steps filter --target-dir {target}", "filter step failed"),
+        ("daily_void_run --steps tea", "steps must be some of"),
+        ("label_only_filter --start-days 88 --end-days 89", "window cannot start"),
+        ("label_only_filter --lines-path {target}/nowhere", "Path does not exist"),
+        ("poll_tracking_service --token-url none --tracking-url none", "id:secret pairs"),
     ],
 )
-def test_a_mistake_ends_with_a_message_and_status_1(spark, small_dir, tmp_path, capsys, monkeypatch, line, message):
+def test_a_mistake_ends_with_a_message_and_status_1(command, capsys, monkeypatch, line, message):
     monkeypatch.delenv(CARRIER_CREDENTIALS, raising=False)
-    assert main([word.format(source=small_dir, target=tmp_path) for word in line.split()]) == 1
+    assert command(line) == 1
     assert message in capsys.readouterr().err
+
+
+def test_an_option_that_the_job_lacks_is_refused(command, capsys):
+    with pytest.raises(SystemExit):
+        command("top_lanes --as-of 2026-01-01")
+    assert "unrecognized arguments: --as-of" in capsys.readouterr().err

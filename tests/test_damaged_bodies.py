@@ -3,13 +3,11 @@
 The bodies are made up for the test and corrupted on purpose.
 """
 
-from __future__ import annotations
-
 import json
 import random
 from collections.abc import Iterator
 
-from parcel_ledger.operators.responses import classify
+from parcel_ledger.plans.label_only import classify_calls
 from tests.tables import DELIVERED_BODY, LABEL_ONLY_BODY, frame
 
 ODD_VALUES = [None, "", "text", 0, 1.5, True, [], {}, [[]], [None], [1, {}], {"status": 1}]
@@ -37,7 +35,7 @@ def with_one_odd_value(value: object) -> Iterator[object]:
 
 
 def assert_read_as_python_does(spark, texts) -> None:
-    calls = classify(frame(spark, "tracking_responses", *({"response_json": text} for text in texts)))
+    calls = classify_calls(frame(spark, "tracking_responses", *({"response_json": text} for text in texts)))
     counts = calls.select("response_json", "activity_count").collect()
     assert [(text, count) for text, count in counts if count != activity_count(text)] == []
     assert len({count for _, count in counts}) > 1

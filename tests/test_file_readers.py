@@ -1,16 +1,14 @@
-from __future__ import annotations
-
 import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcel_ledger.cli import main
-from parcel_ledger.errors import InvalidListError
-from parcel_ledger.operators.responses import classify, with_activity_count
-from parcel_ledger.sources.response_files import read_response_files, stream_response_files
-from parcel_ledger.sources.void_lists import read_list, read_newest_list
-from parcel_ledger.streaming.jobs import classify_responses
+from parcel_ledger.__main__ import main
+from parcel_ledger.plans.label_only import classify_calls
+from parcel_ledger.plans.tracking import void_age_analysis
+from parcel_ledger.sources.saved_files import read_newest_list, read_response_files
+from parcel_ledger.streaming.jobs import stream_response_classification
 from tests.comparison import bag
 from tests.inspection import column
 from tests.tables import DELIVERED_BODY, LABEL_ONLY_BODY, at
@@ -23,32 +21,32 @@ def write(path, text, modified=None):
     path.write_bytes(text.encode())
     if modified:
         os.utime(path, (modified, modified))
-    return str(path)
 
 
 def test_the_newest_list_is_chosen_by_time_then_name(spark, tmp_path):
     for name, modified in [("z", 1000), ("a", 2000), ("b", 2000)]:
         write(tmp_path / f"label_only_tracking_range_{name}.csv", f"{HEADER}{name},1\n", modified)
     write(tmp_path / "manual_list.csv", f"{HEADER}manual,1\n", 3000)
-    name, lines = read_newest_list(spark, str(tmp_path))
-    assert name == "label_only_tracking_range_b.csv" and column(lines, "tracking_number") == ["b"]
+    lines = read_newest_list(spark, str(tmp_path))
+    assert bag(lines.select("tracking_number", "file_name")) == bag([("b", "label_only_tracking_range_b.csv")])
 
 
 def test_a_list_that_is_still_being_written_is_passed_over(spark, tmp_path):
     write(tmp_path / "label_only_tracking_range_1.csv", f"{HEADER}done,1\n", 1000)
     write(tmp_path / "label_only_tracking_range_2.csv" / "part-00000.csv", f"{HEADER}half,1\n")
     write(tmp_path / "label_only_tracking_range_2.csv" / "_temporary" / "part-00001.csv", HEADER)
-    assert column(read_newest_list(spark, str(tmp_path))[1], "tracking_number") == ["done"]
+    assert column(read_newest_list(spark, str(tmp_path)), "tracking_number") == ["done"]
 
 
-def test_without_a_list_there_are_no_lines(spark, tmp_path):
-    name, lines = read_newest_list(spark, str(tmp_path / "nowhere"))
-    assert name is None and lines.isEmpty()
+def test_without_a_list_there_are_no_lines(spark, tmp_path, caplog):
+    assert read_newest_list(spark, str(tmp_path / "nowhere")).isEmpty()
+    assert "no list named" in caplog.text
 
 
 def test_a_hand_edited_list_is_read_by_its_header(spark, tmp_path):
     text = '\ufeffaccount_number,note,tracking_number,status_code\r\n007,x," 1Z,""a"" ",MP\r\n,y,1Zb\r\n'
-    lines = read_list(spark, write(tmp_path / "edited [final].csv", text))
+    write(tmp_path / "edited [final].csv", text)
+    lines = read_newest_list(spark, str(tmp_path), "edited [final].csv")
     assert bag(lines.select("tracking_number", "account_number", "status_code", "status_type", "file_name")) == bag(
         [(' 1Z,"a" ', "007", "MP", "", "edited [final].csv"), ("1Zb", "", "", "", "edited [final].csv")]
     )
@@ -56,8 +54,9 @@ def test_a_hand_edited_list_is_read_by_its_header(spark, tmp_path):
 
 @pytest.mark.parametrize("text", ["tracking_number\n1Z\n", ""])
 def test_a_list_without_accounts_is_refused(spark, tmp_path, text):
-    with pytest.raises(InvalidListError, match="account_number"):
-        read_list(spark, write(tmp_path / "list.csv", text))
+    write(tmp_path / "list.csv", text)
+    with pytest.raises(ValueError, match="account_number"):
+        read_newest_list(spark, str(tmp_path), "list.csv")
 
 
 def envelope(number, body):
@@ -76,8 +75,7 @@ def test_single_and_batch_files_are_read_alike(spark, tmp_path):
     write(tmp_path / "tracking_cut.json", '{"responses": [{"tracking_nu')
 
     calls = read_response_files(spark, str(tmp_path))
-    counted = with_activity_count(calls)
-    assert bag(counted.select("tracking_number", "in_batch", "activity_count", "source_file")) == bag(
+    assert bag(calls.select("tracking_number", "in_batch", "activity_count", "source_file")) == bag(
         [
             ("a", False, 1, "tracking a+1.json"),
             ("b", True, 2, "my_tracking.json"),
@@ -87,21 +85,21 @@ def test_single_and_batch_files_are_read_alike(spark, tmp_path):
         ]
     )
     assert set(column(calls, "request_timestamp")) == {at("2026-02-27 03:00:00.000001")}
-    assert column(classify(calls).where("outcome = 'label_only'"), "tracking_number") == ["a", "e"]
+    assert column(classify_calls(calls).where(F.col("outcome") == "label_only"), "tracking_number") == ["a", "e"]
 
 
-def test_saved_files_are_classified_as_they_arrive_however_old(run, spark, tmp_path):
+def test_saved_files_are_classified_as_they_arrive_however_old(spark, target, tmp_path):
     folder = tmp_path / "saved"
     for number, text, modified in [("a", LABEL_ONLY_BODY, None), ("b", DELIVERED_BODY, 1000)]:
         write(folder / f"tracking_{number}.json", json.dumps(envelope(number, json.loads(text)), indent=2), modified)
-        results = classify_responses(run, stream_response_files(spark, str(folder))).result()
+        results = stream_response_classification(spark, str(tmp_path), target, response_dir=str(folder))
     assert bag(results.select("source_file", "outcome")) == bag(
         [("tracking_a.json", "label_only"), ("tracking_b.json", "excluded")]
     )
 
 
-def test_a_command_takes_saved_files_in_place_of_the_response_table(spark, tmp_path, capsys):
+def test_saved_files_can_become_the_response_table(spark, tmp_path):
     write(tmp_path / "saved" / "tracking_a.json", json.dumps(envelope("a", json.loads(LABEL_ONLY_BODY))))
-    folders = [f"--{option}={tmp_path / name}" for option, name in [("source", "none"), ("response-folder", "saved")]]
-    assert main(["label-age", "--as-of=2026-02-28", f"--target={tmp_path / 'target'}", *folders]) == 0
-    assert json.loads(capsys.readouterr().out)["candidates"] == 1
+    table = tmp_path / "tracking_responses.parquet"
+    assert main(["read_response_files", f"--response-dir={tmp_path / 'saved'}", f"--output={table}"]) == 0
+    assert column(void_age_analysis(spark, str(tmp_path)), "tracking_number") == ["a"]

@@ -1,11 +1,9 @@
-"""The shared operators give whole results, and keep tasks balanced, when one key holds a third of the rows."""
-
-from __future__ import annotations
+"""Salting and numbering give whole results, and keep tasks balanced, when one key holds a third of the rows."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcel_ledger.operators import keyed, ranking
+from parcel_ledger.operators.balancing import MAX_TOP_K, number_rows, salt_hot_keys
 from tests.comparison import bag
 from tests.inspection import column, partition_sizes, plan_of, spark_settings
 
@@ -26,66 +24,36 @@ def table(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_equals_a_plain_join(skewed, table, how, no_broadcasts):
-    assert bag(keyed.lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
+def test_a_salted_join_equals_a_plain_one(skewed, table, how, no_broadcasts):
+    rows, lookup = salt_hot_keys(skewed, table, "key")
+    assert bag(rows.join(lookup, ["key", "salt"], how).drop("salt")) == bag(skewed.join(table, "key", how))
 
 
-def test_a_lookup_splits_the_hot_key(spark, skewed, table, no_broadcasts):
+def test_salt_splits_the_hot_key_and_adds_little_to_the_lookup(spark, skewed, table, no_broadcasts):
     def largest_task(joined):
         return max(partition_sizes(joined.where(F.hash("key", "value") != 1)))
 
+    rows, lookup = salt_hot_keys(skewed, table, "key")
     with spark_settings(spark, MANY_TASKS):
         assert largest_task(skewed.join(table, "key", "left")) >= ROWS / 3
-        assert largest_task(keyed.lookup(skewed, table, "key")) < ROWS / 8
-
-
-def test_a_small_table_is_broadcast_without_counting_keys(skewed, table):
-    plan = plan_of(keyed.lookup(skewed, table, "key"))
-    assert "BroadcastHashJoin" in plan and "_slice" not in plan
+        assert largest_task(rows.join(lookup, ["key", "salt"], "left")) < ROWS / 8
+    assert lookup.count() < table.count() * 1.25
 
 
-def test_a_sort_splits_ties(skewed):
-    ordered = ranking.sort_rows(skewed, [F.asc_nulls_last("key")], partitions=16)
-    assert max(partition_sizes(ordered)) < ROWS / 8
-    assert [row.key for row in ordered.collect()] == column(skewed, "key")
+def test_without_hot_keys_the_salt_leaves_the_join(spark, table, no_broadcasts):
+    rows, lookup = salt_hot_keys(spark.range(ROWS).toDF("key"), table, "key")
+    assert "salt" not in plan_of(rows.join(lookup, ["key", "salt"], "left").drop("salt"))
 
 
-def test_rows_are_numbered_across_partitions(spark, skewed):
+def test_rows_are_numbered_across_partitions_and_ties_are_split(spark, skewed):
     with spark_settings(spark, MANY_TASKS):
-        numbered = ranking.number_rows(skewed, [F.asc_nulls_last("key")], "place")
-    assert len(partition_sizes(numbered)) > 8
+        numbered = number_rows(skewed, [F.asc_nulls_last("key")], "place")
+    sizes = partition_sizes(numbered)
+    assert len(sizes) > 8 and max(sizes) < ROWS / 8
     assert sorted((row.place, row.key) for row in numbered.collect()) == list(enumerate(column(skewed, "key"), start=1))
 
 
-@pytest.mark.parametrize("limit", [7, ranking.MAX_TOP_K + 1])
+@pytest.mark.parametrize("limit", [7, MAX_TOP_K + 1])
 def test_small_and_large_limits_take_the_first_rows(spark, limit):
-    first = ranking.first_rows(spark.range(5000, 0, -1), ["id"], limit)
+    first = number_rows(spark.range(5000, 0, -1), ["id"], "place", limit)
     assert sorted(first.collect()) == [(place, place) for place in range(1, limit + 1)]
-
-
-@pytest.mark.parametrize("limit", [4, 1500, 2900, 4000], ids=["inside a tie", "large", "into the nulls", "beyond all"])
-def test_a_limit_by_key_takes_what_a_full_sort_gives(spark, limit):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 10 > 0, F.col("id") % 1000))
-    first = ranking.first_rows_by_key(rows, "key", limit)
-    assert first.columns == ["id", "key", "row_no"] and column(first, "key") == column(rows, "key")[:limit]
-
-
-@pytest.mark.parametrize("limit", [5, 1500, 2900, 4000])
-def test_newest_rows_are_those_that_a_full_sort_gives(spark, limit):
-    minutes = F.when(F.col("id") % 10 > 0, F.col("id") * 7 % 500)
-    start = F.lit("2026-01-01").cast("timestamp_ntz")
-    rows = spark.range(3000).withColumn("time", start + F.make_dt_interval(mins=minutes))
-    newest = ranking.newest_rows(rows, "time", limit, ["id"]).orderBy("row_no").drop("row_no")
-    assert newest.collect() == rows.orderBy(F.desc_nulls_last("time"), "id").take(limit)
-
-
-def test_smallest_values_are_cut_before_the_shuffle(spark):
-    rows = spark.range(0, 1000, 1, 4).select((F.col("id") % 2).alias("key"), F.floor(F.col("id") / 4).alias("value"))
-    smallest = keyed.smallest_per_key(rows, "key", "value", 3, "values")
-    assert dict(smallest.collect()) == {0: [0, 0, 1], 1: [0, 0, 1]}
-    assert "3, Partial" in plan_of(smallest).rpartition("Exchange")[2]
-
-
-def test_the_latest_row_wins_whole(spark):
-    rows = spark.sql("VALUES ('a', 1, 'old'), ('a', 2, NULL), ('a', 2, NULL), (NULL, 1, 'x') AS t(key, time, value)")
-    assert bag(keyed.latest_per_key(rows, "key", "time")) == bag([("a", 2, None), (None, 1, "x")])

@@ -1,23 +1,22 @@
-from __future__ import annotations
-
 import random
-from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.dates import clock_time
-from parcel_ledger.functions.windows import DateWindow
-from parcel_ledger.plans import catch_up as catching_up
-from parcel_ledger.plans import invoice_loads
-from parcel_ledger.plans.catch_up import catch_up
-from parcel_ledger.plans.invoice_loads import extract_invoices, extract_period, landed_table, load_invoices
-from parcel_ledger.queries.extraction import LINE_COLUMNS, invoice_full_reload
-from parcel_ledger.sources.catalog import read_table
-from parcel_ledger.sources.tables import Table
+from parcel_ledger import RUN_TIME
+from parcel_ledger.plans.invoice_loads import (
+    LINE_COLUMNS,
+    extract_catch_up,
+    half_year_extract,
+    invoice_full_reload,
+    invoice_incremental_extract,
+    invoice_merge_load,
+    window_snapshot_export,
+)
 from tests.comparison import bag
-from tests.inspection import column, failing
+from tests.inspection import column, stopped_while_writing, target_table
 from tests.tables import at, frame
 
 
@@ -26,59 +25,97 @@ def line(name: str, imported: str | None, **columns) -> dict:
 
 
 @pytest.fixture
-def source(spark):
-    return lambda *lines: frame(spark, "invoice_lines", *lines)
+def extract(spark, source, target):
+    return lambda *lines, **options: invoice_incremental_extract(spark, source(invoice_lines=lines), target, **options)
+
+
+@pytest.fixture
+def load(spark, source, target):
+    return lambda mode, *lines: invoice_merge_load(spark, source(invoice_lines=lines), target, mode)
 
 
-def landed_names(run) -> list[str]:
-    return column(landed_table(run).read(), "charge_description")
+@pytest.fixture
+def names(spark, target):
+    return lambda table="landed_invoices": column(target_table(spark, target, table), "charge_description")
 
 
-def test_a_load_that_stopped_within_one_import_time_is_completed(run, source):
+def test_a_load_that_stopped_within_one_import_time_is_completed(spark, target, extract, names, report):
     first = line("first", "2025-12-05", transaction_date="12/1/2025")
     rest = [line("same instant", "2025-12-05"), line("later", "2025-12-06"), line("later", "2025-12-06")]
     behind = [line("behind the cursor", "2025-12-04"), line("never imported", None)]
-    extract_invoices(run, source(first))
-    result = extract_invoices(run, source(first, *rest, *behind))
-    assert landed_names(run) == ["first", "later", "later", "same instant"]
-    assert column(result.rows.where("is_new"), "charge_description") == ["later", "later", "same instant"]
-    assert len(set(column(result.rows, "_row_id"))) == 4
-    assert (result.report["new_lines"], result.report["cursor"]) == (3, at("2025-12-06"))
-    assert extract_invoices(run, source(first, *rest, *behind)).report["new_lines"] == 0
+    extract(first)
+    snapshot = extract(first, *rest, *behind)
+    assert names() == ["first", "later", "later", "same instant"]
+    assert column(snapshot.where(F.col("is_new")), "charge_description") == ["later", "later", "same instant"]
+    assert len(set(column(target_table(spark, target, "window_snapshot"), "_row_id"))) == 4
+    figures = report("Invoice lines landed")
+    assert (figures["new_lines"], figures["newest_import"]) == (3, at("2025-12-06"))
+
+    extract(first, *rest, *behind)
+    assert report("Invoice lines landed")["new_lines"] == 0
 
 
-def test_the_first_load_starts_at_the_window(run, source):
+def test_the_first_load_starts_at_the_window(extract, names):
     outside = line("outside", "2025-12-20", transaction_date="2025-12-12")
-    extract_invoices(run, source(line("early", "2025-11-30 23:59:59"), line("on time", "2025-12-01"), outside))
-    assert landed_names(run) == ["on time"]
+    extract(line("early", "2025-11-30 23:59:59"), line("on time", "2025-12-01"), outside)
+    assert names() == ["on time"]
 
 
-def test_a_load_adds_lineage_and_passes_on_columns_it_does_not_know(run, source):
-    extract_invoices(run, source(line("old", "2025-12-05")))
-    widened = source(line("new", "2025-12-06"), line("new", "2025-12-06")).withColumn("zone.code", F.lit("7"))
-    result = extract_invoices(run, widened)
-    rows = landed_table(run).read().orderBy("import_time").collect()
+def test_a_load_adds_lineage_and_passes_on_columns_it_does_not_know(spark, tmp_path, target, extract, report):
+    extract(line("old", "2025-12-05"))
+    widened = frame(spark, "invoice_lines", *[line("new", "2025-12-06")] * 2).withColumn("zone.code", F.lit("7"))
+    widened.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    invoice_incremental_extract(spark, str(tmp_path), target)
+
+    rows = target_table(spark, target, "landed_invoices").orderBy("import_time").collect()
     assert [row["zone.code"] for row in rows] == [None, "7", "7"]
     assert len({row["_row_id"] for row in rows}) == 3 and len({row["_load_id"] for row in rows}) == 2
-    assert {(row["_extracted_at"], row["_source_table"]) for row in rows} == {(run.time, "invoice_lines")}
-    assert result.report["snapshot"]["tracking_rows"] == 3 and result.report["snapshot"]["tracking_numbers"] == 1
-    assert run.table(invoice_loads.SNAPSHOT_NUMBERS_TABLE).read().count() == 1
+    assert {(row["_extracted_at"], row["_source_table"]) for row in rows} == {(RUN_TIME, "invoice_lines")}
+    figures = report("Snapshot published")
+    assert (figures["tracking_rows"], figures["tracking_numbers"], figures["first_day"]) == (3, 1, date(2025, 12, 1))
+    assert target_table(spark, target, "window_tracking_numbers").count() == 1
+
+
+def test_a_column_that_changes_its_type_is_refused_and_spoils_nothing(spark, tmp_path, target, extract, names):
+    extract(line("old", "2025-12-05"))
+    changed = frame(spark, "invoice_lines", line("new", "2025-12-06")).withColumn("billed_weight", F.lit(7))
+    changed.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    with pytest.raises(ValueError, match="billed_weight is landed as string"):
+        invoice_incremental_extract(spark, str(tmp_path), target)
+    assert names() == ["old"]
 
 
-def test_a_stopped_load_neither_loses_nor_doubles_lines(run, source):
+@pytest.mark.parametrize("table", ["landed_invoices", "window_snapshot"])
+def test_a_stopped_load_neither_loses_nor_doubles_lines(extract, names, table):
     lines = [line("a", "2025-12-05"), line("b", "2025-12-06")]
-    extract_invoices(run, source(lines[0]))
-    with pytest.raises(Exception, match="stopped"):
-        extract_invoices(run, failing(source(*lines), "net_amount"))
-    extract_invoices(run, source(*lines))
-    assert landed_names(run) == ["a", "b"]
+    extract(lines[0])
+    with stopped_while_writing(table):
+        extract(*lines)
+    assert names("window_snapshot") == ["a"]
+    extract(*lines)
+    assert names() == names("window_snapshot") == ["a", "b"]
+
+
+@pytest.mark.parametrize("job", [invoice_incremental_extract, invoice_merge_load])
+def test_a_target_starts_as_a_copy_and_never_touches_the_original(spark, source, target, names, job):
+    earlier = line("earlier", "2025-12-05", invoice_number="INV0")
+    source_dir = source(landed_invoices=[earlier], invoice_lines=[line("new", "2025-12-06")])
+    before = {file: file.read_bytes() for file in Path(source_dir).glob("*/*")}
+    with stopped_while_writing("landed_invoices"):
+        job(spark, source_dir, target)
+    for _ in range(2):
+        job(spark, source_dir, target)
+        assert names() == ["earlier", "new"]
+    assert {file: file.read_bytes() for file in Path(source_dir).glob("*/*")} == before
 
 
-def test_a_forced_reload_ignores_and_resets_the_cursor(run, source):
-    extract_invoices(run, source(line("withdrawn", "2025-12-20")))
+def test_a_forced_reload_ignores_and_resets_the_cursor(extract, names):
+    extract(line("withdrawn", "2025-12-20"))
     for _ in range(2):
-        extract_invoices(run, source(line("a", "2025-11-01"), line("no time", None)), force_full=True)
-    assert landed_names(run) == ["a"] and landed_table(run).cursor == at("2025-11-01")
+        extract(line("a", "2025-11-01"), line("no time", None), force_full=True)
+    assert names() == ["a"]
+    extract(line("behind the old cursor", "2025-12-02"))
+    assert names() == ["a", "behind the old cursor"]
 
 
 def test_the_full_reload_equals_a_row_by_row_one(spark, sample_dir):
@@ -90,10 +127,10 @@ def test_the_full_reload_equals_a_row_by_row_one(spark, sample_dir):
                 continue
         return text
 
-    window = {day.isoformat() for day in DateWindow(date(2025, 12, 1), date(2025, 12, 11)).days()}
+    window = {f"2025-12-{day:02}" for day in range(1, 12)}
     expected = [
         [tidy(row[name]) if name in ("invoice_date", "transaction_date") else row[name] for name in LINE_COLUMNS]
-        for row in read_table(spark, sample_dir, "invoice_lines").collect()
+        for row in spark.read.parquet(f"{sample_dir}/invoice_lines.parquet").collect()
         if row.import_time and tidy(row.transaction_date) in window
     ]
     loaded = invoice_full_reload(spark, sample_dir)
@@ -101,82 +138,88 @@ def test_the_full_reload_equals_a_row_by_row_one(spark, sample_dir):
     assert loaded.agg(F.count_distinct("_row_id"), F.count_distinct("_load_id")).first() == (len(expected), 1)
 
 
-def test_an_empty_window_leaves_nothing_of_the_earlier_snapshot(run, source):
-    lines = source(line("a", "2025-12-05"))
-    extract_invoices(run, lines)
-    extract_invoices(replace(run, as_of=date(2026, 6, 1)), lines)
-    assert run.table(invoice_loads.SNAPSHOT_TABLE).read().isEmpty() and landed_names(run) == ["a"]
+def test_an_empty_window_leaves_nothing_of_the_earlier_snapshot(extract, names):
+    extract(line("a", "2025-12-05"))
+    extract(line("a", "2025-12-05"), as_of=date(2026, 6, 1))
+    assert names("window_snapshot") == [] and names() == ["a"]
+
+
+@pytest.mark.parametrize(("end_days", "last_day"), [(85, 9), (89, 5)])
+def test_a_window_counts_back_from_the_as_of_date(spark, source, end_days, last_day):
+    days = [f"2025-07-{day:02}" for day in range(1, 15)]
+    source_dir = source(landed_invoices=[{"transaction_date": day} for day in days])
+    snapshot = window_snapshot_export(spark, source_dir, as_of=date(2025, 10, 2), start_days=89, end_days=end_days)
+    assert column(snapshot, "transaction_date") == days[4:last_day]
 
 
-def test_merging_replaces_whole_invoices_and_sets_keyless_lines_aside(run, source):
+def test_merging_replaces_whole_invoices_and_sets_keyless_lines_aside(load, names):
     first = [line("old 1", "2025-12-01"), line("old 2", "2025-12-01"), line("kept", "2025-12-02", invoice_number="B")]
     keyless = line("keyless", "2025-12-05", invoice_number="")
     again = [line("superseded", "2025-12-03"), line("new", "2025-12-04"), keyless]
-    load_invoices(run, source(*first), "merge")
+    load("merge", *first)
+    with stopped_while_writing("landed_invoices"):
+        load("merge", *first, *again)
+    assert names() == ["kept", "old 1", "old 2"]
     for _ in range(2):
-        load_invoices(run, source(*first, *again), "merge")
-        assert landed_names(run) == ["kept", "new"]
-        assert column(run.table(invoice_loads.KEYLESS_TABLE).read(), "charge_description") == ["keyless"]
+        load("merge", *first, *again)
+        assert names() == ["kept", "new"] and names("keyless_invoice_lines") == ["keyless"]
 
 
-def test_the_other_write_modes(run, source):
+def test_the_other_write_modes(load, names):
     lines = [line("a", "2025-01-01"), line("b", "2025-01-02")]
-    load_invoices(run, source(lines[0]), "append")
-    load_invoices(run, source(*lines), "append")
-    assert landed_names(run) == ["a", "b"]
-    load_invoices(run, source(lines[0]), "replace")
-    assert landed_names(run) == ["a"]
-    with pytest.raises(ValueError, match="WriteMode"):
-        load_invoices(run, source(), "upsert")
+    assert column(load("append", lines[0]), "change_kind") == ["inserted"]
+    assert column(load("append", *lines), "change_kind") == ["extended"]
+    assert names() == ["a", "b"]
+    assert column(load("replace", lines[0]), "change_kind") == ["replaced"]
+    assert names() == ["a"]
+    with pytest.raises(ValueError, match="mode must be one of"):
+        load("upsert")
 
 
-def test_a_period_extract_keeps_date_text_and_reports_its_days(run, source):
+def test_a_period_extract_keeps_date_text_and_reports_its_days(spark, source, target, report):
     texts = ["6/30/2025", "7/1/2025", "2025-07-01", "12/31/2025"]
-    lines = source(*({"transaction_date": text} for text in texts))
-    report = extract_period(run, lines, DateWindow(date(2025, 7, 1), date(2025, 12, 31))).report
-    assert column(run.table(invoice_loads.PERIOD_TABLE).read(), "transaction_date") == sorted(texts[1:])
-    assert (report["row_count"], report["first_day"], report["distinct_days"]) == (3, date(2025, 7, 1), 2)
-    assert [day["line_count"] for day in report["newest_days"]] == [1, 2]
+    half_year_extract(spark, source(invoice_lines=[{"transaction_date": text} for text in texts]), target)
+    assert column(target_table(spark, target, "period_invoices"), "transaction_date") == sorted(texts[1:])
+    figures = report("Period extracted")
+    assert (figures["row_count"], figures["first_day"], figures["distinct_days"]) == (3, date(2025, 7, 1), 2)
+    assert figures["newest_days"] == [(date(2025, 12, 31), 1), (date(2025, 7, 1), 2)]
 
 
-NIGHTS = DateWindow(date(2026, 2, 15), date(2026, 2, 19))
+NIGHTS = (date(2026, 2, 15), date(2026, 2, 19))
 
 
 @pytest.fixture
-def backlog(source):
+def backlog():
     pick = random.Random(3).randrange
     days = [date(2025, 11, 16) + timedelta(pick(20)) for _ in range(300)]
     times = [at("2026-02-12 02:00") + timedelta(hours=12 * pick(16)) for _ in days]
-    return source(*({"transaction_date": f"{day:%m/%d/%Y}", "import_time": when} for day, when in zip(days, times)))
-
-
-def test_catching_up_equals_running_night_by_night(run, backlog, monkeypatch):
-    monkeypatch.setattr(catching_up, "NIGHTS_PER_PASS", 3)
-    log = catch_up(run, backlog, NIGHTS.first, NIGHTS.last).rows.orderBy("run_date").collect()
-    one_by_one = replace(run, folder=f"{run.folder}-nightly")
-    for night in log:
-        arrived = backlog.where(F.col("import_time") < clock_time(datetime.combine(night.run_date, time(2))))
-        report = extract_invoices(replace(one_by_one, as_of=night.run_date), arrived).report
-        assert (night.loaded_lines, night.cursor_after) == (report["new_lines"], report["cursor"])
-        assert night.window_lines - night.skipped_lines == report["snapshot"]["row_count"]
-    landed = landed_table(run).read()
-    assert bag(landed.select(*LINE_COLUMNS)) == bag(landed_table(one_by_one).read().select(*LINE_COLUMNS))
-    assert [count for _, count in sorted(landed.groupBy("_load_id").count().collect())] == [n.loaded_lines for n in log]
-    assert log[-1].skipped_lines > 0
-
-
-def test_a_stopped_catch_up_resumes_at_the_first_unfinished_night(run, backlog, monkeypatch):
-    append = Table.append
-
-    def stop_on_the_third_night(table, written, notes):
-        if len(table.notes) == 2:
-            raise InterruptedError
-        return append(table, written, notes)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "append", stop_on_the_third_night)
-        catch_up(run, backlog, NIGHTS.first, NIGHTS.last)
-    resumed = catch_up(run, backlog, NIGHTS.first, NIGHTS.last)
-    undisturbed = catch_up(replace(run, folder=f"{run.folder}-undisturbed"), backlog, NIGHTS.first, NIGHTS.last)
-    assert resumed.report["nights_run"] == 3 and bag(resumed.rows) == bag(undisturbed.rows)
-    assert landed_table(run).read().count() == max(column(resumed.rows, "total_lines"))
+    return [{"transaction_date": f"{day:%m/%d/%Y}", "import_time": when} for day, when in zip(days, times)]
+
+
+def test_catching_up_equals_running_night_by_night(spark, source, target, backlog, extract, report):
+    caught_up = f"{target}-caught-up"
+    nights = extract_catch_up(spark, source(invoice_lines=backlog), caught_up, *NIGHTS).orderBy("run_date").collect()
+    for night in nights:
+        start = datetime.combine(night.run_date, time(2))
+        extract(*(one for one in backlog if one["import_time"] < start), as_of=night.run_date)
+        figures = report("Invoice lines landed")
+        assert (night.loaded_lines, night.cursor_after) == (figures["new_lines"], figures["newest_import"])
+        assert night.window_lines - night.skipped_lines == report("Snapshot published")["row_count"]
+
+    landed = target_table(spark, caught_up, "landed_invoices")
+    one_by_one = target_table(spark, target, "landed_invoices")
+    assert bag(landed.select(*LINE_COLUMNS)) == bag(one_by_one.select(*LINE_COLUMNS))
+    load_sizes = [count for _, count in sorted(landed.groupBy("_load_id").count().collect())]
+    assert load_sizes == [night.loaded_lines for night in nights]
+    assert nights[-1].skipped_lines > 0
+
+
+def test_a_stopped_catch_up_resumes_at_the_first_unfinished_night(spark, source, target, backlog, report):
+    source_dir = source(invoice_lines=backlog)
+    undisturbed = bag(extract_catch_up(spark, source_dir, f"{target}-undisturbed", *NIGHTS))
+    with stopped_while_writing("landed_invoices", after_writes=2):
+        extract_catch_up(spark, source_dir, target, *NIGHTS)
+    for nights_left in (3, 0):
+        resumed = extract_catch_up(spark, source_dir, target, *NIGHTS)
+        assert report("Nights caught up")["nights_run"] == nights_left and bag(resumed) == undisturbed
+    assert target_table(spark, target, "landed_invoices").count() == max(column(resumed, "total_lines"))

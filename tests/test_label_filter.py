@@ -1,15 +1,15 @@
-from __future__ import annotations
-
-from datetime import timedelta
+import shutil
+from datetime import date, timedelta
 
 import pytest
-
-from parcel_ledger.operators import invoice_selection, label_only, responses
-from parcel_ledger.operators.label_age import AgeBand
-from parcel_ledger.plans import tracking
-from parcel_ledger.plans.label_filter import filter_label_only, score_label_risk
-from parcel_ledger.sources.catalog import read_table
-from parcel_ledger.sources.void_lists import LIST_COLUMNS
+from pyspark.sql import functions as F
+
+from parcel_ledger import AS_OF, RUN_TIME
+from parcel_ledger.plans import label_only, tracking
+from parcel_ledger.plans.invoice_reports import candidate_pairs, window_exclusions
+from parcel_ledger.plans.label_only import classify_calls, label_only_filter, label_only_risk, label_only_summary
+from parcel_ledger.plans.tracking import AgeBand
+from parcel_ledger.sources.saved_files import LIST_COLUMNS
 from tests.comparison import bag
 from tests.inspection import column, csv_rows, export_names, json_rows
 from tests.tables import DELIVERED_BODY, LABEL_ONLY_BODY, activity, at, body, frame
@@ -29,36 +29,35 @@ REASONS = {
 
 
 def test_each_answer_gets_the_first_reason_that_applies(spark):
-    classified = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in REASONS)))
+    classified = classify_calls(frame(spark, "tracking_responses", *({"response_json": text} for text in REASONS)))
     assert dict(classified.select("response_json", "reason").collect()) == REASONS
-    assert column(classified.where("outcome = 'label_only'"), "response_json") == [LABEL_ONLY_BODY]
+    assert column(classified.where(F.col("outcome") == "label_only"), "response_json") == [LABEL_ONLY_BODY]
 
 
 def test_a_body_that_is_no_json_object_is_an_error(spark):
-    # Corrupted on purpose.
+    # Made up for the test, and corrupted on purpose.
     bodies = [None, "", "<html>", "null", f"[{LABEL_ONLY_BODY}]", LABEL_ONLY_BODY[:-1], LABEL_ONLY_BODY * 2, "{'a': 1}"]
-    classified = responses.classify(frame(spark, "tracking_responses", *({"response_json": text} for text in bodies)))
+    classified = classify_calls(frame(spark, "tracking_responses", *({"response_json": text} for text in bodies)))
     verdicts = classified.select("outcome", "error_class", "reason", "activity_count")
     assert bag(verdicts) == bag([("api_error", "request_exception", None, None)] * len(bodies))
 
 
-def test_a_window_takes_every_date_format_up_to_its_edges(run, spark):
+def test_a_window_takes_every_date_format_up_to_its_edges(spark, source):
     def dated(days_back, layout):
-        return layout.format(day=run.as_of - timedelta(days_back))
+        return layout.format(day=AS_OF - timedelta(days_back))
 
     iso, short, padded = "{day}", "{day.month}/{day.day}/{day.year}", "{day:%m/%d/%Y}"
     inside = [dated(85, iso), dated(80, short), dated(75, padded), dated(89, padded), dated(70, iso)]
     texts = [*inside, dated(95, iso), dated(65, short), "", None]
-    billed = ({"tracking_number": f"1Z{n}", "transaction_date": text} for n, text in enumerate(texts))
-    lines = frame(spark, "invoice_lines", *billed)
-    window = run.days_back(89, 70)
-    assert column(invoice_selection.candidate_pairs(lines, window), "tracking_number") == [f"1Z{n}" for n in range(5)]
-    reasons = column(invoice_selection.window_exclusions(lines, window), "reason")
+    billed = [{"tracking_number": f"1Z{n}", "transaction_date": text} for n, text in enumerate(texts)]
+    source_dir = source(invoice_lines=billed)
+    assert column(candidate_pairs(spark, source_dir, end_days=70), "tracking_number") == [f"1Z{n}" for n in range(5)]
+    reasons = column(window_exclusions(spark, source_dir, end_days=70), "reason")
     assert reasons == ["Empty string", "NULL value", "Outside date range", "Outside date range"]
 
 
 @pytest.fixture
-def night(spark):
+def night(source):
     lines = [{"tracking_number": number} for number in ("1Zunused", "1Zunused", "1Zmoved", "1Zunasked", "1Zlimited")]
     later = at("2026-02-28")
     calls = [
@@ -66,96 +65,112 @@ def night(spark):
         {"tracking_number": "1Zmoved", "request_timestamp": later, "response_json": DELIVERED_BODY},
         {"tracking_number": "1Zlimited", "request_timestamp": later, "response_status_code": 429},
     ]
-    return frame(spark, "invoice_lines", *lines), frame(spark, "tracking_responses", *calls)
+    return source(invoice_lines=lines, tracking_responses=calls)
 
 
-def test_the_filter_exports_all_results_and_the_list(run, night):
-    report = filter_label_only(run, *night).report
-    assert export_names(run.export_folder) == [
+def test_the_filter_exports_all_results_and_the_list(spark, night, target, report):
+    label_only_filter(spark, night, target)
+    figures = report("Shipments classified")
+    assert export_names(target) == [
         "label_only_filter_range_20251201_to_20251202_20260228_020000.json",
         "label_only_tracking_range_20251201_to_20251202_20260228_020000.csv",
     ]
-    assert {row["tracking_number"]: row["reason"] or row["error_class"] for row in json_rows(report["results"])} == {
+    assert {row["tracking_number"]: row["reason"] or row["error_class"] for row in json_rows(figures["results"])} == {
         "1Zunused": "Matches label-only criteria exactly",
         "1Zmoved": "Has 2 activity records (expected exactly 1)",
         "1Zunasked": "no_response",
         "1Zlimited": "rate_limit",
     }
-    (listed,) = csv_rows(report["void_list"])
+    (listed,) = csv_rows(figures["void_list"])
     assert tuple(listed) == LIST_COLUMNS and listed["tracking_number"] == "1Zunused"
     assert listed["status_description"].startswith("Shipper created a label; ")
-    assert (report["total_processed"], report["total_errors"], report["label_only_rate"]) == (4, 2, 25.0)
+    assert (figures["total_processed"], figures["total_errors"], figures["label_only_rate"]) == (4, 2, 25.0)
 
 
-def test_too_many_candidates_to_broadcast_are_classified_the_same(run, night, monkeypatch):
-    broadcast = bag(filter_label_only(run, *night).rows)
+def test_too_many_candidates_to_broadcast_are_classified_the_same(spark, night, monkeypatch):
+    broadcast = bag(label_only_filter(spark, night))
     monkeypatch.setattr(label_only, "MAX_BROADCAST_CANDIDATES", 1)
-    assert bag(filter_label_only(run, *night).rows) == broadcast
+    assert bag(label_only_filter(spark, night)) == broadcast
+
 
+def test_a_limit_takes_the_smallest_numbers(spark, night):
+    assert column(label_only_filter(spark, night, limit=2), "tracking_number") == ["1Zlimited", "1Zmoved"]
 
-def test_a_limit_takes_the_smallest_numbers(run, night):
-    assert column(filter_label_only(run, *night, limit=2).rows, "tracking_number") == ["1Zlimited", "1Zmoved"]
 
+def test_without_candidates_nothing_is_written(spark, night, target, caplog):
+    assert label_only_filter(spark, night, target, start_days=5, end_days=4).isEmpty()
+    assert "No carrier number" in caplog.text and export_names(target) == []
 
-def test_without_candidates_nothing_is_written(run, night):
-    result = filter_label_only(run, *night, window=run.days_back(5, 4))
-    assert result.rows.isEmpty() and "No carrier number" in result.report["notice"]
-    assert export_names(run.export_folder) == []
 
+@pytest.mark.parametrize(("unused", "billed", "rate"), [(12, 150, 8.0), (1, 16, 6.3), (23, 2000, 1.2), (0, 0, None)])
+def test_the_label_only_rate_is_rounded_half_up(spark, source, unused, billed, rate):
+    numbers = [{"tracking_number": f"1Z{serial}"} for serial in range(billed)]
+    summary = label_only_summary(spark, source(invoice_lines=numbers, tracking_responses=numbers[:unused]))
+    assert summary.first().label_only_rate == rate
 
-def test_the_sweep_exports_the_responses_it_used(run, night):
-    saved = {row["tracking_number"]: row for row in json_rows(tracking.sweep_statuses(run, *night).report["export"])}
+
+def test_the_sweep_exports_the_responses_it_used(spark, night, target, report):
+    tracking.tracking_status_sweep(spark, night, target)
+    saved = {row["tracking_number"]: row for row in json_rows(report("Statuses swept")["export"])}
     assert saved.keys() == {"1Zunused", "1Zmoved", "1Zlimited"} and saved["1Zmoved"]["response_json"] == DELIVERED_BODY
-    assert saved["1Zmoved"]["total_tracking_numbers"] == 4 and at(saved["1Zmoved"]["batch_timestamp"]) == run.time
-    assert "no tracking numbers" in tracking.sweep_statuses(run, night[0].limit(0), night[1]).report["notice"]
+    assert saved["1Zmoved"]["total_tracking_numbers"] == 4 and at(saved["1Zmoved"]["batch_timestamp"]) == RUN_TIME
+
 
+def test_a_sweep_without_numbers_says_so(spark, source, caplog):
+    tracking.tracking_status_sweep(spark, source(invoice_lines=[{"tracking_number": " "}], tracking_responses=[{}]))
+    assert "no tracking numbers" in caplog.text
 
-def test_label_age_goes_by_the_files_asked_for(run, spark):
-    calls = frame(spark, "tracking_responses", {}, {"tracking_number": "1Zb", "source_file": "recheck_1.json"})
-    report = tracking.analyze_label_age(run, calls, AgeBand("Exact", 18, 18), "recheck_*.json").report
-    as_csv, as_json = report["exports"]
-    assert (report["files_analyzed"], report["candidates"]) == (1, 1)
+
+def test_label_age_goes_by_the_files_asked_for(spark, source, target, report):
+    source_dir = source(tracking_responses=[{}, {"tracking_number": "1Zb", "source_file": "recheck_1.json"}])
+    tracking.void_age_analysis(spark, source_dir, target, min_days=18, max_days=18, file_pattern="recheck_*.json")
+    figures = report("Void candidates by age")
+    as_csv, as_json = figures["exports"]
+    assert (figures["files_analyzed"], figures["candidates"]) == (1, 1)
     assert [row["tracking_number"] for row in csv_rows(as_csv) + json_rows(as_json)] == ["1Zb", "1Zb"]
 
 
-def test_only_bands_with_candidates_are_exported(run, spark):
-    bands = [AgeBand("Young", 0, 17), AgeBand("Due", 18, 40)]
-    report = tracking.compare_age_bands(run, frame(spark, "tracking_responses", {}), bands).report
-    assert report["candidates"] == {"Young (0-17 days)": 0, "Due (18-40 days)": 1}
-    assert [name.split("_")[2] for name in export_names(run.export_folder)] == ["due", "due"]
+def test_a_label_is_dated_by_its_earliest_real_day(spark, source):
+    days = ["20260212", "20260211", "20260132", "2026012", "202601281", None]
+    source_dir = source(tracking_responses=[{"response_json": body(*(activity(day=day) for day in days))}])
+    assert column(tracking.void_age_analysis(spark, source_dir), "label_created_date") == [date(2026, 2, 11)]
 
 
-def test_tracker_batches_without_numbers_are_not_exported(run, spark):
-    assert tracking.export_tracker_batches(run, frame(spark, "tracker_batches", {})).report["export"] is None
+def test_only_bands_with_candidates_are_exported(spark, source, target):
+    bands = [AgeBand("Young", 0, 17), AgeBand("Due", 18, 40)]
+    counts = tracking.void_age_scenarios(spark, source(tracking_responses=[{}]), target, bands=bands)
+    assert dict(counts.select("scenario", "candidates").collect()) == {"Young (0-17 days)": 0, "Due (18-40 days)": 1}
+    assert [name.split("_")[2] for name in export_names(target)] == ["due", "due"]
 
 
-@pytest.fixture
-def history(spark, sample_dir):
-    return read_table(spark, sample_dir, "invoice_lines"), read_table(spark, sample_dir, "tracking_responses")
+def test_tracker_batches_without_numbers_are_not_exported(spark, source, target):
+    tracking.tracker_batch_export(spark, source(tracker_batches=[{}]), target)
+    assert export_names(target) == []
 
 
-def test_risk_scores_rank_later_parcels_better_than_fewest_lines(run, history):
-    result = score_label_risk(run, *history)
-    parcels = result.rows.collect()
+def test_risk_scores_rank_later_parcels_better_than_fewest_lines(spark, sample_dir, report):
+    parcels = label_only_risk(spark, sample_dir).collect()
 
     def pairwise_auc(score):
         unused, used = ([score(parcel) for parcel in parcels if parcel.is_label_only is flag] for flag in (True, False))
         return sum((one > other) + (one == other) / 2 for one in unused for other in used) / len(unused) / len(used)
 
+    auc = report("Parcels scored")["auc"]
     assert all(0 < parcel.risk_score < 1 for parcel in parcels)
-    assert result.report["auc"] == pytest.approx(pairwise_auc(lambda parcel: parcel.risk_score), abs=1e-3)
-    assert result.report["auc_by_fewest_lines"] == pytest.approx(pairwise_auc(lambda parcel: -parcel.line_count))
-    assert result.report["auc"] > result.report["auc_by_fewest_lines"]
+    assert auc["risk_score"] == pytest.approx(pairwise_auc(lambda parcel: parcel.risk_score), abs=1e-3)
+    assert auc["fewest_lines"] == pytest.approx(pairwise_auc(lambda parcel: -parcel.line_count))
+    assert auc["risk_score"] > auc["fewest_lines"]
 
 
-def test_a_scored_parcels_own_responses_change_no_score(run, history):
-    lines, calls = history
-    scores = score_label_risk(run, lines, calls).rows.select("tracking_number", "risk_score")
-    blind = score_label_risk(run, lines, calls.join(scores, "tracking_number", "left_anti")).rows
+def test_a_scored_parcels_own_responses_change_no_score(spark, sample_dir, tmp_path):
+    scores = label_only_risk(spark, sample_dir).select("tracking_number", "risk_score")
+    shutil.copy(f"{sample_dir}/invoice_lines.parquet", tmp_path)
+    calls = spark.read.parquet(f"{sample_dir}/tracking_responses.parquet")
+    calls.join(scores, "tracking_number", "left_anti").write.parquet(str(tmp_path / "tracking_responses.parquet"))
+    blind = label_only_risk(spark, str(tmp_path))
     assert dict(blind.select("tracking_number", "risk_score").collect()) == dict(scores.collect())
 
 
-def test_without_anything_to_learn_from_every_parcel_still_gets_a_score(run, spark):
-    lines = frame(spark, "invoice_lines", {"tracking_number": "1Z"})
-    result = score_label_risk(run, lines, frame(spark, "tracking_responses"))
-    assert bag(result.rows) == bag([("1Z", 1, None, 0.5)]) and result.report["auc"] is None
+def test_without_anything_to_learn_from_every_parcel_still_gets_a_score(spark, source, report):
+    scored = label_only_risk(spark, source(invoice_lines=[{"tracking_number": "1Z"}], tracking_responses=[]))
+    assert bag(scored) == bag([("1Z", 1, None, 0.5)]) and report("Parcels scored")["auc"]["risk_score"] is None

@@ -1,19 +1,16 @@
-from __future__ import annotations
-
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from parcel_ledger.functions.dates import parse_date
-from parcel_ledger.operators import invoice_quality
-from parcel_ledger.operators.invoice_selection import carrier_lines
-from parcel_ledger.plans import profiles
-from parcel_ledger.queries import profiling
-from parcel_ledger.sources.catalog import read_table
+from parcel_ledger.functions.parsing import parse_date
+from parcel_ledger.plans import invoice_quality, load_audits
+from parcel_ledger.plans.invoice_loads import invoice_incremental_extract
+from parcel_ledger.plans.invoice_reports import tracking_list
 from tests.comparison import bag
-from tests.inspection import csv_rows
-from tests.tables import drop_file, frame
+from tests.inspection import column, csv_rows
+from tests.tables import at, drop_file, frame
 
 
 def is_close(estimate: int, exact: int) -> bool:
@@ -21,59 +18,89 @@ def is_close(estimate: int, exact: int) -> bool:
 
 
 def test_estimated_identifiers_are_close_to_the_exact_counts(spark, sample_dir):
-    lines = read_table(spark, sample_dir, "invoice_lines").collect()
-    estimates = profiling.approx_identifier_cardinality(spark, sample_dir).collect()
+    lines = spark.read.parquet(f"{sample_dir}/invoice_lines.parquet").collect()
+    estimates = invoice_quality.approx_identifier_cardinality(spark, sample_dir).collect()
     assert [name for name, *_ in estimates] == list(invoice_quality.IDENTIFIERS)
     for name, filled_rows, estimate in estimates:
         filled = [line[name] for line in lines if line[name]]
         assert filled_rows == len(filled) and is_close(estimate, len(set(filled)))
 
 
-def test_estimates_hold_for_many_values_and_for_none(spark):
+def test_estimates_hold_for_many_values_and_for_none(spark, tmp_path):
     rows = spark.range(600_000).select(F.floor(F.col("id") / 2).cast("string").alias("many"), F.lit("").alias("none"))
-    many, none = invoice_quality.approx_identifier_cardinality(rows, ["many", "none"]).collect()
+    rows.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    many, none = invoice_quality.approx_identifier_cardinality(spark, str(tmp_path), ["many", "none"]).collect()
     assert is_close(many.distinct_estimate, 300_000) and none == ("none", 0, 0)
 
 
 def test_estimated_window_candidates_are_close_to_the_exact_counts(spark, sample_dir):
-    lines = carrier_lines(read_table(spark, sample_dir, "invoice_lines"))
+    lines = spark.read.parquet(f"{sample_dir}/invoice_lines.parquet").where(F.col("tracking_number").startswith("1Z"))
     windows = defaultdict(list)
     for number, day in lines.select("tracking_number", parse_date("transaction_date").alias("day")).dropna().collect():
         for days_later in range(79, 90):
             windows[day + timedelta(days_later)].append(number)
-    estimates = profiling.approx_window_candidates(spark, sample_dir).collect()
+    estimates = invoice_quality.approx_window_candidates(spark, sample_dir).collect()
     assert sorted(run_date for run_date, *_ in estimates) == sorted(windows)
     for run_date, line_count, estimate in estimates:
         assert line_count == len(windows[run_date]) and is_close(estimate, len(set(windows[run_date])))
 
 
-def test_the_storage_report_counts_each_file_once(run, spark, tmp_path):
+def test_quality_bands_include_their_lower_edge(spark, tmp_path):
+    bands = {9500: "Excellent", 9499: "Good", 8000: "Good", 5000: "Fair", 4999: "Poor"}
+    lines = spark.range(10_000).select(*(F.when(F.col("id") < filled, "x").alias(f"c{filled}") for filled in bands))
+    lines.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    completeness = invoice_quality.column_completeness(spark, str(tmp_path), lines.columns)
+    assert [row.quality_band for row in completeness.collect()] == list(bands.values())
+
+
+def test_the_storage_report_counts_each_file_once(spark, tmp_path, target, report):
     drop_file(tmp_path, "invoice_lines", {}, {}, {})
     drop_file(tmp_path, "invoice_lines", {})
     drop_file(tmp_path, "landed_invoices")
     size = sum(file.stat().st_size for file in (tmp_path / "invoice_lines.parquet").iterdir())
-    assert bag(profiling.storage_report(spark, str(tmp_path))) == bag(
+    assert bag(load_audits.storage_report(spark, str(tmp_path), target)) == bag(
         [("invoice_lines", 4, 2, size, size / 4, size * 1.5 / 2**20), ("landed_invoices", 0, 0, 0, 0.0, 0.0)]
     )
-    report = profiles.report_storage(run, {"lines": read_table(spark, str(tmp_path), "invoice_lines")}).report
-    assert sorted(file["row_count"] for file in csv_rows(report["file_list"])) == ["1", "3"]
+    assert sorted(file["row_count"] for file in csv_rows(report("Stored files listed")["export"])) == ["1", "3"]
 
 
-def test_the_profile_reports_every_section_and_a_missing_column(run, spark):
-    landed = run.replace_table("landed", frame(spark, "landed_invoices", *[{}] * 6).drop("invoice_currency_code"))
-    result = profiles.profile_invoices(run, landed)
-    report, summary = result.report, result.rows.first()
-    assert report["missing_columns"] == ["invoice_currency_code"] and report["column_count"] == len(landed.columns)
+def test_the_profile_reports_every_section_and_a_missing_column(spark, tmp_path, report):
+    landed = frame(spark, "landed_invoices", *[{}] * 6).drop("invoice_currency_code")
+    landed.write.parquet(str(tmp_path / "landed_invoices.parquet"))
+    summary = load_audits.invoice_profile_report(spark, str(tmp_path)).first()
+    profile = report("Landed invoice profile")
+    assert profile["missing_columns"] == ["invoice_currency_code"] and profile["column_count"] == len(landed.columns)
     sections = ("dates", "identifiers", "currencies", "amounts", "charges", "completeness", "newest_rows")
-    assert [len(report[section]) for section in sections] == [3, 5, 0, 2, 1, 9, 5]
-    assert report["loads"][0]["row_ids"] == report["storage"][0]["row_count"] == 6
+    assert [len(profile[section]) for section in sections] == [3, 5, 0, 2, 1, 9, 5]
+    assert profile["row_ids"] == profile["total_rows"] == 6 and profile["total_bytes"] > 0
     assert (summary.excellent_columns, summary.poor_columns) == (8, 1)
 
 
-def test_the_date_listing_reports_its_totals(run, spark):
+def test_an_audit_goes_by_the_target_once_a_load_has_run(spark, source, target):
+    source_dir = source(landed_invoices=[{}], invoice_lines=[{}, {"import_time": at("2025-12-06")}])
+    assert not load_audits.extract_reconcile(spark, source_dir, target).first().up_to_date
+    invoice_incremental_extract(spark, source_dir, target)
+    assert load_audits.extract_reconcile(spark, source_dir, target).first().up_to_date
+
+
+def test_the_date_listing_reports_its_totals(spark, source, report):
     texts = ["2025-12-01", "12/1/2025", "12/1/2025", "2026-02-27", "N/A", ""]
-    lines = frame(spark, "invoice_lines", *({"transaction_date": text} for text in texts))
-    report = profiles.list_transaction_dates(run, lines).report
-    assert (report["smallest_text"], report["greatest_text"], report["distinct_texts"]) == ("12/1/2025", "N/A", 4)
-    assert (report["row_count"], report["rows_89_to_79_days_back"], report["rows_89_to_1_days_back"]) == (5, 3, 4)
-    assert [text["line_count"] for text in report["greatest_texts"]] == [1, 1, 1, 2]
+    invoice_quality.transaction_date_survey(spark, source(invoice_lines=[{"transaction_date": text} for text in texts]))
+    figures = report("Transaction dates")
+    assert (figures["smallest_text"], figures["greatest_text"], figures["distinct_texts"]) == ("12/1/2025", "N/A", 4)
+    assert (figures["row_count"], figures["rows_89_to_79_days_back"], figures["rows_89_to_1_days_back"]) == (5, 3, 4)
+    assert [text["line_count"] for text in figures["greatest_texts"]] == [1, 1, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("window", "numbers"),
+    [
+        ({}, ["early", "late", "undated"]),
+        ({"first_day": date(2025, 12, 2)}, ["late"]),
+        ({"last_day": date(2025, 12, 1)}, ["early"]),
+    ],
+)
+def test_the_tracking_list_takes_an_optional_window(spark, source, window, numbers):
+    days = {"early": "12/1/2025", "late": "2025-12-02", "undated": None}
+    lines = [{"tracking_number": number, "transaction_date": day} for number, day in days.items()]
+    assert column(tracking_list(spark, source(invoice_lines=lines), **window), "tracking_number") == numbers

@@ -1,14 +1,12 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary, awkward and empty tables."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from parcel_ledger.queries.index import QUERIES
-from parcel_ledger.queries.statements import statement, statement_names
+from parcel_ledger.__main__ import JOBS
+from parcel_ledger.statements import STATEMENT_FILES, statement
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.inspection import spark_settings
@@ -29,7 +27,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[s
             drop_file(data_dir, table)
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, str(data_dir)), statement(name), data_dir)
+        assert_matches_sql(JOBS[name](spark, str(data_dir)), statement(name), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
@@ -38,16 +36,14 @@ def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[s
     yield futures
 
 
-@pytest.mark.parametrize("name", statement_names())
+@pytest.mark.parametrize("name", STATEMENT_FILES)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_queries_without_a_fixed_result_lack_sql():
-    assert set(QUERIES) - set(statement_names()) == {
-        "approx_identifier_cardinality",
-        "approx_window_candidates",
-        "invoice_full_reload",
-        "label_only_risk",
-        "storage_report",
-    }
+def test_only_jobs_without_a_fixed_result_lack_sql():
+    estimates = {"approx_identifier_cardinality", "approx_window_candidates", "label_only_risk"}
+    on_storage = {"compact_table", "invoice_full_reload", "storage_report", "void_state_reset"}
+    on_files = {"read_newest_list", "read_response_files"}
+    on_services = {"poll_tracking_service", "remote_table_mirror", "remote_window_extract"}
+    assert JOBS.keys() - STATEMENT_FILES.keys() == estimates | on_storage | on_files | on_services

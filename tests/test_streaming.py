@@ -1,29 +1,26 @@
 """A stream's table doesn't depend on how its rows are split into batches, nor on stops in between."""
 
-from __future__ import annotations
-
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from parcel_ledger.queries.statements import statement
-from parcel_ledger.sources.catalog import ParquetCatalog
-from parcel_ledger.sources.tables import Table
+from parcel_ledger.statements import statement
 from parcel_ledger.streaming import jobs
-from parcel_ledger.streaming.sinks import STATE_ON_DISK
 from tests.awkward import write_awkward_tables
-from tests.comparison import assert_matches_sql, bag, duckdb_over
-from tests.inspection import column
+from tests.comparison import assert_matches_sql, bag
+from tests.inspection import column, stopped_while_writing, target_table
 from tests.tables import DELIVERED_BODY, at, drop_file
 
-STREAMS = {
-    "stream_invoice_ingest": (jobs.ingest_invoices, "invoice_lines"),
-    "stream_import_hours": (jobs.count_import_hours, "invoice_lines"),
-    "stream_response_classification": (jobs.classify_responses, "tracking_responses"),
-    "stream_label_only_watchlist": (jobs.watch_label_only, "tracking_responses"),
-    "stream_void_state": (jobs.track_void_state, "void_attempts"),
-    "stream_sensor_dedupe": (jobs.deduplicate_readings, "sensor_readings"),
+STREAMED_TABLES = {
+    jobs.stream_invoice_ingest: "invoice_lines",
+    jobs.stream_import_hours: "invoice_lines",
+    jobs.stream_response_classification: "tracking_responses",
+    jobs.stream_label_only_watchlist: "tracking_responses",
+    jobs.stream_void_state: "void_attempts",
+    jobs.stream_sensor_dedupe: "sensor_readings",
 }
 
 
@@ -34,59 +31,60 @@ def all_rows(tmp_path_factory):
     return folder
 
 
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return ParquetCatalog(spark, str(tmp_path / "inbox"))
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_files_that_arrive_one_by_one_give_the_whole_result(run, all_rows, inbox, name):
-    start, table = STREAMS[name]
-    run.table("void_state").start_from(str(all_rows / "void_state.parquet"))
-    arrivals = Path(inbox.folder, f"{table}.parquet")
-    arrivals.mkdir(parents=True)
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_files_that_arrive_one_by_one_give_the_whole_result(spark, all_rows, tmp_path, target, job):
+    shutil.copytree(all_rows / "void_state.parquet", tmp_path / "void_state.parquet")
+    arrivals = tmp_path / f"{STREAMED_TABLES[job]}.parquet"
+    arrivals.mkdir()
     for file in (all_rows / arrivals.name).iterdir():
         shutil.copy(file, arrivals)
-        start(run, inbox.stream(table)).result()
-    after_an_idle_run = start(run, inbox.stream(table)).result()
-    with duckdb_over(all_rows) as connection:
-        columns = connection.sql(statement(name)).columns
-    assert_matches_sql(after_an_idle_run.select(*columns), statement(name), all_rows)
-
-
-def test_a_batch_that_is_replayed_after_a_stop_is_not_counted_twice(run, inbox, monkeypatch):
-    replace_keys = Table.replace_keys
-
-    def write_then_stop(table, batch, key):
-        replace_keys(table, batch, key)
-        raise InterruptedError("stopped")
-
-    drop_file(Path(inbox.folder), "invoice_lines", {}, {})
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Table, "replace_keys", write_then_stop)
-        jobs.count_import_hours(run, inbox.stream("invoice_lines")).result()
-    drop_file(Path(inbox.folder), "invoice_lines", {})
-    assert column(jobs.count_import_hours(run, inbox.stream("invoice_lines")).result(), "line_count") == [3]
-
-
-def test_a_running_watchlist_is_readable_between_batches_and_heeds_earlier_checks(run, inbox):
+        job(spark, str(tmp_path), target)
+    after_an_idle_run = job(spark, str(tmp_path), target)
+    assert_matches_sql(after_an_idle_run, statement(job.__name__), all_rows)
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_batch_that_is_replayed_after_a_stop_is_not_counted_twice(spark, source, target, committed):
+    inbox = source(invoice_lines=[{}, {}])
+    with stopped_while_writing("import_hours", committed=committed):
+        jobs.stream_import_hours(spark, inbox, target)
+    drop_file(Path(inbox), "invoice_lines", {})
+    assert column(jobs.stream_import_hours(spark, inbox, target), "line_count") == [3]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.stream_sensor_dedupe, "distinct_readings"),
+        (jobs.stream_label_only_watchlist, "label_only_watchlist"),
+        (jobs.stream_void_state, "void_state"),
+    ],
+)
+def test_a_batch_that_was_written_before_a_stop_is_not_stored_twice(spark, source, target, job, table):
+    inbox = source(**{STREAMED_TABLES[job]: [{}, {}]})
+    with stopped_while_writing(table, committed=True):
+        job(spark, inbox, target)
+    assert job(spark, inbox, target).count() == 1
+
+
+def test_a_running_watchlist_is_readable_between_batches_and_keeps_its_state_on_disk(spark, source, target):
     early, late = at("2026-02-01"), at("2026-02-09")
-    drop_file(Path(inbox.folder), "tracking_responses", {"request_timestamp": late, "response_json": DELIVERED_BODY})
-    job = jobs.watch_label_only(run, inbox.stream("tracking_responses"), interval="100 milliseconds")
-    try:
-        job.query.processAllAvailable()
-        assert job.read().isEmpty()
-        drop_file(Path(inbox.folder), "tracking_responses", {"request_timestamp": early})
-        job.query.processAllAvailable()
-        assert bag(job.read().drop("tracking_number")) == bag([(early, early, late, False)])
-    finally:
-        job.query.stop()
-
-
-def test_growing_state_is_kept_on_disk_without_changing_the_session(run, spark, inbox):
-    drop_file(Path(inbox.folder), "tracking_responses", {})
-    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
-    job = jobs.watch_label_only(run, inbox.stream("tracking_responses"))
-    job.result()
-    assert any("rocksdb" in metric for metric in job.query.lastProgress["stateOperators"][0]["customMetrics"])
-    assert {key: spark.conf.get(key, None) for key in STATE_ON_DISK} == before
+    inbox = source(tracking_responses=[{"request_timestamp": late, "response_json": DELIVERED_BODY}])
+    settings_before = {key: spark.conf.get(key, None) for key in jobs.STATE_ON_DISK}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_label_only_watchlist, spark, inbox, target, interval="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert target_table(spark, target, "label_only_watchlist").isEmpty()
+            drop_file(Path(inbox), "tracking_responses", {"request_timestamp": early})
+            query.processAllAvailable()
+            watchlist = target_table(spark, target, "label_only_watchlist")
+            assert bag(watchlist.drop("tracking_number")) == bag([(early, early, late, False)])
+            assert any("rocksdb" in metric for metric in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
+        finally:
+            query.stop()
+    assert bag(running.result()) == bag(watchlist)
+    assert {key: spark.conf.get(key, None) for key in jobs.STATE_ON_DISK} == settings_before

@@ -1,7 +1,5 @@
 """Polling, against scripted stand-ins for the carrier. All credentials and tokens are made up for the tests."""
 
-from __future__ import annotations
-
 import io
 import itertools
 import json
@@ -14,8 +12,8 @@ from datetime import timedelta
 import pytest
 from pyspark import cloudpickle
 
-from parcel_ledger.plans import tracking
-from parcel_ledger.plans.label_filter import filter_label_only
+from parcel_ledger.plans.label_only import label_only_filter
+from parcel_ledger.sources import tracking_service
 from parcel_ledger.sources.tracking_service import (
     AuthenticationError,
     Credentials,
@@ -23,9 +21,10 @@ from parcel_ledger.sources.tracking_service import (
     Lane,
     Reply,
     TrackingService,
+    poll_tracking_service,
 )
 from tests.inspection import column
-from tests.tables import LABEL_ONLY_BODY, frame
+from tests.tables import LABEL_ONLY_BODY
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -138,16 +137,17 @@ class PartlyDownCarrier:
         return Reply(503, "") if tracking_number in self.down_for else Reply(200, LABEL_ONLY_BODY)
 
 
-def test_a_poll_lands_in_portions_and_asks_again_only_where_it_must(run, spark, monkeypatch):
+def test_a_poll_lands_in_portions_and_asks_again_only_where_it_must(spark, source, report, monkeypatch):
+    monkeypatch.setattr(tracking_service, "LANDING_INTERVAL", timedelta(milliseconds=10))
+    numbers = [f"1Z{serial}" for serial in range(20)]
+    source_dir = source(invoice_lines=[{"tracking_number": number} for number in [*numbers * 2, "other", None]])
+    responses_path = f"{source_dir}/tracking_responses.parquet"
+
     def poll(*down_for):
         service = TrackingService(PartlyDownCarrier(down_for), CREDENTIALS, calls_per_second=1000, backoff_seconds=0)
-        return tracking.poll_carrier(run, lines, service).report
+        poll_tracking_service(spark, source_dir, service, responses_path)
+        figures = report("Tracking service polled")
+        return figures["asked"], figures["portions"], spark.read.parquet(responses_path).count()
 
-    monkeypatch.setattr(tracking, "LANDING_INTERVAL", timedelta(milliseconds=10))
-    numbers = [f"1Z{serial}" for serial in range(20)]
-    lines = frame(spark, "invoice_lines", *({"tracking_number": number} for number in [*numbers * 2, "other", None]))
-    reports = [poll("1Z7"), poll(), poll()]
-    assert [(report["asked"], report["calls"]) for report in reports] == [(20, 22), (1, 1), (0, 0)]
-    landed = run.table(tracking.RESPONSE_TABLE)
-    assert len(landed.folders) == 3
-    assert column(filter_label_only(run, lines, landed.read()).rows, "outcome") == ["label_only"] * 20
+    assert [poll("1Z7"), poll(), poll()] == [(20, 2, 22), (1, 1, 23), (0, 1, 23)]
+    assert column(label_only_filter(spark, source_dir), "outcome") == ["label_only"] * 20

@@ -1,145 +1,161 @@
-from __future__ import annotations
-
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
-from parcel_ledger.errors import StepFailedError
 from parcel_ledger.plans import nightly, voiding
-from parcel_ledger.plans.archiving import archive_of
-from parcel_ledger.plans.invoice_loads import landed_table
-from parcel_ledger.plans.nightly import run_nightly
-from parcel_ledger.sources.catalog import ParquetCatalog
+from parcel_ledger.plans.nightly import StepFailedError, daily_void_run
 from tests.comparison import bag
-from tests.inspection import column, csv_rows, export_names
-from tests.tables import at, drop_file, frame
-
+from tests.inspection import column, csv_rows, export_names, stopped_while_writing, target_table
+from tests.tables import at, frame
 
-def actions(result) -> dict[str, str]:
-    return dict(result.rows.select("tracking_number", "next_action").collect())
+REQUESTS = [
+    *({"tracking_number": number} for number in ("new", "done", "failed")),
+    {"tracking_number": "agency's", "account_number": "0000BBBBBB"},
+    {"tracking_number": "orphan", "account_number": ""},
+    {"tracking_number": "locked out", "account_number": "0000CCCCCC"},
+    {"tracking_number": "by hand", "file_name": "manual.csv", "file_modified_at": at("2026-02-28")},
+]
+# The logins are made up for the tests.
+LOGINS = [{}, {"account_number": "BBBBBB", "carrier_login": "agency"}]
+STATE = [{"tracking_number": "done"}, {"tracking_number": "failed", "status": "error", "error_message": "Timeout"}]
 
 
 @pytest.fixture
-def inputs(spark):
-    requests = [
-        *({"tracking_number": number} for number in ("new", "done", "failed")),
-        {"tracking_number": "agency's", "account_number": "0000BBBBBB"},
-        {"tracking_number": "orphan", "account_number": ""},
-        {"tracking_number": "locked out", "account_number": "0000CCCCCC"},
-        {"tracking_number": "by hand", "file_name": "manual.csv", "file_modified_at": at("2026-02-28")},
-    ]
-    logins = [{}, {"account_number": "BBBBBB", "carrier_login": "agency"}]
-    state = [{"tracking_number": "done"}, {"tracking_number": "failed", "status": "error", "error_message": "Timeout"}]
-    tables = {"void_requests": requests, "account_logins": logins, "void_state": state}
-    return [frame(spark, name, *rows) for name, rows in tables.items()]
-
-
-def test_the_work_list_explains_skips_and_groups_the_rest_by_login(run, inputs):
-    result = voiding.build_work_list(run, *inputs)
-    assert [result.report[count] for count in ("listed", "mapped", "unmapped", "skipped", "todo")] == [6, 4, 2, 2, 2]
-    assert bag(result.rows.dropna(subset="skip_reason").select("skip_reason", "prior_updated_at")) == bag(
+def lists(source):
+    return source(void_requests=REQUESTS, account_logins=LOGINS, void_state=STATE)
+
+
+def test_the_work_list_explains_skips_and_groups_the_rest_by_login(spark, lists, target, report):
+    voiding.void_work_list(spark, lists, target)
+    figures = report("Work list built")
+    assert [figures[count] for count in ("listed", "mapped", "unmapped", "skipped", "todo")] == [6, 4, 2, 2, 2]
+    skipped = target_table(spark, target, "void_work_list").dropna(subset="skip_reason")
+    assert bag(skipped.select("skip_reason", "prior_updated_at")) == bag(
         [(why, at("2026-02-20 05:00")) for why in ("Voided by an earlier run", "An earlier attempt failed: Timeout")]
     )
-    assert [row["username"] for row in csv_rows(result.report["export"])] == ["agency", "ship@a.example"]
+    assert [row["username"] for row in csv_rows(figures["export"])] == ["agency", "ship@a.example"]
 
 
-def test_work_list_options(run, inputs):
-    retried = actions(voiding.build_work_list(run, *inputs, retry_errors=True))
+def test_work_list_options(spark, lists):
+    def actions(**options):
+        return dict(voiding.void_work_list(spark, lists, **options).select("tracking_number", "next_action").collect())
+
+    retried = actions(retry_errors=True)
     assert (retried["failed"], retried["done"]) == ("todo", "skip")
-    assert actions(voiding.build_work_list(run, *inputs, ignore_state=True))["done"] == "todo"
-    assert actions(voiding.build_work_list(run, *inputs, list_name="manual.csv")) == {"by hand": "todo"}
+    assert actions(ignore_state=True)["done"] == "todo"
+    assert actions(list_name="manual.csv") == {"by hand": "todo"}
 
 
-def test_the_work_list_says_why_there_is_no_work(run, inputs):
-    requests, logins, _ = inputs
+@pytest.mark.parametrize(
+    ("requests", "logins", "notice"),
+    [
+        ([], LOGINS, "no list named"),
+        (REQUESTS, [], "no usable login"),
+        ([{"account_number": ""}], LOGINS, "No line of"),
+    ],
+)
+def test_the_work_list_says_why_there_is_no_work(spark, source, caplog, requests, logins, notice):
+    voiding.void_work_list(spark, source(void_requests=requests, account_logins=logins))
+    assert notice in caplog.text
 
-    def notice(lines, known_logins):
-        return voiding.build_work_list(run, lines, known_logins, state=None).report["notice"]
 
-    assert "no list named" in notice(requests.limit(0), logins)
-    assert "no usable login" in notice(requests, logins.limit(0))
-    assert "No line of" in notice(requests.where("tracking_number = 'orphan'"), logins)
+def test_a_dry_run_only_counts(spark, lists, tmp_path, report):
+    files_before = set(tmp_path.rglob("*"))
+    voiding.bulk_void_dry_run(spark, lists)
+    assert report("Bulk void rehearsed") == {"listed": 6, "mapped": 4, "accounts": 2}
+    assert set(tmp_path.rglob("*")) == files_before
 
 
-def test_a_dry_run_only_counts(run, inputs):
-    report = voiding.rehearse_bulk_void(run, *inputs[:2]).report
-    assert (report["listed"], report["mapped"], report["accounts"]) == (6, 4, 2)
-    assert not Path(run.folder).exists()
+def test_a_bulk_plan_is_exported(spark, source, target, report):
+    requests = [{}, {"tracking_number": "1Zgone"}]
+    voiding.bulk_void_plan(spark, source(void_requests=requests, account_logins=LOGINS, history_cells=[{}, {}]), target)
+    figures = report("Bulk void planned")
+    assert (figures["listed"], figures["visible"], figures["not_visible"]) == (2, 1, 1)
+    assert sorted(row["is_visible"] for row in csv_rows(figures["export"])) == ["false", "true"]
 
 
-def test_a_bulk_plan_is_exported(run, spark, inputs):
-    requests = frame(spark, "void_requests", {}, {"tracking_number": "1Zgone"})
-    report = voiding.plan_bulk_void(run, requests, inputs[1], frame(spark, "history_cells", {}, {})).report
-    assert (report["listed"], report["visible"], report["not_visible"]) == (2, 1, 1)
-    assert sorted(row["is_visible"] for row in csv_rows(report["export"])) == ["false", "true"]
+@pytest.mark.parametrize("job", [voiding.void_work_list, voiding.bulk_void_plan, voiding.bulk_void_dry_run])
+def test_a_csv_list_takes_the_place_of_the_request_table(spark, source, tmp_path, job):
+    (tmp_path / "mine.csv").write_text("tracking_number,account_number\n1Z,0000BBBBBB\n")
+    rows = job(spark, source(account_logins=LOGINS, history_cells=[]), list_name="mine.csv", list_dir=str(tmp_path))
+    assert column(rows, "account_key") == ["BBBBBB"]
 
 
-def test_outcomes_start_a_missing_state_and_can_be_merged_twice(run, spark):
+def test_outcomes_start_a_missing_state_and_can_be_merged_twice(spark, tmp_path, target, report):
     attempts = [{}, {"tracking_number": "b", "login_success": False, "error_message": None}]
     attempts = frame(spark, "void_attempts", *attempts, {"tracking_number": "c", "dispute_status": "unknown"})
+    attempts.drop("search_success").write.parquet(str(tmp_path / "void_attempts.parquet"))
     for _ in range(2):
-        result = voiding.record_outcomes(run, attempts.drop("search_success"))
-        outcomes = result.rows.select("status", "error_message")
+        outcomes = voiding.void_outcome_merge(spark, str(tmp_path), target).select("status", "error_message")
         assert bag(outcomes) == bag([("voided", ""), ("error", "Login failed: Unknown error")])
-    assert (result.report["attempts"], result.report["logins_ok"]) == (3, 2)
-    assert {tuple(row) for row in csv_rows(result.report["export"])} == {voiding.RESULT_COLUMNS}
+    figures = report("Void outcomes merged")
+    assert (figures["attempts"], figures["logins_ok"]) == (3, 2)
+    header = tuple(StructType.fromDDL(voiding.ATTEMPT_SCHEMA).names)
+    assert {tuple(row) for row in csv_rows(figures["export"])} == {header}
+
+
+def test_a_stopped_merge_leaves_the_earlier_state(spark, source, target):
+    voiding.void_outcome_merge(spark, source(void_attempts=[{"dispute_status": "error"}]), target)
+    with stopped_while_writing("void_state"):
+        voiding.void_outcome_merge(spark, source(void_attempts=[{}]), target)
+    assert column(target_table(spark, target, "void_state"), "status") == ["error"]
 
 
 @pytest.fixture
-def source(spark, tmp_path):
-    folder = tmp_path / "source"
-    drop_file(folder, "invoice_lines", {}, {"account_number": None}, {"account_number": ""}, {"tracking_number": "1Zb"})
-    drop_file(folder, "tracking_responses", {})
-    drop_file(folder, "account_logins", {})
-    return ParquetCatalog(spark, str(folder))
+def run_night(spark, source, target):
+    lines = [{}, {"account_number": None}, {"account_number": ""}, {"tracking_number": "1Zb"}]
+    source_dir = source(invoice_lines=lines, tracking_responses=[{}], account_logins=[{}])
+    return lambda **options: daily_void_run(spark, source_dir, target, **options)
 
 
-def broken(*_):
+def broken(*_arguments, **_options):
     raise OSError("unreachable")
 
 
-def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(run, source):
-    first, second = run_nightly(run, source), run_nightly(run, source)
-    assert column(first.rows, "next_action") == ["no_account", "no_account", "todo"]
-    assert bag(second.rows) == bag(first.rows)
-    assert landed_table(run).read().count() == 4
-    assert [count for *_, count in sorted(archive_of(run).listing().collect())] == [4, 1, 4, 3]
-    assert not any(b"made-up-password" in file.read_bytes() for file in Path(run.folder).rglob("part-*"))
+def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(spark, target, run_night):
+    first, second = run_night(), run_night()
+    assert column(first, "next_action") == ["no_account", "no_account", "todo"]
+    assert bag(second) == bag(first)
+    assert target_table(spark, target, "landed_invoices").count() == 4
+    steps = sorted(Path(target, "archive", "run_ts=2026-02-28_02-00-00").iterdir())
+    assert [spark.read.parquet(str(max(step.iterdir()))).count() for step in steps] == [4, 1, 4, 3]
+    assert not any(b"made-up-password" in file.read_bytes() for file in Path(target).rglob("part-*"))
 
 
-def test_steps_run_singly_and_see_recorded_outcomes(run, spark, source):
+def test_steps_run_singly_and_see_recorded_outcomes(spark, source, target, run_night):
     for step in ("extract", "logins", "filter"):
-        run_nightly(run, source, [step])
-    voiding.record_outcomes(run, frame(spark, "void_attempts", {}))
-    assert column(run_nightly(run, source, ["work-list"]).rows, "next_action") == ["no_account", "no_account", "skip"]
-    voiding.reset_state(run)
-    assert column(run_nightly(run, source, ["work-list"]).rows, "next_action") == ["no_account", "no_account", "todo"]
+        run_night(steps=[step])
+    voiding.void_outcome_merge(spark, source(void_attempts=[{}]), target)
+    assert column(run_night(steps=["work-list"]), "next_action") == ["no_account", "no_account", "skip"]
+    voiding.void_state_reset(spark, target)
+    assert column(run_night(steps=["work-list"]), "next_action") == ["no_account", "no_account", "todo"]
 
 
-def test_a_failed_filter_stops_the_night_and_a_restart_finishes_it(run, source, monkeypatch):
+def test_a_failed_filter_stops_the_night_and_a_restart_finishes_it(spark, target, run_night, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StepFailedError, match="filter step failed: unreachable"):
-        patch.setattr(nightly, "filter_label_only", broken)
-        run_nightly(run, source)
-    assert not run.table("void_work_list").exists
-    assert run_nightly(run, source).rows.count() == 3 and landed_table(run).read().count() == 4
-
-
-def test_a_failed_login_refresh_or_archive_is_only_a_warning(run, source, monkeypatch):
-    run_nightly(run, source, ["logins"])
-    monkeypatch.setattr(nightly, "replicate_logins", broken)
-    monkeypatch.setattr(nightly, "archive_step", broken)
-    result = run_nightly(run, source)
-    assert "todo" in column(result.rows, "next_action")
-    assert result.report["notice"].split("; ") == [
+        patch.setattr(nightly, "label_only_filter", broken)
+        run_night()
+    assert not Path(target, "void_work_list").exists()
+    assert run_night().count() == 3 and target_table(spark, target, "landed_invoices").count() == 4
+
+
+def test_a_failed_login_refresh_or_archive_is_only_a_warning(target, run_night, monkeypatch, caplog):
+    Path(target).mkdir()
+    Path(target, "archive").write_text("A file where the archive's folder should be")
+    run_night(steps=["logins"])
+    monkeypatch.setattr(nightly, "login_table_replicate", broken)
+    caplog.clear()
+    assert "todo" in column(run_night(), "next_action")
+    assert {record.getMessage().partition(";")[0] for record in caplog.records if record.levelname == "WARNING"} == {
         "The logins step failed",
         *(f"Archiving the {step} step failed" for step in ("extract", "filter", "work-list")),
-    ]
+    }
 
 
-def test_a_night_without_candidates_does_not_reuse_the_last_list(run, source):
-    run_nightly(run, source)
-    lists = [name for name in export_names(run.export_folder) if name.startswith("label_only")]
-    assert run_nightly(replace(run, as_of=date(2026, 3, 1), time=at("2026-03-01 02:00")), source).rows.isEmpty()
-    assert [name for name in export_names(run.export_folder) if name.startswith("label_only")] == lists
+def test_a_night_without_candidates_does_not_reuse_the_last_list(target, run_night):
+    run_night()
+    exported = [name for name in export_names(target) if name.startswith("label_only")]
+    assert run_night(as_of=date(2026, 3, 1), run_time=at("2026-03-01 02:00")).isEmpty()
+    assert [name for name in export_names(target) if name.startswith("label_only")] == exported
