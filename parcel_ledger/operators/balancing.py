@@ -39,11 +39,11 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "s
     if not hot:
         return rows.withColumn(salt, F.lit(0)), lookup.withColumn(salt, F.lit(0))
 
-    slices_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    slices = F.coalesce(F.try_element_at(slices_by_bucket, bucket), F.lit(1))
+    slices = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), bucket)
     # The partition number tells equal rows apart and, unlike a random salt, is the same when a task is run again.
-    dealt = rows.withColumn(salt, (F.pmod(F.hash("*"), slices) + F.spark_partition_id()) % slices)
-    return dealt, lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+    own_slice = (F.pmod(F.hash("*"), slices) + F.spark_partition_id()) % slices
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0))))
+    return rows.withColumn(salt, F.coalesce(own_slice, F.lit(0))), lookup.withColumn(salt, every_slice)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, limit: int | None = None) -> DataFrame:

@@ -175,7 +175,7 @@ def _newest_lines(lines: DataFrame, limit: int) -> DataFrame:
     """The `limit` most recently imported lines, numbered in `row_no`, whatever the order of the input.
 
     For a large limit, lines are first counted per import hour, and only the hours that are needed
-    are read in full and sorted. The calendar bounds the hours that the running sum goes over.
+    are shuffled and sorted. The calendar bounds the hours that the running sum goes over.
     """
     if limit > MAX_TOP_K:
         first_hour = (

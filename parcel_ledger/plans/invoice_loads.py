@@ -37,6 +37,9 @@ TIDIED_DATES = ("invoice_date", "transaction_date")
 
 WRITE_MODES = ("replace", "append", "merge")
 
+# The landed rows at the cursor are broadcast if, written as text, they take no more than this.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # The hour at which the nightly extraction starts, and how the load id of a night that is caught up begins.
 NIGHTLY_HOUR = 2
 CATCH_UP_LOAD = "catch-up-"
@@ -58,18 +61,24 @@ def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
         if landed_types.get(name, new_type) != new_type:
             raise ValueError(f"Column {name} is landed as {landed_types[name]} and cannot take {new_type}")
 
-    landed = spark.read.schema(lines.schema).parquet(*landed_paths)
-    cursor = landed.agg(F.max(import_time)).first()[0]
-    if cursor is None:
+    # Parquet can't skip rows by a zoneless time, but later loads have later paths, so whole files can be skipped.
+    landed, file_path = spark.read.schema(lines.schema).parquet(*landed_paths), F.col("_metadata.file_path")
+    newest_per_file = landed.groupBy(file_path).agg(F.max(import_time).alias("cursor"))
+    newest = newest_per_file.dropna().orderBy(F.desc("cursor"), "file_path").first()
+    if newest is None:
         return lines
+    at_cursor = import_time == newest.cursor.isoformat()
+    known = landed.where((file_path >= newest.file_path) & at_cursor).select(F.struct("*").alias("_line"))
+    increment = lines.where(import_time >= newest.cursor.isoformat())
+
+    if known.agg(F.sum(F.octet_length(F.col("_line").cast("string")))).first()[0] <= MAX_BROADCAST_BYTES:
+        marked = increment.withColumn("_line", F.when(at_cursor, F.struct("*")))
+        return marked.join(F.broadcast(known), "_line", "left_anti").drop("_line")
 
-    # The increment is a sliver of the source. It is read once and gathered into partitions of a useful size.
-    increment = lines.where(import_time >= cursor.isoformat()).hint("rebalance").checkpoint()
-    at_cursor = import_time == cursor.isoformat()
-    tied = increment.where(at_cursor).select(F.struct("*").alias("line"))
-    known = landed.where(at_cursor).select(F.struct("*").alias("line")).distinct()
-    tied, known = salt_hot_keys(tied, known, "line")
-    return increment.where(~at_cursor).unionByName(tied.join(known, ["line", "salt"], "left_anti").select("line.*"))
+    increment = increment.checkpoint()
+    tied = increment.where(at_cursor).select(F.struct("*").alias("_line"))
+    tied, known = salt_hot_keys(tied, known.distinct(), "_line")
+    return increment.where(~at_cursor).unionByName(tied.join(known, ["_line", "salt"], "left_anti").select("_line.*"))
 
 
 def invoice_incremental_extract(
@@ -390,25 +399,25 @@ def extract_catch_up(
     unfinished = [night for night in nights if last_finished is None or night > last_finished]
 
     newest_seen = dict(seen.select("run_date", "newest").collect())
-    loads_from = []
+    loads_from = {}
     for night in unfinished:
         window_start = datetime.combine(night - timedelta(start_days), time.min)
-        loads_from.append(max(cursor or window_start, window_start))
-        if night in newest_seen and newest_seen[night] >= loads_from[-1]:
+        loads_from[night] = max(cursor or window_start, window_start)
+        if night in newest_seen and newest_seen[night] >= loads_from[night]:
             cursor = newest_seen[night]
-
-    schedule = F.arrays_zip(
-        F.lit(unfinished).cast("array<date>").alias("night"),
-        F.lit([start.isoformat() for start in loads_from]).cast("array<timestamp_ntz>").alias("loads_from"),
-    )
-    takers = F.filter(
-        schedule,
-        lambda run: run["night"].between(F.col("_seen_from"), F.col("_seen_until")) & (import_time >= run["loads_from"]),
+    loads_from_by_night = F.map_from_arrays(
+        F.lit(list(loads_from)).cast("array<date>"),
+        F.lit([start.isoformat() for start in loads_from.values()]).cast("array<timestamp_ntz>"),
     )
+
+    # No night starts from an earlier time than the one before, so a line is loaded when it is first seen or never.
+    resume_on = min(unfinished, default=last_run)
     due = (
         _unloaded_lines(lines.withColumns({name: standardize_date(name) for name in TIDIED_DATES}), landed_paths)
         .withColumns(visibility)
-        .withColumn("_night", F.explode(F.slice(takers["night"], 1, 1)))
+        .withColumn("_night", F.greatest("_seen_from", F.lit(resume_on)))
+        .where(import_time >= F.try_element_at(loads_from_by_night, "_night"))
+        .where(F.col("_night") <= F.col("_seen_until"))
         .withColumns(
             {
                 "_extracted_at": F.col("_night").cast("timestamp_ntz") + timedelta(hours=NIGHTLY_HOUR),

@@ -103,18 +103,18 @@ def classify_calls(responses: DataFrame) -> DataFrame:
     return calls.withColumns(verdict).drop("outline", "details")
 
 
-def _classify_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each (tracking number, account) pair the verdict of its number's latest call; without one it is an error.
+def classify_shipments(shipments: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each billed shipment the verdict of its tracking number's latest call; without one it is an error.
 
     A night's candidates are few among all the numbers ever tracked. If they are few enough to
     broadcast, the responses of other numbers are dropped before their bodies are parsed. If not,
     the join is salted, because a filler number can be billed to every account.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    pairs = pairs.checkpoint()
-    are_few = pairs.count() <= MAX_BROADCAST_CANDIDATES
+    ensure_checkpoint_dir(shipments.sparkSession)
+    shipments = shipments.checkpoint()
+    are_few = shipments.count() <= MAX_BROADCAST_CANDIDATES
     if are_few:
-        wanted = F.broadcast(pairs.select(F.xxhash64("tracking_number").alias("wanted")))
+        wanted = F.broadcast(shipments.select(F.xxhash64("tracking_number").alias("wanted")))
         responses = responses.join(wanted, F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
 
     verdict_columns = [
@@ -135,10 +135,10 @@ def _classify_pairs(pairs: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in verdict_columns))
     )
     if are_few:
-        results = pairs.join(verdicts, "tracking_number", "left")
+        results = shipments.join(verdicts, "tracking_number", "left")
     else:
-        pairs, verdicts = salt_hot_keys(pairs, verdicts, "tracking_number")
-        results = pairs.join(verdicts, ["tracking_number", "salt"], "left").drop("salt")
+        shipments, verdicts = salt_hot_keys(shipments, verdicts, "tracking_number")
+        results = shipments.join(verdicts, ["tracking_number", "salt"], "left").drop("salt")
     error_class = F.when(F.col("outcome").isNull(), "no_response").otherwise(F.col("error_class"))
     return results.withColumn("error_class", error_class).fillna({"outcome": "api_error"})
 
@@ -200,7 +200,7 @@ def label_only_filter(
     if limit:
         order = ["tracking_number", F.asc_nulls_last("account_number")]
         pairs = number_rows(pairs, order, "place", limit).drop("place")
-    results = _classify_pairs(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet")).checkpoint()
+    results = classify_shipments(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet")).checkpoint()
 
     report = _summarize(results).first().asDict()
     if report["total_processed"]:
@@ -234,7 +234,7 @@ def label_only_csv_export(
         .select("tracking_number", F.coalesce("account_number", F.lit("")).alias("account_number"))
         .distinct()
     )
-    results = _classify_pairs(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+    results = classify_shipments(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
 
     void_list = _void_list(results, run_time)
     export = export_path(spark, target_dir, f"{LIST_NAME}_{first_day:%Y%m%d}_to_{last_day:%Y%m%d}", run_time)
@@ -254,7 +254,7 @@ def label_only_summary(
         .select("tracking_number", "account_number")
         .distinct()
     )
-    return _summarize(_classify_pairs(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet")))
+    return _summarize(classify_shipments(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet")))
 
 
 def response_classification(spark: SparkSession, source_dir: str) -> DataFrame:

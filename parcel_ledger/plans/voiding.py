@@ -9,15 +9,22 @@ saved state have a bounded size, so joins to them are salted rather than broadca
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcel_ledger import RUN_TIME
-from parcel_ledger.functions.parsing import CARRIER_PREFIX, WHITE_SPACE, like_pattern, parse_date, parse_number
+from parcel_ledger import AS_OF, RUN_TIME
+from parcel_ledger.functions.parsing import (
+    CARRIER_PREFIX,
+    WHITE_SPACE,
+    dated_between,
+    like_pattern,
+    parse_date,
+    parse_number,
+)
 from parcel_ledger.operators.balancing import salt_hot_keys
-from parcel_ledger.plans.label_only import classify_calls
+from parcel_ledger.plans.label_only import classify_calls, classify_shipments
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
     ensure_checkpoint_dir,
@@ -34,6 +41,9 @@ ACCOUNT_KEY_LENGTH = 6
 CARRIER_NUMBER_LENGTH = 18
 SAMPLE_SIZE = 3
 
+# The carrier voids a label for this many days after its transaction date.
+VOIDABLE_DAYS = 90
+
 STATE_SCHEMA = (
     "tracking_number string, status string, updated_at timestamp_ntz, account_number string, error_message string"
 )
@@ -453,6 +463,73 @@ def void_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def failing_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logins that void attempts have failed to sign in with, so that their passwords can be put right.
+
+    A login `is_locked_out` if no attempt has signed in with it since its last failure.
+    """
+    failed, attempted_at = ~F.col("login_success"), F.col("attempted_at")
+    return (
+        spark.read.parquet(f"{source_dir}/void_attempts.parquet")
+        .where(F.col("username").isNotNull())
+        .select("username", "tracking_number", "attempted_at", "login_success")
+        .distinct()
+        .groupBy("username")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(failed).alias("failed_logins"),
+            F.count_distinct(F.when(failed, F.col("tracking_number"))).alias("numbers_held_up"),
+            F.max(F.when(failed, attempted_at)).alias("last_failure"),
+            F.max(F.when(~failed, attempted_at)).alias("last_success"),
+        )
+        .where(F.col("failed_logins") > 0)
+        .withColumn("is_locked_out", F.col("last_success").isNull() | (F.col("last_success") <= F.col("last_failure")))
+    )
+
+
+def void_deadline_watch(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = AS_OF, days_ahead: int = 7
+) -> DataFrame:
+    """The label-only parcels that are still open and whose time for voiding ends within the next days.
+
+    Each comes with the amount that would be lost, over all its accounts and currencies, whether any
+    list has handed it to the void step, and its saved status if an attempt was made.
+    """
+    expiring_today = as_of - timedelta(VOIDABLE_DAYS)
+    expiring = (
+        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
+        .where(dated_between("transaction_date", expiring_today, expiring_today + timedelta(days_ahead)))
+        .groupBy("tracking_number")
+        .agg(
+            F.date_add(F.min(parse_date("transaction_date")), VOIDABLE_DAYS).alias("void_by"),
+            F.sum(parse_number("net_amount")).cast("decimal(38,3)").alias("amount_at_stake"),
+        )
+    )
+    classified = classify_shipments(expiring, spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+    listed = (
+        spark.read.parquet(f"{source_dir}/void_requests.parquet")
+        .select("tracking_number")
+        .distinct()
+        .withColumn("is_listed", F.lit(True))
+    )
+    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    return (
+        classified.where(F.col("outcome") == "label_only")
+        .join(listed, "tracking_number", "left")
+        .join(state, "tracking_number", "left")
+        .where(F.col("status").isNull() | ~F.col("status").isin(*SETTLED_STATUSES))
+        .select(
+            "tracking_number",
+            "void_by",
+            F.datediff("void_by", F.lit(as_of)).alias("days_left"),
+            "amount_at_stake",
+            F.col("is_listed").isNotNull().alias("is_listed"),
+            F.col("status").alias("prior_status"),
+        )
+    )
+
+
 def recoverable_spend(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Money billed on label-only shipments per account and currency, split into voided and still open."""
     state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))

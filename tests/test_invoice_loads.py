@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcel_ledger import RUN_TIME
+from parcel_ledger.plans import invoice_loads
 from parcel_ledger.plans.invoice_loads import (
     LINE_COLUMNS,
     extract_catch_up,
@@ -39,7 +40,11 @@ def names(spark, target):
     return lambda table="landed_invoices": column(target_table(spark, target, table), "charge_description")
 
 
-def test_a_load_that_stopped_within_one_import_time_is_completed(spark, target, extract, names, report):
+@pytest.mark.parametrize("broadcast_bytes", [invoice_loads.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_load_that_stopped_within_one_import_time_is_completed(
+    spark, target, extract, names, report, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(invoice_loads, "MAX_BROADCAST_BYTES", broadcast_bytes)
     first = line("first", "2025-12-05", transaction_date="12/1/2025")
     rest = [line("same instant", "2025-12-05"), line("later", "2025-12-06"), line("later", "2025-12-06")]
     behind = [line("behind the cursor", "2025-12-04"), line("never imported", None)]

@@ -2,10 +2,14 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from unittest import mock
 
 import pytest
 
 from parcel_ledger.__main__ import JOBS
+from parcel_ledger.operators import balancing
+from parcel_ledger.plans import invoice_loads, label_only
 from parcel_ledger.statements import STATEMENT_FILES, statement
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql
@@ -14,6 +18,12 @@ from tests.tables import COLUMNS, drop_file
 
 # Joins are planned as for very large tables, in a zone whose clocks skip an hour that the tables use.
 AWKWARD_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+# The jobs' own size limits are lowered too, so that they salt their joins and take their ways for large data.
+AWKWARD_LIMITS = [
+    (balancing, "MIN_SLICE_ROWS", 3),
+    (invoice_loads, "MAX_BROADCAST_BYTES", 0),
+    (label_only, "MAX_BROADCAST_CANDIDATES", 0),
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -31,7 +41,12 @@ def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[s
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
-    with spark_settings(spark, AWKWARD_SESSION if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+    with ExitStack() as context:
+        if request.param == "awkward":
+            context.enter_context(spark_settings(spark, AWKWARD_SESSION))
+            for module, limit, value in AWKWARD_LIMITS:
+                context.enter_context(mock.patch.object(module, limit, value))
+        pool = context.enter_context(ThreadPoolExecutor(4))
         futures = {name: pool.submit(compare, name) for name in names}
     yield futures
 
