@@ -86,7 +86,7 @@ def named_table_extract(
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"The mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
-    known = [entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet")]
+    known = sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet"))
     if table not in known:
         raise ValueError(f"There is no table {table!r}; the source has: {', '.join(known) or 'no tables'}")
     target_dir = target_dir or scratch_dir(spark)
@@ -138,7 +138,7 @@ def multi_table_copy(
     An empty list copies every table that the source has. Returns a row per wanted table, measured on its copy.
     """
     target_dir = target_dir or scratch_dir(spark)
-    known = [entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet")]
+    known = sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet"))
     wanted = list(dict.fromkeys(tables or known))
     copied, skipped = [name for name in wanted if name in known], [name for name in wanted if name not in known]
 

@@ -109,15 +109,13 @@ def invoice_incremental_extract(
         .where(dated_between("transaction_date", first_day, last_day) & F.col("import_time").isNotNull())
         .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     )
+    landed_paths = [] if force_full else table_paths(spark, "landed_invoices", source_dir, target_dir)
     if not force_full:
-        landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
-        if landed_paths and not current_folders(spark, landed_dir):
-            spark.read.parquet(*landed_paths).write.parquet(next_folder(spark, landed_dir))
         lines = _unloaded_lines(lines.where(F.col("import_time") >= first_day.isoformat()), landed_paths)
 
     load_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     written = Observation()
-    new_lines = lines.withColumns(
+    load = lines.withColumns(
         {
             "_extracted_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
             "_source_table": F.lit("invoice_lines"),
@@ -125,7 +123,9 @@ def invoice_incremental_extract(
             "_row_id": F.uuid(),
         }
     ).observe(written, F.count("*").alias("new_lines"), F.max("import_time").alias("newest_import"))
-    new_lines.write.parquet(next_folder(spark, landed_dir, append=not force_full))
+    if landed_paths and not current_folders(spark, landed_dir):
+        load = spark.read.parquet(*landed_paths).unionByName(load, allowMissingColumns=True)
+    load.write.parquet(next_folder(spark, landed_dir, append=not force_full))
     log.info("Invoice lines landed: %s", {"load_id": load_id, **written.get})
 
     window_snapshot_export(spark, source_dir, target_dir, as_of, start_days, end_days)
@@ -255,7 +255,8 @@ def invoice_merge_load(
 
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
         keyless = _unloaded_lines(imported.where(~has_key), current_folders(spark, keyless_dir))
-        keyless.withColumns(lineage).write.parquet(next_folder(spark, keyless_dir, append=True))
+        keyless = keyless.withColumns({**lineage, "_row_id": F.uuid()})
+        keyless.write.parquet(next_folder(spark, keyless_dir, append=True))
 
         keyed = imported.where(has_key)
         latest = keyed.groupBy("invoice_number").agg(F.max("import_time").alias("import_time")).checkpoint()

@@ -128,14 +128,17 @@ def run_archive(spark: SparkSession, source_dir: str, target_dir: str | None = N
         (STEPS["filter"], requests, "file_modified_at"),
         (STEPS["work-list"], attempts, "run_started_at"),
     ]
-    revision = time.time_ns()
+    revision, cores = time.time_ns(), spark.sparkContext.defaultParallelism
     for step_name, rows, time_column in outputs:
-        # There is one run per day, so the calendar bounds the broadcast, and no archived row is shuffled.
+        # There is one run per day, so the calendar bounds the broadcast.
         placed = (
             rows.join(F.broadcast(runs), F.col(time_column).cast("date") == F.col("run_day"))
             .drop("run_day")
             .withColumns({"step_name": F.lit(step_name), "revision": F.lit(revision)})
         )
+        if rows.rdd.getNumPartitions() == 1:
+            # A small table's only task would create every run's folder in turn. A large table isn't shuffled.
+            placed = placed.repartition(cores, "run_ts")
         placed.write.mode("append").partitionBy("run_ts", "step_name", "revision").parquet(archive_dir)
 
     # With only the folder levels in the schema, the rows are counted from the files' footers.

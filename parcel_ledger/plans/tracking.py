@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
 from parcel_ledger.functions.parsing import like_pattern, with_json_object
-from parcel_ledger.plans.label_only import BODY_SCHEMA, LABEL_TYPE
+from parcel_ledger.plans.label_only import BODY_SCHEMA, LABEL_TYPE, MAX_BROADCAST_CANDIDATES
 from parcel_ledger.plans.voiding import STATE_SCHEMA, VOIDED_STATUSES
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
@@ -278,6 +278,11 @@ def voided_but_moved(spark: SparkSession, source_dir: str, target_dir: str | Non
     responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
         F.col("response_status_code") < 400
     )
+    if voided.count() <= MAX_BROADCAST_CANDIDATES:
+        # Most tracked numbers were never voided. Their responses are dropped before the bodies are parsed.
+        wanted = F.broadcast(voided.select(F.xxhash64("tracking_number").alias("wanted")))
+        responses = responses.join(wanted, F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
+
     activities = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["activity"]
     moved = (
         with_json_object(responses, "answer", F.col("response_json"), BODY_SCHEMA.format(ACTIVITY_DAYS))

@@ -1,8 +1,8 @@
 """Where jobs write: the shared checkpoint folder, the numbered folders of a target table, and export names.
 
 Overwriting a Parquet table in place destroys it if the job stops halfway. So every write goes to
-a new folder, `<target>/<table>/000000007-full` or `000000008-append`, which counts once Spark has put
-its `_SUCCESS` marker there. A table is its last finished full folder and the finished appends
+a new folder, `<target>/<table>/000000007-full` or `000000008-append`, which counts once Spark has
+put its `_SUCCESS` marker there. A table is its last finished full folder and the finished appends
 after it. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
@@ -10,6 +10,7 @@ import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -65,33 +66,34 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
 
 
-def find(spark: SparkSession, pattern: str) -> list[Entry]:
-    """What matches a path with wildcards, in name order, on any file system that Spark can write to.
+def find(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """What matches a path with wildcards, greatest name first, on any file system that Spark can write to.
 
     Wildcard characters in the paths found are escaped, because Spark's readers take every path for a pattern.
     """
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    entries = []
-    for status in location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location) or []:
+    in_name_order = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    for status in reversed(in_name_order or []):
         path = status.getPath().toString()
         escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-        entries.append(Entry(escaped, path.rpartition("/")[2], status.isDirectory(), status.getModificationTime()))
-    return sorted(entries)
+        yield Entry(escaped, path.rpartition("/")[2], status.isDirectory(), status.getModificationTime())
 
 
 def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    """The folders that hold a target table's rows; none before its first write. Any others may be expired."""
+    """The folders that hold a target table's rows, oldest first; none before its first write."""
     folders = []
-    for marker in find(spark, f"{table_dir}/[0-9]*-{{full,append}}/_SUCCESS"):
-        folder = marker.path.removesuffix("/_SUCCESS")
-        folders = [folder] if folder.endswith("-full") else [*folders, folder]
+    for marker in find(spark, f"{table_dir}/[0-9]*-*/_SUCCESS"):
+        folders.insert(0, marker.path.removesuffix("/_SUCCESS"))
+        if folders[0].endswith("-full"):
+            break
     return folders
 
 
 def next_folder(spark: SparkSession, table_dir: str, append: bool = False) -> str:
     """The folder to write to in order to replace a target table, or to append to it."""
-    taken = [int(entry.name.partition("-")[0]) for entry in find(spark, f"{table_dir}/[0-9]*-{{full,append}}")]
-    return f"{table_dir}/{max(taken, default=0) + 1:09}-{'append' if append else 'full'}"
+    last = next(find(spark, f"{table_dir}/[0-9]*-*"), None)
+    number = int(last.name.partition("-")[0]) + 1 if last else 1
+    return f"{table_dir}/{number:09}-{'append' if append else 'full'}"
 
 
 def table_paths(spark: SparkSession, name: str, source_dir: str, target_dir: str | None) -> list[str]:
@@ -105,4 +107,4 @@ def export_path(spark: SparkSession, target_dir: str, name: str, run_time: datet
     stem = f"{target_dir}/exports/{name}_{run_time:%Y%m%d_%H%M%S}"
     counters = itertools.chain([""], (f"_{attempt}" for attempt in itertools.count(2)))
     paths = (f"{stem}{counter}.{extension}" for counter in counters)
-    return next(path for path in paths if not find(spark, path))
+    return next(path for path in paths if not any(find(spark, path)))

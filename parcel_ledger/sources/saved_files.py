@@ -85,7 +85,7 @@ def read_newest_list(spark: SparkSession, list_dir: str, list_name: str = LIST_F
 
     for newest in sorted(matches, key=lambda entry: (entry.modified_ms, entry.name), reverse=True):
         # Until its job commits, an export's folder is empty or holds the working folder of Spark's committer.
-        parts = find(spark, f"{newest.path}/*") if newest.is_folder else [newest]
+        parts = list(find(spark, f"{newest.path}/*")) if newest.is_folder else [newest]
         if parts and not any(part.is_folder for part in parts):
             break
     else:

@@ -206,7 +206,7 @@ def poll_tracking_service(
         .distinct()
     )
     landed_schema = f"{CALL_SCHEMA}, source_file string"
-    if find(spark, responses_path):
+    if any(find(spark, responses_path)):
         earlier_calls = spark.read.schema(landed_schema).parquet(responses_path)
         settled = earlier_calls.where(in_poll & (status < 500) & ~status.isin(*REFUSALS))
         numbers = numbers.join(settled.select("tracking_number").distinct(), "tracking_number", "left_anti")
