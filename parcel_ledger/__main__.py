@@ -99,14 +99,15 @@ def add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFra
         elif name not in ("spark", "jdbc_options"):
             origin = typing.get_origin(kind)
             value_kind = typing.get_args(kind)[0] if origin in (Sequence, UnionType) else kind
-            required = parameter.default is parameter.empty
+            default = defaults.get(name, parameter.default)
+            as_typed = " ".join(map(str, default)) if origin is Sequence else default
             command.add_argument(
                 flag,
                 type=converters.get(value_kind, value_kind),
                 nargs="*" if origin is Sequence else None,
-                required=required,
-                default=defaults.get(name, parameter.default),
-                help=None if required else "default: %(default)s",
+                required=default is parameter.empty,
+                default=default,
+                help=None if default in (parameter.empty, None, ()) else f"default: {as_typed}",
             )
 
 

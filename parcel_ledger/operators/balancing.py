@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.sources.folders import ensure_checkpoint_dir
 
-# Keys are counted in this many hash buckets. A bucket is hot above so many times the mean size, and so many rows.
-KEY_BUCKETS = 4096
+# The fewest hash buckets that keys are counted in. One is hot above so many times the mean size, and so many rows.
+MIN_KEY_BUCKETS = 4096
 HOT_BUCKET_FACTOR = 4
 MIN_SLICE_ROWS = 1000
 
@@ -32,9 +32,12 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "s
     Adaptive execution cannot do this for us: it doesn't split a join whose other side comes
     straight from an aggregate.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    # There are enough buckets for a slice to be no larger than an average shuffle partition.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(MIN_KEY_BUCKETS, HOT_BUCKET_FACTOR * partitions)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    slice_rows = max(MIN_SLICE_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / KEY_BUCKETS)
+    slice_rows = max(MIN_SLICE_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / buckets)
     hot = {number: math.ceil(size / slice_rows) for number, size in sizes.items() if size > slice_rows}
     if not hot:
         return rows.withColumn(salt, F.lit(0)), lookup.withColumn(salt, F.lit(0))

@@ -17,7 +17,15 @@ from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, Stru
 from parcel_ledger import RUN_TIME
 from parcel_ledger.operators.balancing import MAX_TOP_K, number_rows, salt_hot_keys
 from parcel_ledger.plans.invoice_loads import WRITE_MODES
-from parcel_ledger.sources.folders import CSV_OPTIONS, current_folders, export_path, find, next_folder, scratch_dir
+from parcel_ledger.sources.folders import (
+    CSV_OPTIONS,
+    current_folders,
+    ensure_checkpoint_dir,
+    export_path,
+    find,
+    next_folder,
+    scratch_dir,
+)
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +97,7 @@ def named_table_extract(
     known = sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet"))
     if table not in known:
         raise ValueError(f"There is no table {table!r}; the source has: {', '.join(known) or 'no tables'}")
+    ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/extracts/{table}"
 
@@ -105,6 +114,9 @@ def named_table_extract(
         if last and last[0] is not None:
             rows = rows.where(key <= last[0])
     extracted = number_rows(rows, order, "row_no", limit or None)
+    if limit:
+        # Rows may tie at the cut, and the table and the export must get the same ones.
+        extracted = extracted.checkpoint()
 
     stored_paths = current_folders(spark, table_dir)
     folder = next_folder(spark, table_dir, append=mode == "append")
@@ -117,7 +129,7 @@ def named_table_extract(
         extracted.write.parquet(folder)
 
     export = None
-    if not rows.isEmpty():
+    if not extracted.isEmpty():
         export = export_path(spark, target_dir, table, run_time)
         nested = [one.name for one in rows.schema if isinstance(one.dataType, (ArrayType, MapType, StructType))]
         flat = extracted.withColumns({name: F.to_json(f"`{name}`") for name in nested})

@@ -37,7 +37,8 @@ TIDIED_DATES = ("invoice_date", "transaction_date")
 
 WRITE_MODES = ("replace", "append", "merge")
 
-# The landed rows at the cursor are broadcast if, written as text, they take no more than this.
+# What the wide lines are joined to is broadcast if, written as text, it takes no more than this.
+# That spares them the shuffle. Beyond it the join is salted, since one invoice or line may be hot.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 # The hour at which the nightly extraction starts, and how the load id of a night that is caught up begins.
@@ -260,10 +261,14 @@ def invoice_merge_load(
 
         keyed = imported.where(has_key)
         latest = keyed.groupBy("invoice_number").agg(F.max("import_time").alias("import_time")).checkpoint()
-        keyed, imports = salt_hot_keys(keyed, latest, "invoice_number", "import_time")
-        batch = keyed.join(imports, ["invoice_number", "import_time", "salt"], "left_semi").drop("salt")
-        stored, merged = salt_hot_keys(landed, latest.select("invoice_number"), "invoice_number")
-        carried_over = stored.join(merged, ["invoice_number", "salt"], "left_anti").drop("salt")
+        if (latest.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            batch = keyed.join(F.broadcast(latest), ["invoice_number", "import_time"], "left_semi")
+            carried_over = landed.join(F.broadcast(latest), "invoice_number", "left_anti")
+        else:
+            keyed, imports = salt_hot_keys(keyed, latest, "invoice_number", "import_time")
+            batch = keyed.join(imports, ["invoice_number", "import_time", "salt"], "left_semi").drop("salt")
+            stored, merged = salt_hot_keys(landed, latest.select("invoice_number"), "invoice_number")
+            carried_over = stored.join(merged, ["invoice_number", "salt"], "left_anti").drop("salt")
 
     new_lines = batch.withColumns({**lineage, "_row_id": F.uuid()})
     folder = next_folder(spark, landed_dir, append=mode == "append")

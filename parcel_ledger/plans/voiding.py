@@ -277,7 +277,7 @@ def void_retry_queue(spark: SparkSession, source_dir: str, target_dir: str | Non
 def bulk_void_dry_run(
     spark: SparkSession, source_dir: str, list_name: str = LIST_FILES, list_dir: str | None = None
 ) -> DataFrame:
-    """How many shipments of the newest list each account with a login has, with example numbers. Writes nothing.
+    """How many shipments of the newest list each account with a login has, with example numbers. Changes nothing.
 
     The list is chosen as in `void_work_list`. It is reduced to one row per account before it meets the logins.
     """

@@ -9,7 +9,7 @@ import pytest
 
 from parcel_ledger.__main__ import JOBS
 from parcel_ledger.operators import balancing
-from parcel_ledger.plans import invoice_loads, label_only
+from parcel_ledger.plans import invoice_loads, label_only, tracking
 from parcel_ledger.statements import STATEMENT_FILES, statement
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql
@@ -23,6 +23,7 @@ AWKWARD_LIMITS = [
     (balancing, "MIN_SLICE_ROWS", 3),
     (invoice_loads, "MAX_BROADCAST_BYTES", 0),
     (label_only, "MAX_BROADCAST_CANDIDATES", 0),
+    (tracking, "MAX_BROADCAST_CANDIDATES", 0),
 ]
 
 
