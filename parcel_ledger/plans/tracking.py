@@ -25,7 +25,7 @@ from parcel_ledger.sources.folders import (
     scratch_dir,
     table_paths,
 )
-from parcel_ledger.sources.saved_files import TRACKING_FILES
+from parcel_ledger.sources.saved_files import TRACKING_FILES, read_response_files
 
 log = logging.getLogger(__name__)
 
@@ -169,17 +169,23 @@ def void_age_analysis(
     min_days: int = 15,
     max_days: int = 20,
     file_pattern: str = TRACKING_FILES,
+    response_dir: str | None = None,
+    body_member: str = "response",
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Export, as CSV and as JSON, the labels of a certain age whose parcel the carrier never received.
 
-    Only the responses that were saved in files matching `file_pattern` count.
+    Only the responses that were saved in files matching `file_pattern` count. With `response_dir`,
+    those files themselves are read, as in `read_response_files`, instead of the source's table.
     """
     ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
-    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
-        F.col("source_file").like(like_pattern(file_pattern))
-    )
+    if response_dir:
+        responses = read_response_files(spark, response_dir, file_pattern, body_member).checkpoint()
+    else:
+        responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
+            F.col("source_file").like(like_pattern(file_pattern))
+        )
     candidates = _unused_labels(responses, as_of).where(F.col(AGE).between(min_days, max_days)).checkpoint()
 
     name = f"void_candidates_{min_days}_to_{max_days}_days"

@@ -15,9 +15,9 @@ log = logging.getLogger(__name__)
 TRACKING_FILES = "*tracking*.json"
 LIST_FILES = f"{LIST_NAME}_*.csv"
 
-# A file holds one envelope, or a batch of them. The response is kept as JSON text, so that a body of an odd
-# shape cannot spoil the rest of its file.
-ENVELOPE = "tracking_number string, request_timestamp string, response_status_code int, response string"
+# A file holds one envelope, or a batch of them. `{body}` stands for the member that holds the carrier's answer.
+# That is kept as JSON text, so that a body of an odd shape cannot spoil the rest of its file.
+ENVELOPE = "tracking_number string, request_timestamp string, response_status_code int, `{body}` string"
 RESPONSE_FILE_SCHEMA = (
     f"{ENVELOPE}, batch_timestamp string, total_tracking_numbers bigint, responses array<struct<{ENVELOPE}>>"
 )
@@ -28,12 +28,12 @@ REQUIRED_LIST_COLUMNS = ("tracking_number", "account_number")
 LIST_COLUMNS = (*REQUIRED_LIST_COLUMNS, "status_description", "status_code", "status_type", "date_processed")
 
 
-def unpack_envelopes(documents: DataFrame) -> DataFrame:
+def unpack_envelopes(documents: DataFrame, body_member: str) -> DataFrame:
     """One row per envelope of some response files, in the columns of the responses table; works on streams too.
 
     `source_file` is the file's name, and `in_batch` says whether it is a batch file. An unreadable file gives no rows.
     """
-    own_envelope = F.struct("tracking_number", "request_timestamp", "response_status_code", "response")
+    own_envelope = F.struct("tracking_number", "request_timestamp", "response_status_code", body_member)
     return (
         documents.select(
             F.inline(F.coalesce("responses", F.array(own_envelope))),
@@ -45,7 +45,7 @@ def unpack_envelopes(documents: DataFrame) -> DataFrame:
             "tracking_number",
             F.col("request_timestamp").try_cast("timestamp_ntz").alias("request_timestamp"),
             "response_status_code",
-            F.col("response").alias("response_json"),
+            F.col(body_member).alias("response_json"),
             F.lit(None).cast("string").alias("exception_type"),
             F.lit(None).cast("double").alias("processing_time_seconds"),
             # Spark gives file names as they stand in a URI; a plus sign is literal there.
@@ -55,15 +55,19 @@ def unpack_envelopes(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_response_files(spark: SparkSession, response_dir: str, file_pattern: str = TRACKING_FILES) -> DataFrame:
+def read_response_files(
+    spark: SparkSession, response_dir: str, file_pattern: str = TRACKING_FILES, body_member: str = "response"
+) -> DataFrame:
     """Read the saved responses below a folder, single files and batch files alike, with their activities counted.
 
-    Written as `tracking_responses.parquet`, the result serves every job that reads that table.
+    `body_member` names the member of an envelope that holds the carrier's answer. Written as
+    `tracking_responses.parquet`, the result serves every job that reads that table.
     """
     documents = spark.read.options(**RESPONSE_FILE_OPTIONS, pathGlobFilter=file_pattern).json(
-        response_dir, schema=RESPONSE_FILE_SCHEMA
+        response_dir, schema=RESPONSE_FILE_SCHEMA.format(body=body_member)
     )
-    calls = with_json_object(unpack_envelopes(documents), "answer", F.col("response_json"), ACTIVITY_LIST_SCHEMA)
+    envelopes = unpack_envelopes(documents, body_member)
+    calls = with_json_object(envelopes, "answer", F.col("response_json"), ACTIVITY_LIST_SCHEMA)
     activities = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["activity"]
     activity_count = F.when(F.col("answer").isNotNull(), F.coalesce(F.array_size(activities), F.lit(0)))
     return calls.withColumn("activity_count", activity_count).drop("answer")

@@ -122,17 +122,19 @@ def stream_response_classification(
     source_dir: str,
     target_dir: str | None = None,
     response_dir: str | None = None,
+    body_member: str = "response",
     interval: str | None = None,
 ) -> DataFrame:
     """Append the outcome of each tracking response as it lands, with its reason or error class.
 
-    With `response_dir`, the responses are the JSON files saved below that folder instead of the source's table.
+    With `response_dir`, the responses come from the JSON files saved below that folder, as in `read_response_files`.
     """
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/streams/response_outcomes"
     if response_dir:
         reader = spark.readStream.options(**ARRIVALS, **RESPONSE_FILE_OPTIONS, pathGlobFilter=TRACKING_FILES)
-        responses = unpack_envelopes(reader.json(response_dir, schema=RESPONSE_FILE_SCHEMA))
+        documents = reader.json(response_dir, schema=RESPONSE_FILE_SCHEMA.format(body=body_member))
+        responses = unpack_envelopes(documents, body_member)
     else:
         responses = (
             spark.readStream.schema(spark.read.parquet(f"{source_dir}/tracking_responses.parquet").schema)

@@ -103,3 +103,12 @@ def test_saved_files_can_become_the_response_table(spark, tmp_path):
     table = tmp_path / "tracking_responses.parquet"
     assert main(["read_response_files", f"--response-dir={tmp_path / 'saved'}", f"--output={table}"]) == 0
     assert column(void_age_analysis(spark, str(tmp_path)), "tracking_number") == ["a"]
+
+
+def test_label_ages_come_straight_from_saved_files_whatever_their_body_is_called(spark, tmp_path, report):
+    saved = envelope("a", json.loads(LABEL_ONLY_BODY))
+    saved["carrier_answer"] = saved.pop("response")
+    write(tmp_path / "tracking_a.json", json.dumps(saved))
+    write(tmp_path / "other.json", json.dumps(saved | {"tracking_number": "b"}))
+    candidates = void_age_analysis(spark, str(tmp_path), response_dir=str(tmp_path), body_member="carrier_answer")
+    assert column(candidates, "tracking_number") == ["a"] and report("Void candidates by age")["files_analyzed"] == 1

@@ -159,3 +159,29 @@ def test_a_night_without_candidates_does_not_reuse_the_last_list(target, run_nig
     exported = [name for name in export_names(target) if name.startswith("label_only")]
     assert run_night(as_of=date(2026, 3, 1), run_time=at("2026-03-01 02:00")).isEmpty()
     assert [name for name in export_names(target) if name.startswith("label_only")] == exported
+
+
+def test_the_deadline_watch_shows_open_labels_up_to_their_last_day(spark, source):
+    days = {"1Zlapsed": "11/29/2025", "1Ztoday": "11/30/2025", "1Zweek": "2025-12-07", "1Zlater": "2025-12-08"}
+    days["1Zvoided"] = "2025-12-01"
+    source_dir = source(
+        invoice_lines=[{"tracking_number": number, "transaction_date": day} for number, day in days.items()] * 2,
+        tracking_responses=[{"tracking_number": number} for number in days],
+        void_requests=[{"tracking_number": "1Ztoday"}] * 2,
+        void_state=[{"tracking_number": "1Zvoided"}, {"tracking_number": "1Ztoday", "status": "error"}],
+    )
+    assert bag(voiding.void_deadline_watch(spark, source_dir)) == bag(
+        [("1Ztoday", date(2026, 2, 28), 0, 2, True, "error"), ("1Zweek", date(2026, 3, 7), 7, 2, False, None)]
+    )
+
+
+def test_a_login_is_locked_out_until_it_works_again(spark, source):
+    def attempt(username, hour, signed_in):
+        return {"username": username, "attempted_at": at(f"2026-02-27 {hour}:00"), "login_success": signed_in}
+
+    attempts = [attempt("mended", 10, False), attempt("mended", 11, True), attempt("sound", 12, True)]
+    attempts += [attempt("expired", 13, True), *[attempt("expired", 14, False)] * 2]
+    failing = voiding.failing_logins(spark, source(void_attempts=attempts))
+    assert bag(failing.select("username", "failed_logins", "is_locked_out")) == bag(
+        [("mended", 1, False), ("expired", 1, True)]
+    )
