@@ -76,6 +76,7 @@ def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
         marked = increment.withColumn("_line", F.when(at_cursor, F.struct("*")))
         return marked.join(F.broadcast(known), "_line", "left_anti").drop("_line")
 
+    ensure_checkpoint_dir(spark)
     increment = increment.checkpoint()
     tied = increment.where(at_cursor).select(F.struct("*").alias("_line"))
     tied, known = salt_hot_keys(tied, known.distinct(), "_line")
@@ -100,7 +101,6 @@ def invoice_incremental_extract(
 
     Returns the snapshot, with `is_new` for the lines that this run brought.
     """
-    ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     landed_dir = f"{target_dir}/landed_invoices"
     first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
@@ -363,11 +363,11 @@ def extract_catch_up(
     have loaded it. The nights are then appended one by one, and a restart skips those that were.
 
     A night's `skipped_lines` are in its window but were imported before its cursor, so only a full
-    reload will fetch them. Unlike the nightly job, this one leaves an empty target to start empty.
+    reload will fetch them. An empty target starts empty, not as a copy of the source's landed table.
     """
     if first_run > last_run:
         raise ValueError(f"The runs cannot start on {first_run} and end on {last_run}")
-    staging_dir = scratch_dir(spark)
+    ensure_checkpoint_dir(spark)
     landed_dir = f"{target_dir or scratch_dir(spark)}/landed_invoices"
     nights = [first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1)]
     import_time, run_date = F.col("import_time"), F.col("run_date")
@@ -404,6 +404,7 @@ def extract_catch_up(
     cursor, last_finished = landed.agg(F.max(import_time), F.max(loaded_on)).first()
     unfinished = [night for night in nights if last_finished is None or night > last_finished]
 
+    # One row per night.
     newest_seen = dict(seen.select("run_date", "newest").collect())
     loads_from = {}
     for night in unfinished:
@@ -434,12 +435,14 @@ def extract_catch_up(
         )
         .drop(*visibility)
     )
+    staging_dir = scratch_dir(spark)
     due.write.partitionBy("_night").parquet(staging_dir)
     staged = spark.read.schema(due.schema).parquet(staging_dir)
     for night in unfinished:
         staged.where(F.col("_night") == night).drop("_night").write.parquet(next_folder(spark, landed_dir, append=True))
     log.info("Nights caught up: %s", {"nights": len(nights), "nights_run": len(unfinished), "cursor": cursor})
 
+    # The result is counted from the target, so it also covers the nights that finished before a restart.
     held = (
         spark.read.schema(landed_schema)
         .parquet(*current_folders(spark, landed_dir))
@@ -474,11 +477,15 @@ def extract_catch_up(
 
 
 def compact_table(spark: SparkSession, target_dir: str, table: str = "landed_invoices") -> DataFrame:
-    """Rewrite a target table that many small appends have spread out as one folder of evenly sized files."""
+    """Rewrite a target table that many small appends have spread out as one folder of evenly sized files.
+
+    The rows keep the order in which they were loaded, since that is what lets a date window skip most files.
+    """
     table_dir = f"{target_dir}/{table}"
     folders = current_folders(spark, table_dir)
     if not folders:
         raise ValueError(f"There is no table at {table_dir}")
     compacted = next_folder(spark, table_dir)
-    spark.read.parquet(*folders, mergeSchema=True).hint("rebalance").write.parquet(compacted)
+    rows = spark.read.parquet(*folders, mergeSchema=True)
+    rows.orderBy("_metadata.file_path", "_metadata.row_index").write.parquet(compacted)
     return spark.read.parquet(compacted)

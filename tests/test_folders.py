@@ -74,14 +74,14 @@ def test_the_source_stands_in_for_a_table_until_the_target_has_it(spark, source,
     assert table_paths(spark, "void_state", source_dir, target) == current_folders(spark, f"{target}/void_state")
 
 
-def test_compaction_keeps_the_rows_in_one_folder(spark, target, write):
+def test_compaction_keeps_the_rows_and_their_order_in_one_folder(spark, target, write):
     with pytest.raises(ValueError, match="no table"):
         compact_table(spark, target, TABLE)
-    write(1, append=True)
+    write(1, 5, append=True)
     write(1, 2, append=True)
-    compact_table(spark, target, TABLE)
+    assert compact_table(spark, target, TABLE).collect() == [(1,), (5,), (1,), (2,)]
     assert len(current_folders(spark, f"{target}/{TABLE}")) == 1
-    assert column(target_table(spark, target, TABLE), "id") == [1, 1, 2]
+    assert column(target_table(spark, target, TABLE), "id") == [1, 1, 2, 5]
 
 
 def test_an_export_never_replaces_another(spark, target):
