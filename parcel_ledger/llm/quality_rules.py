@@ -37,19 +37,25 @@ MAX_BROADCAST_GROUPS = 50_000
 def text_statistics(docs: DataFrame) -> DataFrame:
     """The counts that the rules look at, with doc_id, lang, source and a hash that tells rows of one id apart."""
     text = F.coalesce("text", F.lit(""))
-    words, windows, ordered = F.col("words"), F.col("windows"), F.col("ordered")
-    window_count = F.greatest(F.size(words) - 2, F.lit(0))
+    words, keys, suspects = F.col("words"), F.col("keys"), F.col("suspects")
 
-    def window_hash(first: Column, at: Column) -> Column:
-        return F.xxhash64(first, words[at + 1], words[at + 2])
+    # Sorting a text's three-word windows puts equal ones side by side. Numbers sort much faster than strings, so a
+    # hash above the position picks out the few windows that may have a twin, and only those are compared in full.
+    def window_key(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(first, words[at + 1], words[at + 2]).cast("long"), 32).bitwiseOR(at)
 
-    def has_twin(window: Column, at: Column) -> Column:
-        hashes = F.col("ordered_hashes")
-        return (window["windows"] == F.get(hashes, at - 1)) | (window["windows"] == F.get(hashes, at + 1))
+    def shares_hash(key: Column, at: Column) -> Column:
+        return F.shiftright(key, 32).isin(*(F.shiftright(F.get(keys, at + side), 32) for side in (-1, 1)))
 
-    # Sorting the three-word windows of a text puts equal ones side by side.
-    repeated_starts = F.filter(ordered, has_twin)["starts"]
-    repeated_words = F.array_distinct(F.flatten(F.transform(repeated_starts, lambda at: F.sequence(at, at + 2))))
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("start"))
+
+    def has_twin(suspect: Column, at: Column) -> Column:
+        return suspect["window"].isin(*(F.get(suspects, at + side)["window"] for side in (-1, 1)))
+
+    repeated_starts = F.filter(suspects, has_twin)["start"]
+    repeated_words = F.array_distinct(F.flatten(F.transform(repeated_starts, lambda at: F.array(at, at + 1, at + 2))))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -59,14 +65,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     return (
         docs.select("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash"), text.alias("text"))
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", F.transform(F.slice(words, 1, window_count), window_hash))
-        .withColumn("starts", F.sequence(F.lit(0), window_count))
-        .withColumn("ordered", F.sort_array(F.arrays_zip(windows, "starts")))
-        .withColumn("ordered_hashes", ordered["windows"])
+        .withColumn("keys", F.sort_array(F.transform(first_words, window_key)))
+        .withColumn("suspects", F.sort_array(F.transform(F.filter(keys, shares_hash), spelled_out)))
         .select("doc_id", "lang", "source", "text_hash", *(n.cast("long").alias(name) for name, n in counts.items()))
     )
 
