@@ -18,9 +18,13 @@ CACHE_BYTES = 16 << 20
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds at most `BATCH_BYTES` of a text column besides its first row."""
+    """Slice batches so that each holds at most `BATCH_BYTES` of a text or list column besides its first row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        values = batch[column]
+        if pa.types.is_list(values.type):
+            sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
+        else:
+            sizes = pc.binary_length(values).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)

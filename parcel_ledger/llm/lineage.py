@@ -1,0 +1,17 @@
+"""Ending one step of an iterative job."""
+
+from pyspark.sql import DataFrame
+
+from parcel_ledger.sources.folders import ensure_checkpoint_dir
+
+
+def settle(step: DataFrame) -> DataFrame:
+    """Checkpoint a step in the shared folder, and free the shuffle files that led to it.
+
+    Nothing reads those files again, but Spark keeps them until a garbage collection happens to find
+    their plan. A job of many steps would then need the disk of all its shuffles at once.
+    """
+    ensure_checkpoint_dir(step.sparkSession)
+    saved = step.checkpoint()
+    step.rdd.cleanShuffleDependencies()
+    return saved
