@@ -49,7 +49,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words without copying or losing a byte. Gives the words and the offsets of each text's words.
 
-    `may_cut` gets the UTF-8 bytes of all texts, end to end, and marks those that may begin a word.
+    `may_cut` gets the UTF-8 bytes of all texts, end to end, and marks those that may begin a word. It
+    may look one byte ahead, so its mark on the last byte of a text is not trusted.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     _, offset_buffer, byte_buffer = texts.buffers()
@@ -58,6 +59,7 @@ def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> t
     offsets = offsets - offsets[0]
 
     begins_word = np.append(may_cut(data), True)
+    begins_word[offsets - 1] = False
     begins_word[offsets] = True
     bounds = np.flatnonzero(begins_word)
     words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
