@@ -84,7 +84,7 @@ BOILERPLATE_BITS = sum(
     if name not in (".article", ".header")
 )
 
-PLACE_FEATURES = 13
+PLACE_FEATURES = 14
 WORD_BUCKETS = 256
 INPUTS = 2 * len(PATH_BITS) + PLACE_FEATURES + WORD_BUCKETS
 EMBEDDING = 48
@@ -93,7 +93,7 @@ MEMORY = 16
 VECTOR_BLOCKS = 8192
 
 # In a composed page, this character of the private use area opens every block of the article.
-ARTICLE_MARK = ""
+ARTICLE_MARK = "\ue000"
 
 
 @dataclass(slots=True, eq=False)
@@ -200,6 +200,8 @@ def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Blo
         parent.prose += len(text) - link_chars
     densest, siblings = max(parents, key=lambda parent: parent.prose), Counter(parents)
     headlines = [parent for (_, holder, _, _), parent in zip(leaves, parents) if holder.tag == "h1"]
+    # What lies around both the headline and the prose, such as a form that wraps the whole page, marks nothing off.
+    marks_off = BOILERPLATE_BITS & ~(densest.path & headlines[-1].path if headlines else 0)
 
     blocks, previous_depth = [], 0
     for number, ((text, holder, link_chars, turning_depth), parent) in enumerate(zip(leaves, parents)):
@@ -207,6 +209,7 @@ def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Blo
         place = (
             min(math.log(len(text)), 7) / 4,
             link_chars / len(text),
+            2 * bool(holder.path & marks_off),
             text[-1] in ".!?",
             bool(title) and (title.startswith(opening) or opening.startswith(title)),
             min(previous_depth - turning_depth, 4) / 2,
@@ -312,7 +315,7 @@ class BlockLabeller:
         return found | {"embed": vectors.T @ d_embedded, "embed bias": d_embedded.sum(axis=0)}
 
     def fit(self, pages: list[tuple[list[Block], list[bool]]], steps: int, batch_pages: int = 32) -> None:
-        """Train with Adam and a falling rate. Half the words are hidden at random, so that layout counts most."""
+        """Train with Adam and a falling rate. Words are often hidden and their weights decay faster, so layout leads."""
         draw = np.random.default_rng(0)
         examples = [(block_vectors(blocks).astype(np.float16), np.array(labels, np.float32)) for blocks, labels in pages]
         means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
@@ -323,6 +326,8 @@ class BlockLabeller:
             rate = 0.02 * (1 - (step - 1) / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for name, gradient in self.gradients(vectors, lengths, np.concatenate(labels)).items():
                 gradient += 2e-5 * self.weights[name]
+                if name == "embed":
+                    gradient[-WORD_BUCKETS:] += 1e-3 * self.weights[name][-WORD_BUCKETS:]
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.01 * (gradient * gradient - squares[name])
                 self.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-4)
@@ -394,6 +399,8 @@ def compose_page(words: list[str], draw: random.Random) -> str:
             ]
             wrapped = (within(["div", "li", "article"][int(item)], one) if plain else part(kind, one) for one in replies)
             return part(kind, maybe(0.7, heading) + "".join(wrapped))
+        if draw.random() < 0.3:
+            return part(kind, stock(kind, 4, 45))
         ending = links(kind, 2) if kind == "footer" else within("a|button", stock(kind, 1, 2))
         return part(kind, maybe(0.2, heading) + sentence + maybe(0.5, ending))
 
@@ -410,7 +417,7 @@ def compose_page(words: list[str], draw: random.Random) -> str:
             "section": lambda: within("section|div", "".join(f"<p>{ARTICLE_MARK}{run(12, 160)}." for _ in range(2))),
             "insert": lambda: boilerplate(draw.choice(["advert", "advert", "sidebar", "form", "sharing", "notice"])),
         }
-        return draw.choices(list(kinds.values()), [24, 6, 3, 1.5, 1.5, 0.5, 0.5, 1, 2.5])[0]()
+        return draw.choices(list(kinds.values()), [24, 6, 3, 1.5, 1.5, 0.7, 0.7, 1, 3])[0]()
 
     def some(*chances: tuple[str, float]) -> str:
         return "".join(boilerplate(kind) for kind, chance in chances if draw.random() < chance)
@@ -419,13 +426,17 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     body = "".join(passage() for _ in range(round(14 ** draw.random())))
     article = maybe(0.9, within("|||header|div", within("h1|h1|h1|h1|h2", ARTICLE_MARK + headline)))
     article += draw.choice([body, body, f"<div>{body}</div>", f'<div class="content">{body}</div>'])
-    article = part("article", article + some(("sharing", 0.2), ("footer", 0.05), ("comments", 0.1)))
+    if draw.random() < 0.03:
+        return draw.choice([article, body, f"<article>{body}</article>", ARTICLE_MARK + run(1, 160)])
+    if draw.random() < 0.93:
+        article = part("article", article + some(("sharing", 0.2), ("footer", 0.05), ("comments", 0.1)))
     column = within("||main|div", some(("menu", 0.2)) + article + some(("sidebar", 0.2), ("comments", 0.5)))
     columns = [some(("sidebar", 0.25)), column, some(("sidebar", 0.5), ("advert", 0.2), ("form", 0.2))]
     middle = draw.choices(["".join(columns), within("table", "<td>".join(["<tr>", *columns]))], [9, 1])[0]
     middle = draw.choice([middle, middle, f"<div>{middle}</div>", f'<div id="main">{middle}</div>'])
     before = some(("notice", 0.3), ("header", 0.7), ("menu", 0.6), ("form", 0.1), ("advert", 0.4))
-    return f"<title>{headline}</title>" + within("body|body|", before + middle + some(("footer", 0.9), ("notice", 0.15)))
+    whole = before + middle + some(("footer", 0.9), ("notice", 0.15))
+    return f"<title>{headline}</title>" + within("body|body|", draw.choices([whole, within("form", whole)], [24, 1])[0])
 
 
 def fit_labeller(
