@@ -4,12 +4,14 @@ Everything here is made of built-in Spark functions, and gives null rather than
 """
 
 import re
+import uuid
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # How the carrier's own tracking numbers begin.
 CARRIER_PREFIX = "1Z"
@@ -20,8 +22,9 @@ WHITE_SPACE = " \t\n\r\f\v"
 ISO_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 MONTH_FIRST_SHAPE = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
 
-# Exponents end at 999: casting a cell such as 1e-99999999 to a decimal would keep its task busy for many minutes.
-NUMERAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
+MANTISSA = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)"
+PLAIN_NUMERAL = rf"{MANTISSA} *+\z"
+SCIENTIFIC_NUMERAL = rf"{MANTISSA}[eE][+-]?\d++ *+\z"
 
 # The longest date windows whose spellings are listed in a filter, and handed down to the scan.
 MAX_SPELLED_DAYS = 100
@@ -83,10 +86,15 @@ def dated_between(column: str, first: date, last: date) -> Column:
 def parse_number(column: str, number_type: str = "decimal(18,3)") -> Column:
     """The decimal numeral in the text, by default as an exact amount rounded half-up to three places.
 
-    Separators, currency signs, NaN and Infinity give null.
+    Separators, currency signs, NaN, Infinity and numbers too large for the type give null. Casting
+    1e-99999999 to a decimal would take many minutes, so a numeral with an exponent is first sized
+    as a double, which is at once zero or infinite for such text.
     """
     text = F.col(column)
-    return F.when(text.rlike(NUMERAL), text).try_cast(number_type)
+    magnitude = F.abs(text.try_cast("double"))
+    within_range = F.when(magnitude == 0, "0").when(magnitude < float("inf"), text)
+    numeral = F.when(text.rlike(PLAIN_NUMERAL), text).when(text.rlike(SCIENTIFIC_NUMERAL), within_range)
+    return numeral.try_cast(number_type)
 
 
 def like_pattern(file_pattern: str) -> str:
@@ -97,13 +105,17 @@ def like_pattern(file_pattern: str) -> str:
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add column `name`: the text parsed by the struct `schema`, or null unless it is one valid JSON object.
 
-    `from_json` alone would accept a document with anything after it, so the text is put in an
-    envelope whose closing member is reached only if the document ends where the text does. It
-    also can't tell bad syntax from a member of an unexpected type. The few texts it complains
-    about are therefore read again as variants, where such a member simply becomes null.
+    `from_json` alone would accept a document with anything after it, so the text is put in a list
+    between two seals. They are random, so no text can imitate them, and they are its neighbours
+    only if it is exactly one value. Nor can `from_json` tell bad syntax from a member of an
+    unexpected type. The few texts it complains about are therefore read again as variants, where
+    such a member simply becomes null.
     """
-    envelope_text = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    envelope_type = f"struct<documents: array<{schema}>, closed: boolean, damage: string>"
+    seal = uuid.uuid4().hex
+    sealed = f'{{"_seal":"{seal}"}}'
+    envelope_text = F.concat(F.lit(f'{{"documents":[{sealed},'), text, F.lit(f",{sealed}]}}"))
+    document_type = StructType.fromDDL(schema).add("_seal", "string").simpleString()
+    envelope_type = f"struct<documents: array<{document_type}>, damage: string>"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
     def repaired(envelope: Column) -> Column:
@@ -111,7 +123,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
         return F.when(envelope["damage"].isNull(), envelope).otherwise(lenient)
 
     def only_document(envelope: Column) -> Column:
-        return F.when(envelope["closed"] & (F.size(envelope["documents"]) == 1), F.get(envelope["documents"], 0))
+        before, document, after = (F.get(envelope["documents"], place) for place in range(3))
+        return F.when((before["_seal"] == seal) & (after["_seal"] == seal), document)
 
     # As a generator's output the document is parsed once, however many filters and columns use it.
     parsed = F.array(F.from_json(envelope_text, envelope_type, strict))

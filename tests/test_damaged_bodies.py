@@ -7,7 +7,11 @@ import json
 import random
 from collections.abc import Iterator
 
-from parcel_ledger.plans.label_only import classify_calls
+import pytest
+
+from parcel_ledger.plans.label_only import classify_calls, response_classification
+from parcel_ledger.streaming.jobs import stream_response_classification
+from tests.inspection import column
 from tests.tables import DELIVERED_BODY, LABEL_ONLY_BODY, frame
 
 ODD_VALUES = [None, "", "text", 0, 1.5, True, [], {}, [[]], [None], [1, {}], {"status": 1}]
@@ -58,5 +62,13 @@ def test_bodies_with_stray_or_missing_characters(spark):
     assert_read_as_python_does(spark, [damaged(text) for text in [LABEL_ONLY_BODY, DELIVERED_BODY, "{}"] * 2000])
 
 
+@pytest.mark.parametrize("job", [response_classification, stream_response_classification])
+def test_a_body_cannot_pass_by_closing_the_brackets_around_it(spark, source, job):
+    endings = ['],"x":[', '],"closed":true} junk', '],"x":[0', ',{"_seal":""}]}', ",{}", "]}"]
+    endings += [f'],"documents":[{first}{LABEL_ONLY_BODY}' for first in ("", '{"_seal":""},')]
+    calls = [{"tracking_number": ending, "response_json": LABEL_ONLY_BODY + ending} for ending in endings]
+    assert column(job(spark, source(tracking_responses=calls)), "outcome") == ["api_error"] * len(endings)
+
+
 def test_bodies_with_a_member_of_another_type(spark):
     assert_read_as_python_does(spark, map(json.dumps, with_one_odd_value(json.loads(DELIVERED_BODY))))

@@ -70,10 +70,17 @@ def test_amounts_are_rounded_half_up(spark):
 
 
 def test_other_text_is_no_amount(spark):
-    texts = [None, "", " ", ".", "N/A", "$5.00", "1,012.34", "(4.10)", "\t1", "NaN", "1e15", "1e-99999999"]
+    texts = [None, "", " ", ".", "N/A", "$5.00", "1,012.34", "(4.10)", "\t1", "NaN", "1e15", "1e99999999"]
     assert_maps(spark, parse_number("value"), dict.fromkeys(texts))
 
 
+def test_an_exponent_of_any_size_is_read_at_once(spark):
+    zeros = ["1e-999", "1e-1000", "0e1000", "0e50", "-0.0E+7", " 1e-99999999 ", "1e-" + "9" * 30]
+    expected = dict.fromkeys(zeros, "0") | {"5e-4": "0.001"}
+    expected |= {f"1{'0' * 2000}e-2000": "1", f"0.{'0' * 1999}25e2000": "2.5"}
+    assert_maps(spark, parse_number("value"), {amount: Decimal(value) for amount, value in expected.items()})
+
+
 def test_only_ascii_white_space_is_stripped(spark):
     assert_maps(spark, F.btrim("value", F.lit(WHITE_SPACE)), {" \t\n\r\f\va b\v": "a b", "\xa0a": "\xa0a"})
 
