@@ -78,10 +78,14 @@ def approx_identifier_cardinality(
 def column_completeness(spark: SparkSession, source_dir: str, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """How completely each business column is filled, with a quality band. Null and empty text count as missing."""
     counts = [
-        F.struct(F.count(name).alias("non_null"), F.count_if(F.col(name) == "").alias("empty")).alias(name)
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("non_null"),
+            F.count_if(F.col(name) == "").alias("empty"),
+        )
         for name in columns
     ]
-    rows, non_null, empty = F.col("total_rows"), F.col("counts.non_null"), F.col("counts.empty")
+    rows, non_null, empty = F.col("total_rows"), F.col("non_null"), F.col("empty")
     valid = non_null - empty
     pct = F.try_divide(100 * valid, rows)
     band = (
@@ -92,8 +96,8 @@ def column_completeness(spark: SparkSession, source_dir: str, columns: Sequence[
     )
     return (
         spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-        .agg(F.count("*").alias("total_rows"), *counts)
-        .unpivot("total_rows", list(columns), "column_name", "counts")
+        .agg(F.count("*").alias("total_rows"), F.array(*counts).alias("counts"))
+        .select("total_rows", F.inline("counts"))
         .select(
             "column_name",
             valid.alias("valid_count"),

@@ -14,20 +14,33 @@ from tests.tables import drop_file
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {**SESSION_SETTINGS, "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        **SESSION_SETTINGS,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Generated code that doesn't compile is an error here, not a slower way.
+        "spark.sql.codegen.fallback": "false",
+    }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture
