@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.functions.parsing import with_json_object
 from parcel_ledger.plans.label_only import ACTIVITY_LIST_SCHEMA, LIST_NAME
-from parcel_ledger.sources.folders import CSV_OPTIONS, find
+from parcel_ledger.sources.folders import CSV_OPTIONS, ensure_checkpoint_dir, find
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +19,18 @@ LIST_FILES = f"{LIST_NAME}_*.csv"
 # That is kept as JSON text, so that a body of an odd shape cannot spoil the rest of its file.
 ENVELOPE = "tracking_number string, request_timestamp string, response_status_code int, `{body}` string"
 RESPONSE_FILE_SCHEMA = (
-    f"{ENVELOPE}, batch_timestamp string, total_tracking_numbers bigint, responses array<struct<{ENVELOPE}>>"
+    f"{ENVELOPE}, batch_timestamp string, total_tracking_numbers bigint, responses array<struct<{ENVELOPE}>>, "
+    "damage string"
 )
 # Without a stated encoding, Spark fetches each response's text with a seek of its own, which is far slower.
-RESPONSE_FILE_OPTIONS = {"multiLine": True, "encoding": "UTF-8", "recursiveFileLookup": True}
+RESPONSE_FILE_OPTIONS = {
+    "multiLine": True,
+    "encoding": "UTF-8",
+    "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": "damage",
+}
+# So many of the rejected files are named in the report.
+NAMED_REJECTS = 20
 
 REQUIRED_LIST_COLUMNS = ("tracking_number", "account_number")
 LIST_COLUMNS = (*REQUIRED_LIST_COLUMNS, "status_description", "status_code", "status_type", "date_processed")
@@ -31,7 +39,9 @@ LIST_COLUMNS = (*REQUIRED_LIST_COLUMNS, "status_description", "status_code", "st
 def unpack_envelopes(documents: DataFrame, body_member: str) -> DataFrame:
     """One row per envelope of some response files, in the columns of the responses table; works on streams too.
 
-    `source_file` is the file's name, and `in_batch` says whether it is a batch file. An unreadable file gives no rows.
+    `source_file` is the file's name, and `in_batch` says whether it is a batch file. A file or an
+    envelope that can't be read gives a row without a tracking number, and `is_damaged` marks the
+    rows of a file that could be read only in part, or not at all.
     """
     own_envelope = F.struct("tracking_number", "request_timestamp", "response_status_code", body_member)
     return (
@@ -39,8 +49,8 @@ def unpack_envelopes(documents: DataFrame, body_member: str) -> DataFrame:
             F.inline(F.coalesce("responses", F.array(own_envelope))),
             F.col("_metadata.file_name").alias("encoded_name"),
             F.col("responses").isNotNull().alias("in_batch"),
+            F.col("damage").isNotNull().alias("is_damaged"),
         )
-        .where(F.col("tracking_number").isNotNull())
         .select(
             "tracking_number",
             F.col("request_timestamp").try_cast("timestamp_ntz").alias("request_timestamp"),
@@ -51,6 +61,7 @@ def unpack_envelopes(documents: DataFrame, body_member: str) -> DataFrame:
             # Spark gives file names as they stand in a URI; a plus sign is literal there.
             F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
             "in_batch",
+            "is_damaged",
         )
     )
 
@@ -61,12 +72,20 @@ def read_response_files(
     """Read the saved responses below a folder, single files and batch files alike, with their activities counted.
 
     `body_member` names the member of an envelope that holds the carrier's answer. Written as
-    `tracking_responses.parquet`, the result serves every job that reads that table.
+    `tracking_responses.parquet`, the result serves every job that reads that table. Files that are
+    wholly or partly unreadable are counted and named in the report.
     """
+    ensure_checkpoint_dir(spark)
     documents = spark.read.options(**RESPONSE_FILE_OPTIONS, pathGlobFilter=file_pattern).json(
         response_dir, schema=RESPONSE_FILE_SCHEMA.format(body=body_member)
     )
-    envelopes = unpack_envelopes(documents, body_member)
+    unpacked = unpack_envelopes(documents, body_member).checkpoint()
+    rejected = unpacked.where(F.col("is_damaged") | F.col("tracking_number").isNull()).select("source_file").distinct()
+    names = [name for (name,) in rejected.orderBy("source_file").take(NAMED_REJECTS)]
+    report = {"rejected_files": rejected.count() if names else 0, "first_rejected": names}
+    log.log(logging.WARNING if names else logging.INFO, "Response files read: %s", report)
+
+    envelopes = unpacked.where(F.col("tracking_number").isNotNull()).drop("is_damaged")
     calls = with_json_object(envelopes, "answer", F.col("response_json"), ACTIVITY_LIST_SCHEMA)
     activities = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["activity"]
     activity_count = F.when(F.col("answer").isNotNull(), F.coalesce(F.array_size(activities), F.lit(0)))

@@ -64,7 +64,7 @@ def envelope(number, body):
     return {"tracking_number": number, "request_timestamp": sent, "response_status_code": 200, "response": body}
 
 
-def test_single_and_batch_files_are_read_alike(spark, tmp_path):
+def test_single_and_batch_files_are_read_alike(spark, tmp_path, report):
     label_only, delivered = json.loads(LABEL_ONLY_BODY) | {"city": "Zürich 😀"}, json.loads(DELIVERED_BODY)
     bodies = {"b": delivered, "c": None, "d": {"trackResponse": 7}, "e": label_only}
     batch = [envelope(number, body) for number, body in bodies.items()]
@@ -84,6 +84,7 @@ def test_single_and_batch_files_are_read_alike(spark, tmp_path):
             ("e", True, 1, "my_tracking.json"),
         ]
     )
+    assert report("Response files read") == {"rejected_files": 1, "first_rejected": ["tracking_cut.json"]}
     assert set(column(calls, "request_timestamp")) == {at("2026-02-27 03:00:00.000001")}
     assert column(classify_calls(calls).where(F.col("outcome") == "label_only"), "tracking_number") == ["a", "e"]
 
@@ -98,6 +99,14 @@ def test_saved_files_are_classified_as_they_arrive_however_old(spark, target, tm
     )
 
 
+def test_an_unreadable_file_leaves_an_error_in_the_streams_table(spark, target, tmp_path):
+    # Cut off on purpose.
+    write(tmp_path / "saved" / "tracking_cut.json", '{"tracking_nu')
+    results = stream_response_classification(spark, str(tmp_path), target, response_dir=str(tmp_path / "saved"))
+    (row,) = results.collect()
+    assert (row.tracking_number, row.source_file, row.outcome) == (None, "tracking_cut.json", "api_error")
+
+
 def test_saved_files_can_become_the_response_table(spark, tmp_path):
     write(tmp_path / "saved" / "tracking_a.json", json.dumps(envelope("a", json.loads(LABEL_ONLY_BODY))))
     table = tmp_path / "tracking_responses.parquet"
