@@ -12,7 +12,6 @@ import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -56,7 +55,7 @@ IMPLIED_ENDS = {
 
 
 class Part(NamedTuple):
-    """A part of a page: its own element, the words that usually name it in a class, id or role, and its stock phrases."""
+    """A part of a page: its own element, the words that name it in a class, id or role, and its stock phrases."""
 
     tag: str
     names: str
@@ -315,9 +314,9 @@ class BlockLabeller:
         return found | {"embed": vectors.T @ d_embedded, "embed bias": d_embedded.sum(axis=0)}
 
     def fit(self, pages: list[tuple[list[Block], list[bool]]], steps: int, batch_pages: int = 32) -> None:
-        """Train with Adam and a falling rate. Words are often hidden and their weights decay faster, so layout leads."""
+        """Train with Adam. Words are often hidden and their weights decay faster, so that layout counts most."""
         draw = np.random.default_rng(0)
-        examples = [(block_vectors(blocks).astype(np.float16), np.array(labels, np.float32)) for blocks, labels in pages]
+        examples = [(block_vectors(blocks).astype(np.float16), np.float32(labels)) for blocks, labels in pages]
         means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
             vectors, labels = zip(*(examples[number] for number in draw.integers(len(examples), size=batch_pages)))
@@ -378,7 +377,8 @@ def compose_page(words: list[str], draw: random.Random) -> str:
 
     def links(kind: str, most_words: int) -> str:
         items = [f"<a>{stock(kind, 1, most_words)}</a>" for _ in range(draw.randint(2, 6))]
-        return draw.choice([within("ul", "<li>".join(["", *items])), within("|p", draw.choice([" ", " | "]).join(items))])
+        in_a_row = draw.choice([" ", " | "]).join(items)
+        return draw.choice([within("ul", "<li>".join(["", *items])), within("|p", in_a_row)])
 
     def boilerplate(kind: str) -> str:
         heading, sentence = within("h2|h3|h4|div", stock(kind, 1, 4)), within("|p|p|div|span", stock(kind, 4, 45))
@@ -392,12 +392,12 @@ def compose_page(words: list[str], draw: random.Random) -> str:
             return part(kind, maybe(0.7, heading) + draw.choice([links(kind, 9), teasers, sentence + links(kind, 9)]))
         if kind == "comments":
             signed, plain = draw.random() < 0.8, draw.random() < 0.5
-            by, body, item = draw.choice(["p", "div", "h4", "b"]), draw.choice(["p", "p", "div"]), draw.choice("012")
+            by, body, item = map(draw.choice, (["p", "div", "h4", "b"], ["p", "p", "div"], ["div", "li", "article"]))
             replies = [
                 within(by, stock(kind, 1, 3)) * signed + within(body, run(4, 110) + ".")
                 for _ in range(draw.randint(1, 6))
             ]
-            wrapped = (within(["div", "li", "article"][int(item)], one) if plain else part(kind, one) for one in replies)
+            wrapped = (within(item, one) if plain else part(kind, one) for one in replies)
             return part(kind, maybe(0.7, heading) + "".join(wrapped))
         if draw.random() < 0.3:
             return part(kind, stock(kind, 4, 45))
@@ -447,8 +447,16 @@ def fit_labeller(
     Sampled pages with an `article` or `main` element are labelled by their markup. The words of all
     of them fill `composed_pages` layouts whose labels are known. Without pages, the stock phrases do.
     """
-    sample = pages.select("html").where(F.octet_length("html") <= max_page_bytes).orderBy(F.xxhash64("html"))
-    sampled = [leaf_blocks(page) for page in dict.fromkeys(row.html for row in sample.limit(max_pages).collect())]
+    # Thinning first keeps every partition from sending its own `max_pages`.
+    is_drawn = F.xxhash64("html") % max(1, pages.count() // (2 * max_pages)) == 0
+    sample = (
+        pages.select("html")
+        .where((F.octet_length("html") <= max_page_bytes) & is_drawn)
+        .distinct()
+        .orderBy(F.xxhash64("html"))
+        .limit(max_pages)
+    )
+    sampled = [leaf_blocks(row.html) for row in sample.collect()]
     labelled = [
         (blocks, [bool(block.path & ARTICLE_BITS) and not block.path & BOILERPLATE_BITS for block in blocks])
         for blocks in sampled
@@ -478,7 +486,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(markup: pa.Array) -> pa.Array:
         batches = bounded_batches([pa.record_batch({"html": markup})], "html")
-        return pa.array([text for batch in batches for text in labeller.main_texts(batch["html"].to_pylist())], pa.string())
+        texts = [text for batch in batches for text in labeller.main_texts(batch["html"].to_pylist())]
+        return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(F.make_valid_utf8("html")))
 

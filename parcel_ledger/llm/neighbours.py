@@ -115,7 +115,7 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
 
 
 def _reverse_links(graph: DataFrame, degree: int) -> DataFrame:
-    """Rows (pivot, node) for the best `degree` nodes that link to each pivot. Spark cuts the rest before the shuffle."""
+    """Rows (pivot, node) of the best `degree` links to each pivot. Spark cuts the rest before the shuffle."""
     best_first = Window.partitionBy("pivot").orderBy(F.desc("scores"), "node")
     return (
         graph.select("node", F.inline(F.arrays_zip(F.col("links").alias("pivot"), "scores")))

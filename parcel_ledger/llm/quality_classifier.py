@@ -134,8 +134,12 @@ def fit_ranker(
             features = [row.tobytes() for row in text_features(batch["text"]).astype(np.float32)]
             yield batch.drop_columns("text").append_column("features", pa.array(features))
 
+    # Thinning first keeps every partition from sending its own `max_per_label`.
     poor, good = (
-        known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label)
+        known.where(F.col("quality") == quality)
+        .where(F.xxhash64("doc_id") % max(1, label_counts[quality] // (2 * max_per_label + 100)) == 0)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_per_label)
         for quality in (0, 1)
     )
     sample = (

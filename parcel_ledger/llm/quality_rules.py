@@ -215,9 +215,10 @@ def judge_documents(
     estimates = robust_estimates(points.where(passes_base)).where(F.col("size") >= min_group_size)
     if estimates.count() <= MAX_BROADCAST_GROUPS:
         estimates = F.broadcast(estimates)
+    distance = F.when(passes_base & F.col("size").isNotNull(), F.round(F.sqrt(_squared_distance()), 4))
     return (
         points.join(estimates, "group", "left")
-        .withColumn("distance", F.when(passes_base & F.col("size").isNotNull(), F.round(F.sqrt(_squared_distance()), 4)))
+        .withColumn("distance", distance)
         .withColumn("kept", passes_base & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
         .drop("group", "point", "size", "centre", "precision")
     )

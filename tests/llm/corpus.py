@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "  two  spaces  ",
     "line\n\nbreaks\r\nand\n\n\nmore\n",
     "it's THEY'LL 'quoted' don't. 3.14, 1,000!",
-    "no break   thin   line　wide \x85next \x1c\x1f",
-    "é É İ ΟΔΟΣ ΟΔΟΣ. ǅ",
-    "😀👍🏽 日本語のテキスト。\U0010ffff ﻿� \x00",
+    "no\u00a0break \u00a0 thin\u2009 \u2028line\u3000wide \x85next \x1c\x1f",
+    "e\u0301 É İ ΟΔΟΣ ΟΔΟΣ. ǅ",
+    "😀👍🏽 日本語のテキスト。\U0010ffff \ufeff\ufffd \x00",
     "<s> </s> <unk> <0x41> ▁marked▁▁word",
     "a\n\n<|endoftext|>  <|startoftext|>b <|ENDOFTEXT|>.<|endoftext",
     " " * 40 + "deep" + "-" * 70,
@@ -53,7 +53,7 @@ def prose(chance: random.Random, sentences: int) -> str:
 def jumbled_texts(count: int) -> list[str]:
     """Short texts of the characters and strings at which tokenizers make their decisions."""
     chance = random.Random(1)
-    parts = [*"   \n\n\t\r.,'!<|>-sTe1é́  \x1c▁Σ日😀", "the", "'s", "ing", "<|endoftext|>", "<s>"]
+    parts = [*"   \n\n\t\r.,'!<|>-sTe1é\u0301\u00a0\u2003\x1c▁Σ日😀", "the", "'s", "ing", "<|endoftext|>", "<s>"]
     return ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(count)]
 
 

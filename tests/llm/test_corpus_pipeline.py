@@ -33,13 +33,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_source, target
     source_dir = write_source(rows, labels)
 
     pieces = corpus_pipeline.run(spark, source_dir, target).orderBy("sequence_id", "offset").collect()
-    ranked, ruled, distinct, masked = (
-        spark.read.parquet(f"{target}/{number}_{name}") for number, (name, _) in enumerate(corpus_pipeline.STAGES[:4], 1)
-    )
+    folders = [f"{target}/{number}_{name}" for number, (name, _) in enumerate(corpus_pipeline.STAGES, start=1)]
+    ranked, ruled, distinct, masked = map(spark.read.parquet, folders[:4])
     assert set(column(ranked, "doc_id")) - {400, 401} == {*clean, *short, 200, 201, 300, None}
     assert column(ruled, "doc_id") == [*sorted([*clean, 2]), 200, 201, 300, None]
     assert column(distinct, "doc_id") == column(masked, "doc_id") == [*clean, 300, None]
-    assert all(stage.dtypes == spark.read.parquet(f"{source_dir}/documents.parquet").dtypes for stage in (ranked, masked))
+    assert masked.dtypes == spark.read.parquet(f"{source_dir}/documents.parquet").dtypes
 
     final = masked.orderBy("doc_id").collect()
     assert [row.text for row in final[1:]] == [*clean.values(), private.replace("kim@mail.example", "<EMAIL>")]

@@ -119,7 +119,9 @@ def test_the_packing_job_wastes_little_and_lists_the_right_checksums(spark, samp
     assert sum(map(len, ids.values())) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_token_files_round_trip_in_id_order(spark, odd_rows, target, encoding, stored_as):
     docs = documents(spark, reversed(odd_rows), clashing=["shard", "token_ids", "start"])
     with spark_settings(spark, MANY_TASKS):
@@ -145,7 +147,8 @@ def test_one_document_is_read_from_one_page_and_counts_without_any_ids(spark, ta
 
     one = spark.read.parquet(f"{target}/tokens").where(F.col("doc_id") == 1234)
     assert len(one.collect()) == 1
-    assert one._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value() <= 20
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20
     plan = plan_of(read_token_files(spark, target).where(F.col("doc_id") == 1234).select("start", "n_tokens"))
     assert "EqualTo(doc_id,1234)" in plan and "token_ids" not in plan
 
