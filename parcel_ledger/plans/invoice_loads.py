@@ -4,19 +4,32 @@ The source has no key, sends some rows twice, and is far wider than the columns
 every load keeps repeated rows and passes on the columns it doesn't know. The cursor of the
 incremental loads is the greatest `import_time` in the landed table itself: rows and cursor are
 committed by the same write and cannot disagree after a stop.
+
+Each load is a folder of its own, partitioned by transaction month, with every column landed so
+far. A night therefore opens only the newest loads for the cursor and the schema, and only the
+window's months for the snapshot, however long the history is.
 """
 
 import logging
 import uuid
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
 from parcel_ledger.functions.parsing import dated_between, parse_date, parse_number, standardize_date
 from parcel_ledger.operators.balancing import salt_hot_keys
-from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, next_folder, scratch_dir, table_paths
+from parcel_ledger.sources.folders import (
+    ACROSS_FOLDERS,
+    JSON_OPTIONS,
+    current_folders,
+    ensure_checkpoint_dir,
+    find,
+    next_folder,
+    scratch_dir,
+    table_paths,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +48,16 @@ LINE_COLUMNS = (
 # The date columns that are landed as yyyy-MM-dd.
 TIDIED_DATES = ("invoice_date", "transaction_date")
 
+LINEAGE_COLUMNS = ("_row_id", "_extracted_at", "_source_table", "_load_id")
+MONTH = "transaction_month"
+
 WRITE_MODES = ("replace", "append", "merge")
+# How the name of a load's folder ends if its invoices take the place of their earlier lines.
+MERGE_SUFFIX = "-merge"
+
+# The target tables that are stored in partitions, and those that fold their own appends in.
+PARTITION_COLUMNS = {"landed_invoices": [MONTH], "sensor_readings": ["read_day"], "distinct_readings": ["read_day"]}
+KEYED_TABLES = ("void_state", "current_orders", "label_only_watchlist")
 
 # What the wide lines are joined to is broadcast if, written as text, it takes no more than this.
 # That spares them the shuffle. Beyond it the join is salted, since one invoice or line may be hot.
@@ -46,6 +68,65 @@ NIGHTLY_HOUR = 2
 CATCH_UP_LOAD = "catch-up-"
 
 
+def _is_unpartitioned(spark: SparkSession, landed_paths: list[str]) -> bool:
+    """Whether a landed table, such as the source's, is stored without months. The next load then copies it."""
+    return any(path.endswith(".parquet") or any(find(spark, f"{path}/part-*")) for path in landed_paths[:1])
+
+
+def _landed_lines(spark: SparkSession, landed_paths: list[str]) -> DataFrame:
+    """The rows of a landed table with their transaction month, less those that a later merge has replaced."""
+    if _is_unpartitioned(spark, landed_paths):
+        landed = spark.read.parquet(*landed_paths, mergeSchema=len(landed_paths) > 1)
+        return landed.withColumn(MONTH, F.trunc(parse_date("transaction_date"), "month"))
+
+    newest = next((path for path in reversed(landed_paths) if any(find(spark, f"{path}/{MONTH}=*"))), None)
+    if newest is None:
+        types = {"import_time": "timestamp_ntz", "_extracted_at": "timestamp_ntz", MONTH: "date"}
+        names = (*LINE_COLUMNS, *LINEAGE_COLUMNS, MONTH)
+        return spark.range(0).select(*(F.lit(None).cast(types.get(name, "string")).alias(name) for name in names))
+    schema = spark.read.parquet(newest).drop(MONTH).schema.add(MONTH, "date")
+    reader = spark.read.schema(schema).options(**ACROSS_FOLDERS)
+    merges = [path for path in landed_paths if path.endswith(MERGE_SUFFIX)]
+    if not merges:
+        return reader.parquet(*landed_paths)
+
+    load_folder = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    landed = reader.parquet(*landed_paths).withColumn("_folder", load_folder)
+    merged = reader.parquet(*merges).groupBy("invoice_number").agg(F.max(load_folder).alias("_merged_in"))
+    if (merged.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        marked = landed.join(F.broadcast(merged), "invoice_number", "left")
+    else:
+        salted, merged = salt_hot_keys(landed, merged, "invoice_number", salt="_salt")
+        marked = salted.join(merged, ["invoice_number", "_salt"], "left")
+    is_current = F.col("_merged_in").isNull() | (F.col("_merged_in") <= F.col("_folder"))
+    return marked.where(is_current).select(*(f"`{name}`" for name in landed.drop("_folder").columns))
+
+
+def _cursor(spark: SparkSession, landed_paths: list[str]) -> tuple[datetime | None, dict[str, list[str]]]:
+    """The greatest import time in a landed table, and by load, newest first, the files with lines of that instant.
+
+    No load brings a line from before the cursor that it started from. So loads are read from the
+    newest back, and only until one ends earlier. Each gives one row for each of its files.
+    """
+    cursor, files = None, {}
+    for path in reversed(landed_paths):
+        newest_by_file = dict(
+            spark.read.schema("import_time timestamp_ntz")
+            .parquet(path, recursiveFileLookup=True)
+            .groupBy("_metadata.file_path")
+            .agg(F.max("import_time"))
+            .dropna()
+            .collect()
+        )
+        if not newest_by_file:
+            continue
+        cursor = cursor or max(newest_by_file.values())
+        if cursor not in newest_by_file.values():
+            break
+        files[path] = [file for file, newest in newest_by_file.items() if newest == cursor]
+    return cursor, files
+
+
 def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
     """Of imported lines with tidy dates, those that a landed table's cursor has yet to pass.
 
@@ -53,24 +134,20 @@ def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
     exactly at the cursor is new unless a landed row equals it in every source column. Only that
     one instant is compared; nulls are equal, and so is a column that the landed table lacks.
     """
-    if not landed_paths:
-        return lines
     spark, import_time = lines.sparkSession, F.col("import_time")
-    # Columns may come and go, but one that changed its type would make the table unreadable.
-    landed_types = dict(spark.read.parquet(landed_paths[-1]).dtypes)
-    for name, new_type in lines.dtypes:
-        if landed_types.get(name, new_type) != new_type:
-            raise ValueError(f"Column {name} is landed as {landed_types[name]} and cannot take {new_type}")
-
-    # Parquet can't skip rows by a zoneless time, but later loads have later paths, so whole files can be skipped.
-    landed, file_path = spark.read.schema(lines.schema).parquet(*landed_paths), F.col("_metadata.file_path")
-    newest_per_file = landed.groupBy(file_path).agg(F.max(import_time).alias("cursor"))
-    newest = newest_per_file.dropna().orderBy(F.desc("cursor"), "file_path").first()
-    if newest is None:
+    cursor, files = _cursor(spark, landed_paths)
+    if cursor is None:
         return lines
-    at_cursor = import_time == newest.cursor.isoformat()
-    known = landed.where((file_path >= newest.file_path) & at_cursor).select(F.struct("*").alias("_line"))
-    increment = lines.where(import_time >= newest.cursor.isoformat())
+
+    # Parquet can't skip rows by a zoneless time, but whole files are skipped by their path.
+    at_cursor = import_time == cursor.isoformat()
+    known = (
+        spark.read.schema(lines.schema)
+        .parquet(*files, recursiveFileLookup=True)
+        .where(F.col("_metadata.file_path").isin([file for some in files.values() for file in some]) & at_cursor)
+        .select(F.struct("*").alias("_line"))
+    )
+    increment = lines.where(import_time >= cursor.isoformat())
 
     if known.agg(F.sum(F.octet_length(F.col("_line").cast("string")))).first()[0] <= MAX_BROADCAST_BYTES:
         marked = increment.withColumn("_line", F.when(at_cursor, F.struct("*")))
@@ -83,6 +160,28 @@ def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
     return increment.where(~at_cursor).unionByName(tied.join(known, ["_line", "salt"], "left_anti").select("_line.*"))
 
 
+def _refuse_changed_types(lines: DataFrame, landed: DataFrame) -> None:
+    """Columns may come and go, but one that changed its type would make the landed table unreadable."""
+    landed_types = dict(landed.dtypes)
+    for name, new_type in lines.drop(*TIDIED_DATES).dtypes:
+        if landed_types.get(name, new_type) != new_type and not landed.isEmpty():
+            raise ValueError(f"Column {name} is landed as {landed_types[name]} and cannot take {new_type}")
+
+
+def _as_landed(load: DataFrame, landed: DataFrame) -> DataFrame:
+    """A load's lines with their transaction month, and with nulls for the landed columns that they lack."""
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in landed.drop(*load.columns).schema}
+    return load.withColumns({**lacking, MONTH: F.trunc(parse_date("transaction_date"), "month")})
+
+
+def current_landed_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The landed table as the loads have left it. A filter on `transaction_month` reads only those months."""
+    paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
+    if not paths:
+        raise ValueError("Neither the source nor the target has a table landed_invoices")
+    return _landed_lines(spark, paths)
+
+
 def invoice_incremental_extract(
     spark: SparkSession,
     source_dir: str,
@@ -111,6 +210,8 @@ def invoice_incremental_extract(
         .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     )
     landed_paths = [] if force_full else table_paths(spark, "landed_invoices", source_dir, target_dir)
+    landed, copies_landed = _landed_lines(spark, landed_paths), _is_unpartitioned(spark, landed_paths)
+    _refuse_changed_types(lines, landed)
     if not force_full:
         lines = _unloaded_lines(lines.where(F.col("import_time") >= first_day.isoformat()), landed_paths)
 
@@ -124,9 +225,10 @@ def invoice_incremental_extract(
             "_row_id": F.uuid(),
         }
     ).observe(written, F.count("*").alias("new_lines"), F.max("import_time").alias("newest_import"))
-    if landed_paths and not current_folders(spark, landed_dir):
-        load = spark.read.parquet(*landed_paths).unionByName(load, allowMissingColumns=True)
-    load.write.parquet(next_folder(spark, landed_dir, append=not force_full))
+    load = _as_landed(load, landed)
+    if copies_landed:
+        load = landed.unionByName(load, allowMissingColumns=True)
+    load.write.partitionBy(MONTH).parquet(next_folder(spark, landed_dir, append=not (force_full or copies_landed)))
     log.info("Invoice lines landed: %s", {"load_id": load_id, **written.get})
 
     window_snapshot_export(spark, source_dir, target_dir, as_of, start_days, end_days)
@@ -170,11 +272,16 @@ def window_snapshot_export(
     listed in a table beside it.
     """
     target_dir = target_dir or scratch_dir(spark)
-    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir), mergeSchema=True)
-    in_window = dated_between("transaction_date", as_of - timedelta(start_days), as_of - timedelta(end_days))
+    first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
+    landed = (
+        current_landed_lines(spark, source_dir, target_dir)
+        .where(dated_between("transaction_date", first_day, last_day))
+        .where(F.col(MONTH).between(first_day.replace(day=1), last_day))
+        .drop(MONTH)
+    )
 
     day, extent = parse_date("transaction_date"), Observation()
-    window_lines = landed.where(in_window).observe(
+    window_lines = landed.observe(
         extent,
         F.count("*").alias("row_count"),
         F.min(day).alias("first_day"),
@@ -217,8 +324,9 @@ def invoice_merge_load(
     """Load lines of any date into the landed table, and say of each invoice how the load changed it.
 
     The modes are:
-    - merge: each invoice imported since the cursor takes the place of its landed lines. Lines
-      without an invoice number cannot be merged and go to a table of their own.
+    - merge: each invoice imported since the cursor takes the place of its landed lines. Only these
+      invoices are written; readers leave out their earlier lines, until a compaction does so for
+      good. Lines without an invoice number cannot be merged and go to a table of their own.
     - append: the lines imported since the cursor are added.
     - replace: all imported lines take the table's place.
 
@@ -242,15 +350,18 @@ def invoice_merge_load(
         .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     )
     landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
-    landed = spark.read.parquet(*landed_paths, mergeSchema=True) if landed_paths else lines.limit(0)
+    landed = _landed_lines(spark, landed_paths)
+    if mode != "replace":
+        _refuse_changed_types(lines, landed)
+        if _is_unpartitioned(spark, landed_paths):
+            landed.write.partitionBy(MONTH).parquet(next_folder(spark, landed_dir))
 
     if mode == "replace":
-        batch, carried_over = lines, lines.limit(0)
+        batch = lines
     elif mode == "append":
         batch = _unloaded_lines(lines, landed_paths)
-        carried_over = lines.limit(0) if current_folders(spark, landed_dir) else landed
     else:
-        cursor = landed.agg(F.max("import_time")).first()[0]
+        cursor, _ = _cursor(spark, landed_paths)
         imported = lines.where(F.col("import_time") >= cursor.isoformat()) if cursor else lines
         has_key = F.col("invoice_number").isNotNull() & (F.col("invoice_number") != "")
 
@@ -263,21 +374,18 @@ def invoice_merge_load(
         latest = keyed.groupBy("invoice_number").agg(F.max("import_time").alias("import_time")).checkpoint()
         if (latest.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
             batch = keyed.join(F.broadcast(latest), ["invoice_number", "import_time"], "left_semi")
-            carried_over = landed.join(F.broadcast(latest), "invoice_number", "left_anti")
         else:
             keyed, imports = salt_hot_keys(keyed, latest, "invoice_number", "import_time")
             batch = keyed.join(imports, ["invoice_number", "import_time", "salt"], "left_semi").drop("salt")
-            stored, merged = salt_hot_keys(landed, latest.select("invoice_number"), "invoice_number")
-            carried_over = stored.join(merged, ["invoice_number", "salt"], "left_anti").drop("salt")
 
     new_lines = batch.withColumns({**lineage, "_row_id": F.uuid()})
-    folder = next_folder(spark, landed_dir, append=mode == "append")
-    carried_over.unionByName(new_lines, allowMissingColumns=True).write.parquet(folder)
+    new_lines = _as_landed(new_lines, landed.select() if mode == "replace" else landed)
+    folder = next_folder(spark, landed_dir, append=mode != "replace") + (MERGE_SUFFIX if mode == "merge" else "")
+    new_lines.write.partitionBy(MONTH).parquet(folder)
     log.info("Invoice lines loaded: %s", {"mode": mode, "load_id": load_id, "folder": folder})
 
     invoices = (
-        spark.read.schema(new_lines.schema)
-        .parquet(*current_folders(spark, landed_dir))
+        current_landed_lines(spark, source_dir, target_dir)
         .groupBy("invoice_number")
         .agg(
             F.count("*").alias("line_count"),
@@ -398,9 +506,11 @@ def extract_catch_up(
         .checkpoint()
     )
 
-    landed_schema = "transaction_date string, import_time timestamp_ntz, _extracted_at timestamp_ntz, _load_id string"
     landed_paths = current_folders(spark, landed_dir)
-    landed = spark.read.schema(landed_schema).parquet(*landed_paths)
+    landed = _landed_lines(spark, landed_paths)
+    _refuse_changed_types(lines, landed)
+    if _is_unpartitioned(spark, landed_paths):
+        landed.write.partitionBy(MONTH).parquet(next_folder(spark, landed_dir))
     cursor, last_finished = landed.agg(F.max(import_time), F.max(loaded_on)).first()
     unfinished = [night for night in nights if last_finished is None or night > last_finished]
 
@@ -439,13 +549,13 @@ def extract_catch_up(
     due.write.partitionBy("_night").parquet(staging_dir)
     staged = spark.read.schema(due.schema).parquet(staging_dir)
     for night in unfinished:
-        staged.where(F.col("_night") == night).drop("_night").write.parquet(next_folder(spark, landed_dir, append=True))
+        load = _as_landed(staged.where(F.col("_night") == night).drop("_night"), landed)
+        load.write.partitionBy(MONTH).parquet(next_folder(spark, landed_dir, append=True))
     log.info("Nights caught up: %s", {"nights": len(nights), "nights_run": len(unfinished), "cursor": cursor})
 
     # The result is counted from the target, so it also covers the nights that finished before a restart.
     held = (
-        spark.read.schema(landed_schema)
-        .parquet(*current_folders(spark, landed_dir))
+        _landed_lines(spark, current_folders(spark, landed_dir))
         .withColumns({**visibility, "loaded_on": loaded_on})
         .groupBy(*visibility, "loaded_on")
         .agg(F.count("*").alias("lines"), F.max(import_time).alias("newest"))
@@ -476,16 +586,70 @@ def extract_catch_up(
     )
 
 
+def landed_table_compaction(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Fold all loads into one landed table with uniform dates, without the lines that later loads brought again.
+
+    Rows that differ only in their lineage are copies of one line. Those in the line's first load
+    stay, since a parcel can carry the same charge twice. The others are added to the table
+    `reloaded_invoice_lines`. Returns the rows that stay.
+    """
+    ensure_checkpoint_dir(spark)
+    target_dir = target_dir or scratch_dir(spark)
+    reloaded_dir = f"{target_dir}/reloaded_invoice_lines"
+    landed = current_landed_lines(spark, source_dir, target_dir)
+
+    # Lines are compared by a digest, so that finding the copies doesn't shuffle the wide rows.
+    content = F.struct(*(f"`{name}`" for name in landed.drop(*LINEAGE_COLUMNS, MONTH).columns))
+    rows = landed.withColumns({name: standardize_date(name) for name in TIDIED_DATES})
+    rows = rows.withColumn("_line", F.unhex(F.sha2(F.to_json(content, JSON_OPTIONS), 256)))
+    later_loads = (
+        rows.groupBy("_line", "_load_id")
+        .agg(F.min("_extracted_at").alias("loaded_at"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("_line").orderBy("loaded_at", "_load_id")))
+        .where(F.col("place") > 1)
+        .select("_line", "_load_id")
+        .checkpoint()
+    )
+    keys, key_bytes = ["_line", "_load_id"], F.octet_length("_line") + F.octet_length("_load_id")
+    if (later_loads.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        later_loads = F.broadcast(later_loads)
+    else:
+        rows, later_loads = salt_hot_keys(rows, later_loads, *keys, salt="_salt")
+        keys.append("_salt")
+
+    # The copies go first, since a restart would no longer find them once the table is replaced.
+    copies = rows.join(later_loads, keys, "left_semi").drop("_line", "_salt")
+    already_aside = spark.read.schema("_row_id string").parquet(*current_folders(spark, reloaded_dir))
+    aside_folder = next_folder(spark, reloaded_dir, append=True)
+    copies.join(already_aside, "_row_id", "left_anti").write.parquet(aside_folder)
+
+    kept = rows.join(later_loads, keys, "left_anti").select(*(f"`{name}`" for name in landed.columns))
+    kept.write.partitionBy(MONTH).parquet(next_folder(spark, f"{target_dir}/landed_invoices"))
+    compacted = current_landed_lines(spark, source_dir, target_dir)
+    log.info("Loads folded: %s", {"kept": compacted.count(), "set_aside": spark.read.parquet(aside_folder).count()})
+    return compacted.select("_row_id", MONTH, *LINE_COLUMNS, "_extracted_at", "_load_id").drop("shipment_date")
+
+
 def compact_table(spark: SparkSession, target_dir: str, table: str = "landed_invoices") -> DataFrame:
     """Rewrite a target table that many small appends have spread out as one folder of evenly sized files.
 
-    The rows keep the order in which they were loaded, since that is what lets a date window skip most files.
+    No row changes. A partitioned table keeps its partitions, and any other the order of its rows.
     """
-    table_dir = f"{target_dir}/{table}"
+    table_dir, partition_columns = f"{target_dir}/{table}", PARTITION_COLUMNS.get(table, [])
     folders = current_folders(spark, table_dir)
     if not folders:
         raise ValueError(f"There is no table at {table_dir}")
+    if table in KEYED_TABLES:
+        raise ValueError(f"The jobs that write {table} fold its appends in themselves")
+
+    if table == "landed_invoices":
+        rows = _landed_lines(spark, folders)
+    else:
+        rows = spark.read.options(**ACROSS_FOLDERS).parquet(*folders, mergeSchema=True)
+    if partition_columns:
+        rows = rows.hint("rebalance", *partition_columns)
+    else:
+        rows = rows.orderBy("_metadata.file_path", "_metadata.row_index")
     compacted = next_folder(spark, table_dir)
-    rows = spark.read.parquet(*folders, mergeSchema=True)
-    rows.orderBy("_metadata.file_path", "_metadata.row_index").write.parquet(compacted)
-    return spark.read.parquet(compacted)
+    rows.write.partitionBy(*partition_columns).parquet(compacted)
+    return spark.read.schema(rows.schema).parquet(compacted)

@@ -6,12 +6,12 @@ Given a `target_dir`, these read the landed table that the loads keep there; oth
 import logging
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
 from parcel_ledger.functions.parsing import CARRIER_PREFIX, parse_date, parse_number
-from parcel_ledger.plans.invoice_loads import TIDIED_DATES
+from parcel_ledger.plans.invoice_loads import MONTH, TIDIED_DATES, current_landed_lines
 from parcel_ledger.plans.invoice_quality import (
     CHECKED_COLUMNS,
     DATE_COLUMNS,
@@ -40,7 +40,7 @@ def invoice_profile_report(
     column that the table lacks is reported, and then counts as never filled.
     """
     ensure_checkpoint_dir(spark)
-    stored = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir), mergeSchema=True)
+    stored = current_landed_lines(spark, source_dir, target_dir).drop(MONTH)
     missing = [name for name in CHECKED_COLUMNS if name not in stored.columns]
     landed = stored.withColumns({name: F.lit(None).cast("string") for name in missing})
 
@@ -98,13 +98,23 @@ def invoice_profile_report(
 
     report = {"column_count": len(stored.columns), "missing_columns": missing}
     report |= totals.first().asDict(recursive=True) | cardinality.asDict(recursive=True)
-    for section, name in (("currencies", "invoice_currency_code"), ("charges", "charge_description")):
-        commonest = landed.where(F.col(name) != "").groupBy(name).count().orderBy(F.desc("count"), name)
-        report[section] = dict(commonest.take(10))
+    commonest = (
+        landed.select(F.col("invoice_currency_code").alias("currencies"), F.col("charge_description").alias("charges"))
+        .unpivot([], ["currencies", "charges"], "section", "value")
+        .where(is_filled)
+        .groupBy("section", "value")
+        .count()
+        .withColumn("place", F.row_number().over(Window.partitionBy("section").orderBy(F.desc("count"), "value")))
+        .where(F.col("place") <= 10)
+    )
+    report |= {"currencies": {}, "charges": {}}
+    for section, value, count, _ in sorted(commonest.collect(), key=lambda row: row.place):
+        report[section][value] = count
     newest = landed.select("import_time", *KEY_BUSINESS_COLUMNS, "_row_id").orderBy(F.desc("import_time"), "_row_id")
     report["newest_rows"] = [row.asDict() for row in newest.take(5)]
-    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
-    report["total_bytes"] = files.agg(F.sum("file_size")).first()[0] or 0
+    paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    report["total_bytes"] = files.agg(F.sum("length")).first()[0] or 0
     log.info("Landed invoice profile: %s", report)
 
     completeness = F.array(*(F.col("completeness")[name] for name in KEY_BUSINESS_COLUMNS))
@@ -130,7 +140,7 @@ def load_history(spark: SparkSession, source_dir: str, target_dir: str | None =
     """What each load brought into the landed table, and when. The totals over all loads are logged."""
     log.info("All loads: %s", load_totals(spark, source_dir, target_dir).first().asDict())
     return (
-        spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+        current_landed_lines(spark, source_dir, target_dir)
         .groupBy("_load_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -145,7 +155,7 @@ def load_history(spark: SparkSession, source_dir: str, target_dir: str | None =
 
 def load_totals(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """One row over all loads of the landed table. Fewer row ids than rows would mean that an id was given twice."""
-    return spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir)).agg(
+    return current_landed_lines(spark, source_dir, target_dir).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("_load_id").alias("loads"),
         F.count_distinct("_row_id").alias("row_ids"),
@@ -167,7 +177,7 @@ def iso_conformity(spark: SparkSession, source_dir: str, target_dir: str | None
         for name in TIDIED_DATES
     ]
     return (
-        spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+        current_landed_lines(spark, source_dir, target_dir)
         .groupBy("_load_id")
         .agg(*counts)
         .unpivot("_load_id", list(TIDIED_DATES), "column_name", "counts")
@@ -180,7 +190,7 @@ def iso_conformity(spark: SparkSession, source_dir: str, target_dir: str | None
 def extract_reconcile(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """How much of the source is landed, and whether its newest import has arrived."""
     source = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+    landed = current_landed_lines(spark, source_dir, target_dir)
     size = F.struct(F.count("*").alias("rows"), F.max("import_time").alias("latest"))
     source_rows, landed_rows = F.col("source.rows"), F.col("landed.rows")
     return (
@@ -206,7 +216,7 @@ def extract_gap_diagnosis(spark: SparkSession, source_dir: str, target_dir: str
     sides in one aggregate instead of being joined, so they never multiply.
     """
     source = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+    landed = current_landed_lines(spark, source_dir, target_dir)
     cursor = landed.agg(F.max("import_time")).first()[0]
     is_pending = F.col("import_time") >= cursor.isoformat() if cursor else F.col("import_time").isNotNull()
 
@@ -239,7 +249,7 @@ def window_advice(
 ) -> DataFrame:
     """For an empty filter result: the days that source and landed table hold, and the window that would cover them."""
     source = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+    landed = current_landed_lines(spark, source_dir, target_dir)
     window_first, window_last = as_of - timedelta(start_days), as_of - timedelta(end_days)
 
     is_carriers = F.col("tracking_number").startswith(CARRIER_PREFIX)
@@ -294,7 +304,8 @@ def storage_report(
     ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     source = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-    landed = spark.read.parquet(*table_paths(spark, "landed_invoices", source_dir, target_dir))
+    landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
+    landed = spark.read.schema("_row_id string").parquet(*landed_paths, recursiveFileLookup=True)
 
     file_columns = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
     files = (

@@ -4,17 +4,21 @@ Overwriting a Parquet table in place destroys it if the job stops halfway. So ev
 a new folder, `<target>/<table>/000000007-full` or `000000008-append`, which counts once Spark has
 put its `_SUCCESS` marker there. A table is its last finished full folder and the finished appends
 after it. Nothing is ever deleted, and a table takes one writer at a time.
+
+A table with a key is kept current by appending its changed rows, which `merged_rows` applies on reading.
 """
 
 import itertools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,6 +38,14 @@ CSV_OPTIONS = {
 }
 JSON_OPTIONS = {"ignoreNullFields": False, **TIME_FORMATS}
 
+# Lets Spark read the partition folders of several numbered folders as one table.
+ACROSS_FOLDERS = {"ignoreInvalidPartitionPaths": True}
+
+# A table with a key is written whole again once it has this many folders.
+MAX_FOLDERS = 100
+# Changed keys are broadcast as 8-byte hashes, so their number alone bounds the size of the broadcast.
+MAX_BROADCAST_CHANGES = 1_000_000
+
 
 class Entry(NamedTuple):
     """A file or folder that `find` has found."""
@@ -80,12 +92,16 @@ def find(spark: SparkSession, pattern: str) -> Iterator[Entry]:
 
 
 def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    """The folders that hold a target table's rows, oldest first; none before its first write."""
+    """The folders that hold a target table's rows, oldest first; none before its first write.
+
+    Superseded folders cost only their names in one listing: none of them is opened.
+    """
     folders = []
-    for marker in find(spark, f"{table_dir}/[0-9]*-*/_SUCCESS"):
-        folders.insert(0, marker.path.removesuffix("/_SUCCESS"))
-        if folders[0].endswith("-full"):
-            break
+    for folder in find(spark, f"{table_dir}/[0-9]*-*"):
+        if any(find(spark, f"{folder.path}/_SUCCESS")):
+            folders.insert(0, folder.path)
+            if folder.name.endswith("-full"):
+                break
     return folders
 
 
@@ -102,6 +118,31 @@ def table_paths(spark: SparkSession, name: str, source_dir: str, target_dir: str
     return kept or [entry.path for entry in find(spark, f"{source_dir}/{name}.parquet")]
 
 
+def merged_rows(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType | str,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """One row per key of a table whose first folder has one, and whose later folders hold changes.
+
+    `combine` reduces rows to one per key, and may order them by `_file`, which grows with every
+    write. While the changes are few, only the keys that they touch are shuffled for it.
+    """
+    reader, file_path = spark.read.schema(schema), F.col("_metadata.file_path")
+    if len(paths) < 2:
+        return reader.parquet(*paths)
+    stored, changes = (reader.parquet(*some).withColumn("_file", file_path) for some in (paths[:1], paths[1:]))
+    if changes.count() > MAX_BROADCAST_CHANGES:
+        return combine(stored.unionByName(changes))
+
+    changed = F.broadcast(changes.select(F.xxhash64(key).alias("_changed")))
+    is_changed = F.xxhash64(key) == F.col("_changed")
+    untouched = stored.join(changed, is_changed, "left_anti").drop("_file")
+    return untouched.unionByName(combine(stored.join(changed, is_changed, "left_semi").unionByName(changes)))
+
+
 def export_path(spark: SparkSession, target_dir: str, name: str, run_time: datetime, extension: str = "csv") -> str:
     """The folder for an export, named by the run's time. A name that is taken gets a counter, so none is replaced."""
     stem = f"{target_dir}/exports/{name}_{run_time:%Y%m%d_%H%M%S}"

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -9,15 +10,17 @@ from parcel_ledger import RUN_TIME
 from parcel_ledger.plans import invoice_loads
 from parcel_ledger.plans.invoice_loads import (
     LINE_COLUMNS,
+    compact_table,
     extract_catch_up,
     half_year_extract,
     invoice_full_reload,
     invoice_incremental_extract,
     invoice_merge_load,
+    landed_table_compaction,
     window_snapshot_export,
 )
 from tests.comparison import bag
-from tests.inspection import column, stopped_while_writing, target_table
+from tests.inspection import column, plan_of, rows_by_write, spoil, stopped_while_writing, target_table
 from tests.tables import at, frame
 
 
@@ -60,6 +63,34 @@ def test_a_load_that_stopped_within_one_import_time_is_completed(
     assert report("Invoice lines landed")["new_lines"] == 0
 
 
+def test_a_night_opens_neither_old_loads_nor_other_months(spark, target, extract, names):
+    history = []
+    for month in range(7, 12):
+        history.append(line(f"month {month}", f"2025-{month:02}-20", transaction_date=f"{month}/15/2025"))
+        extract(*history, as_of=date(2025, month, 15) + timedelta(85))
+    spoil(Path(target, "landed_invoices"), "*[1-3]-append/*/part-*")
+
+    edges = {"2025-11-24": 0, "11/25/2025": 1, " 2025-12-1": 1, "12/05/2025": 1, "12/6/2025": 0}
+    snapshot = extract(*(line(text, "2025-12-07", transaction_date=text) for text in edges), as_of=date(2026, 2, 22))
+    assert column(snapshot, "charge_description") == sorted(text for text, is_inside in edges.items() if is_inside)
+    december = target_table(spark, target, "landed_invoices").where(F.col("transaction_month") == date(2025, 12, 1))
+    assert re.search(r"PartitionFilters: \[[^]]*transaction_month", plan_of(december))
+
+
+def test_lines_of_the_cursors_instant_are_found_in_all_the_loads_that_brought_some(extract, names):
+    lines = [line(name, "2025-12-05") for name in "abc"]
+    for count in (1, 2, 2, 3, 3):
+        extract(*lines[:count])
+    assert names() == ["a", "b", "c"]
+
+
+def test_a_target_that_was_stored_without_months_is_taken_over_whole(spark, target, extract, names):
+    for folder, name in (("000000001-append", "a"), ("000000002-append", "b")):
+        frame(spark, "landed_invoices", line(name, "2025-12-05")).write.parquet(f"{target}/landed_invoices/{folder}")
+    extract(line("b", "2025-12-05"), line("c", "2025-12-06"))
+    assert names() == ["a", "b", "c"]
+
+
 def test_the_first_load_starts_at_the_window(extract, names):
     outside = line("outside", "2025-12-20", transaction_date="2025-12-12")
     extract(line("early", "2025-11-30 23:59:59"), line("on time", "2025-12-01"), outside)
@@ -170,6 +201,51 @@ def test_merging_replaces_whole_invoices_and_sets_keyless_lines_aside(load, name
         assert names() == ["kept", "new"] and names("keyless_invoice_lines") == ["keyless"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [invoice_loads.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_merge_writes_only_its_invoices_and_every_reader_sees_it(
+    spark, source, target, load, names, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(invoice_loads, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    load("replace", *(line("old", "2025-12-01", invoice_number=str(number)) for number in range(50)))
+    load("merge", line("moved", "2025-12-02", invoice_number="7", transaction_date="2026-01-05"))
+    assert rows_by_write(target, "landed_invoices") == [50, 1]
+    assert window_snapshot_export(spark, source(), target).count() == 49
+    compact_table(spark, target)
+    assert rows_by_write(target, "landed_invoices")[-1] == 50 and names() == ["moved", *["old"] * 49]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [invoice_loads.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_compaction_keeps_the_copies_of_each_lines_first_load(spark, source, target, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(invoice_loads, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
+    def landed(row_id, load_id, day, **columns):
+        return {"_row_id": row_id, "_load_id": load_id, "_extracted_at": at(f"2025-12-0{day}"), **columns}
+
+    source_dir = source(
+        landed_invoices=[
+            landed("first", "m", 5, transaction_date="12/1/2025"),
+            landed("charged twice", "m", 7, invoice_date=" 12/06/2025"),
+            landed("brought again", "a", 6),
+            landed("loses the tie", "n", 5),
+            landed("a microsecond later", "a", 6, import_time=at("2025-12-05 01:00:00.000001")),
+            landed("empty is not null", "a", 6, shipment_date=""),
+            landed("undated", "a", 6, transaction_date="N/A"),
+        ]
+    )
+    with stopped_while_writing("landed_invoices"):
+        landed_table_compaction(spark, source_dir, target)
+    december = ["first", "charged twice", "a microsecond later", "empty is not null"]
+    for _ in range(2):
+        kept = landed_table_compaction(spark, source_dir, target)
+        assert bag(kept.select("_row_id", "transaction_month", "transaction_date", "invoice_date")) == bag(
+            [*((row_id, date(2025, 12, 1), "2025-12-01", "2025-12-06") for row_id in december)]
+            + [("undated", None, "N/A", "2025-12-06")]
+        )
+        set_aside = target_table(spark, target, "reloaded_invoice_lines")
+        assert column(set_aside, "_row_id") == ["brought again", "loses the tie"]
+    assert landed_table_compaction(spark, source(landed_invoices=[])).dtypes == kept.dtypes
+
+
 def test_the_other_write_modes(load, names):
     lines = [line("a", "2025-01-01"), line("b", "2025-01-02")]
     assert column(load("append", lines[0]), "change_kind") == ["inserted"]
