@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
 from parcel_ledger.functions.parsing import like_pattern, with_json_object
-from parcel_ledger.plans.label_only import BODY_SCHEMA, LABEL_TYPE, MAX_BROADCAST_CANDIDATES
-from parcel_ledger.plans.voiding import STATE_SCHEMA, VOIDED_STATUSES
+from parcel_ledger.operators.balancing import salt_hot_keys
+from parcel_ledger.plans.label_only import BODY_SCHEMA, LABEL_TYPE, MAX_BROADCAST_CANDIDATES, classify_calls
+from parcel_ledger.plans.voiding import VOIDED_STATUSES, current_void_state
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
     JSON_OPTIONS,
@@ -23,7 +24,6 @@ from parcel_ledger.sources.folders import (
     export_path,
     next_folder,
     scratch_dir,
-    table_paths,
 )
 from parcel_ledger.sources.saved_files import TRACKING_FILES, read_response_files
 
@@ -32,6 +32,12 @@ log = logging.getLogger(__name__)
 # The members of a package that these jobs read.
 CURRENT_STATUS = "currentStatus: struct<code: string, description: string>"
 ACTIVITY_DAYS = "activity: array<struct<status: struct<type: string>, date: string>>"
+SCANS = """activity: array<struct<
+    status: struct<type: string, code: string, description: string>,
+    location: struct<address: struct<city: string, stateProvince: string, countryCode: string>>,
+    date: string,
+    time: string
+>>"""
 
 # The status types of a parcel that the carrier has handled: in transit, held, delivered.
 MOVEMENT_TYPES = ("I", "X", "D")
@@ -50,8 +56,8 @@ class AgeBand(NamedTuple):
 SCENARIOS = (AgeBand("Standard", 15, 20), AgeBand("Extended", 10, 25), AgeBand("Critical", 20, 30))
 
 
-def _latest_statuses(responses: DataFrame) -> DataFrame:
-    """Each number's latest call, with its `read_result` and, if that is ok, the package's current status."""
+def _with_statuses(responses: DataFrame) -> DataFrame:
+    """Each call without its body, with its `read_result` and, if that is ok, the package's current status."""
     body = F.when(F.col("response_status_code") == 200, F.col("response_json"))
     calls = with_json_object(responses, "answer", body, BODY_SCHEMA.format(CURRENT_STATUS))
     status = F.get(F.get("answer.trackResponse.shipment", 0)["package"], 0)["currentStatus"]
@@ -60,26 +66,41 @@ def _latest_statuses(responses: DataFrame) -> DataFrame:
         F.col("answer").isNotNull() & F.get_json_object("response_json", "$.trackResponse").isNotNull()
     )
     ok = status["code"].isNotNull() & status["description"].isNotNull()
-    latest = {
-        "request_timestamp": F.col("request_timestamp"),
-        "response_status_code": F.col("response_status_code"),
-        "read_result": F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error"),
-        "status_code": F.when(ok, status["code"]),
-        "status_description": F.when(ok, status["description"]),
-        "response_json": F.col("response_json"),
-    }
-    return (
-        calls.withColumns(latest)
-        .groupBy("tracking_number")
-        .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in latest))
+    return calls.select(
+        "tracking_number",
+        "request_timestamp",
+        "response_status_code",
+        F.when(ok, "ok").when(succeeded, "unparsable").otherwise("error").alias("read_result"),
+        F.when(ok, status["code"]).alias("status_code"),
+        F.when(ok, status["description"]).alias("status_description"),
     )
 
 
+def _place_in_files() -> Column:
+    """A number for each row of a table that is being read, the same in every scan, that also tells copies apart."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+
+
+def _chosen_calls(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses with the `chosen` tracking numbers and places.
+
+    Bodies are large, so jobs that need them choose calls by their place and fetch them here, and no
+    body goes through an aggregate. If the chosen are few, the other bodies are dropped before any shuffle.
+    """
+    if chosen.count() <= MAX_BROADCAST_CANDIDATES:
+        wanted = F.broadcast(chosen.select(F.col("place").alias("wanted")))
+        responses = responses.join(wanted, F.col("place") == F.col("wanted"), "left_semi")
+    return responses.join(chosen, ["tracking_number", "place"], "left_semi").drop("place")
+
+
 def current_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many tracked numbers have each current status, with failed and unreadable answers counted apart."""
+    status = ["read_result", "status_code", "status_description"]
     return (
-        _latest_statuses(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
-        .groupBy("read_result", "status_code", "status_description")
+        _with_statuses(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
+        .groupBy("tracking_number")
+        .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in status))
+        .groupBy(*status)
         .agg(F.count("*").alias("tracking_numbers"))
     )
 
@@ -87,50 +108,102 @@ def current_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def tracking_status_sweep(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Give every billed tracking number its current status, and export the responses that were used as JSON."""
+    """Give every billed tracking number its current status, and export the responses that were used as JSON.
+
+    Only the latest call of each billed number is written, once, and only those bodies are parsed.
+    """
+    ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
-    numbers = (
+    responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").select(
+        "tracking_number", "request_timestamp", "response_status_code", "response_json", _place_in_files()
+    )
+    latest = responses.groupBy("tracking_number").agg(F.max_by("place", "request_timestamp").alias("place"))
+    billed = (
         spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
         .where(F.trim("tracking_number") != "")
         .select("tracking_number")
         .distinct()
+        .join(latest, "tracking_number", "left")
+        .checkpoint()
     )
-    statuses = _latest_statuses(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
-
-    # Bodies compress so well that Spark would underestimate them and broadcast. Both sides are partitioned already.
-    written = Observation()
-    sweep = (
-        numbers.join(statuses.hint("merge"), "tracking_number", "left")
-        .withColumnRenamed("read_result", "sweep_result")
-        .fillna({"sweep_result": "no_response"})
-        .observe(written, F.count("*").alias("total_numbers"), F.count("request_timestamp").alias("responses"))
-    )
-    folder = next_folder(spark, f"{target_dir}/status_sweep")
-    sweep.write.parquet(folder)
-    swept = spark.read.schema(sweep.schema).parquet(folder)
+    counts = billed.agg(F.count("*").alias("total_numbers"), F.count("place").alias("responses")).first().asDict()
 
-    if written.get["total_numbers"]:
-        used = swept.where(F.col("request_timestamp").isNotNull()).select(
-            "tracking_number",
-            "request_timestamp",
-            "response_status_code",
-            "response_json",
-            F.lit(run_time.isoformat()).alias("batch_timestamp"),
-            F.lit(written.get["total_numbers"]).alias("total_tracking_numbers"),
-        )
+    used = _chosen_calls(responses, billed.dropna())
+    if counts["total_numbers"]:
         export = export_path(spark, target_dir, "status_sweep", run_time, "json")
-        used.write.options(**JSON_OPTIONS).json(export)
-        log.info("Statuses swept: %s", {"batch_time": run_time, **written.get, "export": export})
+        (
+            used.withColumn("batch_timestamp", F.lit(run_time.isoformat()))
+            .withColumn("total_tracking_numbers", F.lit(counts["total_numbers"]))
+            .write.options(**JSON_OPTIONS)
+            .json(export)
+        )
+        used = spark.read.options(**JSON_OPTIONS).json(export, schema=used.schema)
+        log.info("Statuses swept: %s", {"batch_time": run_time, **counts, "export": export})
     else:
         log.warning("The invoices hold no tracking numbers")
-    return swept.drop("response_json")
+
+    unanswered = billed.where(F.col("place").isNull()).drop("place").withColumn("read_result", F.lit("no_response"))
+    sweep = _with_statuses(used).unionByName(unanswered, allowMissingColumns=True)
+    folder = next_folder(spark, f"{target_dir}/status_sweep")
+    sweep.withColumnRenamed("read_result", "sweep_result").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _real_day(text: Column) -> Column:
+    """The day written as yyyyMMdd; null for any other text, and for a day that doesn't exist."""
+    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"^(?!0000)\d{8}\z"), iso).try_cast("date")
 
 
 def _earliest_day(activities: Column) -> Column:
-    """The earliest real day among some activities, whose dates are written yyyyMMdd; null without one."""
-    texts = F.filter(activities["date"], lambda text: text.rlike(r"^(?!0000)\d{8}\z"))
-    iso = F.transform(texts, lambda text: F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)))
-    return F.array_min(F.transform(iso, lambda text: text.try_cast("date")))
+    """The earliest real day among some activities; null without one."""
+    return F.array_min(F.transform(activities["date"], _real_day))
+
+
+def tracking_scan_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Replace the table of scans with one row per activity in each number's latest successful call.
+
+    All shipments and packages of an answer count, and each row has its places in the three lists.
+    `scanned_at` is the carrier's clock time, and null unless both its day and its time are real.
+    """
+    ensure_checkpoint_dir(spark)
+    responses = (
+        spark.read.parquet(f"{source_dir}/tracking_responses.parquet")
+        .where(F.col("response_status_code") < 400)
+        .select("tracking_number", "request_timestamp", "response_json", _place_in_files())
+    )
+    latest = (
+        with_json_object(responses, "answer", F.col("response_json"), "struct<>")
+        .where(F.col("answer").isNotNull())
+        .groupBy("tracking_number")
+        .agg(F.max_by("place", "request_timestamp").alias("place"))
+        .checkpoint()
+    )
+
+    call, day, time = ["tracking_number", "request_timestamp"], _real_day(F.col("scan.date")), F.col("scan.time")
+    clock = F.when(time.rlike(r"^([01]\d|2[0-3])[0-5]\d[0-5]\d\z"), F.regexp_replace(time, "(..)(..)(..)", " $1:$2:$3"))
+    scans = (
+        with_json_object(_chosen_calls(responses, latest), "answer", F.col("response_json"), BODY_SCHEMA.format(SCANS))
+        .select(*call, F.posexplode("answer.trackResponse.shipment").alias("shipment_at", "shipment"))
+        .select(*call, "shipment_at", F.posexplode("shipment.package").alias("package_at", "package"))
+        .select(*call, "shipment_at", "package_at", F.posexplode("package.activity").alias("activity_at", "scan"))
+        .select(
+            "tracking_number",
+            *((F.col(f"{level}_at") + 1).alias(f"{level}_no") for level in ("shipment", "package", "activity")),
+            F.col("request_timestamp").alias("checked_at"),
+            F.col("scan.status.type").alias("status_type"),
+            F.col("scan.status.code").alias("status_code"),
+            F.col("scan.status.description").alias("status_description"),
+            F.col("scan.location.address.city").alias("city"),
+            F.col("scan.location.address.stateProvince").alias("state_province"),
+            F.col("scan.location.address.countryCode").alias("country_code"),
+            day.alias("scan_day"),
+            F.concat(day.cast("string"), clock).cast("timestamp_ntz").alias("scanned_at"),
+        )
+    )
+    folder = next_folder(spark, f"{target_dir or scratch_dir(spark)}/tracking_scans")
+    scans.write.parquet(folder)
+    return spark.read.schema(scans.schema).parquet(folder)
 
 
 def _unused_labels(responses: DataFrame, as_of: date) -> DataFrame:
@@ -181,7 +254,7 @@ def void_age_analysis(
     ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     if response_dir:
-        responses = read_response_files(spark, response_dir, file_pattern, body_member).checkpoint()
+        responses = read_response_files(spark, response_dir, file_pattern, body_member)
     else:
         responses = spark.read.parquet(f"{source_dir}/tracking_responses.parquet").where(
             F.col("source_file").like(like_pattern(file_pattern))
@@ -276,8 +349,7 @@ def void_candidate_breakdown(
 def voided_but_moved(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The shipments recorded as voided whose latest successful call shows that the carrier handled them after all."""
     voided = (
-        spark.read.schema(STATE_SCHEMA)
-        .parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+        current_void_state(spark, source_dir, target_dir)
         .where(F.col("status").isin(*VOIDED_STATUSES))
         .select("tracking_number", F.col("updated_at").alias("voided_at"))
     )
@@ -308,6 +380,72 @@ def voided_but_moved(spark: SparkSession, source_dir: str, target_dir: str | Non
     )
 
 
+def void_evidence_export(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Export as JSON, for every voided shipment, the carrier's last answer before the void and the invoices for it.
+
+    The answer is that of the latest successful call up to the time of the void, character for
+    character, with its outcome and reason. Without such a call the outcome is `no_evidence`.
+    Returns the rows as read back from the export.
+    """
+    ensure_checkpoint_dir(spark)
+    voided = (
+        current_void_state(spark, source_dir, target_dir)
+        .where(F.col("status").isin(*VOIDED_STATUSES))
+        .select("tracking_number", "account_number", F.col("updated_at").alias("voided_at"))
+        .checkpoint()
+    )
+    responses = (
+        spark.read.parquet(f"{source_dir}/tracking_responses.parquet")
+        .where(F.col("response_status_code") < 400)
+        .select("*", _place_in_files())
+    )
+    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet").where(F.col("invoice_number") != "")
+    if voided.count() <= MAX_BROADCAST_CANDIDATES:
+        # Most numbers were never voided. Their rows are dropped before anything is parsed or shuffled.
+        wanted = F.broadcast(voided.select(F.xxhash64("tracking_number").alias("wanted")))
+        is_wanted = F.xxhash64("tracking_number") == F.col("wanted")
+        responses, lines = responses.join(wanted, is_wanted, "left_semi"), lines.join(wanted, is_wanted, "left_semi")
+
+    readable = (
+        with_json_object(responses, "answer", F.col("response_json"), "struct<>")
+        .where(F.col("answer").isNotNull())
+        .select("tracking_number", "request_timestamp", "place")
+        .checkpoint()
+    )
+    readable, void_times = salt_hot_keys(readable, voided, "tracking_number")
+    latest = (
+        readable.join(void_times, ["tracking_number", "salt"])
+        .where(F.col("request_timestamp") <= F.col("voided_at"))
+        .groupBy("tracking_number")
+        .agg(F.max_by("place", "request_timestamp").alias("place"))
+        .checkpoint()
+    )
+    answers = classify_calls(_chosen_calls(responses, latest)).select(
+        "tracking_number", F.col("request_timestamp").alias("checked_at"), "outcome", "reason", "response_json"
+    )
+    # The filler number is on a great many invoices, so lists are gathered only for the numbers that were voided.
+    billed, numbers = salt_hot_keys(lines.select("tracking_number", "invoice_number"), voided, "tracking_number")
+    invoices = (
+        billed.join(numbers, ["tracking_number", "salt"], "left_semi")
+        .groupBy("tracking_number")
+        .agg(F.sort_array(F.collect_set("invoice_number")).alias("invoice_numbers"))
+    )
+
+    # Bodies compress so well that Spark would underestimate them and broadcast.
+    evidence = (
+        voided.join(answers.hint("merge"), "tracking_number", "left")
+        .join(invoices, "tracking_number", "left")
+        .withColumn("invoice_numbers", F.coalesce("invoice_numbers", F.array()))
+        .fillna({"outcome": "no_evidence"})
+    )
+    export = export_path(spark, target_dir or scratch_dir(spark), "void_evidence", run_time, "json")
+    evidence.write.options(**JSON_OPTIONS).json(export)
+    log.info("Evidence exported: %s", {"export": export})
+    return spark.read.options(**JSON_OPTIONS).json(export, schema=evidence.schema)
+
+
 def tracker_batch_export(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -24,11 +24,14 @@ from parcel_ledger.functions.parsing import (
     parse_number,
 )
 from parcel_ledger.operators.balancing import salt_hot_keys
-from parcel_ledger.plans.label_only import classify_calls, classify_shipments
+from parcel_ledger.plans.label_only import MAX_BROADCAST_CANDIDATES, classify_calls, classify_shipments
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
+    MAX_FOLDERS,
+    current_folders,
     ensure_checkpoint_dir,
     export_path,
+    merged_rows,
     next_folder,
     scratch_dir,
     table_paths,
@@ -97,6 +100,21 @@ def _newest_list(requests: DataFrame, list_name: str) -> DataFrame:
     )
 
 
+def current_void_state(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The saved void state: each number's newest row, and of equally new ones the last recorded.
+
+    It is the source's until outcomes are recorded in the target, and empty if neither has one.
+    """
+
+    def newest_rows(rows: DataFrame) -> DataFrame:
+        entry = F.struct("status", "updated_at", "account_number", "error_message")
+        newest = rows.groupBy("tracking_number").agg(F.max_by(entry, F.struct("updated_at", "_file")).alias("newest"))
+        return newest.select("tracking_number", "newest.*")
+
+    paths = table_paths(spark, "void_state", source_dir, target_dir)
+    return merged_rows(spark, paths, STATE_SCHEMA, "tracking_number", newest_rows)
+
+
 def primary_logins(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one usable primary login of each account that has any, without its password."""
     accounts = _logins_per_account(spark.read.parquet(f"{source_dir}/account_logins.parquet"))
@@ -167,12 +185,7 @@ def void_work_list(
         .where(F.col("username").isNotNull())
         .select("account_key", "username")
     )
-    state_paths = [] if ignore_state else table_paths(spark, "void_state", source_dir, target_dir)
-    state = (
-        spark.read.schema(STATE_SCHEMA)
-        .parquet(*state_paths)
-        .select("tracking_number", "status", "updated_at", "error_message")
-    )
+    state = current_void_state(spark, source_dir, target_dir).where(F.lit(not ignore_state)).drop("account_number")
 
     status = F.col("status")
     skip_reason = (
@@ -246,7 +259,7 @@ def void_retry_queue(spark: SparkSession, source_dir: str, target_dir: str | Non
         .distinct()
         .checkpoint()
     )
-    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    state = current_void_state(spark, source_dir, target_dir)
     pairs, logins = salt_hot_keys(pairs, primary_logins(spark, source_dir), "account_key", salt="account_salt")
     pairs, state = salt_hot_keys(pairs, state, "tracking_number", salt="number_salt")
     open_work = (
@@ -318,6 +331,32 @@ def bulk_void_dry_run(
     )
 
 
+def _bulk_plan(listed: DataFrame, logins: DataFrame, cells: DataFrame) -> DataFrame:
+    """The listed shipments that have a login, each with whether its account's history shows it, or else why not."""
+    number, account_key = F.col("tracking_number"), F.right("account_number", F.lit(ACCOUNT_KEY_LENGTH))
+    shipments = listed.where(F.col("account_number") != "").select(
+        number, "account_number", account_key.alias("account_key"), "file_name"
+    )
+    shown = cells.select("account_key", F.btrim("cell_text", F.lit(WHITE_SPACE)).alias("tracking_number")).where(
+        number.startswith(CARRIER_PREFIX) & (F.length(number) == CARRIER_NUMBER_LENGTH)
+    )
+    visible = shown.distinct().withColumn("is_shown", F.lit(True))
+    showing = shown.select("account_key").distinct().withColumn("shows_numbers", F.lit(True))
+    accounts = logins.select("account_key").join(showing, "account_key", "left")
+
+    salted, accounts = salt_hot_keys(shipments, accounts, "account_key", salt="account_salt")
+    salted, visible = salt_hot_keys(salted, visible, "account_key", "tracking_number", salt="number_salt")
+    is_visible = F.col("is_shown").isNotNull()
+    message = F.when(F.col("shows_numbers").isNull(), NOTHING_SHOWN).when(~is_visible, NOT_SHOWN)
+    ensure_checkpoint_dir(listed.sparkSession)
+    return (
+        salted.join(accounts, ["account_key", "account_salt"])
+        .join(visible, ["account_key", "tracking_number", "number_salt"], "left")
+        .select(*shipments.columns, is_visible.alias("is_visible"), message.alias("message"))
+        .checkpoint()
+    )
+
+
 def bulk_void_plan(
     spark: SparkSession,
     source_dir: str,
@@ -330,39 +369,13 @@ def bulk_void_plan(
 
     The list is chosen as in `void_work_list`. Shipments without a usable login are left out.
     """
-    ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     if list_dir:
         listed = read_newest_list(spark, list_dir, list_name)
     else:
         listed = _newest_list(spark.read.parquet(f"{source_dir}/void_requests.parquet"), list_name)
-    shipments = listed.where(F.col("account_number") != "").select(
-        "tracking_number", "account_number", F.right("account_number", F.lit(ACCOUNT_KEY_LENGTH)).alias("account_key")
-    )
-
-    number = F.col("tracking_number")
-    shown = (
-        spark.read.parquet(f"{source_dir}/history_cells.parquet")
-        .select("account_key", F.btrim("cell_text", F.lit(WHITE_SPACE)).alias("tracking_number"))
-        .where(number.startswith(CARRIER_PREFIX) & (F.length(number) == CARRIER_NUMBER_LENGTH))
-    )
-    visible = shown.distinct().withColumn("is_shown", F.lit(True))
-    accounts = (
-        primary_logins(spark, source_dir)
-        .select("account_key")
-        .join(shown.select("account_key").distinct().withColumn("shows_numbers", F.lit(True)), "account_key", "left")
-    )
-
-    shipments, accounts = salt_hot_keys(shipments, accounts, "account_key", salt="account_salt")
-    shipments, visible = salt_hot_keys(shipments, visible, "account_key", "tracking_number", salt="number_salt")
-    is_visible = F.col("is_shown").isNotNull()
-    message = F.when(F.col("shows_numbers").isNull(), NOTHING_SHOWN).when(~is_visible, NOT_SHOWN)
-    plan = (
-        shipments.join(accounts, ["account_key", "account_salt"])
-        .join(visible, ["account_key", "tracking_number", "number_salt"], "left")
-        .select(number, "account_number", "account_key", is_visible.alias("is_visible"), message.alias("message"))
-        .checkpoint()
-    )
+    cells = spark.read.parquet(f"{source_dir}/history_cells.parquet")
+    plan = _bulk_plan(listed, primary_logins(spark, source_dir), cells).drop("file_name")
 
     export, written = export_path(spark, target_dir, "bulk_void_plan", run_time), Observation()
     counts = [(F.count("*") - F.count("message")).alias("visible"), F.count("message").alias("not_visible")]
@@ -371,32 +384,99 @@ def bulk_void_plan(
     return plan
 
 
-def apply_attempts(state: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The void state after some attempts: each number's newest row, and on a tie the attempt's.
+def bulk_void_outcomes(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    list_name: str = LIST_FILES,
+    list_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Close a bulk void: export the result of every planned shipment, and count voided and failed ones per account.
 
-    An attempt with an unclear outcome changes nothing. Neither the order of the attempts nor applying
-    them twice makes a difference.
+    The plan is that of `bulk_void_plan`, and only tries made for the same list count. A shipment that
+    its account's history doesn't show has failed, whatever was tried. Any other is voided if one of
+    its tries succeeded, even if a later one failed. The export has the message of the last successful
+    try, or else of the last one.
     """
+    target_dir = target_dir or scratch_dir(spark)
+    if list_dir:
+        listed = read_newest_list(spark, list_dir, list_name)
+    else:
+        listed = _newest_list(spark.read.parquet(f"{source_dir}/void_requests.parquet"), list_name)
+    cells = spark.read.parquet(f"{source_dir}/history_cells.parquet")
+    plan = _bulk_plan(listed, primary_logins(spark, source_dir), cells)
+
+    chosen, shipment = listed.select("file_name").first(), ["account_key", "tracking_number"]
+    tries = (
+        spark.read.parquet(f"{source_dir}/bulk_void_attempts.parquet")
+        .where(F.col("file_name") == (chosen and chosen.file_name))
+        .groupBy(*shipment)
+        .agg(F.max(F.struct("success", "attempted_at", "message")).alias("best_try"))
+    )
+    plan, tries = salt_hot_keys(plan, tries, *shipment)
+    result = (
+        F.when(~F.col("is_visible"), "not_visible")
+        .when(F.col("best_try.success"), "voided")
+        .when(F.col("best_try").isNotNull(), "try_failed")
+        .otherwise("not_tried")
+    )
+    outcomes = (
+        plan.join(tries, [*shipment, "salt"], "left")
+        .select(
+            "tracking_number",
+            "account_number",
+            "account_key",
+            (result == "voided").alias("success"),
+            F.coalesce("message", "best_try.message").alias("message"),
+            result.alias("result"),
+        )
+        .checkpoint()
+    )
+    export = export_path(spark, target_dir, "bulk_void_results", run_time)
+    outcomes.drop("result").write.options(**CSV_OPTIONS).csv(export)
+
+    shipments, voided = F.count("*"), F.count_if("success")
+    totals = [shipments.alias("shipments"), voided.alias("voided"), (shipments - voided).alias("failed")]
+    listed_rows = F.lit(listed.count())
+    of_listed = F.round(F.try_divide(100 * voided, listed_rows), 1)
+    report = outcomes.agg(listed_rows.alias("listed"), *totals, of_listed.alias("voided_pct")).first().asDict()
+    log.info("Bulk void closed: %s", {**report, "export": export})
+    return outcomes.groupBy("account_key").agg(
+        *totals,
+        *(F.count_if(F.col("result") == kind).alias(kind) for kind in ("not_visible", "try_failed", "not_tried")),
+        F.round(100 * voided / shipments, 1).alias("success_rate"),
+    )
+
+
+def record_attempts(attempts: DataFrame, source_dir: str, target_dir: str) -> None:
+    """Append each number's newest outcome among some attempts to the target's void state.
+
+    The state is not read for this: `current_void_state` decides which row holds. So neither the order
+    of the attempts nor recording them twice makes a difference. An attempt with an unclear outcome
+    is left out. A target without a state first gets a copy of the source's, if there is one.
+    """
+    spark, state_dir = attempts.sparkSession, f"{target_dir}/void_state"
+    if not 0 < len(current_folders(spark, state_dir)) < MAX_FOLDERS:
+        current_void_state(spark, source_dir, target_dir).write.parquet(next_folder(spark, state_dir))
+
     dispute, problem = F.col("dispute_status"), F.coalesce("error_message", F.lit("Unknown error"))
     locked_out = ~F.col("login_success")
     failed = locked_out | ~F.col("billing_center_success") | (dispute == "error")
     status = F.when(failed, "error").when(dispute.isin("voided", "no_dispute_button"), dispute)
     message = F.when(locked_out, F.concat(F.lit("Login failed: "), problem)).when(failed, problem).otherwise("")
-    updates = attempts.where(status.isNotNull()).select(
-        "tracking_number",
+    outcome = F.struct(
         status.alias("status"),
         F.col("attempted_at").alias("updated_at"),
         "account_number",
         message.alias("error_message"),
-        F.lit(True).alias("is_update"),
     )
-    entry = F.struct("status", "updated_at", "account_number", "error_message")
-    return (
-        state.withColumn("is_update", F.lit(False))
-        .unionByName(updates)
+    (
+        attempts.where(status.isNotNull())
         .groupBy("tracking_number")
-        .agg(F.max_by(entry, F.struct("updated_at", "is_update")).alias("newest"))
+        .agg(F.max_by(outcome, "attempted_at").alias("newest"))
         .select("tracking_number", "newest.*")
+        .write.parquet(next_folder(spark, state_dir, append=True))
     )
 
 
@@ -410,9 +490,7 @@ def void_outcome_merge(
     """
     target_dir = target_dir or scratch_dir(spark)
     attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{source_dir}/void_attempts.parquet")
-    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
-    folder = next_folder(spark, f"{target_dir}/void_state")
-    apply_attempts(state, attempts).write.parquet(folder)
+    record_attempts(attempts, source_dir, target_dir)
 
     export, written = export_path(spark, target_dir, "void_results", run_time), Observation()
     results = attempts.distinct().observe(
@@ -424,7 +502,7 @@ def void_outcome_merge(
     )
     results.write.options(**CSV_OPTIONS).csv(export)
     log.info("Void outcomes merged: %s", {**written.get, "export": export})
-    return spark.read.schema(STATE_SCHEMA).parquet(folder)
+    return current_void_state(spark, source_dir, target_dir)
 
 
 def void_state_reset(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -492,19 +570,34 @@ def void_deadline_watch(
 ) -> DataFrame:
     """The label-only parcels that are still open and whose time for voiding ends within the next days.
 
-    Each comes with the amount that would be lost, over all its accounts and currencies, whether any
-    list has handed it to the void step, and its saved status if an attempt was made.
+    A parcel's time runs from its earliest transaction day. It has a row for each currency that it was
+    billed in, with the sum of all its charges and credits of any date, whether any list has handed
+    it to the void step, and its saved status if an attempt was made.
     """
-    expiring_today = as_of - timedelta(VOIDABLE_DAYS)
+    ensure_checkpoint_dir(spark)
+    first_day = as_of - timedelta(VOIDABLE_DAYS)
+    last_day = first_day + timedelta(days_ahead)
+    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet").where(
+        F.col("tracking_number").startswith(CARRIER_PREFIX)
+    )
+    wanted = (
+        lines.where(dated_between("transaction_date", first_day, last_day))
+        .select(F.xxhash64("tracking_number").alias("wanted"))
+        .distinct()
+        .checkpoint()
+    )
+    if wanted.count() <= MAX_BROADCAST_CANDIDATES:
+        # Only parcels with a line in these days can be due. The lines of the others are dropped before the shuffle.
+        lines = lines.join(F.broadcast(wanted), F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
     expiring = (
-        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-        .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
-        .where(dated_between("transaction_date", expiring_today, expiring_today + timedelta(days_ahead)))
-        .groupBy("tracking_number")
+        lines.groupBy("tracking_number", "invoice_currency_code")
         .agg(
-            F.date_add(F.min(parse_date("transaction_date")), VOIDABLE_DAYS).alias("void_by"),
+            F.min(parse_date("transaction_date")).alias("first_billed"),
             F.sum(parse_number("net_amount")).cast("decimal(38,3)").alias("amount_at_stake"),
         )
+        .withColumn("first_billed", F.min("first_billed").over(Window.partitionBy("tracking_number")))
+        .where(F.col("first_billed").between(first_day, last_day))
+        .withColumn("void_by", F.date_add("first_billed", VOIDABLE_DAYS))
     )
     classified = classify_shipments(expiring, spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
     listed = (
@@ -513,7 +606,7 @@ def void_deadline_watch(
         .distinct()
         .withColumn("is_listed", F.lit(True))
     )
-    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    state = current_void_state(spark, source_dir, target_dir)
     return (
         classified.where(F.col("outcome") == "label_only")
         .join(listed, "tracking_number", "left")
@@ -523,6 +616,7 @@ def void_deadline_watch(
             "tracking_number",
             "void_by",
             F.datediff("void_by", F.lit(as_of)).alias("days_left"),
+            "invoice_currency_code",
             "amount_at_stake",
             F.col("is_listed").isNotNull().alias("is_listed"),
             F.col("status").alias("prior_status"),
@@ -532,7 +626,7 @@ def void_deadline_watch(
 
 def recoverable_spend(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Money billed on label-only shipments per account and currency, split into voided and still open."""
-    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    state = current_void_state(spark, source_dir, target_dir)
     unused = (
         classify_calls(spark.read.parquet(f"{source_dir}/tracking_responses.parquet"))
         .groupBy("tracking_number")
@@ -584,7 +678,7 @@ def void_funnel(spark: SparkSession, source_dir: str, target_dir: str | None = N
         .distinct()
         .withColumn("is_listed", F.lit(True))
     )
-    state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    state = current_void_state(spark, source_dir, target_dir)
 
     is_listed = F.col("is_label_only") & F.col("is_listed")
     return (

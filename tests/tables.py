@@ -130,6 +130,15 @@ COLUMNS = {
         "cell_text": (TEXT, "1ZAAAAAA0300000001"),
         "captured_at": (TIME, at("2026-02-28 05:00")),
     },
+    "bulk_void_attempts": {
+        "tracking_number": (TEXT, "1ZAAAAAA0300000001"),
+        "account_number": (TEXT, "0000AAAAAA"),
+        "account_key": (TEXT, "AAAAAA"),
+        "success": (FLAG, True),
+        "message": (TEXT, "Voided"),
+        "file_name": (TEXT, "label_only_tracking_range_1.csv"),
+        "attempted_at": (TIME, at("2026-02-28 06:00")),
+    },
     "shop_orders": {
         "order_id": (TEXT, "ORD-1"),
         "updated_at": (TIME, at("2026-02-01")),

@@ -1,5 +1,7 @@
+import json
 import shutil
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,69 @@ def test_the_sweep_exports_the_responses_it_used(spark, night, target, report):
     assert saved["1Zmoved"]["total_tracking_numbers"] == 4 and at(saved["1Zmoved"]["batch_timestamp"]) == RUN_TIME
 
 
+def test_the_sweep_stores_each_body_once_although_calls_were_saved_twice(spark, source, target, report):
+    tracking.tracking_status_sweep(spark, source(invoice_lines=[{}], tracking_responses=[{}, {}]), target)
+    assert len(json_rows(report("Statuses swept")["export"])) == 1
+    assert not any(b"response_json" in part.read_bytes() for part in Path(target).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("most_candidates", [tracking.MAX_BROADCAST_CANDIDATES, 0], ids=["broadcast", "shuffled"])
+def test_scans_come_from_every_package_of_the_last_readable_answer(spark, source, monkeypatch, most_candidates):
+    monkeypatch.setattr(tracking, "MAX_BROADCAST_CANDIDATES", most_candidates)
+    place = {"location": {"address": {"city": " Reno", "stateProvince": "NV", "countryCode": "US"}}}
+    delivered = activity("D", "FS", "Done ", "20260308") | place | {"time": "023000"}
+    odd_times = [{"date": "20260210", "time": "240000"}, {"date": "20260230", "time": "101500"}]
+    shipments = [{"package": [{"activity": [delivered, None]}, None]}, None, {"package": [{}, {"activity": odd_times}]}]
+    checked = at("2026-02-20")
+    calls = [
+        {"request_timestamp": at("2026-02-10")},
+        *[{"request_timestamp": checked, "response_json": json.dumps({"trackResponse": {"shipment": shipments}})}] * 2,
+        {"request_timestamp": at("2026-02-21"), "response_json": LABEL_ONLY_BODY[:-1]},
+        {"request_timestamp": at("2026-02-22"), "response_status_code": 500},
+        {"tracking_number": "emptied", "request_timestamp": at("2026-02-10")},
+        {"tracking_number": "emptied", "response_json": "{}"},
+    ]
+    scans = tracking.tracking_scan_load(spark, source(tracking_responses=calls))
+    assert bag(scans.drop("tracking_number")) == bag(
+        [
+            (1, 1, 1, checked, "D", "FS", "Done ", " Reno", "NV", "US", date(2026, 3, 8), at("2026-03-08 02:30")),
+            (1, 1, 2, checked, *[None] * 8),
+            (3, 2, 1, checked, *[None] * 6, date(2026, 2, 10), None),
+            (3, 2, 2, checked, *[None] * 8),
+        ]
+    )
+    assert tracking.tracking_scan_load(spark, source(tracking_responses=[])).collect() == []
+
+
+@pytest.mark.parametrize("most_candidates", [tracking.MAX_BROADCAST_CANDIDATES, 0], ids=["broadcast", "shuffled"])
+def test_the_evidence_is_the_last_readable_answer_up_to_the_void(spark, source, monkeypatch, most_candidates):
+    monkeypatch.setattr(tracking, "MAX_BROADCAST_CANDIDATES", most_candidates)
+    voided_at, indented = at("2026-02-20 05:00:00.000001"), json.dumps(json.loads(LABEL_ONLY_BODY), indent=2) + "\r\n"
+    tables = {
+        "void_state": [
+            {"updated_at": voided_at},
+            {"tracking_number": "unproven", "status": "already_voided", "account_number": None},
+            {"tracking_number": "open", "status": "error"},
+        ],
+        "tracking_responses": [
+            {"request_timestamp": at("2026-02-01"), "response_json": "{}"},
+            *[{"request_timestamp": voided_at, "response_json": indented}] * 2,
+            {"request_timestamp": voided_at + timedelta(microseconds=1), "response_json": DELIVERED_BODY},
+            {"tracking_number": "unproven", "request_timestamp": at("2026-02-01"), "response_json": "<html>"},
+            {"tracking_number": "unproven", "request_timestamp": at("2026-02-02"), "response_status_code": 429},
+        ],
+        "invoice_lines": [{"invoice_number": number} for number in ("b", "B", "b", "", None)],
+    }
+    verdict = ("label_only", "Matches label-only criteria exactly", indented)
+    assert bag(tracking.void_evidence_export(spark, source(**tables))) == bag(
+        [
+            ("1ZAAAAAA0300000001", "0000AAAAAA", voided_at, voided_at, *verdict, ["B", "b"]),
+            ("unproven", None, at("2026-02-20 05:00"), None, "no_evidence", None, None, []),
+        ]
+    )
+    assert tracking.void_evidence_export(spark, source(**dict.fromkeys(tables, []))).collect() == []
+
+
 def test_a_sweep_without_numbers_says_so(spark, source, caplog):
     tracking.tracking_status_sweep(spark, source(invoice_lines=[{"tracking_number": " "}], tracking_responses=[{}]))
     assert "no tracking numbers" in caplog.text

@@ -76,6 +76,41 @@ def test_a_bulk_plan_is_exported(spark, source, target, report):
     assert sorted(row["is_visible"] for row in csv_rows(figures["export"])) == ["false", "true"]
 
 
+def test_a_bulk_void_is_closed_with_each_shipments_result(spark, source, target, report):
+    voided, refused, missed, hidden = (f"1ZAAAAAA030000000{digit}" for digit in range(4))
+
+    def tried(number, hour, success, message, **columns):
+        time = at(f"2026-02-28 {hour}:00")
+        return {"tracking_number": number, "attempted_at": time, "success": success, "message": message, **columns}
+
+    tables = {
+        "account_logins": LOGINS,
+        "history_cells": [{"cell_text": f" {number}\n"} for number in (voided, voided, refused, missed)],
+        "bulk_void_attempts": [
+            *[tried(voided, 10, True, "Done")] * 2,
+            tried(voided, 11, False, "Already void"),
+            tried(refused, 10, False, "Timeout"),
+            tried(refused, 11, False, "Refused"),
+            tried(missed, 10, True, "Another list", file_name="manual.csv"),
+            tried(missed, 10, True, "Another account", account_key="BBBBBB"),
+            tried(f"{missed} ", 10, True, "Another number"),
+            tried(hidden, 10, True, "Not shown"),
+        ],
+    }
+    requests = [{"tracking_number": number} for number in (voided, voided, refused, missed, hidden, hidden)]
+    requests += [{"account_number": "0000BBBBBB"}, {"account_number": "0000CCCCCC"}]
+    closed = voiding.bulk_void_outcomes(spark, source(void_requests=requests, **tables), target)
+    assert bag(closed) == bag([("AAAAAA", 6, 2, 4, 2, 1, 1, 33.3), ("BBBBBB", 1, 0, 1, 1, 0, 0, 0.0)])
+
+    figures = report("Bulk void closed")
+    assert [figures[name] for name in ("listed", "voided", "failed", "voided_pct")] == [8, 2, 5, 25.0]
+    failures = ["Refused", "", voiding.NOT_SHOWN, voiding.NOT_SHOWN, voiding.NOTHING_SHOWN]
+    assert bag((row["success"], row["message"]) for row in csv_rows(figures["export"])) == bag(
+        [("true", "Done")] * 2 + [("false", message) for message in failures]
+    )
+    assert voiding.bulk_void_outcomes(spark, source(void_requests=[], **tables)).collect() == []
+
+
 @pytest.mark.parametrize("job", [voiding.void_work_list, voiding.bulk_void_plan, voiding.bulk_void_dry_run])
 def test_a_csv_list_takes_the_place_of_the_request_table(spark, source, tmp_path, job):
     (tmp_path / "mine.csv").write_text("tracking_number,account_number\n1Z,0000BBBBBB\n")
@@ -120,7 +155,7 @@ def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(spark, target,
     assert bag(second) == bag(first)
     assert target_table(spark, target, "landed_invoices").count() == 4
     steps = sorted(Path(target, "archive", "run_ts=2026-02-28_02-00-00").iterdir())
-    assert [spark.read.parquet(str(max(step.iterdir()))).count() for step in steps] == [4, 1, 4, 3]
+    assert [spark.read.parquet(str(step)).count() for step in steps] == [4, 1, 4, 3]
     assert not any(b"made-up-password" in file.read_bytes() for file in Path(target).rglob("part-*"))
 
 
@@ -171,7 +206,33 @@ def test_the_deadline_watch_shows_open_labels_up_to_their_last_day(spark, source
         void_state=[{"tracking_number": "1Zvoided"}, {"tracking_number": "1Ztoday", "status": "error"}],
     )
     assert bag(voiding.void_deadline_watch(spark, source_dir)) == bag(
-        [("1Ztoday", date(2026, 2, 28), 0, 2, True, "error"), ("1Zweek", date(2026, 3, 7), 7, 2, False, None)]
+        [
+            ("1Ztoday", date(2026, 2, 28), 0, "USD", 2, True, "error"),
+            ("1Zweek", date(2026, 3, 7), 7, "USD", 2, False, None),
+        ]
+    )
+
+
+def test_a_deadline_runs_from_the_first_line_and_all_lines_are_at_stake(spark, source):
+    billed = [
+        ("1Zcharged", "2025-12-01", "10.00", "USD"),
+        ("1Zcharged", "2026-01-15", "2.50", "USD"),
+        ("1Zcredited", "2025-12-02", "10.00", "USD"),
+        ("1Zcredited", "N/A", "-4", "USD"),
+        ("1Zlapsed", "2025-10-01", "10.00", "EUR"),
+        ("1Zlapsed", "2025-12-03", "1.00", "USD"),
+        ("1Zmixed", "2025-12-03", "7.00", "USD"),
+        ("1Zmixed", "2025-12-20", "5.00", "EUR"),
+    ]
+    names = ("tracking_number", "transaction_date", "net_amount", "invoice_currency_code")
+    source_dir = source(
+        invoice_lines=[dict(zip(names, line)) for line in billed],
+        tracking_responses=[{"tracking_number": line[0]} for line in billed],
+        void_requests=[],
+    )
+    watched = voiding.void_deadline_watch(spark, source_dir)
+    assert bag(watched.select("tracking_number", "days_left", "invoice_currency_code", "amount_at_stake")) == bag(
+        [("1Zcharged", 1, "USD", 12.5), ("1Zcredited", 2, "USD", 6), ("1Zmixed", 3, "USD", 7), ("1Zmixed", 3, "EUR", 5)]
     )
 
 
