@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF
-from parcel_ledger.functions.parsing import CARRIER_PREFIX, dated_between, parse_number, standardize_date
+from parcel_ledger.functions.parsing import CARRIER_PREFIX, parse_date, parse_number, standardize_date
 from parcel_ledger.plans.invoice_loads import TIDIED_DATES
 from parcel_ledger.plans.label_only import classify_calls
-from parcel_ledger.plans.voiding import ATTEMPT_SCHEMA, STATE_SCHEMA, apply_attempts
-from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir, table_paths
+from parcel_ledger.plans.voiding import ATTEMPT_SCHEMA, current_void_state, record_attempts
+from parcel_ledger.sources.folders import (
+    ACROSS_FOLDERS,
+    MAX_FOLDERS,
+    current_folders,
+    merged_rows,
+    next_folder,
+    scratch_dir,
+)
 from parcel_ledger.sources.saved_files import (
     RESPONSE_FILE_OPTIONS,
     RESPONSE_FILE_SCHEMA,
@@ -38,6 +45,11 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+WATCHLIST_SCHEMA = (
+    "tracking_number string, first_label_only_at timestamp_ntz, last_label_only_at timestamp_ntz, "
+    "last_checked_at timestamp_ntz, still_label_only boolean"
+)
+
 
 def stream_invoice_ingest(
     spark: SparkSession,
@@ -45,21 +57,24 @@ def stream_invoice_ingest(
     target_dir: str | None = None,
     as_of: date = AS_OF,
     start_days: int = 89,
-    end_days: int = 1,
+    last_day: date | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Land the date window's invoice lines as they arrive, with tidy dates, their source and the time of their batch.
+    """Land invoice lines as they arrive, with tidy dates, their source and the time of their batch.
 
-    The file sink's commit log takes each batch exactly once.
+    All lines dated from `start_days` before `as_of` on are landed, however long the job runs. A file
+    is read only once, so give a `last_day` only if later lines are never wanted in this target. The
+    file sink's commit log takes each batch exactly once.
     """
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/streams/invoice_lines"
-    first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
+    first_day = as_of - timedelta(start_days)
     lines = (
         spark.readStream.schema(spark.read.parquet(f"{source_dir}/invoice_lines.parquet").schema)
         .options(**ARRIVALS)
         .parquet(f"{source_dir}/invoice_lines.[p]arquet")
-        .where(dated_between("transaction_date", first_day, last_day) & (F.col("import_time") >= first_day.isoformat()))
+        .where(parse_date("transaction_date").between(first_day, last_day or date.max))
+        .where(F.col("import_time") >= first_day.isoformat())
         .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
         .withColumn("_extracted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
         .withColumn("_source_table", F.lit("invoice_lines"))
@@ -85,6 +100,14 @@ def stream_invoice_ingest(
     )
 
 
+def stream_past_days(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Land the lines of the 89 days before `as_of` that have arrived so far, in a folder of their own for that date."""
+    window_dir = f"{target_dir or scratch_dir(spark)}/before_{as_of:%Y%m%d}"
+    return stream_invoice_ingest(spark, source_dir, window_dir, as_of, last_day=as_of - timedelta(1))
+
+
 def stream_import_hours(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -154,13 +177,25 @@ def stream_response_classification(
     return spark.read.schema(results.schema).parquet(table_dir).drop("reason", "error_class")
 
 
+def current_watchlist(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The watchlist as its stream has written it so far: each number's last row."""
+
+    def last_rows(rows: DataFrame) -> DataFrame:
+        figures = rows.drop("tracking_number", "_file").columns
+        return rows.groupBy("tracking_number").agg(*(F.max_by(name, "_file").alias(name) for name in figures))
+
+    folders = current_folders(spark, f"{target_dir}/label_only_watchlist")
+    return merged_rows(spark, folders, WATCHLIST_SCHEMA, "tracking_number", last_rows)
+
+
 def stream_label_only_watchlist(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a list of the numbers ever seen as label-only, and whether their latest successful call still says so.
 
     Only minima and maxima are kept, so repeated and late calls do no harm. That state grows with
-    the tracked numbers, so it goes to RocksDB unless the session has made its own choice.
+    the tracked numbers, so it goes to RocksDB unless the session has made its own choice. A batch
+    appends just the numbers that it changed, and `current_watchlist` reads the list.
     """
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/label_only_watchlist"
@@ -184,14 +219,9 @@ def stream_label_only_watchlist(
     )
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        stored = changed.sparkSession.read.schema(watchlist.schema).parquet(*current_folders(spark, table_dir))
-        merged = (
-            stored.withColumn("is_new", F.lit(False))
-            .unionByName(changed.withColumn("is_new", F.lit(True)))
-            .groupBy("tracking_number")
-            .agg(*(F.max_by(name, "is_new").alias(name) for name in stored.drop("tracking_number").columns))
-        )
-        merged.write.parquet(next_folder(spark, table_dir))
+        if len(current_folders(spark, table_dir)) >= MAX_FOLDERS:
+            current_watchlist(spark, target_dir).write.parquet(next_folder(spark, table_dir))
+        changed.write.parquet(next_folder(spark, table_dir, append=True))
 
     writer = (
         watchlist.writeStream.outputMode("update")
@@ -209,7 +239,7 @@ def stream_label_only_watchlist(
         for key in unset:
             spark.conf.unset(key)
     query.awaitTermination()
-    return spark.read.schema(watchlist.schema).parquet(*current_folders(spark, table_dir))
+    return current_watchlist(spark, target_dir)
 
 
 def stream_void_state(
@@ -217,25 +247,21 @@ def stream_void_state(
 ) -> DataFrame:
     """Upsert each arriving attempt's outcome into the saved void state. An older attempt never undoes a newer one.
 
-    The first batch starts from the source's state, or from nothing if it has none.
+    The first batch starts from the source's state, or from nothing if it has none. Later ones
+    append their outcomes without reading the state.
     """
     target_dir = target_dir or scratch_dir(spark)
-
-    def upsert(attempts: DataFrame, _batch_id: int) -> None:
-        state = spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
-        apply_attempts(state, attempts).write.parquet(next_folder(spark, f"{target_dir}/void_state"))
-
     query = (
         spark.readStream.schema(ATTEMPT_SCHEMA)
         .options(**ARRIVALS)
         .parquet(f"{source_dir}/void_attempts.[p]arquet")
-        .writeStream.foreachBatch(upsert)
+        .writeStream.foreachBatch(lambda attempts, _batch_id: record_attempts(attempts, source_dir, target_dir))
         .option("checkpointLocation", f"{target_dir}/checkpoints/void_state")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(STATE_SCHEMA).parquet(*table_paths(spark, "void_state", source_dir, target_dir))
+    return current_void_state(spark, source_dir, target_dir)
 
 
 def stream_sensor_dedupe(
@@ -243,9 +269,9 @@ def stream_sensor_dedupe(
 ) -> DataFrame:
     """Append each distinct sensor reading once, however long after the first its repeats arrive.
 
-    The table itself is the memory, of which a batch compares only its own span of time. A streaming
-    `dropDuplicates` would keep every reading in its state for ever, and would send all copies of a
-    reading to one task without combining them.
+    The table itself is the memory. It is stored by `read_day`, and a batch reads only the days that
+    it has readings of. A streaming `dropDuplicates` would keep every reading in its state for ever,
+    and would send all copies of a reading to one task without combining them.
     """
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/distinct_readings"
@@ -254,15 +280,16 @@ def stream_sensor_dedupe(
         .options(**ARRIVALS)
         .parquet(f"{source_dir}/sensor_readings.[p]arquet")
         .drop("received_at")
+        .withColumn("read_day", F.col("read_at").cast("date"))
     )
+    reader = spark.read.schema(readings.schema).options(**ACROSS_FOLDERS)
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        unseen = batch.distinct()
-        if folders := current_folders(spark, table_dir):
-            first, last = batch.agg(F.min("read_at").cast("string"), F.max("read_at").cast("string")).first()
-            stored = spark.read.schema(readings.schema).parquet(*folders)
-            unseen = unseen.subtract(stored.where(F.col("read_at").between(first, last)))
-        unseen.write.parquet(next_folder(spark, table_dir, append=True))
+        # The calendar bounds the days.
+        days = [day for (day,) in batch.select("read_day").distinct().collect()]
+        stored = reader.parquet(*current_folders(spark, table_dir)).where(F.col("read_day").isin(days))
+        unseen = batch.distinct().subtract(stored)
+        unseen.write.partitionBy("read_day").parquet(next_folder(spark, table_dir, append=True))
 
     query = (
         readings.writeStream.foreachBatch(append_unseen)
@@ -271,4 +298,4 @@ def stream_sensor_dedupe(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(readings.schema).parquet(*current_folders(spark, table_dir))
+    return reader.parquet(*current_folders(spark, table_dir)).drop("read_day")

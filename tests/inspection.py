@@ -8,11 +8,15 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_ledger.sources.folders import current_folders
+from parcel_ledger.plans.invoice_loads import current_landed_lines
+from parcel_ledger.plans.voiding import current_void_state
+from parcel_ledger.sources.folders import ACROSS_FOLDERS, current_folders
+from parcel_ledger.streaming.jobs import current_watchlist
 
 
 @contextmanager
@@ -43,7 +47,28 @@ def column(rows: DataFrame, name: str) -> list:
 
 def target_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     """A target table as a reader finds it now."""
-    return spark.read.parquet(*current_folders(spark, f"{target_dir}/{name}"), mergeSchema=True)
+    if name == "landed_invoices":
+        return current_landed_lines(spark, target_dir, target_dir)
+    if name == "void_state":
+        return current_void_state(spark, target_dir, target_dir)
+    if name == "label_only_watchlist":
+        return current_watchlist(spark, target_dir)
+    folders = current_folders(spark, f"{target_dir}/{name}")
+    return spark.read.options(**ACROSS_FOLDERS).parquet(*folders, mergeSchema=True)
+
+
+def rows_by_write(target_dir: str, name: str) -> list[int]:
+    """The number of rows in each numbered folder of a target table."""
+    folders = sorted(Path(target_dir, name).iterdir())
+    return [sum(pq.read_metadata(part).num_rows for part in folder.rglob("part-*")) for folder in folders]
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Corrupt some written files on purpose, so that a job fails if it opens one."""
+    parts = list(folder.glob(pattern))
+    assert parts
+    for part in parts:
+        part.write_bytes(b"not Parquet")
 
 
 @contextmanager

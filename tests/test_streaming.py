@@ -3,19 +3,21 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from parcel_ledger.plans import voiding
 from parcel_ledger.statements import statement
 from parcel_ledger.streaming import jobs
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql, bag
-from tests.inspection import column, stopped_while_writing, target_table
+from tests.inspection import column, rows_by_write, spoil, stopped_while_writing, target_table
 from tests.tables import DELIVERED_BODY, at, drop_file
 
 STREAMED_TABLES = {
-    jobs.stream_invoice_ingest: "invoice_lines",
+    jobs.stream_past_days: "invoice_lines",
     jobs.stream_import_hours: "invoice_lines",
     jobs.stream_response_classification: "tracking_responses",
     jobs.stream_label_only_watchlist: "tracking_responses",
@@ -67,6 +69,52 @@ def test_a_batch_that_was_written_before_a_stop_is_not_stored_twice(spark, sourc
     assert job(spark, inbox, target).count() == 1
 
 
+def test_the_ingest_lands_lines_dated_after_its_start(spark, source, target):
+    def dated(day):
+        return {"transaction_date": day, "import_time": at("2026-03-01")}
+
+    inbox = source(invoice_lines=[dated("2025-11-30"), dated("2/28/2026")])
+    assert jobs.stream_past_days(spark, inbox, target).isEmpty()
+    jobs.stream_invoice_ingest(spark, inbox, target)
+    drop_file(Path(inbox), "invoice_lines", dated("2026-07-04"))
+    landed = jobs.stream_invoice_ingest(spark, inbox, target, as_of=date(2026, 3, 1))
+    assert column(landed, "transaction_date") == ["2026-02-28", "2026-07-04"]
+
+
+def test_a_batch_writes_only_its_own_outcomes_until_the_state_is_folded(spark, source, target, monkeypatch):
+    monkeypatch.setattr(voiding, "MAX_FOLDERS", 3)
+    inbox = source(void_state=[{"tracking_number": str(number), "status": "error"} for number in range(500)])
+    # The second attempt is older than the saved row, and the third exactly as old.
+    for number, time_of_attempt in [("1", "2026-02-27"), ("2", "2026-02-01"), ("3", "2026-02-20 05:00")]:
+        drop_file(Path(inbox), "void_attempts", {"tracking_number": number, "attempted_at": at(time_of_attempt)})
+        state = jobs.stream_void_state(spark, inbox, target)
+    assert rows_by_write(target, "void_state") == [500, 1, 1, 500, 1] and state.count() == 500
+    assert column(state.where(state["status"] == "voided"), "tracking_number") == ["1", "3"]
+
+
+def test_a_batch_writes_only_the_watched_numbers_that_it_changed(spark, source, target, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_FOLDERS", 2)
+    inbox = source(tracking_responses=[{"tracking_number": str(number)} for number in range(200)])
+    jobs.stream_label_only_watchlist(spark, inbox, target)
+    for number in "78":
+        moved = {"tracking_number": number, "request_timestamp": at("2026-02-28"), "response_json": DELIVERED_BODY}
+        drop_file(Path(inbox), "tracking_responses", moved)
+        watchlist = jobs.stream_label_only_watchlist(spark, inbox, target)
+    assert rows_by_write(target, "label_only_watchlist") == [200, 1, 200, 1] and watchlist.count() == 200
+    assert column(watchlist.where(~watchlist["still_label_only"]), "tracking_number") == ["7", "8"]
+
+
+def test_deduplication_reads_only_the_days_in_its_batch(spark, source, target):
+    monday, tuesday, wednesday = ({"read_at": at(f"2026-02-{day} 10:00")} for day in (23, 24, 25))
+    inbox = source(sensor_readings=[monday, tuesday])
+    jobs.stream_sensor_dedupe(spark, inbox, target)
+    spoil(Path(target, "distinct_readings"), "*/read_day=2026-02-24/part-*")
+    drop_file(Path(inbox), "sensor_readings", monday, wednesday)
+    jobs.stream_sensor_dedupe(spark, inbox, target)
+    appended = Path(target, "distinct_readings").glob("*2-append/read_day=*")
+    assert [path.name for path in appended] == ["read_day=2026-02-25"]
+
+
 def test_a_running_watchlist_is_readable_between_batches_and_keeps_its_state_on_disk(spark, source, target):
     early, late = at("2026-02-01"), at("2026-02-09")
     inbox = source(tracking_responses=[{"request_timestamp": late, "response_json": DELIVERED_BODY}])
