@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from parcel_ledger import RUN_TIME
 from parcel_ledger.functions.parsing import parse_number, with_json_object
 from parcel_ledger.operators.balancing import number_rows
-from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir
+from parcel_ledger.sources.folders import ACROSS_FOLDERS, current_folders, find, next_folder, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,36 +40,48 @@ def sensor_incremental_load(
     """Load sensor readings in runs that each go on from the cursor, and say which run loaded each reading.
 
     There is one run for each of `cutoffs`, which sees only what was received before it, and a last
-    one that sees everything. The cursor is the greatest `read_at` in the target table itself, so a
-    stop cannot part the two. A late reading exactly at the cursor is loaded; one behind it never is.
+    one that sees everything. A run's number is its place among them, and a restart goes on with the
+    first one that has loaded nothing yet. After the last, every call is one more run.
+
+    The cursor is the greatest `read_at` in the target table itself, so a stop cannot part the two. A
+    late reading exactly at the cursor is loaded; one behind it never is. The table is stored by
+    `read_day`, and a run reads only the newest day of it; the other files just give their row counts.
     """
     table_dir = f"{target_dir or scratch_dir(spark)}/sensor_readings"
     readings = spark.read.parquet(f"{source_dir}/sensor_readings.parquet")
-    schema = StructType(list(readings.schema)).add("load_run", "integer")
-    key = ["reading_id", "read_at"]
+    schema = StructType(list(readings.schema)).add("load_run", "integer").add("read_day", "date")
+    reader = spark.read.schema(schema).options(**ACROSS_FOLDERS)
+    key, read_day = ["reading_id", "read_at"], F.col("read_day")
     arrival = F.struct("received_at", *readings.drop(*key, "received_at").columns)
 
-    loaded = spark.read.schema(schema).parquet(*current_folders(spark, table_dir))
-    row_count, cursor, last_run = loaded.agg(F.count("*"), F.max("read_at"), F.max("load_run")).first()
-    for load_run, cutoff in enumerate([*cutoffs, None], (last_run or 0) + 1):
+    def newest_days(count: int) -> DataFrame:
+        folders = current_folders(spark, table_dir)
+        days = {day.name.partition("=")[2] for folder in folders for day in find(spark, f"{folder}/read_day=*")}
+        return reader.parquet(*folders).where(read_day.cast("string").isin(sorted(days)[-count:]))
+
+    # A run that loads anything loads a reading at the new cursor, so the newest day shows the last such run too.
+    cursor, last_run = newest_days(1).agg(F.max("read_at"), F.coalesce(F.max("load_run"), F.lit(0))).first()
+    loaded = reader.parquet(*current_folders(spark, table_dir))
+    row_count = loaded.count()
+    for load_run, cutoff in enumerate([*cutoffs[last_run:], None], last_run + 1):
         seen = readings.where(F.col("received_at") < cutoff.isoformat()) if cutoff else readings
         new = seen.groupBy(*key).agg(F.min(arrival).alias("first")).select(*key, "first.*")
         if cursor:
-            at_cursor = loaded.where(F.col("read_at") == cursor.isoformat())
+            at_cursor = loaded.where((read_day == cursor.date()) & (F.col("read_at") == cursor.isoformat()))
             new = new.where(F.col("read_at") >= cursor.isoformat()).join(at_cursor, key, "left_anti")
 
         written = Observation()
-        new = new.withColumn("load_run", F.lit(load_run))
+        new = new.withColumns({"load_run": F.lit(load_run), "read_day": F.col("read_at").cast("date")})
         new = new.observe(written, F.count("*").alias("rows"), F.max("read_at").alias("newest"))
-        new.write.parquet(next_folder(spark, table_dir, append=True))
+        new.write.partitionBy("read_day").parquet(next_folder(spark, table_dir, append=True))
 
         new_rows = written.get["rows"]
         counts = {"rows_before": row_count, "new_rows": new_rows, "rows_after": row_count + new_rows}
         log.info("Readings loaded: %s", {"load_run": load_run, **counts})
         row_count, cursor = row_count + new_rows, written.get["newest"] or cursor
-        loaded = spark.read.schema(schema).parquet(*current_folders(spark, table_dir))
+        loaded = reader.parquet(*current_folders(spark, table_dir))
 
-    latest = loaded.orderBy(F.desc("read_at"), "reading_id").take(5)
+    latest = newest_days(5).orderBy(F.desc("read_at"), "reading_id").take(5)
     log.info("Latest readings: %s", {"latest": [reading.asDict() for reading in latest]})
     return loaded.select(*key, "received_at", "load_run")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
-from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir
+from parcel_ledger.sources.folders import MAX_FOLDERS, current_folders, merged_rows, next_folder, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -216,23 +216,15 @@ def order_upsert(
 
     The source is cut by `updated_at` at each of `batch_starts`, and the batches are numbered from
     `first_batch`. A known order is replaced whole, nulls included, and keeps the number of the batch
-    that first held it. The table is written after each batch, and merging one again changes nothing.
+    that first held it. A batch appends only its own orders, and merging one again changes nothing.
     """
     table_dir = f"{target_dir or scratch_dir(spark)}/current_orders"
     versions = spark.read.parquet(f"{source_dir}/shop_orders.parquet")
     version = F.struct(*versions.drop("order_id").columns)
 
-    for batch_no, (start, end) in enumerate(pairwise([None, *batch_starts, None]), first_batch):
-        batch = versions.withColumns({"inserted_batch": F.lit(batch_no), "updated_batch": F.lit(batch_no)})
-        if start:
-            batch = batch.where(F.col("updated_at") >= start.isoformat())
-        if end:
-            batch = batch.where(F.col("updated_at") < end.isoformat())
-        merged = (
-            spark.read.schema(batch.schema)
-            .parquet(*current_folders(spark, table_dir))
-            .unionByName(batch)
-            .groupBy("order_id")
+    def latest_versions(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("order_id")
             .agg(
                 F.max_by(version, F.struct("updated_batch", "updated_at")).alias("latest"),
                 F.min("inserted_batch").alias("inserted_batch"),
@@ -240,8 +232,19 @@ def order_upsert(
             )
             .select("order_id", "latest.*", "inserted_batch", "updated_batch")
         )
-        merged.write.parquet(next_folder(spark, table_dir))
 
-    return spark.read.parquet(*current_folders(spark, table_dir)).select(
+    for batch_no, (start, end) in enumerate(pairwise([None, *batch_starts, None]), first_batch):
+        batch = versions.withColumns({"inserted_batch": F.lit(batch_no), "updated_batch": F.lit(batch_no)})
+        if start:
+            batch = batch.where(F.col("updated_at") >= start.isoformat())
+        if end:
+            batch = batch.where(F.col("updated_at") < end.isoformat())
+        latest_versions(batch).write.parquet(next_folder(spark, table_dir, append=True))
+
+    folders = current_folders(spark, table_dir)
+    current = merged_rows(spark, folders, batch.schema, "order_id", latest_versions)
+    if len(folders) >= MAX_FOLDERS:
+        current.write.parquet(next_folder(spark, table_dir))
+    return current.select(
         "order_id", "updated_at", "customer_id", "status", "quantity", "unit_price", "inserted_batch", "updated_batch"
     )
