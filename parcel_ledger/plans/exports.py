@@ -82,15 +82,14 @@ def named_table_extract(
     source_dir: str,
     target_dir: str | None = None,
     table: str = "api_records",
-    limit: int | None = 1000,
+    limit: int | None = None,
     mode: str = "replace",
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Extract any source table in key order into a target table and a CSV export.
 
-    Rows are numbered in `row_no`, and only the first `limit` are taken; a limit of None or 0 takes
-    all. They replace the target table, are appended to it, or are merged into it on the key.
-    Returns the target table.
+    Rows are numbered in `row_no`. All are taken unless a `limit` other than 0 is given. They replace
+    the target table, are appended to it, or are merged into it on the key. Returns the target table.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"The mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
@@ -138,6 +137,11 @@ def named_table_extract(
     return spark.read.parquet(*current_folders(spark, table_dir), mergeSchema=True)
 
 
+def first_api_records(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Extract the thousand API records with the smallest ids, as a sample of what the API delivers."""
+    return named_table_extract(spark, source_dir, target_dir, table="api_records", limit=1000)
+
+
 def multi_table_copy(
     spark: SparkSession,
     source_dir: str,
@@ -183,7 +187,7 @@ def multi_table_copy(
     return summary
 
 
-def _newest_lines(lines: DataFrame, limit: int) -> DataFrame:
+def _newest_lines(lines: DataFrame, limit: int, tie_breakers: Sequence[str] = TIE_BREAKERS) -> DataFrame:
     """The `limit` most recently imported lines, numbered in `row_no`, whatever the order of the input.
 
     For a large limit, lines are first counted per import hour, and only the hours that are needed
@@ -200,7 +204,7 @@ def _newest_lines(lines: DataFrame, limit: int) -> DataFrame:
         )
         if first_hour is not None:
             lines = lines.where(F.col("import_time") >= first_hour)
-    order = [F.desc_nulls_last("import_time"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+    order = [F.desc_nulls_last("import_time"), *(F.asc_nulls_last(f"`{name}`") for name in tie_breakers)]
     return number_rows(lines, order, "row_no", limit)
 
 
@@ -277,9 +281,14 @@ def newest_invoice_lines(
 
 
 def invoice_page(spark: SparkSession, source_dir: str, page_no: int = 2, page_size: int = 1000) -> DataFrame:
-    """One page of the invoice lines, newest import first, for browsing the table. Pages count from 1."""
-    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet").select("import_time", *TIE_BREAKERS)
-    return _newest_lines(lines, page_no * page_size).where(F.col("row_no") > (page_no - 1) * page_size)
+    """One page of whole invoice lines, newest import first, for browsing the table. Pages count from 1.
+
+    Every column takes part in the order, so that no line shows on two pages or on none.
+    """
+    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+    others = [name for name, kind in lines.dtypes if name not in TIE_BREAKERS and "map<" not in kind]
+    newest = _newest_lines(lines, page_no * page_size, [*TIE_BREAKERS, *others])
+    return newest.where(F.col("row_no") > (page_no - 1) * page_size)
 
 
 def text_range_extract(

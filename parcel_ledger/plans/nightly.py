@@ -1,12 +1,11 @@
 """The nightly run, from the extraction of invoices to the void work list, and the archive of what each run produced.
 
-Archived rows lie in `<target>/archive/run_ts=<run>/step_name=<step>/revision=<time of writing>`.
-Archiving a step of a run again adds a revision that supersedes that folder's earlier ones, so other
-runs are untouched and a stopped attempt destroys nothing.
+Archived rows lie in `<target>/archive/run_ts=<run>/step_name=<step>`. They are written by Spark's
+dynamic partition overwrite, which stages the new files and then swaps just the folders that got
+any. So archiving a run again doubles nothing and leaves the other runs alone.
 """
 
 import logging
-import time
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -96,8 +95,13 @@ def daily_void_run(
             continue
 
         try:
-            run_dir = f"{target_dir}/archive/run_ts={run_time:%Y-%m-%d_%H-%M-%S}"
-            output.write.parquet(f"{run_dir}/step_name={STEPS[step]}/revision={time.time_ns()}")
+            (
+                output.withColumns({"run_ts": F.lit(f"{run_time:%Y-%m-%d_%H-%M-%S}"), "step_name": F.lit(STEPS[step])})
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_ts", "step_name")
+                .parquet(f"{target_dir}/archive")
+            )
         except Exception:
             log.warning("Archiving the %s step failed; the run goes on without it", step, exc_info=True)
     return rows
@@ -128,25 +132,22 @@ def run_archive(spark: SparkSession, source_dir: str, target_dir: str | None = N
         (STEPS["filter"], requests, "file_modified_at"),
         (STEPS["work-list"], attempts, "run_started_at"),
     ]
-    revision, cores = time.time_ns(), spark.sparkContext.defaultParallelism
     for step_name, rows, time_column in outputs:
         # There is one run per day, so the calendar bounds the broadcast.
-        placed = (
+        (
             rows.join(F.broadcast(runs), F.col(time_column).cast("date") == F.col("run_day"))
             .drop("run_day")
-            .withColumns({"step_name": F.lit(step_name), "revision": F.lit(revision)})
+            .withColumn("step_name", F.lit(step_name))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_ts", "step_name")
+            .parquet(archive_dir)
         )
-        if rows.rdd.getNumPartitions() == 1:
-            # A small table's only task would create every run's folder in turn. A large table isn't shuffled.
-            placed = placed.repartition(cores, "run_ts")
-        placed.write.mode("append").partitionBy("run_ts", "step_name", "revision").parquet(archive_dir)
 
     # With only the folder levels in the schema, the rows are counted from the files' footers.
     return (
-        spark.read.schema("run_ts string, step_name string, revision bigint")
+        spark.read.schema("run_ts string, step_name string")
         .parquet(archive_dir)
-        .groupBy("run_ts", "step_name", "revision")
-        .count()
         .groupBy("run_ts", "step_name")
-        .agg(F.max_by("count", "revision").alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
