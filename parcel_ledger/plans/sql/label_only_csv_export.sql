@@ -1,4 +1,4 @@
-SELECT DISTINCT
+SELECT DISTINCT ON (tracking_number, parsed_lines.account_number)
     tracking_number,
     coalesce(account_number, '') AS account_number,
     replace(first_description, ',', ';') AS status_description,
