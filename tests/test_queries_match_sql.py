@@ -9,7 +9,8 @@ import pytest
 
 from parcel_ledger.__main__ import JOBS
 from parcel_ledger.operators import balancing
-from parcel_ledger.plans import invoice_loads, label_only, tracking
+from parcel_ledger.plans import invoice_loads, label_only, tracking, voiding
+from parcel_ledger.sources import folders
 from parcel_ledger.statements import STATEMENT_FILES, statement
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql
@@ -24,6 +25,8 @@ AWKWARD_LIMITS = [
     (invoice_loads, "MAX_BROADCAST_BYTES", 0),
     (label_only, "MAX_BROADCAST_CANDIDATES", 0),
     (tracking, "MAX_BROADCAST_CANDIDATES", 0),
+    (voiding, "MAX_BROADCAST_CANDIDATES", 0),
+    (folders, "MAX_BROADCAST_CHANGES", 0),
 ]
 
 
@@ -57,9 +60,13 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_jobs_without_a_fixed_result_lack_sql():
+def test_the_jobs_without_sql_are_those_that_have_tests_of_their_own():
     estimates = {"approx_identifier_cardinality", "approx_window_candidates", "label_only_risk"}
     on_storage = {"compact_table", "invoice_full_reload", "storage_report", "void_state_reset"}
     on_files = {"read_newest_list", "read_response_files"}
     on_services = {"poll_tracking_service", "remote_table_mirror", "remote_window_extract"}
-    assert JOBS.keys() - STATEMENT_FILES.keys() == estimates | on_storage | on_files | on_services
+    readers = {"current_landed_lines", "current_void_state", "current_watchlist"}
+    through_callers = {"named_table_extract", "stream_invoice_ingest"}
+    by_hand = {"bulk_void_outcomes", "landed_table_compaction", "tracking_scan_load", "void_evidence_export"}
+    others = readers | through_callers | by_hand
+    assert JOBS.keys() - STATEMENT_FILES.keys() == estimates | on_storage | on_files | on_services | others
