@@ -10,7 +10,7 @@ import logging
 import os
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
 
@@ -111,11 +111,11 @@ def add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFra
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Its report is logged, and its rows are shown or written as Parquet."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
+    """Run one of the jobs. Its report is logged, and its rows are shown or written as Parquet."""
     parser = argparse.ArgumentParser(prog="parcel-ledger", description="Audit a parcel carrier's invoices with Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose, as_written = inspect.getdoc(job), argparse.RawDescriptionHelpFormatter
         headline = purpose.splitlines()[0]
         command = commands.add_parser(name, help=headline, description=purpose, formatter_class=as_written)
@@ -140,7 +140,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 [tracking_service.Credentials(client_id, secret) for client_id, _, secret in pairs],
                 options.pop("calls_per_second"),
             )
-        rows = JOBS[name](spark, **options)
+        rows = jobs[name](spark, **options)
         if output:
             rows.write.parquet(output)
         else:
