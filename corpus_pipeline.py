@@ -6,10 +6,12 @@ a stage never recomputes another, and what it decided can be inspected.
 """
 
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_ledger.__main__ import main
 from parcel_ledger.llm.near_duplicates import jaccard_components
 from parcel_ledger.llm.personal_data import mask_personal_data
 from parcel_ledger.llm.quality_classifier import THRESHOLD_SCORE, fit_ranker, quality_score
@@ -17,8 +19,8 @@ from parcel_ledger.llm.quality_rules import judge_documents
 from parcel_ledger.llm.token_output import pack_documents
 from parcel_ledger.sources.folders import scratch_dir
 
-# Up to this many keys of 8 bytes are broadcast, which spares the texts a shuffle. More are joined by one.
-MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many keys of fixed size are broadcast, which spares the texts a shuffle. More are joined by one.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,11 +37,15 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts are too short. Rows that share an id, or have none, are each judged for themselves.
     """
-    verdicts = judge_documents(docs)
-    rejected = verdicts.where(~F.col("kept")).select(F.xxhash64("doc_id", "lang", "text_hash", "source").alias("key"))
+    rejected = (
+        judge_documents(docs)
+        .where(~F.col("kept"))
+        .select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "lang", "text_hash", "source").alias("key"))
+    )
     if rejected.count() <= MAX_BROADCAST_KEYS:
         rejected = F.broadcast(rejected)
-    return docs.join(rejected, F.xxhash64("doc_id", "lang", F.xxhash64("text"), "source") == rejected["key"], "left_anti")
+    row_key = F.xxhash64("doc_id", "lang", F.xxhash64("text"), "source")
+    return docs.join(rejected, (row_key == rejected["key"]) & docs["doc_id"].eqNullSafe(rejected["id"]), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as `<EMAIL>`, and recount n_chars. Every row stays; a null text stays null."""
+    """Replace personal data by masks such as `<EMAIL>`, and recount n_chars. Null texts and all rows stay."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -97,3 +103,7 @@ def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{target_dir}/{number}_{name}")
         docs = spark.read.parquet(f"{target_dir}/{number}_{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
