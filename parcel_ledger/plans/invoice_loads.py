@@ -106,24 +106,23 @@ def _cursor(spark: SparkSession, landed_paths: list[str]) -> tuple[datetime | No
     """The greatest import time in a landed table, and by load, newest first, the files with lines of that instant.
 
     No load brings a line from before the cursor that it started from. So loads are read from the
-    newest back, and only until one ends earlier. Each gives one row for each of its files.
+    newest back, and only until one holds an earlier line. Each gives one row for each of its files.
     """
     cursor, files = None, {}
     for path in reversed(landed_paths):
-        newest_by_file = dict(
+        spans = (
             spark.read.schema("import_time timestamp_ntz")
             .parquet(path, recursiveFileLookup=True)
             .groupBy("_metadata.file_path")
-            .agg(F.max("import_time"))
+            .agg(F.min("import_time").alias("oldest"), F.max("import_time").alias("newest"))
             .dropna()
             .collect()
         )
-        if not newest_by_file:
-            continue
-        cursor = cursor or max(newest_by_file.values())
-        if cursor not in newest_by_file.values():
+        cursor = cursor or max((span.newest for span in spans), default=None)
+        if at_cursor := [span.file_path for span in spans if span.newest == cursor]:
+            files[path] = at_cursor
+        if any(span.oldest < cursor for span in spans):
             break
-        files[path] = [file for file, newest in newest_by_file.items() if newest == cursor]
     return cursor, files
 
 
