@@ -7,10 +7,10 @@ written and read in parallel. No job here lets a password out: a table that has
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructType
 
@@ -208,6 +208,35 @@ def _newest_lines(lines: DataFrame, limit: int, tie_breakers: Sequence[str] = TI
     return number_rows(lines, order, "row_no", limit)
 
 
+def _newest_first(lines: DataFrame, tasks: int) -> DataFrame:
+    """The lines in order of import, newest first, cut into `tasks` partitions of about equal size.
+
+    `orderBy` would read all columns just to sample its bounds, and would send all lines of one import
+    time to one task. Here the bounds come from that column alone, and a time that spans several
+    tasks is dealt out among them.
+    """
+    seconds_ago = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("import_time")).cast("decimal(20,6)")
+    age = F.coalesce(seconds_ago.cast("double"), F.lit(math.inf))
+    quantiles = F.percentile_approx(age, [task / tasks for task in range(tasks)], 100 * tasks)
+    bounds = F.lit(lines.agg(quantiles).first()[0][1:]).cast("array<double>")
+
+    def count_bounds(is_before: Callable[[Column], Column]) -> Column:
+        def halve(low: Column, step: Column) -> Column:
+            return F.when(is_before(F.get(bounds, low + step - 1)), low + step).otherwise(low)
+
+        return F.aggregate(F.lit([1 << bit for bit in reversed(range(tasks.bit_length()))]), F.lit(0), halve)
+
+    first, last = count_bounds(lambda bound: bound < F.col("_age")), count_bounds(lambda bound: bound <= F.col("_age"))
+    task = first + F.pmod(F.hash(*TIE_BREAKERS).cast("long") + F.spark_partition_id(), last - first + 1).cast("int")
+    return (
+        lines.withColumn("_age", age)
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .drop("_age", "_task")
+        .sortWithinPartitions(F.desc_nulls_last("import_time"))
+    )
+
+
 def invoice_csv_export(
     spark: SparkSession,
     source_dir: str,
@@ -249,13 +278,7 @@ def invoice_csv_export(
             .drop("row_no")
         )
     else:
-        # `orderBy` would send all lines of one import time to one task. Where they came from splits them.
-        ordered = (
-            lines.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(tasks, F.desc_nulls_last("import_time"), "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(F.desc_nulls_last("import_time"))
-        )
+        ordered = _newest_first(lines, tasks)
     export = export_path(spark, target_dir, "invoice_lines", run_time)
     ordered.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", page_size).csv(export)
 
