@@ -73,6 +73,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def settle(step: DataFrame) -> DataFrame:
+    """Checkpoint one step of an iterative job in the shared folder, and free the shuffle files that led to it.
+
+    Nothing reads those files again, but Spark keeps them until a garbage collection happens to find
+    their plan. A job of many steps would then need the disk of all its shuffles at once.
+    """
+    ensure_checkpoint_dir(step.sparkSession)
+    saved = step.checkpoint()
+    step.rdd.cleanShuffleDependencies()
+    return saved
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """An unused path in the shared checkpoint folder. A job that is given no target writes there."""
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
