@@ -51,7 +51,8 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
-    Texts without words and rows without an id are in no group and stay. Of rows that share an id, the least stays.
+    Texts without words and rows without an id are in no group and stay. Of rows that share an id, only
+    the one whose text sorts first stays.
     """
     special = (
         jaccard_components(docs)
@@ -69,7 +70,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return kept
 
     repeated = docs.join(special.where(~F.col("is_copy")).select("doc_id"), "doc_id", "left_semi")
-    return kept.union(repeated.groupBy("doc_id").agg(F.min(F.struct(docs["*"])).alias("row")).select("row.*"))
+    first_row = F.min_by(F.struct(docs["*"]), F.struct("text", "lang", "source"))
+    return kept.union(repeated.groupBy("doc_id").agg(first_row.alias("row")).select("row.*"))
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
