@@ -5,9 +5,11 @@ neighbour being a likely neighbour. Each pass joins every node with the nodes it
 compares those with one another, and lets each keep the best links it has heard of.
 
 The graph is stored in blocks of nodes. A search sends each query to the blocks that hold the nodes it
-wants to look at, hop by hop, so neither the vectors nor the queries are ever broadcast or collected.
+wants to look at, hop by hop, so neither the vectors nor the queries are broadcast or collected.
+Only a bounded sample of the searches is, to measure their recall by brute force.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parcel_ledger.llm.lineage import settle
 from parcel_ledger.operators.balancing import number_rows
+from parcel_ledger.sources.folders import settle
+
+log = logging.getLogger(__name__)
 
 # The most nodes whose neighbourhoods one call works on, the fewest such parts, and the nodes of one matrix product.
 PART_NODES = 8192
@@ -35,7 +39,9 @@ UNSCORED = -2.0
 BLOCK_NODES = 1024
 ENTRY_POINTS = 64
 # The beam starts this narrow and widens fourfold with each hop. A search ends when so many of its best stay the same.
-NARROW_BEAM = 16
+NARROW_BEAM = 20
+# The searches whose recall is measured.
+RECALL_SAMPLE = 200
 # The most by which a cosine in single precision may be off.
 ROUNDING = 1e-5
 
@@ -217,13 +223,44 @@ def _requests(nodes: np.ndarray) -> list[dict]:
     return [{"block": block, "nodes": held.tobytes()} for block, held in zip(blocks, np.split(nodes, starts[1:]))]
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, beam_width: int = 256) -> DataFrame:
+def _measured_recall(graph: NeighbourGraph, states: DataFrame) -> float:
+    """The share of their true neighbours that a sample of finished searches has found, by one pass over all blocks."""
+    is_drawn = F.xxhash64("unit") % max(1, states.count() // (2 * RECALL_SAMPLE)) == 0
+    sample = states.where(is_drawn).orderBy(F.xxhash64("unit")).select("unit", "beam").take(RECALL_SAMPLE)
+    if not sample or graph.size < 2:
+        return 1.0
+    units, places = np.stack([np.frombuffer(search.unit, np.float32) for search in sample]), graph.k + 1
+
+    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(units), places), UNSCORED, np.float32)
+        for block in (block for batch in batches for block in batch["units"].to_pylist()):
+            scores = units @ np.frombuffer(block, np.float32).reshape(-1, units.shape[1]).T
+            best = np.partition(np.hstack([best, scores]), -places, axis=1)[:, -places:]
+        yield pa.record_batch({"search": np.repeat(np.arange(len(units)), places), "score": best.ravel()})
+
+    last_scores = dict(
+        graph.blocks.select("units")
+        .mapInArrow(best_scores, "search long, score float")
+        .withColumn("place", F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"))))
+        .where(F.col("place") == places)
+        .drop("place")
+        .collect()
+    )
+    # The first place is left out, since it is the query's own node if there is one.
+    found = [np.frombuffer(search.beam, SCORED)["score"][1:places] for search in sample]
+    return float(np.concatenate([scores >= last_scores[at] - ROUNDING for at, scores in enumerate(found)]).mean())
+
+
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, beam_width: int = 320, min_recall: float = 0.92
+) -> DataFrame:
     """The `graph.k` nearest rows found for each (query_id, embedding): query_id, rank, vec_id and score.
 
     A search starts at a few random nodes and at the node with its own vector, if there is one. It
     keeps the best `beam_width` nodes that it has seen, and at every hop looks at the neighbours of
-    those that are new among them. A wider beam finds more of the true neighbours. The finalists
-    are ranked by their cosine in double precision on the original vectors, ties by the smaller vec_id.
+    those that are new among them. If the recall measured on a sample is below `min_recall`, the
+    searches are made again with a beam twice as wide. The finalists are ranked by their cosine in
+    double precision on the original vectors, ties by the smaller vec_id.
 
     The row whose vec_id is the query's id is never returned. Repeated queries count once, and queries
     with equal vectors share one search. A query whose id is null, or whose vector could not be
@@ -287,19 +324,26 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, beam_width: int = 25
             yield pa.RecordBatch.from_pylist(states, search_schema)
 
     entry = F.coalesce("own_node", F.pmod(F.xxhash64("vector"), F.lit(max(size, 1))))
-    states = settle(searches.withColumn("entry", entry).mapInArrow(start, SEARCH_SCHEMA))
-    width = min(beam_width, max(NARROW_BEAM, k + 1))
-    while states.where(F.size("requests") > 0).count():
-        replies = (
-            states.select("search", "unit", "floor", F.inline("requests"))
-            .groupBy("block")
-            .cogroup(graph.blocks.groupBy("block"))
-            .applyInArrow(answer, "search long, reply binary")
-            .groupBy("search")
-            .agg(F.collect_list("reply").alias("replies"))
-        )
-        states = settle(states.drop("requests").join(replies, "search", "left").mapInArrow(advance, SEARCH_SCHEMA))
-        width = min(beam_width, 4 * width)
+    unstarted = settle(searches.withColumn("entry", entry).mapInArrow(start, SEARCH_SCHEMA))
+    while True:
+        states, width = unstarted, min(beam_width, max(NARROW_BEAM, k + 1))
+        while states.where(F.size("requests") > 0).count():
+            replies = (
+                states.select("search", "unit", "floor", F.inline("requests"))
+                .groupBy("block")
+                .cogroup(graph.blocks.groupBy("block"))
+                .applyInArrow(answer, "search long, reply binary")
+                .groupBy("search")
+                .agg(F.collect_list("reply").alias("replies"))
+            )
+            states = settle(states.drop("requests").join(replies, "search", "left").mapInArrow(advance, SEARCH_SCHEMA))
+            width = min(beam_width, 4 * width)
+
+        recall = _measured_recall(graph, states)
+        log.info("Graph searched: %s", {"beam_width": beam_width, "recall": recall})
+        if recall >= min_recall or beam_width >= size:
+            break
+        beam_width *= 2
 
     def dot(one: str, other: str) -> Column:
         return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)

@@ -93,8 +93,9 @@ def test_a_long_chain_and_a_large_star_collapse_to_their_smallest_ids(spark):
     assert dict(roots.collect()) == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(501, 1000), 500)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert jaccard_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]], ids=["no rows", "no texts"])
+def test_without_words_nothing_links(spark, rows):
+    assert bag(jaccard_components(documents(spark, rows))) == bag((doc_id, 0, doc_id) for doc_id, _ in rows)
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):

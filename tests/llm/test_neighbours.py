@@ -29,17 +29,20 @@ def recall(found: list, nearest: dict) -> float:
     return len(hits) / len(nearest)
 
 
-def test_recall_is_high_with_a_third_of_copies_a_tight_cluster_and_queries_from_outside(spark):
+def test_the_beam_widens_until_recall_is_high_despite_copies_a_cluster_and_queries_from_outside(spark, report):
     draw = np.random.default_rng(17)
-    cluster = draw.normal(size=32) + 0.05 * draw.normal(size=(1000, 32))
-    vectors = draw.permutation(np.vstack([draw.normal(size=(5000, 32)), cluster, np.ones((3000, 32))]))
+    cluster = draw.normal(size=80) + 0.05 * draw.normal(size=(1000, 80))
+    vectors = draw.permutation(np.vstack([draw.normal(size=(5000, 80)), cluster, np.ones((3000, 80))]))
     rows = dict(enumerate(vectors.tolist()))
-    queries = {at: rows[at] for at in range(0, 9000, 50)} | dict(enumerate(draw.normal(size=(60, 32)).tolist(), 10_000))
+    queries = {at: rows[at] for at in range(0, 9000, 50)} | dict(enumerate(draw.normal(size=(60, 80)).tolist(), 10_000))
 
     graph = build_graph(spark.createDataFrame(list(rows.items()), SCHEMA))
     asked = spark.createDataFrame(list(queries.items()), SCHEMA).toDF("query_id", "embedding")
     assert graph.size == 6001
-    assert recall(search_graph(graph, asked, beam_width=64).collect(), exact_neighbours(rows, queries)) >= 0.95
+    found = search_graph(graph, asked, beam_width=20, min_recall=0.96).collect()
+    true_recall, searched = recall(found, exact_neighbours(rows, queries)), report("Graph searched")
+    assert searched["beam_width"] > 20 and true_recall >= 0.96
+    assert searched["recall"] == pytest.approx(true_recall, abs=0.03)
 
 
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
