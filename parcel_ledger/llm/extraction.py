@@ -13,7 +13,7 @@ import random
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -67,23 +67,22 @@ PARTS = {
     "menu": Part("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination", "Home|About us|Contact|Next"),
     "header": Part("header", "header masthead topbar logo brand", "Log in|Skip to content"),
     "footer": Part("footer", "footer foot contentinfo copyright legal", "© All rights reserved.|Privacy policy|Terms"),
-    "sidebar": Part("aside", "sidebar side aside widget related popular trending", "Related|Read more|Most read"),
-    "notice": Part("dialog", "cookie cookies consent notice alert popup modal", "We use cookies.|Accept|Close"),
+    "sidebar": Part("aside", "sidebar side aside complementary widget widgets related popular", "Related|Read more"),
+    "notice": Part("dialog", "cookie cookies consent notice alert dialog popup modal", "We use cookies.|Accept|Close"),
     "advert": Part("aside", "ad ads advert advertisement banner promo sponsor sponsored", "Advertisement|Sponsored"),
     "form": Part("form", "form search newsletter subscribe signup login", "Subscribe|Sign up|Search|Email"),
     "sharing": Part("menu", "share sharing social tags", "Share|Follow us|Print"),
-    "comments": Part("section", "comments comment replies reply respond discussion", "Comments|Reply|says:|wrote:"),
+    "comments": Part("section", "comments comment commentlist replies reply discussion", "Comments|Reply|says:|wrote:"),
 }
 PATH_BITS = {name: 1 << bit for bit, name in enumerate([*sorted(BLOCK_TAGS), "a", "span", *(f".{p}" for p in PARTS)])}
 NAME_BITS = {name: PATH_BITS[f".{kind}"] for kind, part in PARTS.items() for name in part.names.split()}
-ARTICLE_BITS = PATH_BITS["article"] | PATH_BITS["main"]
 BOILERPLATE_BITS = sum(
     PATH_BITS[name]
     for name in (*"nav footer aside dialog form menu button".split(), *(f".{kind}" for kind in PARTS))
     if name not in (".article", ".header")
 )
 
-PLACE_FEATURES = 14
+PLACE_FEATURES = 15
 WORD_BUCKETS = 256
 INPUTS = 2 * len(PATH_BITS) + PLACE_FEATURES + WORD_BUCKETS
 EMBEDDING = 48
@@ -120,6 +119,11 @@ class Block(NamedTuple):
     place: tuple[float, ...]
 
 
+def is_marked_as_article(path: int) -> bool:
+    """Whether a tag path leads through an `article` element, and through nothing that is marked as another part."""
+    return bool(path & PATH_BITS["article"]) and not path & BOILERPLATE_BITS
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of visible text in a page, with references decoded and white space reduced to single spaces.
 
@@ -127,7 +131,7 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     element = root = Element("", None, 0, 0, 0, False, 0)
     open_elements: dict[str, list[Element]] = {}
-    leaves, runs, title = [], [], ""
+    elements, leaves, runs, title = [], [], [], ""
     holder, link_chars, turning_depth, after_break = None, 0, 0, False
 
     def end_block() -> None:
@@ -186,10 +190,30 @@ def leaf_blocks(page: str) -> list[Block]:
                     hidden = hidden or HIDING.search(attributes) is not None
                 element = Element(tag, element, element.depth + 1, own, element.path | own, hidden, len(leaves))
                 open_elements.setdefault(tag, []).append(element)
+                elements.append(element)
     end_block()
+    _clear_wrappers(elements, leaves)
     return _placed(leaves, title)
 
 
+def _clear_wrappers(elements: list[Element], leaves: list[tuple[str, Element, int, int]]) -> None:
+    """Take the marks of other parts off what wraps the headline and is an article, or holds most of the prose.
+
+    A form around the whole page, or a class such as sidebar-right, says nothing about the text inside.
+    """
+    prose_before = [0, *accumulate(len(text) - link_chars for text, _, link_chars, _ in leaves)]
+    wrapper = next((holder for _, holder, _, _ in reversed(leaves) if holder.tag == "h1"), None)
+    if wrapper is None or not wrapper.path & BOILERPLATE_BITS:
+        return
+    while wrapper:
+        prose = prose_before[min(wrapper.stop, len(leaves))] - prose_before[wrapper.first]
+        if wrapper.tag in ("article", "main") or 2 * prose > prose_before[-1]:
+            wrapper.own &= ~BOILERPLATE_BITS
+        wrapper = wrapper.parent
+    for element in elements:
+        element.path = element.parent.path | element.own
+
+
 def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Block]:
     """Describe where each leaf lies: against the leaf before it, the headline, and the element with the most prose."""
     if not leaves:
@@ -199,8 +223,6 @@ def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Blo
         parent.prose += len(text) - link_chars
     densest, siblings = max(parents, key=lambda parent: parent.prose), Counter(parents)
     headlines = [parent for (_, holder, _, _), parent in zip(leaves, parents) if holder.tag == "h1"]
-    # What lies around both the headline and the prose, such as a form that wraps the whole page, marks nothing off.
-    marks_off = BOILERPLATE_BITS & ~(densest.path & headlines[-1].path if headlines else 0)
 
     blocks, previous_depth = [], 0
     for number, ((text, holder, link_chars, turning_depth), parent) in enumerate(zip(leaves, parents)):
@@ -208,7 +230,8 @@ def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Blo
         place = (
             min(math.log(len(text)), 7) / 4,
             link_chars / len(text),
-            2 * bool(holder.path & marks_off),
+            2 * bool(holder.path & BOILERPLATE_BITS),
+            2 * is_marked_as_article(holder.path),
             text[-1] in ".!?",
             bool(title) and (title.startswith(opening) or opening.startswith(title)),
             min(previous_depth - turning_depth, 4) / 2,
@@ -352,7 +375,7 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     Its parts are marked by their own elements, by class names, or not at all. In the last case only
     the order and shape of the blocks tell them apart, which is what the recurrent layers are for.
     """
-    marking = draw.choice([(8, 2, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)])
+    marking, is_table = draw.choice([(8, 2, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)]), draw.random() < 0.12
 
     def run(fewest: int, most: int) -> str:
         start, count = draw.randrange(len(words)), round(fewest * (most / fewest) ** draw.random())
@@ -363,8 +386,9 @@ def compose_page(words: list[str], draw: random.Random) -> str:
         return draw.choice([run(fewest, most), run(fewest, most) + ".", f"{phrase} {run(fewest, most)}", phrase])
 
     def within(tags: str, inner: str) -> str:
-        tag = draw.choice(tags.split("|"))
-        return f"<{tag}>{inner}</{tag}>" if tag else inner
+        for tag in reversed(draw.choice(tags.split("|")).split()):
+            inner = f"{inner}<br><br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
+        return inner
 
     def maybe(chance: float, markup: str) -> str:
         return markup if draw.random() < chance else ""
@@ -372,12 +396,13 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     def part(kind: str, inner: str) -> str:
         tag, name = PARTS[kind].tag, draw.choice(PARTS[kind].names.split())
         own_name = f' id="{name}"' if kind == "comments" or draw.random() < 0.3 else ""
-        forms = [f"<{tag}{own_name}>{inner}</{tag}>", f'<div class="{name}">{inner}</div>', f"<div>{inner}</div>"]
+        plain_tag = "td" if is_table else "div"
+        forms = [f"<{tag}{own_name}>{inner}</{tag}>", f'<div class="{name}">{inner}</div>', within(plain_tag, inner)]
         return draw.choices(forms, marking)[0]
 
     def links(kind: str, most_words: int) -> str:
         items = [f"<a>{stock(kind, 1, most_words)}</a>" for _ in range(draw.randint(2, 6))]
-        in_a_row = draw.choice([" ", " | "]).join(items)
+        in_a_row = draw.choice([" ", " | ", "<br>"]).join(items)
         return draw.choice([within("ul", "<li>".join(["", *items])), within("|p", in_a_row)])
 
     def boilerplate(kind: str) -> str:
@@ -422,7 +447,7 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     def some(*chances: tuple[str, float]) -> str:
         return "".join(boilerplate(kind) for kind, chance in chances if draw.random() < chance)
 
-    headline, paragraph = run(1, 12), draw.choice(["p"] * 7 + ["div"])
+    headline, paragraph = run(1, 12), draw.choices(["p", "div", "div p", "br"], [14, 3, 2, 1])[0]
     body = "".join(passage() for _ in range(round(14 ** draw.random())))
     article = maybe(0.9, within("|||header|div", within("h1|h1|h1|h1|h2", ARTICLE_MARK + headline)))
     article += draw.choice([body, body, f"<div>{body}</div>", f'<div class="content">{body}</div>'])
@@ -432,19 +457,21 @@ def compose_page(words: list[str], draw: random.Random) -> str:
         article = part("article", article + some(("sharing", 0.2), ("footer", 0.05), ("comments", 0.1)))
     column = within("||main|div", some(("menu", 0.2)) + article + some(("sidebar", 0.2), ("comments", 0.5)))
     columns = [some(("sidebar", 0.25)), column, some(("sidebar", 0.5), ("advert", 0.2), ("form", 0.2))]
-    middle = draw.choices(["".join(columns), within("table", "<td>".join(["<tr>", *columns]))], [9, 1])[0]
-    middle = draw.choice([middle, middle, f"<div>{middle}</div>", f'<div id="main">{middle}</div>'])
     before = some(("notice", 0.3), ("header", 0.7), ("menu", 0.6), ("form", 0.1), ("advert", 0.4))
-    whole = before + middle + some(("footer", 0.9), ("notice", 0.15))
-    return f"<title>{headline}</title>" + within("body|body|", draw.choices([whole, within("form", whole)], [24, 1])[0])
+    middle, after = "".join(columns), some(("footer", 0.9), ("notice", 0.15))
+    if is_table:
+        rows = (before, "".join(within("td", one) for one in columns), after)
+        return f"<title>{headline}</title>" + within("body table", "".join(within("tr", row) for row in rows))
+    middle = draw.choice([middle, middle, f"<div>{middle}</div>", f'<div id="main">{middle}</div>'])
+    return maybe(0.8, f"<title>{headline}</title>") + within("body|body|body div|", before + middle + after)
 
 
 def fit_labeller(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, composed_pages: int = 1500, steps: int = 400
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, composed_pages: int = 2000, steps: int = 500
 ) -> BlockLabeller:
     """Train a labeller from up to `max_pages` pages of up to `max_page_bytes`, chosen by a hash of their html.
 
-    Sampled pages with an `article` or `main` element are labelled by their markup. The words of all
+    Sampled pages with an `article` element are labelled by their markup. The words of all
     of them fill `composed_pages` layouts whose labels are known. Without pages, the stock phrases do.
     """
     # Thinning first keeps every partition from sending its own `max_pages`.
@@ -457,10 +484,7 @@ def fit_labeller(
         .limit(max_pages)
     )
     sampled = [leaf_blocks(row.html) for row in sample.collect()]
-    labelled = [
-        (blocks, [bool(block.path & ARTICLE_BITS) and not block.path & BOILERPLATE_BITS for block in blocks])
-        for blocks in sampled
-    ]
+    labelled = [(blocks, [is_marked_as_article(block.path) for block in blocks]) for blocks in sampled]
     labelled = [(blocks, labels) for blocks, labels in labelled if any(labels)]
 
     words = [word for blocks in sampled for block in blocks for word in block.text.replace(ARTICLE_MARK, "").split()]
