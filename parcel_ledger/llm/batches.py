@@ -12,20 +12,22 @@ from pyspark.sql import SparkSession
 
 Model = TypeVar("Model")
 
-# The text that a task works on at once, and the words that a Python worker remembers between batches.
-BATCH_BYTES = 4 << 20
+# The words that a Python worker remembers. Each look-up goes over all of them, so it should be of this much text.
 CACHE_BYTES = 16 << 20
+LOOKUP_BYTES = 4 << 20
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds at most `BATCH_BYTES` of a text or list column besides its first row."""
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that each holds at most `max_bytes` of a text or list column besides its first row."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
         else:
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

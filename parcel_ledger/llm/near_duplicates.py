@@ -28,19 +28,21 @@ from parcel_ledger.llm.batches import bounded_batches, hashed_words
 from parcel_ledger.llm.lineage import settle
 from parcel_ledger.operators.balancing import number_rows
 
-# Signatures travel as packed columns, to buckets that one task sorts in memory.
-BUCKET_ENTRIES = 1_000_000
-ENTRY_TYPES = {
-    "home": np.uint32,
-    "signature": np.uint32,
-    "set_id": np.int64,
-    "segment": np.int32,
-    "in_lower_band": np.bool_,
-    "is_deletion": np.bool_,
-    "is_indexed": np.bool_,
-    "has_twin": np.bool_,
-}
-PARCEL_SCHEMA = "bucket long, " + ", ".join(f"{name} binary" for name in ENTRY_TYPES)
+# Signatures travel in parcels of packed entries, to buckets that one task sorts in memory.
+BUCKET_ENTRIES = 500_000
+ENTRY = np.dtype(
+    [
+        ("signature", np.uint32),
+        ("home", np.uint32),
+        ("set_id", np.int64),
+        ("in_lower_band", np.bool_),
+        ("is_deletion", np.bool_),
+        ("is_indexed", np.bool_),
+        ("has_twin", np.bool_),
+        ("segment", np.int32),
+    ]
+)
+PARCEL_SCHEMA = "bucket long, entries binary"
 ENTRY_SCHEMA = (
     "signature long, set_id long, segment int, in_lower_band boolean, is_deletion boolean, is_indexed boolean"
 )
@@ -179,27 +181,28 @@ def _parcels(entries: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     # The sort is stable, so that a set's entries stay together and compress well.
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bounds = np.append(np.flatnonzero(_opens_run(bucket[order])), len(order))
-    columns, parcels = {**entries, "home": home, "signature": signature, "has_twin": has_twin}, {}
-    for name, kind in ENTRY_TYPES.items():
-        values = columns[name].astype(kind, copy=False)[order]
-        buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-        parcels[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **parcels})
+    columns, packed = {**entries, "home": home, "signature": signature, "has_twin": has_twin}, np.empty(len(order), ENTRY)
+    for name in ENTRY.names:
+        packed[name] = columns[name][order]
+    buffers = [None, pa.py_buffer((bounds * ENTRY.itemsize).astype(np.int32)), pa.py_buffer(packed.view(np.uint8))]
+    parcels = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "entries": parcels})
 
 
 def _shared_entries(parcels: pa.Table) -> pa.Table:
     """Of the entries in one bucket, those whose signature two sets have, one of them as a whole segment."""
-    entries = {name: np.frombuffer(b"".join(parcels[name].to_numpy()), kind) for name, kind in ENTRY_TYPES.items()}
-    entries["signature"] = entries.pop("home").astype(np.int64) << 32 | entries["signature"]
-    order = np.argsort(entries["signature"])
-    runs = np.flatnonzero(_opens_run(entries["signature"][order]))
+    entries = np.frombuffer(b"".join(parcels["entries"].to_numpy()), ENTRY)
+    signatures = entries["home"].astype(np.int64) << 32 | entries["signature"]
+    order = np.argsort(signatures)
+    runs = np.flatnonzero(_opens_run(signatures[order]))
     owners = entries["set_id"][order]
     is_shared = np.minimum.reduceat(owners, runs) != np.maximum.reduceat(owners, runs)
     is_shared &= ~np.logical_and.reduceat(entries["is_deletion"][order], runs)
 
-    keep = entries.pop("has_twin").copy()
+    keep = entries["has_twin"].copy()
     keep[order[np.repeat(is_shared, np.diff(runs, append=len(order)))]] = True
-    return pa.table({name: values[keep] for name, values in entries.items()})
+    passed_on = ("set_id", "segment", "in_lower_band", "is_deletion", "is_indexed")
+    return pa.table({"signature": signatures[keep], **{name: entries[name][keep] for name in passed_on}})
 
 
 def _contested_sets(docs: DataFrame, originals: DataFrame, bands: SizeBands, shingle_words: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcel_ledger.llm.batches import WordCache, bounded_batches, cut_texts, loaded_per_worker
+from parcel_ledger.llm.batches import LOOKUP_BYTES, WordCache, bounded_batches, cut_texts, loaded_per_worker
 from parcel_ledger.sources.folders import ensure_checkpoint_dir, scratch_dir
 
 END_ID = 2
@@ -209,7 +209,7 @@ def pack_documents(
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         id_parts, count_parts, sentence_parts, total = [], [], [], 0
-        for batch in bounded_batches(shard.combine_chunks().to_batches(), "text"):
+        for batch in bounded_batches(shard.combine_chunks().to_batches(), "text", LOOKUP_BYTES):
             ids, counts, sentence_starts = encoder().encode(batch["text"], end_id)
             id_parts.append(ids)
             count_parts.append(counts)
@@ -275,7 +275,7 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", LOOKUP_BYTES):
             ids, counts, _ = encoder().encode(batch["text"], end_id)
             starts = np.append(0, np.cumsum(counts))
             yield pa.record_batch(
