@@ -15,8 +15,8 @@ looks up H + 1 such units, and it is free to choose those that bring the fewest
 A shingle is known by a 64-bit hash and a whole set by a 128-bit one. Signatures that collide only add candidates.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +47,10 @@ ENTRY_SCHEMA = (
     "signature long, set_id long, segment int, in_lower_band boolean, is_deletion boolean, is_indexed boolean"
 )
 
-# A tile is two blocks of candidates. Their shingles are compared so many cells of a matrix at a time.
-BLOCK_SHINGLES = 1 << 19
-MATRIX_CELLS = 1 << 22
+# A tile is two blocks of candidates, or one and the leaders of its hub. It is compared so many matrix cells at a time.
+BLOCK_SHINGLES = 1 << 18
+LEADERS = 16
+MATRIX_CELLS = 1 << 21
 
 # Up to this many keys of 8 bytes are broadcast to pick documents out of the corpus. More are joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -344,7 +345,7 @@ def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) ->
     return listed.select("hub", "set_id").union(probes.select("hub", "set_id")).distinct().join(reaches, "set_id")
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def spanning_links(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first of the sets that chains of exact similarity connect it with."""
     sizes = np.array([len(shingles) for shingles in sets])
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -369,59 +370,77 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _verify(
-    candidates: DataFrame, sets: DataFrame, percent: int, block_sets: int, first_blocks: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Compare each hub's candidates with its `first_blocks` blocks, or with all. Gives the links and the blocks.
+def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (high, low) that connect all similar sets within each tile. `tiles` has rows of hub, tile and set_id."""
+
+    def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        for _, members in groupby((row for batch in columns for row in zip(*batch)), key=lambda row: row[:2]):
+            _, _, doc_ids, shingles = zip(*members)
+            high = np.array(doc_ids)
+            low = high[spanning_links(shingles, percent)]
+            if (high != low).any():
+                yield pa.record_batch({"high": high[high != low], "low": low[high != low]})
+
+    return (
+        tiles.join(sets, "set_id")
+        .select("hub", "tile", "doc_id", "shingles")
+        .repartition("hub", "tile")
+        .sortWithinPartitions("hub", "tile", "doc_id")
+        .mapInArrow(verify_tiles, "high long, low long")
+        .distinct()
+    )
+
 
-    Candidates are sorted by `component`, and the most typical come first. Two blocks make no tile
-    if they lie in one component, or if no set of either is within reach of the other's.
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Deal each hub's members into its `blocks` tiles. A small hub is one tile, and is then done.
+
+    In a large hub the most typical members join every tile, which connects most of a group of near copies.
+    """
+    size, rank = F.col("n_shingles"), F.col("rank")
+    typical_first = Window.partitionBy("hub").orderBy(size / F.col("reach"), "set_id")
+    leaders = (
+        members.where(F.col("blocks") > 1)
+        .withColumn("rank", F.row_number().over(typical_first))
+        .where((rank <= LEADERS) & ((rank - 1) * size <= BLOCK_SHINGLES))
+        .select("hub", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("tile"))
+    )
+    return members.select("hub", "set_id", F.pmod(F.xxhash64("set_id"), "blocks").alias("tile")).union(leaders)
+
+
+def _remaining_tiles(members: DataFrame, block_sets: int) -> DataFrame:
+    """Sort each hub's members into blocks by the `root` found so far, and pair the blocks that may hold a new link.
+
+    Two blocks make no tile if they lie in one component, or if no set of either is within reach of the other's.
     """
     size = F.col("n_shingles")
     block_rows = F.pow(2, F.floor(F.log2(F.greatest(F.lit(1), F.least(F.lit(block_sets), BLOCK_SHINGLES / size)))))
-    placed = number_rows(candidates, ["hub", "component", size / F.col("reach"), "set_id"], "position").withColumn(
+    placed = number_rows(members, ["hub", "root", size / F.col("reach"), "set_id"], "position").withColumn(
         "block", F.col("position") - F.col("position") % block_rows.cast("long")
     )
+    has_one_root = (F.min("root") == F.max("root")) & (F.count("root") == F.count("*"))
     blocks = settle(
-        placed.groupBy("hub", "block")
-        .agg(
+        placed.groupBy("hub", "block").agg(
             F.min(F.when(F.col("reach") >= size, size)).alias("smallest"),
             F.max("reach").alias("reach"),
-            F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
+            F.when(has_one_root, F.min("root")).alias("root"),
         )
-        .withColumn("rank", F.row_number().over(Window.partitionBy("hub").orderBy("block")))
     )
 
     one, other = F.col("one"), F.col("other")
-    leading = blocks if first_blocks is None else blocks.where(F.col("rank") <= first_blocks)
     tiles = (
-        leading.select("hub", F.struct("*").alias("one"))
+        blocks.select("hub", F.struct("*").alias("one"))
         .join(blocks.select("hub", F.struct("*").alias("other")), "hub")
-        .where(one["rank"] <= other["rank"])
+        .where(one["block"] <= other["block"])
         .where((one["smallest"] <= other["reach"]) | (other["smallest"] <= one["reach"]))
-        .where(F.coalesce(one["component"] != other["component"], F.lit(True)))
-        .select("hub", F.array_distinct(F.array(one["block"], other["block"])).alias("tile"))
-        .withColumn("block", F.explode("tile"))
-    )
-
-    # Blocks are ranges of one numbering, so many small hubs share a tile.
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("hub", "ascending"), ("doc_id", "ascending")])
-        doc_ids, shingles = tile["doc_id"].to_numpy(), tile["shingles"].to_numpy()
-        bounds = [*np.flatnonzero(_opens_run(tile["hub"].to_numpy())), len(tile)]
-        roots = [start + spanning_links(list(shingles[start:stop]), percent) for start, stop in pairwise(bounds)]
-        links = np.unique(np.stack([doc_ids, doc_ids[np.concatenate(roots)]]), axis=1)
-        return pa.table(dict(zip(("high", "low"), links[:, links[0] != links[1]])))
-
-    links = (
-        placed.select("hub", "block", "set_id")
-        .join(tiles, ["hub", "block"])
-        .join(sets, "set_id")
-        .select("tile", "hub", "doc_id", "shingles")
-        .groupBy("tile")
-        .applyInArrow(verify_tile, "high long, low long")
+        .where(F.coalesce(one["root"] != other["root"], F.lit(True)))
+        .select(
+            "hub",
+            F.concat_ws(" ", one["block"], other["block"]).alias("tile"),
+            F.explode(F.array_distinct(F.array(one["block"], other["block"]))).alias("block"),
+        )
     )
-    return links, blocks
+    return placed.join(tiles, ["hub", "block"]).select("hub", "set_id", "tile")
 
 
 def merge_links(links: DataFrame) -> DataFrame:
@@ -494,21 +513,15 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     sets = _contested_sets(docs.where(has_id), originals, bands, shingle_words)
     candidates = settle(_candidate_groups(sets, _reaches(sets, percent), bands))
 
-    # Two blocks hold all of a small hub, and the typical members of a large one, which link most of the others.
-    unlinked = candidates.withColumn("component", F.lit(None).cast("long"))
-    links, blocks = _verify(unlinked, sets, percent, block_sets, first_blocks=2)
+    share_of_block = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / BLOCK_SHINGLES)
+    hubs = settle(candidates.groupBy("hub").agg(F.ceil(F.sum(share_of_block)).alias("blocks")))
+    links = _verify(_first_tiles(candidates.join(hubs, "hub")), sets, percent)
     roots = merge_links(copies.union(links))
 
-    # In the larger hubs, whatever is not yet in one component is compared as well.
-    large_hubs = blocks.where(F.col("rank") == 3).select("hub")
+    large_hubs = hubs.where(F.col("blocks") > 1)
     if large_hubs.count():
-        crowded = (
-            candidates.join(large_hubs, "hub")
-            .join(roots.toDF("doc_id", "root"), "doc_id", "left")
-            .withColumn("component", F.coalesce("root", "doc_id"))
-        )
-        links, _ = _verify(crowded, sets, percent, block_sets, first_blocks=None)
-        roots = merge_links(roots.union(links))
+        crowded = candidates.join(large_hubs, "hub").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        roots = merge_links(roots.union(_verify(_remaining_tiles(crowded, block_sets), sets, percent)))
 
     return rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
