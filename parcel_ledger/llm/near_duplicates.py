@@ -68,7 +68,8 @@ WITH RECURSIVE texts AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
@@ -144,7 +145,8 @@ class SizeBands:
         own_band = np.searchsorted(self.lows, sizes, side="right") - 1
         lower_band = np.searchsorted(self.lows, -(-sizes * self.percent // 100), side="right") - 1
         all_shingles, parts = np.concatenate(sets), []
-        for in_lower_band, band, takes_part in ((False, own_band, sizes > 0), (True, lower_band, lower_band < own_band)):
+        for in_lower_band, band in ((False, own_band), (True, lower_band)):
+            takes_part = band < own_band if in_lower_band else sizes > 0
             counts = np.array(self.segments)[band] * takes_part
             first_cell = np.cumsum(counts) - counts
             owner = np.repeat(np.arange(len(sets)), counts)
@@ -158,8 +160,8 @@ class SizeBands:
             parts.append((sums, owner, segment, in_lower_band, False))
             if with_deletions:
                 parts.append((sums[cell] - shingles, owner[cell], segment[cell], in_lower_band, True))
-        columns = zip(*(np.broadcast_arrays(*part) for part in parts))
-        return dict(zip(("signature", "owner", "segment", "in_lower_band", "is_deletion"), map(np.concatenate, columns)))
+        columns = map(np.concatenate, zip(*(np.broadcast_arrays(*part) for part in parts)))
+        return dict(zip(("signature", "owner", "segment", "in_lower_band", "is_deletion"), columns))
 
 
 def _parcels(entries: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -167,7 +169,8 @@ def _parcels(entries: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
 
     Only the first entry of a signature, a whole segment if there is one, goes to the signature's home
     bucket. Its twins are known to be shared already and are spread by their set, so that a
-    signature held by a third of the corpus brings its bucket one entry per batch.
+    signature held by a third of the corpus brings its bucket one entry per batch. A task that is
+    run again must therefore see the same batches: callers sort their partitions.
     """
     hashed = _scrambled(entries["signature"])
     home, signature = ((hashed >> 32) * buckets >> 32).view(np.int64), hashed.astype(np.uint32)
@@ -182,7 +185,8 @@ def _parcels(entries: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     # The sort is stable, so that a set's entries stay together and compress well.
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bounds = np.append(np.flatnonzero(_opens_run(bucket[order])), len(order))
-    columns, packed = {**entries, "home": home, "signature": signature, "has_twin": has_twin}, np.empty(len(order), ENTRY)
+    columns = {**entries, "home": home, "signature": signature, "has_twin": has_twin}
+    packed = np.empty(len(order), ENTRY)
     for name in ENTRY.names:
         packed[name] = columns[name][order]
     buffers = [None, pa.py_buffer((bounds * ENTRY.itemsize).astype(np.int32)), pa.py_buffer(packed.view(np.uint8))]
@@ -229,7 +233,8 @@ def _contested_sets(docs: DataFrame, originals: DataFrame, bands: SizeBands, shi
 
     largest_partner = F.floor(F.col("n_shingles") * 100 / bands.percent)
     contested = settle(
-        docs.select("text")
+        docs.sortWithinPartitions("row_key")
+        .select("text")
         .mapInArrow(segment_parcels, PARCEL_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_shared_entries, ENTRY_SCHEMA)
@@ -293,6 +298,7 @@ def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) ->
     entries = settle(
         sets.select("set_id", "shingles")
         .join(reaches, "set_id")
+        .sortWithinPartitions("set_id")
         .mapInArrow(neighbourhood_parcels, PARCEL_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_shared_entries, ENTRY_SCHEMA)
@@ -308,7 +314,8 @@ def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) ->
     )
 
     def lookups(among_deletions: bool, condition: Column) -> Column:
-        return F.collect_list(F.when(condition, F.struct("signature", F.lit(among_deletions).alias("is_deletion"), "hub")))
+        lookup = F.struct("signature", F.lit(among_deletions).alias("is_deletion"), "hub")
+        return F.collect_list(F.when(condition, lookup))
 
     # A segment's first unit finds equal segments. Its second finds those with one shingle more or one
     # less, and counts only with the first, so a cheap second unit is priced at the mean of both.
