@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.batches import bounded_batches, hashed_words
-from parcel_ledger.llm.lineage import settle
 from parcel_ledger.operators.balancing import number_rows
+from parcel_ledger.sources.folders import settle
 
 # Signatures travel in parcels of packed entries, to buckets that one task sorts in memory.
 BUCKET_ENTRIES = 500_000
@@ -418,7 +418,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, block_sets: int) -> DataFrame:
     """Sort each hub's members into blocks by the `root` found so far, and pair the blocks that may hold a new link.
 
-    Two blocks make no tile if they lie in one component, or if no set of either is within reach of the other's.
+    Two blocks make no tile if they lie in one component, or if no set of either is within reach of the
+    other's. Only blocks outside the hub's main component look for such pairs.
     """
     size = F.col("n_shingles")
     block_rows = F.pow(2, F.floor(F.log2(F.greatest(F.lit(1), F.least(F.lit(block_sets), BLOCK_SHINGLES / size)))))
@@ -426,19 +427,23 @@ def _remaining_tiles(members: DataFrame, block_sets: int) -> DataFrame:
         "block", F.col("position") - F.col("position") % block_rows.cast("long")
     )
     has_one_root = (F.min("root") == F.max("root")) & (F.count("root") == F.count("*"))
+    main_root = F.mode("root").over(Window.partitionBy("hub"))
     blocks = settle(
-        placed.groupBy("hub", "block").agg(
+        placed.groupBy("hub", "block")
+        .agg(
             F.min(F.when(F.col("reach") >= size, size)).alias("smallest"),
             F.max("reach").alias("reach"),
             F.when(has_one_root, F.min("root")).alias("root"),
         )
+        .withColumn("is_main", F.coalesce(F.col("root") == main_root, F.lit(False)))
     )
 
     one, other = F.col("one"), F.col("other")
     tiles = (
-        blocks.select("hub", F.struct("*").alias("one"))
+        blocks.where(~F.col("is_main"))
+        .select("hub", F.struct("*").alias("one"))
         .join(blocks.select("hub", F.struct("*").alias("other")), "hub")
-        .where(one["block"] <= other["block"])
+        .where(other["is_main"] | (one["block"] <= other["block"]))
         .where((one["smallest"] <= other["reach"]) | (other["smallest"] <= one["reach"]))
         .where(F.coalesce(one["root"] != other["root"], F.lit(True)))
         .select(
