@@ -1,5 +1,7 @@
 """Work on whole Arrow batches of text that several operators do inside their tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -17,11 +19,19 @@ CACHE_BYTES = 16 << 20
 LOOKUP_BYTES = 4 << 20
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and its allocators would keep the peak of every job that it has run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches so that each holds at most `max_bytes` of a text or list column besides its first row."""
     for batch in batches:
+        _return_free_memory()
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
