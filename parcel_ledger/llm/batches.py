@@ -17,6 +17,8 @@ Model = TypeVar("Model")
 # The words that a Python worker remembers. Each look-up goes over all of them, so it should be of this much text.
 CACHE_BYTES = 16 << 20
 LOOKUP_BYTES = 4 << 20
+# The new words that are held as Python objects at once.
+COMPUTED_WORDS = 10_000
 
 
 def _return_free_memory() -> None:
@@ -97,7 +99,7 @@ def loaded_per_worker(spark: SparkSession, load: Callable[[bytes], Model], defin
 class WordCache:
     """Remembers what an expensive function gave for each word, so that it sees each distinct word once.
 
-    When the cache is full it keeps the older half, which holds the common words.
+    It gets new words in sorted order. When the cache is full it keeps the older half, which holds the common words.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType):
@@ -111,9 +113,18 @@ class WordCache:
         while known.nbytes > CACHE_BYTES:
             known, results = known[: len(known) // 2], results[: len(known) // 2]
 
-        # Codes are given in order of appearance: known words keep their places, and new ones follow.
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new_words = coded.dictionary[len(known) :].to_numpy(zero_copy_only=False).tolist()
-        results = pa.concat_arrays([results, pa.array(self.compute(new_words), results.type)])
-        self.words, self.results = coded.dictionary, results
-        return results.take(coded.indices[len(known) :])
+        # The known words are looked up among the batch's, and not the other way about, which keeps the hash table small.
+        coded = words.dictionary_encode()
+        codes = pc.index_in(known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(coded.dictionary.take(new)).to_numpy()]
+        places[new] = len(known) + np.arange(len(new))
+        new_words = coded.dictionary.take(new)
+        parts = (new_words[start : start + COMPUTED_WORDS] for start in range(0, len(new), COMPUTED_WORDS))
+        computed = (self.compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
+        results = pa.concat_arrays([results, *(pa.array(values, results.type) for values in computed)])
+        self.words, self.results = pa.concat_arrays([known, new_words]), results
+        return results.take(places[coded.indices.to_numpy()])
