@@ -31,6 +31,8 @@ MAX_STRENGTH = 100.0
 
 PAIRS_PER_DOCUMENT = 4
 MAX_NEWTON_STEPS = 25
+# The pairs are worked on in this many parts, so that they are never held twice.
+PAIR_PARTS = 8
 
 
 class Ranker(NamedTuple):
@@ -78,8 +80,11 @@ def fit_preferences(differences: np.ndarray, ridge: float) -> np.ndarray:
     for _ in range(MAX_NEWTON_STEPS):
         upset = (1 - np.tanh(differences @ weights.astype(differences.dtype) / 2)) / 2
         gradient = ridge * weights - upset @ differences / len(differences)
-        weighted = differences * np.sqrt(upset * (1 - upset))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted / len(differences) + ridge * np.eye(len(weights)), gradient)
+        curvature = ridge * np.eye(len(weights))
+        for rows in np.array_split(np.arange(len(differences)), PAIR_PARTS):
+            weighted = differences[rows] * np.sqrt(upset[rows] * (1 - upset[rows]))[:, None]
+            curvature += weighted.T @ weighted / len(differences)
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
         if step @ gradient < 1e-8:
             break
@@ -157,7 +162,10 @@ def fit_ranker(
     preferred, other = (
         random.choice(np.flatnonzero(side), PAIRS_PER_DOCUMENT * len(features)) for side in (is_good, ~is_good)
     )
-    weights = fit_preferences(features[preferred] - features[other], ridge)
+    differences = features[preferred]
+    for rows in np.array_split(np.arange(len(differences)), PAIR_PARTS):
+        differences[rows] -= features[other[rows]]
+    weights = fit_preferences(differences, ridge)
 
     histogram = docs.select(F.floor(_strength(weights) / STRENGTH_STEP).alias("bin")).groupBy("bin").count().collect()
     bins, counts = np.array(sorted(histogram)).T
