@@ -6,6 +6,7 @@ the `tokenizers` library without added special tokens, followed by an end id for
 
 import json
 import os
+import re
 import string
 import zlib
 from collections import deque
@@ -31,6 +32,11 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 SENTENCE_STOPS = b".!?"
 
+# A word that neither kind of split divides, and that Unicode normalisation leaves as it is.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary writes the bytes that don't print as the characters from U+0100 on.
+BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 # Packing shards grow rather than exceed this number, so that the list of their first ids stays under 8 MB.
 MAX_SHARDS = 1_000_000
 # A sequence id holds its shard above this many bits of position.
@@ -60,13 +66,26 @@ class WordEncoder:
         special_leads = b"".join(token["content"].encode()[:1] for token in settings["added_tokens"])
         byte = np.arange(256)
         self.splits_words = _splits_words(settings)
+        normalizer = self.tokenizer.normalizer
+        self.lowers_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.drops_spaces = self.splits_words and not self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")
         self.is_space = np.isin(byte, list(string.whitespace.encode()))
         self.is_letter = np.isin(byte, list(string.ascii_letters.encode()))
         self.is_mark = np.isin(byte, list(set(string.punctuation.encode()) - set(special)))
         self.opens_word = (byte > ord(" ")) & ~np.isin(byte, list(WIDE_SPACE_LEADS + special_leads))
 
     def merge(self, words: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        """The ids of each word. Plain ones go straight to the merges, which takes a quarter of the time."""
+        merges, encoded = self.tokenizer.model, []
+        for word in words:
+            if self.splits_words and PLAIN_WORD.fullmatch(word):
+                word = word.lower() if self.lowers_case else word
+                word = word.lstrip(" ") if self.drops_spaces else word
+                symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                encoded.append([token.id for token in merges.tokenize(symbols)])
+            else:
+                encoded.append(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return encoded
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data), bool)
@@ -103,10 +122,10 @@ def _splits_words(settings: dict) -> bool:
     return (
         all(step in local_steps for step in normalizer.get("normalizers", [normalizer]))
         and (first == by_pattern or (first.get("type") == "ByteLevel" and first.get("use_regex", True)))
-        and all(step["type"] == "ByteLevel" for step in others)
+        and [step["type"] for step in others] == (["ByteLevel"] if first == by_pattern else [])
         and not any(step.get("add_prefix_space") for step in (first, *others))
         and not any(token[flag] for token in settings["added_tokens"] for flag in context_flags)
-        and not any(character.isspace() for token in settings["added_tokens"] for character in token["content"])
+        and all(re.fullmatch(r"[^\w\s]\S*", token["content"]) for token in settings["added_tokens"])
     )
 
 

@@ -54,6 +54,7 @@ def test_encoding_word_by_word_gives_the_librarys_ids_with_a_cache_that_overflow
     monkeypatch.setattr(batches, "CACHE_BYTES", 2000)
     encoder, texts = WordEncoder(Path(tokenizer_path(name)).read_bytes()), ODD_TEXTS + jumbled_texts(6000)
     assert encoder.splits_words
+    texts += [f"{chr(code)} a{chr(code)}b {chr(code) * 3}" for code in range(0x180)]
     for part in (texts[:1], texts[1:2], texts[2:3000], texts[3000:]):
         ids, counts, _ = encoder.encode(pa.array(["sliced off", *part], pa.string())[1:], 2)
         assert [one.tolist() for one in np.split(ids, np.cumsum(counts)[:-1])] == library_ids(name, part)
