@@ -14,9 +14,6 @@ from pyspark.sql import SparkSession
 
 Model = TypeVar("Model")
 
-# The words that a Python worker remembers. Each look-up goes over all of them, so it should be of this much text.
-CACHE_BYTES = 16 << 20
-LOOKUP_BYTES = 4 << 20
 # The new words that are held as Python objects at once.
 COMPUTED_WORDS = 10_000
 
@@ -33,7 +30,6 @@ def bounded_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches so that each holds at most `max_bytes` of a text or list column besides its first row."""
     for batch in batches:
-        _return_free_memory()
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
@@ -41,6 +37,7 @@ def bounded_batches(
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
+            _return_free_memory()
             yield batch.slice(start, stop - start)
 
 
@@ -100,20 +97,22 @@ class WordCache:
     """Remembers what an expensive function gave for each word, so that it sees each distinct word once.
 
     It gets new words in sorted order. When the cache is full it keeps the older half, which holds the common words.
+    A look-up goes over all the words held, so it should be of about `batch_bytes` of text.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType):
+    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType, max_bytes: int = 16 << 20):
         self.compute = compute
+        self.max_bytes, self.batch_bytes = max_bytes, max_bytes // 4
         self.words = pa.array([], pa.large_string())
         self.results = pa.array([], result_type)
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The result for each of the words."""
         known, results = self.words, self.results
-        while known.nbytes > CACHE_BYTES:
+        while known.nbytes > self.max_bytes:
             known, results = known[: len(known) // 2], results[: len(known) // 2]
 
-        # The known words are looked up among the batch's, and not the other way about, which keeps the hash table small.
+        # The known words are looked up among the batch's, not the other way about, which keeps the hash table small.
         coded = words.dictionary_encode()
         codes = pc.index_in(known, coded.dictionary)
         places = np.full(len(coded.dictionary), -1)

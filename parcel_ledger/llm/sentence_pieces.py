@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-from parcel_ledger.llm.batches import LOOKUP_BYTES, WordCache, bounded_batches, cut_texts, loaded_per_worker
+from parcel_ledger.llm.batches import WordCache, bounded_batches, cut_texts, loaded_per_worker
 
 WORD_MARK = "▁"
 
@@ -175,7 +175,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     counter = loaded_per_worker(docs.sparkSession, TokenCounter, Path(model_path).read_bytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", LOOKUP_BYTES):
+        for batch in bounded_batches(batches, "text", counter().cache.batch_bytes):
             counts = counter().count(batch["text"])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
@@ -195,7 +195,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     encoder = loaded_per_worker(docs.sparkSession, ViterbiEncoder, Path(model_path).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", LOOKUP_BYTES):
+        for batch in bounded_batches(batches, "text", encoder().cache.batch_bytes):
             yield batch.append_column("token_ids", encoder().encode(batch["text"]))
 
     docs = docs.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))

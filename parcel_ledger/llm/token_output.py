@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcel_ledger.llm.batches import LOOKUP_BYTES, WordCache, bounded_batches, cut_texts, loaded_per_worker
+from parcel_ledger.llm.batches import WordCache, bounded_batches, cut_texts, loaded_per_worker
 from parcel_ledger.sources.folders import ensure_checkpoint_dir, scratch_dir
 
 END_ID = 2
@@ -59,7 +59,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = WordCache(self.merge, pa.list_(pa.int32()))
+        self.cache = WordCache(self.merge, pa.list_(pa.int32()), max_bytes=8 << 20)
 
         settings = json.loads(definition)
         special = "".join(token["content"] for token in settings["added_tokens"]).encode()
@@ -228,7 +228,7 @@ def pack_documents(
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         id_parts, count_parts, sentence_parts, total = [], [], [], 0
-        for batch in bounded_batches(shard.combine_chunks().to_batches(), "text", LOOKUP_BYTES):
+        for batch in bounded_batches(shard.combine_chunks().to_batches(), "text", encoder().cache.batch_bytes):
             ids, counts, sentence_starts = encoder().encode(batch["text"], end_id)
             id_parts.append(ids)
             count_parts.append(counts)
@@ -294,7 +294,7 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in bounded_batches(batches, "text", LOOKUP_BYTES):
+        for batch in bounded_batches(batches, "text", encoder().cache.batch_bytes):
             ids, counts, _ = encoder().encode(batch["text"], end_id)
             starts = np.append(0, np.cumsum(counts))
             yield pa.record_batch(

@@ -14,7 +14,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcel_ledger.llm import batches
 from parcel_ledger.llm.token_output import (
     WordEncoder,
     cheapest_cuts,
@@ -50,10 +49,10 @@ def odd_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
-def test_encoding_word_by_word_gives_the_librarys_ids_with_a_cache_that_overflows(name, monkeypatch):
-    monkeypatch.setattr(batches, "CACHE_BYTES", 2000)
+def test_encoding_word_by_word_gives_the_librarys_ids_with_a_cache_that_overflows(name):
     encoder, texts = WordEncoder(Path(tokenizer_path(name)).read_bytes()), ODD_TEXTS + jumbled_texts(6000)
     assert encoder.splits_words
+    encoder.cache.max_bytes = 2000
     texts += [f"{chr(code)} a{chr(code)}b {chr(code) * 3}" for code in range(0x180)]
     for part in (texts[:1], texts[1:2], texts[2:3000], texts[3000:]):
         ids, counts, _ = encoder.encode(pa.array(["sliced off", *part], pa.string())[1:], 2)
