@@ -22,12 +22,20 @@ from parcel_ledger.sources.folders import scratch_dir
 # Up to this many keys of fixed size are broadcast, which spares the texts a shuffle. More are joined by one.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# By default Spark sends Python 10,000 rows at a time. With whole documents, the buffers for that take hundreds of
+# megabytes outside an executor's heap, which stay with it through all five stages.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranker, trained on the labels in `sf_dir`, scores below its threshold.
 
     Each row is judged by its own text, also a null or empty one. Without labels of both kinds, all stay.
+    As the first stage, it also limits the session's Arrow batches, unless a limit has been set.
     """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     ranker = fit_ranker(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_score(ranker) >= THRESHOLD_SCORE)
 
