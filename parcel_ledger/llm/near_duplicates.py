@@ -404,12 +404,12 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
     In a large hub the most typical members join every tile, which connects most of a group of near copies.
     """
-    size, rank = F.col("n_shingles"), F.col("rank")
-    typical_first = Window.partitionBy("hub").orderBy(size / F.col("reach"), "set_id")
+    size = F.col("n_shingles")
+    seats = F.least(F.lit(LEADERS), F.ceil(BLOCK_SHINGLES / size))
     leaders = (
         members.where(F.col("blocks") > 1)
-        .withColumn("rank", F.row_number().over(typical_first))
-        .where((rank <= LEADERS) & ((rank - 1) * size <= BLOCK_SHINGLES))
+        .groupBy("hub", "blocks", F.pmod(F.hash("set_id"), seats))
+        .agg(F.min_by("set_id", F.struct(size / F.col("reach"), "set_id")).alias("set_id"))
         .select("hub", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("tile"))
     )
     return members.select("hub", "set_id", F.pmod(F.xxhash64("set_id"), "blocks").alias("tile")).union(leaders)
