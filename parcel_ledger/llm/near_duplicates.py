@@ -527,12 +527,13 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
     share_of_block = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / BLOCK_SHINGLES)
     hubs = settle(candidates.groupBy("hub").agg(F.ceil(F.sum(share_of_block)).alias("blocks")))
-    links = _verify(_first_tiles(candidates.join(hubs, "hub")), sets, percent)
-    roots = merge_links(copies.union(links))
+    # Settled by itself, this join can be split at a huge hub, which an aggregate by hub on top of it would prevent.
+    members = settle(candidates.join(hubs, "hub"))
+    roots = merge_links(copies.union(_verify(_first_tiles(members), sets, percent)))
 
-    large_hubs = hubs.where(F.col("blocks") > 1)
-    if large_hubs.count():
-        crowded = candidates.join(large_hubs, "hub").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    crowded = members.where(F.col("blocks") > 1)
+    if crowded.count():
+        crowded = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         roots = merge_links(roots.union(_verify(_remaining_tiles(crowded, block_sets), sets, percent)))
 
     return rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
