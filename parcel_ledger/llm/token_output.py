@@ -37,12 +37,17 @@ PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # A byte-level vocabulary writes the bytes that don't print as the characters from U+0100 on.
 BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-# Packing shards grow rather than exceed this number, so that the list of their first ids stays under 8 MB.
+# Packing shards grow rather than exceed this number. Repeated ids add at most twice as many, so the list of
+# the shards' first ids stays under 24 MB.
 MAX_SHARDS = 1_000_000
+# Where rows without an id stand in the order of the ids.
+MISSING_ID = -(1 << 63)
 # A sequence id holds its shard above this many bits of position.
 SEQUENCE_BITS = 32
 # Inside a sentence, a cut may fall after every so many tokens.
 TRUNCATION_STEP = 64
+# So many characters of a text choose its file among those of its id.
+RANGE_KEY_CHARS = 64
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -157,11 +162,12 @@ def _first_ids_of_shards(docs: DataFrame, shard_bytes: int) -> np.ndarray:
     """The ids that divide the documents, in id order, into runs of about `shard_bytes` of text.
 
     They come from exact running sizes, so they depend neither on partitioning nor on gaps between ids.
+    An id whose rows overfill a shard is listed once more for each shard that they need.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = (
-        docs.groupBy("doc_id")
-        .agg(F.sum(F.octet_length("text") + 1).alias("size"))
+        docs.groupBy(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("doc_id"))
+        .agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows"))
         .repartitionByRange("doc_id")
         .withColumn("range", F.spark_partition_id())
         .checkpoint()
@@ -179,14 +185,16 @@ def _first_ids_of_shards(docs: DataFrame, shard_bytes: int) -> np.ndarray:
     )
     bytes_before = F.col("before") + F.sum("size").over(Window.partitionBy("range").orderBy("doc_id")) - F.col("size")
     shard_size = F.greatest(F.lit(shard_bytes), F.ceil(F.col("all") / MAX_SHARDS))
+    sizes = sizes.join(F.broadcast(ranges), "range")
     first_ids = (
-        sizes.join(F.broadcast(ranges), "range")
-        .select("doc_id", F.floor(bytes_before / shard_size).alias("shard"))
+        sizes.select("doc_id", F.floor(bytes_before / shard_size).alias("shard"))
         .groupBy("shard")
         .agg(F.min("doc_id").alias("doc_id"))
-        .dropna()
+        .drop("shard")
     )
-    return np.sort(first_ids.toArrow()["doc_id"].to_numpy())
+    own_shards = F.least("rows", F.ceil(F.col("size") / shard_size)).cast("int")
+    hot_ids = sizes.where(own_shards > 1).select(F.explode(F.array_repeat("doc_id", own_shards)))
+    return np.sort(first_ids.union(hot_ids).toArrow()["doc_id"].to_numpy())
 
 
 def pack_documents(
@@ -211,7 +219,9 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long text spans as many sequences as it needs.
     Rows with the same id are all packed, in the order of their texts; rows without an id come
-    first. No rows give no pieces. Columns other than doc_id and text are ignored.
+    first. If such rows overfill a shard they are dealt into several, by their text and input
+    partition, and that order holds within each. No rows give no pieces. Columns other than doc_id
+    and text are ignored.
     """
     if window < 1 or min(sentence_penalty, truncation_penalty) < 0:
         raise ValueError("The window must be positive, and the penalties must not be negative")
@@ -221,9 +231,10 @@ def pack_documents(
     first_ids = spark.sparkContext.broadcast(_first_ids_of_shards(docs, shard_bytes))
 
     @F.arrow_udf("long")
-    def shard_of(doc_ids: pa.Array) -> pa.Array:
-        nulls_first = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(first_ids.value[1:], nulls_first, side="right"))
+    def shard_of(doc_ids: pa.Array, salts: pa.Array) -> pa.Array:
+        nulls_first = doc_ids.fill_null(MISSING_ID).to_numpy()
+        before, up_to = (np.searchsorted(first_ids.value, nulls_first, side=side) for side in ("left", "right"))
+        return pa.array(up_to - 1 - salts.to_numpy() % np.maximum(up_to - before, 1))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
@@ -259,8 +270,10 @@ def pack_documents(
             }
         )
 
+    # The partition number tells equal rows apart and, unlike a random salt, is the same when a task is run again.
     return (
-        docs.select(shard_of("doc_id").alias("shard"), "doc_id", F.make_valid_utf8("text").alias("text"))
+        docs.withColumn("salt", F.hash("text").cast("long") + F.spark_partition_id())
+        .select(shard_of("doc_id", "salt").alias("shard"), "doc_id", F.make_valid_utf8("text").alias("text"))
         .groupBy("shard")
         .applyInArrow(pack_shard, PIECE_SCHEMA)
     )
@@ -307,9 +320,10 @@ def write_token_files(
             )
             written += len(ids)
 
+    # A text's opening parts the rows of a hot id between files in the right order, and keeps the sampled bounds short.
     (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(encode_shard, "doc_id long, start_in_shard long, n_tokens long, token_ids array<int>")

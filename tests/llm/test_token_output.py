@@ -1,7 +1,7 @@
 import json
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
@@ -102,6 +102,30 @@ def test_pieces_hold_every_id_once_in_order_however_the_rows_are_partitioned(spa
         assert pack(docs.repartition(5)) == pieces
 
 
+@pytest.mark.parametrize(("hot_id", "distinct_texts"), [(None, 240), (50, 240), (50, 1)])
+def test_the_rows_of_a_hot_id_are_packed_whole_and_in_order_by_several_shards(spark, hot_id, distinct_texts):
+    hot = [(hot_id, f"Copy {number % distinct_texts} of a text that fills the corpus.") for number in range(240)]
+    rows = [*hot, *((doc_id, f"Text {doc_id}.") for doc_id in range(1, 100, 2))]
+    docs = documents(spark, rows, clashing=["salt", "rows"]).repartition(8)
+    pieces = pack_documents(docs, tokenizer_path(WORDS), shard_bytes=1000).orderBy("sequence_id", "offset").collect()
+
+    expected = [np.array(ids, "<u4").tobytes() for ids in library_ids(WORDS, [text for _, text in rows])]
+    assert Counter((piece.doc_id, bytes(piece.token_ids)) for piece in pieces) == Counter(
+        (doc_id, ids) for (doc_id, _), ids in zip(rows, expected)
+    )
+    assert [piece.doc_id or 0 for piece in pieces] == sorted(doc_id or 0 for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id == hot_id).values()) <= 60
+
+
+def test_rows_without_an_id_are_written_in_order_by_several_tasks(spark, target):
+    texts = sorted(f"Text {number}." for number in range(400))
+    with spark_settings(spark, MANY_TASKS):
+        write_token_files(documents(spark, [(None, text) for text in reversed(texts)]), tokenizer_path(BYTES), target)
+    written = read_token_files(spark, target).orderBy("start").collect()
+    assert [row.token_ids for row in written] == library_ids(BYTES, texts)
+    assert max(pq.read_table(f"{target}/shards")["n_docs"].to_pylist()) <= 100
+
+
 def test_a_cut_falls_at_a_documents_end_rather_than_a_sentences_and_there_rather_than_inside(spark):
     def lengths(*texts):
         pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_path(WORDS), window=10)
