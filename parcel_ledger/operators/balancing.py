@@ -49,6 +49,12 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "s
     return rows.withColumn(salt, F.coalesce(own_slice, F.lit(0))), lookup.withColumn(salt, every_slice)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join the two sides of `salt_hot_keys` on the keys. Spark still broadcasts a lookup that it finds small."""
+    rows, lookup = salt_hot_keys(rows, lookup, *keys, salt="_salt")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, limit: int | None = None) -> DataFrame:
     """Number the rows from 1 in `order`, as a bigint in the last column. With a limit, keep only the first ones.
 
