@@ -41,6 +41,12 @@ def bounded_batches(
             yield batch.slice(start, stop - start)
 
 
+def map_distinct(values: pa.Array, compute: Callable, result_type: pa.DataType) -> pa.Array:
+    """What a Python function gives for each of the values. It is called once for each distinct one."""
+    coded = values.dictionary_encode()
+    return pa.array(list(map(compute, coded.dictionary.to_pylist())), result_type).take(coded.indices)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the words of all texts, end to end, and the offsets at which the texts' words begin.
 
