@@ -3,6 +3,7 @@
 import sys
 
 from parcel_ledger.__main__ import main
+from parcel_ledger.llm.conversation_repair import repaired_conversations
 from parcel_ledger.llm.extraction import page_texts
 from parcel_ledger.llm.near_duplicates import near_duplicate_groups
 from parcel_ledger.llm.neighbours import nearest_neighbours
@@ -10,6 +11,8 @@ from parcel_ledger.llm.personal_data import personal_data_spans
 from parcel_ledger.llm.quality_classifier import quality_scores
 from parcel_ledger.llm.quality_rules import quality_rule_verdicts
 from parcel_ledger.llm.sentence_pieces import piece_round_trip, token_counts
+from parcel_ledger.llm.simhash import simhash_groups
+from parcel_ledger.llm.spelling_variants import spelling_groups
 from parcel_ledger.llm.token_output import packed_sequences, token_files
 
 CORPUS_JOBS = (
@@ -17,6 +20,9 @@ CORPUS_JOBS = (
     quality_scores,
     quality_rule_verdicts,
     near_duplicate_groups,
+    simhash_groups,
+    spelling_groups,
+    repaired_conversations,
     personal_data_spans,
     token_counts,
     piece_round_trip,
