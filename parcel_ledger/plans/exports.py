@@ -7,15 +7,17 @@ written and read in parallel. No job here lets a password out: a table that has
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructType
 
 from parcel_ledger import RUN_TIME
+from parcel_ledger.functions.times import to_micros
 from parcel_ledger.operators.balancing import MAX_TOP_K, number_rows, salt_hot_keys
+from parcel_ledger.operators.ranges import sorted_ranges
 from parcel_ledger.plans.invoice_loads import WRITE_MODES
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
@@ -51,6 +53,28 @@ RANGE_COLUMNS = (
 # the order of the rows only while both numbers fit.
 MAX_TASKS = 99_999
 PAGES_PER_TASK = 10
+MAX_PAGES = 500 * MAX_TASKS
+
+# A source that begins like this names a database of Spark's catalog instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
+def _table_names(spark: SparkSession, source: str) -> list[str]:
+    if source.startswith(CATALOG_PREFIX):
+        tables = spark.catalog.listTables(source.removeprefix(CATALOG_PREFIX))
+        return sorted(table.name for table in tables if not table.isTemporary)
+    return sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source}/*.parquet"))
+
+
+def _read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One of a source's tables, without its passwords."""
+    if source.startswith(CATALOG_PREFIX):
+        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.`{name.replace('`', '``')}`")
+    else:
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+    if PASSWORD in map(str.lower, rows.columns):
+        return rows.withColumn("has_password", F.col(PASSWORD).isNotNull()).drop(PASSWORD)
+    return rows
 
 
 def login_table_replicate(
@@ -90,19 +114,18 @@ def named_table_extract(
 
     Rows are numbered in `row_no`. All are taken unless a `limit` other than 0 is given. They replace
     the target table, are appended to it, or are merged into it on the key. Returns the target table.
+    A `source_dir` of `catalog:NAME` stands for the tables and views of that database in Spark's catalog.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"The mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
-    known = sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet"))
+    known = _table_names(spark, source_dir)
     if table not in known:
         raise ValueError(f"There is no table {table!r}; the source has: {', '.join(known) or 'no tables'}")
     ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
     table_dir = f"{target_dir}/extracts/{table}"
 
-    rows = spark.read.parquet(f"{source_dir}/{table}.parquet")
-    if PASSWORD in map(str.lower, rows.columns):
-        rows = rows.withColumn("has_password", F.col(PASSWORD).isNotNull()).drop(PASSWORD)
+    rows = _read_table(spark, source_dir, table)
     field = next((one for one in rows.schema if any(word in one.name.lower() for word in KEY_WORDS)), rows.schema[0])
     key = F.col(f"`{field.name}`")
     order = [key.asc_nulls_last()]
@@ -152,9 +175,10 @@ def multi_table_copy(
     """Copy the wanted source tables with lineage columns, skipping those that don't exist.
 
     An empty list copies every table that the source has. Returns a row per wanted table, measured on its copy.
+    The source may be `catalog:NAME`, as for `named_table_extract`.
     """
     target_dir = target_dir or scratch_dir(spark)
-    known = sorted(entry.name.removesuffix(".parquet") for entry in find(spark, f"{source_dir}/*.parquet"))
+    known = _table_names(spark, source_dir)
     wanted = list(dict.fromkeys(tables or known))
     copied, skipped = [name for name in wanted if name in known], [name for name in wanted if name not in known]
 
@@ -166,11 +190,9 @@ def multi_table_copy(
         F.lit(None).cast("int").alias("column_count"),
     )
     for name in copied:
-        rows = spark.read.parquet(f"{source_dir}/{name}.parquet").withColumns(
+        rows = _read_table(spark, source_dir, name).withColumns(
             {"_extracted_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"), "_source_table": F.lit(name)}
         )
-        if PASSWORD in map(str.lower, rows.columns):
-            rows = rows.withColumn("has_password", F.col(PASSWORD).isNotNull()).drop(PASSWORD)
         folder = next_folder(spark, f"{target_dir}/copies/{name}")
         rows.write.parquet(folder)
 
@@ -208,33 +230,36 @@ def _newest_lines(lines: DataFrame, limit: int, tie_breakers: Sequence[str] = TI
     return number_rows(lines, order, "row_no", limit)
 
 
-def _newest_first(lines: DataFrame, tasks: int) -> DataFrame:
-    """The lines in order of import, newest first, cut into `tasks` partitions of about equal size.
+def _export_pages(
+    lines: DataFrame, target_dir: str, page_size: int, max_pages: int | None, run_time: datetime
+) -> DataFrame:
+    """Write the lines as CSV pages, newest import first, and open the pages for reading. No lines give no export."""
+    spark = lines.sparkSession
+    reader = spark.read.schema(lines.schema).options(**CSV_OPTIONS, multiLine=True)
+    row_count = min(lines.count(), page_size * (max_pages or math.inf))
+    if not row_count:
+        log.warning("The invoice table is empty, so nothing was exported")
+        return reader.csv([])
 
-    `orderBy` would read all columns just to sample its bounds, and would send all lines of one import
-    time to one task. Here the bounds come from that column alone, and a time that spans several
-    tasks is dealt out among them.
-    """
-    seconds_ago = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("import_time")).cast("decimal(20,6)")
-    age = F.coalesce(seconds_ago.cast("double"), F.lit(math.inf))
-    quantiles = F.percentile_approx(age, [task / tasks for task in range(tasks)], 100 * tasks)
-    bounds = F.lit(lines.agg(quantiles).first()[0][1:]).cast("array<double>")
-
-    def count_bounds(is_before: Callable[[Column], Column]) -> Column:
-        def halve(low: Column, step: Column) -> Column:
-            return F.when(is_before(F.get(bounds, low + step - 1)), low + step).otherwise(low)
-
-        return F.aggregate(F.lit([1 << bit for bit in reversed(range(tasks.bit_length()))]), F.lit(0), halve)
-
-    first, last = count_bounds(lambda bound: bound < F.col("_age")), count_bounds(lambda bound: bound <= F.col("_age"))
-    task = first + F.pmod(F.hash(*TIE_BREAKERS).cast("long") + F.spark_partition_id(), last - first + 1).cast("int")
-    return (
-        lines.withColumn("_age", age)
-        .withColumn("_task", task)
-        .repartitionById(tasks, "_task")
-        .drop("_age", "_task")
-        .sortWithinPartitions(F.desc_nulls_last("import_time"))
-    )
+    pages = math.ceil(row_count / page_size)
+    if pages > MAX_PAGES:
+        raise ValueError(f"The names of more than {MAX_PAGES:,} pages would not sort; choose a larger page size")
+    tasks = min(max(math.ceil(pages / PAGES_PER_TASK), min(pages, spark.sparkContext.defaultParallelism)), MAX_TASKS)
+    if max_pages:
+        ordered = (
+            _newest_lines(lines, row_count)
+            .repartitionById(tasks, F.floor(F.floor((F.col("row_no") - 1) / page_size) * tasks / pages).cast("int"))
+            .sortWithinPartitions("row_no")
+            .drop("row_no")
+        )
+    else:
+        ordered = sorted_ranges(lines, -to_micros(F.col("import_time")), tasks, TIE_BREAKERS)
+    export = export_path(spark, target_dir, "invoice_lines", run_time)
+    ordered.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", page_size).csv(export)
+
+    total_bytes = spark.read.format("binaryFile").load(export).agg(F.sum("length")).first()[0]
+    log.info("Invoice table exported: %s", {"export": export, "row_count": row_count, "total_bytes": total_bytes})
+    return reader.csv(export)
 
 
 def invoice_csv_export(
@@ -250,9 +275,8 @@ def invoice_csv_export(
     Each file has at most `page_size` rows, and the files' names sort in the order of the rows. With
     `max_pages`, only that many full pages are written. Returns the lines as read back from the files.
     """
-    target_dir = target_dir or scratch_dir(spark)
     lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-    returned_columns = [
+    return _export_pages(lines, target_dir or scratch_dir(spark), page_size, max_pages, run_time).select(
         "invoice_number",
         "account_number",
         "tracking_number",
@@ -262,29 +286,38 @@ def invoice_csv_export(
         "receiver_company_name",
         "package_reference",
         "import_time",
-    ]
-    row_count = min(lines.count(), page_size * (max_pages or math.inf))
-    if not row_count:
-        log.warning("The invoice table is empty, so nothing was exported")
-        return lines.select(returned_columns)
+    )
 
-    pages = math.ceil(row_count / page_size)
-    tasks = min(max(math.ceil(pages / PAGES_PER_TASK), min(pages, spark.sparkContext.defaultParallelism)), MAX_TASKS)
-    if max_pages:
-        ordered = (
-            _newest_lines(lines, row_count)
-            .repartitionByRange(tasks, F.floor((F.col("row_no") - 1) / page_size))
-            .sortWithinPartitions("row_no")
-            .drop("row_no")
-        )
-    else:
-        ordered = _newest_first(lines, tasks)
-    export = export_path(spark, target_dir, "invoice_lines", run_time)
-    ordered.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", page_size).csv(export)
 
-    total_bytes = spark.read.format("binaryFile").load(export).agg(F.sum("length")).first()[0]
-    log.info("Invoice table exported: %s", {"export": export, "row_count": row_count, "total_bytes": total_bytes})
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(export, schema=lines.schema).select(returned_columns)
+def invoice_export_manifest(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    page_size: int = 100_000,
+    max_pages: int | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Export the invoice table as CSV pages, with a manifest by which its reader can check it and find a time in it.
+
+    The manifest has a row for each page, measured on the written file: its name, rows, bytes and span of
+    import times. It is exported as CSV beside the pages.
+    """
+    target_dir = target_dir or scratch_dir(spark)
+    lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+    pages = (
+        _export_pages(lines, target_dir, page_size, max_pages, run_time)
+        .groupBy("_metadata.file_name", F.col("_metadata.file_size").alias("file_bytes"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("import_time").alias("newest_import"),
+            F.min("import_time").alias("oldest_import"),
+            F.count_if(F.col("import_time").isNull()).alias("rows_without_time"),
+        )
+    )
+    manifest = number_rows(pages, ["file_name"], "page_no").select("page_no", *pages.columns)
+    if not manifest.isEmpty():
+        manifest.write.options(**CSV_OPTIONS).csv(export_path(spark, target_dir, "invoice_manifest", run_time))
+    return manifest
 
 
 def newest_invoice_lines(
