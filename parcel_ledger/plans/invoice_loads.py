@@ -11,15 +11,20 @@ window's months for the snapshot, however long the history is.
 """
 
 import logging
+import math
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_ledger import AS_OF, RUN_TIME
 from parcel_ledger.functions.parsing import dated_between, parse_date, parse_number, standardize_date
-from parcel_ledger.operators.balancing import salt_hot_keys
+from parcel_ledger.functions.times import clock_time
+from parcel_ledger.operators.balancing import salt_hot_keys, salted_join
+from parcel_ledger.sources.arrivals import FileIndex
 from parcel_ledger.sources.folders import (
     ACROSS_FOLDERS,
     JSON_OPTIONS,
@@ -29,7 +34,9 @@ from parcel_ledger.sources.folders import (
     next_folder,
     scratch_dir,
     table_paths,
+    touch,
 )
+from parcel_ledger.sources.jdbc import Database
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +74,23 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 NIGHTLY_HOUR = 2
 CATCH_UP_LOAD = "catch-up-"
 
+# The most files with lines at the cursor that are picked out by name.
+MAX_CURSOR_FILES = 1000
+
+# What the index of the source's files reads of them.
+INDEXED_COLUMNS = "transaction_date string, import_time timestamp_ntz"
+# A load that ran to its end leaves an empty file whose name goes on with its window and its version of that index.
+COVERAGE_MARKER = "_COVERS_"
+
+
+class Cursor(NamedTuple):
+    """A landed table's greatest import time, and where its lines are. Without `files`, both are too many to count."""
+
+    instant: datetime | None
+    loads: list[str]
+    files: list[str] | None
+    lines: float
+
 
 def _is_unpartitioned(spark: SparkSession, landed_paths: list[str]) -> bool:
     """Whether a landed table, such as the source's, is stored without months. The next load then copies it."""
@@ -102,61 +126,95 @@ def _landed_lines(spark: SparkSession, landed_paths: list[str]) -> DataFrame:
     return marked.where(is_current).select(*(f"`{name}`" for name in landed.drop("_folder").columns))
 
 
-def _cursor(spark: SparkSession, landed_paths: list[str]) -> tuple[datetime | None, dict[str, list[str]]]:
-    """The greatest import time in a landed table, and by load, newest first, the files with lines of that instant.
+def _cursor(spark: SparkSession, landed_paths: list[str]) -> Cursor:
+    """The cursor of a landed table.
 
     No load brings a line from before the cursor that it started from. So loads are read from the
-    newest back, and only until one holds an earlier line. Each gives one row for each of its files.
+    newest back, and only until one holds an earlier line. Each takes one job with a bounded answer.
     """
-    cursor, files = None, {}
+    instant, loads, counts = None, [], []
     for path in reversed(landed_paths):
-        spans = (
+        newest = (
             spark.read.schema("import_time timestamp_ntz")
             .parquet(path, recursiveFileLookup=True)
-            .groupBy("_metadata.file_path")
-            .agg(F.min("import_time").alias("oldest"), F.max("import_time").alias("newest"))
-            .dropna()
-            .collect()
+            .where(F.col("import_time").isNotNull())
+            .groupBy("import_time", "_metadata.file_path")
+            .agg(F.count("*").alias("lines"))
+            .orderBy(F.desc("import_time"))
+            .take(MAX_CURSOR_FILES + 1)
         )
-        cursor = cursor or max((span.newest for span in spans), default=None)
-        if at_cursor := [span.file_path for span in spans if span.newest == cursor]:
-            files[path] = at_cursor
-        if any(span.oldest < cursor for span in spans):
+        instant = instant or next((row.import_time for row in newest), None)
+        if at_instant := [row for row in newest if row.import_time == instant]:
+            loads.append(path)
+            counts += at_instant
+        if len(at_instant) < len(newest):
             break
-    return cursor, files
+    if len(counts) > MAX_CURSOR_FILES:
+        return Cursor(instant, loads, None, math.inf)
+    return Cursor(instant, loads, [row.file_path for row in counts], sum(row.lines for row in counts))
+
 
+def _digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for a line's values in the columns, so that wide lines needn't be moved to be compared."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*(f"`{name}`" for name in columns)), JSON_OPTIONS), 256))
 
-def _unloaded_lines(lines: DataFrame, landed_paths: list[str]) -> DataFrame:
+
+def _unloaded_lines(lines: DataFrame, cursor: Cursor) -> DataFrame:
     """Of imported lines with tidy dates, those that a landed table's cursor has yet to pass.
 
     Many lines share an import time, and the last load may have stopped among them. So a line
     exactly at the cursor is new unless a landed row equals it in every source column. Only that
     one instant is compared; nulls are equal, and so is a column that the landed table lacks.
     """
-    spark, import_time = lines.sparkSession, F.col("import_time")
-    cursor, files = _cursor(spark, landed_paths)
-    if cursor is None:
+    if cursor.instant is None:
         return lines
+    spark, import_time = lines.sparkSession, F.col("import_time")
+    at_cursor, line = import_time == cursor.instant.isoformat(), _digest(lines.columns)
+    known = spark.read.schema(lines.schema).parquet(*cursor.loads, recursiveFileLookup=True)
+    if cursor.files:
+        # Parquet can't skip rows by a zoneless time, but whole files are skipped by their path.
+        known = known.where(F.col("_metadata.file_path").isin(cursor.files))
+    known = known.where(at_cursor).select(line.alias("_line"))
+    increment = lines.where(import_time >= cursor.instant.isoformat()).withColumn("_line", F.when(at_cursor, line))
 
-    # Parquet can't skip rows by a zoneless time, but whole files are skipped by their path.
-    at_cursor = import_time == cursor.isoformat()
-    known = (
-        spark.read.schema(lines.schema)
-        .parquet(*files, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").isin([file for some in files.values() for file in some]) & at_cursor)
-        .select(F.struct("*").alias("_line"))
-    )
-    increment = lines.where(import_time >= cursor.isoformat())
-
-    if known.agg(F.sum(F.octet_length(F.col("_line").cast("string")))).first()[0] <= MAX_BROADCAST_BYTES:
-        marked = increment.withColumn("_line", F.when(at_cursor, F.struct("*")))
-        return marked.join(F.broadcast(known), "_line", "left_anti").drop("_line")
+    if 32 * cursor.lines <= MAX_BROADCAST_BYTES:
+        return increment.join(F.broadcast(known), "_line", "left_anti").drop("_line")
 
     ensure_checkpoint_dir(spark)
     increment = increment.checkpoint()
-    tied = increment.where(at_cursor).select(F.struct("*").alias("_line"))
-    tied, known = salt_hot_keys(tied, known.distinct(), "_line")
-    return increment.where(~at_cursor).unionByName(tied.join(known, ["_line", "salt"], "left_anti").select("_line.*"))
+    unknown = salted_join(increment.where(at_cursor), known.distinct(), "_line", how="left_anti")
+    return increment.where(~at_cursor).unionByName(unknown).drop("_line")
+
+
+def _imports_by_day(lines: DataFrame) -> DataFrame:
+    """The summary of each source file: its transaction days, each with its newest import."""
+    return (
+        lines.groupBy("file_path", "transaction_date")
+        .agg(F.max("import_time").alias("newest"))
+        .groupBy("file_path", parse_date("transaction_date").alias("day"))
+        .agg(F.max("newest").alias("newest"))
+        .groupBy("file_path")
+        .agg(F.collect_list(F.struct("day", "newest")).alias("summary"))
+    )
+
+
+def _holds_due_lines(first_day: date, last_day: date, since: datetime | None, coverage: str | None) -> Column:
+    """Whether a source file may hold a line of the window that was imported `since` an instant and isn't landed.
+
+    A file that earlier nights have seen can: the window moves on to days that they had no use for. Those
+    nights' lines at the cursor would make a file due for ever, were it not for the `coverage` of the newest load.
+    """
+
+    def is_due(entry: Column) -> Column:
+        day, newest = entry["day"], entry["newest"]
+        may_be_new = day.between(first_day, last_day) & (newest >= clock_time(since or datetime.min))
+        if not coverage:
+            return may_be_new
+        first_covered, last_covered, version = coverage.removeprefix(COVERAGE_MARKER).split("_")
+        was_read = (F.col("indexed_in") <= version) & day.between(first_covered, last_covered)
+        return may_be_new & ~(was_read & (newest >= first_covered))
+
+    return F.exists("summary", is_due)
 
 
 def _refuse_changed_types(lines: DataFrame, landed: DataFrame) -> None:
@@ -190,6 +248,7 @@ def invoice_incremental_extract(
     end_days: int = 79,
     force_full: bool = False,
     run_time: datetime = RUN_TIME,
+    database: Database | None = None,
 ) -> DataFrame:
     """Land the date window's newly imported lines, then publish the window's snapshot.
 
@@ -197,29 +256,41 @@ def invoice_incremental_extract(
     the target starts as a copy of the source's landed table, if there is one. With `force_full`
     the cursor is ignored and the window's lines replace the landed table.
 
+    If the source is a folder of files, each is indexed when it arrives, and is opened again only on a night
+    that it has lines for. With a `database`, the lines are fetched from there instead, from the cursor on.
+
     Returns the snapshot, with `is_new` for the lines that this run brought.
     """
     target_dir = target_dir or scratch_dir(spark)
-    landed_dir = f"{target_dir}/landed_invoices"
+    landed_dir, source_path = f"{target_dir}/landed_invoices", f"{source_dir}/invoice_lines.parquet"
     first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
+    in_window = dated_between("transaction_date", first_day, last_day)
 
-    lines = (
-        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-        .where(dated_between("transaction_date", first_day, last_day) & F.col("import_time").isNotNull())
-        .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
-    )
     landed_paths = [] if force_full else table_paths(spark, "landed_invoices", source_dir, target_dir)
     landed, copies_landed = _landed_lines(spark, landed_paths), _is_unpartitioned(spark, landed_paths)
+    cursor, window_start = _cursor(spark, landed_paths), datetime.combine(first_day, time.min)
+    since, index = None if force_full else max(cursor.instant or window_start, window_start), None
+
+    if database:
+        lines = database.invoice_window(spark, first_day, last_day, since)
+    elif any(entry.is_folder for entry in find(spark, source_path)):
+        index = FileIndex(spark, [source_path], f"{target_dir}/source_file_index", INDEXED_COLUMNS, _imports_by_day)
+        markers = (entry.name for path in landed_paths[-1:] for entry in find(spark, f"{path}/{COVERAGE_MARKER}*"))
+        due = index.read(_holds_due_lines(first_day, last_day, since, None if copies_landed else next(markers, None)))
+        lines = landed.drop(*LINEAGE_COLUMNS, MONTH).limit(0) if due is None else due.where(in_window)
+    else:
+        lines = spark.read.parquet(source_path).where(in_window)
+    lines = lines.where(F.col("import_time") >= since.isoformat() if since else F.col("import_time").isNotNull())
     _refuse_changed_types(lines, landed)
-    if not force_full:
-        lines = _unloaded_lines(lines.where(F.col("import_time") >= first_day.isoformat()), landed_paths)
+    tidy_dates = {name: standardize_date(name) for name in TIDIED_DATES if name in lines.columns}
+    lines = _unloaded_lines(lines.withColumns(tidy_dates), cursor)
 
     load_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     written = Observation()
     load = lines.withColumns(
         {
             "_extracted_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
-            "_source_table": F.lit("invoice_lines"),
+            "_source_table": F.lit(database.invoice_table if database else "invoice_lines"),
             "_load_id": F.lit(load_id),
             "_row_id": F.uuid(),
         }
@@ -227,7 +298,10 @@ def invoice_incremental_extract(
     load = _as_landed(load, landed)
     if copies_landed:
         load = landed.unionByName(load, allowMissingColumns=True)
-    load.write.partitionBy(MONTH).parquet(next_folder(spark, landed_dir, append=not (force_full or copies_landed)))
+    folder = next_folder(spark, landed_dir, append=not (force_full or copies_landed))
+    load.write.partitionBy(MONTH).parquet(folder)
+    if index:
+        touch(spark, f"{folder}/{COVERAGE_MARKER}{first_day}_{last_day}_{index.version}")
     log.info("Invoice lines landed: %s", {"load_id": load_id, **written.get})
 
     window_snapshot_export(spark, source_dir, target_dir, as_of, start_days, end_days)
@@ -358,14 +432,14 @@ def invoice_merge_load(
     if mode == "replace":
         batch = lines
     elif mode == "append":
-        batch = _unloaded_lines(lines, landed_paths)
+        batch = _unloaded_lines(lines, _cursor(spark, landed_paths))
     else:
-        cursor, _ = _cursor(spark, landed_paths)
+        cursor = _cursor(spark, landed_paths).instant
         imported = lines.where(F.col("import_time") >= cursor.isoformat()) if cursor else lines
         has_key = F.col("invoice_number").isNotNull() & (F.col("invoice_number") != "")
 
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
-        keyless = _unloaded_lines(imported.where(~has_key), current_folders(spark, keyless_dir))
+        keyless = _unloaded_lines(imported.where(~has_key), _cursor(spark, current_folders(spark, keyless_dir)))
         keyless = keyless.withColumns({**lineage, "_row_id": F.uuid()})
         keyless.write.parquet(next_folder(spark, keyless_dir, append=True))
 
@@ -528,8 +602,9 @@ def extract_catch_up(
 
     # No night starts from an earlier time than the one before, so a line is loaded when it is first seen or never.
     resume_on = min(unfinished, default=last_run)
+    tidy_lines = lines.withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     due = (
-        _unloaded_lines(lines.withColumns({name: standardize_date(name) for name in TIDIED_DATES}), landed_paths)
+        _unloaded_lines(tidy_lines, _cursor(spark, landed_paths))
         .withColumns(visibility)
         .withColumn("_night", F.greatest("_seen_from", F.lit(resume_on)))
         .where(import_time >= F.try_element_at(loads_from_by_night, "_night"))
@@ -597,10 +672,8 @@ def landed_table_compaction(spark: SparkSession, source_dir: str, target_dir: st
     reloaded_dir = f"{target_dir}/reloaded_invoice_lines"
     landed = current_landed_lines(spark, source_dir, target_dir)
 
-    # Lines are compared by a digest, so that finding the copies doesn't shuffle the wide rows.
-    content = F.struct(*(f"`{name}`" for name in landed.drop(*LINEAGE_COLUMNS, MONTH).columns))
     rows = landed.withColumns({name: standardize_date(name) for name in TIDIED_DATES})
-    rows = rows.withColumn("_line", F.unhex(F.sha2(F.to_json(content, JSON_OPTIONS), 256)))
+    rows = rows.withColumn("_line", _digest(landed.drop(*LINEAGE_COLUMNS, MONTH).columns))
     later_loads = (
         rows.groupBy("_line", "_load_id")
         .agg(F.min("_extracted_at").alias("loaded_at"))

@@ -90,17 +90,27 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, whose name is all that it has to say."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(location)
+
+
 def find(spark: SparkSession, pattern: str) -> Iterator[Entry]:
     """What matches a path with wildcards, greatest name first, on any file system that Spark can write to.
 
-    Wildcard characters in the paths found are escaped, because Spark's readers take every path for a pattern.
+    The paths found are given as patterns.
     """
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     in_name_order = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
     for status in reversed(in_name_order or []):
         path = status.getPath().toString()
-        escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-        yield Entry(escaped, path.rpartition("/")[2], status.isDirectory(), status.getModificationTime())
+        yield Entry(as_pattern(path), path.rpartition("/")[2], status.isDirectory(), status.getModificationTime())
 
 
 def current_folders(spark: SparkSession, table_dir: str) -> list[str]:

@@ -3,6 +3,8 @@
 import csv
 import itertools
 import json
+import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -36,6 +38,17 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def operators_up_to_join(plan: str, marker: str) -> Iterator[str]:
+    """The names of the operators between each line of a plan that holds the marker and the nearest join above it."""
+    lines = [line for line in plan.splitlines() if line]
+    for place in (place for place, line in enumerate(lines) if marker in line):
+        depth = len(lines[place])
+        for name in (re.search("[A-Za-z]+", line) for line in lines[place::-1]):
+            if name.start() < depth:
+                yield name[0]
+                depth = 0 if name[0].endswith("Join") else name.start()
+
+
 def partition_sizes(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
@@ -71,6 +84,15 @@ def spoil(folder: Path, pattern: str) -> None:
         part.write_bytes(b"not Parquet")
 
 
+def spoil_unnoticed(folder: Path, pattern: str) -> None:
+    """The same, keeping the files' sizes and times, so that no listing shows a change."""
+    parts = {part: part.stat() for part in folder.glob(pattern)}
+    assert parts
+    for part, status in parts.items():
+        part.write_bytes(bytes(status.st_size))
+        os.utime(part, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 @contextmanager
 def stopped_while_writing(table: str, after_writes: int = 0, committed: bool = False) -> Iterator[None]:
     """The job run inside must stop at a write to the table, with all files in place but, by default, no marker."""
