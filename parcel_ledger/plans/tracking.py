@@ -155,6 +155,13 @@ def _real_day(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)\d{8}\z"), iso).try_cast("date")
 
 
+def scan_time(scan: Column) -> Column:
+    """The carrier's clock time of an activity; null unless both its day and its time of day, as HHmmss, are real."""
+    time = scan["time"]
+    clock = F.when(time.rlike(r"^([01]\d|2[0-3])[0-5]\d[0-5]\d\z"), F.regexp_replace(time, "(..)(..)(..)", " $1:$2:$3"))
+    return F.concat(_real_day(scan["date"]).cast("string"), clock).cast("timestamp_ntz")
+
+
 def _earliest_day(activities: Column) -> Column:
     """The earliest real day among some activities; null without one."""
     return F.array_min(F.transform(activities["date"], _real_day))
@@ -180,8 +187,7 @@ def tracking_scan_load(spark: SparkSession, source_dir: str, target_dir: str | N
         .checkpoint()
     )
 
-    call, day, time = ["tracking_number", "request_timestamp"], _real_day(F.col("scan.date")), F.col("scan.time")
-    clock = F.when(time.rlike(r"^([01]\d|2[0-3])[0-5]\d[0-5]\d\z"), F.regexp_replace(time, "(..)(..)(..)", " $1:$2:$3"))
+    call = ["tracking_number", "request_timestamp"]
     scans = (
         with_json_object(_chosen_calls(responses, latest), "answer", F.col("response_json"), BODY_SCHEMA.format(SCANS))
         .select(*call, F.posexplode("answer.trackResponse.shipment").alias("shipment_at", "shipment"))
@@ -197,8 +203,8 @@ def tracking_scan_load(spark: SparkSession, source_dir: str, target_dir: str | N
             F.col("scan.location.address.city").alias("city"),
             F.col("scan.location.address.stateProvince").alias("state_province"),
             F.col("scan.location.address.countryCode").alias("country_code"),
-            day.alias("scan_day"),
-            F.concat(day.cast("string"), clock).cast("timestamp_ntz").alias("scanned_at"),
+            _real_day(F.col("scan.date")).alias("scan_day"),
+            scan_time(F.col("scan")).alias("scanned_at"),
         )
     )
     folder = next_folder(spark, f"{target_dir or scratch_dir(spark)}/tracking_scans")
