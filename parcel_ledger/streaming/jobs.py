@@ -2,17 +2,19 @@
 
 With an `interval` such as "1 minute" a job runs until it is stopped; without one it works off what
 has arrived and returns its table. Started again on the same target, it goes on from its checkpoint,
-and its result never depends on how the rows were ordered or cut into batches. No job sets a
+and its result never depends on how the rows were ordered or cut into batches. No job here sets a
 watermark: the sources deliver rows hours or months late, and no such row may be dropped.
 
 Spark's file source takes a folder or a pattern, but a source table may be a lone file. Its name is
 therefore written as the pattern `NAME.[p]arquet`, which matches either.
 """
 
+import threading
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcel_ledger import AS_OF
 from parcel_ledger.functions.parsing import CARRIER_PREFIX, parse_date, parse_number, standardize_date
@@ -44,6 +46,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 WATCHLIST_SCHEMA = (
     "tracking_number string, first_label_only_at timestamp_ntz, last_label_only_at timestamp_ntz, "
@@ -51,6 +54,20 @@ WATCHLIST_SCHEMA = (
 )
 
 
+def start_with_state_on_disk(writer: DataStreamWriter, session: SparkSession) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session has made its own choice."""
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    with _STARTING:
+        unset = [key for key in STATE_ON_DISK if session.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                session.conf.set(key, STATE_ON_DISK[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                session.conf.unset(key)
+
+
 def stream_invoice_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -229,16 +246,7 @@ def stream_label_only_watchlist(
         .option("checkpointLocation", f"{target_dir}/checkpoints/label_only_watchlist")
         .trigger(processingTime=interval, availableNow=None if interval else True)
     )
-    # A stream copies the session's settings when it starts, so they can be put back at once.
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_ON_DISK[key])
-        query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-    query.awaitTermination()
+    start_with_state_on_disk(writer, spark).awaitTermination()
     return current_watchlist(spark, target_dir)
 
 
