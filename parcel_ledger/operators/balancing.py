@@ -20,6 +20,19 @@ MAX_TOP_K = 1000
 POSITION_BITS = 33
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's own estimate of a table is within its limit for broadcasts. No key is hot in such a join."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of a key, among them all that have more rows than an average shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MIN_SLICE_ROWS)
+    return [value for value, _ in frequent.orderBy(F.desc("_rows"), key).take(partitions)]
+
+
 def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "salt") -> tuple[DataFrame, DataFrame]:
     """Add a salt column to both sides of a join, so that joining on the keys and the salt splits the hot keys.
 
@@ -27,7 +40,8 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "s
     hash bucket, which reads them once more, so pass a plain scan or a checkpoint. The rows of an
     overfull bucket are dealt into as many slices as it needs, and that bucket's lookup rows are
     repeated for each slice, which adds about a quarter to the lookup at most. Without hot keys
-    the salt is a constant, which the optimizer removes from the join.
+    the salt is a constant, which the optimizer removes from the join. Nothing is counted for a
+    lookup that Spark broadcasts anyway.
 
     Adaptive execution cannot do this for us: it doesn't split a join whose other side comes
     straight from an aggregate.
@@ -36,7 +50,7 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str, salt: str = "s
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(MIN_KEY_BUCKETS, HOT_BUCKET_FACTOR * partitions)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = {} if is_broadcast(lookup) else dict(rows.groupBy(bucket).count().collect())
     slice_rows = max(MIN_SLICE_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / buckets)
     hot = {number: math.ceil(size / slice_rows) for number, size in sizes.items() if size > slice_rows}
     if not hot:

@@ -21,8 +21,18 @@ from parcel_ledger.functions.parsing import (
     parse_number,
     with_json_object,
 )
-from parcel_ledger.operators.balancing import number_rows, salt_hot_keys
-from parcel_ledger.sources.folders import CSV_OPTIONS, JSON_OPTIONS, ensure_checkpoint_dir, export_path, scratch_dir
+from parcel_ledger.operators.balancing import number_rows, salt_hot_keys, salted_join
+from parcel_ledger.sources.buckets import look_up, newest_per_key, write_bucketed
+from parcel_ledger.sources.folders import (
+    CSV_OPTIONS,
+    JSON_OPTIONS,
+    MAX_FOLDERS,
+    current_folders,
+    ensure_checkpoint_dir,
+    export_path,
+    next_folder,
+    scratch_dir,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +48,21 @@ LABEL_DESCRIPTION = "Shipper created a label, UPS has not received the package y
 LABEL_CODE = "MP"
 LABEL_TYPE = "M"
 
+# What a number's latest call comes to.
+VERDICT_TYPES = {
+    "outcome": "string",
+    "activity_count": "int",
+    "reason": "string",
+    "error_class": "string",
+    "status_description": "string",
+    "status_code": "string",
+    "status_type": "string",
+    "request_timestamp": "timestamp_ntz",
+    "response_status_code": "int",
+    "processing_time_seconds": "double",
+}
+VERDICT_SCHEMA = "tracking_number string, " + ", ".join(map(" ".join, VERDICT_TYPES.items()))
+
 # How the name of every list for the void step begins.
 LIST_NAME = "label_only_tracking_range"
 
@@ -117,32 +142,57 @@ def classify_shipments(shipments: DataFrame, responses: DataFrame) -> DataFrame:
         wanted = F.broadcast(shipments.select(F.xxhash64("tracking_number").alias("wanted")))
         responses = responses.join(wanted, F.xxhash64("tracking_number") == F.col("wanted"), "left_semi")
 
-    verdict_columns = [
-        "outcome",
-        "activity_count",
-        "reason",
-        "error_class",
-        "status_description",
-        "status_code",
-        "status_type",
-        "request_timestamp",
-        "response_status_code",
-        "processing_time_seconds",
-    ]
     verdicts = (
         classify_calls(responses)
         .groupBy("tracking_number")
-        .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in verdict_columns))
+        .agg(*(F.max_by(name, "request_timestamp").alias(name) for name in VERDICT_TYPES))
     )
     if are_few:
         results = shipments.join(verdicts, "tracking_number", "left")
     else:
         shipments, verdicts = salt_hot_keys(shipments, verdicts, "tracking_number")
         results = shipments.join(verdicts, ["tracking_number", "salt"], "left").drop("salt")
+    return _unanswered_as_errors(results)
+
+
+def _unanswered_as_errors(results: DataFrame) -> DataFrame:
     error_class = F.when(F.col("outcome").isNull(), "no_response").otherwise(F.col("error_class"))
     return results.withColumn("error_class", error_class).fillna({"outcome": "api_error"})
 
 
+def record_verdicts(responses: DataFrame, target_dir: str) -> None:
+    """Merge the verdicts of some calls into the target's table of each number's latest. Doing so twice does no harm.
+
+    They are appended without reading the table. Its first write, and one in a hundred after it, stores it in buckets.
+    """
+    spark, table_dir = responses.sparkSession, f"{target_dir}/tracking_verdicts"
+    folders, key_and_time = current_folders(spark, table_dir), ("tracking_number", "request_timestamp")
+    typed = (F.col(name).cast(kind) for name, kind in VERDICT_TYPES.items())
+    verdicts = classify_calls(responses).select("tracking_number", *typed)
+    if 0 < len(folders) < MAX_FOLDERS:
+        newest_per_key(verdicts, *key_and_time).write.parquet(next_folder(spark, table_dir, append=True))
+    else:
+        all_verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(*folders).unionByName(verdicts)
+        write_bucketed(newest_per_key(all_verdicts, *key_and_time), table_dir, "tracking_number")
+
+
+def with_stored_verdicts(shipments: DataFrame, target_dir: str) -> DataFrame:
+    """What `classify_shipments` gives, from the verdicts that the target keeps. These are not shuffled for it."""
+    folders = current_folders(shipments.sparkSession, f"{target_dir}/tracking_verdicts")
+    found = look_up(shipments, folders, VERDICT_SCHEMA, "tracking_number", "request_timestamp", "verdict")
+    return _unanswered_as_errors(found.select(*shipments.columns, "verdict.*"))
+
+
+def _with_answers(results: DataFrame, responses: DataFrame, result_count: int) -> DataFrame:
+    """Add to classified pairs the `response_json` of the call that each was judged by."""
+    call = ["tracking_number", "request_timestamp"]
+    wanted = results.select(F.xxhash64(*call).alias("wanted")).distinct()
+    if result_count <= MAX_BROADCAST_CANDIDATES:
+        wanted = F.broadcast(wanted)
+    used = responses.join(wanted, F.xxhash64(*call) == F.col("wanted"), "left_semi")
+    return salted_join(results, used.select(*call, "response_json").dropDuplicates(call), *call, how="left")
+
+
 def _void_list(results: DataFrame, run_time: datetime) -> DataFrame:
     """The label-only pairs in the six columns that the void step reads, some of whose readers split lines at commas."""
     return results.where(F.col("outcome") == "label_only").select(
@@ -181,12 +231,19 @@ def label_only_filter(
     limit: int | None = None,
     lines_path: str | None = None,
     run_time: datetime = RUN_TIME,
+    responses_path: str | None = None,
+    stored_verdicts: bool = False,
+    with_answers: bool = False,
 ) -> DataFrame:
     """Classify each shipment billed in the date window as label-only, excluded or failed.
 
     All results are exported as JSON with their reason or error, and the label-only ones as the CSV
     list that the void step reads. `lines_path` names a table to read in place of the source's
-    invoice lines, such as the published snapshot. A `limit` takes the smallest numbers, for a trial run.
+    invoice lines, such as the published snapshot, and `responses_path` one for the calls. A `limit`
+    takes the smallest numbers, for a trial run.
+
+    With `stored_verdicts` no body is parsed: the verdicts are those that `stream_tracking_verdicts` keeps in
+    the target. With `with_answers` the JSON also holds the carrier's whole answer for each shipment.
     """
     ensure_checkpoint_dir(spark)
     target_dir = target_dir or scratch_dir(spark)
@@ -201,13 +258,22 @@ def label_only_filter(
     if limit:
         order = ["tracking_number", F.asc_nulls_last("account_number")]
         pairs = number_rows(pairs, order, "place", limit).drop("place")
-    results = classify_shipments(pairs, spark.read.parquet(f"{source_dir}/tracking_responses.parquet")).checkpoint()
+    responses_path = responses_path or f"{source_dir}/tracking_responses.parquet"
+    if not stored_verdicts:
+        results = classify_shipments(pairs, spark.read.parquet(responses_path)).checkpoint()
+    elif current_folders(spark, f"{target_dir}/tracking_verdicts"):
+        results = with_stored_verdicts(pairs.checkpoint(), target_dir).checkpoint()
+    else:
+        raise ValueError("The target has no stored verdicts; run stream_tracking_verdicts first")
 
     report = _summarize(results).first().asDict()
     if report["total_processed"]:
         days = f"{first_day:%Y%m%d}_to_{last_day:%Y%m%d}"
         report["results"] = export_path(spark, target_dir, f"label_only_filter_range_{days}", run_time, "json")
-        results.write.options(**JSON_OPTIONS).json(report["results"])
+        exported = results
+        if with_answers:
+            exported = _with_answers(results, spark.read.parquet(responses_path), report["total_processed"])
+        exported.write.options(**JSON_OPTIONS).json(report["results"])
         report["void_list"] = export_path(spark, target_dir, f"{LIST_NAME}_{days}", run_time)
         _void_list(results, run_time).write.options(**CSV_OPTIONS).csv(report["void_list"])
         log.info("Shipments classified: %s", report)

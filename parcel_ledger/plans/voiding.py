@@ -4,8 +4,8 @@ A shipment is voided on the carrier's site under its account's login, which is f
 six characters of the account number. Only whether a login has a password is ever looked at.
 
 One account, agency login or filler number may own most of a list, and neither the logins nor the
-saved state have a bounded size, so joins to them are salted rather than broadcast. Given a
-`target_dir`, the jobs go by the void state that is kept there, once there is one.
+saved state have a bounded size, so joins to them split their hot keys. Given a `target_dir`, the
+jobs go by the void state that is kept there, in buckets by tracking number, once there is one.
 """
 
 import logging
@@ -25,6 +25,7 @@ from parcel_ledger.functions.parsing import (
 )
 from parcel_ledger.operators.balancing import salt_hot_keys
 from parcel_ledger.plans.label_only import MAX_BROADCAST_CANDIDATES, classify_calls, classify_shipments
+from parcel_ledger.sources.buckets import look_up, newest_per_key, write_bucketed
 from parcel_ledger.sources.folders import (
     CSV_OPTIONS,
     MAX_FOLDERS,
@@ -107,14 +108,18 @@ def current_void_state(spark: SparkSession, source_dir: str, target_dir: str | N
     """
 
     def newest_rows(rows: DataFrame) -> DataFrame:
-        entry = F.struct("status", "updated_at", "account_number", "error_message")
-        newest = rows.groupBy("tracking_number").agg(F.max_by(entry, F.struct("updated_at", "_file")).alias("newest"))
-        return newest.select("tracking_number", "newest.*")
+        return newest_per_key(rows, "tracking_number", "updated_at")
 
     paths = table_paths(spark, "void_state", source_dir, target_dir)
     return merged_rows(spark, paths, STATE_SCHEMA, "tracking_number", newest_rows)
 
 
+def with_void_state(rows: DataFrame, source_dir: str, target_dir: str | None) -> DataFrame:
+    """Add the struct `state`: the saved void state of each row's tracking number. A target's state isn't shuffled."""
+    paths = table_paths(rows.sparkSession, "void_state", source_dir, target_dir)
+    return look_up(rows, paths, STATE_SCHEMA, "tracking_number", "updated_at", "state")
+
+
 def primary_logins(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one usable primary login of each account that has any, without its password."""
     accounts = _logins_per_account(spark.read.parquet(f"{source_dir}/account_logins.parquet"))
@@ -185,16 +190,16 @@ def void_work_list(
         .where(F.col("username").isNotNull())
         .select("account_key", "username")
     )
-    state = current_void_state(spark, source_dir, target_dir).where(F.lit(not ignore_state)).drop("account_number")
 
-    status = F.col("status")
+    state = F.when(F.lit(not ignore_state), F.col("state"))
+    status = state["status"]
     skip_reason = (
         F.when(status == "voided", "Voided by an earlier run")
         .when(status == "already_voided", "Found void by an earlier run")
         .when(status == "no_dispute_button", "The carrier offered no way to dispute it")
     )
     if not retry_errors:
-        earlier_failure = F.concat_ws(": ", F.lit("An earlier attempt failed"), "error_message")
+        earlier_failure = F.concat_ws(": ", F.lit("An earlier attempt failed"), state["error_message"])
         skip_reason = skip_reason.when(status == "error", earlier_failure)
     next_action = (
         F.when(F.col("account_key").isNull(), "no_account")
@@ -203,11 +208,10 @@ def void_work_list(
         .otherwise("todo")
     )
     listed, logins = salt_hot_keys(listed, logins, "account_key", salt="account_salt")
-    listed, state = salt_hot_keys(listed, state, "tracking_number", salt="number_salt")
     counted = Observation()
     work = (
-        listed.join(logins, ["account_key", "account_salt"], "left")
-        .join(state, ["tracking_number", "number_salt"], "left")
+        with_void_state(listed, source_dir, target_dir)
+        .join(logins, ["account_key", "account_salt"], "left")
         .select(
             "tracking_number",
             "account_number",
@@ -216,7 +220,7 @@ def void_work_list(
             status.alias("prior_status"),
             next_action.alias("next_action"),
             F.when(F.col("username").isNotNull(), skip_reason).alias("skip_reason"),
-            F.col("updated_at").alias("prior_updated_at"),
+            state["updated_at"].alias("prior_updated_at"),
         )
         .observe(
             counted,
@@ -458,7 +462,7 @@ def record_attempts(attempts: DataFrame, source_dir: str, target_dir: str) -> No
     """
     spark, state_dir = attempts.sparkSession, f"{target_dir}/void_state"
     if not 0 < len(current_folders(spark, state_dir)) < MAX_FOLDERS:
-        current_void_state(spark, source_dir, target_dir).write.parquet(next_folder(spark, state_dir))
+        write_bucketed(current_void_state(spark, source_dir, target_dir), state_dir, "tracking_number")
 
     dispute, problem = F.col("dispute_status"), F.coalesce("error_message", F.lit("Unknown error"))
     locked_out = ~F.col("login_success")

@@ -239,3 +239,15 @@ def test_a_scored_parcels_own_responses_change_no_score(spark, sample_dir, tmp_p
 def test_without_anything_to_learn_from_every_parcel_still_gets_a_score(spark, source, report):
     scored = label_only_risk(spark, source(invoice_lines=[{"tracking_number": "1Z"}], tracking_responses=[]))
     assert bag(scored) == bag([("1Z", 1, None, 0.5)]) and report("Parcels scored")["auc"]["risk_score"] is None
+
+
+@pytest.mark.parametrize("broadcast_candidates", [label_only.MAX_BROADCAST_CANDIDATES, 0])
+def test_the_filters_json_can_hold_the_answer_that_each_shipment_was_judged_by(
+    spark, source, report, monkeypatch, broadcast_candidates
+):
+    monkeypatch.setattr(label_only, "MAX_BROADCAST_CANDIDATES", broadcast_candidates)
+    earlier = {"request_timestamp": at("2026-02-01"), "response_json": DELIVERED_BODY}
+    lines = [{}, {"account_number": "other"}, {"tracking_number": "1Z never asked"}]
+    label_only_filter(spark, source(invoice_lines=lines, tracking_responses=[earlier, {}, {}]), with_answers=True)
+    answers = [row["response_json"] for row in json_rows(report("Shipments classified")["results"])]
+    assert sorted(answers, key=bool) == [None, LABEL_ONLY_BODY, LABEL_ONLY_BODY]
