@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_ledger.plans import (
+    deliveries,
     exports,
     feeds,
     invoice_loads,
@@ -25,12 +26,15 @@ from parcel_ledger.plans import (
     invoice_reports,
     label_only,
     load_audits,
+    load_monitor,
     nightly,
     orders,
     tracking,
     voiding,
 )
 from parcel_ledger.sources import database, saved_files, tracking_service
+from parcel_ledger.sources.jdbc import Database
+from parcel_ledger.streaming import closeout, standings, windows
 from parcel_ledger.streaming import jobs as streaming_jobs
 
 JOB_MODULES = (
@@ -39,13 +43,18 @@ JOB_MODULES = (
     exports,
     label_only,
     tracking,
+    deliveries,
     voiding,
     invoice_reports,
     invoice_quality,
     load_audits,
+    load_monitor,
     orders,
     feeds,
     streaming_jobs,
+    windows,
+    closeout,
+    standings,
     saved_files,
     database,
     tracking_service,
@@ -91,9 +100,14 @@ def add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFra
     for name, parameter in inspect.signature(job).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if name == "service":
-            command.add_argument("--token-url", required=True)
-            command.add_argument("--tracking-url", required=True)
+            command.add_argument("--token-url", required=parameter.default is parameter.empty)
+            command.add_argument("--tracking-url", required=parameter.default is parameter.empty)
             command.add_argument("--calls-per-second", type=float, default=2.0, help="default: %(default)s")
+        elif name == "database":
+            command.add_argument("--database-url", help="the JDBC URL of a database to fetch the invoice lines from")
+            command.add_argument("--database-table", default=Database.invoice_table, help="default: %(default)s")
+            command.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
+            command.add_argument("--quote", default=Database.quote, help="default: %(default)s")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif name not in ("spark", "jdbc_options"):
@@ -111,6 +125,25 @@ def add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFra
             )
 
 
+def add_connections(options: dict[str, typing.Any]) -> None:
+    """Turn the options that name a database or the tracking service into a job's parameters, with their secrets."""
+    if "url" in options:
+        options["jdbc_options"] = json.loads(os.environ.get(JDBC_OPTIONS, "{}"))
+    if "database_url" in options:
+        url, *settings = (options.pop(name) for name in ("database_url", "connections", "quote", "database_table"))
+        options["database"] = url and Database(url, json.loads(os.environ.get(JDBC_OPTIONS, "{}")), *settings)
+    if "token_url" in options:
+        *urls, calls_per_second = (options.pop(name) for name in ("token_url", "tracking_url", "calls_per_second"))
+        if not any(urls):
+            return
+        pairs = [pair.partition(":") for pair in os.environ.get(CARRIER_CREDENTIALS, "").split()]
+        if not all(urls) or not pairs:
+            raise ValueError(f"Give both URLs, and set {CARRIER_CREDENTIALS} to id:secret pairs, separated by spaces")
+        credentials = [tracking_service.Credentials(client_id, secret) for client_id, _, secret in pairs]
+        transport = tracking_service.HttpTransport(*urls)
+        options["service"] = tracking_service.TrackingService(transport, credentials, calls_per_second)
+
+
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> int:
     """Run one of the jobs. Its report is logged, and its rows are shown or written as Parquet."""
     parser = argparse.ArgumentParser(prog="parcel-ledger", description="Audit a parcel carrier's invoices with Spark.")
@@ -129,17 +162,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[...
     logging.getLogger("parcel_ledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"parcel-ledger {name}").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        if "url" in options:
-            options["jdbc_options"] = json.loads(os.environ.get(JDBC_OPTIONS, "{}"))
-        if "token_url" in options:
-            pairs = [pair.partition(":") for pair in os.environ.get(CARRIER_CREDENTIALS, "").split()]
-            if not pairs:
-                raise ValueError(f"Set {CARRIER_CREDENTIALS} to id:secret pairs, separated by spaces")
-            options["service"] = tracking_service.TrackingService(
-                tracking_service.HttpTransport(options.pop("token_url"), options.pop("tracking_url")),
-                [tracking_service.Credentials(client_id, secret) for client_id, _, secret in pairs],
-                options.pop("calls_per_second"),
-            )
+        add_connections(options)
         rows = jobs[name](spark, **options)
         if output:
             rows.write.parquet(output)

@@ -18,6 +18,8 @@ from parcel_ledger.plans.invoice_loads import invoice_incremental_extract
 from parcel_ledger.plans.label_only import LIST_NAME, label_only_filter
 from parcel_ledger.plans.voiding import void_work_list
 from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, scratch_dir
+from parcel_ledger.sources.jdbc import Database
+from parcel_ledger.sources.tracking_service import TrackingService, poll_tracking_service
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,8 @@ def daily_void_run(
     as_of: date = AS_OF,
     steps: Sequence[str] = tuple(STEPS),
     run_time: datetime = RUN_TIME,
+    database: Database | None = None,
+    service: TrackingService | None = None,
 ) -> DataFrame:
     """The whole night: extract invoices, refresh logins, find label-only shipments and build the void work list.
 
@@ -51,6 +55,9 @@ def daily_void_run(
     run by itself, and a run that stopped can simply be started again. Yesterday's logins are better
     than no run, and the archive is only a record, so a failure of either is a warning. Any other
     failure stops the run. Returns the rows of the last step.
+
+    With a `database`, the invoice lines are fetched from there. With a tracking `service`, the filter
+    first asks it about its candidates, and goes by the calls landed in `<target>/polled_responses`.
     """
     if not steps or not set(steps) <= STEPS.keys():
         raise ValueError(f"The steps must be some of {', '.join(STEPS)}")
@@ -58,12 +65,15 @@ def daily_void_run(
     # Only a list of tonight's window will do: a night without candidates must not pick up last night's.
     first_day, last_day = (as_of - timedelta(days) for days in FILTER_DAYS)
     tonights_list = f"{LIST_NAME}_{first_day:%Y%m%d}_to_{last_day:%Y%m%d}_*.csv"
+    window = {"as_of": as_of, "start_days": FILTER_DAYS[0], "end_days": FILTER_DAYS[1]}
 
     rows = spark.range(0).select()
     for step in (name for name in STEPS if name in steps):
         try:
             if step == "extract":
-                rows = invoice_incremental_extract(spark, source_dir, target_dir, as_of, run_time=run_time)
+                rows = invoice_incremental_extract(
+                    spark, source_dir, target_dir, as_of, run_time=run_time, database=database
+                )
                 output = spark.read.parquet(*current_folders(spark, f"{target_dir}/window_snapshot"))
             elif step == "logins":
                 output = rows = login_table_replicate(spark, source_dir, target_dir, run_time)
@@ -71,9 +81,10 @@ def daily_void_run(
                 snapshot = current_folders(spark, f"{target_dir}/window_snapshot")
                 if not snapshot:
                     raise FileNotFoundError("no snapshot has been published yet")
-                output = rows = label_only_filter(
-                    spark, source_dir, target_dir, as_of, *FILTER_DAYS, lines_path=snapshot[0], run_time=run_time
-                )
+                paths = {"lines_path": snapshot[0], "responses_path": service and f"{target_dir}/polled_responses"}
+                if service:
+                    poll_tracking_service(spark, source_dir, service, **window, **paths)
+                output = rows = label_only_filter(spark, source_dir, target_dir, **window, **paths, run_time=run_time)
             else:
                 logins = current_folders(spark, f"{target_dir}/account_logins")
                 if not logins:

@@ -186,12 +186,14 @@ def poll_tracking_service(
     as_of: date = AS_OF,
     start_days: int = 89,
     end_days: int = 88,
+    lines_path: str | None = None,
 ) -> DataFrame:
     """Ask the carrier about every number billed in the date window, and append the calls to a table of responses.
 
     Give the source's `tracking_responses.parquet` folder as `responses_path` for the other jobs to
     see the calls. Numbers that got a final answer from an earlier poll for the same date are not
-    asked again, so a stopped poll resumes. Returns each number's latest call for that date.
+    asked again, so a stopped poll resumes. `lines_path` names a table to read in place of the
+    source's invoice lines. Returns each number's latest call for that date.
     """
     ensure_checkpoint_dir(spark)
     responses_path = responses_path or scratch_dir(spark)
@@ -199,7 +201,7 @@ def poll_tracking_service(
     in_poll, status = F.col("source_file") == poll_name, F.col("response_status_code")
 
     numbers = (
-        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+        spark.read.parquet(lines_path or f"{source_dir}/invoice_lines.parquet")
         .where(F.col("tracking_number").startswith(CARRIER_PREFIX))
         .where(dated_between("transaction_date", as_of - timedelta(start_days), as_of - timedelta(end_days)))
         .select("tracking_number")

@@ -62,7 +62,9 @@ def test_query_matches_its_sql(comparisons, name):
 
 def test_the_jobs_without_sql_are_those_that_have_tests_of_their_own():
     estimates = {"approx_identifier_cardinality", "approx_window_candidates", "label_only_risk"}
-    on_storage = {"compact_table", "invoice_full_reload", "storage_report", "void_state_reset"}
+    estimates |= {"approx_landed_profile", "load_quality_monitor"}
+    on_storage = {"compact_table", "invoice_export_manifest", "invoice_full_reload", "storage_report"}
+    on_storage |= {"void_state_reset"}
     on_files = {"read_newest_list", "read_response_files"}
     on_services = {"poll_tracking_service", "remote_table_mirror", "remote_window_extract"}
     readers = {"current_landed_lines", "current_void_state", "current_watchlist"}

@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from parcel_ledger.plans.label_only import label_only_filter
+from parcel_ledger.plans.nightly import daily_void_run
 from parcel_ledger.sources import tracking_service
 from parcel_ledger.sources.tracking_service import (
     AuthenticationError,
@@ -151,3 +152,15 @@ def test_a_poll_lands_in_portions_and_asks_again_only_where_it_must(spark, sourc
 
     assert [poll("1Z7"), poll(), poll()] == [(20, 2, 22), (1, 1, 23), (0, 1, 23)]
     assert column(label_only_filter(spark, source_dir), "outcome") == ["label_only"] * 20
+
+
+def test_a_night_with_a_service_asks_about_its_own_candidates_once(spark, source, target, report):
+    lines = [{"tracking_number": "1Z1"}, {"tracking_number": "1Z2"}, {"transaction_date": "2025-12-05"}]
+    source_dir = source(invoice_lines=lines, account_logins=[{}])
+
+    def night(*down_for):
+        service = TrackingService(PartlyDownCarrier(down_for), CREDENTIALS, calls_per_second=1000, backoff_seconds=0)
+        work = daily_void_run(spark, source_dir, target, service=service)
+        return report("Tracking service polled")["asked"], column(work, "tracking_number")
+
+    assert [night("1Z2"), night()] == [(2, ["1Z1"]), (1, ["1Z1", "1Z2"])]
