@@ -7,11 +7,16 @@ compares those with one another, and lets each keep the best links it has heard
 The graph is stored in blocks of nodes. A search sends each query to the blocks that hold the nodes it
 wants to look at, hop by hop, so neither the vectors nor the queries are broadcast or collected.
 Only a bounded sample of the searches is, to measure their recall by brute force.
+
+Directions travel in single precision, but distances, 1 less the cosine, are computed in double: among
+near copies they differ only in the ninth place. Vectors of each length make a graph of their own.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -33,36 +38,46 @@ MIN_PARTS = 12
 PRODUCT_NODES = 256
 # What each member of a neighbourhood takes from it: its nearest fellow members.
 PROPOSALS = 4
-# The score of a random link, below every cosine.
-UNSCORED = -2.0
+# The distance of a random link, above every real one.
+UNSCORED = 3.0
 
 BLOCK_NODES = 1024
+# The numbers of up to this many blocks are broadcast, so that a hop which needs few of them shuffles no others.
+MAX_BROADCAST_BLOCKS = 1_000_000
 ENTRY_POINTS = 64
 # The beam starts this narrow and widens fourfold with each hop. A search ends when so many of its best stay the same.
 NARROW_BEAM = 20
 # The searches whose recall is measured.
 RECALL_SAMPLE = 200
-# The most by which a cosine in single precision may be off.
-ROUNDING = 1e-5
+# The most by which single precision moves two directions, and by which double precision misses a distance.
+DIRECTION_ERROR = 2.0**-21
+DISTANCE_ERROR = 1e-15
 
-GRAPH_SCHEMA = "node long, unit binary, links array<long>, scores array<float>"
+PROPOSAL_SCHEMA = "node long, links array<long>, distances array<float>"
+GRAPH_SCHEMA = f"{PROPOSAL_SCHEMA}, is_new array<boolean>, unit binary"
 SEARCH_SCHEMA = (
-    "search long, unit binary, beam binary, floor float, finalists array<long>, "
+    "search long, unit binary, beam binary, reach double, finalists array<long>, "
     "requests array<struct<block: long, nodes: binary>>"
 )
-SCORED = np.dtype([("node", np.int64), ("score", np.float32)])
+SCORED = np.dtype([("node", np.int64), ("distance", np.float64)])
 
 
 class NeighbourGraph(NamedTuple):
-    """An index over `size` distinct vectors. `nodes` has node, vector and vec_ids; `blocks` is what a search reads."""
+    """An index over distinct vectors. `nodes` has node, vector and vec_ids; `blocks` is what a search reads.
+
+    `spans` gives the node numbers of the vectors of each length. Each begins a block.
+    """
 
     nodes: DataFrame
     blocks: DataFrame
-    size: int
-    dimension: int
+    spans: dict[int, range]
     degree: int
     k: int
 
+    @property
+    def size(self) -> int:
+        return sum(map(len, self.spans.values()))
+
 
 def _is_usable(vector: Column) -> Column:
     """Whether a vector has a direction: no component is null or infinite or NaN, and not all are zero."""
@@ -70,149 +85,184 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors as the rows of a single-precision matrix, each of length 1."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+def _by_length(values: dict[int, int], length: Column) -> Column:
+    lengths, numbers = (F.lit(list(part)).cast("array<long>") for part in (values, values.values()))
+    return F.try_element_at(F.map_from_arrays(lengths, numbers), length.cast("long"))
+
+
+def _span_columns(spans: dict[int, range], length: Column) -> dict[str, Column]:
+    """The `first` node and the `count` of the nodes whose vectors have a length; null if there are none."""
+    return {
+        "first": _by_length({one: span.start for one, span in spans.items()}, length),
+        "count": _by_length({one: len(span) for one, span in spans.items()}, length),
+    }
+
+
+def _packed_units(vectors: pa.Array) -> list[bytes]:
+    """Each vector's direction, in single precision."""
+    scaled = (vector / np.abs(vector).max() for vector in vectors.to_numpy(zero_copy_only=False))
+    return [vector.astype(np.float32).tobytes() for vector in scaled]
+
+
+def _exact(units: np.ndarray) -> np.ndarray:
+    """Single-precision directions as vectors of length 1 in double precision."""
+    units = units.astype(np.float64)
+    units /= np.sqrt(np.einsum("...i,...i", units, units))[..., None]
+    return units
 
 
-def _best_links(rows: np.ndarray, links: np.ndarray, scores: np.ndarray, n_rows: int, degree: int) -> dict:
-    """The columns `links` and `scores`: for each of `n_rows` rows, its `degree` best distinct links, best first."""
-    _, distinct = np.unique(rows << 40 | links, return_index=True)
-    distances = ((1.5 - scores[distinct].astype(np.float64)) * (1 << 30)).astype(np.int64)
-    order = distinct[np.argsort(rows[distinct] << 32 | distances, kind="stable")]
+def _best_links(rows: np.ndarray, n_rows: int, degree: int, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """For each of `n_rows` rows, the columns of its `degree` shortest distinct `links`. Of equal links the first."""
+    _, distinct = np.unique(rows << 40 | columns["links"], return_index=True)
+    # Floats that aren't negative sort as their bits do.
+    order = distinct[np.argsort(rows[distinct] << 32 | columns["distances"][distinct].view(np.int32), kind="stable")]
     counts = np.bincount(rows[order], minlength=n_rows)
     best = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < degree]
     offsets = np.append(0, np.cumsum(np.minimum(counts, degree)))
-    return {
-        "links": pa.ListArray.from_arrays(offsets, links[best]),
-        "scores": pa.ListArray.from_arrays(offsets, scores[best]),
-    }
+    return {name: pa.ListArray.from_arrays(offsets, values[best]) for name, values in columns.items()}
 
 
 def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
-    """Propose to each member of the pivots' neighbourhoods those fellow members that beat its worst link."""
+    """Propose to each member of the pivots' neighbourhoods those fellow members that beat its longest link.
+
+    A seat is twice its pivot, plus 1 if its link is new. Two members on old seats have met before.
+    """
     members = members.sort_by("node")
-    nodes, floors = members["node"].to_numpy(), members["floor"].to_numpy()
+    nodes, reaches = members["node"].to_numpy(), members["reach"].to_numpy()
     units = np.frombuffer(b"".join(members["unit"].to_numpy()), np.float32).reshape(len(members), -1)
 
-    # One row of `seats` for each pivot, holding its members' rows and -1 where it has no more.
-    pivots, rows = pc.list_flatten(members["pivots"]).to_numpy(), pc.list_parent_indices(members["pivots"]).to_numpy()
-    _, sizes = np.unique(pivots, return_counts=True)
-    seats = np.full((len(sizes), sizes.max()), -1)
-    seats[np.arange(sizes.max()) < sizes[:, None]] = rows[np.argsort(pivots, kind="stable")]
+    # One row of `seating` for each pivot, holding its members' rows and -1 where it has no more.
+    seats, rows = pc.list_flatten(members["seats"]).to_numpy(), pc.list_parent_indices(members["seats"]).to_numpy()
+    by_pivot, (_, sizes) = np.argsort(seats, kind="stable"), np.unique(seats >> 1, return_counts=True)
+    is_taken = np.arange(sizes.max()) < sizes[:, None]
+    seating, is_old = np.full(is_taken.shape, -1), np.ones(is_taken.shape, bool)
+    seating[is_taken], is_old[is_taken] = rows[by_pivot], seats[by_pivot] & 1 == 0
 
     proposals = []
-    for start in range(0, len(seats), PRODUCT_NODES):
-        seated = seats[start : start + PRODUCT_NODES]
-        cosines = units[seated] @ units[seated].transpose(0, 2, 1)
-        cosines[(seated < 0)[:, None, :] | np.eye(seats.shape[1], dtype=bool)] = UNSCORED
+    for start in range(0, len(seating), PRODUCT_NODES):
+        seated, old = seating[start : start + PRODUCT_NODES], is_old[start : start + PRODUCT_NODES]
+        directions = _exact(units[seated])
+        distances = np.abs(1 - directions @ directions.transpose(0, 2, 1)).astype(np.float32)
+        is_same = seated[:, :, None] == seated[:, None, :]
+        distances[(seated < 0)[:, None, :] | is_same | (old[:, :, None] & old[:, None, :])] = UNSCORED
         for _ in range(PROPOSALS):
-            nearest = cosines.argmax(axis=2, keepdims=True)
-            scores = np.take_along_axis(cosines, nearest, axis=2)[:, :, 0]
-            np.put_along_axis(cosines, nearest, UNSCORED, axis=2)
-            is_better = (seated >= 0) & (scores > floors[seated])
+            nearest = distances.argmin(axis=2, keepdims=True)
+            shortest = np.take_along_axis(distances, nearest, axis=2)[:, :, 0]
+            np.put_along_axis(distances, nearest, UNSCORED, axis=2)
+            is_better = (seated >= 0) & (shortest < reaches[seated])
             fellows = np.take_along_axis(seated, nearest[:, :, 0], axis=1)
-            proposals.append((seated[is_better], nodes[fellows[is_better]], scores[is_better]))
+            proposals.append((seated[is_better], nodes[fellows[is_better]], shortest[is_better]))
 
-    best = _best_links(*map(np.concatenate, zip(*proposals)), len(members), degree)
-    proposed = pa.table({"node": nodes, "unit": pa.nulls(len(members), pa.binary()), **best})
-    return proposed.filter(pc.greater(pc.list_value_length(best["links"]), 0))
+    rows, links, distances = map(np.concatenate, zip(*proposals))
+    best = _best_links(rows, len(members), degree, links=links, distances=distances)
+    return pa.table({"node": nodes, **best}).filter(pc.greater(pc.list_value_length(best["links"]), 0))
 
 
-def _reverse_links(graph: DataFrame, degree: int) -> DataFrame:
-    """Rows (pivot, node) of the best `degree` links to each pivot. Spark cuts the rest before the shuffle."""
-    best_first = Window.partitionBy("pivot").orderBy(F.desc("scores"), "node")
-    return (
-        graph.select("node", F.inline(F.arrays_zip(F.col("links").alias("pivot"), "scores")))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= degree)
-        .select("pivot", "node")
-    )
+def _keep_best(heard: pa.Table, degree: int) -> pa.Table:
+    """From the rows of some nodes and the proposals for them, the nodes with their best links, and which are new."""
+    own = heard.filter(heard["unit"].is_valid()).sort_by("node")
+    heard = pa.concat_tables([own, heard.filter(heard["unit"].is_null())])
+    origins = pc.list_parent_indices(heard["links"]).to_numpy()
+    rows = np.searchsorted(own["node"].to_numpy(), heard["node"].to_numpy())[origins]
+    columns = {name: pc.list_flatten(heard[name]).to_numpy() for name in ("links", "distances")}
+    best = _best_links(rows, len(own), degree, **columns, is_new=origins >= len(own))
+    return pa.table({"node": own["node"], "unit": own["unit"], **best})
+
+
+def _links(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.inline(F.arrays_zip(F.col("links").alias("target"), "distances", "is_new")))
+
+
+def _best_incoming(graph: DataFrame, degree: int) -> DataFrame:
+    """The shortest `degree` links to each target. Spark cuts the rest before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("target").orderBy("distances", "node"))
+    return _links(graph).withColumn("rank", rank).where(F.col("rank") <= degree)
 
 
 def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: float = 0.03) -> NeighbourGraph:
     """Index every usable row of (vec_id, embedding) for searches of up to `k` neighbours.
 
-    Every node keeps `degree` links. The descent ends with the first pass that shortens the mean
-    cosine distance of the links by less than the share `min_gain`.
+    Every node keeps `degree` links, to vectors of its own length. The descent ends with the first
+    pass that shortens the geometric mean of the links by less than the share `min_gain`.
 
     Equal vectors become one node, which keeps their k + 1 smallest ids: ties go to the smaller id, so
     no other could be returned. Repeated rows count once. Rows take no part if their id is null, or
-    their vector is null, zero, holds a null or non-finite component, or is not of the commonest
-    length. No rows give an empty graph. Other columns are ignored.
+    their vector is null, empty, zero, or holds a null or non-finite component. No rows give an empty
+    graph. Other columns are ignored.
     """
     if k < 1 or degree < 1 or min_gain <= 0:
         raise ValueError("k, degree and min_gain must be positive")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & _is_usable(F.col("vector")))
-    dimension = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     distinct = (
-        rows.where(F.size("vector") == dimension)
+        rows.where(F.col("vec_id").isNotNull() & _is_usable(F.col("vector")))
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")))
         .where(F.col("rank") <= k + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
     )
     # Numbered in the order of a hash, any run of nodes is a random sample, and a dense cluster spreads over all blocks.
-    nodes = number_rows(distinct, [F.xxhash64("vector"), "vec_ids"], "node").withColumn("node", F.col("node") - 1)
-    nodes = settle(nodes)
-    size = nodes.count()
-    parts = max(MIN_PARTS, math.ceil(size / PART_NODES))
+    length = F.size("vector")
+    nodes = number_rows(distinct, [length, F.xxhash64("vector"), "vec_ids"], "node")
+    counts = dict(sorted(nodes.groupBy(length).count().collect()))
+    starts = accumulate((count + -count % BLOCK_NODES for count in counts.values()), initial=0)
+    spans = {one: range(start, start + count) for (one, count), start in zip(counts.items(), starts)}
+    shifts = {one: spans[one].start - number for one, number in zip(counts, accumulate(counts.values(), initial=1))}
+    nodes = settle(nodes.withColumn("node", F.col("node") + _by_length(shifts, length)))
+    parts = max(MIN_PARTS, math.ceil(sum(counts.values()) / PART_NODES))
 
     @F.arrow_udf("binary")
     def unit(vectors: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _unit_vectors(vectors)], pa.binary())
+        return pa.array(_packed_units(vectors), pa.binary())
 
     def random_links(count: int) -> Column:
-        return F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(max(size, 1))) for draw in range(count)))
+        return F.array(*(F.col("first") + F.pmod(F.xxhash64("node", F.lit(draw)), "count") for draw in range(count)))
 
-    def keep_best(heard: pa.Table) -> pa.Table:
-        own = heard.filter(heard["unit"].is_valid()).sort_by("node")
-        rows = np.searchsorted(own["node"].to_numpy(), heard["node"].to_numpy())
-        links, scores = (pc.list_flatten(heard[name]).to_numpy() for name in ("links", "scores"))
-        best = _best_links(rows[pc.list_parent_indices(heard["links"]).to_numpy()], links, scores, len(own), degree)
-        return pa.table({"node": own["node"], "unit": own["unit"], **best})
+    def seat(pivot: str) -> Column:
+        return (2 * F.col(pivot) + F.col("is_new").cast("int")).alias("seat")
 
     graph = settle(
-        nodes.select(
+        nodes.withColumns(_span_columns(spans, length)).select(
             "node",
             unit("vector").alias("unit"),
             random_links(degree).alias("links"),
-            F.array_repeat(F.lit(UNSCORED).cast("float"), degree).alias("scores"),
+            F.array_repeat(F.lit(UNSCORED).cast("float"), degree).alias("distances"),
+            F.array_repeat(F.lit(True), degree).alias("is_new"),
         )
     )
-    floor = F.coalesce(F.get("scores", degree - 1), F.lit(UNSCORED).cast("float"))
-    distance, previous_distance = 1 - UNSCORED, math.inf
-    while size > 1 and ROUNDING < distance < (1 - min_gain) * previous_distance:
-        forward = graph.select(F.col("node").alias("pivot"), F.explode("links").alias("node"))
+    reach = F.coalesce(F.get("distances", degree - 1), F.lit(UNSCORED).cast("float"))
+    distance, previous_distance = UNSCORED, math.inf
+    while spans and distance < (1 - min_gain) * previous_distance:
         proposals = (
-            forward.union(_reverse_links(graph, degree))
-            .groupBy("node", (F.col("pivot") % parts).alias("part"))
-            .agg(F.collect_set("pivot").alias("pivots"))
-            .join(graph.select("node", "unit", floor.alias("floor")), "node")
-            .groupBy("part")
-            .applyInArrow(lambda members: _compare_neighbourhoods(members, degree), GRAPH_SCHEMA)
+            _links(graph)
+            .select(F.col("target").alias("node"), seat("node"))
+            .union(_best_incoming(graph, degree).select("node", seat("target")))
+            .groupBy("node", (F.shiftright("seat", 1) % parts).alias("part"))
+            .agg(F.collect_set("seat").alias("seats"))
+            .join(graph.select("node", "unit", reach.alias("reach")), "node")
+            .groupBy("part", F.length("unit"))
+            .applyInArrow(lambda members: _compare_neighbourhoods(members, degree), PROPOSAL_SCHEMA)
         )
-        graph = settle(graph.union(proposals).groupBy(F.col("node") % parts).applyInArrow(keep_best, GRAPH_SCHEMA))
-        mean_score = graph.select(F.explode("scores").alias("score")).agg(F.avg("score")).first()[0]
-        distance, previous_distance = 1 - mean_score, distance
+        heard = graph.unionByName(proposals, allowMissingColumns=True).drop("is_new").groupBy(F.col("node") % parts)
+        graph = settle(heard.applyInArrow(lambda some: _keep_best(some, degree), GRAPH_SCHEMA))
+        geometric_mean = F.exp(F.avg(F.log(F.col("distances") + DISTANCE_ERROR)))
+        distance, previous_distance = _links(graph).agg(geometric_mean).first()[0], distance
 
     def pack_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        links = pc.list_flatten(block["links"]).to_numpy().tobytes()
-        return pa.table({"block": [key[0]], "units": [b"".join(block["unit"].to_numpy())], "links": [links]})
+        units, links = b"".join(block["unit"].to_numpy()), pc.list_flatten(block["links"]).to_numpy().tobytes()
+        return pa.table({"block": [key[0]], "size": [len(block)], "units": [units], "links": [links]})
 
     # A search follows links both ways. Random ones fill the places left, and lead out of closed clusters.
-    incoming = _reverse_links(graph, degree).groupBy("pivot").agg(F.collect_list("node")).toDF("node", "incoming")
+    incoming = _best_incoming(graph, degree).groupBy("target").agg(F.collect_list("node")).toDF("node", "incoming")
     both_ways = F.coalesce(F.array_union("links", "incoming"), "links")
     blocks = settle(
         graph.join(incoming, "node", "left")
+        .withColumns(_span_columns(spans, F.length("unit") / 4))
         .select("node", "unit", F.slice(F.concat(both_ways, random_links(2 * degree)), 1, 2 * degree).alias("links"))
         .groupBy(F.floor(F.col("node") / BLOCK_NODES))
-        .applyInArrow(pack_block, "block long, units binary, links binary")
+        .applyInArrow(pack_block, "block long, size long, units binary, links binary")
     )
-    return NeighbourGraph(nodes, blocks, size, dimension, degree, k)
+    return NeighbourGraph(nodes, blocks, spans, degree, k)
 
 
 def _requests(nodes: np.ndarray) -> list[dict]:
@@ -224,31 +274,48 @@ def _requests(nodes: np.ndarray) -> list[dict]:
 
 
 def _measured_recall(graph: NeighbourGraph, states: DataFrame) -> float:
-    """The share of their true neighbours that a sample of finished searches has found, by one pass over all blocks."""
+    """The share of their true neighbours that a sample of finished searches has found, by one pass over all blocks.
+
+    A node counts if it is one of them, or ties with the last of them in double precision.
+    """
     is_drawn = F.xxhash64("unit") % max(1, states.count() // (2 * RECALL_SAMPLE)) == 0
-    sample = states.where(is_drawn).orderBy(F.xxhash64("unit")).select("unit", "beam").take(RECALL_SAMPLE)
-    if not sample or graph.size < 2:
-        return 1.0
-    units, places = np.stack([np.frombuffer(search.unit, np.float32) for search in sample]), graph.k + 1
-
-    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(units), places), UNSCORED, np.float32)
-        for block in (block for batch in batches for block in batch["units"].to_pylist()):
-            scores = units @ np.frombuffer(block, np.float32).reshape(-1, units.shape[1]).T
-            best = np.partition(np.hstack([best, scores]), -places, axis=1)[:, -places:]
-        yield pa.record_batch({"search": np.repeat(np.arange(len(units)), places), "score": best.ravel()})
-
-    last_scores = dict(
-        graph.blocks.select("units")
-        .mapInArrow(best_scores, "search long, score float")
-        .withColumn("place", F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"))))
-        .where(F.col("place") == places)
-        .drop("place")
+    sample = states.where(is_drawn).orderBy(F.xxhash64("unit")).select("search", "unit", "beam").take(RECALL_SAMPLE)
+    by_length, places = {}, graph.k + 1
+    for _, equally_long in groupby(sorted(sample, key=lambda one: len(one.unit)), key=lambda one: len(one.unit)):
+        searches, units = zip(*((one.search, np.frombuffer(one.unit, np.float32)) for one in equally_long))
+        by_length[len(units[0])] = np.array(searches), _exact(np.stack(units))
+
+    def nearest_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            held = np.frombuffer(block["units"], np.float32).reshape(block["size"], -1)
+            if held.shape[1] in by_length:
+                searches, directions = by_length[held.shape[1]]
+                distances = 1 - directions @ _exact(held).T
+                nearest = np.argpartition(distances, min(places, len(held)) - 1, axis=1)[:, :places]
+                yield pa.record_batch(
+                    {
+                        "search": np.repeat(searches, nearest.shape[1]),
+                        "node": block["block"] * BLOCK_NODES + nearest.ravel(),
+                        "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                    }
+                )
+
+    truths = dict(
+        graph.blocks.drop("links")
+        .mapInArrow(nearest_in_blocks, "search long, node long, distance double")
+        .withColumn("place", F.row_number().over(Window.partitionBy("search").orderBy("distance")))
+        .where(F.col("place") <= places)
+        .groupBy("search")
+        .agg(F.struct(F.collect_list("node").alias("nodes"), F.max("distance").alias("last")))
         .collect()
     )
-    # The first place is left out, since it is the query's own node if there is one.
-    found = [np.frombuffer(search.beam, SCORED)["score"][1:places] for search in sample]
-    return float(np.concatenate([scores >= last_scores[at] - ROUNDING for at, scores in enumerate(found)]).mean())
+    hits = wanted = 0
+    for search in sample:
+        found, truth = np.frombuffer(search.beam, SCORED)[:places], truths[search.search]
+        is_hit = np.isin(found["node"], truth.nodes) | (found["distance"] <= truth.last + DISTANCE_ERROR)
+        # One place is left out, since it is the query's own node if there is one.
+        hits, wanted = hits + max(is_hit.sum() - 1, 0), wanted + len(truth.nodes) - 1
+    return float(hits / wanted) if wanted else 1.0
 
 
 def search_graph(
@@ -259,21 +326,21 @@ def search_graph(
     A search starts at a few random nodes and at the node with its own vector, if there is one. It
     keeps the best `beam_width` nodes that it has seen, and at every hop looks at the neighbours of
     those that are new among them. If the recall measured on a sample is below `min_recall`, the
-    searches are made again with a beam twice as wide. The finalists are ranked by their cosine in
+    searches go on from their beams with twice the width. The finalists are ranked by their cosine in
     double precision on the original vectors, ties by the smaller vec_id.
 
-    The row whose vec_id is the query's id is never returned. Repeated queries count once, and queries
-    with equal vectors share one search. A query whose id is null, or whose vector could not be
-    indexed, gives no rows. Other columns are ignored.
+    A query's neighbours are the vectors of its own length, but never the row with its id. Repeated
+    queries count once, and queries with equal vectors share one search. A query whose id is null, or
+    whose vector could not be indexed, gives no rows. Other columns are ignored.
     """
-    size, dimension, k = graph.size, graph.dimension, graph.k
-    beam_width = max(beam_width, k + 1)
+    k, block_count = graph.k, sum(math.ceil(len(span) / BLOCK_NODES) for span in graph.spans.values())
+    beam_width, narrow = max(beam_width, k + 1), max(NARROW_BEAM, k + 1)
     reply_type = np.dtype([*SCORED.descr, ("links", np.int64, 2 * graph.degree)])
     search_schema = to_arrow_schema(StructType.fromDDL(SEARCH_SCHEMA))
 
     queries = (
         queries.select(F.col("query_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-        .where(F.col("query_id").isNotNull() & _is_usable(F.col("vector")) & (F.size("vector") == dimension))
+        .where(F.col("query_id").isNotNull() & _is_usable(F.col("vector")) & F.size("vector").isin(list(graph.spans)))
         .distinct()
     )
     searches = settle(
@@ -283,67 +350,86 @@ def search_graph(
         .select(F.monotonically_increasing_id().alias("search"), "vector", F.col("node").alias("own_node"))
     )
 
+    def starting_at(search: int, unit: bytes, nodes: np.ndarray) -> dict:
+        return {"search": search, "unit": unit, "beam": b"", "reach": UNSCORED, "requests": _requests(nodes)}
+
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = (batch["entry"].to_numpy()[:, None] + np.arange(max(ENTRY_POINTS, k + 1))) % size
-            states = [
-                {"search": search, "unit": unit.tobytes(), "beam": b"", "floor": UNSCORED, "requests": _requests(nodes)}
-                for search, unit, nodes in zip(batch["search"].to_pylist(), _unit_vectors(batch["vector"]), entries)
-            ]
-            yield pa.RecordBatch.from_pylist(states, search_schema)
+            first, count, entry = (batch[name].to_numpy()[:, None] for name in ("first", "count", "entry"))
+            entries = first + (entry + np.arange(max(ENTRY_POINTS, k + 1))) % count
+            states = map(starting_at, batch["search"].to_pylist(), _packed_units(batch["vector"]), entries)
+            yield pa.RecordBatch.from_pylist(list(states), search_schema)
+
+    def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beams = (np.frombuffer(beam, SCORED)["node"] for beam in batch["beam"].to_pylist())
+            states = map(starting_at, batch["search"].to_pylist(), batch["unit"].to_pylist(), beams)
+            yield pa.RecordBatch.from_pylist(list(states), search_schema)
 
     def answer(requests: pa.Table, block: pa.Table) -> pa.Table:
         """Score the nodes asked for, and send back with their links those that may enter the beam."""
-        units = np.frombuffer(block["units"][0].as_py(), np.float32).reshape(-1, dimension)
-        links = np.frombuffer(block["links"][0].as_py(), np.int64).reshape(len(units), -1)
+        (held,) = block.to_pylist()
+        directions = _exact(np.frombuffer(held["units"], np.float32).reshape(held["size"], -1))
+        links = np.frombuffer(held["links"], np.int64).reshape(held["size"], -1)
         replies = []
-        for unit, floor, wanted in zip(*(requests[name].to_numpy() for name in ("unit", "floor", "nodes"))):
+        for unit, reach, wanted in zip(*(requests[name].to_numpy() for name in ("unit", "reach", "nodes"))):
             nodes = np.frombuffer(wanted, np.int64)
-            scores = units[nodes % BLOCK_NODES] @ np.frombuffer(unit, np.float32)
-            nodes, scores = nodes[scores > floor], scores[scores > floor]
+            distances = np.abs(1 - directions[nodes % BLOCK_NODES] @ _exact(np.frombuffer(unit, np.float32)))
+            nodes, distances = nodes[distances < reach], distances[distances < reach]
             reply = np.empty(len(nodes), reply_type)
-            reply["node"], reply["score"], reply["links"] = nodes, scores, links[nodes % BLOCK_NODES]
+            reply["node"], reply["distance"], reply["links"] = nodes, distances, links[nodes % BLOCK_NODES]
             replies.append(reply.tobytes() or None)
         return pa.table({"search": requests["search"], "reply": pa.array(replies, pa.binary())}).drop_null()
 
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merge the replies into each beam of this hop's `width`, and ask for the neighbours of the newcomers."""
+    def advance(batches: Iterator[pa.RecordBatch], width: int, must_go_on: bool) -> Iterator[pa.RecordBatch]:
+        """Merge the replies into each beam, and ask for the neighbours of the newcomers."""
         for batch in batches:
             states = batch.drop_columns("replies").to_pylist()
             for state, replies in zip(states, batch["replies"]):
                 found = np.frombuffer(b"".join(replies.as_py() or []), reply_type)
-                seen = np.concatenate([found[["node", "score"]].astype(SCORED), np.frombuffer(state["beam"], SCORED)])
-                best = np.lexsort((seen["node"], -seen["score"]))[:width]
+                seen = np.concatenate([found[list(SCORED.names)].astype(SCORED), np.frombuffer(state["beam"], SCORED)])
+                best = np.lexsort((seen["node"], seen["distance"]))[:width]
                 beam, is_new = seen[best], best < len(found)
-                goes_on = width < beam_width or is_new[: max(NARROW_BEAM, k + 1)].any()
-                wanted = found["links"][best[is_new & goes_on]]
-                state["beam"] = beam.tobytes()
-                state["floor"] = beam["score"][-1] if len(beam) == width else UNSCORED
-                state["finalists"] = beam["node"][beam["score"] >= beam["score"][: k + 1][-1] - ROUNDING]
+                wanted = found["links"][best[is_new & (must_go_on or is_new[:narrow].any())]]
+                last = beam["distance"][: k + 1][-1]
+                slack = DIRECTION_ERROR * (math.sqrt(2 * last) + DIRECTION_ERROR)
+                state["beam"], state["finalists"] = beam.tobytes(), beam["node"][beam["distance"] <= last + slack]
+                state["reach"] = beam["distance"][-1] if len(beam) == width else UNSCORED
                 state["requests"] = _requests(wanted[~np.isin(wanted, seen["node"])])
             yield pa.RecordBatch.from_pylist(states, search_schema)
 
-    entry = F.coalesce("own_node", F.pmod(F.xxhash64("vector"), F.lit(max(size, 1))))
-    unstarted = settle(searches.withColumn("entry", entry).mapInArrow(start, SEARCH_SCHEMA))
-    while True:
-        states, width = unstarted, min(beam_width, max(NARROW_BEAM, k + 1))
-        while states.where(F.size("requests") > 0).count():
+    def hops(states: DataFrame, first_widths: list[int]) -> DataFrame:
+        """Hop once with each of the first widths, and then with the whole beam until no search asks for more."""
+        widths = iter(first_widths)
+        while wanted_count := (wanted := states.select(F.explode("requests.block").alias("block")).distinct()).count():
+            are_few = wanted_count <= min(block_count // 2, MAX_BROADCAST_BLOCKS)
+            blocks = graph.blocks.join(F.broadcast(wanted), "block", "left_semi") if are_few else graph.blocks
             replies = (
-                states.select("search", "unit", "floor", F.inline("requests"))
+                states.select("search", "unit", "reach", F.inline("requests"))
                 .groupBy("block")
-                .cogroup(graph.blocks.groupBy("block"))
+                .cogroup(blocks.groupBy("block"))
                 .applyInArrow(answer, "search long, reply binary")
                 .groupBy("search")
                 .agg(F.collect_list("reply").alias("replies"))
             )
-            states = settle(states.drop("requests").join(replies, "search", "left").mapInArrow(advance, SEARCH_SCHEMA))
-            width = min(beam_width, 4 * width)
-
+            width = next(widths, None)
+            hop = partial(advance, width=width or beam_width, must_go_on=bool(width))
+            states = settle(states.drop("requests").join(replies, "search", "left").mapInArrow(hop, SEARCH_SCHEMA))
+        return states
+
+    entry = F.coalesce(F.col("own_node") - F.col("first"), F.pmod(F.xxhash64("vector"), "count"))
+    states = searches.withColumns(_span_columns(graph.spans, F.size("vector"))).withColumn("entry", entry)
+    states = states.mapInArrow(start, SEARCH_SCHEMA)
+    first_widths = [narrow * 4**hop for hop in range(beam_width.bit_length()) if narrow * 4**hop < beam_width]
+    while True:
+        states = hops(settle(states), first_widths)
         recall = _measured_recall(graph, states)
         log.info("Graph searched: %s", {"beam_width": beam_width, "recall": recall})
-        if recall >= min_recall or beam_width >= size:
+        if recall >= min_recall or beam_width >= graph.size:
             break
+        # The first hop fetches the beam's links again, and the second the nodes that the narrower beam had no room for.
         beam_width *= 2
+        states, first_widths = states.mapInArrow(resume, SEARCH_SCHEMA), [beam_width] * 2
 
     def dot(one: str, other: str) -> Column:
         return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)

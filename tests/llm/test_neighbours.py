@@ -47,7 +47,7 @@ def test_the_beam_widens_until_recall_is_high_despite_copies_a_cluster_and_queri
 
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     usable = {at: [1.0, 0.0] for at in range(10, 18)} | {1: [0.0, 2.0], 2: [0.0, 1.0], 3: [4.0, 0.0], 4: [-1.0, 0.0]}
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*usable.items(), (10, usable[10]), *enumerate(unusable, 100), (None, [1.0, 0.0])]
     embeddings = spark.createDataFrame(rows, SCHEMA).withColumns({"rank": F.lit(0), "vector": F.lit(0)})
     found = search_graph(build_graph(embeddings), embeddings.withColumn("query_id", F.col("vec_id"))).collect()
@@ -55,6 +55,27 @@ def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     assert {(row.query_id, row.vec_id): (row.rank, row.score) for row in found} == exact_neighbours(usable, usable)
 
 
+def test_near_copies_are_told_apart_and_the_logged_recall_is_the_true_one(spark, report):
+    draw = np.random.default_rng(20)
+    cluster = draw.normal(size=64) + 0.0003 * draw.normal(size=(3000, 64))
+    rows = dict(enumerate(draw.permutation(np.vstack([draw.normal(size=(1000, 64)), cluster])).tolist()))
+    queries = {at: rows[at] for at in range(0, 4000, 50)}
+    asked = spark.createDataFrame(list(queries.items()), SCHEMA).toDF("query_id", "embedding")
+    found = search_graph(build_graph(spark.createDataFrame(list(rows.items()), SCHEMA)), asked).collect()
+    true_recall = recall(found, exact_neighbours(rows, queries))
+    assert true_recall >= 0.95 and report("Graph searched")["recall"] == pytest.approx(true_recall, abs=0.01)
+
+
+def test_vectors_of_every_length_get_neighbours_of_their_own_length(spark, tmp_path):
+    draw, nearest, all_rows = np.random.default_rng(21), {}, {}
+    for length, ids in {8: range(120), 4: range(120, 201), 2000: range(248, 251), 3: [300]}.items():
+        rows = dict(zip(ids, draw.normal(size=(len(ids), length)).tolist()))
+        nearest |= exact_neighbours(rows, {at: rows[at] for at in ids if at % 50 == 0})
+        all_rows |= rows
+    spark.createDataFrame(list(all_rows.items()), SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert recall(nearest_neighbours(spark, str(tmp_path)).collect(), nearest) == 1 and len(nearest) == 5 * 5 + 2
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_a_tiny_table_gives_all_its_other_rows(spark, count):
     embeddings = spark.createDataFrame([(at, [1.0, float(at)]) for at in range(count)], SCHEMA)
