@@ -6,11 +6,13 @@ determinant estimate (Rousseeuw and Van Driessen, 1999): the mean and covariance
 concentrated three quarters of the documents, which junk cannot pull towards itself.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcel_ledger.operators.balancing import salted_join
 from parcel_ledger.sources.folders import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,8 +86,8 @@ def _squared_distance() -> Column:
 
 
 def _inverted(estimates: DataFrame) -> DataFrame:
-    """Replace the positive definite `covariance` by its inverse, `precision`, by Gauss-Jordan elimination."""
-    matrix = F.col("covariance")
+    """Replace the positive definite `covariance` by its `determinant` and inverse, `precision`, by Gauss-Jordan."""
+    matrix, estimates = F.col("covariance"), estimates.withColumn("determinant", F.lit(1.0))
     for k in DIMENSIONS:
         pivot = matrix[k][k]
 
@@ -96,34 +98,48 @@ def _inverted(estimates: DataFrame) -> DataFrame:
             )
             return F.when(i == k, scaled).otherwise(reduced)
 
-        estimates = estimates.withColumn("covariance", F.transform(matrix, eliminate))
+        eliminated = {"covariance": F.transform(matrix, eliminate), "determinant": F.col("determinant") * pivot}
+        estimates = estimates.withColumns(eliminated)
     return estimates.withColumnRenamed("covariance", "precision")
 
 
-def robust_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str, group_count: int, how: str = "inner") -> DataFrame:
+    if group_count <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), key, how)
+    return salted_join(rows, groups, key, how=how)
+
+
+def robust_estimates(points: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """The minimum covariance determinant estimate of each `group` of `point`s: size, centre and precision.
 
     It starts from medians and quartile ranges. Each concentration step keeps the points nearest to
-    the last estimate and takes their mean and covariance, which lowers the determinant. A step is
-    one aggregate over all points by group and distance bin, so a huge group costs no task more than
-    a small one. The bin in which the support ends counts in proportion.
+    the last estimate and takes their mean and covariance, until a group's determinant falls by less
+    than the share `min_gain`. A step is one aggregate over all points by group and distance bin, so a
+    huge group costs no task more than a small one. The bin in which the support ends counts in proportion.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     ensure_checkpoint_dir(points.sparkSession)
     point, least = F.col("point"), list(LEAST_SPREADS.values())
 
-    quartiles = [F.percentile_approx(F.round(point[i], 2), [0.25, 0.5, 0.75]) for i in DIMENSIONS]
+    # Values are counted by their hundredths first, which bounds what the quartiles of a group have to hold.
+    values = [F.when(F.col("pos") == i, F.col("value")) for i in DIMENSIONS]
+    quartiles = [F.percentile(value, [0.25, 0.5, 0.75], F.col("count")) for value in values]
     variances = [((quartiles[i][2] - quartiles[i][0]) / 1.349) ** 2 + least[i] ** 2 for i in DIMENSIONS]
     diagonal = [[1 / variances[i] if i == j else F.lit(0.0) for j in DIMENSIONS] for i in DIMENSIONS]
     estimates = (
-        points.groupBy("group")
+        points.select("group", F.posexplode(point))
+        .groupBy("group", "pos", (F.rint(100 * F.col("col")) / 100).alias("value"))
+        .count()
+        .groupBy("group")
         .agg(
-            F.count("*").alias("size"),
+            F.sum(F.when(F.col("pos") == 0, F.col("count"))).alias("size"),
             F.array(*(quartiles[i][1] for i in DIMENSIONS)).alias("centre"),
             F.array(*(F.array(*row) for row in diagonal)).alias("precision"),
+            F.lit(math.inf).alias("determinant"),
         )
         .checkpoint()
     )
-    are_few = estimates.count() <= MAX_BROADCAST_GROUPS
 
     distance_bin = F.floor(F.log1p(_squared_distance()) / BIN_WIDTH).alias("bin")
     moments = [
@@ -140,21 +156,22 @@ def robust_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
         scatter = F.sum(F.col("weight") * F.col(f"sum_{i}_{j}")) - mean[i] * mean[j]
         covariance[i, j] = covariance[j, i] = CONSISTENCY * scatter + (least[i] ** 2 if i == j else 0.0)
 
-    for _ in range(steps):
-        # Without the broadcast, adaptive execution splits the partitions of large groups.
+    finished, is_falling = estimates.limit(0), F.col("determinant") < (1 - min_gain) * F.col("before")
+    while unfinished := estimates.count():
         concentrated = (
-            points.join(F.broadcast(estimates) if are_few else estimates, "group")
-            .groupBy("group", "size", distance_bin)
+            _join_groups(points, estimates, "group", unfinished)
+            .groupBy("group", "size", F.col("determinant").alias("before"), distance_bin)
             .agg(*moments)
             .withColumn("weight", weight)
-            .groupBy("group", "size")
+            .groupBy("group", "size", "before")
             .agg(
                 F.array(*mean).alias("centre"),
                 F.array(*(F.array(*(covariance[i, j] for j in DIMENSIONS)) for i in DIMENSIONS)).alias("covariance"),
             )
         )
-        estimates = _inverted(concentrated).checkpoint()
-    return estimates
+        step = _inverted(concentrated).checkpoint()
+        finished, estimates = finished.unionByName(step.where(~is_falling).drop("before")), step.where(is_falling)
+    return finished.drop("determinant")
 
 
 def judge_documents(
@@ -169,8 +186,8 @@ def judge_documents(
     A document fails the base rules with fewer than `min_words` words, or with more than
     `max_repeat_percent` of its words in three-word windows that it holds twice. The others are
     kept unless their Mahalanobis distance from their group exceeds `max_distance`. A group is a
-    language and source. Sources with fewer than `min_group_size` such documents form one group
-    for their language; if even that is smaller, its documents have no distance and are kept.
+    language and source. If it has fewer than `min_group_size` such documents, they are judged by the
+    estimate of their whole language or, if that has too few as well, by that of the corpus.
 
     A null or empty text has no words and fails. A long text is counted whole, and length alone
     never rejects it. A null language or source is a value like any other. Repeated rows each count
@@ -187,12 +204,17 @@ def judge_documents(
         .checkpoint()
     )
 
-    large_sources = (
-        statistics.where(passes_base).groupBy("origin").count().where(F.col("count") >= min_group_size).checkpoint()
+    lang, source, nothing = F.col("origin.lang"), F.col("origin.source"), F.lit(None).cast("string")
+    own, of_language, of_corpus = (
+        F.struct(F.lit(level).alias("level"), by_lang.alias("lang"), by_source.alias("source"))
+        for level, (by_lang, by_source) in enumerate([(lang, source), (lang, nothing), (nothing, nothing)])
     )
-    if large_sources.count() <= MAX_BROADCAST_GROUPS:
-        large_sources = F.broadcast(large_sources)
-    is_large = F.col("count").isNotNull()
+    origins = statistics.where(passes_base).groupBy("origin").count().withColumn("language", of_language)
+    languages = origins.groupBy("language").agg(F.sum("count").alias("in_language"))
+    narrowest = F.when(F.col("count") >= min_group_size, own).when(F.col("in_language") >= min_group_size, of_language)
+    groups = origins.join(languages, "language").select("origin", narrowest.otherwise(of_corpus).alias("group"))
+    groups = groups.checkpoint()
+    group_count = groups.count()
 
     # Logarithms and roots make the skewed ratios roughly symmetric. A few lines are added so that
     # one repeated line in a text of three does not look like a habit.
@@ -204,23 +226,17 @@ def judge_documents(
         "duplicate_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 4)),
         "repeats": F.sqrt(F.col("n_repeat_words") / n_words),
     }
-    points = (
-        statistics.join(large_sources, "origin", "left")
-        .withColumn("group", F.struct("lang", F.when(is_large, F.col("source")).alias("source"), is_large.alias("own")))
-        .withColumn("point", F.array(*(transformed[name] for name in LEAST_SPREADS)))
-        .drop("origin", "count")
-        .checkpoint()
-    )
+    points = statistics.withColumn("point", F.array(*(transformed[name] for name in LEAST_SPREADS)))
 
-    estimates = robust_estimates(points.where(passes_base)).where(F.col("size") >= min_group_size)
-    if estimates.count() <= MAX_BROADCAST_GROUPS:
-        estimates = F.broadcast(estimates)
-    distance = F.when(passes_base & F.col("size").isNotNull(), F.round(F.sqrt(_squared_distance()), 4))
+    # A document counts towards each group that some document is judged by.
+    candidates = points.where(passes_base).select(F.explode(F.array(own, of_language, of_corpus)).alias("group"), "point")
+    members = _join_groups(candidates, groups.select("group").distinct(), "group", group_count).checkpoint()
+    estimates = groups.join(robust_estimates(members), "group").select("origin", "centre", "precision")
     return (
-        points.join(estimates, "group", "left")
-        .withColumn("distance", distance)
-        .withColumn("kept", passes_base & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
-        .drop("group", "point", "size", "centre", "precision")
+        _join_groups(points, estimates, "origin", group_count, how="left")
+        .withColumn("distance", F.when(passes_base, F.round(F.sqrt(_squared_distance()), 4)))
+        .withColumn("kept", passes_base & (F.col("distance") <= max_distance))
+        .drop("origin", "point", "centre", "precision")
     )
 
 
