@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.batches import bounded_batches, hashed_words
+from parcel_ledger.sources.folders import settle
 
 SHAPE_FEATURES = 7
 WORD_BUCKETS = 256
@@ -25,9 +26,9 @@ FEATURES = SHAPE_FEATURES + 256 + WORD_BUCKETS
 # A document at the threshold gets this score.
 THRESHOLD_SCORE = 0.3
 
-# Strengths are counted in bins of this width between these limits, which bounds their histogram at 20,001 rows.
-STRENGTH_STEP = 0.01
-MAX_STRENGTH = 100.0
+# Strengths are counted in bins of this width near zero, and of this share of their size far from it. So strengths
+# up to a million either way take under 15,000 bins, and none has to be clipped.
+STRENGTH_STEP = 0.002
 
 PAIRS_PER_DOCUMENT = 4
 MAX_NEWTON_STEPS = 25
@@ -36,11 +37,15 @@ PAIR_PARTS = 8
 
 
 class Ranker(NamedTuple):
-    """A fitted model. Documents weaker than `threshold`, which are about `reject_share` of the corpus, are rejected."""
+    """A fitted model. Documents weaker than `threshold`, which are about `reject_share` of the corpus, are rejected.
+
+    `strengths` has the doc_id and strength of all that corpus, so that it needn't be read again to be scored.
+    """
 
     weights: np.ndarray
     threshold: float
     reject_share: float
+    strengths: DataFrame
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -99,7 +104,7 @@ def _strength(weights: np.ndarray) -> Column:
         batches = bounded_batches([pa.record_batch({"text": texts})], "text")
         # A row-wise sum, unlike a matrix product, gives the same bits whatever else is in the batch.
         strengths = [(text_features(batch["text"]) * weights).sum(axis=1) for batch in batches]
-        return pa.array(np.clip(np.concatenate([[], *strengths]), -MAX_STRENGTH, MAX_STRENGTH))
+        return pa.array(np.concatenate([[], *strengths]))
 
     return strength("text")
 
@@ -132,7 +137,7 @@ def fit_ranker(
     )
     label_counts = dict(known.groupBy("quality").count().collect())
     if len(label_counts) < 2:
-        return Ranker(np.zeros(FEATURES), -1.0, 0.0)
+        return Ranker(np.zeros(FEATURES), -1.0, 0.0, docs.select("doc_id", F.lit(0.0).alias("strength")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
@@ -167,10 +172,12 @@ def fit_ranker(
         differences[rows] -= features[other[rows]]
     weights = fit_preferences(differences, ridge)
 
-    histogram = docs.select(F.floor(_strength(weights) / STRENGTH_STEP).alias("bin")).groupBy("bin").count().collect()
-    bins, counts = np.array(sorted(histogram)).T
+    all_strengths = settle(docs.select("doc_id", _strength(weights).alias("strength")))
+    by_bin = all_strengths.groupBy(F.floor(F.asinh("strength") / STRENGTH_STEP).alias("bin"))
+    histogram = by_bin.agg(F.min("strength"), F.max("strength"), F.count("*")).drop("bin").collect()
+    lows, highs, counts = np.array(sorted(histogram)).T
     # Each quantile lies midway between two occupied bins, so equal documents are never parted.
-    edges = np.concatenate([bins[:1] - 1, (bins[:-1] + 1 + bins[1:]) / 2, bins[-1:] + 2]) * STRENGTH_STEP
+    edges = np.concatenate([lows[:1] - STRENGTH_STEP, (highs[:-1] + lows[1:]) / 2, highs[-1:] + STRENGTH_STEP])
     shares_below = np.append(0, np.cumsum(counts)) / counts.sum()
 
     # The sample holds a different share of each label. Among equally good thresholds the widest margin wins.
@@ -185,7 +192,12 @@ def fit_ranker(
         best = min(range(len(edges)), key=disagreement)
     else:
         best = np.searchsorted(shares_below, reject_share, side="right") - 1
-    return Ranker(weights, float(edges[best]), float(shares_below[best]))
+    return Ranker(weights, float(edges[best]), float(shares_below[best]), all_strengths)
+
+
+def _score(ranker: Ranker, strength: Column) -> Column:
+    odds_at_threshold = THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)
+    return 1 / (1 + F.exp(ranker.threshold - strength) / odds_at_threshold)
 
 
 def quality_score(ranker: Ranker) -> Column:
@@ -194,8 +206,7 @@ def quality_score(ranker: Ranker) -> Column:
     It depends on the text alone, so equal texts tie. A long text is read whole. A null, empty or
     blank text has all features zero and is scored like any other.
     """
-    odds_at_threshold = THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)
-    return 1 / (1 + F.exp(ranker.threshold - _strength(ranker.weights)) / odds_at_threshold)
+    return _score(ranker, _strength(ranker.weights))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,5 +216,6 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
     ranker = fit_ranker(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(ranker).alias("score"))
+    score = _score(ranker, F.col("strength"))
+    scored = ranker.strengths.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD_SCORE).cast("int"))

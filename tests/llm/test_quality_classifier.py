@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from parcel_ledger.llm import quality_classifier
 from parcel_ledger.llm.quality_classifier import (
     THRESHOLD_SCORE,
     fit_preferences,
     fit_ranker,
     quality_score,
     quality_scores,
+    text_features,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
@@ -71,6 +73,32 @@ def test_a_given_share_of_the_whole_corpus_is_rejected(spark, labelled):
     assert rejected == round(200 * ranker.reject_share) and 110 <= rejected <= 120
 
 
+def test_weights_and_quantile_are_those_of_plain_descent_over_all_pairs(spark, labelled, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "PAIRS_PER_DOCUMENT", 200)
+    rows, _ = labelled
+    features, is_good = text_features(pa.array([text for _, text in rows])), np.arange(200) % 4 > 0
+    good, poor, weights = features[is_good], features[~is_good], np.zeros(features.shape[1])
+    for _ in range(3000):
+        upsets = 1 / (1 + np.exp((good @ weights)[:, None] - poor @ weights))
+        weights += 5 * ((upsets.sum(axis=1) @ good - upsets.sum(axis=0) @ poor) / upsets.size - 1e-3 * weights)
+
+    labels = spark.createDataFrame(list(enumerate(is_good.astype(int).tolist())), LABEL_SCHEMA)
+    ranker = fit_ranker(documents(spark, rows), labels, reject_share=0.25)
+    assert np.linalg.norm(ranker.weights - weights) < 0.03 * np.linalg.norm(weights)
+    strengths = np.array([row.strength for row in ranker.strengths.orderBy("doc_id").collect()])
+    assert strengths == pytest.approx(features @ ranker.weights)
+    assert ranker.threshold == pytest.approx(np.sort(strengths)[49:51].mean())
+    assert set(np.flatnonzero(strengths < ranker.threshold)) == set(np.argsort(features @ weights)[:50])
+
+
+def test_very_weak_texts_keep_their_order(spark, labelled):
+    rows, labels = labelled
+    ranker = fit_ranker(documents(spark, rows), labels)
+    harsh = ranker._replace(weights=-np.full_like(ranker.weights, 10), threshold=0.0)
+    scores = [score for (score,) in documents(spark, rows).select(quality_score(harsh)).collect()]
+    assert max(scores) < np.exp(-100) and len(set(scores)) == len(rows)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (7, 0)]])
 def test_without_a_preference_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, "some text"), (2, None)])
