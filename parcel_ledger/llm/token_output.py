@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcel_ledger.llm.batches import WordCache, bounded_batches, cut_texts, loaded_per_worker
+from parcel_ledger.operators.balancing import salted_join
 from parcel_ledger.sources.folders import ensure_checkpoint_dir, scratch_dir
 
 END_ID = 2
@@ -37,9 +38,8 @@ PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # A byte-level vocabulary writes the bytes that don't print as the characters from U+0100 on.
 BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-# Packing shards grow rather than exceed this number. Repeated ids add at most twice as many, so the list of
-# the shards' first ids stays under 24 MB.
-MAX_SHARDS = 1_000_000
+# The first ids of up to this many packing shards, 24 bytes each, are broadcast. That spares the texts a shuffle.
+MAX_BROADCAST_SHARDS = 1_000_000
 # Where rows without an id stand in the order of the ids.
 MISSING_ID = -(1 << 63)
 # A sequence id holds its shard above this many bits of position.
@@ -158,43 +158,54 @@ def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> li
     return cuts[::-1]
 
 
-def _first_ids_of_shards(docs: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The ids that divide the documents, in id order, into runs of about `shard_bytes` of text.
+def _shards_of_ids(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """For each `id`, its `first_shard` and its number of `shards`. In id order, a shard is `shard_bytes` of text.
 
     They come from exact running sizes, so they depend neither on partitioning nor on gaps between ids.
-    An id whose rows overfill a shard is listed once more for each shard that they need.
+    An id has more than one shard only if its rows overfill one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = (
-        docs.groupBy(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("doc_id"))
+        docs.groupBy("id")
         .agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("id")
         .withColumn("range", F.spark_partition_id())
         .checkpoint()
     )
     # One row for each partition, so this window and its broadcast are small whatever the corpus.
-    by_range = Window.orderBy("range")
     ranges = (
         sizes.groupBy("range")
         .agg(F.sum("size").alias("size"))
-        .select(
-            "range",
-            (F.sum("size").over(by_range) - F.col("size")).alias("before"),
-            F.sum("size").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
-        )
+        .select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("before"))
     )
-    bytes_before = F.col("before") + F.sum("size").over(Window.partitionBy("range").orderBy("doc_id")) - F.col("size")
-    shard_size = F.greatest(F.lit(shard_bytes), F.ceil(F.col("all") / MAX_SHARDS))
-    sizes = sizes.join(F.broadcast(ranges), "range")
-    first_ids = (
-        sizes.select("doc_id", F.floor(bytes_before / shard_size).alias("shard"))
-        .groupBy("shard")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .drop("shard")
+    bytes_before = F.col("before") + F.sum("size").over(Window.partitionBy("range").orderBy("id")) - F.col("size")
+    return sizes.join(F.broadcast(ranges), "range").select(
+        "id",
+        F.floor(bytes_before / shard_bytes).alias("first_shard"),
+        F.least("rows", F.ceil(F.col("size") / shard_bytes)).alias("shards"),
     )
-    own_shards = F.least("rows", F.ceil(F.col("size") / shard_size)).cast("int")
-    hot_ids = sizes.where(own_shards > 1).select(F.explode(F.array_repeat("doc_id", own_shards)))
-    return np.sort(first_ids.union(hot_ids).toArrow()["doc_id"].to_numpy())
+
+
+def _with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add each row's `shard`. It is the same whether it is looked up among the shards' first ids or joined by id."""
+    # The partition number tells equal rows apart and, unlike a random salt, is the same when a task is run again.
+    salt = F.hash("text").cast("long") + F.spark_partition_id()
+    docs = docs.withColumns({"id": F.coalesce("doc_id", F.lit(MISSING_ID)), "salt": salt})
+    by_id = _shards_of_ids(docs, shard_bytes)
+    first_ids = by_id.groupBy("first_shard", "shards").agg(F.min("id").alias("id")).checkpoint()
+    if first_ids.count() > MAX_BROADCAST_SHARDS:
+        return salted_join(docs, by_id, "id").withColumn("shard", F.col("first_shard") + F.pmod("salt", "shards"))
+
+    columns = [column.to_numpy() for column in first_ids.toArrow().sort_by("id").columns]
+    shard_list = docs.sparkSession.sparkContext.broadcast(columns)
+
+    @F.arrow_udf("long")
+    def shard_of(ids: pa.Array, salts: pa.Array) -> pa.Array:
+        first_shards, shards, lowest_ids = shard_list.value
+        places = np.searchsorted(lowest_ids, ids.to_numpy(), side="right") - 1
+        return pa.array(first_shards[places] + salts.to_numpy() % shards[places])
+
+    return docs.withColumn("shard", shard_of("id", "salt"))
 
 
 def pack_documents(
@@ -228,13 +239,6 @@ def pack_documents(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     encoder = loaded_per_worker(spark, WordEncoder, Path(tokenizer_path).read_bytes())
-    first_ids = spark.sparkContext.broadcast(_first_ids_of_shards(docs, shard_bytes))
-
-    @F.arrow_udf("long")
-    def shard_of(doc_ids: pa.Array, salts: pa.Array) -> pa.Array:
-        nulls_first = doc_ids.fill_null(MISSING_ID).to_numpy()
-        before, up_to = (np.searchsorted(first_ids.value, nulls_first, side=side) for side in ("left", "right"))
-        return pa.array(up_to - 1 - salts.to_numpy() % np.maximum(up_to - before, 1))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
@@ -270,10 +274,9 @@ def pack_documents(
             }
         )
 
-    # The partition number tells equal rows apart and, unlike a random salt, is the same when a task is run again.
     return (
-        docs.withColumn("salt", F.hash("text").cast("long") + F.spark_partition_id())
-        .select(shard_of("doc_id", "salt").alias("shard"), "doc_id", F.make_valid_utf8("text").alias("text"))
+        _with_shards(docs, shard_bytes)
+        .select("shard", "doc_id", F.make_valid_utf8("text").alias("text"))
         .groupBy("shard")
         .applyInArrow(pack_shard, PIECE_SCHEMA)
     )

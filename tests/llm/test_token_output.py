@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from parcel_ledger.llm import token_output
 from parcel_ledger.llm.token_output import (
     WordEncoder,
     cheapest_cuts,
@@ -82,7 +83,7 @@ def test_the_monotone_queue_finds_the_cheapest_of_all_cuttings(steps):
     assert found in every and cost(found) == min(map(cost, every))
 
 
-def test_pieces_hold_every_id_once_in_order_however_the_rows_are_partitioned(spark, odd_rows):
+def test_pieces_hold_every_id_once_in_order_however_rows_and_shards_are_spread(spark, odd_rows, monkeypatch):
     def pack(docs):
         pieces = pack_documents(docs, tokenizer_path(WORDS), window=200, shard_bytes=8000)
         return pieces.orderBy("sequence_id", "offset").collect()
@@ -100,6 +101,8 @@ def test_pieces_hold_every_id_once_in_order_however_the_rows_are_partitioned(spa
     assert max(filled.values()) <= 200 and len({sequence >> 32 for sequence in filled}) > 3
     with spark_settings(spark, MANY_TASKS):
         assert pack(docs.repartition(5)) == pieces
+    monkeypatch.setattr(token_output, "MAX_BROADCAST_SHARDS", 1)
+    assert pack(docs) == pieces
 
 
 @pytest.mark.parametrize(("hot_id", "distinct_texts"), [(None, 240), (50, 240), (50, 1)])
