@@ -8,6 +8,7 @@ layouts that say less or nothing. Extraction is one pass over the pages without
 """
 
 import html
+import io
 import math
 import random
 import re
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_ledger.llm.batches import bounded_batches, hashed_words
+from parcel_ledger.sources.folders import current_folders, next_folder
 
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -30,10 +32,11 @@ MARKUP = re.compile(
        |[!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 # Names such as has-sidebar describe the layout around an element, not the element.
 LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-HIDING = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*+display\s*+:\s*+none", re.IGNORECASE)
 
 # Elements of HTML that start a new block, that have no end tag, and that show no text.
 BLOCK_TAGS = frozenset(
@@ -74,7 +77,14 @@ PARTS = {
     "sharing": Part("menu", "share sharing social tags", "Share|Follow us|Print"),
     "comments": Part("section", "comments comment commentlist replies reply discussion", "Comments|Reply|says:|wrote:"),
 }
-PATH_BITS = {name: 1 << bit for bit, name in enumerate([*sorted(BLOCK_TAGS), "a", "span", *(f".{p}" for p in PARTS)])}
+# Names of parts that are also what a section of an article may be about, as in the id side-effects.
+TOPIC_NAMES = (
+    "advertisement alert brand consent cookie cookies copyright dialog discussion foot form legal navigation notice "
+    "popular related reply search share sharing side social sponsor tags"
+).split()
+
+PATH_NAMES = [*sorted(BLOCK_TAGS), "a", "span", ".topic", *(f".{kind}" for kind in PARTS)]
+PATH_BITS = {name: 1 << bit for bit, name in enumerate(PATH_NAMES)}
 NAME_BITS = {name: PATH_BITS[f".{kind}"] for kind, part in PARTS.items() for name in part.names.split()}
 BOILERPLATE_BITS = sum(
     PATH_BITS[name]
@@ -82,7 +92,7 @@ BOILERPLATE_BITS = sum(
     if name not in (".article", ".header")
 )
 
-PLACE_FEATURES = 15
+PLACE_FEATURES = 13
 WORD_BUCKETS = 256
 INPUTS = 2 * len(PATH_BITS) + PLACE_FEATURES + WORD_BUCKETS
 EMBEDDING = 48
@@ -90,6 +100,8 @@ MEMORY = 16
 # The blocks whose input vectors are held at once.
 VECTOR_BLOCKS = 8192
 
+# In training, a sampled page counts as so many composed ones.
+SAMPLED_PAGE_WEIGHT = 3
 # In a composed page, this character of the private use area opens every block of the article.
 ARTICLE_MARK = "\ue000"
 
@@ -124,6 +136,25 @@ def is_marked_as_article(path: int) -> bool:
     return bool(path & PATH_BITS["article"]) and not path & BOILERPLATE_BITS
 
 
+def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
+    """The `PATH_BITS` that an element's names give it, and whether it is hidden.
+
+    In an id or on a section, a name may be a topic. It is then marked only as that, and the network has to decide.
+    """
+    bits, hides = 0, False
+    for attribute, *forms in ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(forms)
+        if attribute in ("class", "id", "role", "itemprop"):
+            may_be_topic = attribute == "id" or (attribute, tag) == ("class", "section")
+            for name in map(str.lower, re.findall("[A-Z]?[a-z]+", LAYOUT_FLAG.sub("", value))):
+                bits |= PATH_BITS[".topic"] if may_be_topic and name in TOPIC_NAMES else NAME_BITS.get(name, 0)
+        elif attribute == "style":
+            hides = hides or NOT_DISPLAYED.search(value) is not None
+        else:
+            hides = hides or attribute == "hidden" or (attribute, value.lower()) == ("aria-hidden", "true")
+    return bits, hides
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of visible text in a page, with references decoded and white space reduced to single spaces.
 
@@ -181,13 +212,12 @@ def leaf_blocks(page: str) -> list[Block]:
                 sibling, container = map(innermost, IMPLIED_ENDS[tag])
                 if sibling.depth > container.depth:
                     close(sibling)
-            if tag not in VOID_TAGS and not attributes.endswith((" /", '"/')) and attributes != "/":
+            closes_itself = attributes.endswith("/") and (tag in HIDDEN_TAGS or SELF_CLOSING.search(attributes[-2:]))
+            if tag not in VOID_TAGS and not closes_itself:
                 own, hidden = PATH_BITS.get(tag, 0), element.hidden or tag in HIDDEN_TAGS
                 if attributes and tag not in ("html", "body", "a"):
-                    names = LAYOUT_FLAG.sub("", " ".join(NAMES.findall(attributes)))
-                    for name in re.findall("[A-Z]?[a-z]+", names):
-                        own |= NAME_BITS.get(name.lower(), 0)
-                    hidden = hidden or HIDING.search(attributes) is not None
+                    named, hides = _read_attributes(tag, attributes)
+                    own, hidden = own | named, hidden or hides
                 element = Element(tag, element, element.depth + 1, own, element.path | own, hidden, len(leaves))
                 open_elements.setdefault(tag, []).append(element)
                 elements.append(element)
@@ -230,8 +260,6 @@ def _placed(leaves: list[tuple[str, Element, int, int]], title: str) -> list[Blo
         place = (
             min(math.log(len(text)), 7) / 4,
             link_chars / len(text),
-            2 * bool(holder.path & BOILERPLATE_BITS),
-            2 * is_marked_as_article(holder.path),
             text[-1] in ".!?",
             bool(title) and (title.startswith(opening) or opening.startswith(title)),
             min(previous_depth - turning_depth, 4) / 2,
@@ -282,6 +310,18 @@ class BlockLabeller:
         for name in ("embed", "output", "forward", "backward"):
             self.weights[f"{name} bias"] = np.zeros(shapes[name][1], np.float32)
 
+    def to_bytes(self) -> bytes:
+        """The weights as the contents of a NumPy archive, so that a fitted labeller can be kept."""
+        archive = io.BytesIO()
+        np.savez(archive, **self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "BlockLabeller":
+        labeller = cls()
+        labeller.weights = dict(np.load(io.BytesIO(archive)))
+        return labeller
+
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         return np.maximum(vectors @ self.weights["embed"] + self.weights["embed bias"], 0)
 
@@ -396,8 +436,9 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     def part(kind: str, inner: str) -> str:
         tag, name = PARTS[kind].tag, draw.choice(PARTS[kind].names.split())
         own_name = f' id="{name}"' if kind == "comments" or draw.random() < 0.3 else ""
-        plain_tag = "td" if is_table else "div"
-        forms = [f"<{tag}{own_name}>{inner}</{tag}>", f'<div class="{name}">{inner}</div>', within(plain_tag, inner)]
+        plain_tag, naming = "td" if is_table else "div", draw.choice(["class", "class", "class", "id"])
+        named = f'<div {naming}="{name}">{inner}</div>'
+        forms = [f"<{tag}{own_name}>{inner}</{tag}>", named, within(plain_tag, inner)]
         return draw.choices(forms, marking)[0]
 
     def links(kind: str, most_words: int) -> str:
@@ -429,20 +470,31 @@ def compose_page(words: list[str], draw: random.Random) -> str:
         ending = links(kind, 2) if kind == "footer" else within("a|button", stock(kind, 1, 2))
         return part(kind, maybe(0.2, heading) + sentence + maybe(0.5, ending))
 
+    def line() -> str:
+        return within(paragraph, within("||||b", ARTICLE_MARK + run(1, 12) + maybe(0.7, ".")))
+
+    def section() -> str:
+        tag, topic = draw.choice(["section", "section", "div"]), f' id="{draw.choice(TOPIC_NAMES)}"'
+        heading = maybe(0.7, f"<h2{maybe(0.2, topic)}>{ARTICLE_MARK}{run(1, 6)}</h2>")
+        paragraphs = "".join(f"<p>{ARTICLE_MARK}{run(6, 160)}." for _ in range(draw.randint(1, 3)))
+        return f"<{tag}{maybe(0.7, topic)}>{heading}{paragraphs}</{tag}>"
+
     def passage() -> str:
         emphasis = maybe(0.3, f" {within('a|em', run(1, 4))} {run(1, 30)}")
         kinds = {
             "paragraph": lambda: within(paragraph, within("||||b", ARTICLE_MARK + run(12, 160) + emphasis + ".")),
-            "line": lambda: within(paragraph, within("||||b", ARTICLE_MARK + run(1, 12) + maybe(0.7, "."))),
+            "line": line,
             "heading": lambda: within("h2|h2|h3|h4", ARTICLE_MARK + run(1, 9)),
             "list": lambda: within("ul|ol", "".join(f"<li>{ARTICLE_MARK}{run(2, 40)}" for _ in range(3))),
             "quote": lambda: within("blockquote|blockquote|pre", within("|p", ARTICLE_MARK + run(5, 80))),
             "table": lambda: within("table", f"<tr><th>{ARTICLE_MARK}{run(1, 3)}<td>{ARTICLE_MARK}{run(1, 12)}" * 2),
             "figure": lambda: within("figure", within("figcaption", ARTICLE_MARK + run(3, 20))),
-            "section": lambda: within("section|div", "".join(f"<p>{ARTICLE_MARK}{run(12, 160)}." for _ in range(2))),
+            "section": section,
+            "verse": lambda: "".join(line() for _ in range(draw.randint(4, 24))),
+            "link": lambda: within(paragraph, within("a", ARTICLE_MARK + run(6, 40) + ".")),
             "insert": lambda: boilerplate(draw.choice(["advert", "advert", "sidebar", "form", "sharing", "notice"])),
         }
-        return draw.choices(list(kinds.values()), [24, 6, 3, 1.5, 1.5, 0.7, 0.7, 1, 3])[0]()
+        return draw.choices(list(kinds.values()), [24, 6, 3, 1.5, 1.5, 0.7, 0.7, 3, 0.5, 1.5, 4])[0]()
 
     def some(*chances: tuple[str, float]) -> str:
         return "".join(boilerplate(kind) for kind, chance in chances if draw.random() < chance)
@@ -451,8 +503,9 @@ def compose_page(words: list[str], draw: random.Random) -> str:
     body = "".join(passage() for _ in range(round(14 ** draw.random())))
     article = maybe(0.9, within("|||header|div", within("h1|h1|h1|h1|h2", ARTICLE_MARK + headline)))
     article += draw.choice([body, body, f"<div>{body}</div>", f'<div class="content">{body}</div>'])
-    if draw.random() < 0.03:
-        return draw.choice([article, body, f"<article>{body}</article>", ARTICLE_MARK + run(1, 160)])
+    if draw.random() < 0.05:
+        note = within("article p", ARTICLE_MARK + run(1, 12))
+        return draw.choice([article, body, f"<article>{body}</article>", note, ARTICLE_MARK + run(1, 160)])
     if draw.random() < 0.93:
         article = part("article", article + some(("sharing", 0.2), ("footer", 0.05), ("comments", 0.1)))
     column = within("||main|div", some(("menu", 0.2)) + article + some(("sidebar", 0.2), ("comments", 0.5)))
@@ -467,7 +520,7 @@ def compose_page(words: list[str], draw: random.Random) -> str:
 
 
 def fit_labeller(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, composed_pages: int = 2000, steps: int = 500
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, composed_pages: int = 3000, steps: int = 1200
 ) -> BlockLabeller:
     """Train a labeller from up to `max_pages` pages of up to `max_page_bytes`, chosen by a hash of their html.
 
@@ -485,7 +538,7 @@ def fit_labeller(
     )
     sampled = [leaf_blocks(row.html) for row in sample.collect()]
     labelled = [(blocks, [is_marked_as_article(block.path) for block in blocks]) for blocks in sampled]
-    labelled = [(blocks, labels) for blocks, labels in labelled if any(labels)]
+    labelled = [(blocks, labels) for blocks, labels in labelled if any(labels)] * SAMPLED_PAGE_WEIGHT
 
     words = [word for blocks in sampled for block in blocks for word in block.text.replace(ARTICLE_MARK, "").split()]
     words = words or re.findall(r"\w+", " ".join(part.phrases for part in PARTS.values()))
@@ -504,7 +557,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     A null or empty page, or one without main text, gives an empty text. A long page is read whole.
     One line break is white space, and two in a row end a block. A page's text does not depend on
-    the rows around it. Every row and all other columns are kept.
+    the rows around it. Every row, also a repeated one, and all other columns are kept. No rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -516,8 +569,18 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     return pages.withColumn("text", main_text(F.make_valid_utf8("html")))
 
 
-def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The main text of every page, and its length in code points."""
+def page_texts(spark: SparkSession, source_dir: str, labeller_dir: str | None = None) -> DataFrame:
+    """The main text of every page, and its length in code points.
+
+    With a `labeller_dir`, the labeller is fitted only by the first run, which keeps it there.
+    """
     pages = spark.read.parquet(f"{source_dir}/pages.parquet")
-    extracted = extract_main_text(pages, fit_labeller(pages))
+    if labeller_dir and (kept := current_folders(spark, labeller_dir)):
+        labeller = BlockLabeller.from_bytes(spark.read.parquet(*kept).first().weights)
+    else:
+        labeller = fit_labeller(pages)
+        if labeller_dir:
+            weights = spark.range(0, 1, 1, 1).select(F.lit(labeller.to_bytes()).alias("weights"))
+            weights.write.parquet(next_folder(spark, labeller_dir))
+    extracted = extract_main_text(pages, labeller)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
