@@ -10,7 +10,7 @@ from parcel_ledger.llm.neighbours import nearest_neighbours
 from parcel_ledger.llm.personal_data import personal_data_spans
 from parcel_ledger.llm.quality_classifier import quality_scores
 from parcel_ledger.llm.quality_rules import quality_rule_verdicts
-from parcel_ledger.llm.sentence_pieces import piece_round_trip, token_counts
+from parcel_ledger.llm.sentence_pieces import likeliest_pieces, piece_round_trip, token_counts
 from parcel_ledger.llm.simhash import simhash_groups
 from parcel_ledger.llm.spelling_variants import spelling_groups
 from parcel_ledger.llm.token_output import packed_sequences, token_files
@@ -26,6 +26,7 @@ CORPUS_JOBS = (
     personal_data_spans,
     token_counts,
     piece_round_trip,
+    likeliest_pieces,
     packed_sequences,
     token_files,
     nearest_neighbours,

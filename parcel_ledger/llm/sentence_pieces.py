@@ -5,8 +5,9 @@ words that are encoded independently. Natural text repeats its words, and each P
 out a distinct word only once. Nothing is shuffled. Inside this module the word mark is a plain space.
 """
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -170,7 +171,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     No begin or end token is counted, and strings such as `<s>` are ordinary text. A null or empty
     text has no bytes and no tokens; a long one is counted whole. Every row gives one row, whatever
-    its id. Columns other than doc_id and text are ignored.
+    its id, and no rows give none. Columns other than doc_id and text are ignored.
     """
     counter = loaded_per_worker(docs.sparkSession, TokenCounter, Path(model_path).read_bytes())
 
@@ -186,13 +187,35 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     ).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def _as_unigram(serialized: bytes, scores: Sequence[float]) -> bytes:
+    """A model with the same pieces and ids that takes the path with the greatest sum of the given scores."""
+    proto = schema.ModelProto.FromString(serialized)
+    proto.trainer_spec.model_type = schema.TrainerSpec.UNIGRAM
+    for piece, score in zip(proto.pieces, scores, strict=True):
+        piece.score = score
+    return proto.SerializeToString()
+
+
+def piece_scores(encoded: DataFrame, model_path: str) -> list[float]:
+    """For each id, the logarithm of its share of all `token_ids`, counting every piece once more."""
+    counts = np.ones(SentencePieceProcessor(model_file=model_path).vocab_size())
+    # The vocabulary bounds these rows.
+    for number, count in encoded.select(F.explode_outer("token_ids")).dropna().groupBy("col").count().collect():
+        counts[number] += count
+    return np.log(counts / counts.sum()).astype(np.float32).tolist()
+
+
+def encode_pieces(docs: DataFrame, model_path: str, scores: Sequence[float] | None = None) -> DataFrame:
     """Add token_ids, the pieces of each whole text without begin or end token, replacing a column of that name.
 
+    They are the library's own or, with a score for each id, those of the path whose scores have the greatest sum.
+
     A null or empty text has no ids. Characters outside the vocabulary become their bytes, or the
-    unknown token if the model has no byte fallback. Every row and all other columns are kept.
+    unknown token if the model has no byte fallback. Every row and all other columns are kept, and
+    no rows give no rows.
     """
-    encoder = loaded_per_worker(docs.sparkSession, ViterbiEncoder, Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
+    encoder = loaded_per_worker(docs.sparkSession, ViterbiEncoder, _as_unigram(model, scores) if scores else model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", encoder().cache.batch_bytes):
@@ -247,3 +270,20 @@ def piece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         F.size("token_ids").cast("long").alias("n_tokens"),
         (decode_pieces("token_ids", model_path) == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def likeliest_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The likeliest pieces of every document, by how often the model uses each in the corpus, with their score.
+
+    Unlike the model's own ids, these depend on the scores. The score is the sum of their log shares.
+    """
+    model_path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    scores = piece_scores(encode_pieces(docs, model_path), model_path)
+    by_id = F.from_json(F.lit(json.dumps(scores)), "array<double>")
+    return encode_pieces(docs, model_path, scores).select(
+        "doc_id",
+        "token_ids",
+        F.aggregate("token_ids", F.lit(0.0), lambda total, number: total + F.get(by_id, number)).alias("score"),
+        (decode_pieces("token_ids", model_path) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

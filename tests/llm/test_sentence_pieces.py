@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from parcel_ledger.llm.sentence_pieces import (
     count_tokens,
     decode_pieces,
     encode_pieces,
+    likeliest_pieces,
     piece_round_trip,
     token_counts,
 )
@@ -113,3 +116,32 @@ def test_the_jobs_agree_with_the_library(spark, small_dir, library):
         (doc_id, size, len(ids), len(ids) > 4096) for doc_id, size, ids in encoded
     )
     assert bag(piece_round_trip(spark, small_dir)) == bag((doc_id, ids, len(ids), True) for doc_id, _, ids in encoded)
+
+
+def plain_viterbi(library: SentencePieceProcessor, text: str, scores: list[float]) -> list[int]:
+    """The best path through a whole text, without words or a trie. Each character must be a piece."""
+    marked, best = library.normalize(text), [(0.0, [])]
+    for end in range(1, len(marked) + 1):
+        steps = ((best[start], library.piece_to_id(marked[start:end])) for start in range(max(0, end - 16), end))
+        best.append(max((total + scores[number], [*path, number]) for (total, path), number in steps if number))
+    return best[-1][1]
+
+
+def test_given_scores_choose_the_path_as_in_a_plain_viterbi(spark, tmp_path, model_path, library):
+    chance = random.Random(7)
+    texts = ["", *(prose(chance, 6).replace("\n", " ") for _ in range(30))]
+    documents(spark, enumerate(texts)).coalesce(2).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = Counter([*range(library.vocab_size()), *(number for text in texts for number in library.encode(text))])
+    all_pieces = counts.total()
+    shares = [math.log(count / all_pieces) for count in counts.values()]
+
+    likeliest = sorted(likeliest_pieces(spark, str(tmp_path)).collect())
+    for row, text in zip(likeliest, texts, strict=True):
+        assert row.score == pytest.approx(sum(shares[number] for number in plain_viterbi(library, text, shares)))
+        assert row.round_trip and library.decode(row.token_ids) == text
+
+    drawn = [-chance.uniform(1, 20) for _ in shares]
+    encoded = encode_pieces(spark.read.parquet(str(tmp_path / "documents.parquet")), model_path, drawn)
+    paths = [row.token_ids for row in sorted(encoded.collect())]
+    assert paths == [plain_viterbi(library, text, drawn) for text in texts]
+    assert all(path != row.token_ids for path, row in zip(paths[1:], likeliest[1:]))
