@@ -253,7 +253,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     and one that is not confirmed is dropped without trying a part of it. Different kinds may
     overlap, but a span of an added kind is left out if it lies inside another span.
 
-    A null or empty text has no spans, and a long one is searched whole. Every row and all other columns are kept.
+    A null or empty text has no spans, and a long one is searched whole. Every row and all other columns are kept,
+    and no rows give no rows.
     """
     spans = F.filter(
         _spans_in_text_order(F.col("text"), min_score),
@@ -271,7 +272,7 @@ def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Replace what `find_personal_data` finds in the text by its kind, such as `<EMAIL>`.
 
     Overlapping spans become one mask, named for the first. A text without personal data, also a
-    null or empty one, stays exactly as it is. Every row and all other columns are kept.
+    null or empty one, stays exactly as it is. Every row and all other columns are kept, and no rows give no rows.
     """
     text = F.col("text")
 

@@ -229,7 +229,8 @@ def judge_documents(
     points = statistics.withColumn("point", F.array(*(transformed[name] for name in LEAST_SPREADS)))
 
     # A document counts towards each group that some document is judged by.
-    candidates = points.where(passes_base).select(F.explode(F.array(own, of_language, of_corpus)).alias("group"), "point")
+    each_group = F.explode(F.array(own, of_language, of_corpus)).alias("group")
+    candidates = points.where(passes_base).select(each_group, "point")
     members = _join_groups(candidates, groups.select("group").distinct(), "group", group_count).checkpoint()
     estimates = groups.join(robust_estimates(members), "group").select("origin", "centre", "precision")
     return (
