@@ -17,7 +17,8 @@ from parcel_ledger.llm.personal_data import mask_personal_data
 from parcel_ledger.llm.quality_classifier import THRESHOLD_SCORE, fit_ranker, quality_score
 from parcel_ledger.llm.quality_rules import judge_documents
 from parcel_ledger.llm.token_output import pack_documents
-from parcel_ledger.sources.folders import scratch_dir
+from parcel_ledger.operators.balancing import number_rows
+from parcel_ledger.sources.folders import current_folders, next_folder, scratch_dir
 
 # Up to this many keys of fixed size are broadcast, which spares the texts a shuffle. More are joined by one.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -28,14 +29,22 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2 << 20
 
 
+def _limit_arrow_batches(spark: SparkSession) -> bool:
+    """Limit the session's Arrow batches unless it has a limit, and say whether that was done."""
+    is_unset = spark.conf.get(ARROW_BATCH_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return is_unset
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranker, trained on the labels in `sf_dir`, scores below its threshold.
 
-    Each row is judged by its own text, also a null or empty one. Without labels of both kinds, all stay.
-    As the first stage, it also limits the session's Arrow batches, unless a limit has been set.
+    Each row is judged by its own whole text, also a null or empty one, so repeated rows stay or go
+    together. Without labels of both kinds, all stay. No rows give no rows, and other columns pass
+    through. As the first stage, it also limits the session's Arrow batches, unless a limit has been set.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _limit_arrow_batches(spark)
     ranker = fit_ranker(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_score(ranker) >= THRESHOLD_SCORE)
 
@@ -43,12 +52,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, or far from what is usual for their language and source.
 
-    Null and empty texts are too short. Rows that share an id, or have none, are each judged for themselves.
+    Null and empty texts are too short, and no text is too long. Rows that share an id, or have none,
+    are each judged for themselves. No rows give no rows, and other columns pass through.
     """
     rejected = (
         judge_documents(docs)
         .where(~F.col("kept"))
         .select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "lang", "text_hash", "source").alias("key"))
+        .checkpoint()
     )
     if rejected.count() <= MAX_BROADCAST_KEYS:
         rejected = F.broadcast(rejected)
@@ -57,38 +68,41 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id.
+    """Of each group of near duplicates, keep the one row with the smallest id. Whole texts are compared.
 
-    Texts without words and rows without an id are in no group and stay. Of rows that share an id, only
-    the one whose text sorts first stays.
+    Only texts make a group: rows that share an id, or have none, each stay unless their text is a
+    copy. Among copies, null ids come last and equal ids go by their text. Texts without words are
+    in no group and all stay. No rows give no rows, and other columns pass through.
     """
-    special = (
-        jaccard_components(docs)
-        .where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("component_id") != F.col("doc_id")).alias("is_copy"), F.count("*").alias("rows"))
-        .where(F.col("is_copy") | (F.col("rows") > 1))
-        .checkpoint()
-    )
-    counts = dict(special.groupBy("is_copy").count().collect())
-    if sum(counts.values()) <= MAX_BROADCAST_KEYS:
-        special = F.broadcast(special)
-    kept = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
-    if False not in counts:
-        return kept
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("number"))
+    row_count, id_count = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if id_count < row_count:
+        # Ids that don't tell all rows apart give way to numbers in the same order.
+        rows = number_rows(rows.drop("number"), [F.asc_nulls_last("row.doc_id"), "row.text"], "number")
 
-    repeated = docs.join(special.where(~F.col("is_copy")).select("doc_id"), "doc_id", "left_semi")
-    first_row = F.min_by(F.struct(docs["*"]), F.struct("text", "lang", "source"))
-    return kept.union(repeated.groupBy("doc_id").agg(first_row.alias("row")).select("row.*"))
+    components = jaccard_components(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    copies = components.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("number"))
+    copies = copies.checkpoint()
+    if copies.count() <= MAX_BROADCAST_KEYS:
+        copies = F.broadcast(copies)
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as `<EMAIL>`, and recount n_chars. Null texts and all rows stay."""
+    """Replace personal data anywhere in a text by masks such as `<EMAIL>`, and recount n_chars.
+
+    All rows stay, also repeated ones. A null text stays null, with a null count, and an empty one
+    empty. No rows give no rows, and other columns pass through.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4,096 tokens: one row for each piece, with its ids."""
+    """Tokenize the documents and pack them into sequences of 4,096 tokens: one row for each piece, with its ids.
+
+    A null or empty text is the end id alone, and a long one spans several sequences. All rows are packed,
+    by id, nulls first, and then by text. No rows give no pieces, and other columns are ignored.
+    """
     pieces = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -105,14 +119,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`, and return the packed pieces.
 
-    The stages' results go to a new `target_dir`, by default one in the shared checkpoint folder.
+    The stages' results go to `target_dir`, by default a new folder in the shared checkpoint folder. A run that
+    was stopped goes on there after its last finished stage, so take a new target for new documents.
     """
-    target_dir = target_dir or scratch_dir(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        stage(spark, docs, sf_dir).write.parquet(f"{target_dir}/{number}_{name}")
-        docs = spark.read.parquet(f"{target_dir}/{number}_{name}")
-    return docs
+    target_dir, has_limited = target_dir or scratch_dir(spark), _limit_arrow_batches(spark)
+    try:
+        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            stage_dir = f"{target_dir}/{number}_{name}"
+            if not current_folders(spark, stage_dir):
+                stage(spark, docs, sf_dir).write.parquet(next_folder(spark, stage_dir))
+            docs = spark.read.parquet(*current_folders(spark, stage_dir))
+        return docs
+    finally:
+        if has_limited:
+            spark.conf.unset(ARROW_BATCH_SETTING)
 
 
 if __name__ == "__main__":

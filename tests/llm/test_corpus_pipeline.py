@@ -1,18 +1,28 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.inspection import column
+from tests.comparison import bag
+from tests.inspection import column, stopped_while_writing, target_table
 from tests.llm.corpus import documents, prose, tokenizer_path, words
 
+CLASHING = ["id", "key", "kept", "number", "row", "rows", "spans", "score", "strength", "shard"]
+
+
+@pytest.fixture(autouse=True)
+def no_arrow_limit_left_behind(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
+
 
 @pytest.fixture
 def write_source(spark, tmp_path):
     def write(rows, labels) -> str:
-        docs = documents(spark, rows, clashing=["key", "kept", "is_copy", "row", "rows", "spans", "score"])
+        docs = documents(spark, rows, clashing=CLASHING)
         docs.write.parquet(str(tmp_path / "documents.parquet"))
         spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
         return str(tmp_path)
@@ -20,7 +30,7 @@ def write_source(spark, tmp_path):
     return write
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, write_source, target):
+def test_each_stage_acts_on_what_the_one_before_kept_also_after_a_stop(spark, write_source, target):
     chance = random.Random(19)
     clean = {at: prose(chance, chance.randint(10, 30)) for at in range(60)}
     short = {at: prose(chance, 2) for at in range(60, 70)}
@@ -32,9 +42,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_source, target
     labels = [(at, 1) for at in [*range(40), *short]] + [(at, 0) for at in range(100, 110)]
     source_dir = write_source(rows, labels)
 
+    with stopped_while_writing("4_pii"):
+        corpus_pipeline.run(spark, source_dir, target)
     pieces = corpus_pipeline.run(spark, source_dir, target).orderBy("sequence_id", "offset").collect()
-    folders = [f"{target}/{number}_{name}" for number, (name, _) in enumerate(corpus_pipeline.STAGES, start=1)]
-    ranked, ruled, distinct, masked = map(spark.read.parquet, folders[:4])
+    folders = sorted(Path(target).iterdir())
+    assert [len(list(folder.iterdir())) for folder in folders] == [1, 1, 1, 2, 1]
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
+
+    ranked, ruled, distinct, masked = (target_table(spark, target, folder.name) for folder in folders[:4])
     assert set(column(ranked, "doc_id")) - {400, 401} == {*clean, *short, 200, 201, 300, None}
     assert column(ruled, "doc_id") == [*sorted([*clean, 2]), 200, 201, 300, None]
     assert column(distinct, "doc_id") == column(masked, "doc_id") == [*clean, 300, None]
@@ -48,5 +63,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_source, target
     assert b"".join(piece.token_ids for piece in pieces) == np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_by_itself_gives_odd_rows_their_stated_result(spark, write_source, name, stage):
+    chance = random.Random(23)
+    one, other, third, long_text = (prose(chance, sentences) for sentences in (20, 20, 20, 4000))
+    wordless = [(5, None), (5, None), (6, ""), (None, " \n")]
+    copies = [(2, one), (3, long_text), (None, one), (None, third)]
+    spam = [(at, " ".join(f"{word}$$$" for word in words(chance, 20))) for at in range(10, 14)]
+    usual = {at: prose(chance, 20) for at in range(20, 40)}
+    rows = [(1, one), (2, other), (3, long_text), (None, third), *wordless, *copies, *spam, *usual.items()]
+    labels = [*((at, 1) for at in (3, 5, 6, *usual)), *((at, 0) for at, _ in spam)]
+    source_dir = write_source([(*row, None, None) for row in rows], labels)
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    result = stage(spark, docs, source_dir)
+
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+        counts = [(doc_id, len(tokenizer.encode(text or "", add_special_tokens=False)) + 1) for doc_id, text in rows]
+        pieces = result.collect()
+        assert bag((piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0) == bag(counts)
+        assert sum(piece.length for piece in pieces) == sum(count for _, count in counts)
+    else:
+        gone = {"quality_classifier": spam, "quality_rules": wordless + spam, "near_duplicates": copies, "pii": []}
+        assert result.dtypes == docs.dtypes and bag(result.select("doc_id", "text")) == bag(rows) - bag(gone[name])
+
+
 def test_an_empty_corpus_passes_through(spark, write_source):
     assert corpus_pipeline.run(spark, write_source([], [])).collect() == []
