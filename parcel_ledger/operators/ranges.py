@@ -59,7 +59,7 @@ def _finer_cells(keys: DataFrame, cells: list[Cell]) -> list[Cell]:
         .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("rows"))
         .select(*Cell._fields)
     )
-    return list(map(Cell, *counted.toArrow().to_pydict().values()))
+    return [Cell(*cell) for cell in counted.collect()]
 
 
 def key_histogram(keys: DataFrame, ranges: int) -> list[Cell]:

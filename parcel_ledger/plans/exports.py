@@ -244,7 +244,9 @@ def _export_pages(
     pages = math.ceil(row_count / page_size)
     if pages > MAX_PAGES:
         raise ValueError(f"The names of more than {MAX_PAGES:,} pages would not sort; choose a larger page size")
-    tasks = min(max(math.ceil(pages / PAGES_PER_TASK), min(pages, spark.sparkContext.defaultParallelism)), MAX_TASKS)
+    # A small export is spread over the cores too, as long as each gets a quarter of a page.
+    busy_cores = min(math.ceil(4 * row_count / page_size), spark.sparkContext.defaultParallelism)
+    tasks = min(max(math.ceil(pages / PAGES_PER_TASK), busy_cores), MAX_TASKS)
     if max_pages:
         ordered = (
             _newest_lines(lines, row_count)

@@ -7,8 +7,10 @@ any. So archiving a run again doubles nothing and leaves the other runs alone.
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,19 @@ class StepFailedError(RuntimeError):
     """A step that the later ones cannot do without has failed."""
 
 
+def _archive_step(output: DataFrame, target_dir: str, step: str, run_time: datetime) -> None:
+    try:
+        (
+            output.withColumns({"run_ts": F.lit(f"{run_time:%Y-%m-%d_%H-%M-%S}"), "step_name": F.lit(STEPS[step])})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_ts", "step_name")
+            .parquet(f"{target_dir}/archive")
+        )
+    except Exception:
+        log.warning("Archiving the %s step failed; the run goes on without it", step, exc_info=True)
+
+
 def daily_void_run(
     spark: SparkSession,
     source_dir: str,
@@ -54,7 +69,7 @@ def daily_void_run(
     Steps hand over only through the tables and exports in the target folder, so any of them can be
     run by itself, and a run that stopped can simply be started again. Yesterday's logins are better
     than no run, and the archive is only a record, so a failure of either is a warning. Any other
-    failure stops the run. Returns the rows of the last step.
+    failure stops the run. A step is archived while the next one runs. Returns the rows of the last step.
 
     With a `database`, the invoice lines are fetched from there. With a tracking `service`, the filter
     first asks it about its candidates, and goes by the calls landed in `<target>/polled_responses`.
@@ -67,55 +82,43 @@ def daily_void_run(
     tonights_list = f"{LIST_NAME}_{first_day:%Y%m%d}_to_{last_day:%Y%m%d}_*.csv"
     window = {"as_of": as_of, "start_days": FILTER_DAYS[0], "end_days": FILTER_DAYS[1]}
 
-    rows = spark.range(0).select()
-    for step in (name for name in STEPS if name in steps):
-        try:
-            if step == "extract":
-                rows = invoice_incremental_extract(
-                    spark, source_dir, target_dir, as_of, run_time=run_time, database=database
-                )
-                output = spark.read.parquet(*current_folders(spark, f"{target_dir}/window_snapshot"))
-            elif step == "logins":
-                output = rows = login_table_replicate(spark, source_dir, target_dir, run_time)
-            elif step == "filter":
-                snapshot = current_folders(spark, f"{target_dir}/window_snapshot")
-                if not snapshot:
-                    raise FileNotFoundError("no snapshot has been published yet")
-                paths = {"lines_path": snapshot[0], "responses_path": service and f"{target_dir}/polled_responses"}
-                if service:
-                    poll_tracking_service(spark, source_dir, service, **window, **paths)
-                output = rows = label_only_filter(spark, source_dir, target_dir, **window, **paths, run_time=run_time)
+    def run_step(step: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a step returns, and those that are archived for it."""
+        if step == "extract":
+            options = {"run_time": run_time, "database": database}
+            rows = invoice_incremental_extract(spark, source_dir, target_dir, as_of, **options)
+            return rows, spark.read.parquet(*current_folders(spark, f"{target_dir}/window_snapshot"))
+        if step == "logins":
+            rows = login_table_replicate(spark, source_dir, target_dir, run_time)
+            return rows, rows
+        if step == "filter":
+            snapshot = current_folders(spark, f"{target_dir}/window_snapshot")
+            if not snapshot:
+                raise FileNotFoundError("no snapshot has been published yet")
+            paths = {"lines_path": snapshot[0], "responses_path": service and f"{target_dir}/polled_responses"}
+            if service:
+                poll_tracking_service(spark, source_dir, service, **window, **paths)
+            rows = label_only_filter(spark, source_dir, target_dir, **window, **paths, run_time=run_time)
+            return rows, rows
+        logins = current_folders(spark, f"{target_dir}/account_logins")
+        if not logins:
+            raise FileNotFoundError("the logins have never been copied")
+        paths = {"list_name": tonights_list, "list_dir": f"{target_dir}/exports", "logins_path": logins[0]}
+        rows = void_work_list(spark, source_dir, target_dir, **paths, run_time=run_time)
+        return rows, spark.read.parquet(*current_folders(spark, f"{target_dir}/void_work_list"))
+
+    last_rows, archive = spark.range(0).select(), inheritable_thread_target(spark)(_archive_step)
+    with ThreadPoolExecutor(1) as archiver:
+        for step in (name for name in STEPS if name in steps):
+            try:
+                last_rows, output = run_step(step)
+            except Exception as failure:
+                if step != "logins":
+                    raise StepFailedError(f"The {step} step failed: {failure}") from failure
+                log.warning("The logins step failed; the run goes on with the earlier copy", exc_info=True)
             else:
-                logins = current_folders(spark, f"{target_dir}/account_logins")
-                if not logins:
-                    raise FileNotFoundError("the logins have never been copied")
-                rows = void_work_list(
-                    spark,
-                    source_dir,
-                    target_dir,
-                    list_name=tonights_list,
-                    list_dir=f"{target_dir}/exports",
-                    logins_path=logins[0],
-                    run_time=run_time,
-                )
-                output = spark.read.parquet(*current_folders(spark, f"{target_dir}/void_work_list"))
-        except Exception as failure:
-            if step != "logins":
-                raise StepFailedError(f"The {step} step failed: {failure}") from failure
-            log.warning("The logins step failed; the run goes on with the earlier copy", exc_info=True)
-            continue
-
-        try:
-            (
-                output.withColumns({"run_ts": F.lit(f"{run_time:%Y-%m-%d_%H-%M-%S}"), "step_name": F.lit(STEPS[step])})
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_ts", "step_name")
-                .parquet(f"{target_dir}/archive")
-            )
-        except Exception:
-            log.warning("Archiving the %s step failed; the run goes on without it", step, exc_info=True)
-    return rows
+                archiver.submit(archive, output, target_dir, step, run_time)
+    return last_rows
 
 
 def run_archive(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
