@@ -12,7 +12,7 @@ scans AS (
             WHEN regexp_full_match(written, '\d{8} ([01]\d|2[0-3])[0-5]\d[0-5]\d') AND NOT starts_with(written, '0000')
             THEN try_strptime(written, '%Y%m%d %H%M%S')
         END AS scanned_at
-    FROM (SELECT tracking_number, unnest(activities) AS activity, generate_subscripts(activities, 1) AS place FROM answers)
+    FROM (SELECT *, unnest(activities) AS activity, generate_subscripts(activities, 1) AS place FROM answers)
 ),
 parcels AS (
     SELECT

@@ -44,7 +44,8 @@ def write_bucketed(rows: DataFrame, table_dir: str, key: str) -> None:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = next_folder(spark, table_dir).removesuffix("full") + f"{buckets}-buckets-full"
     with _catalog_name(spark) as name:
-        rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=folder)
 
 
 def read_folder(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:

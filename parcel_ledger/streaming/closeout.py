@@ -37,6 +37,8 @@ NEVER = 2**62
 # void. Each has its value for a day without such rows, and the way in which several are combined.
 FIGURES = {"lines": (0, sum), "checked": (-NEVER, max), "label_only": (-NEVER, max), "voided": (NEVER, min)}
 DAY_SCHEMA = "tracking_number string, day long, " + ", ".join(f"{name} long" for name in FIGURES)
+# Spark converts every column to pandas once for each number, so a day and its figures travel as one list.
+PACKED_SCHEMA = "tracking_number string, packed array<long>"
 
 
 def _combined(days: Iterable[list[int]]) -> list[int]:
@@ -58,15 +60,15 @@ def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a number's new rows to its days, and give the figures of its parcels whose period has ended."""
     days = {day: figures for day, *figures in state.get[0]} if state.exists else {}
-    for batch in batches:
-        for day, *figures in zip(*(batch[name].tolist() for name in ("day", *FIGURES))):
+    for batch in () if state.hasTimedOut else batches:
+        for day, *figures in (packed.tolist() for packed in batch["packed"]):
             days[day] = _combined([days[day], figures]) if day in days else figures
 
     watermark, closed = state.getCurrentWatermarkMs(), []
     for day in sorted(day for day in days if (day + VOIDABLE_DAYS) * DAY_MS < watermark):
         _, *times = _combined(figures for other, figures in days.items() if other < day + VOIDABLE_DAYS)
         if lines := days.pop(day)[0]:
-            closed.append((*key, day, lines, *times))
+            closed.append([day, lines, *times])
 
     if days:
         next_day = min((day for day, (lines, *_) in days.items() if lines), default=max(days))
@@ -75,7 +77,7 @@ def _follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState)
     else:
         state.remove()
     if closed:
-        yield pd.DataFrame(closed, columns=["tracking_number", "day", *FIGURES])
+        yield pd.DataFrame({"tracking_number": key[0], "packed": closed}, dtype=object)
 
 
 def _day_rows(rows: DataFrame, day: Column, **given: Column) -> DataFrame:
@@ -121,19 +123,20 @@ def stream_parcel_closeout(
     voids = stream.arrivals("void_attempts").where(is_carriers & has_voided)
 
     label_only = to_micros(F.when(outcome == "label_only", asked))
-    events = (
-        _day_rows(lines, period_start, lines=F.lit(1))
-        .unionByName(_day_rows(answers, asked, checked=to_micros(asked), label_only=label_only), True)
-        .unionByName(_day_rows(voids, tried, voided=to_micros(tried)), True)
+    never_late = _day_rows(answers, asked, checked=to_micros(asked), label_only=label_only).unionByName(
+        _day_rows(voids, tried, voided=to_micros(tried))
     )
-    # A row stays of use for up to 90 days after its own time, so it carries none by which Spark could drop it.
+    events = _day_rows(lines, period_start, lines=F.lit(1)).unionByName(never_late, allowMissingColumns=True)
     days = stream.admit(events).mapInArrow(_reduce_batches, DAY_SCHEMA)
+    # A row stays of use for up to 90 days after its own time, so it carries none by which Spark could drop it.
+    packed, no_time = F.array("day", *FIGURES).alias("packed"), F.lit(None).cast("timestamp").alias("event_time")
     parcels = (
-        stream.watermarked(days.withColumn("event_time", F.lit(None).cast("timestamp")))
+        stream.watermarked(days.select("tracking_number", packed, no_time))
         .groupBy("tracking_number")
         .applyInPandasWithState(
-            _follow, DAY_SCHEMA, "days array<array<long>>", "append", GroupStateTimeout.EventTimeTimeout
+            _follow, PACKED_SCHEMA, "days array<array<long>>", "append", GroupStateTimeout.EventTimeTimeout
         )
+        .withColumns({name: F.col("packed")[place] for place, name in enumerate(["day", *FIGURES])})
     )
 
     checked, voided = F.nullif("checked", F.lit(-NEVER)), F.nullif("voided", F.lit(NEVER))

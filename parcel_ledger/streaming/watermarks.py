@@ -55,12 +55,14 @@ class ClosingStream:
         self._clock_files = f"{self._work_dir}/clock/part-*"
         self.closed_until = EPOCH
         if any(find(spark, self._clock_files)):
-            self.closed_until = spark.read.schema(CLOCK_SCHEMA).parquet(self._clock_files).agg(F.max("until")).first()[0]
+            ticks = spark.read.schema(CLOCK_SCHEMA).parquet(self._clock_files)
+            self.closed_until = ticks.agg(F.max("until")).first()[0]
 
     def arrivals(self, table: str) -> DataFrame:
         """A source table as a stream of its files."""
         schema = self._spark.read.parquet(f"{self._source_dir}/{table}.parquet").schema
-        return self._spark.readStream.schema(schema).options(**ARRIVALS).parquet(f"{self._source_dir}/{table}.[p]arquet")
+        reader = self._spark.readStream.schema(schema).options(**ARRIVALS)
+        return reader.parquet(f"{self._source_dir}/{table}.[p]arquet")
 
     def is_closed(self, time: Column) -> Column:
         """Whether a UTC clock time lies in a period that an earlier run has closed."""
@@ -88,7 +90,7 @@ class ClosingStream:
         return clock.select("event_time", nothing).unionByName(events)
 
     def close(self, results: DataFrame, until: datetime) -> DataFrame:
-        """Move the clock on to `until`, never back, append the results that are final by then, and return their table."""
+        """Move the clock on to `until`, never back, append the results that are then final, and return their table."""
         if until > self.closed_until:
             tick = self._spark.range(0, 1, 1, 1).select(clock_time(until).alias("until"))
             tick.write.mode("append").parquet(f"{self._work_dir}/clock")

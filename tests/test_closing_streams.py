@@ -142,7 +142,7 @@ def test_a_closed_hour_never_changes_and_a_mistyped_year_closes_nothing(spark, s
         stream_closed_hours(spark, inbox, target, run_time=at("2026-02-01 12:00"))
     drop_file(Path(inbox), "invoice_lines", *lines("09:45", "10:45"))
     hours = stream_closed_hours(spark, inbox, target, run_time=at("2026-02-01 13:00"))
-    assert bag(hours.select("hour_start", "line_count")) == bag((at(f"2026-02-01 {one:02}:00"), 2) for one in (8, 9, 10))
+    assert bag(hours.select("hour_start", "line_count")) == bag((datetime(2026, 2, 1, hour), 2) for hour in (8, 9, 10))
     late = spark.read.parquet(f"{target}/streams/closed_hours_late")
     assert column(late, "import_time") == [at("2026-02-01 08:30"), at("2026-02-01 09:45")]
     assert late.columns == list(COLUMNS["invoice_lines"]) and report("Periods closed")["state_rows"] == 1

@@ -10,7 +10,8 @@ from tests.tables import activity, at, body
 
 
 def scan(kind: str, day: int, time: str = "000000") -> dict:
-    return activity(kind, "C", f"Scan {kind}", f"202512{day:02}") | {"time": time, "location": {"address": {"city": "Y"}}}
+    place = {"address": {"city": "Y"}}
+    return activity(kind, "C", f"Scan {kind}", f"202512{day:02}") | {"time": time, "location": place}
 
 
 # Each parcel's scans, newest first.
