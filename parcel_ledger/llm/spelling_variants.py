@@ -122,10 +122,12 @@ def near_words(vocabulary: DataFrame, block_words: int = 1024) -> DataFrame:
     word has no more partners than edits, so the pairs grow only as the vocabulary does.
     """
     indexes = max(vocabulary.count() // INDEX_WORDS + 1, vocabulary.sparkSession.sparkContext.defaultParallelism)
+    # Some lengths are far commoner than others, so a task takes all lengths of one index.
     return (
         _blocks(vocabulary.select("word", F.col("n").cast("long")), block_words)
-        .withColumn("index", F.pmod("block", F.lit(indexes)))
-        .groupBy("length", "index")
+        .withColumn("index", F.pmod("block", F.lit(indexes)).cast("int"))
+        .repartitionById(indexes, "index")
+        .groupBy("index", "length")
         .applyInArrow(_near_pairs, "word string, n long, other string, other_n long")
     )
 
