@@ -463,8 +463,8 @@ def compose_page(words: list[str], draw: random.Random) -> str:
                 within(by, stock(kind, 1, 3)) * signed + within(body, run(4, 110) + ".")
                 for _ in range(draw.randint(1, 6))
             ]
-            wrapped = (within(item, one) if plain else part(kind, one) for one in replies)
-            return part(kind, maybe(0.7, heading) + "".join(wrapped))
+            wrapped = "".join(within(item, one) if plain else part(kind, one) for one in replies)
+            return part(kind, maybe(0.7, heading) + within("ol|ul" if item == "li" else "", wrapped))
         if draw.random() < 0.3:
             return part(kind, stock(kind, 4, 45))
         ending = links(kind, 2) if kind == "footer" else within("a|button", stock(kind, 1, 2))
