@@ -198,6 +198,18 @@ def _imports_by_day(lines: DataFrame) -> DataFrame:
     )
 
 
+def _source_lines(
+    landed: DataFrame, source_dir: str, target_dir: str, is_due: Column
+) -> tuple[DataFrame, FileIndex | None]:
+    """The source's lines, but of a folder only those in the files that are due, and then also the folder's index."""
+    spark, source_path = landed.sparkSession, f"{source_dir}/invoice_lines.parquet"
+    if not any(entry.is_folder for entry in find(spark, source_path)):
+        return spark.read.parquet(source_path), None
+    index = FileIndex(spark, [source_path], f"{target_dir}/source_file_index", INDEXED_COLUMNS, _imports_by_day)
+    lines = index.read(is_due)
+    return landed.drop(*LINEAGE_COLUMNS, MONTH).limit(0) if lines is None else lines, index
+
+
 def _holds_due_lines(first_day: date, last_day: date, since: datetime | None, coverage: str | None) -> Column:
     """Whether a source file may hold a line of the window that was imported `since` an instant and isn't landed.
 
@@ -262,7 +274,7 @@ def invoice_incremental_extract(
     Returns the snapshot, with `is_new` for the lines that this run brought.
     """
     target_dir = target_dir or scratch_dir(spark)
-    landed_dir, source_path = f"{target_dir}/landed_invoices", f"{source_dir}/invoice_lines.parquet"
+    landed_dir = f"{target_dir}/landed_invoices"
     first_day, last_day = as_of - timedelta(start_days), as_of - timedelta(end_days)
     in_window = dated_between("transaction_date", first_day, last_day)
 
@@ -273,13 +285,11 @@ def invoice_incremental_extract(
 
     if database:
         lines = database.invoice_window(spark, first_day, last_day, since)
-    elif any(entry.is_folder for entry in find(spark, source_path)):
-        index = FileIndex(spark, [source_path], f"{target_dir}/source_file_index", INDEXED_COLUMNS, _imports_by_day)
-        markers = (entry.name for path in landed_paths[-1:] for entry in find(spark, f"{path}/{COVERAGE_MARKER}*"))
-        due = index.read(_holds_due_lines(first_day, last_day, since, None if copies_landed else next(markers, None)))
-        lines = landed.drop(*LINEAGE_COLUMNS, MONTH).limit(0) if due is None else due.where(in_window)
     else:
-        lines = spark.read.parquet(source_path).where(in_window)
+        markers = (entry.name for path in landed_paths[-1:] for entry in find(spark, f"{path}/{COVERAGE_MARKER}*"))
+        is_due = _holds_due_lines(first_day, last_day, since, None if copies_landed else next(markers, None))
+        lines, index = _source_lines(landed, source_dir, target_dir, is_due)
+        lines = lines.where(in_window)
     lines = lines.where(F.col("import_time") >= since.isoformat() if since else F.col("import_time").isNotNull())
     _refuse_changed_types(lines, landed)
     tidy_dates = {name: standardize_date(name) for name in TIDIED_DATES if name in lines.columns}
@@ -403,6 +413,8 @@ def invoice_merge_load(
     - append: the lines imported since the cursor are added.
     - replace: all imported lines take the table's place.
 
+    The first two open no source file whose lines all lie behind the cursor.
+
     Returns one row per invoice of the loaded table, marked inserted, replaced, extended or kept.
     """
     if mode not in WRITE_MODES:
@@ -417,13 +429,15 @@ def invoice_merge_load(
         "_load_id": F.lit(load_id),
     }
 
-    lines = (
-        spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
-        .where(F.col("import_time").isNotNull())
-        .withColumns({name: standardize_date(name) for name in TIDIED_DATES})
-    )
     landed_paths = table_paths(spark, "landed_invoices", source_dir, target_dir)
-    landed = _landed_lines(spark, landed_paths)
+    landed, cursor = _landed_lines(spark, landed_paths), _cursor(spark, [] if mode == "replace" else landed_paths)
+    if cursor.instant:
+        is_due = F.array_max("summary.newest") >= clock_time(cursor.instant)
+        lines, _ = _source_lines(landed, source_dir, target_dir, is_due)
+        lines = lines.where(F.col("import_time") >= clock_time(cursor.instant))
+    else:
+        lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet").where(F.col("import_time").isNotNull())
+    lines = lines.withColumns({name: standardize_date(name) for name in TIDIED_DATES})
     if mode != "replace":
         _refuse_changed_types(lines, landed)
         if _is_unpartitioned(spark, landed_paths):
@@ -432,18 +446,16 @@ def invoice_merge_load(
     if mode == "replace":
         batch = lines
     elif mode == "append":
-        batch = _unloaded_lines(lines, _cursor(spark, landed_paths))
+        batch = _unloaded_lines(lines, cursor)
     else:
-        cursor = _cursor(spark, landed_paths).instant
-        imported = lines.where(F.col("import_time") >= cursor.isoformat()) if cursor else lines
         has_key = F.col("invoice_number").isNotNull() & (F.col("invoice_number") != "")
 
         # Keyless lines go first: once the merge has moved the cursor, a restart would not see them again.
-        keyless = _unloaded_lines(imported.where(~has_key), _cursor(spark, current_folders(spark, keyless_dir)))
+        keyless = _unloaded_lines(lines.where(~has_key), _cursor(spark, current_folders(spark, keyless_dir)))
         keyless = keyless.withColumns({**lineage, "_row_id": F.uuid()})
         keyless.write.parquet(next_folder(spark, keyless_dir, append=True))
 
-        keyed = imported.where(has_key)
+        keyed = lines.where(has_key)
         latest = keyed.groupBy("invoice_number").agg(F.max("import_time").alias("import_time")).checkpoint()
         if (latest.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
             batch = keyed.join(F.broadcast(latest), ["invoice_number", "import_time"], "left_semi")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcel_ledger import AS_OF
-from parcel_ledger.plans.invoice_loads import LINE_COLUMNS, invoice_incremental_extract
+from parcel_ledger.plans.invoice_loads import LINE_COLUMNS, invoice_incremental_extract, invoice_merge_load
 from parcel_ledger.sources import arrivals
 from tests.comparison import bag
 from tests.inspection import column, spoil_unnoticed, stopped_while_writing, target_table
@@ -60,6 +60,15 @@ def test_a_second_night_opens_only_the_new_files(inbox, arrive, night, report):
     assert night(2) == ["a", "at the cursor", "b", "c"] and report("Files chosen") == {"chosen": 0, "skipped": 5}
 
 
+def test_a_merge_opens_no_file_behind_its_cursor(spark, inbox, target, arrive, night):
+    arrive("old", line("a", "2025-12-03", "2025-12-05"))
+    arrive("last", line("b", "2025-12-03", "2025-12-06"))
+    night()
+    spoil_unnoticed(inbox, "old")
+    arrive("new", line("c", "no date", "2025-12-07") | {"invoice_number": "INV2"})
+    assert column(invoice_merge_load(spark, str(inbox.parent), target), "change_kind") == ["inserted", "replaced"]
+
+
 def test_a_file_that_was_rewritten_is_read_again_with_its_partition_column(spark, target, arrive, night):
     arrive("region=east/lines", line("summer", "2025-07-01", "2025-07-05"))
     arrive("region=west/lines", line("a", "2025-12-03", "2025-12-05"))
