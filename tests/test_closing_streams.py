@@ -16,7 +16,7 @@ from parcel_ledger.streaming.closeout import stream_parcel_closeout
 from parcel_ledger.streaming.windows import stream_billed_answers, stream_closed_hours, stream_sensor_hours
 from tests.awkward import BODIES
 from tests.comparison import assert_matches_sql, bag
-from tests.inspection import column
+from tests.inspection import column, spark_settings
 from tests.tables import COLUMNS, DELIVERED_BODY, at, drop_file
 
 TIME_COLUMNS = {
@@ -26,6 +26,12 @@ TIME_COLUMNS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark) -> Iterator[None]:
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def billed(number: str, day: str, imported: str) -> dict:
     return {"tracking_number": number, "transaction_date": day, "import_time": at(imported)}
 
