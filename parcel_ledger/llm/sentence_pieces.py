@@ -8,7 +8,7 @@ out a distinct word only once. Nothing is shuffled. Inside this module the word
 import json
 import os
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -86,6 +86,18 @@ class TokenCounter(PieceModel):
         return np.diff(np.append(0, np.cumsum(counts))[first_words])
 
 
+class PieceTally:
+    """Counts how often a model uses each of its pieces, by the library's own encoding of each distinct word."""
+
+    def __init__(self, serialized: bytes):
+        self.model = TokenCounter(serialized)
+        self.cache = WordCache(partial(self.model.word_processor.encode, num_threads=1), pa.list_(pa.int32()))
+
+    def uses(self, texts: pa.Array) -> pa.RecordBatch:
+        words, _ = self.model.marked_words(texts)
+        return pa.record_batch(self.cache.look_up(words).flatten().value_counts().flatten(), ["piece", "uses"])
+
+
 class ViterbiEncoder(PieceModel):
     """Finds the best path of pieces through each word, sharing the work on common prefixes.
 
@@ -196,12 +208,19 @@ def _as_unigram(serialized: bytes, scores: Sequence[float]) -> bytes:
     return proto.SerializeToString()
 
 
-def piece_scores(encoded: DataFrame, model_path: str) -> list[float]:
-    """For each id, the logarithm of its share of all `token_ids`, counting every piece once more."""
+def piece_scores(docs: DataFrame, model_path: str) -> list[float]:
+    """For each id, the logarithm of its share of the model's own pieces of all texts, counting each once more."""
+    tally = loaded_per_worker(docs.sparkSession, PieceTally, Path(model_path).read_bytes())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", tally().cache.batch_bytes):
+            yield tally().uses(batch["text"])
+
+    used = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, "piece int, uses long")
     counts = np.ones(SentencePieceProcessor(model_file=model_path).vocab_size())
     # The vocabulary bounds these rows.
-    for number, count in encoded.select(F.explode_outer("token_ids")).dropna().groupBy("col").count().collect():
-        counts[number] += count
+    for piece, uses in used.groupBy("piece").sum("uses").collect():
+        counts[piece] += uses
     return np.log(counts / counts.sum()).astype(np.float32).tolist()
 
 
@@ -279,7 +298,7 @@ def likeliest_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     """
     model_path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    scores = piece_scores(encode_pieces(docs, model_path), model_path)
+    scores = piece_scores(docs, model_path)
     by_id = F.from_json(F.lit(json.dumps(scores)), "array<double>")
     return encode_pieces(docs, model_path, scores).select(
         "doc_id",

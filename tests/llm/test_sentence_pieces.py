@@ -18,6 +18,7 @@ from parcel_ledger.llm.sentence_pieces import (
     encode_pieces,
     likeliest_pieces,
     piece_round_trip,
+    piece_scores,
     token_counts,
 )
 from tests.comparison import bag
@@ -145,3 +146,12 @@ def test_given_scores_choose_the_path_as_in_a_plain_viterbi(spark, tmp_path, mod
     paths = [row.token_ids for row in sorted(encoded.collect())]
     assert paths == [plain_viterbi(library, text, drawn) for text in texts]
     assert all(path != row.token_ids for path, row in zip(paths[1:], likeliest[1:]))
+
+
+@pytest.mark.parametrize("row_count", [0, 2, None])
+def test_piece_scores_are_the_shares_of_the_librarys_pieces(spark, model_path, library, odd_rows, row_count):
+    rows = odd_rows[:row_count]
+    counts = Counter([*range(library.vocab_size()), *(one for _, text in rows for one in library.encode(text or ""))])
+    all_pieces = counts.total()
+    expected = [math.log(count / all_pieces) for count in counts.values()]
+    assert piece_scores(documents(spark, rows), model_path) == pytest.approx(expected)
