@@ -32,6 +32,9 @@ MAX_DISTANCE = 7
 HASHED_SHINGLES = 1 << 15
 TASK_FINGERPRINTS = 50_000
 
+# Up to this many shared variants, of 40 bytes each, are broadcast. Spark's own estimate takes all variants for shared.
+MAX_BROADCAST_BUCKETS = 500_000
+
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """The 64-bit fingerprint of each text. A bit is set if it is set in the hashes of over half the shingles."""
@@ -84,7 +87,11 @@ def _bucket_members(variants: DataFrame) -> DataFrame:
         .agg(F.min("open").alias("open"))
         .withColumn("fixed", F.col("common").bitwiseAND(F.bitwise_not("open")))
     )
-    return settle(salted_join(variants, buckets, "open", "fixed").drop("open", "fixed"))
+    if buckets.count() <= MAX_BROADCAST_BUCKETS:
+        members = variants.join(F.broadcast(buckets), ["open", "fixed"])
+    else:
+        members = salted_join(variants, buckets, "open", "fixed")
+    return settle(members.drop("open", "fixed"))
 
 
 def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_size: int = 128) -> DataFrame:

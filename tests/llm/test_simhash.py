@@ -74,6 +74,7 @@ def test_a_segment_that_most_fingerprints_share_is_cut_once_and_never_paired(spa
         return members
 
     monkeypatch.setattr(simhash, "_bucket_members", measured)
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_BUCKETS", 0)
     values = list({0xABCD << 32 | chance.getrandbits(32) for _ in range(1500)})
     values += [one ^ 0b101 for one in values[:50]]
     assert bag(links_of(spark, values)) == bag(all_pairs(values, 2))
