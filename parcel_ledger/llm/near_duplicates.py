@@ -10,6 +10,7 @@ looks up H + 1 such units, and it is free to choose those that bring the fewest
 2. A set with H + 1 segments that no other set has is finished. That is most of a corpus.
 3. The rest index their segments and one-deletion neighbourhoods, and allocate their units by cost.
 4. Candidates are verified exactly, in tiles of bounded size that return a spanning forest, never all pairs.
+   A long list meets only the sets that look it up. If many do and few link, it is split by rare shingles.
 5. The links are merged into components.
 
 A shingle is known by a 64-bit hash and a whole set by a 128-bit one. Signatures that collide only add candidates.
@@ -50,8 +51,13 @@ ENTRY_SCHEMA = (
 # A tile is two blocks of candidates, or one and the leaders of its hub. It is compared so many matrix cells at a time.
 BLOCK_SHINGLES = 1 << 18
 LEADERS = 16
+LED_TILES_PER_BLOCK = 4
 MATRIX_CELLS = 1 << 21
 
+# Lists share a hub only if they are all short, or if their lengths lie between the same two powers of this ratio.
+SHORT_LIST = 64
+LIST_RATIO = 4
+
 # Up to this many keys of 8 bytes are broadcast to pick documents out of the corpus. More are joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -275,12 +281,19 @@ def _reaches(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _hub_of_list(key: str) -> Column:
+    """The aggregate that names the `hub` of the sets that are listed under one value of a key."""
+    rough_length = F.floor(F.log(float(LIST_RATIO), F.greatest(F.count("*"), F.lit(SHORT_LIST))))
+    return F.xxhash64(F.lit(key), F.min("set_id"), rough_length).alias("hub")
+
+
 def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) -> DataFrame:
-    """Rows of `reaches` with a `hub`, such that any two similar sets have a hub in common.
+    """Rows of `reaches` with a `hub`. Any two similar sets have one where one `looks` and the other `is_listed`.
 
     Sets look for partners no larger than themselves, so only a set that reaches its own size is
-    indexed. A signature that is looked up sends those who look and those listed under it to the
-    first set on its list. Near copies share many signatures but few hubs.
+    indexed. A signature that is looked up sends those who look and those listed under it to a hub,
+    which is named by its list's first set and rough length. So near copies share many signatures but
+    few hubs, and a set that looks up a short list doesn't meet a long one that begins with the same set.
     """
     # A set has about twice as many segments and deletions, in both its bands, as it has shingles.
     buckets = 2 * (reaches.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_ENTRIES + 1
@@ -309,7 +322,7 @@ def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) ->
         index.groupBy("signature").agg(
             F.count_if(~is_deletion).alias("wholes"),
             F.count_if(is_deletion).alias("deletions"),
-            F.min("set_id").alias("hub"),
+            _hub_of_list("signature"),
         )
     )
 
@@ -348,8 +361,14 @@ def _candidate_groups(sets: DataFrame, reaches: DataFrame, bands: SizeBands) ->
     )
 
     probed = settle(probes.drop("set_id").distinct())
-    listed = index.join(probed, ["signature", "is_deletion"])
-    return listed.select("hub", "set_id").union(probes.select("hub", "set_id")).distinct().join(reaches, "set_id")
+    return (
+        index.join(probed, ["signature", "is_deletion"])
+        .select("hub", "set_id", F.lit(False).alias("looks"))
+        .union(probes.select("hub", "set_id", F.lit(True)))
+        .groupBy("hub", "set_id")
+        .agg(F.bool_or("looks").alias("looks"), F.bool_or(~F.col("looks")).alias("is_listed"))
+        .join(reaches, "set_id")
+    )
 
 
 def spanning_links(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
@@ -399,62 +418,132 @@ def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _share_of_block(block_sets: float) -> Column:
+    return F.greatest(F.lit(min(1 / block_sets, 1.0)), F.col("n_shingles") / BLOCK_SHINGLES)
+
+
+def _hub_members(candidates: DataFrame, block_sets: int) -> DataFrame:
+    """The candidates with their hub's number of first `tiles`. It `is_crowded` if those who look overfill a block."""
+    candidates, looks, share = settle(candidates), F.col("looks"), _share_of_block(block_sets)
+    is_crowded = F.sum(F.when(looks, share)) > 1
+    led_tiles = F.sum(_share_of_block(block_sets / LED_TILES_PER_BLOCK))
+    tiles = F.coalesce(F.when(is_crowded, led_tiles), F.sum(F.when(~looks, share)), F.lit(1))
+    hubs = settle(candidates.groupBy("hub").agg(is_crowded.alias("is_crowded"), F.ceil(tiles).alias("tiles")))
+    # Settled by itself, this join can be split at a huge hub, which an aggregate by hub on top of it would prevent.
+    return settle(candidates.join(hubs, "hub"))
+
+
 def _first_tiles(members: DataFrame) -> DataFrame:
-    """Deal each hub's members into its `blocks` tiles. A small hub is one tile, and is then done.
+    """Deal each hub's members into its tiles. Unless it is crowded, those who look join every tile, and it is done.
 
-    In a large hub the most typical members join every tile, which connects most of a group of near copies.
+    In a crowded hub only the most typical members do, which connects most of a group of near copies.
     """
-    size = F.col("n_shingles")
+    size, in_every_tile = F.col("n_shingles"), F.col("looks") & ~F.col("is_crowded")
     seats = F.least(F.lit(LEADERS), F.ceil(BLOCK_SHINGLES / size))
+    every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
     leaders = (
-        members.where(F.col("blocks") > 1)
-        .groupBy("hub", "blocks", F.pmod(F.hash("set_id"), seats))
+        members.where(F.col("is_crowded"))
+        .groupBy("hub", "tiles", F.pmod(F.hash("set_id"), seats))
         .agg(F.min_by("set_id", F.struct(size / F.col("reach"), "set_id")).alias("set_id"))
-        .select("hub", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("tile"))
+        .select("hub", "set_id", F.explode(every_tile).alias("tile"))
     )
-    return members.select("hub", "set_id", F.pmod(F.xxhash64("set_id"), "blocks").alias("tile")).union(leaders)
+    own_tiles = F.when(in_every_tile, every_tile).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "tiles")))
+    return members.select("hub", "set_id", F.explode(own_tiles).alias("tile")).union(leaders)
 
 
-def _remaining_tiles(members: DataFrame, block_sets: int) -> DataFrame:
-    """Sort each hub's members into blocks by the `root` found so far, and pair the blocks that may hold a new link.
+def _divided_hubs(members: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
+    """The members of the crowded hubs that aren't yet connected, each with the `root` found for it so far.
 
-    Two blocks make no tile if they lie in one component, or if no set of either is within reach of the
-    other's. Only blocks outside the hub's main component look for such pairs.
+    A member `is_main` if it lies in its hub's largest component. A hub `is_scattered` if the others overfill a block.
     """
-    size = F.col("n_shingles")
-    block_rows = F.pow(2, F.floor(F.log2(F.greatest(F.lit(1), F.least(F.lit(block_sets), BLOCK_SHINGLES / size)))))
-    placed = number_rows(members, ["hub", "root", size / F.col("reach"), "set_id"], "position").withColumn(
-        "block", F.col("position") - F.col("position") % block_rows.cast("long")
+    members = members.where(F.col("is_crowded")).join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    component = F.coalesce("root", "doc_id")
+    hubs = settle(
+        members.groupBy("hub", component.alias("component"))
+        .agg(F.sum(_share_of_block(block_sets)).alias("blocks"))
+        .groupBy("hub")
+        .agg(
+            F.count("*").alias("components"),
+            F.max_by("component", "blocks").alias("main"),
+            (F.sum("blocks") - F.max("blocks") > 1).alias("is_scattered"),
+        )
+        .where(F.col("components") > 1)
     )
-    has_one_root = (F.min("root") == F.max("root")) & (F.count("root") == F.count("*"))
-    main_root = F.mode("root").over(Window.partitionBy("hub"))
+    return settle(members.join(hubs, "hub").withColumn("is_main", component == F.col("main")))
+
+
+def _split_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Put the members of some hubs into new ones, which keep the promise of `_candidate_groups`.
+
+    Texts from one template share most of their segments, but not their rarest shingles. Take each set's shingles
+    rarest first: the first that two sets have in common is followed, in both, by the rest of their intersection.
+    So a set needs none with too few after it, and fewer still to be listed, as a larger partner must overlap more.
+    """
+    members = members.select("set_id", "doc_id", "n_shingles", "reach").distinct()
+    held = sets.join(members, "set_id", "left_semi").select("set_id", "n_shingles", F.explode("shingles").alias("key"))
+    shared = settle(held.groupBy("key").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+
+    size, overlap = F.col("n_shingles"), F.col("most_overlap")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "key")
+    rare = settle(
+        held.join(shared, "key")
+        .withColumn("most_overlap", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * overlap >= percent * size)
+        .select("set_id", "key", ((100 + percent) * overlap >= 2 * percent * size).alias("is_listed"))
+    )
+    return (
+        rare.join(settle(rare.where(F.col("is_listed")).groupBy("key").agg(_hub_of_list("shingle"))), "key")
+        .groupBy("hub", "set_id")
+        .agg(F.lit(True).alias("looks"), F.bool_or("is_listed").alias("is_listed"))
+        .join(members, "set_id")
+    )
+
+
+def _paired_blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Sort the members of divided hubs into blocks by their root, and pair the blocks that may hold a new link.
+
+    A block of sets that look makes a tile with a block of listed ones, unless these are out of its reach or
+    both lie in one component. The main component has blocks of its own, which the join never brings together.
+    """
+    size, looks, is_main = F.col("n_shingles"), F.col("looks"), F.col("is_main")
+    component = F.coalesce("root", "doc_id")
+    block_rows = F.pow(2, F.floor(F.log2(F.greatest(F.lit(1), F.least(F.lit(block_sets), BLOCK_SHINGLES / size)))))
+    block_start = F.col("position") - F.col("position") % block_rows.cast("long")
+    kind = 2 * is_main.cast("int") + looks.cast("int")
+    placed = number_rows(members, ["hub", kind, "root", size / F.col("reach"), "set_id"], "position")
+    placed = placed.withColumn("block", 4 * block_start + kind)
     blocks = settle(
-        placed.groupBy("hub", "block")
-        .agg(
-            F.min(F.when(F.col("reach") >= size, size)).alias("smallest"),
-            F.max("reach").alias("reach"),
-            F.when(has_one_root, F.min("root")).alias("root"),
+        placed.groupBy("hub", "is_main", "block").agg(
+            F.min(F.when(F.col("is_listed"), size)).alias("smallest"),
+            F.max(F.when(looks, F.least(size, "reach"))).alias("reach"),
+            F.when(F.min(component) == F.max(component), F.min(component)).alias("root"),
         )
-        .withColumn("is_main", F.coalesce(F.col("root") == main_root, F.lit(False)))
     )
 
     one, other = F.col("one"), F.col("other")
+    meets_main = F.explode(F.array_distinct(F.array(F.lit(False), ~is_main))).alias("is_main")
+    looking = blocks.where(F.col("reach").isNotNull()).select("hub", F.struct("*").alias("one"), meets_main)
     tiles = (
-        blocks.where(~F.col("is_main"))
-        .select("hub", F.struct("*").alias("one"))
-        .join(blocks.select("hub", F.struct("*").alias("other")), "hub")
-        .where(other["is_main"] | (one["block"] <= other["block"]))
-        .where((one["smallest"] <= other["reach"]) | (other["smallest"] <= one["reach"]))
-        .where(F.coalesce(one["root"] != other["root"], F.lit(True)))
-        .select(
-            "hub",
-            F.concat_ws(" ", one["block"], other["block"]).alias("tile"),
-            F.explode(F.array_distinct(F.array(one["block"], other["block"]))).alias("block"),
-        )
+        looking.join(blocks.select("hub", "is_main", F.struct("*").alias("other")), ["hub", "is_main"])
+        .where((other["smallest"] <= one["reach"]) & F.coalesce(one["root"] != other["root"], F.lit(True)))
+        .select("hub", F.sort_array(F.array_distinct(F.array(one["block"], other["block"]))).alias("pair"))
+        .distinct()
+        .select("hub", F.col("pair").cast("string").alias("tile"), F.explode("pair").alias("block"))
     )
     return placed.join(tiles, ["hub", "block"]).select("hub", "set_id", "tile")
 
 
+def _remaining_tiles(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Tiles for all links that the first ones may have missed. Scattered hubs would need too many, and are split."""
+    divided, is_scattered = _divided_hubs(members, roots, block_sets), F.col("is_scattered")
+    if not divided.where(is_scattered).count():
+        return _paired_blocks(divided, block_sets)
+    split = _hub_members(_split_by_rare_shingles(divided.where(is_scattered), sets, percent), block_sets)
+    divided = divided.where(~is_scattered).unionByName(_divided_hubs(split, roots, block_sets))
+    uncrowded = _first_tiles(split.where(~F.col("is_crowded"))).withColumn("tile", F.col("tile").cast("string"))
+    return _paired_blocks(divided, block_sets).union(uncrowded)
+
+
 def merge_links(links: DataFrame) -> DataFrame:
     """From links (high, low) between ids, one link from each id to the smallest of its component, if it is not that.
 
@@ -523,18 +612,12 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     )
 
     sets = _contested_sets(docs.where(has_id), originals, bands, shingle_words)
-    candidates = settle(_candidate_groups(sets, _reaches(sets, percent), bands))
-
-    share_of_block = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / BLOCK_SHINGLES)
-    hubs = settle(candidates.groupBy("hub").agg(F.ceil(F.sum(share_of_block)).alias("blocks")))
-    # Settled by itself, this join can be split at a huge hub, which an aggregate by hub on top of it would prevent.
-    members = settle(candidates.join(hubs, "hub"))
+    members = _hub_members(_candidate_groups(sets, _reaches(sets, percent), bands), block_sets)
     roots = merge_links(copies.union(_verify(_first_tiles(members), sets, percent)))
 
-    crowded = members.where(F.col("blocks") > 1)
-    if crowded.count():
-        crowded = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        roots = merge_links(roots.union(_verify(_remaining_tiles(crowded, block_sets), sets, percent)))
+    if members.where(F.col("is_crowded")).count():
+        tiles = _remaining_tiles(members, roots, sets, percent, block_sets)
+        roots = merge_links(roots.union(_verify(tiles, sets, percent)))
 
     return rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")

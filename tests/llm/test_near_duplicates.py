@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -77,6 +78,29 @@ def test_crowded_hubs_are_verified_whole_in_small_blocks(spark, monkeypatch, no_
     assert bag(found) == bag(all_pairs_components(rows, shingle_words, percent))
 
 
+def test_templated_texts_send_sets_to_verification_in_proportion_to_their_number(spark, monkeypatch):
+    """Sixty words with two runs of four slots. Two texts link if they differ only in two neighbouring slots."""
+    verify, sent = near_duplicates._verify, Counter()
+
+    def counting(tiles, *others):
+        sent[len(rows)] += tiles.count()
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    chance, slots = random.Random(17), [*range(15, 19), *range(40, 44)]
+    texts = [[f"{at}.{chance.randrange(6) if at in slots else ''}" for at in range(60)] for _ in range(4000)]
+    for count in (2000, 4000):
+        rows = list(enumerate(map(" ".join, texts[:count])))
+        component, first_with = {doc_id: {doc_id} for doc_id in range(count)}, {}
+        for doc_id, text in enumerate(texts[:count]):
+            for at in slots:
+                merged = component[doc_id] | component[first_with.setdefault((*text[:at], *text[at + 2 :]), doc_id)]
+                component |= dict.fromkeys(merged, merged)
+        found = jaccard_components(documents(spark, rows), block_sets=128)
+        assert bag(found) == bag((doc_id, 56, min(members)) for doc_id, members in component.items())
+    assert sent[4000] < 2.5 * sent[2000]
+
+
 @pytest.mark.parametrize("percent", [20, 50, 66, 67, 80, 95, 100])
 def test_every_partner_is_met_in_a_band_with_more_segments_than_differences(percent):
     bands = SizeBands(percent)
