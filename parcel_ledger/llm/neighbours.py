@@ -9,7 +9,8 @@ wants to look at, hop by hop, so neither the vectors nor the queries are broadca
 Only a bounded sample of the searches is, to measure their recall by brute force.
 
 Directions travel in single precision, but distances, 1 less the cosine, are computed in double: among
-near copies they differ only in the ninth place. Vectors of each length make a graph of their own.
+near copies they differ only in the ninth place. In the descent, which sends a node to dozens of tasks, one
+whose links are long travels at a byte a component. Vectors of each length make a graph of their own.
 """
 
 import logging
@@ -40,6 +41,10 @@ PRODUCT_NODES = 256
 PROPOSALS = 4
 # The distance of a random link, above every real one.
 UNSCORED = 3.0
+# A node travels coarsely while its shortest scored link is this long. Distances to it are then raised by a margin,
+# so that near copies, which may look equal, give up those links once they are compared precisely.
+COARSE_DISTANCE = 0.05
+COARSE_MARGIN = 1e-3
 
 BLOCK_NODES = 1024
 # The numbers of up to this many blocks are broadcast, so that a hop which needs few of them shuffles no others.
@@ -54,7 +59,7 @@ DIRECTION_ERROR = 2.0**-21
 DISTANCE_ERROR = 1e-15
 
 PROPOSAL_SCHEMA = "node long, links array<long>, distances array<float>"
-GRAPH_SCHEMA = f"{PROPOSAL_SCHEMA}, is_new array<boolean>, unit binary"
+GRAPH_SCHEMA = f"{PROPOSAL_SCHEMA}, is_new array<boolean>"
 SEARCH_SCHEMA = (
     "search long, unit binary, beam binary, reach double, finalists array<long>, "
     "requests array<struct<block: long, nodes: binary>>"
@@ -111,6 +116,10 @@ def _exact(units: np.ndarray) -> np.ndarray:
     return units
 
 
+def _coarse(unit: bytes) -> bytes:
+    return np.rint(127 * np.frombuffer(unit, np.float32)).astype(np.int8).tobytes()
+
+
 def _best_links(rows: np.ndarray, n_rows: int, degree: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """For each of `n_rows` rows, the columns of its `degree` shortest distinct `links`. Of equal links the first."""
     _, distinct = np.unique(rows << 40 | columns["links"], return_index=True)
@@ -129,7 +138,11 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
     """
     members = members.sort_by("node")
     nodes, reaches = members["node"].to_numpy(), members["reach"].to_numpy()
-    units = np.frombuffer(b"".join(members["unit"].to_numpy()), np.float32).reshape(len(members), -1)
+    length, packed = members["length"][0].as_py(), members["unit"].to_numpy()
+    is_coarse = pc.binary_length(members["unit"]).to_numpy() == length
+    units, margins = np.empty((len(members), length), np.float32), np.float32(COARSE_MARGIN) * is_coarse
+    for chosen, component in ((is_coarse, np.int8), (~is_coarse, np.float32)):
+        units[chosen] = np.frombuffer(b"".join(packed[chosen]), component).reshape(-1, length)
 
     # One row of `seating` for each pivot, holding its members' rows and -1 where it has no more.
     seats, rows = pc.list_flatten(members["seats"]).to_numpy(), pc.list_parent_indices(members["seats"]).to_numpy()
@@ -143,6 +156,7 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
         seated, old = seating[start : start + PRODUCT_NODES], is_old[start : start + PRODUCT_NODES]
         directions = _exact(units[seated])
         distances = np.abs(1 - directions @ directions.transpose(0, 2, 1)).astype(np.float32)
+        distances += margins[seated][:, :, None] + margins[seated][:, None, :]
         is_same = seated[:, :, None] == seated[:, None, :]
         distances[(seated < 0)[:, None, :] | is_same | (old[:, :, None] & old[:, None, :])] = UNSCORED
         for _ in range(PROPOSALS):
@@ -160,13 +174,13 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
 
 def _keep_best(heard: pa.Table, degree: int) -> pa.Table:
     """From the rows of some nodes and the proposals for them, the nodes with their best links, and which are new."""
-    own = heard.filter(heard["unit"].is_valid()).sort_by("node")
-    heard = pa.concat_tables([own, heard.filter(heard["unit"].is_null())])
+    own = heard.filter(heard["is_own"]).sort_by("node")
+    heard = pa.concat_tables([own, heard.filter(pc.invert(heard["is_own"]))])
     origins = pc.list_parent_indices(heard["links"]).to_numpy()
     rows = np.searchsorted(own["node"].to_numpy(), heard["node"].to_numpy())[origins]
     columns = {name: pc.list_flatten(heard[name]).to_numpy() for name in ("links", "distances")}
     best = _best_links(rows, len(own), degree, **columns, is_new=origins >= len(own))
-    return pa.table({"node": own["node"], "unit": own["unit"], **best})
+    return pa.table({"node": own["node"], **best})
 
 
 def _links(graph: DataFrame) -> DataFrame:
@@ -210,9 +224,11 @@ def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: f
     nodes = settle(nodes.withColumn("node", F.col("node") + _by_length(shifts, length)))
     parts = max(MIN_PARTS, math.ceil(sum(counts.values()) / PART_NODES))
 
-    @F.arrow_udf("binary")
-    def unit(vectors: pa.Array) -> pa.Array:
-        return pa.array(_packed_units(vectors), pa.binary())
+    @F.arrow_udf("unit binary, coarse binary")
+    def directions(vectors: pa.Array) -> pa.Array:
+        packed = _packed_units(vectors)
+        both = [pa.array(some, pa.binary()) for some in (packed, map(_coarse, packed))]
+        return pa.StructArray.from_arrays(both, ["unit", "coarse"])
 
     def random_links(count: int) -> Column:
         return F.array(*(F.col("first") + F.pmod(F.xxhash64("node", F.lit(draw)), "count") for draw in range(count)))
@@ -220,29 +236,35 @@ def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: f
     def seat(pivot: str) -> Column:
         return (2 * F.col(pivot) + F.col("is_new").cast("int")).alias("seat")
 
+    units = settle(nodes.select("node", directions("vector").alias("both")).select("node", "both.*"))
     graph = settle(
         nodes.withColumns(_span_columns(spans, length)).select(
             "node",
-            unit("vector").alias("unit"),
             random_links(degree).alias("links"),
             F.array_repeat(F.lit(UNSCORED).cast("float"), degree).alias("distances"),
             F.array_repeat(F.lit(True), degree).alias("is_new"),
         )
     )
     reach = F.coalesce(F.get("distances", degree - 1), F.lit(UNSCORED).cast("float"))
+    shortest = F.get("distances", 0)
+    is_coarse = (shortest >= COARSE_DISTANCE) & (shortest < UNSCORED)
+    sent_unit = F.when(is_coarse, F.col("coarse")).otherwise(F.col("unit")).alias("unit")
+    traveller = ["node", sent_unit, F.length("coarse").alias("length"), reach.alias("reach")]
     distance, previous_distance = UNSCORED, math.inf
     while spans and distance < (1 - min_gain) * previous_distance:
         proposals = (
             _links(graph)
             .select(F.col("target").alias("node"), seat("node"))
             .union(_best_incoming(graph, degree).select("node", seat("target")))
+            .repartition("node")
             .groupBy("node", (F.shiftright("seat", 1) % parts).alias("part"))
             .agg(F.collect_set("seat").alias("seats"))
-            .join(graph.select("node", "unit", reach.alias("reach")), "node")
-            .groupBy("part", F.length("unit"))
+            .join(graph.join(units, "node").select(traveller), "node")
+            .groupBy("part", "length")
             .applyInArrow(lambda members: _compare_neighbourhoods(members, degree), PROPOSAL_SCHEMA)
         )
-        heard = graph.unionByName(proposals, allowMissingColumns=True).drop("is_new").groupBy(F.col("node") % parts)
+        own_links = graph.drop("is_new").withColumn("is_own", F.lit(True))
+        heard = own_links.unionByName(proposals.withColumn("is_own", F.lit(False))).groupBy(F.col("node") % parts)
         graph = settle(heard.applyInArrow(lambda some: _keep_best(some, degree), GRAPH_SCHEMA))
         geometric_mean = F.exp(F.avg(F.log(F.col("distances") + DISTANCE_ERROR)))
         distance, previous_distance = _links(graph).agg(geometric_mean).first()[0], distance
@@ -256,7 +278,8 @@ def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: f
     incoming = _best_incoming(graph, degree).groupBy("target").agg(F.collect_list("node")).toDF("node", "incoming")
     both_ways = F.coalesce(F.array_union("links", "incoming"), "links")
     blocks = settle(
-        graph.join(incoming, "node", "left")
+        graph.join(units, "node")
+        .join(incoming, "node", "left")
         .withColumns(_span_columns(spans, F.length("unit") / 4))
         .select("node", "unit", F.slice(F.concat(both_ways, random_links(2 * degree)), 1, 2 * degree).alias("links"))
         .groupBy(F.floor(F.col("node") / BLOCK_NODES))

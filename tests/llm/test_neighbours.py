@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from parcel_ledger.llm import neighbours
 from parcel_ledger.llm.neighbours import build_graph, nearest_neighbours, search_graph
 from tests.llm.corpus import table_rows
 
@@ -66,6 +68,22 @@ def test_near_copies_are_told_apart_and_the_logged_recall_is_the_true_one(spark,
     assert true_recall >= 0.95 and report("Graph searched")["recall"] == pytest.approx(true_recall, abs=0.01)
 
 
+def test_coarse_and_precise_members_of_a_neighbourhood_get_nearly_their_true_distances():
+    vectors = np.random.default_rng(22).normal(size=(40, 64))
+    vectors[3] = vectors[1] + 1e-6
+    packed = neighbours._packed_units(pa.array(list(vectors)))
+    units = [neighbours._coarse(unit) if node % 2 else unit for node, unit in enumerate(packed)]
+    seated = {"seats": [1], "length": 64, "reach": neighbours.UNSCORED}
+    members = pa.Table.from_pylist([{"node": node, "unit": unit, **seated} for node, unit in enumerate(units)])
+    proposals = neighbours._compare_neighbourhoods(members, degree=4).to_pylist()
+
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(proposals) == 40 and len(units[1]) == 64
+    for one in proposals:
+        assert one["distances"] == pytest.approx(1 - directions[one["links"]] @ directions[one["node"]], abs=0.006)
+    assert proposals[1]["links"][0] == 3 and proposals[1]["distances"][0] > neighbours.COARSE_MARGIN
+
+
 def test_vectors_of_every_length_get_neighbours_of_their_own_length(spark, tmp_path):
     draw, nearest, all_rows = np.random.default_rng(21), {}, {}
     for length, ids in {8: range(120), 4: range(120, 201), 2000: range(248, 251), 3: [300]}.items():
