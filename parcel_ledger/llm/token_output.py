@@ -10,7 +10,7 @@ import re
 import string
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -46,6 +46,8 @@ MISSING_ID = -(1 << 63)
 SEQUENCE_BITS = 32
 # Inside a sentence, a cut may fall after every so many tokens.
 TRUNCATION_STEP = 64
+# The lengths below 4,096 that a trainer which batches by length takes without padding.
+POWERS_OF_TWO = tuple(1 << power for power in range(12))
 # So many characters of a text choose its file among those of its id.
 RANGE_KEY_CHARS = 64
 
@@ -134,21 +136,43 @@ def _splits_words(settings: dict) -> bool:
     )
 
 
-def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
+def _exact_spans(positions: list[int], lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The pairs (start, stop) of ascending positions that lie one of the lengths apart, by stop and then by start."""
+    positions, lengths = np.array(positions), np.array(sorted(lengths, reverse=True), np.int64)
+    # A start before 0 wraps round into the unmarked end.
+    is_position = np.zeros(positions[-1] + 1 + lengths.max(initial=0), bool)
+    is_position[positions] = True
+    stop, length = np.nonzero(is_position[positions[:, None] - lengths])
+    return zip((positions[stop] - lengths[length]).tolist(), positions[stop].tolist())
+
+
+def cheapest_cuts(
+    positions: list[int], penalties: list[int], window: int, unpadded_lengths: Sequence[int] = ()
+) -> list[int]:
     """Choose cuts among ascending positions, first and last included, with the least padding plus penalties.
 
     The cost of cutting at j after a cut at i is cost[i] + window - (positions[j] - positions[i]) +
     penalties[j]. Only cost[i] + positions[i] depends on i, so a queue that keeps this value
     ascending over the last `window` tokens has the best i at its head. Ties go to the later cut.
+
+    A sequence of one of the `unpadded_lengths` costs only its penalty. Each length offers at most
+    one more i, which is taken only if it is cheaper than the queue's and than those of longer ones.
     """
-    queue = deque([(positions[0], positions[0])])
-    previous = {}
+    queue, spans = deque([(positions[0], positions[0])]), _exact_spans(positions, unpadded_lengths)
+    costs, previous, (start, stop) = {positions[0]: 0}, {}, next(spans, (None, None))
     for position, penalty in zip(positions[1:], penalties[1:]):
         while position - queue[0][1] > window:
             queue.popleft()
         value, previous[position] = queue[0]
-        value += window + penalty
-        while queue[-1][0] >= value:
+        cost = value + window - position
+        while stop == position:
+            if costs[start] < cost:
+                cost, previous[position] = costs[start], start
+            start, stop = next(spans, (None, None))
+        costs[position] = cost + penalty
+
+        value = cost + penalty + position
+        while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, position))
 
@@ -216,13 +240,14 @@ def pack_documents(
     truncation_penalty: int = 128,
     shard_bytes: int = 4 << 20,
     end_id: int = END_ID,
+    unpadded_lengths: Sequence[int] = (),
 ) -> DataFrame:
     """Pack documents, in doc_id order, into sequences of at most `window` tokens. Gives one row for each piece.
 
     The cuts between sequences minimise padding plus penalties, both counted in tokens: nothing at
     the end of a document, `sentence_penalty` between sentences, `truncation_penalty` inside one.
-    Each run of about `shard_bytes` of text is solved exactly and by itself, which costs it one
-    partly filled sequence.
+    A sequence is padded to the window unless it has one of the `unpadded_lengths`. Each run of about
+    `shard_bytes` of text is solved exactly and by itself, which can cost it one partly filled sequence.
 
     A piece is `length` ids of a document from `start` on, placed at `offset` in its sequence.
     `token_ids` holds them as little-endian 32-bit integers. Sequence ids ascend with the
@@ -236,6 +261,8 @@ def pack_documents(
     """
     if window < 1 or min(sentence_penalty, truncation_penalty) < 0:
         raise ValueError("The window must be positive, and the penalties must not be negative")
+    if not all(1 <= length <= window for length in unpadded_lengths):
+        raise ValueError("An unpadded length must lie between 1 and the window")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     encoder = loaded_per_worker(spark, WordEncoder, Path(tokenizer_path).read_bytes())
@@ -256,7 +283,7 @@ def pack_documents(
         kinds = [doc_starts, np.concatenate(sentence_parts), np.arange(0, total, min(TRUNCATION_STEP, window))]
         penalties = np.repeat([0, sentence_penalty, truncation_penalty], [len(kind) for kind in kinds])
         positions, first_kind = np.unique(np.concatenate(kinds), return_index=True)
-        cuts = np.array(cheapest_cuts(positions.tolist(), penalties[first_kind].tolist(), window))
+        cuts = np.array(cheapest_cuts(positions.tolist(), penalties[first_kind].tolist(), window, unpadded_lengths))
 
         bounds = np.union1d(doc_starts, cuts)
         starts = bounds[:-1]
@@ -371,9 +398,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens, and list the pieces with a checksum of their ids."""
+    """Pack all documents into sequences of 4,096 tokens, and list the pieces with a checksum of their ids.
+
+    A shorter sequence is padded unless its length is a power of two.
+    """
     tokenizer_path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    pieces = pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer_path)
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    pieces = pack_documents(docs, tokenizer_path, unpadded_lengths=POWERS_OF_TWO)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -67,22 +67,30 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoder.encode(pa.array([text]), 2)[0].tolist() == encoder.tokenizer.encode(text).ids + [2]
 
 
+@pytest.mark.parametrize("unpadded", [(), (1, 2, 4), (3, 8)])
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 8), st.sampled_from([0, 2, 9])), min_size=1, max_size=9))
-def test_the_monotone_queue_finds_the_cheapest_of_all_cuttings(steps):
+@given(steps=st.lists(st.tuples(st.integers(1, 8), st.sampled_from([0, 2, 9])), min_size=1, max_size=9))
+def test_the_monotone_queue_finds_the_cheapest_of_all_cuttings(unpadded, steps):
     positions, penalties = [0, *accumulate(step for step, _ in steps)], [0, *(penalty for _, penalty in steps)]
 
     def cost(cuts):
         if any(stop - start > 8 for start, stop in pairwise(cuts)):
             return float("inf")
-        return sum(8 - (stop - start) + penalties[positions.index(stop)] for start, stop in pairwise(cuts))
+        padding = sum(8 - (stop - start) for start, stop in pairwise(cuts) if stop - start not in unpadded)
+        return padding + sum(penalties[positions.index(stop)] for stop in cuts[1:])
 
     inner = positions[1:-1]
     every = [[0, *chosen, positions[-1]] for size in range(len(inner) + 1) for chosen in combinations(inner, size)]
-    found = cheapest_cuts(positions, penalties, 8)
+    found = cheapest_cuts(positions, penalties, 8, unpadded)
     assert found in every and cost(found) == min(map(cost, every))
 
 
+def test_a_sequence_is_split_into_unpadded_ones_only_if_that_is_cheaper():
+    assert cheapest_cuts([0, 4, 6, 8], [0] * 4, 8, (1, 2, 4)) == [0, 8]
+    assert cheapest_cuts([0, 4, 6], [0] * 3, 8, (1, 2, 4)) == [0, 4, 6]
+    assert cheapest_cuts([0, 4, 6], [0, 3, 0], 8, (1, 2, 4)) == [0, 6]
+
+
 def test_pieces_hold_every_id_once_in_order_however_rows_and_shards_are_spread(spark, odd_rows, monkeypatch):
     def pack(docs):
         pieces = pack_documents(docs, tokenizer_path(WORDS), window=200, shard_bytes=8000)
@@ -143,7 +151,15 @@ def test_the_packing_job_wastes_little_and_lists_the_right_checksums(spark, samp
     pieces = packed_sequences(spark, sample_dir).collect()
     assert all(one.ids_crc32 == checksum(ids[one.doc_id][one.start : one.start + one.length]) for one in pieces)
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
-    assert sum(map(len, ids.values())) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
+
+    all_padded = pack_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"), tokenizer_path(WORDS))
+    tokens, slots = sum(map(len, ids.values())), 4096 * all_padded.select("sequence_id").distinct().count()
+    assert tokens > 0.99 * slots
+    filled = Counter()
+    for piece in pieces:
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= 4096
+    assert sum(4096 - length for length in filled.values() if length.bit_count() > 1) < slots - tokens
 
 
 @pytest.mark.parametrize(
