@@ -318,6 +318,7 @@ def write_token_files(
     page_bytes: int = 256 << 10,
     page_rows: int = 128,
     end_id: int = END_ID,
+    file_text_bytes: int = 128 << 20,
 ) -> None:
     """Write each document's token ids as a Parquet list, in ascending doc_id order within and across files.
 
@@ -325,6 +326,7 @@ def write_token_files(
     pages are of the sizes given, and page indexes on the sorted doc_id let a reader fetch a few
     documents without the rest. `<target_dir>/shards` lists the ids and tokens of each file. It is
     written last, so a folder without it is unfinished. Existing files are never replaced.
+    There is at least about one file for every `file_text_bytes` of text, whatever the shuffle setting.
 
     A null or empty text is the end id alone, and a long text is one long list. Rows with the same
     id are all written, in the order of their texts; rows without an id come first. No rows give
@@ -333,6 +335,10 @@ def write_token_files(
     if encoding not in ("dictionary", "delta"):
         raise ValueError(f"The encoding is 'dictionary' or 'delta', not {encoding!r}")
     spark = docs.sparkSession
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = -(-text_bytes // file_text_bytes)
+    # If the session's partitions are enough, no number is given, so that adaptive execution may merge small ones.
+    ranges = [files] if files > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
     encoder = loaded_per_worker(spark, WordEncoder, Path(tokenizer_path).read_bytes())
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,7 +359,7 @@ def write_token_files(
     # A text's opening parts the rows of a hot id between files in the right order, and keeps the sampled bounds short.
     (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
+        .repartitionByRange(*ranges, "doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(encode_shard, "doc_id long, start_in_shard long, n_tokens long, token_ids array<int>")

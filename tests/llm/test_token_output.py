@@ -137,6 +137,15 @@ def test_rows_without_an_id_are_written_in_order_by_several_tasks(spark, target)
     assert max(pq.read_table(f"{target}/shards")["n_docs"].to_pylist()) <= 100
 
 
+def test_the_number_of_token_files_follows_the_size_of_the_texts_and_not_the_shuffle_setting(spark, target):
+    files = 3 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, ((doc_id, "Ten bytes.") for doc_id in range(10 * files)))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(docs, tokenizer_path(BYTES), target, file_text_bytes=100)
+    assert len(list(Path(target, "tokens").glob("part-*"))) == files
+    assert [row.doc_id for row in read_token_files(spark, target).orderBy("start").collect()] == [*range(10 * files)]
+
+
 def test_a_cut_falls_at_a_documents_end_rather_than_a_sentences_and_there_rather_than_inside(spark):
     def lengths(*texts):
         pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_path(WORDS), window=10)
