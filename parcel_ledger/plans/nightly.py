@@ -2,7 +2,8 @@
 
 Archived rows lie in `<target>/archive/run_ts=<run>/step_name=<step>`. They are written by Spark's
 dynamic partition overwrite, which stages the new files and then swaps just the folders that got
-any. So archiving a run again doubles nothing and leaves the other runs alone.
+any. So archiving a run again doubles nothing and leaves the other runs alone. A repeated step that
+has no rows swaps nothing; its earlier folder is marked as superseded, and `read_archive` leaves it out.
 """
 
 import logging
@@ -19,7 +20,7 @@ from parcel_ledger.plans.exports import login_table_replicate
 from parcel_ledger.plans.invoice_loads import invoice_incremental_extract
 from parcel_ledger.plans.label_only import LIST_NAME, label_only_filter
 from parcel_ledger.plans.voiding import void_work_list
-from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, scratch_dir
+from parcel_ledger.sources.folders import current_folders, ensure_checkpoint_dir, find, scratch_dir, touch
 from parcel_ledger.sources.jdbc import Database
 from parcel_ledger.sources.tracking_service import TrackingService, poll_tracking_service
 
@@ -36,15 +37,23 @@ STEPS = {
 # The nightly filter looks at the parcels whose 90 days for voiding are about to end.
 FILTER_DAYS = (89, 88)
 
+# The mark in a step's folder whose rows no longer count. It goes with the folder when that is next swapped.
+SUPERSEDED = "_SUPERSEDED"
+
 
 class StepFailedError(RuntimeError):
     """A step that the later ones cannot do without has failed."""
 
 
 def _archive_step(output: DataFrame, target_dir: str, step: str, run_time: datetime) -> None:
+    spark, run_ts = output.sparkSession, f"{run_time:%Y-%m-%d_%H-%M-%S}"
+    folder = f"{target_dir}/archive/run_ts={run_ts}/step_name={STEPS[step]}"
     try:
+        if any(find(spark, folder)) and output.isEmpty():
+            touch(spark, f"{folder}/{SUPERSEDED}")
+            return
         (
-            output.withColumns({"run_ts": F.lit(f"{run_time:%Y-%m-%d_%H-%M-%S}"), "step_name": F.lit(STEPS[step])})
+            output.withColumns({"run_ts": F.lit(run_ts), "step_name": F.lit(STEPS[step])})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_ts", "step_name")
@@ -54,6 +63,20 @@ def _archive_step(output: DataFrame, target_dir: str, step: str, run_time: datet
         log.warning("Archiving the %s step failed; the run goes on without it", step, exc_info=True)
 
 
+def read_archive(spark: SparkSession, target_dir: str, step: str) -> DataFrame:
+    """What one of the `STEPS` produced in all archived runs, with `run_ts`, `step_name` and the columns of any run.
+
+    A filter on `run_ts` reads only the rows of that run. With no run to read, there are just those two columns.
+    """
+    archive_dir = f"{target_dir}/archive"
+    pattern = f"{archive_dir}/run_ts=*/step_name={STEPS[step]}"
+    superseded = {mark.path.rpartition("/")[0] for mark in find(spark, f"{pattern}/{SUPERSEDED}")}
+    folders = [folder.path for folder in find(spark, pattern) if folder.path not in superseded]
+    if not folders:
+        return spark.createDataFrame([], "run_ts string, step_name string")
+    return spark.read.options(basePath=archive_dir, mergeSchema=True).parquet(*folders)
+
+
 def daily_void_run(
     spark: SparkSession,
     source_dir: str,

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from parcel_ledger.plans import nightly, voiding
-from parcel_ledger.plans.nightly import StepFailedError, daily_void_run
+from parcel_ledger.plans.nightly import StepFailedError, daily_void_run, read_archive
 from tests.comparison import bag
 from tests.inspection import column, csv_rows, export_names, stopped_while_writing, target_table
 from tests.tables import at, frame
@@ -159,6 +159,20 @@ def test_a_repeated_night_gives_the_same_rows_and_doubles_nothing(spark, target,
     assert not any(b"made-up-password" in file.read_bytes() for file in Path(target).rglob("part-*"))
 
 
+def test_a_step_repeated_without_rows_supersedes_its_own_archive_until_it_has_rows_again(spark, target, run_night):
+    def archived_runs():
+        return dict(read_archive(spark, target, "filter").groupBy("run_ts").count().collect())
+
+    assert archived_runs() == {}
+    run_night(steps=["extract", "filter"])
+    run_night(steps=["filter"], run_time=at("2026-02-28 03:00"))
+    run_night(steps=["filter"], as_of=date(2026, 3, 1))
+    assert archived_runs() == {"2026-02-28_03-00-00": 4}
+    assert read_archive(spark, target, "extract").count() == 4
+    run_night(steps=["filter"])
+    assert archived_runs() == {"2026-02-28_02-00-00": 4, "2026-02-28_03-00-00": 4}
+
+
 def test_steps_run_singly_and_see_recorded_outcomes(spark, source, target, run_night):
     for step in ("extract", "logins", "filter"):
         run_night(steps=[step])
