@@ -11,7 +11,7 @@ import string
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -137,13 +137,14 @@ def _splits_words(settings: dict) -> bool:
 
 
 def _exact_spans(positions: list[int], lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The pairs (start, stop) of ascending positions that lie one of the lengths apart, by stop and then by start."""
+    """The places (start, stop) of ascending positions that lie one of the lengths apart, by stop and then by start."""
     positions, lengths = np.array(positions), np.array(sorted(lengths, reverse=True), np.int64)
     # A start before 0 wraps round into the unmarked end.
     is_position = np.zeros(positions[-1] + 1 + lengths.max(initial=0), bool)
     is_position[positions] = True
-    stop, length = np.nonzero(is_position[positions[:, None] - lengths])
-    return zip((positions[stop] - lengths[length]).tolist(), positions[stop].tolist())
+    stops, length = np.divmod(np.flatnonzero(is_position.take(positions[:, None] - lengths)), len(lengths))
+    starts = np.searchsorted(positions, positions[stops] - lengths[length])
+    return zip(starts.data, stops.data)
 
 
 def cheapest_cuts(
@@ -158,28 +159,30 @@ def cheapest_cuts(
     A sequence of one of the `unpadded_lengths` costs only its penalty. Each length offers at most
     one more i, which is taken only if it is cheaper than the queue's and than those of longer ones.
     """
-    queue, spans = deque([(positions[0], positions[0])]), _exact_spans(positions, unpadded_lengths)
-    costs, previous, (start, stop) = {positions[0]: 0}, {}, next(spans, (None, None))
-    for position, penalty in zip(positions[1:], penalties[1:]):
-        while position - queue[0][1] > window:
+    queue, spans = deque([0]), chain(_exact_spans(positions, unpadded_lengths), [(0, 0)])
+    values, costs, previous = ([first] * len(positions) for first in (positions[0], 0, 0))
+    start, stop = next(spans)
+    for place in range(1, len(positions)):
+        earliest = positions[place] - window
+        while positions[best := queue[0]] < earliest:
             queue.popleft()
-        value, previous[position] = queue[0]
-        cost = value + window - position
-        while stop == position:
+        cost = values[best] - earliest
+        while stop == place:
             if costs[start] < cost:
-                cost, previous[position] = costs[start], start
-            start, stop = next(spans, (None, None))
-        costs[position] = cost + penalty
+                cost, best = costs[start], start
+            start, stop = next(spans)
+        previous[place] = best
+        costs[place] = cost = cost + penalties[place]
 
-        value = cost + penalty + position
-        while queue and queue[-1][0] >= value:
+        values[place] = value = cost + positions[place]
+        while queue and values[queue[-1]] >= value:
             queue.pop()
-        queue.append((value, position))
+        queue.append(place)
 
-    cuts = [positions[-1]]
-    while cuts[-1] in previous:
+    cuts = [len(positions) - 1]
+    while cuts[-1]:
         cuts.append(previous[cuts[-1]])
-    return cuts[::-1]
+    return [positions[place] for place in reversed(cuts)]
 
 
 def _shards_of_ids(docs: DataFrame, shard_bytes: int) -> DataFrame:
