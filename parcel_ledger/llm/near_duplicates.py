@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm.batches import bounded_batches, hashed_words
 from parcel_ledger.operators.balancing import number_rows
-from parcel_ledger.sources.folders import settle
+from parcel_ledger.sources.folders import settle, without_estimate
 
 # Signatures travel in parcels of packed entries, to buckets that one task sorts in memory.
 BUCKET_ENTRIES = 500_000
@@ -556,7 +556,7 @@ def merge_links(links: DataFrame) -> DataFrame:
     moved = (low != high_parent) | F.col("low_parent").isNotNull()
     links = settle(links)
     while True:
-        links = links.where(high != low).select("high", "low")
+        links = without_estimate(links).where(high != low).select("high", "low")
         parents = settle(links.groupBy("high").agg(F.min("low").alias("low")))
         links = settle(
             links.join(parents.toDF("high", "high_parent"), "high")

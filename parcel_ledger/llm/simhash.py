@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from parcel_ledger.llm.batches import bounded_batches, map_distinct
 from parcel_ledger.llm.near_duplicates import merge_links
 from parcel_ledger.operators.balancing import salted_join
-from parcel_ledger.sources.folders import settle
+from parcel_ledger.sources.folders import settle, without_estimate
 
 HASH_SEED = 42
 MAX_DISTANCE = 7
@@ -123,7 +123,7 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_siz
         if not (count := crowded.count()):
             return reduce(DataFrame.union, links).distinct()
         variants = spread(crowded, count).select("fingerprint", F.explode(masks_of("varying")).alias("open"))
-        variants = settle(variants.distinct())
+        variants = without_estimate(settle(variants.distinct()))
 
 
 def simhash_components(

@@ -85,6 +85,16 @@ def settle(step: DataFrame) -> DataFrame:
     return saved
 
 
+def without_estimate(saved: DataFrame) -> DataFrame:
+    """The rows of a settled step without Spark's estimate of their size, for a loop that joins them with themselves.
+
+    A checkpoint inherits its plan's estimate, and that of a join is the product of its sides. So the estimate's
+    digits multiply with every pass, until it can be neither computed nor read. Adaptive execution needs none.
+    """
+    spark = saved.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema()), spark)
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """An unused path in the shared checkpoint folder. A job that is given no target writes there."""
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"

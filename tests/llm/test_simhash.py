@@ -95,6 +95,21 @@ def test_chains_of_near_copies_make_one_group(spark):
     assert any((int(one[1], 16) ^ int(other[1], 16)).bit_count() > 4 for one, other in far_apart)
 
 
+def test_a_chain_that_takes_many_passes_to_merge_makes_one_group(spark):
+    chance = random.Random(11)
+    chain = [words(chance, 200)]
+    prints = [fingerprint(" ".join(chain[0]))]
+    while len(chain) < 150:
+        text = chain[-1].copy()
+        text[chance.randrange(200)] = words(chance, 1)[0]
+        one = fingerprint(" ".join(text))
+        if one not in prints and [other for other in prints if (one ^ other).bit_count() <= 2] == prints[-1:]:
+            chain.append(text)
+            prints.append(one)
+    found = simhash_components(documents(spark, [(at, " ".join(text)) for at, text in enumerate(chain)]))
+    assert bag(found) == bag((at, f"{one:016x}", 0) for at, one in enumerate(prints))
+
+
 def test_odd_rows_are_all_returned_and_go_by_their_own_texts(spark):
     long_text = " ".join(words(random.Random(8), 70_000))
     texts = [*ODD_TEXTS, "ONE two", "one\tTWO ", "a tie of two", "same " * 70_000, long_text, long_text + " end"]
