@@ -1,16 +1,20 @@
 """Following every billed parcel through the 90 days in which it can be voided, and closing it once.
 
 A parcel is a carrier number and a transaction day. Answers and void attempts name only the number,
-and often come before the invoice. So the state is kept by number, as a few figures for each day on
-which something happened. A day is dropped 90 days later, when no open period holds it any more, and
-a timeout wakes a number for that even if no row comes. A number without days has no state.
+and often come before the invoice. So the state holds a few figures for each number and day on which
+something happened. A day is dropped 90 days later, when no open period holds it any more.
+
+Spark's call into Python for a key takes milliseconds, far longer than the work on one number. So the
+numbers are hashed into groups, and a call works on a group's days as whole columns. A timeout wakes a
+group when its first day ends, even if no row comes. A group without days has no state.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from itertools import islice
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,14 +39,20 @@ DAY_MS = 86_400_000
 NEVER = 2**62
 # A day's figures: the lines with that transaction day, its last answer, its last label-only answer and its first
 # void. Each has its value for a day without such rows, and the way in which several are combined.
-FIGURES = {"lines": (0, sum), "checked": (-NEVER, max), "label_only": (-NEVER, max), "voided": (NEVER, min)}
+FIGURES = {"lines": (0, "sum"), "checked": (-NEVER, "max"), "label_only": (-NEVER, "max"), "voided": (NEVER, "min")}
 DAY_SCHEMA = "tracking_number string, day long, " + ", ".join(f"{name} long" for name in FIGURES)
-# Spark converts every column to pandas once for each number, so a day and its figures travel as one list.
-PACKED_SCHEMA = "tracking_number string, packed array<long>"
+DAY_COLUMNS = pa.schema({"tracking_number": pa.string(), **dict.fromkeys(["day", *FIGURES], pa.int64())})
+
+# A new stream gets a group of numbers for so many invoice lines of its source, and enough of them to grow into.
+GROUP_LINES = 10_000
+MIN_GROUPS = 1024
 
 
-def _combined(days: Iterable[list[int]]) -> list[int]:
-    return [combine(values) for (_, combine), values in zip(FIGURES.values(), zip(*days))]
+def _by_day(rows: pa.Table) -> pa.Table:
+    """One row for each number and day, with the combined figures."""
+    aggregates = [(name, how) for name, (_, how) in FIGURES.items()]
+    days = rows.group_by(["tracking_number", "day"], use_threads=False).aggregate(aggregates)
+    return days.rename_columns({f"{name}_{how}": name for name, how in aggregates}).select(DAY_COLUMNS.names)
 
 
 def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,34 +60,47 @@ def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     Spark allows no streaming aggregate before custom state.
     """
-    aggregates = [(name, combine.__name__) for name, (_, combine) in FIGURES.items()]
-    while some := list(islice(batches, 100)):
-        reduced = pa.Table.from_batches(some).group_by(["tracking_number", "day"], use_threads=False)
-        names = {f"{name}_{how}": name for name, how in aggregates}
-        yield from reduced.aggregate(aggregates).rename_columns(names).select(some[0].schema.names).to_batches()
-
-
-def _follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a number's new rows to its days, and give the figures of its parcels whose period has ended."""
-    days = {day: figures for day, *figures in state.get[0]} if state.exists else {}
+    while some := list(islice(batches, 20)):
+        yield from _by_day(pa.Table.from_batches(some)).to_batches()
+
+
+def _packed(days: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, days.schema, options=options) as writer:
+        writer.write_table(days)
+    return sink.getvalue().to_pybytes()
+
+
+def _periods(days: pa.Table, firsts: np.ndarray) -> pd.DataFrame:
+    """The parcels at the rows `firsts` of days sorted by number and day, with the times of their whole periods."""
+    numbers = days["tracking_number"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    places = (numbers << 32) + days["day"].to_numpy()
+    bounds = np.column_stack([firsts, np.searchsorted(places, places[firsts] + VOIDABLE_DAYS)]).ravel()
+    parcels = {name: days[name].take(firsts).to_numpy() for name in ("tracking_number", "day", "lines")}
+    for name, (unset, how) in FIGURES.items():
+        if name not in parcels:
+            combine = np.maximum if how == "max" else np.minimum
+            # Every second result is that of the rows between two periods.
+            parcels[name] = combine.reduceat(np.append(days[name].to_numpy(), unset), bounds)[::2]
+    return pd.DataFrame(parcels)
+
+
+def _follow(_: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a group's new rows to its days, and give the figures of its parcels whose period has ended."""
+    rows = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
     for batch in () if state.hasTimedOut else batches:
-        for day, *figures in (packed.tolist() for packed in batch["packed"]):
-            days[day] = _combined([days[day], figures]) if day in days else figures
-
-    watermark, closed = state.getCurrentWatermarkMs(), []
-    for day in sorted(day for day in days if (day + VOIDABLE_DAYS) * DAY_MS < watermark):
-        _, *times = _combined(figures for other, figures in days.items() if other < day + VOIDABLE_DAYS)
-        if lines := days.pop(day)[0]:
-            closed.append([day, lines, *times])
-
-    if days:
-        next_day = min((day for day, (lines, *_) in days.items() if lines), default=max(days))
-        state.update(([[day, *figures] for day, figures in days.items()],))
-        state.setTimeoutTimestamp(max((next_day + VOIDABLE_DAYS) * DAY_MS, 1))
+        rows.append(pa.table([batch[name].to_numpy() for name in DAY_COLUMNS.names], schema=DAY_COLUMNS))
+    days = _by_day(pa.concat_tables(rows)).sort_by([("tracking_number", "ascending"), ("day", "ascending")])
+
+    ends = (days["day"].to_numpy() + VOIDABLE_DAYS) * DAY_MS
+    is_open = ends >= state.getCurrentWatermarkMs()
+    if is_open.any():
+        state.update((_packed(days.filter(is_open)),))
+        state.setTimeoutTimestamp(max(int(ends[is_open].min()), 1))
     else:
         state.remove()
-    if closed:
-        yield pd.DataFrame({"tracking_number": key[0], "packed": closed}, dtype=object)
+    if len(closed := np.flatnonzero(~is_open & (days["lines"].to_numpy() > 0))):
+        yield _periods(days, closed)
 
 
 def _day_rows(rows: DataFrame, day: Column, **given: Column) -> DataFrame:
@@ -89,7 +112,11 @@ def _day_rows(rows: DataFrame, day: Column, **given: Column) -> DataFrame:
 
 
 def stream_parcel_closeout(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = AS_OF,
+    min_groups: int = MIN_GROUPS,
 ) -> DataFrame:
     """Append each billed parcel once, with its final result, when its 90 days for voiding have ended by `as_of`.
 
@@ -99,7 +126,12 @@ def stream_parcel_closeout(
 
     Lines that are imported after their period, or arrive when it is already closed, go to
     `streams/parcel_closeouts_late` with a `late_reason`.
+
+    The first run into a target fixes the number of groups in its state, by the size of the source. Raise
+    `min_groups` for a stream that starts small and will hold many times ten million lines. No result depends on it.
     """
+    if min_groups < 1:
+        raise ValueError("min_groups must be positive")
     stream = ClosingStream(spark, source_dir, target_dir or scratch_dir(spark), "parcel_closeouts")
     is_carriers, imported = F.col("tracking_number").startswith(CARRIER_PREFIX), F.col("import_time")
 
@@ -128,15 +160,15 @@ def stream_parcel_closeout(
     )
     events = _day_rows(lines, period_start, lines=F.lit(1)).unionByName(never_late, allowMissingColumns=True)
     days = stream.admit(events).mapInArrow(_reduce_batches, DAY_SCHEMA)
+    all_lines = spark.read.parquet(f"{source_dir}/invoice_lines.parquet")
+    groups = stream.state_groups(lambda: max(min_groups, all_lines.count() // GROUP_LINES))
+    group = F.pmod(F.xxhash64("tracking_number"), F.lit(groups)).alias("group")
     # A row stays of use for up to 90 days after its own time, so it carries none by which Spark could drop it.
-    packed, no_time = F.array("day", *FIGURES).alias("packed"), F.lit(None).cast("timestamp").alias("event_time")
+    no_time = F.lit(None).cast("timestamp").alias("event_time")
     parcels = (
-        stream.watermarked(days.select("tracking_number", packed, no_time))
-        .groupBy("tracking_number")
-        .applyInPandasWithState(
-            _follow, PACKED_SCHEMA, "days array<array<long>>", "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .withColumns({name: F.col("packed")[place] for place, name in enumerate(["day", *FIGURES])})
+        stream.watermarked(days.select(group, "*", no_time))
+        .groupBy("group")
+        .applyInPandasWithState(_follow, DAY_SCHEMA, "days binary", "append", GroupStateTimeout.EventTimeTimeout)
     )
 
     checked, voided = F.nullif("checked", F.lit(-NEVER)), F.nullif("voided", F.lit(NEVER))

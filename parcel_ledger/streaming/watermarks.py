@@ -14,6 +14,7 @@ So wherever a run stops, the next one leaves every row either counted or listed
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from parcel_ledger.functions.times import EPOCH, clock_time, from_micros, to_micros
-from parcel_ledger.sources.folders import find
+from parcel_ledger.sources.folders import find, touch
 from parcel_ledger.streaming.jobs import ARRIVALS, start_with_state_on_disk
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,14 @@ class ClosingStream:
         """Whether a UTC clock time lies in a period that an earlier run has closed."""
         return time < clock_time(self.closed_until)
 
+    def state_groups(self, choose: Callable[[], int]) -> int:
+        """How many groups the keys of the state are hashed into. The first run chooses, since no key may move later."""
+        for mark in find(self._spark, f"{self._work_dir}/groups-*"):
+            return int(mark.name.removeprefix("groups-"))
+        groups = choose()
+        touch(self._spark, f"{self._work_dir}/groups-{groups}")
+        return groups
+
     def admit(self, events: DataFrame) -> DataFrame:
         """Take in all that has arrived, and return the stream of the events that came in time.
 

@@ -102,6 +102,25 @@ def test_a_parcel_is_closed_when_its_90_days_end_though_no_row_comes_and_its_sta
     assert bag(late.select("tracking_number", "late_reason")) == bag(reasons.items())
 
 
+def test_many_numbers_share_few_rows_of_state_and_stay_in_their_groups(spark, source, target, report):
+    numbers = [f"1Z{serial}" for serial in range(3000)]
+    lines = [billed(number, f"2025-11-{1 + serial % 30}", "2025-12-01") for serial, number in enumerate(numbers)]
+    inbox = source(
+        invoice_lines=[*lines, *(billed(number, "2025-10-20", "2025-12-01") for number in numbers[::5])],
+        tracking_responses=[asked(number, "2025-11-15") for number in numbers[::2]],
+        void_attempts=[tried(number, "2025-11-20") for number in numbers[::7]],
+        landed_invoices=[],
+    )
+    assert stream_parcel_closeout(spark, inbox, target, date(2026, 1, 1)).isEmpty()
+    assert 0 < report("Periods closed")["state_rows"] <= 1024
+
+    answers = (asked(number, "2026-02-10", response_json=DELIVERED_BODY) for number in numbers[::3])
+    drop_file(Path(inbox), "tracking_responses", *answers)
+    results = stream_parcel_closeout(spark, inbox, target, min_groups=7)
+    assert results.count() == 3600
+    assert_matches_sql(results, statement("stream_parcel_closeout"), inbox)
+
+
 @pytest.mark.parametrize("job", [stream_parcel_closeout, stream_billed_answers])
 def test_rows_that_arrive_in_time_order_over_several_runs_give_the_whole_result(spark, tmp_path, target, job):
     chance, start = random.Random(9), date(2025, 8, 1)
