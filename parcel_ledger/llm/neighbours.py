@@ -1,22 +1,29 @@
 """Approximate nearest neighbours by cosine: a graph built by NN-descent, and a greedy search over it.
 
 NN-descent (Dong, Charikar and Li, 2011) starts from random links and relies on a neighbour's
-neighbour being a likely neighbour. Each pass joins every node with the nodes it links to or from,
-compares those with one another, and lets each keep the best links it has heard of.
+neighbour being a likely neighbour. In each pass every node has a turn as a pivot: the nodes it links
+to or from are compared with one another, and each keeps the best links it has heard of. In a large
+table that alone ends in cliques far from the true neighbours. So the random links are first seeded,
+a few times over, with nodes that lie nearest to the same random direction.
 
 The graph is stored in blocks of nodes. A search sends each query to the blocks that hold the nodes it
 wants to look at, hop by hop, so neither the vectors nor the queries are broadcast or collected.
 Only a bounded sample of the searches is, to measure their recall by brute force.
 
+A pass sends a node to dozens of tasks, and a search looks at thousands of nodes. All at once, either
+would take many times the disk of the vectors. So pivots and searches go in waves, whose shuffles are
+about as large as the index and are freed before the next. Only a step's newest checkpoint is kept,
+the vectors stay in their partitions, and what one task has for another travels as one packed parcel.
+
 Directions travel in single precision, but distances, 1 less the cosine, are computed in double: among
-near copies they differ only in the ninth place. In the descent, which sends a node to dozens of tasks, one
-whose links are long travels at a byte a component. Vectors of each length make a graph of their own.
+near copies they differ only in the ninth place. In the descent, a node whose links are long travels
+at a byte a component. Vectors of each length make a graph of their own.
 """
 
 import logging
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -28,15 +35,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parcel_ledger.operators.balancing import number_rows
-from parcel_ledger.sources.folders import settle
+from parcel_ledger.sources.folders import passing_steps, settle, settle_by_key
 
 log = logging.getLogger(__name__)
 
-# The most nodes whose neighbourhoods one call works on, the fewest such parts, and the nodes of one matrix product.
-PART_NODES = 8192
-MIN_PARTS = 12
-PRODUCT_NODES = 256
+# A node's number is its block's, followed by so many bits for its row there.
+ROW_BITS = 16
+ROW_MASK = (1 << ROW_BITS) - 1
+# The most nodes and components of an average block. Smaller tables are still cut into some, if they have the nodes.
+BLOCK_NODES = 16_384
+BLOCK_COMPONENTS = 1 << 20
+MIN_PARTS = 24
+SMALL_BLOCK_NODES = 1024
+
+# What a wave of pivots or of searches may write at worst, in sizes of the index, and the bytes that it always may.
+DESCENT_ROOM = 1.75
+SEARCH_ROOM = 2.5
+MIN_ROOM_BYTES = 192 << 20
+# A pass has so many turns, of which a wave takes one or more.
+TURNS = 120
+
+# The most times that links are seeded, the most nodes of a leaf in average ones, and the cosines held at once.
+SEEDINGS = 8
+FULL_LEAF = 1.5
+MATRIX_CELLS = 1 << 21
+
+# The neighbourhoods of one matrix product.
+PRODUCT_NODES = 64
 # What each member of a neighbourhood takes from it: its nearest fellow members.
 PROPOSALS = 4
 # The distance of a random link, above every real one.
@@ -46,42 +71,78 @@ UNSCORED = 3.0
 COARSE_DISTANCE = 0.05
 COARSE_MARGIN = 1e-3
 
-BLOCK_NODES = 1024
-# The numbers of up to this many blocks are broadcast, so that a hop which needs few of them shuffles no others.
-MAX_BROADCAST_BLOCKS = 1_000_000
-ENTRY_POINTS = 64
-# The beam starts this narrow and widens fourfold with each hop. A search ends when so many of its best stay the same.
+# The searches that one call works on.
+BUNDLE_SEARCHES = 128
+# A search first follows the links of so many nodes, and of twice as many with each hop, until that many hops would do
+# for its whole beam. It ends when so many of its best stay the same and no older node waits to be followed.
 NARROW_BEAM = 20
+BEAM_HOPS = 4
+FRESH, WAITING, FOLLOWED = range(3)
 # The searches whose recall is measured.
 RECALL_SAMPLE = 200
 # The most by which single precision moves two directions, and by which double precision misses a distance.
 DIRECTION_ERROR = 2.0**-21
 DISTANCE_ERROR = 1e-15
 
-PROPOSAL_SCHEMA = "node long, links array<long>, distances array<float>"
-GRAPH_SCHEMA = f"{PROPOSAL_SCHEMA}, is_new array<boolean>"
-SEARCH_SCHEMA = (
-    "search long, unit binary, beam binary, reach double, finalists array<long>, "
-    "requests array<struct<block: long, nodes: binary>>"
+# The `key` of a row is the number of the block, or of the bundle of searches, that it belongs to or is meant for.
+PARCEL_SCHEMA = "key long, entries binary"
+VECTOR_SCHEMA = "key long, size long, vectors binary, vec_ids array<array<long>>"
+GRAPH_SCHEMA = "key long, links binary, travellers binary, unit_bytes long, log_distances double"
+BUNDLE_SCHEMA = (
+    "key long, size long, searches binary, units binary, beams binary, reaches binary, "
+    "requests array<struct<key: long, entries: binary>>"
 )
-SCORED = np.dtype([("node", np.int64), ("distance", np.float64)])
+FOUND_SCHEMA = "search long, unit binary, best binary, finalists array<long>"
+TRAVELLER = np.dtype([("reach", np.float32), ("is_coarse", np.bool_)])
 
 
-class NeighbourGraph(NamedTuple):
-    """An index over distinct vectors. `nodes` has node, vector and vec_ids; `blocks` is what a search reads.
+class _Layout:
+    """Where the nodes lie and how records are packed. `sizes` has, by length of vector, the nodes of each block."""
 
-    `spans` gives the node numbers of the vectors of each length. Each begins a block.
-    """
+    def __init__(self, sizes: dict[int, dict[int, int]], component: type, degree: int):
+        self.sizes, self.component, self.degree = sizes, component, degree
+        self.lengths = {block: length for length, blocks in sizes.items() for block in blocks}
+        self.node_count = sum(sum(blocks.values()) for blocks in sizes.values())
+        self.node = np.dtype(np.uint32 if max(self.lengths, default=0) < 1 << 32 - ROW_BITS else np.int64)
+        components = sum(length * sum(blocks.values()) for length, blocks in sizes.items())
+        self.index_bytes = components * np.dtype(component).itemsize + self.node_count * 2 * degree * self.node.itemsize
+
+        self.link = np.dtype([("node", self.node), ("distance", np.float32), ("age", np.uint8)])
+        self.offer = np.dtype([("row", np.uint16), ("node", self.node), ("distance", np.float32)])
+        self.tie = np.dtype([*self.offer.descr, ("is_new", np.bool_), ("is_incoming", np.bool_)])
+
+    def nodes_at(self, length: int, places: np.ndarray) -> np.ndarray:
+        """The nodes at some places of an endless tour through all whose vectors have a length."""
+        blocks, starts = np.array(list(self.sizes[length])), np.cumsum([0, *self.sizes[length].values()])
+        places = places % starts[-1]
+        at = np.searchsorted(starts, places, side="right") - 1
+        return blocks[at] << ROW_BITS | places - starts[at]
+
+    def random_links(self, block: int, count: int) -> np.ndarray:
+        """So many random nodes for each node of a block."""
+        length = self.lengths[block]
+        places = np.random.default_rng([block, count]).integers(1 << 62, size=(self.sizes[length][block], count))
+        return self.nodes_at(length, places)
+
+    def vectors(self, block: pa.Table) -> np.ndarray:
+        return _unpacked(block["vectors"], self.component).reshape(block["size"][0].as_py(), -1)
+
+    def links(self, block: pa.Table) -> np.ndarray:
+        return _unpacked(block["links"], self.link).reshape(-1, self.degree)
+
+
+class NeighbourGraph(NamedTuple):
+    """An index over distinct vectors. `nodes` has node, vector and vec_ids; `vectors` and `links` are by block."""
 
     nodes: DataFrame
-    blocks: DataFrame
-    spans: dict[int, range]
-    degree: int
+    vectors: DataFrame
+    links: DataFrame
+    layout: _Layout
     k: int
 
     @property
     def size(self) -> int:
-        return sum(map(len, self.spans.values()))
+        return self.layout.node_count
 
 
 def _is_usable(vector: Column) -> Column:
@@ -95,18 +156,13 @@ def _by_length(values: dict[int, int], length: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(lengths, numbers), length.cast("long"))
 
 
-def _span_columns(spans: dict[int, range], length: Column) -> dict[str, Column]:
-    """The `first` node and the `count` of the nodes whose vectors have a length; null if there are none."""
-    return {
-        "first": _by_length({one: span.start for one, span in spans.items()}, length),
-        "count": _by_length({one: len(span) for one, span in spans.items()}, length),
-    }
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's direction, in single precision."""
+    return (vectors / np.abs(vectors).max(axis=-1, keepdims=True)).astype(np.float32, copy=False)
 
 
 def _packed_units(vectors: pa.Array) -> list[bytes]:
-    """Each vector's direction, in single precision."""
-    scaled = (vector / np.abs(vector).max() for vector in vectors.to_numpy(zero_copy_only=False))
-    return [vector.astype(np.float32).tobytes() for vector in scaled]
+    return [_units(vector).tobytes() for vector in vectors.to_numpy(zero_copy_only=False)]
 
 
 def _exact(units: np.ndarray) -> np.ndarray:
@@ -120,17 +176,95 @@ def _coarse(unit: bytes) -> bytes:
     return np.rint(127 * np.frombuffer(unit, np.float32)).astype(np.int8).tobytes()
 
 
+def _records(record: np.dtype, **fields: np.ndarray | float) -> np.ndarray:
+    records = np.empty(len(fields[record.names[0]]), record)
+    for name in record.names:
+        records[name] = fields[name]
+    return records
+
+
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of an array, cut at the given numbers of items."""
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _run_bounds(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last ends. No value may be negative."""
+    return np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(ordered))
+
+
+def _parcels(keys: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """A row for each distinct key, with its entries packed in their order."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    keys = keys[order].astype(np.int64)
+    bounds = _run_bounds(keys)
+    return pa.table({"key": keys[bounds[:-1]], "entries": _binaries(entries.take(order), bounds)})
+
+
+def _unpacked(packed: pa.ChunkedArray, record: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(one.as_buffer() for one in packed), record)
+
+
+def _row(**values: object) -> pa.Table:
+    return pa.table({name: value if isinstance(value, pa.Array) else [value] for name, value in values.items()})
+
+
+def _as_list(values: pa.ChunkedArray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
+
+
+def _nodes_of(block: pa.Table, size: int) -> np.ndarray:
+    return block["key"][0].as_py() << ROW_BITS | np.arange(size)
+
+
+def _each(held: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What a function makes of each block or bundle."""
+
+    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from work(pa.table(batch.slice(row, 1))).to_batches()
+
+    return held.mapInArrow(row_by_row, schema)
+
+
+def _deliver(
+    parcels: DataFrame, held: DataFrame, work: Callable[..., pa.Table], schema: str, to_all: bool = False
+) -> DataFrame:
+    """What a function makes of each block or bundle and its parcels. Unless `to_all`, one without any is left out."""
+    columns = StructType.fromDDL(schema)
+    nothing = to_arrow_schema(columns).empty_table()
+    pairs = parcels.groupBy("key").cogroup(held.toDF(*held.columns).groupBy("key"))
+    return pairs.applyInArrow(lambda some, one: work(some, one) if to_all or len(some) else nothing, columns)
+
+
+def _shortest(rows: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's `count` shortest distances, by row and distance. Of equal ones the first."""
+    # Floats that aren't negative sort as their bits do.
+    order = np.argsort(rows.astype(np.int64) << 32 | distances.view(np.int32), kind="stable")
+    counts = np.bincount(rows)
+    return order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < count]
+
+
 def _best_links(rows: np.ndarray, n_rows: int, degree: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """For each of `n_rows` rows, the columns of its `degree` shortest distinct `links`. Of equal links the first."""
     _, distinct = np.unique(rows << 40 | columns["links"], return_index=True)
-    # Floats that aren't negative sort as their bits do.
-    order = distinct[np.argsort(rows[distinct] << 32 | columns["distances"][distinct].view(np.int32), kind="stable")]
-    counts = np.bincount(rows[order], minlength=n_rows)
-    best = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < degree]
-    offsets = np.append(0, np.cumsum(np.minimum(counts, degree)))
+    best = distinct[_shortest(rows[distinct], columns["distances"][distinct], degree)]
+    offsets = np.append(0, np.cumsum(np.bincount(rows[best], minlength=n_rows)))
     return {name: pa.ListArray.from_arrays(offsets, values[best]) for name, values in columns.items()}
 
 
+def _with_offers(links: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """Rows of links, shortest first, after they have taken the offers that are new and better. Those have age 0."""
+    own, rows = links.ravel(), np.arange(len(links)).repeat(links.shape[1])
+    known = np.sort((rows << 40 | own["node"])[own["distance"] < UNSCORED])
+    offered, distinct = np.unique(offers["row"].astype(np.int64) << 40 | offers["node"], return_index=True)
+    offers = offers.take(distinct[np.append(known, -1)[np.searchsorted(known, offered)] != offered])
+    both = np.concatenate([own, _records(own.dtype, node=offers["node"], distance=offers["distance"], age=0)])
+    return both.take(_shortest(np.append(rows, offers["row"]), both["distance"], links.shape[1])).reshape(links.shape)
+
+
 def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
     """Propose to each member of the pivots' neighbourhoods those fellow members that beat its longest link.
 
@@ -138,11 +272,12 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
     """
     members = members.sort_by("node")
     nodes, reaches = members["node"].to_numpy(), members["reach"].to_numpy()
-    length, packed = members["length"][0].as_py(), members["unit"].to_numpy()
+    length, packed = members["length"][0].as_py(), members["unit"].combine_chunks()
     is_coarse = pc.binary_length(members["unit"]).to_numpy() == length
     units, margins = np.empty((len(members), length), np.float32), np.float32(COARSE_MARGIN) * is_coarse
     for chosen, component in ((is_coarse, np.int8), (~is_coarse, np.float32)):
-        units[chosen] = np.frombuffer(b"".join(packed[chosen]), component).reshape(-1, length)
+        components = packed.filter(chosen).buffers()[2] or b""
+        units[chosen] = np.frombuffer(components, component, chosen.sum() * length).reshape(-1, length)
 
     # One row of `seating` for each pivot, holding its members' rows and -1 where it has no more.
     seats, rows = pc.list_flatten(members["seats"]).to_numpy(), pc.list_parent_indices(members["seats"]).to_numpy()
@@ -172,25 +307,194 @@ def _compare_neighbourhoods(members: pa.Table, degree: int) -> pa.Table:
     return pa.table({"node": nodes, **best}).filter(pc.greater(pc.list_value_length(best["links"]), 0))
 
 
-def _keep_best(heard: pa.Table, degree: int) -> pa.Table:
-    """From the rows of some nodes and the proposals for them, the nodes with their best links, and which are new."""
-    own = heard.filter(heard["is_own"]).sort_by("node")
-    heard = pa.concat_tables([own, heard.filter(pc.invert(heard["is_own"]))])
-    origins = pc.list_parent_indices(heard["links"]).to_numpy()
-    rows = np.searchsorted(own["node"].to_numpy(), heard["node"].to_numpy())[origins]
-    columns = {name: pc.list_flatten(heard[name]).to_numpy() for name in ("links", "distances")}
-    best = _best_links(rows, len(own), degree, **columns, is_new=origins >= len(own))
-    return pa.table({"node": own["node"], **best})
+def _ties(graph: DataFrame, layout: _Layout, turns: range) -> DataFrame:
+    """Parcels that tell the pivots of some turns of their own links, and of each block's shortest links to them."""
+
+    def ties_of(block: pa.Table) -> pa.Table:
+        links = layout.links(block)
+        sources, links = _nodes_of(block, len(links)).astype(layout.node).repeat(layout.degree), links.ravel()
+        parcels = []
+        for pivots, members, is_incoming in ((sources, links["node"], False), (links["node"], sources, True)):
+            turn = pivots % TURNS
+            due = np.flatnonzero((turns.start <= turn) & (turn < turns.stop))
+            due = due[_shortest(np.unique(pivots[due], return_inverse=True)[1], links["distance"][due], layout.degree)]
+            # A link's age is in turns. It is new if it was made since the pivot's last one.
+            is_new = links["age"][due] + (turn[due] - turns.start) < TURNS
+            fields = {"node": members[due], "distance": links["distance"][due], "is_incoming": is_incoming}
+            ties = _records(layout.tie, row=pivots[due] & ROW_MASK, is_new=is_new, **fields)
+            parcels.append(_parcels(pivots[due] >> ROW_BITS, ties))
+        return pa.concat_tables(parcels)
+
+    return _each(graph.select("key", "links"), ties_of, PARCEL_SCHEMA)
+
+
+def _neighbourhoods(parcels: pa.Table, layout: _Layout) -> np.ndarray:
+    """Of the ties for a block, each pivot's own links and its `degree` shortest incoming ones, once a node, by row."""
+    ties = _unpacked(parcels["entries"], layout.tie)
+    pairs = ties["row"].astype(np.int64) << 40 | ties["node"]
+    order = np.argsort(pairs << 1 | ~ties["is_new"])
+    sides = 2 * (pairs[order] >> 40) + ties["is_incoming"][order]
+    kept = order[np.sort(_shortest(sides, ties["distance"][order], layout.degree))]
+    return ties.take(kept[_run_bounds(pairs[kept])[:-1]])
+
+
+def _graph_row(block: int, links: np.ndarray, layout: _Layout) -> pa.Table:
+    distances = links["distance"]
+    is_coarse = (distances[:, 0] >= COARSE_DISTANCE) & (distances[:, 0] < UNSCORED)
+    return _row(
+        key=block,
+        links=links.tobytes(),
+        travellers=_records(TRAVELLER, reach=distances[:, -1], is_coarse=is_coarse).tobytes(),
+        unit_bytes=layout.lengths[block] * int(np.where(is_coarse, 1, 4).sum()),
+        log_distances=float(np.log(distances + DISTANCE_ERROR).sum(dtype=np.float64)),
+    )
 
 
-def _links(graph: DataFrame) -> DataFrame:
-    return graph.select("node", F.inline(F.arrays_zip(F.col("links").alias("target"), "distances", "is_new")))
+def _keep_best(graph: DataFrame, offers: DataFrame, layout: _Layout, turns_passed: int) -> DataFrame:
+    """The graph with each node's best of its links and its offers."""
+
+    def merge(parcels: pa.Table, block: pa.Table) -> pa.Table:
+        links = layout.links(block).copy()
+        links["age"] = np.minimum(links["age"] + turns_passed, TURNS)
+        links = _with_offers(links, _unpacked(parcels["entries"], layout.offer))
+        return _graph_row(block["key"][0].as_py(), links, layout)
+
+    merged = _deliver(offers, graph.select("key", "links"), merge, GRAPH_SCHEMA, to_all=True)
+    return merged.coalesce(len(layout.lengths))
+
+
+def _row_slices(rows: int, columns: int) -> list[slice]:
+    step = max(1, MATRIX_CELLS // columns)
+    return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
+
+
+def _seeds(vectors: DataFrame, layout: _Layout, draw: int) -> DataFrame:
+    """Offers of links within leaves: the nodes nearest to the same random direction, of which each block adds one."""
+    stride, shares = max(layout.lengths) + 1, math.ceil(layout.degree / 2)
+
+    def member(length: int) -> np.dtype:
+        return np.dtype([("node", layout.node), ("unit", np.float32, (length,))])
+
+    def to_leaves(block: pa.Table) -> pa.Table:
+        units = _units(layout.vectors(block))
+        size, length = units.shape
+        keys = np.array(list(layout.sizes[length]))
+        centres = _exact(np.random.default_rng(draw).normal(size=(len(keys), length)))
+        cells = np.concatenate([(units[some] @ centres.T).argmax(axis=1) for some in _row_slices(size, len(keys))])
+        # A direction that many nodes are near gets further leaves, so that none outgrows a task.
+        order, counts = np.argsort(cells, kind="stable"), np.bincount(cells)
+        places = np.arange(size) - np.repeat(np.cumsum(counts) - counts, counts)
+        leaves = keys[cells[order]] + stride * (places // math.ceil(FULL_LEAF * size / len(keys)))
+        return _parcels(leaves, _records(member(length), node=_nodes_of(block, size)[order], unit=units[order]))
+
+    def nearest_in_leaf(parcels: pa.Table) -> pa.Table:
+        """Cut a leaf into shares, and offer each of its nodes the nearest of every share."""
+        members = _unpacked(parcels["entries"], member(layout.lengths[parcels["key"][0].as_py() % stride]))
+        members = members.take(np.argsort(members["node"]))
+        nodes, directions = members["node"], _exact(members["unit"])
+        padded = np.pad(directions.astype(np.float32), ((0, -len(nodes) % shares), (0, 0)))
+        firsts, found = np.arange(0, len(padded), len(padded) // shares), []
+        for some in _row_slices(len(nodes), len(padded)):
+            rows, cosines = np.arange(some.start, some.stop), padded[some] @ padded.T
+            cosines[:, len(nodes) :] = cosines[rows - some.start, rows] = -np.inf
+            nearest = np.minimum(firsts + cosines.reshape(len(rows), shares, -1).argmax(axis=2), len(nodes) - 1)
+            distances = np.abs(1 - np.einsum("ijk,ik->ij", directions[nearest], directions[some]))
+            is_other = nearest != rows[:, None]
+            found.append((nodes[rows[is_other.nonzero()[0]]], nodes[nearest[is_other]], distances[is_other]))
+        nodes, links, distances = map(np.concatenate, zip(*found))
+        return _parcels(nodes >> ROW_BITS, _records(layout.offer, row=nodes & ROW_MASK, node=links, distance=distances))
+
+    leaves = _each(vectors.drop("vec_ids"), to_leaves, PARCEL_SCHEMA)
+    return leaves.groupBy("key").applyInArrow(nearest_in_leaf, PARCEL_SCHEMA)
+
+
+def _descend(graph: DataFrame, vectors: DataFrame, layout: _Layout, turns: range) -> DataFrame:
+    """The graph after one wave, in which the neighbourhoods of the pivots of some turns are compared."""
+    call = np.dtype([("row", np.uint16), ("pivot", layout.node), ("is_new", np.bool_)])
+
+    def member(unit_bytes: int) -> np.dtype:
+        return np.dtype([("node", layout.node), ("seat", np.int32), ("reach", np.float32), ("unit", f"V{unit_bytes}")])
+
+    def call_members(parcels: pa.Table) -> pa.Table:
+        ties = _neighbourhoods(parcels, layout)
+        pivots = parcels["key"][0].as_py() << ROW_BITS | ties["row"].astype(np.int64)
+        calls = _records(call, row=ties["node"] & ROW_MASK, pivot=pivots, is_new=ties["is_new"])
+        return _parcels(ties["node"] >> ROW_BITS, calls)
+
+    def send_members(parcels: pa.Table, block: pa.Table) -> pa.Table:
+        calls, travellers = _unpacked(parcels["entries"], call), _unpacked(block["travellers"], TRAVELLER)
+        nodes, precise, sent = _nodes_of(block, len(travellers)), _units(layout.vectors(block)).tobytes(), []
+        for is_coarse, units in ((False, precise), (True, _coarse(precise))):
+            some, width = calls.compress(travellers["is_coarse"][calls["row"]] == is_coarse), len(units) // len(nodes)
+            rows, seats = some["row"], 2 * (some["pivot"] & ROW_MASK) + some["is_new"]
+            units = np.frombuffer(units, f"V{width}").take(rows)
+            members = _records(member(width), node=nodes[rows], seat=seats, reach=travellers["reach"][rows], unit=units)
+            packed = _parcels(some["pivot"] >> ROW_BITS, members)
+            sent.append(packed.append_column("unit_bytes", pa.repeat(width, len(packed))))
+        return pa.concat_tables(sent)
+
+    def propose(parcels: pa.Table) -> pa.Table:
+        length, members = layout.lengths[parcels["key"][0].as_py()], []
+        for width in parcels["unit_bytes"].unique().to_pylist():
+            some = _unpacked(parcels["entries"].filter(pc.equal(parcels["unit_bytes"], width)), member(width))
+            each = np.arange(len(some) + 1)
+            columns = {
+                "node": some["node"].astype(np.int64),
+                "seats": pa.ListArray.from_arrays(each, some["seat"].astype(np.int64)),
+                "reach": some["reach"].copy(),
+                "unit": _binaries(some["unit"], each),
+                "length": np.full(len(some), length),
+            }
+            members.append(pa.table(columns))
+        proposals = _compare_neighbourhoods(pa.concat_tables(members), layout.degree)
+        nodes = proposals["node"].to_numpy().repeat(pc.list_value_length(proposals["links"]).to_numpy())
+        links, distances = (pc.list_flatten(proposals[name]).to_numpy() for name in ("links", "distances"))
+        return _parcels(nodes >> ROW_BITS, _records(layout.offer, row=nodes & ROW_MASK, node=links, distance=distances))
+
+    calls = _ties(graph, layout, turns).groupBy("key").applyInArrow(call_members, PARCEL_SCHEMA)
+    homes = vectors.drop("vec_ids").join(graph.select("key", "travellers").hint("merge"), "key")
+    members = _deliver(calls, homes, send_members, f"{PARCEL_SCHEMA}, unit_bytes long")
+    return _keep_best(graph, members.groupBy("key").applyInArrow(propose, PARCEL_SCHEMA), layout, len(turns))
+
+
+def _vector_blocks(embeddings: DataFrame, k: int, degree: int) -> tuple[DataFrame, _Layout]:
+    """The distinct usable vectors in their own precision, each with its k + 1 smallest ids, packed into blocks."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    component, vector_type = (np.float32, "array<float>") if is_single else (np.float64, "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type).alias("vector"))
+    length = F.size("vector")
+
+    def pack_block(nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("hash")
+        vectors = pc.list_flatten(nodes["vector"]).to_numpy().tobytes()
+        vec_ids = _as_list(nodes["vec_ids"].cast(pa.list_(pa.int64())))
+        return _row(key=nodes["key"][0].as_py(), size=len(nodes), vectors=vectors, vec_ids=vec_ids)
+
+    with passing_steps() as settle_next:
+        distinct = settle_next(
+            rows.where(F.col("vec_id").isNotNull() & _is_usable(F.col("vector")))
+            .withColumn("rank", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")))
+            .where(F.col("rank") <= k + 1)
+            .groupBy("vector")
+            .agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
+            .withColumn("hash", F.xxhash64("vector"))
+        )
+        blocks = {}
+        for one, count in sorted(distinct.groupBy(length).count().collect()):
+            needed = count / max(1, min(BLOCK_NODES, BLOCK_COMPONENTS // one))
+            blocks[one] = math.ceil(max(needed, min(MIN_PARTS, count / SMALL_BLOCK_NODES)))
+        # Placed by a hash, any run of nodes is a random sample, and a dense cluster spreads over all blocks.
+        firsts = dict(zip(blocks, accumulate(blocks.values(), initial=0)))
+        placed = distinct.withColumn("key", _by_length(firsts, length) + F.pmod("hash", _by_length(blocks, length)))
+        sizes = {one: {} for one in blocks}
+        for one, block, count in sorted(placed.groupBy(length, "key").count().collect()):
+            sizes[one][block] = count
+        layout = _Layout(sizes, component, degree)
+        return _settle_blocks(placed.groupBy("key").applyInArrow(pack_block, VECTOR_SCHEMA), layout), layout
 
 
-def _best_incoming(graph: DataFrame, degree: int) -> DataFrame:
-    """The shortest `degree` links to each target. Spark cuts the rest before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("target").orderBy("distances", "node"))
-    return _links(graph).withColumn("rank", rank).where(F.col("rank") <= degree)
+def _settle_blocks(blocks: DataFrame, layout: _Layout) -> DataFrame:
+    return settle_by_key(blocks, "key", partitions=len(layout.lengths) // 2 + 2)
 
 
 def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: float = 0.03) -> NeighbourGraph:
@@ -206,111 +510,67 @@ def build_graph(embeddings: DataFrame, k: int = 5, degree: int = 24, min_gain: f
     """
     if k < 1 or degree < 1 or min_gain <= 0:
         raise ValueError("k, degree and min_gain must be positive")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    distinct = (
-        rows.where(F.col("vec_id").isNotNull() & _is_usable(F.col("vector")))
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")))
-        .where(F.col("rank") <= k + 1)
-        .groupBy("vector")
-        .agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
-    )
-    # Numbered in the order of a hash, any run of nodes is a random sample, and a dense cluster spreads over all blocks.
-    length = F.size("vector")
-    nodes = number_rows(distinct, [length, F.xxhash64("vector"), "vec_ids"], "node")
-    counts = dict(sorted(nodes.groupBy(length).count().collect()))
-    starts = accumulate((count + -count % BLOCK_NODES for count in counts.values()), initial=0)
-    spans = {one: range(start, start + count) for (one, count), start in zip(counts.items(), starts)}
-    shifts = {one: spans[one].start - number for one, number in zip(counts, accumulate(counts.values(), initial=1))}
-    nodes = settle(nodes.withColumn("node", F.col("node") + _by_length(shifts, length)))
-    parts = max(MIN_PARTS, math.ceil(sum(counts.values()) / PART_NODES))
-
-    @F.arrow_udf("unit binary, coarse binary")
-    def directions(vectors: pa.Array) -> pa.Array:
-        packed = _packed_units(vectors)
-        both = [pa.array(some, pa.binary()) for some in (packed, map(_coarse, packed))]
-        return pa.StructArray.from_arrays(both, ["unit", "coarse"])
-
-    def random_links(count: int) -> Column:
-        return F.array(*(F.col("first") + F.pmod(F.xxhash64("node", F.lit(draw)), "count") for draw in range(count)))
-
-    def seat(pivot: str) -> Column:
-        return (2 * F.col(pivot) + F.col("is_new").cast("int")).alias("seat")
-
-    units = settle(nodes.select("node", directions("vector").alias("both")).select("node", "both.*"))
-    graph = settle(
-        nodes.withColumns(_span_columns(spans, length)).select(
-            "node",
-            random_links(degree).alias("links"),
-            F.array_repeat(F.lit(UNSCORED).cast("float"), degree).alias("distances"),
-            F.array_repeat(F.lit(True), degree).alias("is_new"),
-        )
-    )
-    reach = F.coalesce(F.get("distances", degree - 1), F.lit(UNSCORED).cast("float"))
-    shortest = F.get("distances", 0)
-    is_coarse = (shortest >= COARSE_DISTANCE) & (shortest < UNSCORED)
-    sent_unit = F.when(is_coarse, F.col("coarse")).otherwise(F.col("unit")).alias("unit")
-    traveller = ["node", sent_unit, F.length("coarse").alias("length"), reach.alias("reach")]
-    distance, previous_distance = UNSCORED, math.inf
-    while spans and distance < (1 - min_gain) * previous_distance:
-        proposals = (
-            _links(graph)
-            .select(F.col("target").alias("node"), seat("node"))
-            .union(_best_incoming(graph, degree).select("node", seat("target")))
-            .repartition("node")
-            .groupBy("node", (F.shiftright("seat", 1) % parts).alias("part"))
-            .agg(F.collect_set("seat").alias("seats"))
-            .join(graph.join(units, "node").select(traveller), "node")
-            .groupBy("part", "length")
-            .applyInArrow(lambda members: _compare_neighbourhoods(members, degree), PROPOSAL_SCHEMA)
-        )
-        own_links = graph.drop("is_new").withColumn("is_own", F.lit(True))
-        heard = own_links.unionByName(proposals.withColumn("is_own", F.lit(False))).groupBy(F.col("node") % parts)
-        graph = settle(heard.applyInArrow(lambda some: _keep_best(some, degree), GRAPH_SCHEMA))
-        geometric_mean = F.exp(F.avg(F.log(F.col("distances") + DISTANCE_ERROR)))
-        distance, previous_distance = _links(graph).agg(geometric_mean).first()[0], distance
-
-    def pack_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block = block.sort_by("node")
-        units, links = b"".join(block["unit"].to_numpy()), pc.list_flatten(block["links"]).to_numpy().tobytes()
-        return pa.table({"block": [key[0]], "size": [len(block)], "units": [units], "links": [links]})
-
-    # A search follows links both ways. Random ones fill the places left, and lead out of closed clusters.
-    incoming = _best_incoming(graph, degree).groupBy("target").agg(F.collect_list("node")).toDF("node", "incoming")
-    both_ways = F.coalesce(F.array_union("links", "incoming"), "links")
-    blocks = settle(
-        graph.join(units, "node")
-        .join(incoming, "node", "left")
-        .withColumns(_span_columns(spans, F.length("unit") / 4))
-        .select("node", "unit", F.slice(F.concat(both_ways, random_links(2 * degree)), 1, 2 * degree).alias("links"))
-        .groupBy(F.floor(F.col("node") / BLOCK_NODES))
-        .applyInArrow(pack_block, "block long, size long, units binary, links binary")
-    )
-    return NeighbourGraph(nodes, blocks, spans, degree, k)
-
-
-def _requests(nodes: np.ndarray) -> list[dict]:
-    """The distinct nodes, divided by the blocks that hold them."""
-    nodes = np.sort(nodes, axis=None)
-    nodes = nodes[np.diff(nodes, prepend=-1) > 0]
-    blocks, starts = np.unique(nodes // BLOCK_NODES, return_index=True)
-    return [{"block": block, "nodes": held.tobytes()} for block, held in zip(blocks, np.split(nodes, starts[1:]))]
+    vectors, layout = _vector_blocks(embeddings, k, degree)
+    room = max(MIN_ROOM_BYTES, DESCENT_ROOM * layout.index_bytes)
+    # Besides a member's direction, a seat takes a tie, a call and the member's other fields, and brings offers.
+    seat_bytes = 3 * layout.tie.itemsize + PROPOSALS * layout.offer.itemsize
+
+    def at_random(block: pa.Table) -> pa.Table:
+        key = block["key"][0].as_py()
+        links = _records(layout.link, node=layout.random_links(key, degree).ravel(), distance=UNSCORED, age=0)
+        return _graph_row(key, links.reshape(-1, degree), layout)
+
+    def both_ways(parcels: pa.Table) -> pa.Table:
+        """A search follows links both ways. Random ones fill the places left, and lead out of closed clusters."""
+        key, ties = parcels["key"][0].as_py(), _neighbourhoods(parcels, layout)
+        links = layout.random_links(key, 2 * degree).astype(layout.node)
+        links[np.arange(2 * degree) < np.bincount(ties["row"])[:, None]] = ties["node"]
+        return _row(key=key, links=links.tobytes())
+
+    def unpack_block(block: pa.Table) -> pa.Table:
+        held = layout.vectors(block).astype(np.float64)
+        lists = pa.ListArray.from_arrays(np.arange(len(held) + 1) * held.shape[1], held.ravel())
+        return pa.table({"node": _nodes_of(block, len(held)), "vector": lists, "vec_ids": block["vec_ids"][0].values})
+
+    def totals(graph: DataFrame) -> tuple[int, float]:
+        """The bytes of all directions as they would now travel, and the geometric mean of the links."""
+        mean_log = F.try_divide(F.sum("log_distances"), F.lit(degree * layout.node_count))
+        return graph.agg(F.sum("unit_bytes"), F.exp(mean_log)).first()
+
+    with passing_steps() as settle_next:
+        graph = settle_next(_each(vectors.select("key"), at_random, GRAPH_SCHEMA))
+        for draw in range(min(SEEDINGS, max(map(len, layout.sizes.values()), default=0) - 1)):
+            graph = settle_next(_keep_best(graph, _seeds(vectors, layout, draw), layout, turns_passed=0))
+        (unit_bytes, distance), previous_distance = totals(graph), math.inf
+        while layout.node_count and distance < (1 - min_gain) * previous_distance:
+            turns, waves, previous_distance = range(0), 0, distance
+            while left := TURNS - turns.stop:
+                turn_bytes = 2 * degree * (unit_bytes + layout.node_count * seat_bytes) / TURNS
+                turns = range(turns.stop, turns.stop + math.ceil(left / math.ceil(left * turn_bytes / room)))
+                graph, waves = settle_next(_descend(graph, vectors, layout, turns)), waves + 1
+                unit_bytes, distance = totals(graph)
+            log.info("Links shortened: %s", {"waves": waves, "distance": distance})
+        links = _ties(graph, layout, range(TURNS)).groupBy("key").applyInArrow(both_ways, "key long, links binary")
+        links = _settle_blocks(links, layout)
+    nodes = _each(vectors, unpack_block, "node long, vector array<double>, vec_ids array<long>")
+    return NeighbourGraph(nodes, vectors, links, layout, k)
 
 
 def _measured_recall(graph: NeighbourGraph, states: DataFrame) -> float:
     """The share of their true neighbours that a sample of finished searches has found, by one pass over all blocks.
 
-    A node counts if it is one of them, or ties with the last of them in double precision.
+    A node counts if it is one of them, or if its distance ties with that of the last.
     """
     is_drawn = F.xxhash64("unit") % max(1, states.count() // (2 * RECALL_SAMPLE)) == 0
-    sample = states.where(is_drawn).orderBy(F.xxhash64("unit")).select("search", "unit", "beam").take(RECALL_SAMPLE)
-    by_length, places = {}, graph.k + 1
+    sample = states.where(is_drawn).orderBy(F.xxhash64("unit")).select("search", "unit", "best").take(RECALL_SAMPLE)
+    by_length, places, layout = {}, graph.k + 1, graph.layout
     for _, equally_long in groupby(sorted(sample, key=lambda one: len(one.unit)), key=lambda one: len(one.unit)):
         searches, units = zip(*((one.search, np.frombuffer(one.unit, np.float32)) for one in equally_long))
         by_length[len(units[0])] = np.array(searches), _exact(np.stack(units))
 
     def nearest_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            held = np.frombuffer(block["units"], np.float32).reshape(block["size"], -1)
+            held = _units(np.frombuffer(block["vectors"], layout.component).reshape(block["size"], -1))
             if held.shape[1] in by_length:
                 searches, directions = by_length[held.shape[1]]
                 distances = 1 - directions @ _exact(held).T
@@ -318,13 +578,13 @@ def _measured_recall(graph: NeighbourGraph, states: DataFrame) -> float:
                 yield pa.record_batch(
                     {
                         "search": np.repeat(searches, nearest.shape[1]),
-                        "node": block["block"] * BLOCK_NODES + nearest.ravel(),
+                        "node": block["key"] << ROW_BITS | nearest.ravel(),
                         "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
                     }
                 )
 
     truths = dict(
-        graph.blocks.drop("links")
+        graph.vectors.drop("vec_ids")
         .mapInArrow(nearest_in_blocks, "search long, node long, distance double")
         .withColumn("place", F.row_number().over(Window.partitionBy("search").orderBy("distance")))
         .where(F.col("place") <= places)
@@ -334,13 +594,137 @@ def _measured_recall(graph: NeighbourGraph, states: DataFrame) -> float:
     )
     hits = wanted = 0
     for search in sample:
-        found, truth = np.frombuffer(search.beam, SCORED)[:places], truths[search.search]
-        is_hit = np.isin(found["node"], truth.nodes) | (found["distance"] <= truth.last + DISTANCE_ERROR)
+        found, truth = np.frombuffer(search.best, layout.link), truths[search.search]
+        is_hit = np.isin(found["node"], truth.nodes) | (found["distance"] <= np.float32(truth.last + DISTANCE_ERROR))
         # One place is left out, since it is the query's own node if there is one.
         hits, wanted = hits + max(is_hit.sum() - 1, 0), wanted + len(truth.nodes) - 1
     return float(hits / wanted) if wanted else 1.0
 
 
+def _hop_nodes(beam_width: int) -> int:
+    """The most nodes whose links a search follows in one hop."""
+    return max(NARROW_BEAM, beam_width // BEAM_HOPS)
+
+
+def _search_bytes(layout: _Layout, length: int, beam_width: int) -> int:
+    """What a search writes in one hop: links and requests, its direction for each block, offers and three beams."""
+    nodes = _hop_nodes(beam_width) * 2 * layout.degree
+    directions = min(nodes, len(layout.sizes[length])) * (4 * length + 20)
+    beams = 3 * beam_width * (layout.offer.itemsize + layout.link.itemsize)
+    return nodes * (layout.node.itemsize + 2) + directions + beams
+
+
+def _search_wave(graph: NeighbourGraph, searches: DataFrame, bundle_count: int, beam_width: int) -> DataFrame:
+    """Take searches to their end, in bundles of equal `key`. Gives each its direction, `best` links and finalists."""
+    layout, k, narrow = graph.layout, graph.k, max(NARROW_BEAM, graph.k + 1)
+    sender = [("bundle", np.int64), ("row", np.uint16)]
+    request = np.dtype([*sender, ("node", layout.node)])
+    reply = np.dtype([("row", np.uint16), ("nodes", layout.node, 2 * layout.degree + 1)])
+
+    def visitor(length: int) -> np.dtype:
+        return np.dtype([*sender, ("count", np.int32), ("reach", np.float32), ("unit", np.float32, (length,))])
+
+    def by_search(bundle: pa.Table, name: str, record: np.dtype | type) -> np.ndarray:
+        return _unpacked(bundle[name], record).reshape(bundle["size"][0].as_py(), -1)
+
+    def sent_by(bundle: pa.Table, rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {"bundle": np.full(len(rows), bundle["key"][0].as_py()), "row": rows}
+
+    def following(bundle: pa.Table, beams: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> pa.Table:
+        parcels = _parcels(nodes >> ROW_BITS, _records(request, **sent_by(bundle, rows), node=nodes))
+        requests = pa.StructArray.from_arrays([one.combine_chunks() for one in parcels.columns], parcels.column_names)
+        return _row(
+            **{name: bundle[name][0].as_py() for name in ("key", "size", "searches", "units")},
+            beams=beams.tobytes(),
+            reaches=beams["distance"][:, -1].tobytes(),
+            requests=_as_list(pa.chunked_array([requests])),
+        )
+
+    def start(some: pa.Table) -> pa.Table:
+        some = some.sort_by("search")
+        entries = layout.nodes_at(len(some["vector"][0]), some["lot"].to_numpy()[:, None] + np.arange(narrow))
+        own_nodes = pc.coalesce(some["own_node"], pa.array(entries[:, 0])).to_numpy()
+        searches, units = some["search"].to_numpy().tobytes(), b"".join(_packed_units(some["vector"].combine_chunks()))
+        bundle = _row(key=some["key"][0].as_py(), size=len(some), searches=searches, units=units)
+        beams = np.full((len(some), beam_width), np.array((0, UNSCORED, FOLLOWED), layout.link))
+        rows = np.arange(len(some)).repeat(narrow + 1)
+        return following(bundle, beams, rows, np.column_stack([own_nodes, entries]).ravel())
+
+    def give_links(parcels: pa.Table, block: pa.Table) -> pa.Table:
+        """Send back the nodes asked for with their neighbours."""
+        asked = _unpacked(parcels["entries"], request)
+        links = _unpacked(block["links"], layout.node).reshape(-1, 2 * layout.degree)[asked["node"] & ROW_MASK]
+        replies = _records(reply, row=asked["row"], nodes=np.column_stack([asked["node"], links]))
+        return _parcels(asked["bundle"], replies)
+
+    def visit(parcels: pa.Table, bundle: pa.Table) -> pa.Table:
+        """Send each search to the blocks of the distinct nodes that it has heard of, with their rows there."""
+        replies, units = _unpacked(parcels["entries"], reply), by_search(bundle, "units", np.float32)
+        nodes, rows = replies["nodes"].astype(np.int64), replies["row"].astype(np.int64)[:, None]
+        wanted = np.sort((nodes & ~ROW_MASK | rows) << ROW_BITS | nodes & ROW_MASK, axis=None)
+        wanted = wanted[np.diff(wanted, prepend=-1) > 0]
+        bounds = _run_bounds(wanted >> ROW_BITS)
+        blocks, rows = np.divmod(wanted[bounds[:-1]] >> ROW_BITS, 1 << ROW_BITS)
+        fields = {"count": np.diff(bounds), "reach": _unpacked(bundle["reaches"], np.float32)[rows]}
+        visitors = _records(visitor(units.shape[1]), **sent_by(bundle, rows), **fields, unit=units[rows])
+        node_rows = _binaries((wanted & ROW_MASK).astype(np.uint16), bounds[_run_bounds(blocks)])
+        return _parcels(blocks, visitors).append_column("rows", node_rows)
+
+    def score(parcels: pa.Table, block: pa.Table) -> pa.Table:
+        """Score the nodes asked for, and offer those that may enter the beam."""
+        directions = _exact(_units(layout.vectors(block)))
+        nodes, bundles, offers = _nodes_of(block, len(directions)), [], []
+        for entries, rows in zip(parcels["entries"], parcels["rows"]):
+            visitors = np.frombuffer(entries.as_py(), visitor(directions.shape[1]))
+            rows, ends = np.frombuffer(rows.as_py(), np.uint16).astype(np.intp), np.cumsum(visitors["count"]).tolist()
+            visits = zip([0, *ends], ends, _exact(visitors["unit"]))
+            cosines = np.concatenate([directions.take(rows[first:end], 0).dot(unit) for first, end, unit in visits])
+            distances = np.abs(1 - cosines).astype(np.float32)
+            near = np.flatnonzero(distances < visitors["reach"].repeat(visitors["count"]))
+            asker = np.searchsorted(ends, near, side="right")
+            bundles.append(visitors["bundle"][asker])
+            fields = {"row": visitors["row"][asker], "node": nodes[rows[near]], "distance": distances[near]}
+            offers.append(_records(layout.offer, **fields))
+        return _parcels(np.concatenate(bundles), np.concatenate(offers))
+
+    def hop(bundles: DataFrame, next_nodes: int) -> DataFrame:
+        def advance(parcels: pa.Table, bundle: pa.Table) -> pa.Table:
+            """Merge the offers into each beam, and ask for the links of its best nodes not yet followed."""
+            beams = _with_offers(by_search(bundle, "beams", layout.link), _unpacked(parcels["entries"], layout.offer))
+            ages = beams["age"]
+            goes_on = (ages[:, :narrow] == FRESH).any(axis=1) | (ages == WAITING).any(axis=1)
+            is_open = (ages != FOLLOWED) & goes_on[:, None]
+            is_next = is_open & (is_open.cumsum(axis=1) <= next_nodes)
+            ages[is_open], ages[is_next] = WAITING, FOLLOWED
+            return following(bundle, beams, is_next.nonzero()[0], beams["node"][is_next])
+
+        replies = _deliver(bundles.select(F.inline("requests")), graph.links, give_links, PARCEL_SCHEMA)
+        visitors = bundles.select("key", "size", "units", "reaches")
+        visits = _deliver(replies, visitors, visit, f"{PARCEL_SCHEMA}, rows binary")
+        offers = _deliver(visits, graph.vectors.drop("vec_ids"), score, PARCEL_SCHEMA)
+        return _deliver(offers, bundles.drop("reaches", "requests"), advance, BUNDLE_SCHEMA, to_all=True)
+
+    def finish(bundle: pa.Table) -> pa.Table:
+        best, finalists = [], []
+        for beam in by_search(bundle, "beams", layout.link):
+            beam = beam[beam["distance"] < UNSCORED]
+            last = float(beam["distance"][: k + 1][-1])
+            slack = DIRECTION_ERROR * (math.sqrt(2 * last) + last + DIRECTION_ERROR)
+            best.append(beam[: k + 1].tobytes())
+            finalists.append(beam["node"][beam["distance"] <= last + slack].tolist())
+        units = [unit.tobytes() for unit in by_search(bundle, "units", np.float32)]
+        searches = _unpacked(bundle["searches"], np.int64)
+        return pa.table({"search": searches, "unit": units, "best": best, "finalists": finalists})
+
+    next_nodes, partitions = narrow, max(bundle_count, searches.sparkSession.sparkContext.defaultParallelism)
+    with passing_steps() as settle_next:
+        bundles = settle_next(searches.groupBy("key").applyInArrow(start, BUNDLE_SCHEMA).coalesce(partitions))
+        while bundles.where(F.size("requests") > 0).count():
+            next_nodes = min(2 * next_nodes, _hop_nodes(beam_width))
+            bundles = settle_next(hop(bundles, next_nodes).coalesce(partitions))
+        return settle(_each(bundles, finish, FOUND_SCHEMA))
+
+
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, beam_width: int = 320, min_recall: float = 0.92
 ) -> DataFrame:
@@ -348,111 +732,48 @@ def search_graph(
 
     A search starts at a few random nodes and at the node with its own vector, if there is one. It
     keeps the best `beam_width` nodes that it has seen, and at every hop looks at the neighbours of
-    those that are new among them. If the recall measured on a sample is below `min_recall`, the
-    searches go on from their beams with twice the width. The finalists are ranked by their cosine in
-    double precision on the original vectors, ties by the smaller vec_id.
+    the best that it has not yet followed. If the recall measured on a sample of a wave is below
+    `min_recall`, its searches are made again with twice the width, which later waves keep. The finalists
+    are ranked by their cosine in double precision on the original vectors, ties by the smaller vec_id.
 
     A query's neighbours are the vectors of its own length, but never the row with its id. Repeated
     queries count once, and queries with equal vectors share one search. A query whose id is null, or
     whose vector could not be indexed, gives no rows. Other columns are ignored.
     """
-    k, block_count = graph.k, sum(math.ceil(len(span) / BLOCK_NODES) for span in graph.spans.values())
-    beam_width, narrow = max(beam_width, k + 1), max(NARROW_BEAM, k + 1)
-    reply_type = np.dtype([*SCORED.descr, ("links", np.int64, 2 * graph.degree)])
-    search_schema = to_arrow_schema(StructType.fromDDL(SEARCH_SCHEMA))
-
+    k, layout, beam_width, lots = graph.k, graph.layout, max(beam_width, graph.k + 1), 1 << 40
+    length, lot = F.size("vector"), F.col("lot")
     queries = (
         queries.select(F.col("query_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-        .where(F.col("query_id").isNotNull() & _is_usable(F.col("vector")) & F.size("vector").isin(list(graph.spans)))
+        .where(F.col("query_id").isNotNull() & _is_usable(F.col("vector")) & length.isin(list(layout.sizes)))
         .distinct()
     )
+    # A vector's own node is only a place to start from, so a hash is enough to find it.
+    own_nodes = graph.nodes.groupBy(F.xxhash64("vector").alias("hash")).agg(F.min("node").alias("own_node"))
     searches = settle(
-        queries.select("vector")
+        queries.select("vector", F.xxhash64("vector").alias("hash"))
         .distinct()
-        .join(graph.nodes, "vector", "left")
-        .select(F.monotonically_increasing_id().alias("search"), "vector", F.col("node").alias("own_node"))
+        .join(own_nodes, "hash", "left")
+        .withColumns({"search": F.monotonically_increasing_id(), "lot": F.pmod("hash", F.lit(lots))})
     )
-
-    def starting_at(search: int, unit: bytes, nodes: np.ndarray) -> dict:
-        return {"search": search, "unit": unit, "beam": b"", "reach": UNSCORED, "requests": _requests(nodes)}
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, count, entry = (batch[name].to_numpy()[:, None] for name in ("first", "count", "entry"))
-            entries = first + (entry + np.arange(max(ENTRY_POINTS, k + 1))) % count
-            states = map(starting_at, batch["search"].to_pylist(), _packed_units(batch["vector"]), entries)
-            yield pa.RecordBatch.from_pylist(list(states), search_schema)
-
-    def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            beams = (np.frombuffer(beam, SCORED)["node"] for beam in batch["beam"].to_pylist())
-            states = map(starting_at, batch["search"].to_pylist(), batch["unit"].to_pylist(), beams)
-            yield pa.RecordBatch.from_pylist(list(states), search_schema)
-
-    def answer(requests: pa.Table, block: pa.Table) -> pa.Table:
-        """Score the nodes asked for, and send back with their links those that may enter the beam."""
-        (held,) = block.to_pylist()
-        directions = _exact(np.frombuffer(held["units"], np.float32).reshape(held["size"], -1))
-        links = np.frombuffer(held["links"], np.int64).reshape(held["size"], -1)
-        replies = []
-        for unit, reach, wanted in zip(*(requests[name].to_numpy() for name in ("unit", "reach", "nodes"))):
-            nodes = np.frombuffer(wanted, np.int64)
-            distances = np.abs(1 - directions[nodes % BLOCK_NODES] @ _exact(np.frombuffer(unit, np.float32)))
-            nodes, distances = nodes[distances < reach], distances[distances < reach]
-            reply = np.empty(len(nodes), reply_type)
-            reply["node"], reply["distance"], reply["links"] = nodes, distances, links[nodes % BLOCK_NODES]
-            replies.append(reply.tobytes() or None)
-        return pa.table({"search": requests["search"], "reply": pa.array(replies, pa.binary())}).drop_null()
-
-    def advance(batches: Iterator[pa.RecordBatch], width: int, must_go_on: bool) -> Iterator[pa.RecordBatch]:
-        """Merge the replies into each beam, and ask for the neighbours of the newcomers."""
-        for batch in batches:
-            states = batch.drop_columns("replies").to_pylist()
-            for state, replies in zip(states, batch["replies"]):
-                found = np.frombuffer(b"".join(replies.as_py() or []), reply_type)
-                seen = np.concatenate([found[list(SCORED.names)].astype(SCORED), np.frombuffer(state["beam"], SCORED)])
-                best = np.lexsort((seen["node"], seen["distance"]))[:width]
-                beam, is_new = seen[best], best < len(found)
-                wanted = found["links"][best[is_new & (must_go_on or is_new[:narrow].any())]]
-                last = beam["distance"][: k + 1][-1]
-                slack = DIRECTION_ERROR * (math.sqrt(2 * last) + DIRECTION_ERROR)
-                state["beam"], state["finalists"] = beam.tobytes(), beam["node"][beam["distance"] <= last + slack]
-                state["reach"] = beam["distance"][-1] if len(beam) == width else UNSCORED
-                state["requests"] = _requests(wanted[~np.isin(wanted, seen["node"])])
-            yield pa.RecordBatch.from_pylist(states, search_schema)
-
-    def hops(states: DataFrame, first_widths: list[int]) -> DataFrame:
-        """Hop once with each of the first widths, and then with the whole beam until no search asks for more."""
-        widths = iter(first_widths)
-        while wanted_count := (wanted := states.select(F.explode("requests.block").alias("block")).distinct()).count():
-            are_few = wanted_count <= min(block_count // 2, MAX_BROADCAST_BLOCKS)
-            blocks = graph.blocks.join(F.broadcast(wanted), "block", "left_semi") if are_few else graph.blocks
-            replies = (
-                states.select("search", "unit", "reach", F.inline("requests"))
-                .groupBy("block")
-                .cogroup(blocks.groupBy("block"))
-                .applyInArrow(answer, "search long, reply binary")
-                .groupBy("search")
-                .agg(F.collect_list("reply").alias("replies"))
-            )
-            width = next(widths, None)
-            hop = partial(advance, width=width or beam_width, must_go_on=bool(width))
-            states = settle(states.drop("requests").join(replies, "search", "left").mapInArrow(hop, SEARCH_SCHEMA))
-        return states
-
-    entry = F.coalesce(F.col("own_node") - F.col("first"), F.pmod(F.xxhash64("vector"), "count"))
-    states = searches.withColumns(_span_columns(graph.spans, F.size("vector"))).withColumn("entry", entry)
-    states = states.mapInArrow(start, SEARCH_SCHEMA)
-    first_widths = [narrow * 4**hop for hop in range(beam_width.bit_length()) if narrow * 4**hop < beam_width]
-    while True:
-        states = hops(settle(states), first_widths)
-        recall = _measured_recall(graph, states)
-        log.info("Graph searched: %s", {"beam_width": beam_width, "recall": recall})
+    counts = dict(searches.groupBy(length).count().collect())
+    query_bytes = sum(4 * one * count for one, count in counts.items())
+    room = max(MIN_ROOM_BYTES, SEARCH_ROOM * (layout.index_bytes + query_bytes))
+
+    waves, first_lot = [], 0
+    while left := lots - first_lot:
+        hop_bytes = sum(count * _search_bytes(layout, one, beam_width) for one, count in counts.items())
+        wave_lots = math.ceil(left / max(1, math.ceil(hop_bytes * left / lots / room)))
+        bundles = sum(counts.values()) * wave_lots // lots // BUNDLE_SEARCHES + 1
+        wave = searches.where(lot.between(first_lot, first_lot + wave_lots - 1))
+        wave = wave.withColumn("key", length.cast("long") * bundles + lot % bundles)
+        found = _search_wave(graph, wave, bundles * len(counts), beam_width)
+        recall = _measured_recall(graph, found)
+        log.info("Graph searched: %s", {"wave": len(waves) + 1, "beam_width": beam_width, "recall": recall})
         if recall >= min_recall or beam_width >= graph.size:
-            break
-        # The first hop fetches the beam's links again, and the second the nodes that the narrower beam had no room for.
-        beam_width *= 2
-        states, first_widths = states.mapInArrow(resume, SEARCH_SCHEMA), [beam_width] * 2
+            waves.append(found)
+            first_lot += wave_lots
+        else:
+            beam_width *= 2
 
     def dot(one: str, other: str) -> Column:
         return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
@@ -460,7 +781,8 @@ def search_graph(
     cosine = F.try_divide(dot("query", "vector"), F.sqrt(dot("query", "query")) * F.sqrt(dot("vector", "vector")))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        states.select("search", F.explode("finalists").alias("node"))
+        reduce(DataFrame.union, waves)
+        .select("search", F.explode("finalists").alias("node"))
         .join(graph.nodes, "node")
         .join(searches.select("search", F.col("vector").alias("query")), "search")
         .select(F.col("query").alias("vector"), cosine.alias("score"), F.explode("vec_ids").alias("vec_id"))

@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -95,6 +96,44 @@ def without_estimate(saved: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema()), spark)
 
 
+def settle_by_key(step: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Settle a table so that later joins and groupings by its key neither shuffle nor sort it again."""
+    # A checkpoint remembers its partitioning only if its plan isn't adaptive.
+    settings, adaptive = step.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(adaptive)
+    settings.set(adaptive, "false")
+    try:
+        return settle(step.repartition(partitions, key).sortWithinPartitions(key))
+    finally:
+        settings.set(adaptive, before)
+
+
+@contextmanager
+def passing_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that settles a step, whose rows can be read until the next is settled or the block ends.
+
+    Its checkpoint is then deleted. Spark would keep those of all steps at least until a garbage collection.
+    """
+    made: list[DataFrame] = []
+
+    def delete(saved: DataFrame) -> None:
+        spark, folder = saved.sparkSession, saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+    def settle_next(step: DataFrame) -> DataFrame:
+        made.append(settle(step))
+        if len(made) > 1:
+            delete(made.pop(0))
+        return without_estimate(made[0])
+
+    try:
+        yield settle_next
+    finally:
+        for saved in made:
+            delete(saved)
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """An unused path in the shared checkpoint folder. A job that is given no target writes there."""
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"

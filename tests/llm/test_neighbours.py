@@ -1,4 +1,6 @@
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcel_ledger.llm import neighbours
 from parcel_ledger.llm.neighbours import build_graph, nearest_neighbours, search_graph
+from parcel_ledger.sources.folders import ensure_checkpoint_dir
 from tests.llm.corpus import table_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -47,6 +50,22 @@ def test_the_beam_widens_until_recall_is_high_despite_copies_a_cluster_and_queri
     assert searched["recall"] == pytest.approx(true_recall, abs=0.03)
 
 
+def test_pivots_and_searches_go_in_waves_that_leave_little_but_the_index_on_disk(spark, report, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_ROOM_BYTES", 10 << 20, raising=False)
+    rows = dict(enumerate(np.random.default_rng(23).normal(size=(3000, 64)).tolist()))
+    queries = {at: rows[at] for at in range(0, 3000, 10)}
+    asked = spark.createDataFrame(list(queries.items()), SCHEMA).toDF("query_id", "embedding")
+    ensure_checkpoint_dir(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(checkpoints.glob("rdd-*"))
+
+    found = search_graph(build_graph(spark.createDataFrame(list(rows.items()), SCHEMA)), asked)
+    kept = sum(part.stat().st_size for step in set(checkpoints.glob("rdd-*")) - earlier for part in step.iterdir())
+    assert kept < 3 * np.array(list(rows.values()), np.float32).nbytes
+    assert report("Links shortened")["waves"] > 1 and report("Graph searched")["wave"] > 1
+    assert recall(found.collect(), exact_neighbours(rows, queries)) >= 0.99
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     usable = {at: [1.0, 0.0] for at in range(10, 18)} | {1: [0.0, 2.0], 2: [0.0, 1.0], 3: [4.0, 0.0], 4: [-1.0, 0.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
